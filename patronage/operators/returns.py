@@ -115,11 +115,11 @@ def correction_chains(lines: DataFrame, rules: LedgerRules = DEFAULTS.ledger) ->
     A chain is a customer's hand-keyed lines of one absolute amount, each within the allowed gap of
     the one before, that change direction at least twice; one sale and its refund are ordinary
     trade. At most one sale of a chain was meant to stand, and none if it was cancelled as often as
-    it was entered. The ``overstated`` columns are what the books hold beyond that, and a
-    ``net_distortion`` other than 0 is an error left in the customer's monetary value.
+    it was entered. ``overstated_sales`` and all of ``return_value`` are what the books hold beyond
+    that, and a ``net_distortion`` other than 0 is an error left in the customer's monetary value.
     """
     gap = f"INTERVAL {int(rules.correction_gap_minutes)} MINUTES"
-    # Invoices of both kinds are numbered in one series, which orders lines of the same minute.
+    # Lines with the same time are ordered by invoice number, a series that both kinds share.
     entry = "struct(invoice_ts, try_cast(regexp_extract(invoice, '[0-9]+', 0) AS bigint), invoice)"
     entries = (
         lines.where(F.col("stock_code").isin(*rules.hand_keyed_codes))
@@ -178,6 +178,5 @@ def correction_chains(lines: DataFrame, rules: LedgerRules = DEFAULTS.ledger) ->
         "gross_value - return_value AS net_value",
         "IF(sale_lines > cancellation_lines, amount, 0) AS intended_value",
         "gross_value - intended_value AS overstated_sales",
-        "return_value AS overstated_returns",
         "net_value - intended_value AS net_distortion",
     )

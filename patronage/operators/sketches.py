@@ -124,7 +124,7 @@ def approx_active_buyers(
         .selectExpr(
             "day",
             "IF(day = sale_day, sketch, NULL) AS sketch",
-            f"floor(unix_date(day) / {period}) AS block",
+            f"(row_number() OVER (ORDER BY day) - 1) div {period} AS block",
         )
     )
     running = "hll_union_agg(sketch, true) OVER"

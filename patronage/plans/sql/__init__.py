@@ -1,36 +1,37 @@
 """What each job returns, stated a second time in plain DuckDB SQL for the tests to compare with.
 
-Each file is one query over the input tables. Its ``-- uses:`` line names the other files that it
-reads as tables. Jobs that fit a model or estimate from sketches have no such statement.
+Each file is one query. Its ``-- uses:`` lines name the other files that it reads as tables;
+``final = rfm_segments(ledger: combined_ledger)`` stands for ``rfm_segments`` computed from another
+ledger. Jobs that fit, test, match or estimate are compared with brute-force code instead.
 """
 
 import re
+from collections.abc import Mapping
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_USES_LINE = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_USE = re.compile(r"(\w+)(?: = (\w+)\((\w+): (\w+)\))?")
 
 
 def names() -> list[str]:
     """The jobs and intermediate tables that have a statement."""
-    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+    return sorted(path.stem for path in _FOLDER.rglob("*.sql"))
 
 
-def statement(name: str) -> str:
-    """A self-contained query: the file of that name under a WITH clause of all that it uses.
-
-    ``ledger=combined_ledger`` in a ``uses`` line reads the second file wherever the first is named.
-    """
+def statement(name: str, replacements: Mapping[str, str] | None = None) -> str:
+    """A self-contained query over the input tables: the file under a WITH clause of all it uses."""
+    replacements = dict(replacements or {})
     tables: dict[str, str] = {}
 
-    def load(file: str) -> str:
-        text = (_FOLDER / f"{file}.sql").read_text(encoding="utf-8")
-        for used in ", ".join(_USES.findall(text)).split(", "):
-            table, _, source = used.partition("=")
-            if table and table not in tables:
-                tables[table] = load(source or table)
+    def load(table: str) -> str:
+        (path,) = _FOLDER.rglob(f"{replacements.get(table, table)}.sql")
+        text = path.read_text(encoding="utf-8")
+        for used, query, old, new in _USE.findall(", ".join(_USES_LINE.findall(text))):
+            if used not in tables:
+                tables[used] = statement(query, replacements | {old: new}) if query else load(used)
         return text
 
     tables["result"] = load(name)
-    clauses = ",\n".join(f"{table} AS (\n{text})" for table, text in tables.items())
+    clauses = ",\n".join(f"{table} AS MATERIALIZED (\n{text}\n)" for table, text in tables.items())
     return f"WITH {clauses}\nSELECT * FROM result"
