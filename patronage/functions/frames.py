@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from patronage.functions.columns import named
 from patronage.session import shared_folder
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _FREQUENT_SHARE = 0.001
 _SALTS = 1024
 
@@ -58,23 +58,32 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on a key of which one value may be on most rows, such as a country.
 
-    The lookup is measured, and broadcast if it is small. Otherwise the frequent keys, of which
-    there can be only so many, are salted with the well-spread column ``spread_by``.
+    The lookup is computed and measured, and broadcast if it is small. Otherwise the frequent keys,
+    of which there can be only so many, are salted with the number of the row's input partition,
+    which also spreads rows that are equal in every column.
     """
-    if scalar(lookup, "coalesce(sum(octet_length(to_json(struct(*)))), 0)") <= MAX_BROADCAST_BYTES:
+    lookup = materialize(lookup)
+    if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
     key = F.xxhash64(*on)
     (frequent,) = rows.select(key.alias("key")).freqItems(["key"], _FREQUENT_SHARE).first()
     salts = F.when(key.isin(frequent), _SALTS).otherwise(1)
-    salted = rows.withColumn("salt", F.pmod(F.expr(f"hash({spread_by})"), salts))
+    salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), salts))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
+def _size_in_bytes(flat: DataFrame) -> int:
+    """The room that a table of plain columns takes as the hash table of a join."""
+    texts = [f"nvl(octet_length({name}), 0)" for name, kind in flat.dtypes if kind == "string"]
+    row = " + ".join([f"32 + 16 * {len(flat.columns)}", *texts])
+    return scalar(flat, f"nvl(sum({row}), 0)")
+
+
 def with_every(
     report: DataFrame, key_schema: str, keys: Iterable, zero: Sequence[str] = ()
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from decimal import Decimal
 from fractions import Fraction
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import named
@@ -22,9 +22,11 @@ from patronage.functions.frames import small_table
 
 Number = int | float | Decimal
 
-# The first histogram's cells are 0.8% wide. 746 lifts the logarithm of any double above zero.
-_FIRST_CELL = "IF(value = 0, 0, floor(signum(value) * (ln(abs(double(value))) + 746) * 128))"
+# The first histogram's cells are 1.6% wide. 746 lifts the logarithm of any double above zero.
+_BAND = "IF(value = 0, 0, floor(signum(value) * (ln(abs(double(value))) + 746) * 64))"
 _CELLS_PER_SPLIT = 65536
+# Probabilities are read as fractions, so that 0.2 is exactly a fifth.
+_MAX_DENOMINATOR = 10**6
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -63,11 +65,16 @@ def exact_quantiles(
     probability; series without values are absent. ``by`` must form few groups, such as segments
     or months, because two neighbours per group and probability are broadcast and returned.
     """
-    shares = [Fraction(str(p)) for p in probabilities]
+    shares = [Fraction(p).limit_denominator(_MAX_DENOMINATOR) for p in probabilities]
     if not all(0 <= share <= 1 for share in shares):
         raise ValueError(f"probabilities must lie between 0 and 1: {probabilities}")
     series = [*by, "measure"]
-    values = frame.unpivot(list(by), list(columns), "measure", "value").dropna()
+    one_per_column = ", ".join(f"named_struct('measure', '{c}', 'value', `{c}`)" for c in columns)
+    values = (
+        frame.selectExpr(*by, f"inline(array({one_per_column}))")
+        .dropna()
+        .selectExpr("*", f"{_BAND} AS band")
+    )
 
     sizes, value_at = {}, {}
     targets = _first_cells(values, series, shares)
@@ -98,40 +105,44 @@ def exact_quantiles(
 
 def _histogram(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
     """Each occupied cell with its extremes, its size and the number of values before it."""
-    in_order = Window.partitionBy(*keys).orderBy("cell")
+    before = f"sum(size) OVER (PARTITION BY {', '.join(keys)} ORDER BY {cell}) - size AS before"
     return (
-        values.groupBy(*keys, *named(cell=cell))
+        values.groupBy(*keys, cell)
         .agg(*named(size="count(*)", lowest="min(value)", highest="max(value)"))
-        .withColumn("before", F.sum("size").over(in_order) - F.col("size"))
+        .selectExpr("*", before)
     )
 
 
-def _holding_target(cells: DataFrame, place: str) -> DataFrame:
-    """The cell that holds each target, and how many of its values precede the target."""
-    return cells.withColumn("skip", F.expr(f"{place} - before")).where("skip >= 0 AND skip < size")
-
-
 def _first_cells(values: DataFrame, series: Sequence[str], shares: list[Fraction]) -> DataFrame:
+    """For each wanted position, its band and the number of values to ``skip`` within it."""
     neighbours = ", ".join(
-        f"({p.numerator}BD * (n - 1) + {round_up}) div {p.denominator}"
+        f"({p.numerator} * (n - 1) + {round_up}) div {p.denominator}"
         for p in shares
         for round_up in (0, p.denominator - 1)
     )
-    cells = (
-        _histogram(values, series, _FIRST_CELL)
-        .withColumn("n", F.sum("size").over(Window.partitionBy(*series)))
-        .withColumn("position", F.expr(f"explode(array_distinct(array({neighbours})))"))
+    return (
+        _histogram(values, series, "band")
+        .selectExpr("*", f"sum(size) OVER (PARTITION BY {', '.join(series)}) AS n")
+        .selectExpr("*", f"explode(array_distinct(array({neighbours}))) AS position")
+        .where("position >= before AND position < before + size")
+        .selectExpr(*series, "band", "n", "position", "position - before AS skip", "lowest", "highest")
     )
-    return _holding_target(cells, "position").drop("cell", "before", "size")
 
 
 def _split_cells(values: DataFrame, series: Sequence[str], targets: DataFrame) -> DataFrame:
-    inside = values.join(F.broadcast(targets), list(series)).where(
-        "value BETWEEN lowest AND highest"
-    )
+    """The targets again, each narrowed to a small part of its cell."""
     place = "try_divide(double(value - lowest), double(highest - lowest))"
-    keys = [*series, "n", "position", "skip"]
-    return _holding_target(_histogram(inside, keys, f"floor({place} * {_CELLS_PER_SPLIT})"), "skip")
+    keys = [*series, "band", "n", "position"]
+    inside = (
+        values.join(F.broadcast(targets), [*series, "band"])
+        .where("value >= lowest AND value <= highest")
+        .selectExpr("*", f"floor({place} * {_CELLS_PER_SPLIT}) AS part")
+    )
+    return (
+        _histogram(inside, [*keys, "skip"], "part")
+        .where("skip >= before AND skip < before + size")
+        .selectExpr(*keys, "skip - before AS skip", "lowest", "highest", "size")
+    )
 
 
 def even_shares(bins: int, ends: bool = False) -> list[Fraction]:

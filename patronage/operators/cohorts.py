@@ -43,18 +43,6 @@ def monthly_activity(lines: DataFrame) -> DataFrame:
     )
 
 
-def months_per_buyer(months: DataFrame) -> DataFrame:
-    """``purchase_months``, repeated or not, as one row per buyer; the calendar bounds the list."""
-    return months.groupBy("customer_id").agg(*named(months="collect_set(activity_month)"))
-
-
-def activity_of(buyers: DataFrame) -> DataFrame:
-    """``monthly_activity`` from ``months_per_buyer``, without a shuffle."""
-    return buyers.selectExpr(
-        "customer_id", "explode(months) AS activity_month", "array_min(months) AS cohort_month"
-    ).withColumn("months_since_first_purchase", months_apart("cohort_month", "activity_month"))
-
-
 def with_cohort(customers: DataFrame) -> DataFrame:
     """The buyers of a customer table with ``cohort_month``, the month of their first sale."""
     return customers.where(IS_BUYER).withColumn("cohort_month", month_of("first_purchase_date"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions import significance
 from patronage.functions.columns import ALL, money_per, money_sum, named, percent
-from patronage.functions.frames import lookup_join, materialize, scalar, stacked, with_every
+from patronage.functions.frames import lookup_join, scalar, stacked, with_every
 from patronage.operators.diagnostics import observations
 from patronage.settings import DEFAULTS, Reporting
 
@@ -15,9 +15,7 @@ _TESTED_METRICS = ("recency_days", "monetary")
 def _large_countries(buyers: DataFrame, reporting: Reporting) -> DataFrame:
     """The countries with enough buyers to be judged on their own."""
     sizes = buyers.groupBy("country").agg(*named(country_buyers="count(*)"))
-    return materialize(
-        sizes.where(f"country IS NOT NULL AND country_buyers >= {reporting.min_country_buyers}")
-    )
+    return sizes.where(f"country IS NOT NULL AND country_buyers >= {reporting.min_country_buyers}")
 
 
 def with_country_group(buyers: DataFrame, reporting: Reporting = DEFAULTS.reporting) -> DataFrame:
@@ -25,7 +23,7 @@ def with_country_group(buyers: DataFrame, reporting: Reporting = DEFAULTS.report
     pool = f"Other (small sample, <{reporting.min_country_buyers} customers)"
     large = _large_countries(buyers, reporting)
     return (
-        lookup_join(buyers, large, ["country"], spread_by="customer_id", how="left")
+        lookup_join(buyers, large, ["country"], "left")
         .selectExpr(
             "*",
             f"IF(country_buyers IS NULL, '{pool}', country) AS country_group",
@@ -60,7 +58,7 @@ def country_tests(buyers: DataFrame, reporting: Reporting = DEFAULTS.reporting)
     """Kruskal-Wallis across the large countries, and Mann-Whitney of the largest against each."""
     large = _large_countries(buyers, reporting)
     home = scalar(large, "min_by(country, struct(-country_buyers, country))")
-    members = lookup_join(buyers, large, ["country"], spread_by="customer_id")
+    members = lookup_join(buyers, large, ["country"])
     sums = significance.rank_sums(observations(members, "country", _TESTED_METRICS), baseline=home)
     overall = with_every(significance.kruskal_wallis(sums), "metric string", _TESTED_METRICS, ["n"])
     tests = [

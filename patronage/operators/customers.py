@@ -1,12 +1,23 @@
-"""One row per customer, rolled up from classified lines."""
+"""One row per customer, rolled up from classified lines.
+
+The table has three parts, each from its own narrow scan, so a job pays only for the parts it needs.
+No step gathers a customer's lines or invoices: each part first reduces lines by a finer key, and
+Spark then adds those rows up in partial aggregates.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.columns import epoch_seconds, money_per, money_sum, month_of, named
+from patronage.functions.columns import epoch_seconds, money_per, money_sum, named
 from patronage.functions.describe import describe
 from patronage.functions.frames import stacked, with_every
-from patronage.operators.transactions import IS_CANCELLATION, IS_IDENTIFIED, IS_ORDER_LINE, IS_SALE
+from patronage.operators.transactions import (
+    IS_CANCELLATION,
+    IS_IDENTIFIED,
+    IS_ORDER_LINE,
+    IS_PURCHASE,
+    IS_SALE,
+)
 
 _DATES = ("first_purchase_date", "last_purchase_date")
 _NUMBERS = (
@@ -22,85 +33,94 @@ _NUMBERS = (
 )
 CUSTOMER_COLUMNS = ("customer_id", "country", *_DATES, *_NUMBERS)
 
-_TALLY_KEYS = ("customer_id", "country", "transaction_type", "month")
-# Each of these gives the same result on lines and on earlier tallies of lines.
-_TALLIES = {
-    "lines": "sum(lines)",
-    "quantity": "sum(quantity)",
-    "line_value": "sum(line_value)",
-    "first_ts": "min(first_ts)",
-    "last_ts": "max(last_ts)",
-}
-
 
 def customer_table(lines: DataFrame) -> DataFrame:
     """Country, purchase dates, orders, units, revenue and active months of each customer.
 
-    A customer needs a sale, cancellation or free item to appear. An order is a distinct invoice,
-    never a line, and the country is the one written on most of the customer's lines of any type.
-    """
-    return roll_up(_line_facts(lines))
-
-
-def invoice_facts(lines: DataFrame, *also_by: str) -> DataFrame:
-    """Lines condensed to about one row per invoice, which is all that ``roll_up`` needs.
-
-    Facts of different batches can simply be appended, even if they share invoices.
+    A customer needs a sale, cancellation or free item to appear.
     """
-    return _line_facts(lines).groupBy(*_TALLY_KEYS, "invoice", *also_by).agg(*named(**_TALLIES))
+    table = with_active_months(with_country(customer_totals(lines), lines), lines)
+    return table.selectExpr(*CUSTOMER_COLUMNS)
 
 
-def roll_up(facts: DataFrame) -> DataFrame:
-    """The customer table from ``invoice_facts``.
+def orders(lines: DataFrame) -> DataFrame:
+    """One row per customer and invoice with order lines; ``first_sale`` is null if none is a sale.
 
-    No step gathers a customer's lines or invoices: invoices are made distinct by (customer,
-    invoice) and everything else shrinks to a tally per month before a customer's rows meet.
+    The invoice's prefix makes a line a cancellation, so an order either ``cancels`` throughout or
+    not at all.
     """
-    orders = (
-        facts.where(IS_ORDER_LINE)
+    sold = f"IF({IS_SALE}, invoice_ts, NULL)"
+    return (
+        lines.where(f"{IS_IDENTIFIED} AND {IS_ORDER_LINE}")
         .groupBy("customer_id", "invoice")
-        .agg(*named(sells=f"bool_or({IS_SALE})", cancels=f"bool_or({IS_CANCELLATION})"))
-        .groupBy("customer_id")
         .agg(
             *named(
-                order_count="count(*)",
-                sale_order_count="count_if(sells)",
-                cancellation_order_count="count_if(cancels)",
+                cancels=f"bool_or({IS_CANCELLATION})",
+                first_sale=f"min({sold})",
+                last_sale=f"max({sold})",
+                quantity="sum(quantity)",
+                value="sum(line_value)",
             )
         )
     )
-    most_written = "min_by(country, IF(country IS NULL, NULL, struct(-country_lines, country)))"
-    totals = (
-        facts.groupBy(*_TALLY_KEYS)
-        .agg(*named(**_TALLIES))
-        .repartition("customer_id")  # serves the window, the grouping and the join
-        .selectExpr("*", "sum(lines) OVER (PARTITION BY customer_id, country) AS country_lines")
-        .groupBy("customer_id")
-        .agg(
-            *named(
-                country=most_written,
-                first_purchase_date=f"min(first_ts) FILTER (WHERE {IS_SALE})",
-                last_purchase_date=f"max(last_ts) FILTER (WHERE {IS_SALE})",
-                item_count="sum(IF(transaction_type IN ('sale', 'free_item'), quantity, 0))",
-                gross_revenue=money_sum("line_value", IS_SALE),
-                return_value=money_sum("-line_value", IS_CANCELLATION),
-                active_months=f"bigint(size(collect_set(IF({IS_SALE}, month, NULL))))",
-            )
+
+
+def order_totals(placed: DataFrame) -> DataFrame:
+    """The dates, counts and sums of each customer's ``orders``."""
+    return placed.groupBy("customer_id").agg(
+        *named(
+            first_purchase_date="min(first_sale)",
+            last_purchase_date="max(last_sale)",
+            order_count="count(*)",
+            sale_order_count="count(first_sale)",
+            cancellation_order_count="count_if(cancels)",
+            item_count="sum(IF(cancels, 0, quantity))",
+            gross_revenue=money_sum("value", "NOT cancels"),
+            return_value=money_sum("-value", "cancels"),
         )
     )
+
+
+def with_net_revenue(totals: DataFrame) -> DataFrame:
+    """Add net revenue and its average over the sale orders."""
+    net = "gross_revenue - return_value"
+    return totals.withColumns(
+        {"net_revenue": F.expr(net), "average_order_value": money_per(net, "sale_order_count")}
+    )
+
+
+def customer_totals(lines: DataFrame) -> DataFrame:
+    """The customer table without country and active months."""
+    return with_net_revenue(order_totals(orders(lines)))
+
+
+def country_lines(lines: DataFrame) -> DataFrame:
+    """How many of each customer's lines, of any type, name each country."""
     return (
-        totals.join(orders, "customer_id")
-        .withColumn("net_revenue", F.expr("gross_revenue - return_value"))
-        .withColumn("average_order_value", money_per("net_revenue", "sale_order_count"))
-        .selectExpr(*CUSTOMER_COLUMNS)
+        lines.where(f"{IS_IDENTIFIED} AND country IS NOT NULL")
+        .groupBy("customer_id", "country")
+        .agg(*named(lines="count(*)"))
+    )
+
+
+def with_country(customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the country that most of the customer's lines name; ties go to the smallest."""
+    homes = (
+        country_lines(lines)
+        .groupBy("customer_id")
+        .agg(*named(country="min(struct(-lines, country)).country"))
     )
+    return customers.join(homes, "customer_id", "left")
 
 
-def _line_facts(lines: DataFrame) -> DataFrame:
-    moment = F.col("invoice_ts")
-    return lines.where(IS_IDENTIFIED).withColumns(
-        {"month": month_of("invoice_ts"), "lines": F.lit(1), "first_ts": moment, "last_ts": moment}
+def with_active_months(customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the number of calendar months with a sale."""
+    months = (
+        lines.where(IS_PURCHASE)
+        .groupBy("customer_id")
+        .agg(*named(active_months="count(DISTINCT trunc(date(invoice_ts), 'month'))"))
     )
+    return customers.join(months, "customer_id", "left").fillna({"active_months": 0})
 
 
 def with_change_kind(current: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -48,18 +48,23 @@ def split_extracts(
     cells = stacked(
         frame.withColumn("source_sheet", F.lit(sheet)) for sheet, frame in extracts.items()
     )
-    present = {name: ~_is_missing(name, options) for name in LINE.names}
-    typed = {name: F.when(present[name], _parsed(name)) for name in LINE.names}
-    faults = [
-        F.when(typed[name].isNull() & (F.lit(name in _NEEDED) | present[name]), name)
+    markers = F.lit(list(options.missing_markers))
+    present = {name: f"NOT array_contains(markers, {name})" for name in LINE.names}
+    typed = ", ".join(f"IF({present[name]}, {_parsed(name)}, NULL) AS {name}" for name in LINE.names)
+    faults = ", ".join(
+        f"IF(typed.{name} IS NULL AND {name in _NEEDED or present[name]}, '{name}', NULL)"
         for name in LINE.names
         if name in _NEEDED or name in _FORMATS
-    ]
-    fault_list = F.concat_ws(",", *faults)
-    extras = [quoted(name) for name in cells.columns if name not in LEDGER.names]
-    ledger = cells.where(fault_list == "").select(*named(**typed), "source_sheet", *extras)
-    rejects = cells.select("source_sheet", *LINE.names, fault_list.alias("faults"))
-    return ledger, rejects.where("faults <> ''")
+    )
+    # As the output of a generator, cells are parsed once instead of again for each filter on them.
+    judged = (
+        cells.select(F.struct("*").alias("raw"), markers.alias("markers"), *LINE.names)
+        .selectExpr("*", f"explode(array(struct({typed}))) AS typed")
+        .selectExpr("*", "raw.source_sheet", f"concat_ws(',', {faults}) AS faults")
+    )
+    extras = [f"raw.{quoted(name)}" for name in cells.columns if name not in LEDGER.names]
+    ledger = judged.where("faults = ''").select("typed.*", "source_sheet", *extras)
+    return ledger, judged.where("faults <> ''").select("source_sheet", *LINE.names, "faults")
 
 
 def column_report(
@@ -95,8 +100,9 @@ def _is_missing(name: str, options: Extracts) -> Column:
     return cell.isNull() | cell.isin(*options.missing_markers)
 
 
-def _parsed(name: str) -> Column:
+def _parsed(name: str) -> str:
     """The cell in its ledger type, or null if it is misspelt, too large or no real time."""
     if name not in _FORMATS:
-        return F.col(name)
-    return F.regexp_extract(name, rf"\A *{_FORMATS[name]} *\z", 1).try_cast(LINE[name].dataType)
+        return name
+    text = rf"regexp_extract({name}, r'\A *{_FORMATS[name]} *\z', 1)"
+    return f"try_cast({text} AS {LINE[name].dataType.simpleString()})"

@@ -1,7 +1,8 @@
-"""Predictions from fitted or stored model parameters. Scoring needs no shuffle and no Python."""
+"""Predictions from fitted or stored model parameters. No Python runs per buyer."""
 
 from pyspark.sql import DataFrame
 
+from patronage.functions.frames import lookup_join
 from patronage.functions.quantiles import sql_number
 from patronage.settings import DEFAULTS, ModelParameters
 
@@ -17,13 +18,14 @@ PREDICTION_COLUMNS = (
 _MAX_HORIZON_IN_ALPHAS = 1e5
 
 # The purchases to expect from a buyer who is still active. The number of occasions to buy within
-# the horizon is negative binomial, and after each purchase the buyer may leave. Working backwards
-# from an occasion too late to matter, ``last`` is the chance that occasion n is the last one given
-# that it comes, and ``more`` the purchases expected after it. This equals the model's usual
-# hypergeometric formula, but has no pole at a = 1 and cannot overflow for heavy buyers.
+# the horizon is negative binomial, and after each purchase the buyer may leave. The sum runs
+# backwards from an occasion so far beyond the mean that its chance is about 1e-13: ``last`` is the
+# chance that occasion n is the last one given that it comes, and ``more`` the purchases expected
+# after it. This equals the model's usual hypergeometric formula, but has no pole at a = 1 and
+# cannot overflow for heavy buyers.
 _PURCHASES_IF_ALIVE = """
     aggregate(
-        sequence(occasions, 0, -1),
+        sequence(int((shape * z + 7 * sqrt(shape * z) + 30 * z) / (1 - z)) + 8, 0, -1),
         named_struct('last', 1D, 'more', 0D),
         (later, n) -> named_struct(
             'last', IF(n > 0, later.last / (later.last + z * (shape + (n - 1)) / n), 0D),
@@ -46,26 +48,30 @@ def score(
     if not 0 <= horizon_days <= _MAX_HORIZON_IN_ALPHAS * parameters.alpha:
         raise ValueError(f"cannot predict {horizon_days} days with alpha = {parameters.alpha}")
     constants = vars(parameters) | {"h": horizon_days}
-    helpers = {name: sql_number(float(value)) for name, value in constants.items()} | {
-        "x": "double(frequency_cal)",
-        "m": "monetary_value_cal",
-        "shape": "r + x",
-        "loyalty": "a + b + x",
-        "z": "h / (alpha + t_cal + h)",
-        # Beyond the mean plus a normal and an exponential margin lies less than 1e-13.
-        "occasions": "int((shape * z + 7 * sqrt(shape * z) + 30 * z) / (1 - z)) + 8",
-        "log_odds_gone": "ln(a / (b + greatest(x - 1, 0)))"
-        " + shape * log1p((t_cal - recency_cal) / (alpha + recency_cal))",
-    }
+    symbols = [f"{sql_number(float(value))} AS {name}" for name, value in constants.items()]
+    symbols.append("double(frequency_cal) AS x")
+
+    # The series is by far the dearest part, and buyers share few pairs of the numbers it needs.
+    pair = ["frequency_cal", "t_cal"]
+    if_alive = (
+        calibration.select(pair)
+        .distinct()
+        .selectExpr("*", *symbols)
+        .selectExpr("*", "r + x AS shape", "a + b + x AS loyalty", "h / (alpha + t_cal + h) AS z")
+        .selectExpr(*pair, f"{_PURCHASES_IF_ALIVE} AS if_alive")
+    )
+    silence = "log1p((t_cal - recency_cal) / (alpha + recency_cal))"
+    alive = f"IF(x > 0, 1 / (1 + a / (b + (x - 1)) * exp((r + x) * {silence})), 1)"
+    spend = "IF(x > 0, try_divide(p * (v + x * monetary_value_cal), p * x + q - 1), NULL)"
     return (
-        calibration.selectExpr("*", *(f"{sql} AS {name}" for name, sql in helpers.items()))
+        lookup_join(calibration, if_alive, pair)
+        .selectExpr("*", *symbols)
         .selectExpr(
-            "*",
-            "IF(x > 0, 1 / (1 + exp(log_odds_gone)), 1) AS prob_alive",
-            f"prob_alive * {_PURCHASES_IF_ALIVE} AS predicted_purchases",
-            "IF(x > 0, try_divide(p * (v + x * m), p * x + q - 1), NULL) AS predicted_order_value",
-            "predicted_purchases * predicted_order_value AS predicted_clv",
-            "IF(x > 0, try_divide(x, t_cal) * h * m, NULL) AS baseline_clv",
+            *calibration.columns,
+            f"{alive} AS prob_alive",
+            f"{alive} * if_alive AS predicted_purchases",
+            f"{spend} AS predicted_order_value",
+            f"{alive} * if_alive * {spend} AS predicted_clv",
+            "IF(x > 0, try_divide(x, t_cal) * h * monetary_value_cal, NULL) AS baseline_clv",
         )
-        .drop(*helpers)
     )

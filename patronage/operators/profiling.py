@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import ALL, named, percent, quoted
-from patronage.functions.frames import as_report, side_by_side
+from patronage.functions.frames import as_report, lookup_join, side_by_side
 from patronage.settings import DEFAULTS, LedgerRules
 
 # Lines equal in these columns look like one sale entered twice.
@@ -36,18 +36,25 @@ def overview(ledger: DataFrame) -> DataFrame:
 
 
 def duplicates(ledger: DataFrame) -> DataFrame:
-    """One row counting every member of each group of equal lines, by all columns and by key."""
+    """One row counting every member of each group of equal lines, by all columns and by key.
+
+    Few lines repeat, so hashes of the key find the suspects and only those are compared in full.
+    """
+    hashed = ledger.withColumn("_hash", F.xxhash64(*DUPLICATE_KEY))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    all_lines = str(ledger.count())
     return (
-        ledger.groupBy(*map(quoted, ledger.columns))
+        lookup_join(hashed, repeated, ["_hash"], "left_semi")
+        .groupBy(*map(quoted, ledger.columns))
         .agg(*named(_copies="count(*)"))
         .groupBy(*DUPLICATE_KEY)
         .agg(*named(lines="sum(_copies)", identical="sum(IF(_copies > 1, _copies, 0))"))
         .agg(
             *named(
                 duplicate_rows="coalesce(sum(identical), 0)",
-                duplicate_pct=percent("sum(identical)", "sum(lines)"),
+                duplicate_pct=percent("sum(identical)", all_lines),
                 key_duplicate_rows="coalesce(sum(IF(lines > 1, lines, 0)), 0)",
-                key_duplicate_pct=percent("sum(IF(lines > 1, lines, 0))", "sum(lines)"),
+                key_duplicate_pct=percent("sum(IF(lines > 1, lines, 0))", all_lines),
             )
         )
     )

@@ -38,11 +38,6 @@ def purchase_days(sales: DataFrame, removed: DataFrame | None = None) -> DataFra
     )
 
 
-def merge_days(days: DataFrame) -> DataFrame:
-    """Combine ``purchase_days`` of different batches of lines, which may share a day."""
-    return days.groupBy("customer_id", "day").agg(*named(value="sum(value)"))
-
-
 def summarise_days(days: DataFrame) -> DataFrame:
     """One row per customer from which the model's inputs follow for any later cutoff."""
     return days.groupBy("customer_id").agg(

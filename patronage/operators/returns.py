@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import MONEY, epoch_seconds, money_sum, named
+from patronage.functions.frames import lookup_join
 from patronage.functions.sequences import with_running_total
 from patronage.operators.transactions import IS_CANCELLATION, IS_IDENTIFIED, IS_MERCHANDISE, IS_SALE
 from patronage.settings import DEFAULTS, LedgerRules
@@ -63,9 +64,9 @@ def _events(lines: DataFrame) -> DataFrame:
         "IF(quantity > 0, -quantity, quantity) AS units",  # unlike abs, this cannot overflow
         f"xxhash64({', '.join(_MATCH_KEY)}) AS key_hash",
     )
-    cancelled = trade.where("cancels").groupBy(_MATCH_KEY).agg(*named(key_hash="min(key_hash)"))
+    cancelled = trade.where("cancels").select("key_hash").distinct()
     return (
-        trade.join(cancelled.select("key_hash"), "key_hash", "left_semi")
+        lookup_join(trade, cancelled, ["key_hash"], "left_semi")
         .groupBy(*_MATCH_KEY, *_EVENT_ORDER)
         .agg(*named(copies="count(*)"))
     )

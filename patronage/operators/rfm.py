@@ -5,9 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.columns import date_literal, money_per, money_sum, named
+from patronage.functions.columns import date_literal
 from patronage.functions.frames import scalar
-from patronage.operators.transactions import IS_IDENTIFIED, IS_MERCHANDISE, IS_SALE
 
 MEASURES = ("recency_days", "frequency", "monetary")
 RFM_COLUMNS = (
@@ -31,32 +30,8 @@ def snapshot_after(day: date | None) -> date | None:
     return day and day + timedelta(days=1)
 
 
-def buyer_totals(lines: DataFrame) -> DataFrame:
-    """The columns of the customer table that rest on sales and cancellations alone.
-
-    They take one scan instead of two, and are all that scores and cohorts need.
-    """
-    return (
-        lines.where(f"{IS_IDENTIFIED} AND {IS_MERCHANDISE}")
-        .groupBy("customer_id", "invoice", *named(sells=IS_SALE))
-        .agg(*named(first="min(invoice_ts)", last="max(invoice_ts)", value="sum(line_value)"))
-        .groupBy("customer_id")
-        .agg(
-            *named(
-                first_purchase_date="min(first) FILTER (WHERE sells)",
-                last_purchase_date="max(last) FILTER (WHERE sells)",
-                sale_order_count="count_if(sells)",
-                cancellation_order_count="count_if(NOT sells)",
-                gross_revenue=money_sum("value", "sells"),
-                net_revenue="sum(value)",
-                average_order_value=money_per("sum(value)", "count_if(sells)"),
-            )
-        )
-    )
-
-
 def measure_buyers(customers: DataFrame, snapshot: date | None) -> DataFrame:
-    """The buyers of a customer table or of ``buyer_totals``, with the three measures added.
+    """The buyers of a customer table, with the three measures added.
 
     Recency is calendar days since the last sale, frequency counts sale invoices, and monetary
     value is net revenue, which may be zero or negative.

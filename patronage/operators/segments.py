@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import named
-from patronage.functions.frames import lookup_join, materialize
+from patronage.functions.frames import lookup_join
 from patronage.functions.quantiles import (
     Number,
     Quantile,
@@ -133,5 +133,5 @@ def apply_rule_sets(
     )
 
     buyers = segments.select("customer_id", *SCORES)
-    labelled = lookup_join(buyers, materialize(lookup), SCORES, spread_by="customer_id")
+    labelled = lookup_join(buyers, lookup, SCORES)
     return labelled.select("rule_set", "customer_id", "rule_id", "segment")

@@ -45,30 +45,31 @@ def _once(build: Callable) -> property:
 class Analysis:
     """Intermediate tables of one ledger, for jobs and notebooks that ask several things of them.
 
-    Ledger lines are only ever scanned. Per-customer tables that several steps read are checkpointed.
-    Unless ``all_customer_columns`` is set, buyers carry just what scores and cohorts need, which
-    saves a scan.
+    Ledger lines are only ever scanned; per-customer tables that several steps read are checkpointed.
+    Customers carry their ``country`` and ``active_months`` only on request, as each takes a scan.
     """
 
     def __init__(
-        self, ledger: DataFrame, settings: Settings = DEFAULTS, all_customer_columns: bool = False
+        self,
+        ledger: DataFrame,
+        settings: Settings = DEFAULTS,
+        *,
+        country: bool = False,
+        active_months: bool = False,
     ):
         self.ledger = ledger
         self.settings = settings
-        self._all_customer_columns = all_customer_columns
+        self._country = country
+        self._active_months = active_months
         self._built = {}
         self._locks = {}
 
     @classmethod
     def of(
-        cls,
-        spark: SparkSession,
-        data_dir: str,
-        settings: Settings = DEFAULTS,
-        all_customer_columns: bool = False,
+        cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, **columns: bool
     ) -> "Analysis":
         """The analysis of a data folder's ledger."""
-        return cls(read_ledger(spark, data_dir), settings, all_customer_columns)
+        return cls(read_ledger(spark, data_dir), settings, **columns)
 
     def together(self, *names: str) -> list:
         """Several of the properties below, computed at the same time."""
@@ -93,9 +94,13 @@ class Analysis:
 
     @_once
     def customers(self) -> DataFrame:
-        """The customer table, or its scoring columns."""
-        roll_up = customers.customer_table if self._all_customer_columns else rfm.buyer_totals
-        return materialize(roll_up(self.lines))
+        """The customer table, with the optional columns that were asked for."""
+        table = customers.customer_totals(self.lines)
+        if self._country:
+            table = customers.with_country(table, self.lines)
+        if self._active_months:
+            table = customers.with_active_months(table, self.lines)
+        return materialize(table)
 
     @_once
     def buyers(self) -> DataFrame:

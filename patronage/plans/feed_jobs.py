@@ -13,7 +13,6 @@ from patronage.sources.store import StageStore
 from patronage.sources.tables import read_ledger, read_table
 from patronage.streaming import jobs, merge
 from patronage.streaming.feed import replay
-from patronage.streaming.state import CUSTOMERS
 
 
 def _feed_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -109,7 +108,7 @@ def stream_customer_table(
     store = StageStore(spark, output_dir)
     job = partial(jobs.customer_table, store=store, settings=settings)
     replay(read_ledger(spark, data_dir), schemas.LEDGER, store, job)
-    return store.read(CUSTOMERS.table)
+    return store.read(jobs.CUSTOMERS)
 
 
 def stream_cohort_retention(

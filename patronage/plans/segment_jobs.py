@@ -32,7 +32,7 @@ def rfm_table(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store each buyer's recency, frequency and monetary value, and who could not be measured."""
-    analysis = Analysis.of(spark, data_dir, settings, all_customer_columns=True)
+    analysis = Analysis.of(spark, data_dir, settings, country=True)
     store, buyers = StageStore(spark, output_dir), analysis.buyers.selectExpr(*rfm.RFM_COLUMNS)
 
     def check(written: DataFrame) -> None:
@@ -49,7 +49,7 @@ def rfm_table(
 def rfm_excluded(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List the customers who cannot be scored because they have no sale."""
     lines = classified_lines(spark, data_dir, settings)
-    return rfm.excluded_customers(customers.customer_table(lines))
+    return rfm.excluded_customers(customers.with_country(customers.customer_totals(lines), lines))
 
 
 def rfm_segments(
@@ -99,7 +99,7 @@ def rfm_describe(spark: SparkSession, data_dir: str, *, settings: Settings = DEF
 
 def kpi_overview(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Give buyers, revenue, orders, average order value and the recently active share."""
-    analysis = Analysis.of(spark, data_dir, settings, all_customer_columns=True)
+    analysis = Analysis.of(spark, data_dir, settings)
     return reporting.kpi_overview(*analysis.together("customers", "buyers"), settings.reporting)
 
 
@@ -120,7 +120,7 @@ def rfm_diagnostics(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Examine the measures before scoring, and store the snapshot and returns checks as well."""
-    analysis = Analysis.of(spark, data_dir, settings, all_customer_columns=True)
+    analysis = Analysis.of(spark, data_dir, settings)
     buyers, lines, last_day = analysis.buyers, analysis.lines, analysis.last_day
     return StageStore(spark, output_dir).write_all(
         rfm_diagnostics=lambda: diagnostics.measure_diagnostics(buyers, lines, settings.ledger),
@@ -152,7 +152,7 @@ def segment_validation(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Test whether segments differ in behaviour, and store the pairwise tests beside it."""
-    scored = Analysis.of(spark, data_dir, settings, all_customer_columns=True).segments
+    scored = Analysis.of(spark, data_dir, settings, active_months=True).segments
     sums, spread = run_together(
         spark,
         partial(diagnostics.segment_rank_sums, scored),
@@ -166,7 +166,7 @@ def segment_validation(
 
 def dunn_posthoc(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the pairs of segments that a behaviour metric cannot tell apart."""
-    scored = Analysis.of(spark, data_dir, settings, all_customer_columns=True).segments
+    scored = Analysis.of(spark, data_dir, settings, active_months=True).segments
     return diagnostics.segment_pairs(diagnostics.segment_rank_sums(scored), settings.reporting)
 
 
@@ -234,7 +234,7 @@ def value_rank_shift(
     """Rank buyers by naive and by clean value, which exposes top customers who cancelled."""
     analysis = Analysis.of(spark, data_dir, settings)
     both = naive.beside_naive(
-        rfm.measure_buyers(rfm.buyer_totals(analysis.lines), snapshot=None),
+        rfm.measure_buyers(customers.customer_totals(analysis.lines), snapshot=None),
         naive.naive_measures(analysis.ledger, snapshot=None),
     )
     values = both.select("customer_id", "monetary", "naive_monetary")

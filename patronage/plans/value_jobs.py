@@ -99,7 +99,7 @@ def country_summary(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Compare countries, pooling the small ones, and store each buyer's country group."""
-    buyers = Analysis.of(spark, data_dir, settings, all_customer_columns=True).value
+    buyers = Analysis.of(spark, data_dir, settings, country=True).value
     grouped = countries.with_country_group(
         buyers.selectExpr(*value.VALUE_COLUMNS, "country", "order_count"), settings.reporting
     )
@@ -108,7 +108,7 @@ def country_summary(
 
 def country_tests(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Test whether recency and spend differ between the larger countries."""
-    buyers = Analysis.of(spark, data_dir, settings, all_customer_columns=True).buyers
+    buyers = Analysis.of(spark, data_dir, settings, country=True).buyers
     return countries.country_tests(buyers, settings.reporting)
 
 
@@ -134,6 +134,6 @@ def dashboard_export(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish all that the dashboard shows as one JSON document."""
-    analysis = Analysis.of(spark, data_dir, settings, all_customer_columns=True)
+    analysis = Analysis.of(spark, data_dir, settings, country=True)
     tables = analysis.together("customers", "population", "retention")
     return publish_dashboard(StageStore(spark, output_dir), *tables, settings)

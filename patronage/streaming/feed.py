@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 
 from patronage.sources.store import StageStore
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+_STATE = "spark.sql.streaming.stateStore"
 # Line ids are remembered for ever, so they belong on the executors' disks and not in their heaps.
 _STATE_ON_DISK = {
-    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    _CHANGELOG: "true",
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state"
+    ".RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 _ROWS_KEPT_TOGETHER = 50
 

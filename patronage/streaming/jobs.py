@@ -1,30 +1,33 @@
 """Structured Streaming jobs. Each returns its writer, so the caller chooses the trigger.
 
 No job has a watermark: lines are posted up to years late and redelivered weeks later, and none may
-be lost or counted twice. Progress is saved in the job's store, beside the tables it keeps; give
-each job a store of its own.
+be lost or counted twice. Progress is saved in the store, beside the tables that a job keeps.
 """
 
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from patronage.functions.columns import named
 from patronage.functions.frames import materialize, small_table, stacked
-from patronage.operators import cohorts, lifetime_value, purchase_history, rfm, segments
+from patronage.operators import cohorts, customers, lifetime_value, purchase_history, rfm, segments
+from patronage.operators.purchase_history import CALIBRATION_COLUMNS
 from patronage.operators.transactions import IS_UNCLASSIFIED, classify, tier_sums, with_tie_out
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.schemas import FEED
 from patronage.sources.store import StageStore
-from patronage.streaming.state import ACTIVE_MONTHS, CUSTOMERS, PURCHASE_HISTORIES, CustomerState
+from patronage.streaming import state
 
 CLASSIFIED_FEED = "classified_feed"
 DAILY_REVENUE = "daily_revenue"
 FEED_QUALITY = "feed_quality"
-RETENTION = "retention"
-SEGMENTS = "segments"
-CLV_SCORES = "clv_scores"
+CUSTOMERS = "live_customers"
+RETENTION = "live_retention"
+SEGMENTS = "live_segments"
+CLV_SCORES = "live_clv_scores"
 _STARTING_SEGMENTS = "starting_segments"
 
 
@@ -89,8 +92,10 @@ def customer_table(
 ) -> DataStreamWriter:
     """Keep the customer table of a stream of ledger lines, in which repeated lines all count."""
     lines = classify(ledger, settings.ledger)
-    CUSTOMERS.start(store, small_table(store.spark, [], lines.schema))
-    return _maintaining(lines, store, CUSTOMERS, publish=None)
+    if store.commit(CUSTOMERS) is None:
+        nobody = customers.customer_table(small_table(store.spark, [], lines.schema))
+        store.write(CUSTOMERS, nobody, key=["customer_id"])
+    return _in_batches(lines, store, CUSTOMERS, partial(state.update_customers, store, CUSTOMERS))
 
 
 def cohort_retention(
@@ -98,13 +103,12 @@ def cohort_retention(
 ) -> DataStreamWriter:
     """Keep the retention matrix of ledger and feed; a late sale can move a buyer's cohort back."""
 
-    def publish(months: DataFrame) -> None:
-        activity = cohorts.activity_of(months)
-        store.write(RETENTION, cohorts.retention_matrix(activity, ACTIVE_MONTHS.last_day(store)))
+    def matrix(months: DataFrame, last_day: date | None) -> DataFrame:
+        return cohorts.retention_matrix(state.as_monthly_activity(months), last_day)
 
-    _begin(store, ACTIVE_MONTHS, classify(history, settings.ledger), RETENTION, publish)
     # Being active in a month twice changes nothing, so redeliveries need not be remembered.
-    return _maintaining(classify(feed, settings.ledger), store, ACTIVE_MONTHS, publish)
+    lines, past = classify(feed, settings.ledger), classify(history, settings.ledger)
+    return _publishing(lines, past, store, state.ACTIVE_MONTHS, RETENTION, matrix)
 
 
 def segment_refresh(
@@ -115,20 +119,18 @@ def segment_refresh(
     The snapshot date and the edges move with the feed, so buyers without new lines can move too.
     """
 
-    def publish(customers: DataFrame) -> None:
-        snapshot = rfm.snapshot_after(CUSTOMERS.last_day(store))
-        buyers = rfm.measure_buyers(customers, snapshot).select("customer_id", *rfm.MEASURES)
-        scored = segments.assign_segments(materialize(buyers), settings.scoring)
-        if store.commit(_STARTING_SEGMENTS):
-            starting = store.read(_STARTING_SEGMENTS)
-        else:
+    def rescored(totals: DataFrame, last_day: date | None) -> DataFrame:
+        buyers = rfm.measure_buyers(customers.with_net_revenue(totals), rfm.snapshot_after(last_day))
+        measures = materialize(buyers.select("customer_id", *rfm.MEASURES))
+        scored = segments.assign_segments(measures, settings.scoring)
+        if store.commit(_STARTING_SEGMENTS) is None:
             first = scored.selectExpr("customer_id", "segment AS starting_segment")
-            starting = store.write(_STARTING_SEGMENTS, first)
+            store.write(_STARTING_SEGMENTS, first)
         current = scored.selectExpr(*segments.SCORED_COLUMNS)
-        store.write(SEGMENTS, current.join(starting, "customer_id", "left"))
+        return current.join(store.read(_STARTING_SEGMENTS), "customer_id", "left")
 
-    _begin(store, CUSTOMERS, classify(history, settings.ledger), SEGMENTS, publish)
-    return _maintaining(new_lines(feed, settings), store, CUSTOMERS, publish)
+    lines, past = new_lines(feed, settings), classify(history, settings.ledger)
+    return _publishing(lines, past, store, state.ORDER_TOTALS, SEGMENTS, rescored)
 
 
 def clv_scores(
@@ -136,17 +138,14 @@ def clv_scores(
 ) -> DataStreamWriter:
     """Rescore all buyers with the stored model after each batch; quiet buyers age as well."""
 
-    def publish(histories: DataFrame) -> None:
-        today = rfm.snapshot_after(PURCHASE_HISTORIES.last_day(store))
-        inputs = purchase_history.model_inputs(histories, today)
-        scores = lifetime_value.score(inputs, settings.model, settings.lifetime.horizon_days)
-        shown = ("prob_alive", "predicted_purchases", "predicted_clv")
-        store.write(
-            CLV_SCORES, scores.select("customer_id", *purchase_history.CALIBRATION_COLUMNS, *shown)
-        )
+    def rescored(days: DataFrame, last_day: date | None) -> DataFrame:
+        inputs = purchase_history.model_inputs(state.as_histories(days), rfm.snapshot_after(last_day))
+        calibration = materialize(inputs.select("customer_id", *CALIBRATION_COLUMNS))
+        scores = lifetime_value.score(calibration, settings.model, settings.lifetime.horizon_days)
+        return scores.drop("predicted_order_value", "baseline_clv")
 
-    _begin(store, PURCHASE_HISTORIES, classify(history, settings.ledger), CLV_SCORES, publish)
-    return _maintaining(new_lines(feed, settings), store, PURCHASE_HISTORIES, publish)
+    lines, past = new_lines(feed, settings), classify(history, settings.ledger)
+    return _publishing(lines, past, store, state.PURCHASE_DAYS, CLV_SCORES, rescored)
 
 
 def _saving_progress(stream: DataFrame, store: StageStore, name: str) -> DataStreamWriter:
@@ -164,29 +163,31 @@ def _upserting(totals: DataFrame, store: StageStore, table: str) -> DataStreamWr
     return _saving_progress(totals, store, table).outputMode("update").foreachBatch(upsert)
 
 
-def _begin(
-    store: StageStore,
-    state: CustomerState,
-    history: DataFrame,
-    table: str,
-    publish: Callable[[DataFrame], None],
-) -> None:
-    """On a job's first start, store the state of the history and publish its table from that."""
-    if store.commit(table) is None:
-        publish(state.start(store, history))
+def _in_batches(
+    lines: DataFrame, store: StageStore, name: str, take_in: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
+    def run(batch: DataFrame, number: int) -> None:
+        # Reading the batch in full, and only once, is also what commits the stream's own state.
+        take_in(materialize(batch), number)
 
+    needed = lines.drop("line_id", "posted_ts", "stock_code", "description", "price", "source_sheet")
+    return _saving_progress(needed, store, name).foreachBatch(run)
 
-def _maintaining(
+
+def _publishing(
     lines: DataFrame,
+    history: DataFrame,
     store: StageStore,
-    state: CustomerState,
-    publish: Callable[[DataFrame], None] | None,
+    summary: state.CustomerState,
+    table: str,
+    derive: Callable[[DataFrame, date | None], DataFrame],
 ) -> DataStreamWriter:
+    """Replace ``table`` after each batch. A job's first start stores and publishes the history."""
+
     def take_in(batch: DataFrame, number: int) -> None:
-        # Reading the batch in full, once, also commits the stream's own state.
-        table = state.add(store, materialize(batch), number)
-        if publish:
-            publish(table)
+        rows = summary.add(store, batch, number)
+        store.write(table, derive(rows, summary.last_day(store)))
 
-    needed = lines.drop("description", "stock_code", "price", "posted_ts", "source_sheet")
-    return _saving_progress(needed, store, state.table).foreachBatch(take_in)
+    if store.commit(table) is None:
+        take_in(history, state.HISTORY)
+    return _in_batches(lines, store, table, take_in)

@@ -7,19 +7,16 @@ from pyspark.sql import functions as F
 
 from patronage.functions.columns import month_of
 from patronage.functions.frames import materialize
-from patronage.operators import customers
 from patronage.operators.transactions import classify
 from patronage.settings import DEFAULTS, LedgerRules
 from patronage.sources import schemas
 from patronage.sources.store import StageStore
-from patronage.streaming.state import CustomerState
+from patronage.streaming.state import HISTORY, update_customers
 
-LINES = "lines"
-
-# Facts keep the feed's line ids, so one write both adds a line and marks it as seen.
-_CUSTOMERS = CustomerState(
-    "customers", lambda lines: customers.invoice_facts(lines, "line_id"), customers.roll_up
-)
+LINES = "merged_lines"
+CUSTOMERS = "merged_customers"
+# The feed lines behind the customer table. One write both numbers a batch and marks it as seen.
+_JOURNAL = f"{CUSTOMERS}_journal"
 
 
 def monthly_batches(feed: DataFrame) -> Iterator[DataFrame]:
@@ -31,7 +28,9 @@ def monthly_batches(feed: DataFrame) -> Iterator[DataFrame]:
 
 def start_ledger(store: StageStore, ledger: DataFrame, rules: LedgerRules = DEFAULTS.ledger) -> None:
     """Store the classified ledger, split by invoice month, as the base for feed batches."""
-    lines = _history(ledger, rules).withColumn("invoice_month", month_of("invoice_ts"))
+    lines = classify(ledger, rules).withColumns(
+        {"line_id": F.expr("bigint(NULL)"), "invoice_month": month_of("invoice_ts")}
+    )
     store.write(LINES, lines, partition_by=["invoice_month"])
 
 
@@ -49,23 +48,26 @@ def start_customers(
     store: StageStore, ledger: DataFrame, rules: LedgerRules = DEFAULTS.ledger
 ) -> DataFrame:
     """Store the ledger's customer table as the base for feed batches, unless it is stored."""
-    return _CUSTOMERS.start(store, _history(ledger, rules))
+    return update_customers(store, CUSTOMERS, classify(ledger, rules), HISTORY)
 
 
 def merge_into_customers(
     store: StageStore, batch: DataFrame, rules: LedgerRules = DEFAULTS.ledger
 ) -> DataFrame:
     """Update and insert the customers that have new lines in a batch; return the whole table."""
-    seen = store.read_added(_CUSTOMERS.facts)
-    table = _CUSTOMERS.catch_up(store, seen)  # in case the last merge broke off between its writes
-    lines = _unseen(batch, seen, rules).where("customer_id IS NOT NULL")
+    last = store.notes(_JOURNAL).get("batch", HISTORY)
+    if last == HISTORY:
+        table, seen = store.read(CUSTOMERS), batch.limit(0)
+    else:
+        seen = store.read(_JOURNAL)
+        # This does nothing unless the last merge broke off between its writes.
+        table = update_customers(store, CUSTOMERS, seen.where(f"batch = {last}"), last)
+
+    lines, number = _unseen(batch, seen, rules), last + 1
     if lines.isEmpty():
         return table
-    return _CUSTOMERS.add(store, lines, _CUSTOMERS.last_batch(store) + 1)
-
-
-def _history(ledger: DataFrame, rules: LedgerRules) -> DataFrame:
-    return classify(ledger, rules).withColumn("line_id", F.expr("bigint(NULL)"))
+    journal = store.add(_JOURNAL, lines.withColumn("batch", F.lit(number)), notes={"batch": number})
+    return update_customers(store, CUSTOMERS, journal.where(f"batch = {number}"), number)
 
 
 def _unseen(batch: DataFrame, seen: DataFrame, rules: LedgerRules) -> DataFrame:

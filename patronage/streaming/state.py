@@ -1,83 +1,217 @@
-"""Per-customer tables that follow new lines without going back to the ledger.
+"""Per-customer summaries that take in new lines without going back to the old ones.
 
-Each has a companion table of *facts*: lines condensed as far as the table allows, to which a batch
-only appends. The customers of a batch are then rolled up again from their facts and upserted. So a
-late line is no special case, and the result equals a full rebuild whatever the batches were.
+A batch is summarised like the whole ledger would be, and merged into the stored rows of its
+customers with sums, extremes and set unions. None of these depends on order, so a late line is no
+special case and the result equals a full rebuild whatever the batches were. A row holds only what
+the calendar or the list of countries bounds. Invoices, of which one customer may have any number,
+are kept in a table of their own.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from patronage.functions.frames import lookup_join
+from patronage.functions.columns import months_apart, named
 from patronage.operators import cohorts, customers, purchase_history, rfm
-from patronage.operators.transactions import IS_IDENTIFIED, IS_PURCHASE
+from patronage.operators.transactions import IS_PURCHASE
 from patronage.sources.store import StageStore
 
-_KEY = ["customer_id"]
-_HISTORY = -1
+# The batch number of the lines that were there before the feed began.
+HISTORY = -1
+
+
+def has_batch(store: StageStore, table: str, batch: int) -> bool:
+    """Whether a table holds a batch already. Checking this makes a write safe to run again."""
+    return store.notes(table).get("batch", HISTORY - 1) >= batch
 
 
 @dataclass(frozen=True)
-class CustomerState:
-    """A stored table with one row per customer, and how to derive it from classified lines."""
+class Batch:
+    """Classified lines on their way into a table of a store."""
 
+    store: StageStore
     table: str
-    to_facts: Callable[[DataFrame], DataFrame]
-    roll_up: Callable[[DataFrame], DataFrame]
+    lines: DataFrame
+    number: int
 
-    @property
-    def facts(self) -> str:
-        """The name of the companion table."""
-        return f"{self.table}_facts"
 
-    def start(self, store: StageStore, history: DataFrame) -> DataFrame:
-        """Store the state of the lines so far, unless it is stored already, and return the table."""
-        return self.add(store, history, _HISTORY)
+@dataclass(frozen=True)
+class CustomerState:
+    """A stored summary with one row per customer and the ``batch`` that last changed it."""
+
+    table: str
+    # What a batch adds to each of its customers.
+    summarise: Callable[[Batch], DataFrame]
+    # Each column's merged value, from the addition's columns and the struct ``old``.
+    merge: Mapping[str, str]
 
     def add(self, store: StageStore, lines: DataFrame, batch: int) -> DataFrame:
-        """Take in a numbered batch and return the whole table.
-
-        Each of the two tables records its last batch, so a batch that is run again after a failure
-        does only what is still missing.
-        """
-        if not self._holds(store, self.facts, batch):
-            days = [day for day in (self.last_day(store), rfm.last_day(lines)) if day]
-            notes = {"batch": batch, "last_day": max(days).isoformat() if days else None}
-            store.add(self.facts, self.to_facts(lines), notes=notes)
-        return self.catch_up(store, lines)
-
-    def catch_up(self, store: StageStore, lines: DataFrame) -> DataFrame:
-        """If the table is behind its facts, renew the rows of the customers of ``lines``."""
-        batch = self.last_batch(store)
-        if self._holds(store, self.table, batch):
+        """Take in a batch unless that has been done, and return the whole table."""
+        if has_batch(store, self.table, batch):
             return store.read(self.table)
-        facts = store.read(self.facts)
+        rows = self.summarise(Batch(store, self.table, lines, batch))
         if store.commit(self.table):
-            affected = lines.where(IS_IDENTIFIED).select(_KEY).distinct()
-            facts = lookup_join(facts, affected, _KEY, spread_by="*", how="left_semi")
-        return store.add(self.table, self.roll_up(facts), key=_KEY, notes={"batch": batch})
-
-    def last_batch(self, store: StageStore) -> int:
-        """The number of the latest batch among the facts."""
-        return store.notes(self.facts)["batch"]
+            affected = lines.select("customer_id").distinct()
+            old = store.read(self.table).join(affected, "customer_id", "left_semi")
+            merged = [f"IF(old IS NULL, {name}, {sql}) AS {name}" for name, sql in self.merge.items()]
+            rows = rows.join(
+                old.selectExpr("customer_id", "struct(*) AS old"), "customer_id", "left"
+            ).selectExpr("customer_id", *merged)
+        days = [day for day in (self.last_day(store), rfm.last_day(lines)) if day]
+        notes = {"batch": batch, "last_day": max(days).isoformat() if days else None}
+        changed = rows.withColumn("batch", F.lit(batch))
+        return store.add(self.table, changed, key=["customer_id"], notes=notes)
 
     def last_day(self, store: StageStore) -> date | None:
         """The date of the latest line of any type that has been taken in."""
-        day = store.notes(self.facts).get("last_day")
+        day = store.notes(self.table).get("last_day")
         return day and date.fromisoformat(day)
 
-    @staticmethod
-    def _holds(store: StageStore, table: str, batch: int) -> bool:
-        return store.notes(table).get("batch", _HISTORY - 1) >= batch
 
+def _active_months(batch: Batch) -> DataFrame:
+    months = cohorts.purchase_months(batch.lines)
+    return months.groupBy("customer_id").agg(*named(months="collect_list(activity_month)"))
 
-CUSTOMERS = CustomerState("customers", customers.invoice_facts, customers.roll_up)
-ACTIVE_MONTHS = CustomerState("active_months", cohorts.purchase_months, cohorts.months_per_buyer)
-PURCHASE_HISTORIES = CustomerState(
-    "purchase_histories",
-    lambda lines: purchase_history.purchase_days(lines.where(IS_PURCHASE)),
-    lambda days: purchase_history.summarise_days(purchase_history.merge_days(days)),
+
+ACTIVE_MONTHS = CustomerState(
+    "active_months", _active_months, {"months": "array_union(old.months, months)"}
 )
+
+
+def as_monthly_activity(active_months: DataFrame) -> DataFrame:
+    """The rows of ``cohorts.monthly_activity``, without a shuffle."""
+    return active_months.selectExpr(
+        "customer_id", "explode(months) AS activity_month", "array_min(months) AS cohort_month"
+    ).withColumn("months_since_first_purchase", months_apart("cohort_month", "activity_month"))
+
+
+def _purchase_days(batch: Batch) -> DataFrame:
+    return (
+        purchase_history.purchase_days(batch.lines.where(IS_PURCHASE))
+        .groupBy("customer_id")
+        .agg(
+            *named(
+                dates="collect_list(day)",
+                first_day="min(day)",
+                first_day_value="min_by(value, day)",
+                total_value="sum(value)",
+            )
+        )
+    )
+
+
+PURCHASE_DAYS = CustomerState(
+    "purchase_days",
+    _purchase_days,
+    {
+        "dates": "array_union(old.dates, dates)",
+        "first_day": "least(old.first_day, first_day)",
+        "first_day_value": "IF(old.first_day <= first_day, old.first_day_value, 0)"
+        " + IF(first_day <= old.first_day, first_day_value, 0)",
+        "total_value": "old.total_value + total_value",
+    },
+)
+
+
+def as_histories(purchase_days: DataFrame) -> DataFrame:
+    """The rows of ``purchase_history.summarise_days``."""
+    return purchase_days.selectExpr("*", "array_max(dates) AS last_day", "bigint(size(dates)) AS days")
+
+
+def _order_totals(batch: Batch) -> DataFrame:
+    """The batch's totals, not counting again the orders that earlier batches have counted."""
+    store, table, number = batch.store, f"{batch.table}_orders", batch.number
+    if not has_batch(store, table, number):
+        placed = customers.orders(batch.lines).withColumn("batch", F.lit(number))
+        store.add(table, placed, notes={"batch": number})
+    stored = store.read(table)
+    placed = stored.where(f"batch = {number}")
+    if number == HISTORY:
+        return customers.order_totals(placed)
+
+    order = ["customer_id", "invoice"]
+    earlier = stored.where(f"batch < {number}").selectExpr(*order, "first_sale AS earlier_sale")
+    counted = (
+        placed.join(earlier, order)
+        .groupBy(order)
+        .agg(
+            *named(
+                sold="bool_or(first_sale IS NOT NULL AND earlier_sale IS NOT NULL)",
+                cancels="bool_or(cancels)",
+            )
+        )
+        .groupBy("customer_id")
+        .agg(*named(orders="count(*)", sales="count_if(sold)", cancellations="count_if(cancels)"))
+    )
+    repeats = {
+        "order_count": "orders",
+        "sale_order_count": "sales",
+        "cancellation_order_count": "cancellations",
+    }
+    return (
+        customers.order_totals(placed)
+        .join(counted, "customer_id", "left")
+        .withColumns({name: F.expr(f"{name} - nvl({again}, 0)") for name, again in repeats.items()})
+        .drop(*repeats.values())
+    )
+
+
+_SUMMED = (
+    "order_count",
+    "sale_order_count",
+    "cancellation_order_count",
+    "item_count",
+    "gross_revenue",
+    "return_value",
+)
+
+ORDER_TOTALS = CustomerState(
+    "buyer_totals",
+    _order_totals,
+    {
+        "first_purchase_date": "least(old.first_purchase_date, first_purchase_date)",
+        "last_purchase_date": "greatest(old.last_purchase_date, last_purchase_date)",
+        **{name: f"old.{name} + {name}" for name in _SUMMED},
+    },
+)
+
+
+def _accounts(batch: Batch) -> DataFrame:
+    """Accounts with only fees are kept too: their lines count towards a later customer's country."""
+    countries = (
+        customers.country_lines(batch.lines)
+        .groupBy("customer_id")
+        .agg(*named(countries="map_from_entries(collect_list(struct(country, lines)))"))
+    )
+    nothing = dict.fromkeys(_SUMMED, "0") | {"months": "array()", "countries": "map()"}
+    return (
+        _order_totals(batch)
+        .join(_active_months(batch), "customer_id", "left")
+        .join(countries, "customer_id", "full")
+        .withColumns({name: F.expr(f"nvl({name}, {empty})") for name, empty in nothing.items()})
+    )
+
+
+_ACCOUNT_MERGE = {
+    **ORDER_TOTALS.merge,
+    **ACTIVE_MONTHS.merge,
+    "countries": "map_zip_with(old.countries, countries, (_, a, b) -> nvl(a, 0) + nvl(b, 0))",
+}
+
+
+def update_customers(store: StageStore, table: str, lines: DataFrame, batch: int) -> DataFrame:
+    """Take in a batch, upsert the customers that it touched, and return the customer table."""
+    if has_batch(store, table, batch):
+        return store.read(table)
+    accounts = CustomerState(f"{table}_accounts", _accounts, _ACCOUNT_MERGE)
+    most_lines = "array_min(transform(map_entries(countries), c -> struct(-c.value, c.key AS name)))"
+    changed = (
+        customers.with_net_revenue(accounts.add(store, lines, batch))
+        .where(f"batch = {batch} AND order_count > 0")
+        .selectExpr("*", f"{most_lines}.name AS country", "bigint(size(months)) AS active_months")
+        .selectExpr(*customers.CUSTOMER_COLUMNS)
+    )
+    return store.add(table, changed, key=["customer_id"], notes={"batch": batch})

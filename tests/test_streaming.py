@@ -77,7 +77,7 @@ def test_a_late_sale_moves_its_buyer_to_an_earlier_cohort(spark, store, deliver)
     assert cohorts() == {1, 2, 5}
 
 
-@pytest.mark.parametrize("table", ["purchase_histories_facts", "purchase_histories", "clv_scores"])
+@pytest.mark.parametrize("table", ["purchase_days", jobs.CLV_SCORES])
 def test_a_batch_that_dies_between_its_writes_counts_once(spark, store, deliver, crash_once, table):
     history = ledger_of(spark, HISTORY)
     deliver(jobs.clv_scores, [delivery(1, "2011-05-01", LATE_SALE)], history)
@@ -117,19 +117,20 @@ def test_a_repeated_batch_writes_nothing(spark, store):
     def apply(batch):
         merge.merge_into_ledger(store, batch)
         merge.merge_into_customers(store, batch)
-        return [store.commit(table) for table in (merge.LINES, "customers")]
+        return [store.commit(table) for table in (merge.LINES, merge.CUSTOMERS)]
 
     batch = batch_of(spark, NEW_SALE, NEW_SALE)
     assert apply(batch) == apply(batch)
     assert store.read(merge.LINES).count() == len(HISTORY) + 1
-    written = by_key(store.read_added("customers"), "customer_id")
+    written = by_key(store.read_added(merge.CUSTOMERS), "customer_id")
     assert list(written) == [3], "only the affected customer is rewritten"
     assert written[3]["country"] == "Isle", "earlier fees count towards the country"
 
 
-def test_a_merge_that_broke_off_is_completed_by_the_next(spark, store, crash_once):
+@pytest.mark.parametrize("table", ["_orders", "_accounts", ""])
+def test_a_merge_that_broke_off_is_completed_by_the_next(spark, store, crash_once, table):
     merge.start_customers(store, ledger_of(spark, HISTORY))
-    crash_once("customers")
+    crash_once(merge.CUSTOMERS + table)
     with pytest.raises(OSError, match="storage went away"):
         merge.merge_into_customers(store, batch_of(spark, LATE_SALE))
 

@@ -10,7 +10,7 @@ from patronage.operators import cohorts, customers, purchase_history, rfm, trans
 from patronage.plans import ledger_jobs, segment_jobs
 from patronage.settings import DEFAULTS, Cutoff
 from tests.shops import classified, ledger_of, line, write_shop
-from tests.support import assert_same_rows, by_key, only_row
+from tests.support import by_key, only_row
 
 LINES = [
     (line("100", "2020-01-05 10:00", 1, 2, 5, country="UK"), "sale"),
@@ -74,12 +74,6 @@ def test_customers(lines):
     assert tuple(table[1].values()) == (1, "FR", first, last, 3, 2, 1, 5, 50, 5, 45, 2, 22.5)
 
 
-def test_one_scan_totals_agree_with_the_customer_table(lines):
-    totals = rfm.buyer_totals(lines)
-    full = customers.customer_table(lines).where("customer_id <> 3")
-    assert_same_rows(totals, full.select(totals.columns))
-
-
 def test_an_anonymous_line_sets_the_snapshot(lines):
     table = customers.customer_table(lines)
     buyer = only_row(rfm.measure_buyers(table, rfm.snapshot_after(rfm.last_day(lines))))
