@@ -154,6 +154,6 @@ def _follow(options: argparse.Namespace, settings: Settings) -> None:
     history = [spark.read.parquet(options.ledger)] if needs_history else []
     writer = job(arriving, StageStore(spark, options.output), *history, settings)
     if options.every:
-        feed.start(spark, writer.trigger(processingTime=options.every)).awaitTermination()
+        writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
-        feed.catch_up(spark, writer)
+        feed.catch_up(writer)

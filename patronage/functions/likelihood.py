@@ -18,6 +18,8 @@ from patronage.functions.quantiles import sql_number
 _MAX_STEPS = 60
 # Steps are taken on the logarithms of the parameters, which keeps the parameters positive.
 _LONGEST_STEP = 1.5
+# Near a peak the gain of a step drowns in rounding noise, while the derivatives stay reliable.
+_TRUSTED_STEP = 0.05
 _FINAL_STEP = 1e-3
 # A parameter that has moved a millionfold from its start is on its way to zero or infinity.
 _RUNAWAY = 14.0
@@ -97,20 +99,22 @@ def summed_over(
     return evaluate
 
 
-def maximise(evaluate: Evaluate, starts: Sequence[Sequence[float]]) -> tuple[Point, bool]:
+def maximise(
+    evaluate: Evaluate, starts: Sequence[Sequence[float]], try_all: bool = False
+) -> tuple[Point, bool]:
     """The best point found, and whether it is a finite maximum.
 
-    The search begins at the most likely start and turns to the others only if it finds no peak.
+    The search begins at the most likely start. It goes on to the others if it finds no peak, or if
+    ``try_all`` says that the first peak may not be the highest point.
     """
-    best, converged = None, False
+    ends = []
     points = evaluate([np.array(start, dtype=float) for start in starts])
     for start in sorted(points, key=attrgetter("value"), reverse=True):
         end, is_peak = _climb(evaluate, start)
-        if best is None or end.value > best.value:
-            best, converged = end, is_peak
-        if converged:
+        ends.append((end, is_peak))
+        if is_peak and not try_all:
             break
-    return best, converged
+    return max(ends, key=lambda found: found[0].value)
 
 
 def standard_errors(peak: Point) -> np.ndarray:
@@ -123,8 +127,12 @@ def _climb(evaluate: Evaluate, start: Point) -> tuple[Point, bool]:
     here = start
     for _ in range(_MAX_STEPS):
         step, is_concave = _newton_step(here)
-        if np.abs(step).max() < _FINAL_STEP:
-            return evaluate([here.parameters * np.exp(step)])[0], is_concave
+        length = np.abs(step).max()
+        if is_concave and length < _TRUSTED_STEP:
+            (here,) = evaluate([here.parameters * np.exp(step)])
+            if length < _FINAL_STEP:
+                return here, True
+            continue
         higher = _line_search(evaluate, here, step)
         if higher is None or np.abs(np.log(higher.parameters / start.parameters)).max() > _RUNAWAY:
             break

@@ -30,6 +30,9 @@ from patronage.settings import ModelParameters
 PURCHASE_MODEL = "bgnbd"
 SPEND_MODEL = "gamma_gamma"
 
+# With fewer buyers than this, a likelihood can have more than one hill.
+_FEW_BUYERS = 100
+
 _PURCHASES = RowLikelihood(
     parameters=("r", "alpha", "a", "b"),
     helpers={
@@ -127,24 +130,17 @@ def fit_purchase_model(calibration: DataFrame) -> Fit:
             *named(buyers="count(*)")
         )
     )
-
-    def starts(mean_x: float, mean_age: float) -> list[tuple]:
-        days_per_purchase = (mean_age + 1) / (mean_x + 0.01)
-        return [(1, days_per_purchase, a, b) for a, b in ((0.3, 4), (0.3, 0.5), (2, 30))]
-
-    return _fit(PURCHASE_MODEL, _PURCHASES, _purchase_count_terms, histories, "t", starts)
+    return _fit(PURCHASE_MODEL, _PURCHASES, _purchase_count_terms, histories, "t", _purchase_starts)
 
 
 def fit_spend_model(calibration: DataFrame) -> Fit:
     """Fit Gamma-Gamma on the buyers with repeat purchases of positive value."""
-    spenders = calibration.where("frequency_cal > 0 AND monetary_value_cal > 0").selectExpr(
-        "frequency_cal AS x", "monetary_value_cal AS m", "1 AS buyers"
+    spenders = materialize(
+        calibration.where("frequency_cal > 0 AND monetary_value_cal > 0").selectExpr(
+            "frequency_cal AS x", "monetary_value_cal AS m", "1 AS buyers"
+        )
     )
-
-    def starts(_: float, mean_log_spend: float) -> list[tuple]:
-        return [(p, q, math.exp(mean_log_spend) * q / p) for p, q in ((2, 4), (1, 2), (6, 4))]
-
-    return _fit(SPEND_MODEL, _SPEND, _spend_count_terms, materialize(spenders), "ln(m)", starts)
+    return _fit(SPEND_MODEL, _SPEND, _spend_count_terms, spenders, "ln(m)", _spend_starts)
 
 
 def fit_models(calibration: DataFrame) -> LifetimeFit:
@@ -171,7 +167,8 @@ def _fit(
     x, buyers, scales = np.array(sorted(by_x), dtype=float).T
     n = buyers.sum()
     evaluate = summed_over(rows, likelihood, "buyers", partial(count_terms, x, buyers))
-    best, converged = maximise(evaluate, starts(buyers @ x / n, scales.sum() / n))
+    first_guesses = starts(buyers @ x / n, scales.sum() / n)
+    best, converged = maximise(evaluate, first_guesses, try_all=n < _FEW_BUYERS)
     if not converged:
         log.warning("%s has no finite maximum on these %d buyers", model, n)
     return Fit(
@@ -185,6 +182,17 @@ def _fit(
     )
 
 
+def _purchase_starts(mean_x: float, mean_age: float) -> list[tuple]:
+    """The mean purchase rate, with buyers who leave sometimes, often or seldom."""
+    days_per_purchase = (mean_age + 1) / (mean_x + 0.01)
+    return [(1, days_per_purchase, a, b) for a, b in ((0.3, 4), (0.3, 0.5), (2, 30))]
+
+
+def _spend_starts(_: float, mean_log_spend: float) -> list[tuple]:
+    """A usual shop, one whose buyers are all alike, and one whose buyers never vary their spend."""
+    return [(p, q, math.exp(mean_log_spend) * q / p) for p, q in ((2, 4), (0.5, 1000), (30, 1.5))]
+
+
 def _purchase_count_terms(x: np.ndarray, buyers: np.ndarray, parameters: np.ndarray) -> Point:
     """ln(Gamma(r+x)/Gamma(r) * Beta(a,b+x)/Beta(a,b)), a product with one factor per purchase."""
     r, _, a, b = parameters

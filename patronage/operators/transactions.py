@@ -1,6 +1,6 @@
 """What each ledger line is, what it is worth, and how the lines add up to revenue."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import MONEY, money_sum, named, percent
@@ -73,33 +73,41 @@ def type_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def tier_sums() -> list[Column]:
-    """Aggregates that split the ``line_value`` of any group of lines into revenue tiers."""
-    return named(
-        naive_raw_total=money_sum("line_value"),
-        gross_merchandise_sales=money_sum("line_value", IS_SALE),
-        return_value=money_sum("-line_value", IS_CANCELLATION),
-        net_merchandise_sales=money_sum("line_value", IS_MERCHANDISE),
-        non_merchandise_charges=money_sum("line_value", _IS_FEE),
-        excluded_non_revenue_total=money_sum("line_value", _IS_EXCLUDED),
+def _tiers(lines: DataFrame, *period: str) -> DataFrame:
+    """The tiers of each period. What they leave unexplained is the unclassified value."""
+    by_type = lines.groupBy(*period, "transaction_type").agg(
+        *named(lines="count(*)", value="sum(line_value)")
+    )
+    explained = "net_merchandise_sales + non_merchandise_charges + excluded_non_revenue_total"
+    return (
+        as_report(by_type)
+        .groupBy(*period)
+        .agg(
+            *named(
+                line_count="sum(lines)",
+                naive_raw_total=money_sum("value"),
+                gross_merchandise_sales=money_sum("value", IS_SALE),
+                return_value=money_sum("-value", IS_CANCELLATION),
+                net_merchandise_sales=money_sum("value", IS_MERCHANDISE),
+                non_merchandise_charges=money_sum("value", _IS_FEE),
+                excluded_non_revenue_total=money_sum("value", _IS_EXCLUDED),
+            )
+        )
+        .selectExpr("*", f"{explained} AS reconciled_total")
+        .selectExpr("*", "naive_raw_total - reconciled_total AS reconciliation_diff")
     )
-
-
-def with_tie_out(tiers: DataFrame) -> DataFrame:
-    """Add the sum of the tiers and what it leaves unexplained: the unclassified value."""
-    return tiers.selectExpr(
-        "*",
-        "net_merchandise_sales + non_merchandise_charges + excluded_non_revenue_total"
-        " AS reconciled_total",
-    ).selectExpr("*", "naive_raw_total - reconciled_total AS reconciliation_diff")
 
 
 def revenue_tiers(lines: DataFrame, reporting: Reporting = DEFAULTS.reporting) -> DataFrame:
     """One row with the revenue tiers of all lines and whether they tie out to the raw total."""
-    by_type = lines.groupBy("transaction_type").agg(*named(line_value="sum(line_value)"))
-    return with_tie_out(as_report(by_type).agg(*tier_sums())).withColumn(
-        "ties_out", F.abs("reconciliation_diff") < reporting.tie_out_tolerance
-    )
+    ties_out = F.abs("reconciliation_diff") < reporting.tie_out_tolerance
+    return _tiers(lines).drop("line_count").withColumn("ties_out", ties_out)
+
+
+def daily_tiers(lines: DataFrame) -> DataFrame:
+    """The lines and revenue tiers of each invoice date. Totals of separate batches add up."""
+    dated = lines.selectExpr("*", "date(invoice_ts) AS invoice_date")
+    return _tiers(dated, "invoice_date").drop("reconciled_total")
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:

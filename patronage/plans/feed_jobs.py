@@ -45,17 +45,19 @@ def merge_customer_table(
 ) -> DataFrame:
     """Upsert the feed into the stored customer table, and mark whom this run changed."""
     store = StageStore(spark, output_dir)
-    table = starting = merge.start_customers(store, read_ledger(spark, data_dir), settings.ledger)
+    starting = merge.start_customers(store, read_ledger(spark, data_dir), settings.ledger)
     for batch in _feed_batches(spark, data_dir):
-        table = merge.merge_into_customers(store, batch, settings.ledger)
-    return customers.with_change_kind(table, starting)
+        merge.merge_into_customers(store, batch, settings.ledger)
+    return customers.with_change_kind(store.read(merge.CUSTOMERS), starting)
 
 
-def _replay_feed(
-    store: StageStore, data_dir: str, job: Callable[..., DataStreamWriter], **arguments
-) -> None:
+def _replayed(
+    store: StageStore, data_dir: str, table: str, job: Callable[..., DataStreamWriter], **arguments
+) -> DataFrame:
+    """The table that a streaming job keeps, after it has been given the whole feed."""
     feed = read_table(store.spark, data_dir, "invoice_feed")
-    replay(feed, schemas.FEED, store, partial(job, store=store, **arguments))
+    replay(feed, schemas.FEED, store.path(f"_replay/{table}"), partial(job, store=store, **arguments))
+    return store.read(table)
 
 
 def stream_classify_feed(
@@ -67,8 +69,9 @@ def stream_classify_feed(
 ) -> DataFrame:
     """Stream the feed into a table of classified lines that holds each line exactly once."""
     store = StageStore(spark, output_dir)
-    _replay_feed(store, data_dir, jobs.classified_feed, settings=settings)
-    return jobs.read_classified_feed(store)
+    return _replayed(
+        store, data_dir, jobs.CLASSIFIED_FEED, jobs.classified_feed, settings=settings
+    ).drop("batch")
 
 
 def stream_daily_revenue(
@@ -80,8 +83,7 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Stream the feed into daily revenue tiers, which late lines correct."""
     store = StageStore(spark, output_dir)
-    _replay_feed(store, data_dir, jobs.daily_revenue, settings=settings)
-    return store.read(jobs.DAILY_REVENUE)
+    return _replayed(store, data_dir, jobs.DAILY_REVENUE, jobs.daily_revenue, settings=settings)
 
 
 def stream_feed_quality(
@@ -93,8 +95,7 @@ def stream_feed_quality(
 ) -> DataFrame:
     """Stream the feed into daily counts of its redelivered, late and doubtful lines."""
     store = StageStore(spark, output_dir)
-    _replay_feed(store, data_dir, jobs.feed_quality, settings=settings)
-    return store.read(jobs.FEED_QUALITY)
+    return _replayed(store, data_dir, jobs.FEED_QUALITY, jobs.feed_quality, settings=settings)
 
 
 def stream_customer_table(
@@ -106,8 +107,9 @@ def stream_customer_table(
 ) -> DataFrame:
     """Stream the ledger into a customer table that is upserted after each batch."""
     store = StageStore(spark, output_dir)
+    folder = store.path(f"_replay/{jobs.CUSTOMERS}")
     job = partial(jobs.customer_table, store=store, settings=settings)
-    replay(read_ledger(spark, data_dir), schemas.LEDGER, store, job)
+    replay(read_ledger(spark, data_dir), schemas.LEDGER, folder, job)
     return store.read(jobs.CUSTOMERS)
 
 
@@ -120,8 +122,9 @@ def stream_cohort_retention(
 ) -> DataFrame:
     """Stream the feed on top of the ledger into a current retention matrix."""
     store, ledger = StageStore(spark, output_dir), read_ledger(spark, data_dir)
-    _replay_feed(store, data_dir, jobs.cohort_retention, history=ledger, settings=settings)
-    return store.read(jobs.RETENTION)
+    return _replayed(
+        store, data_dir, jobs.RETENTION, jobs.cohort_retention, history=ledger, settings=settings
+    )
 
 
 def stream_segment_refresh(
@@ -133,8 +136,9 @@ def stream_segment_refresh(
 ) -> DataFrame:
     """Stream the feed on top of the ledger into current segments, showing who has moved."""
     store, ledger = StageStore(spark, output_dir), read_ledger(spark, data_dir)
-    _replay_feed(store, data_dir, jobs.segment_refresh, history=ledger, settings=settings)
-    return store.read(jobs.SEGMENTS)
+    return _replayed(
+        store, data_dir, jobs.SEGMENTS, jobs.segment_refresh, history=ledger, settings=settings
+    )
 
 
 def stream_clv_scores(
@@ -146,5 +150,6 @@ def stream_clv_scores(
 ) -> DataFrame:
     """Stream the feed on top of the ledger into current lifetime-value scores."""
     store, ledger = StageStore(spark, output_dir), read_ledger(spark, data_dir)
-    _replay_feed(store, data_dir, jobs.clv_scores, history=ledger, settings=settings)
-    return store.read(jobs.CLV_SCORES)
+    return _replayed(
+        store, data_dir, jobs.CLV_SCORES, jobs.clv_scores, history=ledger, settings=settings
+    )

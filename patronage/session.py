@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh compiles several hundred classes; the default cache of 100 would thrash.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Sketches are grouped by day or month, which is more than the default of 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

@@ -10,7 +10,7 @@ One job at a time may write to a table.
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -23,8 +23,9 @@ from patronage.sources.files import Files
 
 _VERSION = "stage_version"
 _RECORD = "_commit.json"
-# Additions are folded into one folder when there are this many, which keeps reads cheap.
-_MAX_ADDITIONS = 16
+# Every 16th addition absorbs the 15 before it, every 256th also 15 such folds, and so on. A table
+# so stays at a few dozen folders, and a row is rewritten only a few times in its life.
+_FOLD_EVERY = 16
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,14 @@ class Commit:
     # With a key, an added row stands in for all earlier rows with the same key.
     key: list[str]
     # Whatever the writer wants to know about the table later, such as the last batch in it.
-    notes: dict[str, Any] = field(default_factory=dict)
+    notes: dict[str, Any]
+    additions: int = 0
+
+
+def _versions_absorbed(addition: int) -> int:
+    if addition % _FOLD_EVERY:
+        return 0
+    return _FOLD_EVERY - 1 + _versions_absorbed(addition // _FOLD_EVERY)
 
 
 class StageStore:
@@ -74,7 +82,7 @@ class StageStore:
         commit = self._existing(table)
         if len(commit.versions) == 1:
             return self._rows(table, commit).limit(0)
-        return self._additions(table, commit)
+        return self._latest(table, commit, commit.versions[1:])
 
     def write(
         self,
@@ -125,13 +133,16 @@ class StageStore:
         commit = self.commit(table)
         if commit is None:
             return self.write(table, rows, key=key, notes=notes)
-        commit = replace(commit, notes=commit.notes | dict(notes or {}))
-        full, *additions = commit.versions
-        if len(additions) >= _MAX_ADDITIONS:
-            earlier = self._additions(table, commit)
+        additions = commit.additions + 1
+        split = len(commit.versions) - _versions_absorbed(additions)
+        kept, absorbed = commit.versions[:split], commit.versions[split:]
+        if absorbed:
+            earlier = self._latest(table, commit, absorbed)
             if commit.key:
                 earlier = earlier.join(rows, commit.key, "left_anti")
-            rows, commit = earlier.unionByName(rows), replace(commit, versions=[full])
+            rows = earlier.unionByName(rows)
+        notes = commit.notes | dict(notes or {})
+        commit = replace(commit, versions=kept, notes=notes, additions=additions)
         commit = self._write_version(table, rows.to(StructType.fromJson(commit.schema)), commit)
         self._publish(table, commit)
         return self._rows(table, commit)
@@ -175,8 +186,8 @@ class StageStore:
         scanned = reader.parquet(*(self._folder(table, version) for version in versions))
         return scanned.to(schema.toNullable())
 
-    def _additions(self, table: str, commit: Commit) -> DataFrame:
-        added = self._scan(table, commit, commit.versions[1:])
+    def _latest(self, table: str, commit: Commit, versions: Sequence[int]) -> DataFrame:
+        added = self._scan(table, commit, versions)
         if commit.key:
             newest = F.max(_VERSION).over(Window.partitionBy(commit.key))
             added = added.withColumn(_VERSION, F.col(_VERSION) == newest).where(_VERSION)
@@ -185,7 +196,7 @@ class StageStore:
     def _rows(self, table: str, commit: Commit) -> DataFrame:
         if not commit.key or len(commit.versions) == 1:
             return self._scan(table, commit, commit.versions).drop(_VERSION)
-        added = self._additions(table, commit)
+        added = self._latest(table, commit, commit.versions[1:])
         full = self._scan(table, commit, commit.versions[:1]).drop(_VERSION)
         changed_keys = self._scan(table, commit, commit.versions[1:]).select(commit.key)
         return added.unionByName(full.join(changed_keys, commit.key, "left_anti"))

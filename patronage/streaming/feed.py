@@ -1,28 +1,17 @@
 """Reading delivered files as a stream, and running a streaming job on them."""
 
-import threading
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from patronage.sources.store import StageStore
+from patronage.sources.files import Files
 
-_STATE = "spark.sql.streaming.stateStore"
-# Line ids are remembered for ever, so they belong on the executors' disks and not in their heaps.
-_STATE_ON_DISK = {
-    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state"
-    ".RocksDBStateStoreProvider",
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
-}
 _ROWS_KEPT_TOGETHER = 50
 
-_start_lock = threading.Lock()
-
 
 def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None
@@ -34,25 +23,9 @@ def read_inbox(
     return reader.parquet(inbox)
 
 
-def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
-    """Start a job with its state on disk, unless the session says otherwise.
-
-    A query copies the session's settings as it starts, so the session is left as it was.
-    """
-    with _start_lock:
-        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, _STATE_ON_DISK[name])
-            return job.start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
-def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
+def catch_up(job: DataStreamWriter) -> None:
     """Run a job from its saved progress until it has read all that has arrived, then stop."""
-    query = start(spark, job.trigger(availableNow=True))
+    query = job.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -62,24 +35,25 @@ def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
 def replay(
     recorded: DataFrame,
     schema: StructType,
-    store: StageStore,
+    folder: str,
     job: Callable[[DataFrame], DataStreamWriter],
     deliveries: int = 3,
 ) -> None:
-    """Backfill a streaming job from a Parquet table, in several deliveries to the store's inbox.
+    """Backfill a streaming job from a Parquet table, in deliveries to an inbox in ``folder``.
 
     The job is stopped after each delivery and restarted from its saved progress for the next.
     Rows are dealt out by their place in their file, so deliveries are of even size and not in time
     order. Running a replay again sends only the deliveries that have not arrived yet.
     """
-    inbox, outbox = store.path("_inbox"), store.path(f"_outbox/{uuid.uuid4().hex}")
+    spark = recorded.sparkSession
+    files, inbox, outbox = Files(spark, folder), f"{folder}/inbox", f"{folder}/{uuid.uuid4().hex}"
     turn = F.expr(f"pmod(_metadata.row_index div {_ROWS_KEPT_TOGETHER}, {deliveries})")
-    arrived = [int(name.partition("=")[2]) for name in store.files.names_in(inbox)]
+    arrived = [int(name.partition("=")[2]) for name in files.names_in(inbox)]
     waiting = recorded.select(*schema.names, turn.alias("delivery"))
     waiting.where(~F.col("delivery").isin(arrived)).write.partitionBy("delivery").parquet(outbox)
 
-    store.files.make_folder(inbox)
+    files.make_folder(inbox)
     for name in (f"delivery={number}" for number in range(deliveries)):
-        if store.files.exists(f"{outbox}/{name}"):
-            store.files.move(f"{outbox}/{name}", f"{inbox}/{name}")
-        catch_up(store.spark, job(read_inbox(store.spark, inbox, schema)))
+        if files.exists(f"{outbox}/{name}"):
+            files.move(f"{outbox}/{name}", f"{inbox}/{name}")
+        catch_up(job(read_inbox(spark, inbox, schema)))

@@ -1,10 +1,11 @@
 """Structured Streaming jobs. Each returns its writer, so the caller chooses the trigger.
 
 No job has a watermark: lines are posted up to years late and redelivered weeks later, and none may
-be lost or counted twice. Progress is saved in the store, beside the tables that a job keeps.
+be lost or counted twice. Spark's progress is saved in the store, and every table records the last
+batch in it, so a batch that is run again after a failure does only what is still missing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -12,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from patronage.functions.columns import named
-from patronage.functions.frames import materialize, small_table, stacked
+from patronage.functions.frames import as_report, materialize, small_table, stacked
 from patronage.operators import cohorts, customers, lifetime_value, purchase_history, rfm, segments
 from patronage.operators.purchase_history import CALIBRATION_COLUMNS
-from patronage.operators.transactions import IS_UNCLASSIFIED, classify, tier_sums, with_tie_out
+from patronage.operators.transactions import IS_UNCLASSIFIED, classify, daily_tiers
 from patronage.settings import DEFAULTS, Settings
-from patronage.sources.schemas import FEED
 from patronage.sources.store import StageStore
 from patronage.streaming import state
+from patronage.streaming.journal import HISTORY, Journal, has_batch
 
 CLASSIFIED_FEED = "classified_feed"
 DAILY_REVENUE = "daily_revenue"
@@ -30,61 +31,50 @@ SEGMENTS = "live_segments"
 CLV_SCORES = "live_clv_scores"
 _STARTING_SEGMENTS = "starting_segments"
 
-
-def new_lines(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The feed without its redeliveries, classified and valued."""
-    return classify(feed.dropDuplicates(["line_id"]), settings.ledger)
+# What a job does with a batch and its number.
+TakeIn = Callable[[DataFrame, int], object]
 
 
 def classified_feed(
     feed: DataFrame, store: StageStore, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """Append every line exactly once to a Parquet table, with its type and value."""
-    writer = _saving_progress(new_lines(feed, settings), store, CLASSIFIED_FEED)
-    return writer.format("parquet").option("path", store.path(CLASSIFIED_FEED))
-
-
-def read_classified_feed(store: StageStore) -> DataFrame:
-    """The lines that ``classified_feed`` has committed so far."""
-    schema = classify(small_table(store.spark, [], FEED)).schema
-    return store.spark.read.schema(schema).parquet(store.path(CLASSIFIED_FEED))
+    """Append every line exactly once to a table, with its type, its value and its batch."""
+    journal = Journal(store, CLASSIFIED_FEED, settings.ledger)
+    return _for_each_batch(feed, store, CLASSIFIED_FEED, journal.admit)
 
 
 def daily_revenue(
     feed: DataFrame, store: StageStore, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
     """Keep the revenue tiers of each invoice date; a late line corrects its own day."""
-    days = (
-        new_lines(feed, settings)
-        .groupBy(*named(invoice_date="date(invoice_ts)"))
-        .agg(*named(line_count="count(*)"), *tier_sums())
-    )
-    return _upserting(with_tie_out(days).drop("reconciled_total"), store, DAILY_REVENUE)
+    return _daily_totals(feed, store, DAILY_REVENUE, lambda _, lines: daily_tiers(lines), settings)
 
 
 def feed_quality(
     feed: DataFrame, store: StageStore, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
     """Keep counts of redelivered, late, anonymous and unclassifiable lines per posting date."""
-    deliveries = feed.selectExpr("posted_ts", "1 AS delivery")
-    days_late = "datediff(date(posted_ts), date(invoice_ts))"
-    days = (
-        stacked([new_lines(feed, settings), deliveries])
-        .groupBy(*named(posted_date="date(posted_ts)"))
-        .agg(
-            *named(
-                deliveries="count(delivery)",
-                line_count="count(line_id)",
-                redeliveries="count(delivery) - count(line_id)",
-                late_lines=f"count_if({days_late} > 0)",
-                max_days_late=f"greatest(max({days_late}), 0)",
-                anonymous_lines="count(line_id) - count(customer_id)",
-                unclassified_lines=f"count_if({IS_UNCLASSIFIED})",
-                negative_price_lines="count_if(price < 0)",
+
+    def by_day(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+        days_late = "datediff(date(posted_ts), date(invoice_ts))"
+        return (
+            stacked([lines, deliveries.selectExpr("posted_ts", "1 AS delivery")])
+            .groupBy(*named(posted_date="date(posted_ts)"))
+            .agg(
+                *named(
+                    deliveries="count(delivery)",
+                    line_count="count(line_id)",
+                    redeliveries="count(delivery) - count(line_id)",
+                    late_lines=f"count_if({days_late} > 0)",
+                    max_days_late=f"greatest(max({days_late}), 0)",
+                    anonymous_lines="count(line_id) - count(customer_id)",
+                    unclassified_lines=f"count_if({IS_UNCLASSIFIED})",
+                    negative_price_lines="count_if(price < 0)",
+                )
             )
         )
-    )
-    return _upserting(days, store, FEED_QUALITY)
+
+    return _daily_totals(feed, store, FEED_QUALITY, by_day, settings, maxima=["max_days_late"])
 
 
 def customer_table(
@@ -95,7 +85,8 @@ def customer_table(
     if store.commit(CUSTOMERS) is None:
         nobody = customers.customer_table(small_table(store.spark, [], lines.schema))
         store.write(CUSTOMERS, nobody, key=["customer_id"])
-    return _in_batches(lines, store, CUSTOMERS, partial(state.update_customers, store, CUSTOMERS))
+    update = partial(state.update_customers, store, CUSTOMERS)
+    return _for_each_batch(lines, store, CUSTOMERS, update)
 
 
 def cohort_retention(
@@ -106,9 +97,9 @@ def cohort_retention(
     def matrix(months: DataFrame, last_day: date | None) -> DataFrame:
         return cohorts.retention_matrix(state.as_monthly_activity(months), last_day)
 
-    # Being active in a month twice changes nothing, so redeliveries need not be remembered.
-    lines, past = classify(feed, settings.ledger), classify(history, settings.ledger)
-    return _publishing(lines, past, store, state.ACTIVE_MONTHS, RETENTION, matrix)
+    # Being active in a month twice changes nothing, so this job needs no journal.
+    publish = _publisher(store, RETENTION, state.ACTIVE_MONTHS, matrix, history, settings)
+    return _for_each_batch(classify(feed, settings.ledger), store, RETENTION, publish)
 
 
 def segment_refresh(
@@ -120,7 +111,8 @@ def segment_refresh(
     """
 
     def rescored(totals: DataFrame, last_day: date | None) -> DataFrame:
-        buyers = rfm.measure_buyers(customers.with_net_revenue(totals), rfm.snapshot_after(last_day))
+        snapshot = rfm.snapshot_after(last_day)
+        buyers = rfm.measure_buyers(customers.with_net_revenue(totals), snapshot)
         measures = materialize(buyers.select("customer_id", *rfm.MEASURES))
         scored = segments.assign_segments(measures, settings.scoring)
         if store.commit(_STARTING_SEGMENTS) is None:
@@ -129,8 +121,8 @@ def segment_refresh(
         current = scored.selectExpr(*segments.SCORED_COLUMNS)
         return current.join(store.read(_STARTING_SEGMENTS), "customer_id", "left")
 
-    lines, past = new_lines(feed, settings), classify(history, settings.ledger)
-    return _publishing(lines, past, store, state.ORDER_TOTALS, SEGMENTS, rescored)
+    publish = _publisher(store, SEGMENTS, state.ORDER_TOTALS, rescored, history, settings)
+    return _for_new_lines(feed, store, SEGMENTS, publish, settings)
 
 
 def clv_scores(
@@ -139,55 +131,83 @@ def clv_scores(
     """Rescore all buyers with the stored model after each batch; quiet buyers age as well."""
 
     def rescored(days: DataFrame, last_day: date | None) -> DataFrame:
-        inputs = purchase_history.model_inputs(state.as_histories(days), rfm.snapshot_after(last_day))
-        calibration = materialize(inputs.select("customer_id", *CALIBRATION_COLUMNS))
-        scores = lifetime_value.score(calibration, settings.model, settings.lifetime.horizon_days)
-        return scores.drop("predicted_order_value", "baseline_clv")
-
-    lines, past = new_lines(feed, settings), classify(history, settings.ledger)
-    return _publishing(lines, past, store, state.PURCHASE_DAYS, CLV_SCORES, rescored)
+        histories = materialize(state.as_histories(days))
+        inputs = purchase_history.model_inputs(histories, rfm.snapshot_after(last_day))
+        scores = lifetime_value.score(inputs, settings.model, settings.lifetime.horizon_days)
+        shown = ("prob_alive", "predicted_purchases", "predicted_clv")
+        return scores.select("customer_id", *CALIBRATION_COLUMNS, *shown)
 
+    publish = _publisher(store, CLV_SCORES, state.PURCHASE_DAYS, rescored, history, settings)
+    return _for_new_lines(feed, store, CLV_SCORES, publish, settings)
 
-def _saving_progress(stream: DataFrame, store: StageStore, name: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", store.path(f"_progress/{name}"))
 
+def _for_each_batch(
+    stream: DataFrame, store: StageStore, table: str, take_in: TakeIn
+) -> DataStreamWriter:
+    progress = store.path(f"_progress/{table}")
+    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(take_in)
 
-def _upserting(totals: DataFrame, store: StageStore, table: str) -> DataStreamWriter:
-    """Upsert the changed rows of an aggregate by its first column, which is safe to repeat."""
-    if store.commit(table) is None:
-        store.write(table, small_table(store.spark, [], totals.schema), key=totals.columns[:1])
-
-    def upsert(changed: DataFrame, _: int) -> None:
-        store.add(table, changed)
 
-    return _saving_progress(totals, store, table).outputMode("update").foreachBatch(upsert)
+def _for_new_lines(
+    feed: DataFrame, store: StageStore, table: str, take_in: TakeIn, settings: Settings
+) -> DataStreamWriter:
+    journal = Journal(store, f"{table}_journal", settings.ledger)
+    return _for_each_batch(feed, store, table, lambda rows, n: take_in(journal.admit(rows, n), n))
 
 
-def _in_batches(
-    lines: DataFrame, store: StageStore, name: str, take_in: Callable[[DataFrame, int], object]
+def _daily_totals(
+    feed: DataFrame,
+    store: StageStore,
+    table: str,
+    by_day: Callable[[DataFrame, DataFrame], DataFrame],
+    settings: Settings,
+    maxima: Sequence[str] = (),
 ) -> DataStreamWriter:
-    def run(batch: DataFrame, number: int) -> None:
-        # Reading the batch in full, and only once, is also what commits the stream's own state.
-        take_in(materialize(batch), number)
+    """Upsert the days that a batch touches.
 
-    needed = lines.drop("line_id", "posted_ts", "stock_code", "description", "price", "source_sheet")
-    return _saving_progress(needed, store, name).foreachBatch(run)
+    ``by_day`` totals a batch from its deliveries and its new lines. The totals are added to the
+    stored ones, except for the ``maxima``.
+    """
+    journal = Journal(store, f"{table}_journal", settings.ledger)
+    no_days = by_day(journal.lines_of(HISTORY), journal.lines_of(HISTORY))
+    day, *measures = no_days.columns
+    merged = named(**{name: f"{'max' if name in maxima else 'sum'}({name})" for name in measures})
+    if store.commit(table) is None:
+        store.write(table, no_days.limit(0), key=[day])
+
+    def take_in(deliveries: DataFrame, batch: int) -> None:
+        if has_batch(store, table, batch):
+            return
+        added = by_day(deliveries, journal.admit(deliveries, batch))
+        changed = (
+            as_report(stacked([store.read(table), added.selectExpr("*", "true AS touched")]))
+            .groupBy(day)
+            .agg(*merged, *named(touched="bool_or(touched)"))
+            .where("touched")
+            .drop("touched")
+        )
+        store.add(table, changed, notes={"batch": batch})
 
+    return _for_each_batch(feed, store, table, take_in)
 
-def _publishing(
-    lines: DataFrame,
-    history: DataFrame,
+
+def _publisher(
     store: StageStore,
-    summary: state.CustomerState,
     table: str,
+    summary: state.CustomerState,
     derive: Callable[[DataFrame, date | None], DataFrame],
-) -> DataStreamWriter:
-    """Replace ``table`` after each batch. A job's first start stores and publishes the history."""
+    history: DataFrame,
+    settings: Settings,
+) -> TakeIn:
+    """A function that adds lines to a summary and replaces ``table`` with what follows from it.
+
+    On a job's first start, it is run on the history at once.
+    """
 
-    def take_in(batch: DataFrame, number: int) -> None:
-        rows = summary.add(store, batch, number)
+    def publish(lines: DataFrame, batch: int) -> None:
+        rows = summary.add(store, lines, batch)
         store.write(table, derive(rows, summary.last_day(store)))
 
     if store.commit(table) is None:
-        take_in(history, state.HISTORY)
-    return _in_batches(lines, store, table, take_in)
+        publish(classify(history, settings.ledger), HISTORY)
+    return publish

@@ -5,74 +5,69 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.columns import month_of
+from patronage.functions.columns import month_of, named, time_literal
 from patronage.functions.frames import materialize
 from patronage.operators.transactions import classify
 from patronage.settings import DEFAULTS, LedgerRules
-from patronage.sources import schemas
 from patronage.sources.store import StageStore
-from patronage.streaming.state import HISTORY, update_customers
+from patronage.streaming.journal import HISTORY, Journal, has_batch, unseen_lines
+from patronage.streaming.state import update_customers
 
 LINES = "merged_lines"
 CUSTOMERS = "merged_customers"
-# The feed lines behind the customer table. One write both numbers a batch and marks it as seen.
-_JOURNAL = f"{CUSTOMERS}_journal"
 
 
 def monthly_batches(feed: DataFrame) -> Iterator[DataFrame]:
     """The feed cut into the calendar months in which its lines were posted, oldest first."""
-    posted = month_of("posted_ts")
-    for (month,) in sorted(feed.select(posted).distinct().collect()):
-        yield feed.where(posted == month)
+    months = feed.groupBy(month_of("posted_ts")).agg(F.min("posted_ts"), F.max("posted_ts"))
+    for _, first, last in sorted(months.collect()):
+        yield feed.where(F.col("posted_ts").between(time_literal(first), time_literal(last)))
 
 
-def start_ledger(store: StageStore, ledger: DataFrame, rules: LedgerRules = DEFAULTS.ledger) -> None:
-    """Store the classified ledger, split by invoice month, as the base for feed batches."""
-    lines = classify(ledger, rules).withColumns(
-        {"line_id": F.expr("bigint(NULL)"), "invoice_month": month_of("invoice_ts")}
-    )
-    store.write(LINES, lines, partition_by=["invoice_month"])
+def start_ledger(
+    store: StageStore, ledger: DataFrame, rules: LedgerRules = DEFAULTS.ledger
+) -> None:
+    """Store the classified ledger by invoice month as the base for batches, unless it is stored."""
+    if store.commit(LINES) is None:
+        feed_columns = named(line_id="bigint(NULL)", posted_ts="CAST(NULL AS timestamp_ntz)")
+        lines = _with_month(classify(ledger, rules).select("*", *feed_columns))
+        store.write(LINES, lines, partition_by=["invoice_month"])
 
 
 def merge_into_ledger(
     store: StageStore, batch: DataFrame, rules: LedgerRules = DEFAULTS.ledger
 ) -> None:
     """Append the lines of a batch whose ids are not stored yet, each to its invoice month."""
-    stored = store.read_added(LINES)
-    lines = _unseen(batch, stored, rules).withColumn("invoice_month", month_of("invoice_ts"))
+    from_feed = store.read_added(LINES)
+    lines = materialize(unseen_lines(batch, from_feed, rules))
     if not lines.isEmpty():
-        store.add(LINES, stored.limit(0).unionByName(lines, allowMissingColumns=True))
+        rows = from_feed.limit(0).unionByName(_with_month(lines), allowMissingColumns=True)
+        store.add(LINES, rows)
 
 
 def start_customers(
     store: StageStore, ledger: DataFrame, rules: LedgerRules = DEFAULTS.ledger
 ) -> DataFrame:
-    """Store the ledger's customer table as the base for feed batches, unless it is stored."""
+    """Store the ledger's customer table as the base for batches, unless it is stored."""
     return update_customers(store, CUSTOMERS, classify(ledger, rules), HISTORY)
 
 
 def merge_into_customers(
     store: StageStore, batch: DataFrame, rules: LedgerRules = DEFAULTS.ledger
-) -> DataFrame:
-    """Update and insert the customers that have new lines in a batch; return the whole table."""
-    last = store.notes(_JOURNAL).get("batch", HISTORY)
-    if last == HISTORY:
-        table, seen = store.read(CUSTOMERS), batch.limit(0)
-    else:
-        seen = store.read(_JOURNAL)
-        # This does nothing unless the last merge broke off between its writes.
-        table = update_customers(store, CUSTOMERS, seen.where(f"batch = {last}"), last)
-
-    lines, number = _unseen(batch, seen, rules), last + 1
-    if lines.isEmpty():
-        return table
-    journal = store.add(_JOURNAL, lines.withColumn("batch", F.lit(number)), notes={"batch": number})
-    return update_customers(store, CUSTOMERS, journal.where(f"batch = {number}"), number)
-
-
-def _unseen(batch: DataFrame, seen: DataFrame, rules: LedgerRules) -> DataFrame:
-    """The classified lines of a batch that ``seen`` lacks, each once."""
-    schemas.require(batch, schemas.FEED, "feed batch")
-    # Deliveries with the same id are equal in every column.
-    new = batch.distinct().join(seen.select("line_id"), "line_id", "left_anti")
-    return classify(materialize(new), rules)
+) -> None:
+    """Update and insert the customers that have new lines in a batch."""
+    if store.commit(CUSTOMERS) is None:
+        raise FileNotFoundError(f"no customer table to merge into at {store.path(CUSTOMERS)}")
+    journal = Journal(store, f"{CUSTOMERS}_journal", rules)
+    last = journal.last_batch()
+    if not has_batch(store, CUSTOMERS, last):  # the previous merge broke off between its writes
+        update_customers(store, CUSTOMERS, journal.lines_of(last), last)
+
+    lines = materialize(journal.unseen(batch))
+    if not lines.isEmpty():
+        journal.append(lines, last + 1)
+        update_customers(store, CUSTOMERS, journal.lines_of(last + 1), last + 1)
+
+
+def _with_month(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("invoice_month", month_of("invoice_ts"))

@@ -18,14 +18,7 @@ from patronage.functions.columns import months_apart, named
 from patronage.operators import cohorts, customers, purchase_history, rfm
 from patronage.operators.transactions import IS_PURCHASE
 from patronage.sources.store import StageStore
-
-# The batch number of the lines that were there before the feed began.
-HISTORY = -1
-
-
-def has_batch(store: StageStore, table: str, batch: int) -> bool:
-    """Whether a table holds a batch already. Checking this makes a write safe to run again."""
-    return store.notes(table).get("batch", HISTORY - 1) >= batch
+from patronage.streaming.journal import HISTORY, has_batch
 
 
 @dataclass(frozen=True)
@@ -118,7 +111,9 @@ PURCHASE_DAYS = CustomerState(
 
 def as_histories(purchase_days: DataFrame) -> DataFrame:
     """The rows of ``purchase_history.summarise_days``."""
-    return purchase_days.selectExpr("*", "array_max(dates) AS last_day", "bigint(size(dates)) AS days")
+    return purchase_days.selectExpr(
+        "* EXCEPT (dates, batch)", "array_max(dates) AS last_day", "bigint(size(dates)) AS days"
+    )
 
 
 def _order_totals(batch: Batch) -> DataFrame:

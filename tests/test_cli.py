@@ -63,6 +63,6 @@ def test_follow_reads_a_file_per_batch(store, uniform, tmp_path):
     assert main(follow) == 2
     assert main([*follow, "--ledger", table_path(uniform, "invoice_lines")]) == 0
 
-    cells = store.read("retention").select("month_offset", "active_customers")
+    cells = store.read("live_retention").select("month_offset", "active_customers")
     assert sorted(cells.collect()) == [(0, 64), (1, 1), (2, 1)]
     assert store.notes("active_months")["batch"] == 1

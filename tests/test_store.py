@@ -48,14 +48,14 @@ def test_partitioned_tables_keep_their_schema_also_when_empty(spark, store):
 
 @pytest.mark.parametrize("key", [["id"], []])
 def test_additions_are_folded_without_changing_the_table(store, table, monkeypatch, key):
-    monkeypatch.setattr(store_module, "_MAX_ADDITIONS", 2)
+    monkeypatch.setattr(store_module, "_FOLD_EVERY", 2)
     rows = [(0, "base"), (9, "base")]
     store.write("things", table(*rows), key=key)
     for step in range(6):
         rows.append((step % 4, f"step {step}"))
         stored = store.add("things", table(rows[-1]))
         assert sorted(stored.collect()) == sorted(dict(rows).items() if key else rows)
-        assert len(store.commit("things").versions) <= 3
+        assert len(store.commit("things").versions) == 1 + (step + 1).bit_count()
 
 
 def test_the_default_folder_is_new_and_shared(spark):

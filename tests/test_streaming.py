@@ -32,7 +32,7 @@ def deliver(spark, store, tmp_path):
     def run(job, rows, *arguments):
         if rows:
             write_table(inbox / f"{next(numbers)}.parquet", rows, FEED)
-        feed.catch_up(spark, job(feed.read_inbox(spark, str(inbox), FEED), store, *arguments))
+        feed.catch_up(job(feed.read_inbox(spark, str(inbox), FEED), store, *arguments))
 
     return run
 
@@ -61,7 +61,6 @@ def test_late_lines_correct_their_day_and_redeliveries_do_not(spark, store, deli
 
     days = store.read(jobs.DAILY_REVENUE).select("invoice_date", "line_count", "naive_raw_total")
     assert sorted(days.collect()) == [(date(2011, 2, 1), 2, 14), (date(2011, 5, 1), 1, 10)]
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     assert not spark.streams.active
 
 
@@ -77,7 +76,7 @@ def test_a_late_sale_moves_its_buyer_to_an_earlier_cohort(spark, store, deliver)
     assert cohorts() == {1, 2, 5}
 
 
-@pytest.mark.parametrize("table", ["purchase_days", jobs.CLV_SCORES])
+@pytest.mark.parametrize("table", [f"{jobs.CLV_SCORES}_journal", "purchase_days", jobs.CLV_SCORES])
 def test_a_batch_that_dies_between_its_writes_counts_once(spark, store, deliver, crash_once, table):
     history = ledger_of(spark, HISTORY)
     deliver(jobs.clv_scores, [delivery(1, "2011-05-01", LATE_SALE)], history)
@@ -97,7 +96,7 @@ def test_an_interrupted_replay_continues_where_it_stopped(spark, store, crash_on
 
     def replay():
         recorded = spark.read.parquet(str(tmp_path / "feed.parquet"))
-        feed.replay(recorded, FEED, store, lambda stream: jobs.feed_quality(stream, store))
+        feed.replay(recorded, FEED, store.path("_replay"), lambda stream: jobs.feed_quality(stream, store))
 
     crash_once(jobs.FEED_QUALITY)
     with pytest.raises(Exception, match="storage went away"):
@@ -127,15 +126,16 @@ def test_a_repeated_batch_writes_nothing(spark, store):
     assert written[3]["country"] == "Isle", "earlier fees count towards the country"
 
 
-@pytest.mark.parametrize("table", ["_orders", "_accounts", ""])
+@pytest.mark.parametrize("table", ["_accounts_orders", "_accounts", ""])
 def test_a_merge_that_broke_off_is_completed_by_the_next(spark, store, crash_once, table):
     merge.start_customers(store, ledger_of(spark, HISTORY))
     crash_once(merge.CUSTOMERS + table)
     with pytest.raises(OSError, match="storage went away"):
         merge.merge_into_customers(store, batch_of(spark, LATE_SALE))
 
-    merged = merge.merge_into_customers(store, batch_of(spark, NEW_SALE))
+    merge.merge_into_customers(store, batch_of(spark, NEW_SALE))
 
+    merged = store.read(merge.CUSTOMERS)
     assert_same_rows(merged, customer_table(classified(spark, [*HISTORY, LATE_SALE, NEW_SALE])))
 
 
