@@ -79,7 +79,9 @@ def summed_over(
                 gradient[place] = total
             else:
                 hessian[place] = hessian[place[::-1]] = total
-        return Point(parameters, value + rest.value, gradient + rest.gradient, hessian + rest.hessian)
+        return Point(
+            parameters, value + rest.value, gradient + rest.gradient, hessian + rest.hessian
+        )
 
     def evaluate(trials: Sequence[np.ndarray]) -> list[Point]:
         # As generated rows rather than constants, new values reuse the code compiled for the old.
@@ -143,7 +145,8 @@ def _climb(evaluate: Evaluate, start: Point) -> tuple[Point, bool]:
 def _newton_step(at: Point) -> tuple[np.ndarray, bool]:
     """The step in log-parameters. It leads uphill also where the surface is not concave."""
     slope = at.parameters * at.gradient
-    bends, axes = np.linalg.eigh(-at.hessian * np.outer(at.parameters, at.parameters) - np.diag(slope))
+    curvature = at.hessian * np.outer(at.parameters, at.parameters) + np.diag(slope)
+    bends, axes = np.linalg.eigh(-curvature)
     flat = 1e-12 * max(np.abs(bends).max(), 1.0)
     along = axes.T @ slope / np.maximum(np.abs(bends), flat)
     return axes @ np.clip(along, -_LONGEST_STEP, _LONGEST_STEP), bool(bends.min() > flat)

@@ -103,6 +103,17 @@ def exact_quantiles(
     }
 
 
+def exact_quantile(frame: DataFrame, column: str, probability: float) -> Quantile | None:
+    """One quantile of one column; none if the column has no values."""
+    (found,) = exact_quantiles(frame, [column], [probability]).get(column, [None])
+    return found
+
+
+def as_double(quantile: Quantile | None) -> Column:
+    """A quantile as a constant column."""
+    return F.lit(quantile and float(quantile)).cast("double")
+
+
 def _histogram(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
     """Each occupied cell with its extremes, its size and the number of values before it."""
     before = f"sum(size) OVER (PARTITION BY {', '.join(keys)} ORDER BY {cell}) - size AS before"
@@ -125,7 +136,7 @@ def _first_cells(values: DataFrame, series: Sequence[str], shares: list[Fraction
         .selectExpr("*", f"sum(size) OVER (PARTITION BY {', '.join(series)}) AS n")
         .selectExpr("*", f"explode(array_distinct(array({neighbours}))) AS position")
         .where("position >= before AND position < before + size")
-        .selectExpr(*series, "band", "n", "position", "position - before AS skip", "lowest", "highest")
+        .selectExpr("* EXCEPT (before, size)", "position - before AS skip")
     )
 
 

@@ -142,9 +142,7 @@ def signed_rank(differences: DataFrame, row_id: str | None) -> DataFrame:
     """Wilcoxon's test of paired ``difference`` values, zeros dropped: statistic and ``p_value``."""
     sized = differences.selectExpr("*", "abs(difference) AS size", "int(difference <> 0) AS w")
     rank = "(size_all.below + (size_all.tied + 1) / 2)"
-    smaller_sum = (
-        f"least(sum(IF(difference > 0, {rank}, 0)), sum(IF(difference < 0, {rank}, 0)))"
-    )
+    smaller_sum = f"least(sum(IF(difference > 0, {rank}, 0)), sum(IF(difference < 0, {rank}, 0)))"
     tests = materialize(
         with_standings(sized, ["size"], "metric", {"all": "w"}, row_id)
         .groupBy("metric")
@@ -170,8 +168,8 @@ def _with_p_value(
     """Add ``p_value``: exact for the few small untied tests, normal for all others."""
     p_value = dist.as_p_value(dist.normal_two_sided(z))
     for case in set(tests.where(exact_if).select(*arguments).collect()):
-        same = " AND ".join(f"{name} = {int(case[name])}" for name in arguments)
-        p_value = F.when(F.expr(f"{exact_if} AND {same}"), exact(*map(int, case))).otherwise(p_value)
+        same = " AND ".join([exact_if, *(f"{name} = {int(case[name])}" for name in arguments)])
+        p_value = F.when(F.expr(same), exact(*map(int, case))).otherwise(p_value)
     return tests.withColumn("p_value", p_value)
 
 

@@ -1,4 +1,4 @@
-"""Audits of the stage tables. Each returns rows with an ``ok`` column and fails on nothing itself."""
+"""Audits of the stage tables. Each returns rows with an ``ok`` column for ``enforce``."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -28,14 +28,11 @@ def enforce(checks: DataFrame, label: str = "check_name") -> DataFrame:
 
 def _checks(rows: DataFrame, **violations: str) -> DataFrame:
     """One row per named rule with the rows examined and those that violate it."""
-    results = ", ".join(
-        f"named_struct('check_name', '{name}', 'examined', count(*), 'violations', count_if({rule}))"
-        for name, rule in violations.items()
-    )
+    results = ", ".join(f"'{name}', count_if({rule})" for name, rule in violations.items())
     return (
-        rows.selectExpr(f"array({results}) AS results")
-        .selectExpr("inline(results)")
-        .selectExpr("*", "violations = 0 AS ok")
+        rows.selectExpr("count(*) AS examined", f"map({results}) AS results")
+        .selectExpr("examined", "explode(results) AS (check_name, violations)")
+        .selectExpr("check_name", "examined", "violations", "violations = 0 AS ok")
     )
 
 

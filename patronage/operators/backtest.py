@@ -51,7 +51,8 @@ def backtest_metrics(validation: DataFrame) -> DataFrame:
         *named(mae="avg(abs(x - y))", rmse="sqrt(avg((x - y) * (x - y)))", mean_bias="avg(x - y)")
     )
     order = significance.tested_correlation(pairs, row_id="customer_id")
-    return with_every(errors.join(order, "metric"), "metric string", _PREDICTIONS, ["n"]).selectExpr(
+    judged = with_every(errors.join(order, "metric"), "metric string", _PREDICTIONS, zero=["n"])
+    return judged.selectExpr(
         "metric AS prediction", "n", "mae", "rmse", "mean_bias", "rho", "p_value"
     )
 
@@ -100,8 +101,9 @@ def frequency_value_independence(customers: DataFrame) -> DataFrame:
     pairs = customers.where("sale_order_count >= 2").selectExpr(
         "customer_id", "0 AS metric", "sale_order_count AS x", "average_order_value AS y"
     )
-    test = significance.tested_correlation(pairs, row_id="customer_id")
-    return with_every(test, "metric int", [0], zero=["n"]).drop("metric")
+    return significance.tested_correlation(pairs, row_id="customer_id").agg(
+        *named(n="coalesce(max(n), 0)", rho="max(rho)", p_value="max(p_value)")
+    )
 
 
 def split_sensitivity(lines: DataFrame, periods: Lifetime = DEFAULTS.lifetime) -> DataFrame:

@@ -12,22 +12,20 @@ from pyspark.sql import functions as F
 
 from patronage.functions.columns import MONEY, named, ratio
 from patronage.functions.frames import small_table
-from patronage.functions.quantiles import exact_quantiles
+from patronage.functions.quantiles import exact_quantile
 from patronage.settings import DEFAULTS, Targeting
 from patronage.sources.schemas import SCENARIOS
 
 
 def _strategies(population: DataFrame, targeting: Targeting) -> dict[str, Column]:
     """The membership test of each strategy; each audience lies within the one before."""
-    found = exact_quantiles(
-        population.where("is_at_risk"), ["clv_capped"], [targeting.high_value_quantile]
-    )
-    threshold = found["clv_capped"][0].high if found else None
     at_risk = F.col("is_at_risk")
+    bar = exact_quantile(population.where(at_risk), "clv_capped", targeting.high_value_quantile)
+    is_valuable = F.col("clv_capped") >= bar.high if bar else F.lit(False)
     return {
         "A_target_everyone": F.lit(True),
         "B_target_all_at_risk": at_risk,
-        "C_target_high_value_at_risk": at_risk & (F.col("clv_capped") >= threshold),
+        "C_target_high_value_at_risk": at_risk & is_valuable,
     }
 
 

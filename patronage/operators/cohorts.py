@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from patronage.functions.columns import (
     date_literal,
     money_per,
-    money_sum,
     month_of,
     months_apart,
     named,

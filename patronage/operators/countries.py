@@ -1,7 +1,6 @@
 """Buyers compared by country. One country holds most of them, so none is ever a shuffle key."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from patronage.functions import significance
 from patronage.functions.columns import ALL, money_per, money_sum, named, percent
@@ -19,7 +18,7 @@ def _large_countries(buyers: DataFrame, reporting: Reporting) -> DataFrame:
 
 
 def with_country_group(buyers: DataFrame, reporting: Reporting = DEFAULTS.reporting) -> DataFrame:
-    """Add ``country_group``, which pools small and unknown countries, and ``is_recently_active``."""
+    """Add ``is_recently_active`` and ``country_group``, which pools small or unknown countries."""
     pool = f"Other (small sample, <{reporting.min_country_buyers} customers)"
     large = _large_countries(buyers, reporting)
     return (

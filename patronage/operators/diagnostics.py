@@ -142,13 +142,11 @@ def returns_comparison(buyers: DataFrame) -> DataFrame:
     samples = observations(buyers, f"string({has_returns})", ["frequency", "monetary"])
     tests = significance.mann_whitney(significance.rank_sums(samples, baseline="true"))
     found = _medians(buyers, has_returns, MEASURES)
-    sizes = dict(buyers.groupBy(F.expr(has_returns)).count().collect())
+    counted = dict(buyers.groupBy(F.expr(has_returns)).count().collect())
+    sizes = counted.get(True, 0), counted.get(False, 0)
     groups = small_table(
         buyers.sparkSession,
-        [
-            (m, sizes.get(True, 0), sizes.get(False, 0), found.get((True, m)), found.get((False, m)))
-            for m in MEASURES
-        ],
+        [(name, *sizes, found.get((True, name)), found.get((False, name))) for name in MEASURES],
         "metric string, n_with long, n_without long, median_with double, median_without double",
     )
     return groups.join(tests, "metric", "left").select(

@@ -50,11 +50,12 @@ def split_extracts(
     )
     markers = F.lit(list(options.missing_markers))
     present = {name: f"NOT array_contains(markers, {name})" for name in LINE.names}
-    typed = ", ".join(f"IF({present[name]}, {_parsed(name)}, NULL) AS {name}" for name in LINE.names)
+    typed = ", ".join(f"IF({present[name]}, {_parsed(name)}, NULL) AS {name}" for name in present)
+    must_be_read = {name: present[name] for name in _FORMATS} | dict.fromkeys(_NEEDED, "true")
     faults = ", ".join(
-        f"IF(typed.{name} IS NULL AND {name in _NEEDED or present[name]}, '{name}', NULL)"
+        f"IF({must_be_read[name]} AND typed.{name} IS NULL, '{name}', NULL)"
         for name in LINE.names
-        if name in _NEEDED or name in _FORMATS
+        if name in must_be_read
     )
     # As the output of a generator, cells are parsed once instead of again for each filter on them.
     judged = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.columns import date_literal, money_sum, named, percent
 from patronage.functions.frames import materialize
-from patronage.functions.quantiles import exact_quantiles
+from patronage.functions.quantiles import as_double, exact_quantile
 from patronage.functions.ranks import with_standings
 from patronage.operators.rfm import last_day, snapshot_after
 from patronage.operators.segments import SCORED_COLUMNS, assign_segments
@@ -46,7 +46,6 @@ def beside_naive(clean: DataFrame, naive: DataFrame) -> DataFrame:
 def cleaning_impact(comparison: DataFrame) -> DataFrame:
     """One row with the revenue that the naive view overstates and the buyers that it misplaces."""
     gaps = comparison.select(*named(gap=percent("naive_monetary - monetary", "monetary")))
-    median = next(map(float, exact_quantiles(gaps, ["gap"], [0.5]).get("gap", [])), None)
     misplaced = "count_if(naive_segment IS DISTINCT FROM segment)"
     return comparison.agg(
         *named(
@@ -55,7 +54,7 @@ def cleaning_impact(comparison: DataFrame) -> DataFrame:
             total_correct_monetary=money_sum("monetary"),
             total_revenue_diff=money_sum("naive_monetary - monetary"),
             total_revenue_diff_pct=percent("sum(naive_monetary - monetary)", "sum(monetary)"),
-            median_pct_diff_per_customer=F.lit(median).cast("double"),
+            median_pct_diff_per_customer=as_double(exact_quantile(gaps, "gap", 0.5)),
             n_segment_changed=misplaced,
             pct_segment_changed=percent(misplaced, "count(*)"),
         )

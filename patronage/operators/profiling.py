@@ -43,6 +43,7 @@ def duplicates(ledger: DataFrame) -> DataFrame:
     hashed = ledger.withColumn("_hash", F.xxhash64(*DUPLICATE_KEY))
     repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
     all_lines = str(ledger.count())
+    identical, same_key = "coalesce(sum(identical), 0)", "coalesce(sum(IF(lines > 1, lines, 0)), 0)"
     return (
         lookup_join(hashed, repeated, ["_hash"], "left_semi")
         .groupBy(*map(quoted, ledger.columns))
@@ -51,10 +52,10 @@ def duplicates(ledger: DataFrame) -> DataFrame:
         .agg(*named(lines="sum(_copies)", identical="sum(IF(_copies > 1, _copies, 0))"))
         .agg(
             *named(
-                duplicate_rows="coalesce(sum(identical), 0)",
-                duplicate_pct=percent("sum(identical)", all_lines),
-                key_duplicate_rows="coalesce(sum(IF(lines > 1, lines, 0)), 0)",
-                key_duplicate_pct=percent("sum(IF(lines > 1, lines, 0))", all_lines),
+                duplicate_rows=identical,
+                duplicate_pct=percent(identical, all_lines),
+                key_duplicate_rows=same_key,
+                key_duplicate_pct=percent(same_key, all_lines),
             )
         )
     )

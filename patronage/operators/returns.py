@@ -159,8 +159,8 @@ def correction_chains(lines: DataFrame, rules: LedgerRules = DEFAULTS.ledger) ->
     chains = (
         entries.groupBy("customer_id", "amount", "slot")
         .agg(*merged)
-        .selectExpr("*", f"opening.invoice_ts > lag(closing.invoice_ts) {in_time} + {gap} AS is_new")
-        .selectExpr("*", f"count_if(is_new) {in_time} AS chain")
+        .selectExpr("*", f"opening.invoice_ts - lag(closing.invoice_ts) {in_time} AS pause")
+        .selectExpr("*", f"count_if(pause > {gap}) {in_time} AS chain")
         .groupBy("customer_id", "amount", "chain")
         .agg(*merged)
         .where("first_sale < last_cancellation AND first_cancellation < last_sale")

@@ -35,8 +35,8 @@ def approx_segments(buyers: DataFrame, scoring: Scoring = DEFAULTS.scoring) -> D
         sketch = _quantile_sketch(f"double({column})", even_shares(scoring.bins))
         return f"transform({sketch}, edge -> {in_range})"
 
-    found = buyers.selectExpr(edges_of("recency_days", "int"), edges_of("monetary", MONEY)).collect()
-    edges = Edges(*(values or [0] * (scoring.bins - 1) for values in found[0]))
+    found = buyers.selectExpr(edges_of("recency_days", "int"), edges_of("monetary", MONEY))
+    edges = Edges(*(values or [0] * (scoring.bins - 1) for values in found.collect()[0]))
     shown = [
         f"CAST({sql_number(edge)} AS {kind}) AS {measure}_edge_{number}"
         for measure, kind in (("recency", "double"), ("monetary", MONEY))
@@ -89,7 +89,7 @@ def approx_distinct_profile(lines: DataFrame) -> DataFrame:
     )
     return (
         as_report(cells)
-        .withColumn("invoice_month", F.expr("format_string('%04d-%02d', year(month), month(month))"))
+        .withColumn("invoice_month", F.date_format("month", "yyyy-MM"))
         .cube("invoice_month", "transaction_type")
         .agg(
             *named(
@@ -128,6 +128,7 @@ def approx_active_buyers(
         )
     )
     running = "hll_union_agg(sketch, true) OVER"
+    in_period = "coalesce(hll_union(earlier, since_block_start, true), since_block_start)"
     return (
         calendar.selectExpr(
             "day",
@@ -139,8 +140,7 @@ def approx_active_buyers(
         .selectExpr(
             "date_add(day, 1) AS snapshot_date",
             "buyers_to_date",
-            "least(buyers_to_date, hll_sketch_estimate(coalesce("
-            "hll_union(earlier, since_block_start, true), since_block_start))) AS active_buyers_90d",
+            f"least(buyers_to_date, hll_sketch_estimate({in_period})) AS active_buyers_90d",
         )
         .withColumn("pct_active_90d", percent("active_buyers_90d", "buyers_to_date"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.columns import and_total, date_literal, money_sum, named, percent
 from patronage.functions.frames import with_every
-from patronage.functions.quantiles import QUARTILES, exact_quantiles
+from patronage.functions.quantiles import QUARTILES, as_double, exact_quantile, exact_quantiles
 from patronage.session import run_together
 from patronage.settings import DEFAULTS, Cutoff, Targeting
 
@@ -57,11 +57,10 @@ def with_risk(value: DataFrame, targeting: Targeting = DEFAULTS.targeting) -> Da
     The cap keeps a handful of extreme predictions from deciding totals and rankings.
     """
     clv = "predicted_clv_final"
-    cap = next(map(float, exact_quantiles(value, [clv], [targeting.cap_quantile]).get(clv, [])), None)
     return value.withColumns(
         {
             "is_at_risk": F.col("segment").isin(*targeting.at_risk_segments),
-            "clv_cap": F.lit(cap).cast("double"),
+            "clv_cap": as_double(exact_quantile(value, clv, targeting.cap_quantile)),
         }
     ).withColumn("clv_capped", F.expr(f"IF({clv} > clv_cap, clv_cap, {clv})"))
 
@@ -98,7 +97,7 @@ def revenue_at_risk(population: DataFrame) -> DataFrame:
 
 
 def segment_value_summary(value: DataFrame, targeting: Targeting = DEFAULTS.targeting) -> DataFrame:
-    """Past revenue, model coverage, predicted value and probable leavers, per segment and in all."""
+    """Past revenue, coverage, predicted value and probable leavers, per segment and in all."""
     covered = "count(predicted_clv_final)"
     low_alive = f"count_if(prob_alive < {targeting.low_alive_probability})"
     return (

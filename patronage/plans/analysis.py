@@ -45,7 +45,7 @@ def _once(build: Callable) -> property:
 class Analysis:
     """Intermediate tables of one ledger, for jobs and notebooks that ask several things of them.
 
-    Ledger lines are only ever scanned; per-customer tables that several steps read are checkpointed.
+    Ledger lines are only scanned; per-customer tables that several steps read are checkpointed.
     Customers carry their ``country`` and ``active_months`` only on request, as each takes a scan.
     """
 

@@ -127,7 +127,9 @@ def segment_mix_by_cohort(
     return cohorts.segment_mix(cohorts.with_cohort(analysis.segments), analysis.snapshot)
 
 
-def cohort_profile(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def cohort_profile(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give each cohort's age, mean value and shares of Champions and Hibernating buyers."""
     analysis = Analysis.of(spark, data_dir, settings)
     members = cohorts.with_cohort(analysis.segments)

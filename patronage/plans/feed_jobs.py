@@ -56,7 +56,8 @@ def _replayed(
 ) -> DataFrame:
     """The table that a streaming job keeps, after it has been given the whole feed."""
     feed = read_table(store.spark, data_dir, "invoice_feed")
-    replay(feed, schemas.FEED, store.path(f"_replay/{table}"), partial(job, store=store, **arguments))
+    folder = store.path(f"_replay/{table}")
+    replay(feed, schemas.FEED, folder, partial(job, store=store, **arguments))
     return store.read(table)
 
 

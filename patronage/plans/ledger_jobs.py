@@ -81,7 +81,9 @@ def profile_report(
     )["profile"]
 
 
-def top_countries(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def top_countries(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rank countries by ledger lines, to show how far the home market dominates."""
     return profiling.top_countries(read_ledger(spark, data_dir), settings.reporting.top_countries)
 

@@ -98,7 +98,8 @@ def clv_scores(
     analysis, store = Analysis.of(spark, data_dir, settings), StageStore(spark, output_dir)
 
     def stored_parameters() -> ModelParameters:
-        if store.commit("model_parameters") is None or store.notes("model_parameters").get("preset"):
+        stored = store.commit("model_parameters")
+        if stored is None or stored.notes.get("preset"):
             preset = models.parameter_table(spark, asdict(settings.model))
             store.write("model_parameters", preset, notes={"preset": True})
         return models.read_parameters(store.read("model_parameters"))
@@ -132,7 +133,9 @@ def clv_backtest_metrics(
     return backtest.backtest_metrics(materialize(Analysis.of(spark, data_dir, settings).validation))
 
 
-def decile_capture(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def decile_capture(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show how much holdout revenue each decile of predicted value captures."""
     return backtest.decile_capture(materialize(Analysis.of(spark, data_dir, settings).validation))
 

@@ -1,5 +1,6 @@
 """Jobs that run many stages into one folder, and the audits of such a folder."""
 
+from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import replace
 
@@ -48,7 +49,7 @@ def audit_invariants(store: StageStore, settings: Settings = DEFAULTS) -> DataFr
 
 
 def refresh_folder(store: StageStore, inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
-    """Update all stages with freshly fitted models, reconcile them, and return a one-row summary."""
+    """Update all stages with freshly fitted models, reconcile them and summarise in one row."""
     Refresh(store, all_stages(store, inputs, settings)).run()
     read = store.read
     audits = store.write_all(
@@ -68,6 +69,16 @@ def refresh_folder(store: StageStore, inputs: Inputs, settings: Settings = DEFAU
     )
 
 
+def segment_extracts(
+    store: StageStore, extracts: Mapping[str, str], settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Update the stages from Parquet or CSV extracts, given by sheet, up to the segments."""
+    refresh = Refresh(store, all_stages(store, Inputs(extracts=extracts), settings))
+    refresh.run(["rejects", "revenue_tiers", "excluded_customers", "segments"])
+    homes = store.read("buyers").select("customer_id", "country")
+    return homes.join(store.read("segments").selectExpr(*segments.SCORED_COLUMNS), "customer_id")
+
+
 def full_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -88,11 +99,7 @@ def extracts_to_segments(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Go from the raw extracts alone to stored segments, keeping every stage on the way."""
-    store = StageStore(spark, output_dir)
-    stages = all_stages(store, Inputs(extracts=extract_paths(data_dir)), settings)
-    Refresh(store, stages).run(["rejects", "revenue_tiers", "excluded_customers", "segments"])
-    homes = store.read("buyers").select("customer_id", "country")
-    return homes.join(store.read("segments").selectExpr(*segments.SCORED_COLUMNS), "customer_id")
+    return segment_extracts(StageStore(spark, output_dir), extract_paths(data_dir), settings)
 
 
 def _ledger_stages(store: StageStore, data_dir: str, settings: Settings) -> list[Stage]:

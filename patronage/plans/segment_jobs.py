@@ -86,7 +86,9 @@ def segment_revenue(
     return reporting.segment_revenue(scored, settings.scoring)
 
 
-def rfm_score_grid(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def rfm_score_grid(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Lay out every score combination with its segment, buyers and revenue."""
     return reporting.score_grid(Analysis.of(spark, data_dir, settings).segments, settings.scoring)
 
@@ -241,7 +243,9 @@ def value_rank_shift(
     return naive.value_rank_shift(materialize(values))
 
 
-def segments_as_of(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def segments_as_of(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rebuild the segments as they stood at the migration cutoff."""
     lines = classified_lines(spark, data_dir, settings)
     return migration.segments_as_of(lines, settings.migration, settings.scoring)

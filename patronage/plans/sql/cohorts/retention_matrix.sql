@@ -1,7 +1,8 @@
 -- uses: monthly_activity, cohort_sizes, calendar
 WITH grid AS (
     SELECT cohort_month, cohort_size, last_month,
-           unnest(generate_series(0, date_diff('month', first_month, last_month)))::INT AS month_offset
+           unnest(generate_series(0, date_diff('month', first_month, last_month)))::INT
+               AS month_offset
     FROM cohort_sizes, calendar, (SELECT min(cohort_month) AS first_month FROM cohort_sizes)
 ), active AS (
     SELECT cohort_month, months_since_first_purchase AS month_offset, count(*) AS n

@@ -7,7 +7,8 @@ WITH everyone AS (
 ), links(link, source_count, target_count, source_total, target_total) AS (
     SELECT 'transactions_to_customers', n, n, total, total FROM everyone
     UNION ALL
-    SELECT unnest(['customers_to_rfm', 'rfm_to_segments', 'segments_to_cohorts']), n, n, total, total
+    SELECT unnest(['customers_to_rfm', 'rfm_to_segments', 'segments_to_cohorts']),
+           n, n, total, total
     FROM buyers
     UNION ALL
     SELECT 'cohorts_to_clv', n, n, NULL, NULL FROM buyers

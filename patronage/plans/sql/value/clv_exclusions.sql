@@ -6,7 +6,8 @@ WITH buyers AS (
                 WHEN cohort_month > DATE '2011-06-01' THEN 'after_cutoff'
                 WHEN cohort_month = DATE '2011-06-01' THEN 'cutoff_day'
                 ELSE 'unexplained' END AS status
-    FROM rfm_table JOIN members USING (customer_id) LEFT JOIN calibration_holdout USING (customer_id)
+    FROM rfm_table JOIN members USING (customer_id)
+    LEFT JOIN calibration_holdout USING (customer_id)
 )
 SELECT status, count(monetary) AS customers, coalesce(sum(monetary), 0) AS revenue
 FROM unnest(['modelled', 'left_censored', 'after_cutoff', 'cutoff_day', 'unexplained']) AS s(status)

@@ -81,7 +81,14 @@ def _ledger_stages(spark: SparkSession, inputs: Inputs, settings: Settings) -> l
     tiers = partial(transactions.revenue_tiers, reporting=settings.reporting)
     return [
         *loads,
-        Stage("lines", ["ledger"] if loads else [], lines, settings.ledger, paths, ["invoice_month"]),
+        Stage(
+            "lines",
+            ["ledger"] if loads else [],
+            lines,
+            depends_on=settings.ledger,
+            files=paths,
+            partition_by=["invoice_month"],
+        ),
         Stage("revenue_tiers", ["lines"], tiers, settings.reporting.tie_out_tolerance),
         Stage("customers", ["lines"], customers.customer_table),
     ]

@@ -41,7 +41,9 @@ def value_mismatches(
     return value.value_mismatches(Analysis.of(spark, data_dir, settings).value, settings.targeting)
 
 
-def clv_exclusions(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def clv_exclusions(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Account for every buyer whom the lifetime-value model leaves out."""
     buyers, calibration = Analysis.of(spark, data_dir, settings).together("buyers", "calibration")
     return value.model_exclusions(
@@ -106,7 +108,9 @@ def country_summary(
     return countries.country_summary(StageStore(spark, output_dir).write("country_groups", grouped))
 
 
-def country_tests(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def country_tests(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Test whether recency and spend differ between the larger countries."""
     buyers = Analysis.of(spark, data_dir, settings, country=True).buyers
     return countries.country_tests(buyers, settings.reporting)

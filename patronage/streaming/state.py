@@ -49,7 +49,7 @@ class CustomerState:
         if store.commit(self.table):
             affected = lines.select("customer_id").distinct()
             old = store.read(self.table).join(affected, "customer_id", "left_semi")
-            merged = [f"IF(old IS NULL, {name}, {sql}) AS {name}" for name, sql in self.merge.items()]
+            merged = [f"IF(old IS NULL, {c}, {both}) AS {c}" for c, both in self.merge.items()]
             rows = rows.join(
                 old.selectExpr("customer_id", "struct(*) AS old"), "customer_id", "left"
             ).selectExpr("customer_id", *merged)
@@ -175,7 +175,7 @@ ORDER_TOTALS = CustomerState(
 
 
 def _accounts(batch: Batch) -> DataFrame:
-    """Accounts with only fees are kept too: their lines count towards a later customer's country."""
+    """Accounts with only fees are kept too, as those lines will count towards their country."""
     countries = (
         customers.country_lines(batch.lines)
         .groupBy("customer_id")
@@ -202,11 +202,12 @@ def update_customers(store: StageStore, table: str, lines: DataFrame, batch: int
     if has_batch(store, table, batch):
         return store.read(table)
     accounts = CustomerState(f"{table}_accounts", _accounts, _ACCOUNT_MERGE)
-    most_lines = "array_min(transform(map_entries(countries), c -> struct(-c.value, c.key AS name)))"
+    by_lines = "transform(map_entries(countries), c -> struct(-c.value, c.key AS name))"
     changed = (
         customers.with_net_revenue(accounts.add(store, lines, batch))
         .where(f"batch = {batch} AND order_count > 0")
-        .selectExpr("*", f"{most_lines}.name AS country", "bigint(size(months)) AS active_months")
+        .withColumn("country", F.expr(f"array_min({by_lines}).name"))
+        .withColumn("active_months", F.expr("bigint(size(months))"))
         .selectExpr(*customers.CUSTOMER_COLUMNS)
     )
     return store.add(table, changed, key=["customer_id"], notes={"batch": batch})

@@ -16,6 +16,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # A join without a key fails the test that runs it.
+            "spark.sql.crossJoin.enabled": "false",
             # Ledger times have no zone, so a zone with daylight saving must change nothing.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         },

@@ -115,8 +115,8 @@ def ordinary_lines(buyers: int, seed: int = 1) -> list[tuple]:
                 units, code = draw.randint(1, 4), f"1000{draw.randrange(4)}"
                 rows.append(line(invoice, moment, customer, units, price, code, country))
                 if draw.random() < 0.06:
-                    returned = min(end, moment + timedelta(days=draw.randrange(40)))
-                    rows.append(line(f"C{invoice}", returned, customer, -units, price, code, country))
+                    back = min(end, moment + timedelta(days=draw.randrange(40)))
+                    rows.append(line(f"C{invoice}", back, customer, -units, price, code, country))
             if draw.random() < leaving:
                 break
             moment += timedelta(minutes=1 + int(min(draw.expovariate(rate), 1000) * 1440))
@@ -167,7 +167,7 @@ BAD_CELLS = {
     "invoice": [None, "", "nan", " nan"],
     "stock_code": [None, "nan", "NaN"],
     "description": [None, "", "nan", " "],
-    "quantity": [None, " ", "1.5", "1e3", "+7", " 007.00 ", "5.", "٣", "9223372036854775808", "5\n"],
+    "quantity": [None, " ", "1.5", "1e3", "+7", " 007.00 ", "5.", "٣", str(2**63), "5\n"],
     "invoice_ts": ["2010-02-30 10:00", "2010-3-4 10:00", "2010-03-04 24:00", " 2010-03-04 10:15 "],
     "price": ["nan", "2,45", ".5", "0.00005", "-0.00005", "2.94999999999", "99999999999999.99995"],
     "customer_id": [None, "", "nan", "guest", "1000.5", " 1000.0 ", "-0"],
@@ -210,7 +210,7 @@ def awkward_shop(folder: Path) -> str:
     branch = ordinary_lines(60, seed=3)
     first = [as_cells(r, ".0", "%Y-%m-%d %H:%M:%S") for r in branch if r[8] == "2009-2010"]
     good = dict(zip(schemas.LINE.names, as_cells(branch[0]), strict=True))
-    damaged = [tuple((good | {c: cell}).values()) for c, cells in BAD_CELLS.items() for cell in cells]
+    damaged = [tuple((good | {c: cell}).values()) for c in BAD_CELLS for cell in BAD_CELLS[c]]
     second = [as_cells(row) for row in branch if row[8] == "2010-2011"] + damaged
     channels = [(*row, draw.choice(["web", "nan", "", None])) for row in second]
     return write_shop(folder, ledger, feed, [*first, *damaged, (None,) * 8], channels)

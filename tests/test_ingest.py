@@ -59,7 +59,7 @@ def extract_of(spark, rows: list[dict]):
 
 
 def test_each_cell_is_read_or_rejected(spark):
-    rows = [GOOD | {column: text, "description": str(i)} for i, (column, text, _) in enumerate(CELLS)]
+    rows = [GOOD | {name: text, "description": str(i)} for i, (name, text, _) in enumerate(CELLS)]
 
     ledger, rejects = ingest.split_extracts({"only": extract_of(spark, rows)}, ONE_SHEET)
 
@@ -73,7 +73,8 @@ def test_each_cell_is_read_or_rejected(spark):
 
 
 def test_all_faults_are_named_and_extra_columns_pass_through(spark):
-    rows = [GOOD | {"till.no": "nan"}, dict.fromkeys(GOOD, "") | {"customer_id": "x", "till.no": ""}]
+    good = GOOD | {"till.no": "nan"}
+    rows = [good, dict.fromkeys(good, "") | {"customer_id": "x"}]
     ledger, rejects = ingest.split_extracts({"only": extract_of(spark, rows)}, ONE_SHEET)
     assert ledger.first()["till.no"] == "nan"
     assert rejects.first().faults == "invoice,stock_code,quantity,invoice_ts,price,customer_id"

@@ -112,7 +112,7 @@ def test_net_model_forgets_sales_that_were_cancelled_by_the_cutoff(spark, awkwar
         {
             "customer_id": customer,
             "removed_value": sum(value for owner, _, value in removed if owner == customer),
-            **{name: row[name] for name in (*HISTORY_NAMES, "predicted_purchases", "predicted_clv")},
+            **{key: row[key] for key in (*HISTORY_NAMES, "predicted_purchases", "predicted_clv")},
             "converged": True,
         }
         for customer, row in searched_predictions(histories(sales, CUTOFF, removed)).items()

@@ -23,7 +23,7 @@ SERIES = {
         "last bits": [1 + n * 2.0**-52 for n in range(500)] + [1.001],
     },
     "decimal(38,4)": {
-        "one value on a third": [Decimal(draw.choice([5, draw.randrange(99), n])) for n in range(999)],
+        "a third equal": [Decimal(draw.choice([5, draw.randrange(99), n])) for n in range(999)],
         "closer than doubles": [Decimal(f"{10**30}.{n:04d}") for n in range(300)] + [Decimal(0)],
     },
     "bigint": {
@@ -41,7 +41,7 @@ def test_quantiles_are_exact_for_every_group(spark, kind):
     found = exact_quantiles(frame, ["x"], SHARES, by=["series"])
 
     assert {name: [q.exact for q in qs] for (name, _), qs in found.items()} == {
-        name: [textbook.quantile(values, p) for p in SHARES] for name, values in SERIES[kind].items()
+        name: [textbook.quantile(xs, p) for p in SHARES] for name, xs in SERIES[kind].items()
     }
 
 
@@ -66,5 +66,6 @@ def test_probabilities_are_checked(spark):
 def test_a_value_on_an_edge_stays_in_the_lower_bin(spark):
     frame = small_table(spark, [(value,) for value in (1, 1, 1, 1, 2, 3)], "x int")
     edges = exact_quantiles(frame, ["x"], even_shares(5, ends=True))["x"]
-    bins = frame.select("x", edges_below("x", edges[1:-1]), edges_below("x", merged_interior(edges)))
+    kept, merged = edges[1:-1], merged_interior(edges)
+    bins = frame.select("x", edges_below("x", kept), edges_below("x", merged))
     assert set(bins.collect()) == {(1, 0, 0), (2, 3, 0), (3, 4, 1)}

@@ -109,7 +109,9 @@ def test_a_stage_whose_tasks_fail_is_redone_and_its_neighbours_are_kept(store, a
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         Refresh(store, dying).run(["retention", "customers"])
 
-    assert built(Refresh(store, stages).run(["retention", "customers"])) == {"activity", "retention"}
+    restarted = Refresh(store, stages).run(["retention", "customers"])
+
+    assert built(restarted) == {"activity", "retention"}
     assert_same_rows(store.read("retention"), expected(awkward, "retention_matrix"))
 
 
@@ -143,7 +145,11 @@ def setting(column, value):
         ("segments", doubling(9), {"rfm_to_segments", "segments_to_cohorts", "cohorts_to_clv"}),
         ("activity", without(10), {"segments_to_cohorts"}),
         ("calibration", without(1), {"cohorts_to_clv"}),
-        ("calibration", setting("customer_id", "nvl(nullif(customer_id, 9), 5)"), {"cohorts_to_clv"}),
+        (
+            "calibration",
+            setting("customer_id", "IF(customer_id = 9, 5, customer_id)"),
+            {"cohorts_to_clv"},
+        ),
         ("value", without(7), {"value_to_dashboard"}),
     ],
 )

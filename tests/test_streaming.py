@@ -1,6 +1,7 @@
 """Late lines, redeliveries and failures. Final results are compared in test_job_results.py."""
 
 from datetime import date
+from functools import partial
 from itertools import count
 
 import pytest
@@ -96,7 +97,7 @@ def test_an_interrupted_replay_continues_where_it_stopped(spark, store, crash_on
 
     def replay():
         recorded = spark.read.parquet(str(tmp_path / "feed.parquet"))
-        feed.replay(recorded, FEED, store.path("_replay"), lambda stream: jobs.feed_quality(stream, store))
+        feed.replay(recorded, FEED, store.path("_replay"), partial(jobs.feed_quality, store=store))
 
     crash_once(jobs.FEED_QUALITY)
     with pytest.raises(Exception, match="storage went away"):

@@ -42,8 +42,9 @@ def test_types(lines):
 
 def test_code_lists_and_prefix_are_settings(spark):
     rules = replace(DEFAULTS.ledger, non_merchandise_codes=("M",), cancellation_prefix="11")
-    kinds = [row.transaction_type for row in transactions.classify(ledger_of(spark, ROWS), rules).collect()]
-    assert [kinds[i] for i in (2, 3, 4, 13)] == ["sale", "non_merchandise", "unclassified", "cancellation"]
+    lines = transactions.classify(ledger_of(spark, [ROWS[i] for i in (2, 3, 4, 13)]), rules)
+    kinds = [row.transaction_type for row in lines.collect()]
+    assert kinds == ["sale", "non_merchandise", "unclassified", "cancellation"]
 
 
 def test_wrong_columns_are_named(spark):
@@ -77,7 +78,8 @@ def test_customers(lines):
 def test_an_anonymous_line_sets_the_snapshot(lines):
     table = customers.customer_table(lines)
     buyer = only_row(rfm.measure_buyers(table, rfm.snapshot_after(rfm.last_day(lines))))
-    assert [buyer[name] for name in ("snapshot_date", *rfm.MEASURES)] == [date(2020, 4, 3), 3, 2, 45]
+    assert buyer["snapshot_date"] == date(2020, 4, 3)
+    assert [buyer[name] for name in rfm.MEASURES] == [3, 2, 45]
     assert sorted(by_key(rfm.excluded_customers(table), "customer_id")) == [2, 3]
 
 
@@ -90,7 +92,9 @@ def test_retention_tells_empty_months_from_unobserved_ones(spark):
     ]
 
 
-@pytest.mark.parametrize(("whole_day", "history"), [(False, (0, 0, 86, 0)), (True, (1, 86, 86, 30))])
+@pytest.mark.parametrize(
+    ("whole_day", "history"), [(False, (0, 0, 86, 0)), (True, (1, 86, 86, 30))]
+)
 def test_cutoff_is_midnight_unless_the_whole_day_is_asked_for(spark, whole_day, history):
     lines = classified(spark, [*ROWS, line("99", "2019-12-31 10:00", 9)])
     calibration = purchase_history.calibration(lines, Cutoff(date(2020, 3, 31), whole_day))
