@@ -77,21 +77,21 @@ def exact_quantiles(
     )
 
     sizes, value_at = {}, {}
-    targets = _first_cells(values, series, shares)
+    cells = _holding_a_neighbour(_bands(values, series), shares)
     while True:
         unsettled = []
-        for cell in _split_cells(values, series, targets).collect():
-            key = tuple(cell[name] for name in series)
+        parts = _holding_a_neighbour(_split(cells, values, series), shares)
+        for cell in parts.collect():
+            key, end = tuple(cell[name] for name in series), cell.start + cell.size - 1
             sizes[key] = cell.n
-            if cell.skip == 0 or cell.lowest == cell.highest:
-                value_at[key, cell.position] = cell.lowest
-            elif cell.skip == cell.size - 1:
-                value_at[key, cell.position] = cell.highest
+            within = [p for p in _neighbours(cell.n, shares) if cell.start <= p <= end]
+            if cell.lowest == cell.highest or set(within) <= {cell.start, end}:
+                value_at |= {(key, p): cell.highest if p == end else cell.lowest for p in within}
             else:
-                unsettled.append([cell[name] for name in targets.columns])
+                unsettled.append(cell)
         if not unsettled:
             break
-        targets = small_table(frame.sparkSession, unsettled, targets.schema)
+        cells = small_table(frame.sparkSession, unsettled, parts.schema)
 
     def quantile(key: tuple, position: Fraction) -> Quantile:
         low, high = math.floor(position), math.ceil(position)
@@ -124,35 +124,39 @@ def _histogram(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
     )
 
 
-def _first_cells(values: DataFrame, series: Sequence[str], shares: list[Fraction]) -> DataFrame:
-    """For each wanted position, its band and the number of values to ``skip`` within it."""
-    neighbours = ", ".join(
-        f"({p.numerator} * (n - 1) + {round_up}) div {p.denominator}"
-        for p in shares
-        for round_up in (0, p.denominator - 1)
-    )
-    return (
-        _histogram(values, series, "band")
-        .selectExpr("*", f"sum(size) OVER (PARTITION BY {', '.join(series)}) AS n")
-        .selectExpr("*", f"explode(array_distinct(array({neighbours}))) AS position")
-        .where("position >= before AND position < before + size")
-        .selectExpr("* EXCEPT (before, size)", "position - before AS skip")
-    )
+def _bands(values: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The first cells, each with the position at which it starts among the ``n`` sorted values."""
+    n = f"sum(size) OVER (PARTITION BY {', '.join(series)}) AS n"
+    return _histogram(values, series, "band").selectExpr("* EXCEPT (before)", "before AS start", n)
 
 
-def _split_cells(values: DataFrame, series: Sequence[str], targets: DataFrame) -> DataFrame:
-    """The targets again, each narrowed to a small part of its cell."""
+def _split(cells: DataFrame, values: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The occupied parts of a few cells, in the same form."""
     place = "try_divide(double(value - lowest), double(highest - lowest))"
-    keys = [*series, "band", "n", "position"]
+    keys = [*series, "band", "n"]
     inside = (
-        values.join(F.broadcast(targets), [*series, "band"])
+        values.join(F.broadcast(cells), [*series, "band"])
         .where("value >= lowest AND value <= highest")
         .selectExpr("*", f"floor({place} * {_CELLS_PER_SPLIT}) AS part")
     )
-    return (
-        _histogram(inside, [*keys, "skip"], "part")
-        .where("skip >= before AND skip < before + size")
-        .selectExpr(*keys, "skip - before AS skip", "lowest", "highest", "size")
+    return _histogram(inside, [*keys, "start"], "part").selectExpr(
+        *keys, "start + before AS start", "size", "lowest", "highest"
+    )
+
+
+def _neighbours(n: int, shares: Sequence[Fraction]) -> set[int]:
+    """The positions between which the quantiles of ``n`` values lie."""
+    return {side(share * (n - 1)) for share in shares for side in (math.floor, math.ceil)}
+
+
+def _holding_a_neighbour(cells: DataFrame, shares: Sequence[Fraction]) -> DataFrame:
+    """The cells that come within less than one position of a quantile, in whole numbers."""
+    return cells.where(
+        " OR ".join(
+            f"({p.numerator} * (n - 1) > {p.denominator} * (start - 1)"
+            f" AND {p.numerator} * (n - 1) < {p.denominator} * (start + size))"
+            for p in shares
+        )
     )
 
 

@@ -1,6 +1,5 @@
 """Segments as they stood at earlier dates, and how buyers move between them."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,17 +10,16 @@ from patronage.functions.columns import (
     and_total,
     date_literal,
     money_sum,
-    month_of,
     named,
     percent,
     time_literal,
 )
 from patronage.functions.frames import as_report, full_grid, materialize, small_table, stacked
 from patronage.functions.quantiles import even_shares, exact_quantiles
-from patronage.operators.customers import customer_totals
+from patronage.operators.customers import customer_totals, orders
 from patronage.operators.rfm import MEASURES, measure_buyers, snapshot_after
 from patronage.operators.segments import SCORED_COLUMNS, Edges, assign_segments
-from patronage.operators.transactions import IS_IDENTIFIED, IS_MERCHANDISE, IS_PURCHASE, IS_SALE
+from patronage.operators.transactions import IS_IDENTIFIED, IS_MERCHANDISE, IS_SALE
 from patronage.settings import DEFAULTS, Cutoff, Scoring
 
 NOT_YET_BUYER = "Not Yet Buyer"
@@ -81,22 +79,22 @@ def stay_rates(migration: DataFrame) -> DataFrame:
 
 
 def monthly_standing(lines: DataFrame, last_day: date | None) -> DataFrame:
-    """Every buyer's measures at the end of each month since their first sale.
+    """Every buyer's measures at the end of each ``month`` since their first sale.
 
-    Columns starting with ``prior_`` hold the measures of the month before. Only months in which a
-    buyer traded are computed and kept; the quiet months in between are generated when the result
-    is read, so the product of buyers and months is never shuffled or stored.
+    Months are numbered from year 0, and ``prior`` holds the measures of the month before. Recency
+    is counted to ``last_day`` throughout: scores depend only on its order within a month. So the
+    measures change only when a buyer trades. Just those months are computed and kept, and the quiet
+    ones are generated on reading; the product of buyers and months is never shuffled or stored.
     """
     trade = (
         lines.where(f"{IS_IDENTIFIED} AND {IS_MERCHANDISE}")
-        .groupBy("customer_id", month_of("invoice_ts").alias("month"))
+        .groupBy("customer_id", *named(month=_month_number("invoice_ts")))
         .agg(*named(value="sum(line_value)", sold=f"date(max(IF({IS_SALE}, invoice_ts, NULL)))"))
     )
     new_orders = (
-        lines.where(IS_PURCHASE)
-        .groupBy("customer_id", "invoice")
-        .agg(month_of("min(invoice_ts)").alias("month"))
-        .groupBy("customer_id", "month")
+        orders(lines)
+        .where("first_sale IS NOT NULL")
+        .groupBy("customer_id", *named(month=_month_number("first_sale")))
         .agg(*named(orders="count(*)"))
     )
     so_far = "OVER (PARTITION BY customer_id ORDER BY month)"
@@ -105,41 +103,37 @@ def monthly_standing(lines: DataFrame, last_day: date | None) -> DataFrame:
         .repartition("customer_id")  # two rows per month at most; serves all steps below
         .groupBy("customer_id", "month")
         .agg(*named(value="sum(value)", sold="max(sold)", orders="sum(orders)"))
+        .withColumn("last_day", date_literal(last_day))
         .selectExpr(
-            "customer_id",
-            "month",
-            f"max(sold) {so_far} AS sold",
-            f"sum(orders) {so_far} AS orders",
-            f"sum(value) {so_far} AS value",
+            "*",
+            f"datediff(last_day, max(sold) {so_far}) AS recency_days",
+            f"sum(orders) {so_far} AS frequency",
+            f"sum(value) {so_far} AS monetary",
         )
-        .where("orders > 0")
+        .where("frequency > 0")
         .selectExpr(
-            "month",
-            f"add_months(lead(month) {so_far}, -1) AS until",
-            "struct(sold, orders, value) AS now",
-            f"lag(struct(sold, orders, value)) {so_far} AS before",
+            *MEASURES,
+            f"lag(struct({', '.join(MEASURES)})) {so_far} AS prior",
+            "month AS since",
+            f"coalesce(lead(month) {so_far} - 1, {_month_number('last_day')}) AS until",
         )
     )
-    return (
-        changes.withColumn("until", F.coalesce("until", date_literal(last_day)))
-        .selectExpr("*", "explode(sequence(month, until, INTERVAL 1 MONTH)) AS snapshot_month")
-        .withColumn("before", F.expr("IF(snapshot_month = month, before, now)"))
-        .selectExpr(
-            "snapshot_month",
-            "datediff(add_months(snapshot_month, 1), now.sold) AS recency_days",
-            "now.orders AS frequency",
-            "now.value AS monetary",
-            "datediff(snapshot_month, before.sold) AS prior_recency_days",
-            "before.orders AS prior_frequency",
-            "before.value AS prior_monetary",
-        )
+    return changes.selectExpr("*", "explode(sequence(since, until)) AS month").selectExpr(
+        "month", *MEASURES, f"IF(month = since, prior, struct({', '.join(MEASURES)})) AS prior"
     )
 
 
+def _month_number(moment: str) -> str:
+    return f"12 * year({moment}) + month({moment}) - 1"
+
+
+def _first_day(month: str) -> str:
+    return f"make_date(({month}) div 12, ({month}) % 12 + 1, 1)"
+
+
 def _monthly_edges(standing: DataFrame, bins: int) -> DataFrame:
-    """One row per snapshot month with that month's own recency and monetary edges."""
-    measures = ["recency_days", "monetary"]
-    found = exact_quantiles(standing, measures, even_shares(bins), by=["snapshot_month"])
+    """One row per month with that month's own recency and monetary edges."""
+    found = exact_quantiles(standing, ["recency_days", "monetary"], even_shares(bins), by=["month"])
     return small_table(
         standing.sparkSession,
         [
@@ -150,47 +144,28 @@ def _monthly_edges(standing: DataFrame, bins: int) -> DataFrame:
             )
             for month in {month for month, _ in found}
         ],
-        f"edges_month date, recency_edges array<int>, monetary_edges array<{MONEY}>",
+        f"month int, recency_edges array<int>, monetary_edges array<{MONEY}>",
     )
 
 
-def _segments_by_month(
-    standing: DataFrame, edges: DataFrame, month: str, scoring: Scoring, keep: Sequence[str]
-) -> DataFrame:
+def _segments_by_month(standing: DataFrame, edges: DataFrame, scoring: Scoring) -> DataFrame:
     inner = range(scoring.bins - 1)
     per_row = Edges(*([f"{name}_edges[{i}]" for i in inner] for name in ("recency", "monetary")))
-    with_edges = standing.withColumn("edges_month", F.expr(month)).join(
-        F.broadcast(edges), "edges_month", "left"
-    )
-    return assign_segments(with_edges, scoring, per_row).selectExpr(*keep)
+    return assign_segments(standing.join(F.broadcast(edges), "month", "left"), scoring, per_row)
 
 
 def monthly_moves(standing: DataFrame, scoring: Scoring = DEFAULTS.scoring) -> DataFrame:
     """Buyers and revenue for each month's moves between segments, with fresh edges every month."""
     edges = _monthly_edges(standing, scoring.bins)
-    month_before = _segments_by_month(
-        standing,
-        edges,
-        "snapshot_month",
-        scoring,
-        keep=[
-            "snapshot_month",
-            "segment AS to_segment",
-            "monetary AS value",
-            "prior_recency_days AS recency_days",
-            "prior_frequency AS frequency",
-            "prior_monetary AS monetary",
-        ],
-    )
-    moves = _segments_by_month(
-        month_before,
-        edges,
-        "add_months(snapshot_month, -1)",
-        scoring,
-        keep=["*", f"IF(frequency IS NULL, '{NOT_YET_BUYER}', segment) AS from_segment"],
+    month_before = _segments_by_month(standing, edges, scoring).selectExpr(
+        "month - 1 AS month", "prior.*", "segment AS to_segment", "monetary AS value"
     )
-    return moves.groupBy("snapshot_month", "from_segment", "to_segment").agg(
-        *named(customers="count(*)", revenue=money_sum("value"))
+    origin = f"IF(frequency IS NULL, '{NOT_YET_BUYER}', segment)"
+    return (
+        _segments_by_month(month_before, edges, scoring)
+        .groupBy("month", *named(from_segment=origin), "to_segment")
+        .agg(*named(customers="count(*)", revenue=money_sum("value")))
+        .selectExpr(f"{_first_day('month + 1')} AS snapshot_month", "* EXCEPT (month)")
     )
 
 
@@ -198,18 +173,13 @@ def core_share_trend(
     standing: DataFrame, last_day: date | None, scoring: Scoring = DEFAULTS.scoring
 ) -> DataFrame:
     """The core segments' share of cumulative revenue at the latest snapshot of each quarter."""
-    is_last_month = F.col("snapshot_month") == F.trunc(date_literal(last_day), "month")
-    ends = standing.where(F.expr("month(snapshot_month) IN (3, 6, 9, 12)") | is_last_month)
-    segments = _segments_by_month(
-        ends,
-        _monthly_edges(ends, scoring.bins),
-        "snapshot_month",
-        scoring,
-        keep=["trunc(snapshot_month, 'quarter') AS quarter_start", "segment", "monetary"],
+    ends = standing.withColumn("last_day", date_literal(last_day)).where(
+        f"month = least(3 * (month div 3) + 2, {_month_number('last_day')})"
     )
     quarters = (
-        segments.withColumn("is_core", F.col("segment").isin(*scoring.core_segments))
-        .groupBy("quarter_start")
+        _segments_by_month(ends, _monthly_edges(ends, scoring.bins), scoring)
+        .withColumn("is_core", F.col("segment").isin(*scoring.core_segments))
+        .groupBy(*named(quarter_start=_first_day("3 * (month div 3)")))
         .agg(
             *named(
                 customers="count(*)",

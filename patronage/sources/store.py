@@ -84,6 +84,11 @@ class StageStore:
             return self._rows(table, commit).limit(0)
         return self._latest(table, commit, commit.versions[1:])
 
+    def read_newest(self, table: str) -> DataFrame:
+        """Only the newest folder, which holds at least all rows of the last write or addition."""
+        commit = self._existing(table)
+        return self._scan(table, commit, commit.versions[-1:]).drop(_VERSION)
+
     def write(
         self,
         table: str,
@@ -124,15 +129,16 @@ class StageStore:
         *,
         key: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
-    ) -> DataFrame:
-        """Append rows, or upsert them if the table has a key, and return the whole table.
+    ) -> None:
+        """Append rows, or upsert them if the table has a key.
 
         Only the new rows are written, however large the table is. If there is no table yet, the
         rows start one with the given ``key``.
         """
         commit = self.commit(table)
         if commit is None:
-            return self.write(table, rows, key=key, notes=notes)
+            self.write(table, rows, key=key, notes=notes)
+            return
         additions = commit.additions + 1
         split = len(commit.versions) - _versions_absorbed(additions)
         kept, absorbed = commit.versions[:split], commit.versions[split:]
@@ -145,7 +151,6 @@ class StageStore:
         commit = replace(commit, versions=kept, notes=notes, additions=additions)
         commit = self._write_version(table, rows.to(StructType.fromJson(commit.schema)), commit)
         self._publish(table, commit)
-        return self._rows(table, commit)
 
     def superseded(self) -> list[str]:
         """The folders that current tables no longer need."""

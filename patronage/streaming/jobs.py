@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from patronage.functions.columns import named
-from patronage.functions.frames import as_report, materialize, small_table, stacked
+from patronage.functions.frames import as_report, materialize, scalar, small_table, stacked
 from patronage.operators import cohorts, customers, lifetime_value, purchase_history, rfm, segments
 from patronage.operators.purchase_history import CALIBRATION_COLUMNS
 from patronage.operators.transactions import IS_UNCLASSIFIED, classify, daily_tiers
@@ -169,11 +169,12 @@ def _daily_totals(
     stored ones, except for the ``maxima``.
     """
     journal = Journal(store, f"{table}_journal", settings.ledger)
-    no_days = by_day(journal.lines_of(HISTORY), journal.lines_of(HISTORY))
+    no_lines = journal.last_lines().limit(0)
+    no_days = by_day(no_lines, no_lines)
     day, *measures = no_days.columns
     merged = named(**{name: f"{'max' if name in maxima else 'sum'}({name})" for name in measures})
     if store.commit(table) is None:
-        store.write(table, no_days.limit(0), key=[day])
+        store.write(table, no_days, key=[day])
 
     def take_in(deliveries: DataFrame, batch: int) -> None:
         if has_batch(store, table, batch):
@@ -205,8 +206,12 @@ def _publisher(
     """
 
     def publish(lines: DataFrame, batch: int) -> None:
-        rows = summary.add(store, lines, batch)
-        store.write(table, derive(rows, summary.last_day(store)))
+        # Anonymous lines and fees move the calendar too, so its end is kept beside the table.
+        ends = [store.notes(table).get("last_day"), scalar(lines, "string(date(max(invoice_ts)))")]
+        last_day = max(filter(None, ends), default=None)
+        summary.add(store, lines, batch)
+        rows = derive(store.read(summary.table), last_day and date.fromisoformat(last_day))
+        store.write(table, rows, notes={"last_day": last_day})
 
     if store.commit(table) is None:
         publish(classify(history, settings.ledger), HISTORY)

@@ -8,6 +8,7 @@ could never expire here and which would send all copies of a much-repeated line
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.errors import CheckFailed
 from patronage.functions.columns import time_literal
 from patronage.functions.frames import small_table
 from patronage.operators.transactions import classify
@@ -20,8 +21,15 @@ HISTORY = -1
 
 
 def has_batch(store: StageStore, table: str, batch: int) -> bool:
-    """Whether a table holds a batch already. Checking this makes a write safe to run again."""
-    return store.notes(table).get("batch", HISTORY - 1) >= batch
+    """Whether a table holds a batch already. Checking this makes a write safe to run again.
+
+    Only the latest batch is ever run again. An older number means that the job's saved progress was
+    lost, and skipping such batches would silently drop their lines.
+    """
+    last = store.notes(table).get("batch", HISTORY - 1)
+    if HISTORY < batch < last:
+        raise CheckFailed(f"{store.path(table)} is at batch {last}, but was given batch {batch}")
+    return last >= batch
 
 
 def unseen_lines(deliveries: DataFrame, seen: DataFrame, rules: LedgerRules) -> DataFrame:
@@ -51,9 +59,10 @@ class Journal:
         """The number of the latest batch."""
         return self.store.notes(self.table)["batch"]
 
-    def lines_of(self, batch: int) -> DataFrame:
-        """The lines that a batch brought."""
-        return self.store.read(self.table).where(f"batch = {batch}").drop("batch")
+    def last_lines(self) -> DataFrame:
+        """The lines that the latest batch brought."""
+        newest = self.store.read_newest(self.table)
+        return newest.where(f"batch = {self.last_batch()}").drop("batch")
 
     def unseen(self, deliveries: DataFrame) -> DataFrame:
         """The classified lines of a batch that are not in the journal yet."""
@@ -65,6 +74,6 @@ class Journal:
 
     def admit(self, deliveries: DataFrame, batch: int) -> DataFrame:
         """The new lines of a numbered batch; the same ones if the batch is run again."""
-        if self.last_batch() < batch:
+        if not has_batch(self.store, self.table, batch):
             self.append(self.unseen(deliveries), batch)
-        return self.lines_of(batch)
+        return self.last_lines()

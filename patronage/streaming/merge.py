@@ -49,7 +49,8 @@ def start_customers(
     store: StageStore, ledger: DataFrame, rules: LedgerRules = DEFAULTS.ledger
 ) -> DataFrame:
     """Store the ledger's customer table as the base for batches, unless it is stored."""
-    return update_customers(store, CUSTOMERS, classify(ledger, rules), HISTORY)
+    update_customers(store, CUSTOMERS, classify(ledger, rules), HISTORY)
+    return store.read(CUSTOMERS)
 
 
 def merge_into_customers(
@@ -61,12 +62,12 @@ def merge_into_customers(
     journal = Journal(store, f"{CUSTOMERS}_journal", rules)
     last = journal.last_batch()
     if not has_batch(store, CUSTOMERS, last):  # the previous merge broke off between its writes
-        update_customers(store, CUSTOMERS, journal.lines_of(last), last)
+        update_customers(store, CUSTOMERS, journal.last_lines(), last)
 
     lines = materialize(journal.unseen(batch))
     if not lines.isEmpty():
         journal.append(lines, last + 1)
-        update_customers(store, CUSTOMERS, journal.lines_of(last + 1), last + 1)
+        update_customers(store, CUSTOMERS, journal.last_lines(), last + 1)
 
 
 def _with_month(lines: DataFrame) -> DataFrame:

@@ -9,14 +9,13 @@ are kept in a table of their own.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.columns import months_apart, named
-from patronage.operators import cohorts, customers, purchase_history, rfm
-from patronage.operators.transactions import IS_PURCHASE
+from patronage.functions.columns import month_of, months_apart, named
+from patronage.operators import cohorts, customers, purchase_history
+from patronage.operators.transactions import IS_IDENTIFIED, IS_PURCHASE, IS_SALE
 from patronage.sources.store import StageStore
 from patronage.streaming.journal import HISTORY, has_batch
 
@@ -41,10 +40,10 @@ class CustomerState:
     # Each column's merged value, from the addition's columns and the struct ``old``.
     merge: Mapping[str, str]
 
-    def add(self, store: StageStore, lines: DataFrame, batch: int) -> DataFrame:
-        """Take in a batch unless that has been done, and return the whole table."""
+    def add(self, store: StageStore, lines: DataFrame, batch: int) -> None:
+        """Take in a batch unless that has been done."""
         if has_batch(store, self.table, batch):
-            return store.read(self.table)
+            return
         rows = self.summarise(Batch(store, self.table, lines, batch))
         if store.commit(self.table):
             affected = lines.select("customer_id").distinct()
@@ -53,15 +52,8 @@ class CustomerState:
             rows = rows.join(
                 old.selectExpr("customer_id", "struct(*) AS old"), "customer_id", "left"
             ).selectExpr("customer_id", *merged)
-        days = [day for day in (self.last_day(store), rfm.last_day(lines)) if day]
-        notes = {"batch": batch, "last_day": max(days).isoformat() if days else None}
         changed = rows.withColumn("batch", F.lit(batch))
-        return store.add(self.table, changed, key=["customer_id"], notes=notes)
-
-    def last_day(self, store: StageStore) -> date | None:
-        """The date of the latest line of any type that has been taken in."""
-        day = store.notes(self.table).get("last_day")
-        return day and date.fromisoformat(day)
+        store.add(self.table, changed, key=["customer_id"], notes={"batch": batch})
 
 
 def _active_months(batch: Batch) -> DataFrame:
@@ -122,15 +114,14 @@ def _order_totals(batch: Batch) -> DataFrame:
     if not has_batch(store, table, number):
         placed = customers.orders(batch.lines).withColumn("batch", F.lit(number))
         store.add(table, placed, notes={"batch": number})
-    stored = store.read(table)
-    placed = stored.where(f"batch = {number}")
+    placed = store.read_newest(table).where(f"batch = {number}")
     if number == HISTORY:
         return customers.order_totals(placed)
 
     order = ["customer_id", "invoice"]
-    earlier = stored.where(f"batch < {number}").selectExpr(*order, "first_sale AS earlier_sale")
+    earlier = store.read(table).where(f"batch < {number}")
     counted = (
-        placed.join(earlier, order)
+        placed.join(earlier.selectExpr(*order, "first_sale AS earlier_sale"), order)
         .groupBy(order)
         .agg(
             *named(
@@ -174,40 +165,50 @@ ORDER_TOTALS = CustomerState(
 )
 
 
+def _added_up(counts: str, more_counts: str) -> str:
+    return f"map_zip_with({counts}, {more_counts}, (_, a, b) -> nvl(a, 0) + nvl(b, 0))"
+
+
 def _accounts(batch: Batch) -> DataFrame:
     """Accounts with only fees are kept too, as those lines will count towards their country."""
-    countries = (
-        customers.country_lines(batch.lines)
-        .groupBy("customer_id")
-        .agg(*named(countries="map_from_entries(collect_list(struct(country, lines)))"))
-    )
-    nothing = dict.fromkeys(_SUMMED, "0") | {"months": "array()", "countries": "map()"}
+    tallies = "collect_list(IF(country IS NULL, NULL, map(country, lines)))"
+    no_tally = "CAST(map() AS map<string, bigint>)"
     return (
-        _order_totals(batch)
-        .join(_active_months(batch), "customer_id", "left")
-        .join(countries, "customer_id", "full")
-        .withColumns({name: F.expr(f"nvl({name}, {empty})") for name, empty in nothing.items()})
+        batch.lines.where(IS_IDENTIFIED)
+        .withColumn("sale_month", month_of(f"IF({IS_SALE}, invoice_ts, NULL)"))
+        .groupBy("customer_id", "country", "sale_month")
+        .agg(*named(lines="count(*)"))
+        .groupBy("customer_id")
+        .agg(
+            *named(
+                months="collect_set(sale_month)",
+                countries=f"aggregate({tallies}, {no_tally}, (x, y) -> {_added_up('x', 'y')})",
+            )
+        )
+        .join(_order_totals(batch), "customer_id", "left")
+        .withColumns({name: F.expr(f"nvl({name}, 0)") for name in _SUMMED})
     )
 
 
 _ACCOUNT_MERGE = {
     **ORDER_TOTALS.merge,
     **ACTIVE_MONTHS.merge,
-    "countries": "map_zip_with(old.countries, countries, (_, a, b) -> nvl(a, 0) + nvl(b, 0))",
+    "countries": _added_up("old.countries", "countries"),
 }
 
 
-def update_customers(store: StageStore, table: str, lines: DataFrame, batch: int) -> DataFrame:
-    """Take in a batch, upsert the customers that it touched, and return the customer table."""
+def update_customers(store: StageStore, table: str, lines: DataFrame, batch: int) -> None:
+    """Take in a batch, and upsert the customers that it touched into a stored customer table."""
     if has_batch(store, table, batch):
-        return store.read(table)
+        return
     accounts = CustomerState(f"{table}_accounts", _accounts, _ACCOUNT_MERGE)
+    accounts.add(store, lines, batch)
     by_lines = "transform(map_entries(countries), c -> struct(-c.value, c.key AS name))"
     changed = (
-        customers.with_net_revenue(accounts.add(store, lines, batch))
+        customers.with_net_revenue(store.read_newest(accounts.table))
         .where(f"batch = {batch} AND order_count > 0")
         .withColumn("country", F.expr(f"array_min({by_lines}).name"))
         .withColumn("active_months", F.expr("bigint(size(months))"))
         .selectExpr(*customers.CUSTOMER_COLUMNS)
     )
-    return store.add(table, changed, key=["customer_id"], notes={"batch": batch})
+    store.add(table, changed, key=["customer_id"], notes={"batch": batch})

@@ -33,7 +33,8 @@ def test_a_write_that_breaks_off_leaves_the_earlier_table(store, table):
     store.write("things", table((1, "a")), notes={"made": "first"})
     with pytest.raises(ValueError, match="refused"):
         store.write("things", table((2, "never")), check=refuse)
-    assert sorted(store.add("things", table((3, "c"))).collect()) == [(1, "a"), (3, "c")]
+    store.add("things", table((3, "c")))
+    assert sorted(store.read("things").collect()) == [(1, "a"), (3, "c")]
     assert store.notes("things") == {"made": "first"}
 
 
@@ -41,7 +42,8 @@ def test_partitioned_tables_keep_their_schema_also_when_empty(spark, store):
     schema = "month date, id int"
     assert store.write("t", small_table(spark, [], schema), partition_by=["month"]).count() == 0
     for day in (1, 2):
-        stored = store.add("t", small_table(spark, [(date(2020, day, 1), day)], schema))
+        store.add("t", small_table(spark, [(date(2020, day, 1), day)], schema))
+    stored = store.read("t")
     assert stored.dtypes == [("month", "date"), ("id", "int")]
     assert sorted(stored.collect()) == [(date(2020, 1, 1), 1), (date(2020, 2, 1), 2)]
 
@@ -53,7 +55,9 @@ def test_additions_are_folded_without_changing_the_table(store, table, monkeypat
     store.write("things", table(*rows), key=key)
     for step in range(6):
         rows.append((step % 4, f"step {step}"))
-        stored = store.add("things", table(rows[-1]))
+        store.add("things", table(rows[-1]))
+        stored = store.read("things")
+        assert rows[-1] in store.read_newest("things").collect()
         assert sorted(stored.collect()) == sorted(dict(rows).items() if key else rows)
         assert len(store.commit("things").versions) == 1 + (step + 1).bit_count()
 

@@ -7,12 +7,14 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from patronage import SchemaError
+from patronage import CheckFailed, SchemaError
 from patronage.functions.frames import small_table
 from patronage.operators.customers import customer_table
+from patronage.settings import DEFAULTS
 from patronage.sources.schemas import FEED
 from patronage.sources.store import StageStore
 from patronage.streaming import feed, jobs, merge
+from patronage.streaming.journal import Journal
 from tests.shops import classified, delivery, ledger_of, line, write_table
 from tests.support import assert_same_rows, by_key
 
@@ -91,6 +93,14 @@ def test_a_batch_that_dies_between_its_writes_counts_once(spark, store, deliver,
     assert buyer[:5] == (2, 1, 37, 39, 20.0)
 
 
+def test_lost_progress_is_refused_instead_of_dropping_lines(spark, store):
+    journal = Journal(store, "journal", DEFAULTS.ledger)
+    journal.admit(batch_of(spark, LATE_SALE), 0)
+    journal.admit(batch_of(spark, NEW_SALE), 1)
+    with pytest.raises(CheckFailed, match="is at batch 1"):
+        journal.admit(batch_of(spark, HISTORY[0]), 0)
+
+
 def test_an_interrupted_replay_continues_where_it_stopped(spark, store, crash_once, tmp_path):
     rows = [delivery(n, "2011-05-01", NEW_SALE) for n in range(200)]
     write_table(tmp_path / "feed.parquet", rows, FEED)
