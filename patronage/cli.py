@@ -6,7 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
 
 from patronage.errors import CheckFailed, log
 from patronage.operators import audit
@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.command(options, load_settings(options.settings, options.set))
-    except (CheckFailed, ValueError, FileNotFoundError) as error:
+    except (CheckFailed, ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1 if isinstance(error, CheckFailed) else 2
     return 0
@@ -127,7 +127,7 @@ def _refresh(options: argparse.Namespace, settings: Settings) -> None:
 def _audit(options: argparse.Namespace, settings: Settings) -> None:
     """Check the stages of a refreshed folder as they are; fail if they do not reconcile."""
     store = StageStore(build_session(), options.output)
-    results: dict[str, DataFrame] = store.write_all(
+    results = store.write_all(
         invariants=refresh_jobs.audit_invariants(store, settings),
         reconciliation=refresh_jobs.audit_chain(store, settings),
     )

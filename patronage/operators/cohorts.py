@@ -156,7 +156,8 @@ def retention_milestones(retention: DataFrame, cohorts: Cohorts = DEFAULTS.cohor
     return with_every(by_offset, "month_offset int", cohorts.milestones, zero=["n_cohorts"])
 
 
-def _with_age(cohorts: DataFrame, day: date | None) -> DataFrame:
+def with_age(cohorts: DataFrame, day: date | None) -> DataFrame:
+    """Add the calendar months from each row's ``cohort_month`` to the month of ``day``."""
     return (
         cohorts.withColumn("day", date_literal(day))
         .withColumn("cohort_age_months", months_apart("cohort_month", "day"))
@@ -168,7 +169,7 @@ def segment_mix(members: DataFrame, snapshot: date | None) -> DataFrame:
     """How each cohort is spread over the segments, from buyers that carry both."""
     cells = members.groupBy("cohort_month", "segment").agg(*named(customers="count(*)"))
     cohort_size = "sum(customers) OVER (PARTITION BY cohort_month)"
-    return _with_age(full_grid(cells, "cohort_month", "segment"), snapshot).select(
+    return with_age(full_grid(cells, "cohort_month", "segment"), snapshot).select(
         "cohort_month",
         "segment",
         "cohort_age_months",
@@ -194,7 +195,7 @@ def cohort_profile(
             )
         )
     )
-    return _with_censoring(_with_age(profile, snapshot))
+    return _with_censoring(with_age(profile, snapshot))
 
 
 def tenure_adjusted_value(lines: DataFrame, last_day: date | None) -> DataFrame:
@@ -210,7 +211,7 @@ def tenure_adjusted_value(lines: DataFrame, last_day: date | None) -> DataFrame:
         .agg(*named(customers="count(*)", revenue="sum(value)", active_months="sum(months)"))
     )
     return (
-        _with_age(totals, last_day)
+        with_age(totals, last_day)
         .withColumn("observed_months", F.col("cohort_age_months") + 1)
         .drop("cohort_age_months")
         .withColumns(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions import significance
@@ -13,6 +13,7 @@ from patronage.functions.frames import (
     materialize,
     side_by_side,
     small_table,
+    stacked,
     with_every,
 )
 from patronage.functions.quantiles import edges_below, even_shares, exact_quantiles, merged_interior
@@ -47,6 +48,30 @@ def distribution_shape(buyers: DataFrame) -> DataFrame:
     return buyers.agg(*named(**moments))
 
 
+def extreme_buyers(buyers: DataFrame, limit: int = DEFAULTS.reporting.extreme_buyers) -> DataFrame:
+    """The buyers at each end of the measures, with the figures that tell trade from mistakes.
+
+    A wholesaler has many orders and bought recently; a bookkeeping error has few orders and returns
+    that rival its sales. Nobody is removed on these grounds.
+    """
+    orderings = {
+        "highest_monetary": F.desc("monetary"),
+        "lowest_monetary": F.asc("monetary"),
+        "highest_frequency": F.desc("frequency"),
+    }
+    shown = buyers.select("customer_id", *MEASURES, "gross_revenue", "return_value")
+    return stacked(
+        shown.orderBy(order, "customer_id")
+        .limit(limit)
+        .select(
+            F.lit(extreme).alias("extreme"),
+            F.row_number().over(Window.orderBy(order, "customer_id")).alias("extreme_rank"),
+            "*",
+        )
+        for extreme, order in orderings.items()
+    )
+
+
 def negative_buyers(
     buyers: DataFrame, lines: DataFrame, rules: LedgerRules = DEFAULTS.ledger
 ) -> DataFrame:

@@ -126,11 +126,12 @@ class LifetimeFit:
 def fit_purchase_model(calibration: DataFrame) -> Fit:
     """Fit BG/NBD. Buyers with the same history are merged, so the calendar bounds each scan."""
     histories = materialize(
-        calibration.groupBy(*named(x="frequency_cal", tx="recency_cal", t="t_cal")).agg(
-            *named(buyers="count(*)")
-        )
+        calibration.selectExpr("frequency_cal AS x", "recency_cal AS tx", "t_cal AS t")
+        .groupBy("x", "tx", "t")
+        .agg(*named(buyers="count(*)"))
     )
-    return _fit(PURCHASE_MODEL, _PURCHASES, _purchase_count_terms, histories, "t", _purchase_starts)
+    model = _Model(PURCHASE_MODEL, _PURCHASES, _purchase_count_terms, "t", _purchase_starts)
+    return _fit(model, histories)
 
 
 def fit_spend_model(calibration: DataFrame) -> Fit:
@@ -140,7 +141,7 @@ def fit_spend_model(calibration: DataFrame) -> Fit:
             "frequency_cal AS x", "monetary_value_cal AS m", "1 AS buyers"
         )
     )
-    return _fit(SPEND_MODEL, _SPEND, _spend_count_terms, spenders, "ln(m)", _spend_starts)
+    return _fit(_Model(SPEND_MODEL, _SPEND, _spend_count_terms, "ln(m)", _spend_starts), spenders)
 
 
 def fit_models(calibration: DataFrame) -> LifetimeFit:
@@ -149,30 +150,34 @@ def fit_models(calibration: DataFrame) -> LifetimeFit:
     return LifetimeFit(*run_together(calibration.sparkSession, *fits))
 
 
-def _fit(
-    model: str,
-    likelihood: RowLikelihood,
-    count_terms: Callable[[np.ndarray, np.ndarray, np.ndarray], Point],
-    rows: DataFrame,
-    scale: str,
-    starts: Callable[[float, float], list[tuple]],
-) -> Fit:
-    """Maximise from ``starts``, which are chosen from the means of x and of ``scale``."""
-    names = likelihood.parameters
-    by_x = rows.groupBy("x").agg(*named(n="sum(buyers)", scale=f"sum(buyers * {scale})")).collect()
-    if not by_x:
-        log.warning("%s has no buyers to be fitted on", model)
-        return Fit(model, dict.fromkeys(names, 1.0), {}, 0.0, 0, 0, converged=False)
-
-    x, buyers, scales = np.array(sorted(by_x), dtype=float).T
+@dataclass(frozen=True)
+class _Model:
+    name: str
+    per_row: RowLikelihood
+    # The rest of the likelihood, from the distinct x, their numbers of buyers and the parameters.
+    count_terms: Callable[[np.ndarray, np.ndarray, np.ndarray], Point]
+    # Starting points are chosen from the mean of x and the mean of this expression.
+    scale: str
+    starts: Callable[[float, float], list[tuple]]
+
+
+def _fit(model: _Model, rows: DataFrame) -> Fit:
+    names = model.per_row.parameters
+    by_x = rows.groupBy("x").agg(*named(n="sum(buyers)", scale=f"sum(buyers * {model.scale})"))
+    histogram = sorted(by_x.collect())
+    if not histogram:
+        log.warning("%s has no buyers to be fitted on", model.name)
+        return Fit(model.name, dict.fromkeys(names, 1.0), {}, 0.0, 0, 0, converged=False)
+
+    x, buyers, scales = np.array(histogram, dtype=float).T
     n = buyers.sum()
-    evaluate = summed_over(rows, likelihood, "buyers", partial(count_terms, x, buyers))
-    first_guesses = starts(buyers @ x / n, scales.sum() / n)
-    best, converged = maximise(evaluate, first_guesses, try_all=n < _FEW_BUYERS)
+    evaluate = summed_over(rows, model.per_row, "buyers", partial(model.count_terms, x, buyers))
+    starts = model.starts(buyers @ x / n, scales.sum() / n)
+    best, converged = maximise(evaluate, starts, try_all=n < _FEW_BUYERS)
     if not converged:
-        log.warning("%s has no finite maximum on these %d buyers", model, n)
+        log.warning("%s has no finite maximum on these %d buyers", model.name, n)
     return Fit(
-        model,
+        model.name,
         estimates=dict(zip(names, best.parameters.tolist(), strict=True)),
         std_errors=dict(zip(names, standard_errors(best).tolist())) if converged else {},
         log_likelihood=float(best.value),

@@ -49,6 +49,21 @@ def score_grid(segments: DataFrame, scoring: Scoring = DEFAULTS.scoring) -> Data
     return cells.select(*SCORES, segment_label(scoring).alias("segment"), "customers", "revenue")
 
 
+def score_distribution(segments: DataFrame) -> DataFrame:
+    """For each measure and score, its buyers, their share and the range of values it stands for."""
+    one_per_measure = ", ".join(
+        f"named_struct('metric', '{metric}', 'score', {score}, 'value', double({column}))"
+        for (metric, column), score in zip(METRICS.items(), SCORES, strict=True)
+    )
+    bins = (
+        segments.selectExpr(f"inline(array({one_per_measure}))")
+        .groupBy("metric", "score")
+        .agg(*named(lowest="min(value)", highest="max(value)", customers="count(*)"))
+    )
+    share = percent("customers", "sum(customers) OVER (PARTITION BY metric)")
+    return as_report(bins).withColumn("pct_of_customers", share)
+
+
 def kpi_overview(
     customers: DataFrame, buyers: DataFrame, reporting: Reporting = DEFAULTS.reporting
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import and_total, date_literal, money_sum, named, percent
-from patronage.functions.frames import with_every
+from patronage.functions.frames import as_report, with_every
 from patronage.functions.quantiles import QUARTILES, as_double, exact_quantile, exact_quantiles
 from patronage.session import run_together
 from patronage.settings import DEFAULTS, Cutoff, Targeting
@@ -51,6 +51,17 @@ def customer_value(
     return segments.join(predictions, "customer_id", "left").fillna({"clv_coverage": NO_PREDICTION})
 
 
+def coverage_summary(value: DataFrame) -> DataFrame:
+    """The buyers and past revenue behind each kind of prediction, and their share of buyers."""
+    totals = value.groupBy("clv_coverage").agg(
+        *named(customers="count(*)", historical_revenue=money_sum("monetary"))
+    )
+    labels = (FULL_MODEL, SINGLE_PURCHASE, NO_PREDICTION)
+    rows = with_every(totals, "clv_coverage string", labels, ["customers", "historical_revenue"])
+    share = percent("customers", "sum(customers) OVER ()")
+    return as_report(rows).withColumn("pct_of_customers", share)
+
+
 def with_risk(value: DataFrame, targeting: Targeting = DEFAULTS.targeting) -> DataFrame:
     """Add ``is_at_risk``, the ``clv_cap`` over all covered buyers, and ``clv_capped``.
 

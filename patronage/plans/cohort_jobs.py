@@ -34,10 +34,16 @@ def monthly_activity(
     return stored
 
 
+def cohort_assignment(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give each buyer the month of their first sale."""
+    return cohorts.cohort_assignment(classified_lines(spark, data_dir, settings))
+
+
 def cohort_sizes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Count new buyers per month, and flag a first cohort swollen by earlier customers."""
-    lines = classified_lines(spark, data_dir, settings)
-    return cohorts.cohort_sizes(cohorts.cohort_assignment(lines))
+    return cohorts.cohort_sizes(cohort_assignment(spark, data_dir, settings=settings))
 
 
 def cohort_size_seasonality(
@@ -119,6 +125,15 @@ def seasonal_retention_test(
     return findings.seasonal_test(Analysis.of(spark, data_dir, settings).retention, settings)
 
 
+def segment_cohort(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give each buyer's segment and value together with their cohort and its age."""
+    analysis = Analysis.of(spark, data_dir, settings)
+    members = cohorts.with_age(cohorts.with_cohort(analysis.segments), analysis.snapshot)
+    return members.select("customer_id", "segment", "monetary", "cohort_month", "cohort_age_months")
+
+
 def segment_mix_by_cohort(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:

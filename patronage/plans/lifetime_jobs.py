@@ -24,6 +24,14 @@ def calibration_holdout(
     return purchase_history.calibration_holdout(lines, settings.lifetime)
 
 
+def holdout_actuals(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Total what every buyer really bought in the holdout, whether the model has them or not."""
+    lines, periods = classified_lines(spark, data_dir, settings), settings.lifetime
+    return purchase_history.holdout_actuals(lines, periods.cutoff, periods.holdout_end)
+
+
 def _stored_fit(store: StageStore, fit: models.Fit) -> DataFrame:
     store.write(f"{fit.model}_parameters", models.parameter_table(store.spark, fit.estimates))
     return models.fit_summary(store.spark, [fit]).drop("model", "n_one_time")

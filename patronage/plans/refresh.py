@@ -1,9 +1,9 @@
 """Bringing a folder of stage tables up to date.
 
-Each stored stage records a fingerprint of what it was made from: its input files, the versions of
-the stages before it and the settings that concern it. A run keeps the stages whose fingerprint
-still holds and builds the others, so restarting after a failure and reacting to a change are the
-same thing.
+Each stored stage records a fingerprint of what it was made from: its input files, the builds of
+the stages before it, the settings that concern it and the library's version. A run keeps the stages
+whose fingerprint still holds and builds the others, so restarting after a failure and reacting to a
+change are the same thing.
 """
 
 import hashlib
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from patronage import __version__
 from patronage.errors import log
 from patronage.sources.store import StageStore
 
@@ -31,6 +32,8 @@ class Stage:
     files: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     check: Callable[[DataFrame], object] | None = None
+    # Files that ``build`` puts into the output folder beside the table.
+    documents: Sequence[str] = ()
 
 
 class Refresh:
@@ -53,7 +56,7 @@ class Refresh:
             for name in stage.inputs:
                 running[name].result()
             fingerprint = self._fingerprint(stage)
-            reused = self.store.notes(stage.name).get("fingerprint") == fingerprint
+            reused = self._is_current(stage, fingerprint)
             if not reused:
                 self._build(stage, fingerprint)
             log.info("stage %s %s", stage.name, "reused" if reused else "built")
@@ -82,6 +85,11 @@ class Refresh:
                 needed.update(stage.inputs)
         return [stage for stage in self.stages.values() if stage.name in needed]
 
+    def _is_current(self, stage: Stage, fingerprint: str) -> bool:
+        store = self.store
+        is_whole = all(store.files.exists(store.path(name)) for name in stage.documents)
+        return is_whole and store.notes(stage.name).get("fingerprint") == fingerprint
+
     def _build(self, stage: Stage, fingerprint: str) -> DataFrame:
         return self.store.write(
             stage.name,
@@ -93,7 +101,8 @@ class Refresh:
 
     def _fingerprint(self, stage: Stage) -> str:
         builds = [self.store.notes(name).get("build") for name in stage.inputs]
-        made_from = (stage.depends_on, builds, [self._file_state(path) for path in stage.files])
+        files = [self._file_state(path) for path in stage.files]
+        made_from = (__version__, stage.depends_on, builds, files)
         return hashlib.sha256(repr(made_from).encode()).hexdigest()
 
     def _file_state(self, path: str) -> tuple:

@@ -93,6 +93,13 @@ def rfm_score_grid(
     return reporting.score_grid(Analysis.of(spark, data_dir, settings).segments, settings.scoring)
 
 
+def score_distribution(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show how evenly buyers fall into the scores, and which values each score stands for."""
+    return reporting.score_distribution(Analysis.of(spark, data_dir, settings).segments)
+
+
 def rfm_describe(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Describe the three measures for all buyers and within each segment."""
     scored = Analysis.of(spark, data_dir, settings).segments
@@ -131,6 +138,14 @@ def rfm_diagnostics(
     )["rfm_diagnostics"]
 
 
+def extreme_buyers(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the buyers with the most extreme value and frequency for review."""
+    buyers = Analysis.of(spark, data_dir, settings).buyers
+    return diagnostics.extreme_buyers(buyers, settings.reporting.extreme_buyers)
+
+
 def snapshot_sensitivity(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -30,6 +30,7 @@ from patronage.plans.refresh import Stage
 from patronage.plans.value_jobs import publish_dashboard
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources import schemas
+from patronage.sources.dashboard_file import DOCUMENT
 from patronage.sources.extracts import read_extracts
 from patronage.sources.store import StageStore
 
@@ -191,5 +192,11 @@ def _value_stages(store: StageStore, settings: Settings) -> list[Stage]:
         Stage("revenue_at_risk", ["population"], value.revenue_at_risk),
         Stage("country_groups", ["population"], group, reporting),
         Stage("campaign_returns", ["population"], campaign_returns, targeting),
-        Stage("dashboard", ["customers", "population", "retention"], publish, settings),
+        Stage(
+            "dashboard",
+            ["customers", "population", "retention"],
+            publish,
+            depends_on=settings,
+            documents=[DOCUMENT],
+        ),
     ]

@@ -41,6 +41,11 @@ def value_mismatches(
     return value.value_mismatches(Analysis.of(spark, data_dir, settings).value, settings.targeting)
 
 
+def clv_coverage(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the buyers with a full prediction, an approximate one and none."""
+    return value.coverage_summary(Analysis.of(spark, data_dir, settings).value)
+
+
 def clv_exclusions(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -93,6 +98,16 @@ def top_at_risk_targets(
     return campaigns.top_targets(population, settings.targeting)
 
 
+def country_groups(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give each buyer their country, or the pool of countries with too few buyers."""
+    buyers = Analysis.of(spark, data_dir, settings, country=True).buyers
+    return countries.with_country_group(buyers, settings.reporting).select(
+        "customer_id", "country", "country_group", "order_count", "is_recently_active"
+    )
+
+
 def country_summary(
     spark: SparkSession,
     data_dir: str,

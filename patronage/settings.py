@@ -214,6 +214,7 @@ class Reporting:
     active_days: int = 90
     min_country_buyers: int = 30
     top_countries: int = 15
+    extreme_buyers: int = 10
     significance: float = 0.05
     tie_out_tolerance: Decimal = Decimal("0.01")
     link_tolerance: Decimal = Decimal(1)

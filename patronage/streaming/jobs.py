@@ -121,7 +121,7 @@ def segment_refresh(
         current = scored.selectExpr(*segments.SCORED_COLUMNS)
         return current.join(store.read(_STARTING_SEGMENTS), "customer_id", "left")
 
-    publish = _publisher(store, SEGMENTS, state.ORDER_TOTALS, rescored, history, settings)
+    publish = _publisher(store, SEGMENTS, state.BUYER_TOTALS, rescored, history, settings)
     return _for_new_lines(feed, store, SEGMENTS, publish, settings)
 
 

@@ -154,7 +154,7 @@ _SUMMED = (
     "return_value",
 )
 
-ORDER_TOTALS = CustomerState(
+BUYER_TOTALS = CustomerState(
     "buyer_totals",
     _order_totals,
     {
@@ -191,7 +191,7 @@ def _accounts(batch: Batch) -> DataFrame:
 
 
 _ACCOUNT_MERGE = {
-    **ORDER_TOTALS.merge,
+    **BUYER_TOTALS.merge,
     **ACTIVE_MONTHS.merge,
     "countries": _added_up("old.countries", "countries"),
 }

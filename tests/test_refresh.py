@@ -76,6 +76,13 @@ def test_a_second_run_builds_nothing(copy, awkward):
     assert not built(Refresh(copy, all_stages(copy, inputs_of(awkward))).run())
 
 
+def test_a_lost_document_is_published_again(copy, awkward):
+    document = Path(copy.path("dashboard.json"))
+    document.unlink()
+    assert built(Refresh(copy, all_stages(copy, inputs_of(awkward))).run()) == {"dashboard"}
+    assert document.exists()
+
+
 def test_a_changed_setting_renews_only_what_depends_on_it(copy, awkward):
     settings = replace(DEFAULTS, scoring=replace(DEFAULTS.scoring, bins=4))
     refresh = Refresh(copy, all_stages(copy, inputs_of(awkward), settings))
