@@ -51,8 +51,9 @@ class LedgerRules:
     # Cancellations on these codes count as manual when negative buyers are explained.
     manual_return_codes: tuple[str, ...] = ("M",)
     product_code_pattern: str = "[0-9]{5}[A-Za-z]?"
-    # Hand-keyed entries further apart than this are separate pieces of business.
-    correction_gap_minutes: int = 60
+    # Hand-keyed entries further apart than this are separate pieces of business. Half a day takes
+    # in a correction posted at closing time, but does not link the orders of consecutive days.
+    correction_gap_minutes: int = 720
 
     @property
     def admin_codes(self) -> tuple[str, ...]:

@@ -196,7 +196,7 @@ def return_matching(data_dir):
     return match_greedily(expected(data_dir, "classify_transactions"))
 
 
-def walk_chains(lines: list[dict], gap: timedelta = timedelta(hours=1)):
+def walk_chains(lines: list[dict], gap: timedelta = timedelta(hours=12)):
     """Walk through each account's hand-keyed lines of one amount, in time order."""
     entries = defaultdict(list)
     for row in lines:

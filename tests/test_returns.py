@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from patronage.operators import returns
+from patronage.settings import LedgerRules
 from tests import brute_force
 from tests.shops import classified, line
 from tests.support import assert_same_rows, rows_of
@@ -52,8 +53,8 @@ def keyed(pattern: str, minutes_apart: int, price: int = 100) -> list[tuple]:
         pytest.param(keyed("scscc", 4), [(0, 200, -100)], id="cancelled once too often"),
         pytest.param(keyed("csc", 2), [(0, 100, -100)], id="opens with a cancellation"),
         pytest.param(keyed("scs", 0), [(100, 100, 0)], id="within one minute"),
-        pytest.param(keyed("scs", 60), [(100, 100, 0)], id="exactly the gap apart"),
-        pytest.param(keyed("scs", 61), [], id="too far apart"),
+        pytest.param(keyed("scs", 720), [(100, 100, 0)], id="exactly the gap apart"),
+        pytest.param(keyed("scs", 721), [], id="too far apart"),
         pytest.param(keyed("sscc", 4), [], id="sales and their refunds"),
     ],
 )
@@ -76,6 +77,7 @@ def test_chains_of_a_busy_account_equal_a_walk_through_its_lines(spark):
         for prefix in draw.choices(["", "C"], k=1200)
     ]
     lines = classified(spark, rows)
-    wanted = list(brute_force.walk_chains(rows_of(lines)))
+    wanted = list(brute_force.walk_chains(rows_of(lines), timedelta(hours=1)))
     assert len(wanted) > 20
-    assert_same_rows(returns.correction_chains(lines), wanted)
+    rules = LedgerRules(correction_gap_minutes=60)
+    assert_same_rows(returns.correction_chains(lines, rules), wanted)
