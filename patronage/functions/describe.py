@@ -29,4 +29,5 @@ def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
             maximum="max(value)",
         )
     )
+    # Both sides have one row per group.
     return moments.join(F.broadcast(quartiles), list(by), "left").select(*by, *STATISTICS)

@@ -14,8 +14,10 @@ from patronage.functions.columns import named
 from patronage.session import shared_folder
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-_FREQUENT_SHARE = 0.001
+_SALTED_KEYS = 1000
 _SALTS = 1024
+# Frequent keys are looked for in this share of the rows. That affects balance, not results.
+_PROBED_SHARE = 0.001
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -41,7 +43,8 @@ def small_table(
 def as_report(aggregated: DataFrame) -> DataFrame:
     """Gather an aggregate whose size is set by the calendar or by settings, not by the data.
 
-    Shares, running figures and regroupings over it then need no further shuffle.
+    Shares, running figures and regroupings over it then need no further shuffle. One task merges
+    the partial results, so this is for counts and sums rather than for sketches.
     """
     return aggregated.coalesce(1)
 
@@ -62,15 +65,16 @@ def lookup_join(
 ) -> DataFrame:
     """Join on a key of which one value may be on most rows, such as a country.
 
-    The lookup is computed and measured, and broadcast if it is small. Otherwise the frequent keys,
-    of which there can be only so many, are salted with the number of the row's input partition,
-    which also spreads rows that are equal in every column.
+    The lookup is computed and measured, and broadcast if it is small. Otherwise the most frequent
+    keys are salted with the number of the row's input partition, which also spreads rows that are
+    equal in every column.
     """
     lookup = materialize(lookup)
     if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
     key = F.xxhash64(*on)
-    (frequent,) = rows.select(key.alias("key")).freqItems(["key"], _FREQUENT_SHARE).first()
+    probed = rows.sample(_PROBED_SHARE, seed=0).groupBy(key.alias("key")).count()
+    frequent = [row.key for row in probed.orderBy(F.desc("count")).take(_SALTED_KEYS)]
     salts = F.when(key.isin(frequent), _SALTS).otherwise(1)
     salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), salts))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -16,6 +16,7 @@ from patronage.functions.quantiles import Number, sql_number
 
 _RANGES_PER_PARTITION = 4
 _MAX_RANGES = 16384
+_SAMPLED_ROWS_PER_RANGE = 100
 
 
 def with_standings(
@@ -81,12 +82,17 @@ def _below_and_tied(column: str, weight: str, partition: str) -> tuple[str, str]
 
 
 def _cut_points(frame: DataFrame, columns: Sequence[str]) -> list[list[Number]]:
-    """Values that cut each column into ranges of similar size. They affect balance, not ranks."""
+    """Values that cut each column into ranges of similar size.
+
+    They affect the balance of tasks and never a rank, so a sample of bounded size is enough.
+    """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = min(_RANGES_PER_PARTITION * partitions, _MAX_RANGES)
+    wanted = _SAMPLED_ROWS_PER_RANGE * n
+    sample = frame.sample(wanted / max(frame.count(), wanted), seed=0)
     shares = ", ".join(sql_number(i / n) for i in range(1, n))
     sketches = [f"percentile_approx({column}, array({shares}), {4 * n})" for column in columns]
-    return [sorted(set(cuts or [0])) for cuts in frame.selectExpr(*sketches).collect()[0]]
+    return [sorted(set(cuts or [0])) for cuts in sample.selectExpr(*sketches).collect()[0]]
 
 
 def _range_number(column: str, cuts: Sequence[Number]) -> Column:

@@ -185,7 +185,7 @@ def levene(observations: DataFrame) -> DataFrame:
     )
     # Doubled distances need no division, so equal distances stay equal; F ignores the scale.
     samples = (
-        observations.join(F.broadcast(middles), keys)
+        observations.join(F.broadcast(middles), keys)  # one row per metric and sample
         .withColumn("distance", F.expr("double(abs((value - low) + (value - high)))"))
         .groupBy(*keys)
         .agg(

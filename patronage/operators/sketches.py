@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import ALL, MONEY, date_literal, month_of, named, percent
-from patronage.functions.frames import as_report
 from patronage.functions.quantiles import even_shares, sql_number
 from patronage.operators.reporting import measures_by_segment
 from patronage.operators.segments import SCORED_COLUMNS, Edges, assign_segments
@@ -88,8 +87,7 @@ def approx_distinct_profile(lines: DataFrame) -> DataFrame:
         )
     )
     return (
-        as_report(cells)
-        .withColumn("invoice_month", F.date_format("month", "yyyy-MM"))
+        cells.withColumn("invoice_month", F.date_format("month", "yyyy-MM"))
         .cube("invoice_month", "transaction_type")
         .agg(
             *named(
@@ -118,8 +116,7 @@ def approx_active_buyers(
     )
     day_before_next = F.expr("date_sub(lead(sale_day) OVER (ORDER BY sale_day), 1)")
     calendar = (
-        as_report(daily)
-        .withColumn("until", F.coalesce(day_before_next, date_literal(last_day)))
+        daily.withColumn("until", F.coalesce(day_before_next, date_literal(last_day)))
         .selectExpr("*", "explode(sequence(sale_day, until)) AS day")
         .selectExpr(
             "day",

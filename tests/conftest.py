@@ -15,6 +15,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A join without a key fails the test that runs it.
             "spark.sql.crossJoin.enabled": "false",
