@@ -44,22 +44,26 @@ def tested_correlation(pairs: DataFrame, row_id: str | None) -> DataFrame:
     return spearman(pairs, row_id).withColumn("rho", F.expr("IF(n > 2, rho, NULL)"))
 
 
-def rank_sums(observations: DataFrame, baseline: str | None = None) -> DataFrame:
+def rank_sums(
+    observations: DataFrame, baseline: str | None = None, few_rows: bool = False
+) -> DataFrame:
     """All that the rank tests need to know about each metric and sample, from one ranking.
 
     Sums for comparing each sample with the ``baseline`` sample alone come from the same pass, so
-    the baseline, usually the largest sample, is not ranked again for every partner.
+    the baseline, usually the largest sample, is not ranked again for every partner. ``few_rows``
+    says that the observations are few by construction and need no distributed ranking.
     """
-    cells = materialize(
+    cells = (
         observations.groupBy("metric", "sample", "value")
         .agg(*named(w="count(*)"))
         .withColumn("is_baseline", F.col("sample").eqNullSafe(baseline))
     )
+    cells, row_id = (cells, None) if few_rows else (materialize(cells), "sample")
     weights = {"all": "w", "base": "IF(is_baseline, w, 0)"}
     rank = centred_rank("value_all")
     shared = "double(value_base.tied)"
     return materialize(
-        with_standings(cells, ["value"], "metric", weights, row_id="sample")
+        with_standings(cells, ["value"], "metric", weights, row_id)
         .groupBy("metric", "sample", "is_baseline")
         .agg(
             *named(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions import significance
 from patronage.functions.columns import date_literal, money_sum, named, percent
-from patronage.functions.frames import as_report, materialize, stacked, with_every
+from patronage.functions.frames import as_report, stacked, with_every
 from patronage.functions.quantiles import edges_below, even_shares, exact_quantiles, merged_interior
 from patronage.operators import lifetime_value, models, purchase_history
 from patronage.session import run_together
@@ -107,30 +107,19 @@ def frequency_value_independence(customers: DataFrame) -> DataFrame:
 
 
 def split_sensitivity(lines: DataFrame, periods: Lifetime = DEFAULTS.lifetime) -> DataFrame:
-    """One row per trial cutoff: both models fitted on it alone and judged on the horizon after it.
-
-    The ledger is scanned once; all cutoffs then work from its invoice totals at the same time.
-    """
-    cutoffs = [replace(periods.cutoff, day=day) for day in sorted(periods.trial_cutoffs)]
-    invoices = materialize(
-        purchase_history.purchases(lines, _after(cutoffs[-1], periods.horizon_days))
-        .groupBy("customer_id", "invoice", "invoice_ts")
-        .agg(*named(line_value="sum(line_value)"))
-    ).withColumn("transaction_type", F.lit("sale"))
-    trials = (partial(_backtest_at, invoices, cutoff, periods.horizon_days) for cutoff in cutoffs)
+    """A row per trial cutoff: both models fitted on it alone and judged on the horizon after it."""
+    cutoffs = [replace(periods.cutoff, day=day) for day in periods.trial_cutoffs]
+    trials = (partial(_backtest_at, lines, cutoff, periods.horizon_days) for cutoff in cutoffs)
     return stacked(run_together(lines.sparkSession, *trials))
 
 
-def _after(cutoff: Cutoff, days: int) -> Cutoff:
-    return replace(cutoff, day=cutoff.day + timedelta(days))
-
-
-def _backtest_at(sales: DataFrame, cutoff: Cutoff, horizon_days: int) -> DataFrame:
-    calibration = purchase_history.calibration(sales, cutoff)
+def _backtest_at(lines: DataFrame, cutoff: Cutoff, horizon_days: int) -> DataFrame:
+    end = replace(cutoff, day=cutoff.day + timedelta(horizon_days))
+    calibration = purchase_history.calibration(lines, cutoff)
     fit = models.fit_models(calibration)
     validation = validation_table(
         lifetime_value.score(calibration, fit.parameters, horizon_days),
-        purchase_history.holdout_actuals(sales, cutoff, _after(cutoff, horizon_days)),
+        purchase_history.holdout_actuals(lines, cutoff, end),
     )
     return validation.agg(
         *named(

@@ -102,7 +102,7 @@ def seasonal_test(retention: DataFrame, settings: Settings = DEFAULTS) -> DataFr
             mean_other="avg(value) FILTER (WHERE sample = 'other')",
         )
     )
-    test = significance.mann_whitney(significance.rank_sums(cohorts, baseline="holiday"))
+    test = significance.mann_whitney(significance.rank_sums(cohorts, "holiday", few_rows=True))
     return _with_verdict(
         side_by_side(groups, test.selectExpr("statistic AS u_stat", "p_value")), settings
     )

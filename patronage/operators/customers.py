@@ -5,6 +5,8 @@ No step gathers a customer's lines or invoices: each part first reduces lines by
 Spark then adds those rows up in partial aggregates.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +36,17 @@ _NUMBERS = (
 CUSTOMER_COLUMNS = ("customer_id", "country", *_DATES, *_NUMBERS)
 
 
-def customer_table(lines: DataFrame) -> DataFrame:
+def customer_table(lines: DataFrame, columns: Collection[str] = CUSTOMER_COLUMNS) -> DataFrame:
     """Country, purchase dates, orders, units, revenue and active months of each customer.
 
     A customer needs a sale, cancellation or free item to appear.
     """
-    table = with_active_months(with_country(customer_totals(lines), lines), lines)
-    return table.selectExpr(*CUSTOMER_COLUMNS)
+    table = with_net_revenue(order_totals(orders(lines)))
+    if "country" in columns:
+        table = table.join(_countries(lines), "customer_id", "left")
+    if "active_months" in columns:
+        table = table.join(_active_months(lines), "customer_id", "left").fillna(0, "active_months")
+    return table.selectExpr(*(name for name in CUSTOMER_COLUMNS if name in columns))
 
 
 def orders(lines: DataFrame) -> DataFrame:
@@ -89,38 +95,24 @@ def with_net_revenue(totals: DataFrame) -> DataFrame:
     )
 
 
-def customer_totals(lines: DataFrame) -> DataFrame:
-    """The customer table without country and active months."""
-    return with_net_revenue(order_totals(orders(lines)))
-
-
-def country_lines(lines: DataFrame) -> DataFrame:
-    """How many of each customer's lines, of any type, name each country."""
+def _countries(lines: DataFrame) -> DataFrame:
+    """The country that most of a customer's lines of any type name; ties go to the smallest."""
     return (
         lines.where(f"{IS_IDENTIFIED} AND country IS NOT NULL")
         .groupBy("customer_id", "country")
         .agg(*named(lines="count(*)"))
-    )
-
-
-def with_country(customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the country that most of the customer's lines name; ties go to the smallest."""
-    homes = (
-        country_lines(lines)
         .groupBy("customer_id")
         .agg(*named(country="min(struct(-lines, country)).country"))
     )
-    return customers.join(homes, "customer_id", "left")
 
 
-def with_active_months(customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the number of calendar months with a sale."""
-    months = (
+def _active_months(lines: DataFrame) -> DataFrame:
+    """The number of calendar months in which a customer had a sale."""
+    return (
         lines.where(IS_PURCHASE)
         .groupBy("customer_id")
         .agg(*named(active_months="count(DISTINCT trunc(date(invoice_ts), 'month'))"))
     )
-    return customers.join(months, "customer_id", "left").fillna({"active_months": 0})
 
 
 def with_change_kind(current: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from patronage.functions.columns import (
 )
 from patronage.functions.frames import as_report, full_grid, materialize, small_table, stacked
 from patronage.functions.quantiles import even_shares, exact_quantiles
-from patronage.operators.customers import customer_totals, orders
-from patronage.operators.rfm import MEASURES, measure_buyers, snapshot_after
+from patronage.operators.customers import customer_table, orders
+from patronage.operators.rfm import MEASURED_FROM, MEASURES, measure_buyers, snapshot_after
 from patronage.operators.segments import SCORED_COLUMNS, Edges, assign_segments
 from patronage.operators.transactions import IS_IDENTIFIED, IS_MERCHANDISE, IS_SALE
 from patronage.settings import DEFAULTS, Cutoff, Scoring
@@ -30,7 +30,7 @@ def segments_as_of(
 ) -> DataFrame:
     """The scored buyers on the day after a cutoff. Nothing later counts, not even for the edges."""
     known = lines.where(F.col("invoice_ts") <= time_literal(cutoff.instant))
-    buyers = measure_buyers(customer_totals(known), snapshot_after(cutoff.day))
+    buyers = measure_buyers(customer_table(known, MEASURED_FROM), snapshot_after(cutoff.day))
     measures = materialize(buyers.select("customer_id", *MEASURES))
     return assign_segments(measures, scoring).selectExpr(*SCORED_COLUMNS)
 

@@ -17,6 +17,17 @@ RFM_COLUMNS = (
     "snapshot_date",
     *MEASURES,
 )
+EXCLUDED_COLUMNS = (
+    "customer_id",
+    "country",
+    "order_count",
+    "cancellation_order_count",
+    "item_count",
+    "return_value",
+    "net_revenue",
+)
+# The columns of the customer table from which the measures follow.
+MEASURED_FROM = ("customer_id", "last_purchase_date", "sale_order_count", "net_revenue")
 IS_BUYER = "sale_order_count > 0"
 
 
@@ -50,13 +61,5 @@ def measure_buyers(customers: DataFrame, snapshot: date | None) -> DataFrame:
 
 def excluded_customers(customers: DataFrame) -> DataFrame:
     """The customers who cannot be scored because they only returned goods or were given some."""
-    return customers.where(f"NOT {IS_BUYER}").select(
-        "customer_id",
-        "country",
-        "order_count",
-        "cancellation_order_count",
-        "item_count",
-        "return_value",
-        "net_revenue",
-        F.lit("no_sale_orders_cancellation_only").alias("exclusion_reason"),
-    )
+    reason = F.lit("no_sale_orders_cancellation_only").alias("exclusion_reason")
+    return customers.where(f"NOT {IS_BUYER}").select(*EXCLUDED_COLUMNS, reason)

@@ -1,7 +1,7 @@
 """The chain of tables from a ledger to customer value, built on demand and at most once."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial, wraps
 
@@ -46,30 +46,33 @@ class Analysis:
     """Intermediate tables of one ledger, for jobs and notebooks that ask several things of them.
 
     Ledger lines are only scanned; per-customer tables that several steps read are checkpointed.
-    Customers carry their ``country`` and ``active_months`` only on request, as each takes a scan.
+    Of the customer table, only what scoring needs and the further ``columns`` are computed.
     """
 
     def __init__(
         self,
         ledger: DataFrame,
         settings: Settings = DEFAULTS,
-        *,
-        country: bool = False,
-        active_months: bool = False,
+        columns: Collection[str] = customers.CUSTOMER_COLUMNS,
     ):
+        if unknown := set(columns) - set(customers.CUSTOMER_COLUMNS):
+            raise ValueError(f"the customer table has no columns {sorted(unknown)}")
         self.ledger = ledger
         self.settings = settings
-        self._country = country
-        self._active_months = active_months
+        self._columns = {*rfm.MEASURED_FROM, *columns}
         self._built = {}
         self._locks = {}
 
     @classmethod
     def of(
-        cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, **columns: bool
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        settings: Settings = DEFAULTS,
+        columns: Collection[str] = (),
     ) -> "Analysis":
-        """The analysis of a data folder's ledger."""
-        return cls(read_ledger(spark, data_dir), settings, **columns)
+        """The analysis of a data folder's ledger, for a job that knows which columns it needs."""
+        return cls(read_ledger(spark, data_dir), settings, columns)
 
     def together(self, *names: str) -> list:
         """Several of the properties below, computed at the same time."""
@@ -94,13 +97,8 @@ class Analysis:
 
     @_once
     def customers(self) -> DataFrame:
-        """The customer table, with the optional columns that were asked for."""
-        table = customers.customer_totals(self.lines)
-        if self._country:
-            table = customers.with_country(table, self.lines)
-        if self._active_months:
-            table = customers.with_active_months(table, self.lines)
-        return materialize(table)
+        """The chosen columns of the customer table."""
+        return materialize(customers.customer_table(self.lines, self._columns))
 
     @_once
     def buyers(self) -> DataFrame:

@@ -129,7 +129,7 @@ def segment_cohort(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each buyer's segment and value together with their cohort and its age."""
-    analysis = Analysis.of(spark, data_dir, settings)
+    analysis = Analysis.of(spark, data_dir, settings, ["first_purchase_date"])
     members = cohorts.with_age(cohorts.with_cohort(analysis.segments), analysis.snapshot)
     return members.select("customer_id", "segment", "monetary", "cohort_month", "cohort_age_months")
 
@@ -138,7 +138,7 @@ def segment_mix_by_cohort(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show how each cohort is spread over today's segments."""
-    analysis = Analysis.of(spark, data_dir, settings)
+    analysis = Analysis.of(spark, data_dir, settings, ["first_purchase_date"])
     return cohorts.segment_mix(cohorts.with_cohort(analysis.segments), analysis.snapshot)
 
 
@@ -146,7 +146,7 @@ def cohort_profile(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each cohort's age, mean value and shares of Champions and Hibernating buyers."""
-    analysis = Analysis.of(spark, data_dir, settings)
+    analysis = Analysis.of(spark, data_dir, settings, ["first_purchase_date"])
     members = cohorts.with_cohort(analysis.segments)
     return cohorts.cohort_profile(members, analysis.snapshot, settings.scoring)
 
@@ -159,9 +159,9 @@ def cohort_age_confound(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Test whether old cohorts look better only by age; store their profile and segment mix."""
-    analysis, store = Analysis.of(spark, data_dir, settings), StageStore(spark, output_dir)
+    analysis = Analysis.of(spark, data_dir, settings, ["first_purchase_date"])
     members, snapshot = cohorts.with_cohort(analysis.segments), analysis.snapshot
-    profile = store.write_all(
+    profile = StageStore(spark, output_dir).write_all(
         cohort_profile=lambda: cohorts.cohort_profile(members, snapshot, settings.scoring),
         segment_mix_by_cohort=lambda: cohorts.segment_mix(members, snapshot),
     )["cohort_profile"]

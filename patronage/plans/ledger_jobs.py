@@ -9,6 +9,7 @@ from patronage.functions.columns import month_of
 from patronage.functions.frames import materialize
 from patronage.operators import customers, ingest, profiling, returns, transactions
 from patronage.plans.analysis import classified_lines
+from patronage.session import run_together
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.extracts import read_extracts
 from patronage.sources.store import StageStore
@@ -116,7 +117,8 @@ def _store_lines(store: StageStore, lines: DataFrame) -> DataFrame:
     """Store classified lines by invoice month, provided that all arrive and have a type."""
 
     def check(written: DataFrame) -> None:
-        typed, expected = written.where("transaction_type IS NOT NULL").count(), lines.count()
+        with_type = written.where("transaction_type IS NOT NULL")
+        typed, expected = run_together(store.spark, with_type.count, lines.count)
         if typed != expected:
             raise CheckFailed(f"{typed} of {expected} lines were stored with a type")
 
@@ -133,10 +135,13 @@ def classify_transactions(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Give every line its transaction type and value, and store the lines with a summary."""
-    store = StageStore(spark, output_dir)
-    lines = _store_lines(store, classified_lines(spark, data_dir, settings))
-    store.write("transaction_type_summary", transactions.type_summary(lines))
-    return lines
+    store, lines = StageStore(spark, output_dir), classified_lines(spark, data_dir, settings)
+    stored, _ = run_together(
+        spark,
+        lambda: _store_lines(store, lines),
+        lambda: store.write("transaction_type_summary", transactions.type_summary(lines)),
+    )
+    return stored
 
 
 def transaction_type_summary(

@@ -152,7 +152,8 @@ def frequency_value_independence(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check the spend model's assumption that order value does not depend on order count."""
-    return backtest.frequency_value_independence(Analysis.of(spark, data_dir, settings).customers)
+    customers = Analysis.of(spark, data_dir, settings, ["average_order_value"]).customers
+    return backtest.frequency_value_independence(customers)
 
 
 def clv_split_sensitivity(

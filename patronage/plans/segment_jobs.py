@@ -32,7 +32,8 @@ def rfm_table(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store each buyer's recency, frequency and monetary value, and who could not be measured."""
-    analysis = Analysis.of(spark, data_dir, settings, country=True)
+    columns = ["first_purchase_date", *rfm.EXCLUDED_COLUMNS]
+    analysis = Analysis.of(spark, data_dir, settings, columns)
     store, buyers = StageStore(spark, output_dir), analysis.buyers.selectExpr(*rfm.RFM_COLUMNS)
 
     def check(written: DataFrame) -> None:
@@ -49,7 +50,7 @@ def rfm_table(
 def rfm_excluded(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List the customers who cannot be scored because they have no sale."""
     lines = classified_lines(spark, data_dir, settings)
-    return rfm.excluded_customers(customers.with_country(customers.customer_totals(lines), lines))
+    return rfm.excluded_customers(customers.customer_table(lines, rfm.EXCLUDED_COLUMNS))
 
 
 def rfm_segments(
@@ -108,7 +109,7 @@ def rfm_describe(spark: SparkSession, data_dir: str, *, settings: Settings = DEF
 
 def kpi_overview(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Give buyers, revenue, orders, average order value and the recently active share."""
-    analysis = Analysis.of(spark, data_dir, settings)
+    analysis = Analysis.of(spark, data_dir, settings, ["order_count"])
     return reporting.kpi_overview(*analysis.together("customers", "buyers"), settings.reporting)
 
 
@@ -129,7 +130,7 @@ def rfm_diagnostics(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Examine the measures before scoring, and store the snapshot and returns checks as well."""
-    analysis = Analysis.of(spark, data_dir, settings)
+    analysis = Analysis.of(spark, data_dir, settings, ["return_value", "cancellation_order_count"])
     buyers, lines, last_day = analysis.buyers, analysis.lines, analysis.last_day
     return StageStore(spark, output_dir).write_all(
         rfm_diagnostics=lambda: diagnostics.measure_diagnostics(buyers, lines, settings.ledger),
@@ -142,7 +143,7 @@ def extreme_buyers(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the buyers with the most extreme value and frequency for review."""
-    buyers = Analysis.of(spark, data_dir, settings).buyers
+    buyers = Analysis.of(spark, data_dir, settings, ["gross_revenue", "return_value"]).buyers
     return diagnostics.extreme_buyers(buyers, settings.reporting.extreme_buyers)
 
 
@@ -158,7 +159,8 @@ def returns_comparison(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare buyers who have returned something with those who have not."""
-    return diagnostics.returns_comparison(Analysis.of(spark, data_dir, settings).buyers)
+    buyers = Analysis.of(spark, data_dir, settings, ["cancellation_order_count"]).buyers
+    return diagnostics.returns_comparison(buyers)
 
 
 def segment_validation(
@@ -169,7 +171,7 @@ def segment_validation(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Test whether segments differ in behaviour, and store the pairwise tests beside it."""
-    scored = Analysis.of(spark, data_dir, settings, active_months=True).segments
+    scored = Analysis.of(spark, data_dir, settings, ["active_months"]).segments
     sums, spread = run_together(
         spark,
         partial(diagnostics.segment_rank_sums, scored),
@@ -183,12 +185,13 @@ def segment_validation(
 
 def dunn_posthoc(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the pairs of segments that a behaviour metric cannot tell apart."""
-    scored = Analysis.of(spark, data_dir, settings, active_months=True).segments
+    scored = Analysis.of(spark, data_dir, settings, ["active_months"]).segments
     return diagnostics.segment_pairs(diagnostics.segment_rank_sums(scored), settings.reporting)
 
 
 def _variants(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return stability.variant_segments(Analysis.of(spark, data_dir, settings).buyers, settings)
+    buyers = Analysis.of(spark, data_dir, settings, ["gross_revenue"]).buyers
+    return stability.variant_segments(buyers, settings)
 
 
 def variant_segments(
@@ -249,10 +252,11 @@ def value_rank_shift(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank buyers by naive and by clean value, which exposes top customers who cancelled."""
-    analysis = Analysis.of(spark, data_dir, settings)
+    lines = classified_lines(spark, data_dir, settings)
+    # Recency plays no part in the ranks, so no snapshot date is needed.
     both = naive.beside_naive(
-        rfm.measure_buyers(customers.customer_totals(analysis.lines), snapshot=None),
-        naive.naive_measures(analysis.ledger, snapshot=None),
+        rfm.measure_buyers(customers.customer_table(lines, rfm.MEASURED_FROM), snapshot=None),
+        naive.naive_measures(lines, snapshot=None),
     )
     values = both.select("customer_id", "monetary", "naive_monetary")
     return naive.value_rank_shift(materialize(values))

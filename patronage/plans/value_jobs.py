@@ -50,7 +50,8 @@ def clv_exclusions(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Account for every buyer whom the lifetime-value model leaves out."""
-    buyers, calibration = Analysis.of(spark, data_dir, settings).together("buyers", "calibration")
+    analysis = Analysis.of(spark, data_dir, settings, ["first_purchase_date"])
+    buyers, calibration = analysis.together("buyers", "calibration")
     return value.model_exclusions(
         value.with_model_status(cohorts.with_cohort(buyers), calibration, settings.lifetime.cutoff)
     )
@@ -102,7 +103,7 @@ def country_groups(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each buyer their country, or the pool of countries with too few buyers."""
-    buyers = Analysis.of(spark, data_dir, settings, country=True).buyers
+    buyers = Analysis.of(spark, data_dir, settings, ["country", "order_count"]).buyers
     return countries.with_country_group(buyers, settings.reporting).select(
         "customer_id", "country", "country_group", "order_count", "is_recently_active"
     )
@@ -116,7 +117,7 @@ def country_summary(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Compare countries, pooling the small ones, and store each buyer's country group."""
-    buyers = Analysis.of(spark, data_dir, settings, country=True).value
+    buyers = Analysis.of(spark, data_dir, settings, ["country", "order_count"]).value
     grouped = countries.with_country_group(
         buyers.selectExpr(*value.VALUE_COLUMNS, "country", "order_count"), settings.reporting
     )
@@ -127,7 +128,7 @@ def country_tests(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Test whether recency and spend differ between the larger countries."""
-    buyers = Analysis.of(spark, data_dir, settings, country=True).buyers
+    buyers = Analysis.of(spark, data_dir, settings, ["country"]).buyers
     return countries.country_tests(buyers, settings.reporting)
 
 
@@ -153,6 +154,6 @@ def dashboard_export(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish all that the dashboard shows as one JSON document."""
-    analysis = Analysis.of(spark, data_dir, settings, country=True)
+    analysis = Analysis.of(spark, data_dir, settings, ["country", "order_count"])
     tables = analysis.together("customers", "population", "retention")
     return publish_dashboard(StageStore(spark, output_dir), *tables, settings)
