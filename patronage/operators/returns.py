@@ -1,13 +1,12 @@
-"""Which sale a cancellation reverses, and which reversals are only bookkeeping."""
+"""Which sale each cancellation reverses. The ledger does not say, so it is inferred."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.columns import MONEY, epoch_seconds, money_sum, named
+from patronage.functions.columns import MONEY, named
 from patronage.functions.frames import lookup_join
 from patronage.functions.sequences import with_running_total
 from patronage.operators.transactions import IS_CANCELLATION, IS_IDENTIFIED, IS_MERCHANDISE, IS_SALE
-from patronage.settings import DEFAULTS, LedgerRules
 
 # A cancellation can only reverse a sale that agrees with it in these.
 _MATCH_KEY = ["customer_id", "stock_code", "units"]
@@ -98,86 +97,15 @@ def _pair_by_level(levels: DataFrame) -> DataFrame:
     """
     previous_sale = F.lag(F.expr("IF(cancels, NULL, struct(invoice, invoice_ts, price))"))
     in_block = Window.partitionBy(*_MATCH_KEY, "level", "block").orderBy(_EVENT_ORDER)
+    # Paired cancellations stay apart by block, while the open lines of a level all meet.
+    still_open = Window.partitionBy(*_MATCH_KEY, "level", "paired_in").orderBy(_EVENT_ORDER)
     return (
         levels.withColumns(
             {"sale": previous_sale.over(in_block), "taken": F.lead("cancels").over(in_block)}
         )
         .where("cancels OR taken IS NULL")
-        .withColumn("block", F.expr("IF(sale IS NULL, NULL, block)"))
-        .withColumn("sale", F.coalesce("sale", previous_sale.over(in_block)))
+        .withColumn("paired_in", F.expr("IF(sale IS NULL, NULL, block)"))
+        .withColumn("sale", F.coalesce("sale", previous_sale.over(still_open)))
         .where("cancels")
         .select(*_LINE_COLUMNS, "sale")
     )
-
-
-def correction_chains(lines: DataFrame, rules: LedgerRules = DEFAULTS.ledger) -> DataFrame:
-    """Runs in which one amount is keyed by hand, reversed and keyed again on one account.
-
-    A chain is a customer's hand-keyed lines of one absolute amount, each within the allowed gap of
-    the one before, that change direction at least twice; one sale and its refund are ordinary
-    trade. At most one sale of a chain was meant to stand, and none if it was cancelled as often as
-    it was entered. ``overstated_sales`` and all of ``return_value`` are what the books hold beyond
-    that, and a ``net_distortion`` other than 0 is an error left in the customer's monetary value.
-    """
-    gap = f"INTERVAL {int(rules.correction_gap_minutes)} MINUTES"
-    # Lines with the same time are ordered by invoice number, a series that both kinds share.
-    entry = "struct(invoice_ts, try_cast(regexp_extract(invoice, '[0-9]+', 0) AS bigint), invoice)"
-    entries = (
-        lines.where(F.col("stock_code").isin(*rules.hand_keyed_codes))
-        .where(f"{IS_IDENTIFIED} AND {IS_MERCHANDISE} AND line_value <> 0")
-        .select(
-            "customer_id",
-            *named(
-                amount="abs(line_value)",
-                slot=F.floor(epoch_seconds("invoice_ts") / (60 * rules.correction_gap_minutes)),
-                sale_lines=f"int({IS_SALE})",
-                cancellation_lines=f"int({IS_CANCELLATION})",
-                gross_value=f"IF({IS_SALE}, line_value, 0)",
-                return_value=f"IF({IS_CANCELLATION}, -line_value, 0)",
-                first_sale=f"IF({IS_SALE}, {entry}, NULL)",
-                last_sale="first_sale",
-                first_cancellation=f"IF({IS_CANCELLATION}, {entry}, NULL)",
-                last_cancellation="first_cancellation",
-            ),
-        )
-    )
-    merged = named(
-        sale_lines="sum(sale_lines)",
-        cancellation_lines="sum(cancellation_lines)",
-        gross_value=money_sum("gross_value"),
-        return_value=money_sum("return_value"),
-        first_sale="min(first_sale)",
-        last_sale="max(last_sale)",
-        first_cancellation="min(first_cancellation)",
-        last_cancellation="max(last_cancellation)",
-        opening="least(min(first_sale), min(first_cancellation))",
-        closing="greatest(max(last_sale), max(last_cancellation))",
-    )
-    # Lines in one slot of the gap's length always belong together. Merging them first means that
-    # the windows see a row per slot, however busy an account is.
-    in_time = "OVER (PARTITION BY customer_id, amount ORDER BY slot)"
-    chains = (
-        entries.groupBy("customer_id", "amount", "slot")
-        .agg(*merged)
-        .selectExpr("*", f"opening.invoice_ts - lag(closing.invoice_ts) {in_time} AS pause")
-        .selectExpr("*", f"count_if(pause > {gap}) {in_time} AS chain")
-        .groupBy("customer_id", "amount", "chain")
-        .agg(*merged)
-        .where("first_sale < last_cancellation AND first_cancellation < last_sale")
-    )
-    return chains.selectExpr(
-        "customer_id",
-        "amount",
-        "opening.invoice_ts AS started_ts",
-        "closing.invoice_ts AS ended_ts",
-        "opening.invoice AS first_invoice",
-        "closing.invoice AS last_invoice",
-        "sale_lines",
-        "cancellation_lines",
-        "gross_value",
-        "return_value",
-        "gross_value - return_value AS net_value",
-        "IF(sale_lines > cancellation_lines, amount, 0) AS intended_value",
-        "gross_value - intended_value AS overstated_sales",
-        "net_value - intended_value AS net_distortion",
-    )

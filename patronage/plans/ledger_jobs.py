@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.errors import CheckFailed, report
 from patronage.functions.columns import month_of
 from patronage.functions.frames import materialize
-from patronage.operators import customers, ingest, profiling, returns, transactions
+from patronage.operators import corrections, customers, ingest, profiling, returns, transactions
 from patronage.plans.analysis import classified_lines
 from patronage.session import run_together
 from patronage.settings import DEFAULTS, Settings
@@ -217,4 +217,5 @@ def correction_chains(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find hand-keyed entries that were reversed and keyed again, and the value they distort."""
-    return returns.correction_chains(classified_lines(spark, data_dir, settings), settings.ledger)
+    lines = classified_lines(spark, data_dir, settings)
+    return corrections.correction_chains(lines, settings.ledger)

@@ -139,7 +139,8 @@ def resume_refresh(
     stages = _ledger_stages(store, data_dir, settings)
     dying = [_stopping_halfway(stage) if stage.name == "activity" else stage for stage in stages]
     with suppress(_Stopped):
-        Refresh(store, dying).run(tables[: tables.index("activity") + 1])
+        for table in tables:
+            Refresh(store, dying).run([table])
 
     reused = Refresh(StageStore(spark, store.root), stages).run(tables)
     return stacked(
@@ -191,8 +192,8 @@ def headline_figures(
 ) -> DataFrame:
     """Recompute the eight figures that reports quote."""
     analysis = Analysis.of(spark, data_dir, settings)
-    tables = analysis.together("ledger", "customers", "population")
-    return audit.headline_figures(*tables, settings.scoring)
+    population = analysis.population
+    return audit.headline_figures(analysis.ledger, analysis.customers, population, settings.scoring)
 
 
 def headline_drift(

@@ -44,6 +44,8 @@ def replay(
     The job is stopped after each delivery and restarted from its saved progress for the next.
     Rows are dealt out by their place in their file, so deliveries are of even size and not in time
     order. Running a replay again sends only the deliveries that have not arrived yet.
+
+    This copies the table. One that already lies in many files can be given to ``read_inbox``.
     """
     spark = recorded.sparkSession
     files, inbox, outbox = Files(spark, folder), f"{folder}/inbox", f"{folder}/{uuid.uuid4().hex}"

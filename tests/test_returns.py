@@ -3,7 +3,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from patronage.operators import returns
+from patronage.operators import corrections, returns
 from patronage.settings import LedgerRules
 from tests import brute_force
 from tests.shops import classified, line
@@ -59,7 +59,7 @@ def keyed(pattern: str, minutes_apart: int, price: int = 100) -> list[tuple]:
     ],
 )
 def test_what_makes_a_chain(spark, rows, chains):
-    found = returns.correction_chains(classified(spark, rows))
+    found = corrections.correction_chains(classified(spark, rows))
     assert found.select("intended_value", "overstated_sales", "net_distortion").collect() == chains
 
 
@@ -80,4 +80,4 @@ def test_chains_of_a_busy_account_equal_a_walk_through_its_lines(spark):
     wanted = list(brute_force.walk_chains(rows_of(lines), timedelta(hours=1)))
     assert len(wanted) > 20
     rules = LedgerRules(correction_gap_minutes=60)
-    assert_same_rows(returns.correction_chains(lines, rules), wanted)
+    assert_same_rows(corrections.correction_chains(lines, rules), wanted)

@@ -10,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 from patronage import CheckFailed, SchemaError
 from patronage.functions.frames import small_table
 from patronage.operators.customers import customer_table
+from patronage.plans.catalogue import JOBS
 from patronage.settings import DEFAULTS
 from patronage.sources.schemas import FEED
 from patronage.sources.store import StageStore
 from patronage.streaming import feed, jobs, merge
 from patronage.streaming.journal import Journal
 from tests.shops import classified, delivery, ledger_of, line, write_table
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, expected
 
 HISTORY = [
     line("1", "2011-01-10 10:00", 1),
@@ -116,6 +117,14 @@ def test_an_interrupted_replay_continues_where_it_stopped(spark, store, crash_on
     assert store.read(jobs.FEED_QUALITY).first()[1:4] == (200, 200, 0)
 
 
+@pytest.mark.parametrize(
+    "job", ["stream_customer_table", "stream_daily_revenue", "merge_feed_into_ledger"]
+)
+def test_folding_stored_batches_changes_no_result(spark, awkward, monkeypatch, job):
+    monkeypatch.setattr("patronage.sources.store._FOLD_EVERY", 2)
+    assert_same_rows(JOBS[job](spark, awkward), expected(awkward, job))
+
+
 def batch_of(spark, *rows):
     return small_table(spark, [delivery(int(row[0]), "2011-06-01", row) for row in rows], FEED)
 
