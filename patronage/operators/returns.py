@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from patronage.functions.columns import MONEY, named
 from patronage.functions.frames import lookup_join
 from patronage.functions.sequences import with_running_total
-from patronage.operators.transactions import IS_CANCELLATION, IS_IDENTIFIED, IS_MERCHANDISE, IS_SALE
+from patronage.operators.transactions import IS_CANCELLATION, IS_IDENTIFIED, IS_MERCHANDISE
 
 # A cancellation can only reverse a sale that agrees with it in these.
 _MATCH_KEY = ["customer_id", "stock_code", "units"]
