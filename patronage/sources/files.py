@@ -15,6 +15,10 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def full_name(self, path: str) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if it does not exist."""
         if not self.exists(folder):
@@ -35,9 +39,13 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Make ``text`` the content of a file."""
+        self.write_bytes(path, text.encode("utf-8"))
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Make ``content`` the content of a file."""
         stream = self._system.create(self._path(path))
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
