@@ -201,7 +201,7 @@ class _PrefixJoin:
             .join(partners.alias("y").hint("merge"), ["shingle", "row", "column"])
             .where("x.component <> y.component AND (y.component = y.main OR x.node < y.node)")
             .where("x.size <= y.reach AND y.size <= x.reach")
-            .groupBy(*named(a="x.node", b="y.node"))
+            .groupBy(*named(a="least(x.node, y.node)", b="greatest(x.node, y.node)"))
             .agg(*named(enough="count(*) >= min(least(x.matches, y.matches))"))
             .where("enough")
             .select("a", "b")
