@@ -24,9 +24,10 @@ from patronage.llm.words import Words, gram_hashes, scramble
 WINDOW_WORDS = 13
 BUCKET_BYTES = 8 << 20
 _MINIMISER_WORDS = 4
-# Minimisers of this many different super-k-mers in a chunk would crowd their bucket, so the most
-# crowded ones rank last. That changes where windows meet, never whether they do.
+# A word group with this many different surroundings in one chunk would crowd its bucket, so the
+# most crowded ones rank last. That changes where windows meet, never whether they do.
 _CROWD = 4
+_SURROUNDING_BITS = 20
 _MAX_DEMOTED = 1 << 16
 _LAST = np.iinfo(np.uint64).max
 # Where a run of windows stands: its row, its first word there and the number of windows.
@@ -84,8 +85,9 @@ def _repeated_runs(rows: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
     worst = crowds.agg(*named(crowd="sum(crowd)")).orderBy(F.desc("crowd"), "minimiser")
     listed = np.array([row.minimiser for row in worst.take(_MAX_DEMOTED)], np.int64)
     demoted = context.broadcast(np.sort(listed.view(np.uint64)))
-    volume = scalar(census, "nvl(sum(bytes), 0)")
-    buckets = max(volume // bucket_bytes + 1, 4 * context.defaultParallelism)
+    windows_per_run = (_groups_per_window(width) + 1) / 2
+    volume = scalar(census, "nvl(sum(bytes), 0)") * (1 + (width - 1) / windows_per_run)
+    buckets = max(int(volume / bucket_bytes) + 1, 4 * context.defaultParallelism)
 
     parcels = tasks.map_chunks(
         rows,
@@ -99,12 +101,21 @@ def _repeated_runs(rows: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
     )
 
 
+def _group_hashes(words: Words, width: int) -> np.ndarray:
+    """The hash of the word group at each word, with its low bits left free."""
+    hashes = gram_hashes(words.hashes, min(_MINIMISER_WORDS, width))
+    return hashes >> _SURROUNDING_BITS << _SURROUNDING_BITS
+
+
+def _groups_per_window(width: int) -> int:
+    return max(width - _MINIMISER_WORDS + 1, 1)
+
+
 def _minimisers(words: Words, width: int, demoted: np.ndarray) -> np.ndarray:
     """The minimiser of the window at each word; the last hash if all its groups are demoted."""
-    group = min(_MINIMISER_WORDS, width)
-    lowest = gram_hashes(words.hashes, group)
+    lowest = _group_hashes(words, width)
     lowest[ragged.find(lowest, demoted)[0]] = _LAST
-    spanned, groups = 1, width - group + 1
+    spanned, groups = 1, _groups_per_window(width)
     while spanned < groups:
         step = min(spanned, groups - spanned)
         lowest = np.minimum(lowest[:-step], lowest[step:])
@@ -113,18 +124,17 @@ def _minimisers(words: Words, width: int, demoted: np.ndarray) -> np.ndarray:
 
 
 def _census(chunk: pa.RecordBatch, width: int) -> tasks.Columns:
-    """How many bytes of super-k-mers a chunk would send, and its crowded minimisers."""
+    """The size of a chunk, and its crowded word groups with the number of their surroundings."""
     words = Words.of(chunk["text"])
-    windows, texts = words.windows(width)
-    minimisers = _minimisers(words, width, np.empty(0, np.uint64))[windows]
-    firsts, counts = ragged.runs(texts, minimisers)
-    sizes = words.ends[windows[firsts] + counts + width - 2] - words.starts[windows[firsts]]
-    contents = np.add.reduceat(gram_hashes(words.hashes, width)[windows], firsts)
-    _, different = np.unique(contents, return_index=True)
-    values, crowds = np.unique(minimisers[firsts[different]], return_counts=True)
+    groups, reach = _group_hashes(words, width), _groups_per_window(width) - 1
+    running = np.cumsum(np.pad(groups, (reach + 1, reach)))
+    around = (running[2 * reach + 1 :] - running[: len(groups)]) >> (64 - _SURROUNDING_BITS)
+    pairs = np.sort(groups | around)
+    groups = pairs[ragged.runs(pairs)[0]] >> _SURROUNDING_BITS << _SURROUNDING_BITS
+    firsts, crowds = ragged.runs(groups)
     return {
-        "bytes": [sizes.sum()],
-        "minimiser": [values[crowds >= _CROWD].view(np.int64)],
+        "bytes": [len(words.data)],
+        "minimiser": [groups[firsts[crowds >= _CROWD]].view(np.int64)],
         "crowd": [crowds[crowds >= _CROWD]],
     }
 
