@@ -44,7 +44,9 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return sigmoid(scores[:, None] - thresholds)
 
 
-def fit(features: SparseRows, ranks: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def fit(
+    features: SparseRows, ranks: np.ndarray, penalty: np.ndarray | float
+) -> tuple[np.ndarray, np.ndarray]:
     """The weights and rising thresholds of greatest likelihood, less ``penalty`` per unit weight.
 
     ``ranks`` holds every number from 0 to its maximum, which is at least 1. The problem is convex
@@ -65,7 +67,7 @@ def fit(features: SparseRows, ranks: np.ndarray, penalty: float) -> tuple[np.nda
             return np.inf
         up, down = margins(weights, thresholds)
         misfit = np.logaddexp(0, -up) + np.logaddexp(0, -down) - np.log(-np.expm1(-up - down))
-        return misfit.sum() + penalty * weights.sum() + _RIDGE / 2 * weights @ weights
+        return misfit.sum() + (penalty * weights).sum() + _RIDGE / 2 * weights @ weights
 
     current = loss(weights, thresholds)
     for _ in range(_MAX_STEPS):

@@ -17,9 +17,10 @@ from patronage.errors import log
 from patronage.functions.columns import named, quoted
 from patronage.llm import documents as docs
 from patronage.llm import ordinal, ragged, tasks
-from patronage.llm.words import ALPHANUMERIC, Words, scramble
+from patronage.llm.words import ALPHANUMERIC, Words
 
-_BEGINNINGS = (3, 4, 5, 6)
+_STEM_BYTES = range(3, 11)
+_LEVELS = 3
 _CHUNK_BYTES = 2 << 20
 _SCORES = "doc_id long, expected_severity double, p_toxic double, grade long, toxic boolean"
 
@@ -28,18 +29,21 @@ _SCORES = "doc_id long, expected_severity double, p_toxic double, grade long, to
 class Training:
     """Bounds of the fit: labelled rows (chosen by a hash of their id) and screened features.
 
-    A feature must occur in ``min_texts`` toxic texts. ``penalty`` is the price of a unit of weight.
+    A feature must occur in ``min_texts`` toxic texts, and ``min_lift`` times as often as in clean
+    ones. A unit of weight costs ``penalty`` over the feature's G statistic, so that the model
+    prefers well-attested features to those that merely happen to fit the sample.
     """
 
     max_labels: int = 30_000
     max_features: int = 1024
     min_texts: int = 2
-    penalty: float = 0.1
+    min_lift: float = 3.0
+    penalty: float = 10.0
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Sorted feature fingerprints with their weights, and a threshold below each higher grade.
+    """Sorted feature fingerprints with three weights each, and the thresholds between grades.
 
     The last weight belongs to no feature; it discounts the evidence in longer texts.
     """
@@ -68,7 +72,7 @@ def train(
 ) -> SeverityModel:
     """Learn from ``labels``, whose ``column`` grades a ``doc_id`` from 0 (clean) upwards.
 
-    Labels that only tell clean from toxic are refined: of the toxic texts, the half with more
+    Labels that only tell clean from toxic are refined: of the toxic texts, the half with denser
     evidence under a first, two-grade fit becomes grade 2. Null labels and unknown ids are ignored,
     and a text that is labelled several times counts once, with its highest grade. With fewer than
     two different grades nothing can be learnt, and the model calls every text clean.
@@ -79,17 +83,19 @@ def train(
         log.warning("the labels hold fewer than two grades, so no text will count as toxic")
         return SeverityModel(np.empty(0, np.uint64), np.zeros(1), np.empty(0), np.zeros(1, int))
 
-    features = _screen(sample, sizes, training)
+    features, strengths = _screen(sample, sizes, training)
+    penalties = training.penalty / np.append(strengths.repeat(_LEVELS), np.inf)
     evidence, grades = _collect_evidence(sample, features)
     levels, ranks = np.unique(grades, return_inverse=True)
-    weights, thresholds = ordinal.fit(evidence, ranks, training.penalty)
+    weights, thresholds = ordinal.fit(evidence, ranks, penalties)
     if levels.tolist() == [0, 1]:
-        scores = evidence.times(weights)
-        severe = scores > np.median(scores[grades == 1])
+        density = evidence.times(_feature_totals(weights))
+        severe = density > np.median(density[grades == 1])
         levels, ranks = np.unique(grades * (1 + severe), return_inverse=True)
-        weights, thresholds = ordinal.fit(evidence, ranks, training.penalty)
-    used = weights[:-1] > 0
-    return SeverityModel(features[used], weights[np.append(used, True)], thresholds, levels)
+        telling = evidence._replace(values=evidence.values * _in_use(weights)[evidence.columns])
+        weights, thresholds = ordinal.fit(telling, ranks, penalties)
+    used = _in_use(weights)
+    return SeverityModel(features[used[:-1:_LEVELS]], weights[used], thresholds, levels)
 
 
 def score(documents: DataFrame, model: SeverityModel) -> DataFrame:
@@ -116,6 +122,16 @@ def _judged(rows: DataFrame, model: SeverityModel, schema: str) -> DataFrame:
     )
 
 
+def _feature_totals(weights: np.ndarray) -> np.ndarray:
+    """For each column the whole weight of its feature, and 0 for the last."""
+    return np.append(weights[:-1].reshape(-1, _LEVELS).sum(axis=1).repeat(_LEVELS), 0)
+
+
+def _in_use(weights: np.ndarray) -> np.ndarray:
+    """All columns of the features that have any weight, and the last column."""
+    return np.append(_feature_totals(weights)[:-1] > 0, True)
+
+
 def _labelled_sample(documents: DataFrame, labels: DataFrame, column: str, most: int) -> DataFrame:
     """At most so many distinct texts with their ``grade``, which also bounds the broadcast."""
     graded = labels.select(*named(doc_id="bigint(doc_id)", grade=f"bigint({quoted(column)})"))
@@ -131,30 +147,41 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, column: str, most:
 
 def _features_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprint of every word and word beginning, and the text that it stands in."""
-    lengths, texts = words.ends - words.starts, ragged.owners(words.counts)
-    hashes = [scramble(words.first_bytes(count)[lengths >= count]) for count in _BEGINNINGS]
-    places = [texts[lengths >= count] for count in _BEGINNINGS]
-    return np.concatenate([words.hashes, *hashes]), np.concatenate([texts, *places])
+    places, hashes = zip(*map(words.stems, _STEM_BYTES), strict=True)
+    texts = ragged.owners(words.counts)
+    return np.concatenate([words.hashes, *hashes]), np.append(texts, texts[np.concatenate(places)])
 
 
 def _evidence(texts: pa.Array, features: np.ndarray) -> ordinal.SparseRows:
-    """1 + log(count) for each listed feature that a text has, and last minus its log length."""
+    """Three columns for each listed feature, and a last one with minus the text's log length.
+
+    The three rise one after the other with the feature's density: until it is present at all (once
+    in 2,000 words), until it is about one word in a hundred, and beyond. So the model can tell an
+    insult from a word that is harmless on its own, and long texts gather no evidence by chance.
+    """
     words = Words.of(texts, ALPHANUMERIC, lower=True)
     hashes, owners = _features_of(words)
-    places, columns = ragged.find(hashes, features)
-    cells, counts = np.unique(owners[places] << 32 | columns, return_counts=True)
+    places, numbers = ragged.find(hashes, features)
+    cells, counts = np.unique(owners[places] << 32 | numbers, return_counts=True)
+    rows, numbers = cells >> 32, cells & 0xFFFFFFFF
+    presence = counts / np.maximum(words.counts[rows] / 2000, 1)
+    percent = 100 * counts / (words.counts[rows] + 100)
+    values = np.column_stack([presence.clip(max=1), 2 * percent.clip(max=1), np.log(percent)])
+    cell, level = np.nonzero(values > 0)
     return ordinal.SparseRows(
-        np.append(cells >> 32, np.arange(len(texts))),
-        np.append(cells & 0xFFFFFFFF, np.full(len(texts), len(features))),
-        np.append(1 + np.log(counts), -np.log1p(words.counts / 1000)),
-        (len(texts), len(features) + 1),
+        np.append(rows[cell], np.arange(len(texts))),
+        np.append(_LEVELS * numbers[cell] + level, np.full(len(texts), _LEVELS * len(features))),
+        np.append(values[cell, level], -np.log1p(words.counts / 1000)),
+        (len(texts), _LEVELS * len(features) + 1),
     )
 
 
-def _screen(sample: DataFrame, sizes: dict[int, int], training: Training) -> np.ndarray:
-    """The features that most speak against the lowest grade, by the G-test on numbers of texts."""
+def _screen(
+    sample: DataFrame, sizes: dict[int, int], training: Training
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that most speak against the lowest grade, and their G statistics."""
     lowest = min(sizes)
-    n_clean, n_all = sizes[lowest], sum(sizes.values())
+    n_clean, n_toxic = sizes[lowest], sum(sizes.values()) - sizes[lowest]
 
     def count_texts(chunk: pa.RecordBatch) -> tasks.Columns:
         hashes, owners = _features_of(Words.of(chunk["text"], ALPHANUMERIC, lower=True))
@@ -168,20 +195,25 @@ def _screen(sample: DataFrame, sizes: dict[int, int], training: Training) -> np.
             "clean": np.bincount(cells[~is_toxic] >> 32, minlength=len(features)),
         }
 
-    def likelihood(toxic: str, clean: str) -> str:
+    def likelihood(toxic: str | int, clean: str | int) -> str:
         terms = [f"({n}) * ln(greatest({n}, 1))" for n in (toxic, clean, f"{toxic} + {clean}")]
-        return "{} + {} - {}".format(*terms)
+        return "({} + {} - {})".format(*terms)
 
-    without = likelihood(f"{n_all - n_clean} - toxic", f"{n_clean} - clean")
+    without = likelihood(f"{n_toxic} - toxic", f"{n_clean} - clean")
+    gain = f"{likelihood('toxic', 'clean')} + {without} - {likelihood(n_toxic, n_clean)}"
     strongest = (
         tasks.map_chunks(sample, count_texts, "feature long, toxic long, clean long", _CHUNK_BYTES)
         .groupBy("feature")
         .agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
-        .where(f"toxic >= {training.min_texts} AND toxic * {n_clean} > clean * {n_all - n_clean}")
-        .orderBy(F.expr(f"{likelihood('toxic', 'clean')} + {without}").desc(), "feature")
+        .where(f"toxic >= {training.min_texts}")
+        .where(f"toxic / {n_toxic} >= {training.min_lift} * clean / {n_clean}")
+        .select("feature", *named(strength=f"2 * ({gain})"))
+        .where("strength > 0")
+        .orderBy(F.desc("strength"), "feature")
+        .take(training.max_features)
     )
-    listed = np.array([row.feature for row in strongest.take(training.max_features)], np.int64)
-    return np.sort(listed.view(np.uint64))
+    features = np.array([row.feature for row in strongest], np.int64).view(np.uint64)
+    return np.sort(features), np.array([row.strength for row in strongest])[features.argsort()]
 
 
 def _collect_evidence(
@@ -205,6 +237,6 @@ def _collect_evidence(
         ragged.owners(columns.value_lengths().to_numpy()),
         columns.flatten().to_numpy(),
         values.flatten().to_numpy(),
-        (table.num_rows, len(features) + 1),
+        (table.num_rows, _LEVELS * len(features) + 1),
     )
     return evidence, table["grade"].to_numpy()

@@ -92,11 +92,19 @@ class Words:
         """Up to ``count`` (at most 8) leading bytes of each word, as one number."""
         return self._eight_bytes(self.starts, np.minimum(self.ends - self.starts, count))
 
+    def stems(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of more than ``count`` (at most 16) bytes, and a hash of that many of each."""
+        longer = np.flatnonzero(self.ends - self.starts > count)
+        hashes = scramble(self._eight_bytes(self.starts[longer], count))
+        if count > 8:
+            hashes = scramble(hashes ^ self._eight_bytes(self.starts[longer] + 8, count - 8))
+        return longer, hashes
+
     def last_byte(self) -> np.ndarray:
         """The final byte of each word."""
         return np.frombuffer(self.data, np.uint8)[self.ends - 1]
 
-    def _eight_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _eight_bytes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         overlapping = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         return overlapping[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
