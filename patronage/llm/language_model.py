@@ -9,6 +9,7 @@ Tokens are the words between ASCII white space with A to Z in lower case, and on
 Words are told apart by 64-bit fingerprints.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -101,39 +102,52 @@ def score_documents(
 def _baum_welch(coded: DataFrame, shares: np.ndarray, training: Training) -> Tables:
     texts, states = coded.select("n_tokens", "classes"), training.states
 
-    def improved(count_chunk) -> Tables:
-        size = (1 + states + _CLASSES) * states
-        total = tasks.sum_over_chunks(
-            texts, lambda chunk: count_chunk(*_sequences(chunk)).as_vector(), size, _CHUNK_BYTES
-        )
+    def summed(count: Callable, size: int) -> np.ndarray:
+        return tasks.sum_over_chunks(texts, lambda c: count(*_sequences(c)), size, _CHUNK_BYTES)
+
+    def improved(count: Callable) -> Tables:
+        total = summed(lambda *text: count(*text).as_vector(), (1 + states + _CLASSES) * states)
         return Tables.from_vector(total, states).normalised(shares)
 
-    model = improved(partial(_first_guess, shares=shares, states=states))
+    guess = _FirstGuess(shares, states)
+    model = improved(partial(guess.counts, kind_sizes=summed(guess.kind_sizes, _CLASSES)))
     for _ in range(training.iterations):
         model = improved(partial(hidden_markov.expected_counts, model))
     return model
 
 
-def _first_guess(
-    classes: np.ndarray, lengths: np.ndarray, shares: np.ndarray, states: int
-) -> Tables:
-    """Counts under a crude labelling, which gives the states different things to start from.
+class _FirstGuess:
+    """A crude labelling of tokens with states, which gives each state its own starting point.
 
-    States come in pairs, for frequent words and for the others. The most common word of the corpus
-    that a text has picks the pair, and that tends to tell languages apart.
+    A text's kind is the most common word of the corpus that it has, which tends to tell languages
+    apart. Kinds share the states in proportion to their tokens, and deal classes out among them.
     """
-    rank = np.full(_CLASSES, _CLASSES)
-    rank[1 + np.argsort(-shares[1:_FIRST_SPELLING], kind="stable")] = range(_FIRST_SPELLING - 1)
-    bounds = ragged.bounds_of(lengths)
-    pair = np.minimum.reduceat(rank[classes], bounds[:-1])
-    path = (2 * np.repeat(pair, lengths) + (classes >= _FIRST_SPELLING)) % states
-    moves = np.delete(path[:-1] * states + path[1:], bounds[1:-1] - 1)
-    emitted = classes.astype(np.int64) * states + path
-    return Tables(
-        np.bincount(path[bounds[:-1]], minlength=states),
-        np.bincount(moves, minlength=states * states).reshape(states, states),
-        np.bincount(emitted, minlength=_CLASSES * states).reshape(_CLASSES, states),
-    )
+
+    def __init__(self, shares: np.ndarray, states: int):
+        is_word = (np.arange(_CLASSES) > 0) & (np.arange(_CLASSES) < _FIRST_SPELLING)
+        self._ranks, self._states = np.argsort(np.lexsort((-shares, ~is_word))), states
+
+    def _kinds(self, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return np.minimum.reduceat(self._ranks[classes], ragged.bounds_of(lengths)[:-1])
+
+    def kind_sizes(self, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The tokens in texts of each kind."""
+        return np.bincount(self._kinds(classes, lengths), lengths, _CLASSES)
+
+    def counts(self, classes: np.ndarray, lengths: np.ndarray, kind_sizes: np.ndarray) -> Tables:
+        """How often the labelling uses each entry of the model."""
+        states, bounds = self._states, ragged.bounds_of(lengths)
+        kinds = self._kinds(classes, lengths)
+        edges = np.rint(np.append(0, kind_sizes).cumsum() / kind_sizes.sum() * states).astype(int)
+        first, width = edges[kinds], np.diff(edges)[kinds].clip(1)
+        path = (first.repeat(lengths) + self._ranks[classes] % width.repeat(lengths)) % states
+        moves = np.delete(path[:-1] * states + path[1:], bounds[1:-1] - 1)
+        emitted = classes.astype(np.int64) * states + path
+        return Tables(
+            np.bincount(path[bounds[:-1]], minlength=states),
+            np.bincount(moves, minlength=states * states).reshape(states, states),
+            np.bincount(emitted, minlength=_CLASSES * states).reshape(_CLASSES, states),
+        )
 
 
 class _Tokens:
