@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from patronage.llm import ragged
 from patronage.llm.page_blocks import Block
-from patronage.llm.page_lessons import Lesson
+from patronage.llm.page_lessons import FURNITURE, Lesson
 from patronage.llm.words import Words
 
 Weights = dict[str, np.ndarray]
@@ -61,7 +61,8 @@ class Pages:
 
 @lru_cache(maxsize=4096)
 def _path_slots(tag: str, path: frozenset[str]) -> np.ndarray:
-    names = [f"<{tag}>", *sorted(path)]
+    """Besides their own vectors, the many names for furniture share one, which is learnt sooner."""
+    names = [f"<{tag}>", *sorted(path), *(["furniture"] if path & FURNITURE else [])]
     return np.array([zlib.crc32(name.encode()) % _PATH_SLOTS for name in names])
 
 

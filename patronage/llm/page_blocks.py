@@ -52,14 +52,14 @@ class _Element(NamedTuple):
 def page_blocks(html: str | None) -> list[Block]:
     """The blocks of a page in order. Broken markup is read as far as it makes sense."""
     reader = BlockReader()
-    reader.feed(html or "")
-    reader.close()
+    # The last tag flushes pending text. A tag or comment that was cut off is never taken for text.
+    reader.feed((html or "") + "<p>")
     reader.end_block()
     return reader.blocks
 
 
 class BlockReader(HTMLParser):
-    """Collects ``blocks`` while it is fed. Inline elements do not nest here; they only mark links."""
+    """Collects ``blocks`` while it is fed. Inline elements are not nested, and only mark links."""
 
     def __init__(self):
         super().__init__()
@@ -101,6 +101,10 @@ class BlockReader(HTMLParser):
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._link_depth else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...]>`` as browsers do, where the base class rejects unknown keywords."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         """Close the run of text that is being read, if there is one."""
         if self._parts:

@@ -46,7 +46,7 @@ _PHRASES = {
     "form": ["Search", "Subscribe to our newsletter", "Your email address", "Submit"],
     "comments": ["Comments", "Reply", "Leave a comment", "says:", "wrote:"],
 }
-_FURNITURE = {tag for part, tags in _TAGS.items() if part != "article" for tag in tags} | {
+FURNITURE = {tag for part, tags in _TAGS.items() if part != "article" for tag in tags} | {
     f".{name}" for part, names in _NAMES.items() if part != "article" for name in names.split()
 }
 
@@ -55,7 +55,7 @@ def self_labelled(blocks: list[Block]) -> Lesson | None:
     """The page with the labels that its markup implies; none if that names no article."""
 
     def is_main(block: Block) -> bool:
-        furniture = block.path & _FURNITURE
+        furniture = block.path & FURNITURE
         if block.tag == "h1":
             furniture -= {"header", ".header"}
         return bool(block.path & {"article", "main"}) and not furniture and block.link_share < 0.8
