@@ -15,14 +15,12 @@ from patronage.operators.transactions import IS_IDENTIFIED, IS_ORDER_LINE, IS_UN
 from patronage.settings import DEFAULTS, Reporting, Scoring, Settings
 
 _RECOUNTED_OFFSETS = 2
-_FAILURES_NAMED = 50
 
 
 def enforce(checks: DataFrame, label: str = "check_name") -> DataFrame:
     """Return the checks if all are ok; otherwise fail, naming those that are not."""
-    failed = checks.where("NOT ok").select(label).take(_FAILURES_NAMED)
-    if failed:
-        raise CheckFailed(f"failed checks: {', '.join(sorted({row[0] for row in failed}))}")
+    if failed := checks.where("NOT ok").select(label).distinct().collect():
+        raise CheckFailed(f"failed checks: {', '.join(sorted(name for (name,) in failed))}")
     return checks
 
 
