@@ -4,7 +4,7 @@ Each step is one Spark aggregate that sums the log-likelihood with its first and
 over all rows, for several trial points at once. Only those few sums leave the executors.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Generator, Mapping, Sequence
 from dataclasses import dataclass
 from operator import attrgetter
 
@@ -24,6 +24,8 @@ _FINAL_STEP = 1e-3
 # A parameter that has moved a millionfold from its start is on its way to zero or infinity.
 _RUNAWAY = 14.0
 _TRIAL_LENGTHS = ((1.0, 0.5, 2.0), (1 / 8, 1 / 64, 1 / 512))
+# Log-likelihoods that differ by less than this share are equal but for rounding.
+_NOISE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,8 @@ class RowLikelihood:
 
 
 Evaluate = Callable[[Sequence[np.ndarray]], list[Point]]
+# A search yields the parameters that it wants to try, and is sent their points.
+Search = Generator[list[np.ndarray], list[Point], tuple[Point, bool]]
 
 
 def summed_over(
@@ -101,22 +105,23 @@ def summed_over(
     return evaluate
 
 
-def maximise(
-    evaluate: Evaluate, starts: Sequence[Sequence[float]], try_all: bool = False
-) -> tuple[Point, bool]:
-    """The best point found, and whether it is a finite maximum.
+def maximise(evaluate: Evaluate, starts: Sequence[Sequence[float]]) -> tuple[Point, bool]:
+    """The best point found from any of the starts, and whether it is a finite maximum.
 
-    The search begins at the most likely start. It goes on to the others if it finds no peak, or if
-    ``try_all`` says that the first peak may not be the highest point.
+    A likelihood can have several hills however many rows there are. All climbs advance together,
+    so each step is one scan.
     """
-    ends = []
-    points = evaluate([np.array(start, dtype=float) for start in starts])
-    for start in sorted(points, key=attrgetter("value"), reverse=True):
-        end, is_peak = _climb(evaluate, start)
-        ends.append((end, is_peak))
-        if is_peak and not try_all:
-            break
-    return max(ends, key=lambda found: found[0].value)
+    climbs = [_climb(np.array(start, dtype=float)) for start in starts]
+    wanted, ends = {climb: next(climb) for climb in climbs}, []
+    while wanted:
+        points = iter(evaluate([trial for trials in wanted.values() for trial in trials]))
+        for climb, trials in list(wanted.items()):
+            try:
+                wanted[climb] = climb.send([next(points) for _ in trials])
+            except StopIteration as ended:
+                del wanted[climb]
+                ends.append(ended.value)
+    return max(ends, key=lambda end: end[0].value + end[1] * _NOISE * abs(end[0].value))
 
 
 def standard_errors(peak: Point) -> np.ndarray:
@@ -125,18 +130,18 @@ def standard_errors(peak: Point) -> np.ndarray:
     return peak.parameters * np.sqrt(np.diag(np.linalg.inv(-peak.hessian * scale)))
 
 
-def _climb(evaluate: Evaluate, start: Point) -> tuple[Point, bool]:
-    here = start
+def _climb(start: np.ndarray) -> Search:
+    (here,) = yield [start]
     for _ in range(_MAX_STEPS):
         step, is_concave = _newton_step(here)
         length = np.abs(step).max()
         if is_concave and length < _TRUSTED_STEP:
-            (here,) = evaluate([here.parameters * np.exp(step)])
+            (here,) = yield [here.parameters * np.exp(step)]
             if length < _FINAL_STEP:
                 return here, True
             continue
-        higher = _line_search(evaluate, here, step)
-        if higher is None or np.abs(np.log(higher.parameters / start.parameters)).max() > _RUNAWAY:
+        higher, has_risen = yield from _line_search(here, step)
+        if not has_risen or np.abs(np.log(higher.parameters / start)).max() > _RUNAWAY:
             break
         here = higher
     return here, False
@@ -152,9 +157,9 @@ def _newton_step(at: Point) -> tuple[np.ndarray, bool]:
     return axes @ np.clip(along, -_LONGEST_STEP, _LONGEST_STEP), bool(bends.min() > flat)
 
 
-def _line_search(evaluate: Evaluate, here: Point, step: np.ndarray) -> Point | None:
+def _line_search(here: Point, step: np.ndarray) -> Search:
     for lengths in _TRIAL_LENGTHS:
-        trials = evaluate([here.parameters * np.exp(length * step) for length in lengths])
+        trials = yield [here.parameters * np.exp(length * step) for length in lengths]
         if higher := [point for point in trials if point.is_finite and point.value > here.value]:
-            return max(higher, key=attrgetter("value"))
-    return None
+            return max(higher, key=attrgetter("value")), True
+    return here, False

@@ -14,8 +14,7 @@ PREDICTION_COLUMNS = (
     "baseline_clv",
 )
 
-# A horizon of more than this many times alpha would need millions of terms per buyer.
-_MAX_HORIZON_IN_ALPHAS = 1e5
+_OCCASIONS = "(shape * z + 7 * sqrt(shape * z) + 30 * z) * (1 + pace) + 8"
 
 # The purchases to expect from a buyer who is still active. The number of occasions to buy within
 # the horizon is negative binomial, and after each purchase the buyer may leave. The sum runs
@@ -23,9 +22,9 @@ _MAX_HORIZON_IN_ALPHAS = 1e5
 # chance that occasion n is the last one given that it comes, and ``more`` the purchases expected
 # after it. This equals the model's usual hypergeometric formula, but has no pole at a = 1 and
 # cannot overflow for heavy buyers.
-_PURCHASES_IF_ALIVE = """
+_AS_SERIES = f"""
     aggregate(
-        sequence(int((shape * z + 7 * sqrt(shape * z) + 30 * z) / (1 - z)) + 8, 0, -1),
+        sequence(int({_OCCASIONS}), 0, -1),
         named_struct('last', 1D, 'more', 0D),
         (later, n) -> named_struct(
             'last', IF(n > 0, later.last / (later.last + z * (shape + (n - 1)) / n), 0D),
@@ -33,6 +32,29 @@ _PURCHASES_IF_ALIVE = """
         start -> start.more)
 """
 
+# The same number as an average over the buyer's chance of leaving, for when the series would be
+# longer than this. The trapezoid rule runs over the log odds of that chance, in steps that widen
+# away from its mode, which keeps it accurate for beta distributions of any shape.
+_NODES = 5000
+_AS_INTEGRAL = f"""
+    aggregate(
+        transform(
+            transform(sequence(-{_NODES // 2}, {_NODES // 2}), k -> named_struct(
+                'odds', ln(a / (b + x)) + least(sqrt(1 / a + 1 / (b + x)), 1) * sinh(k / 100),
+                'width', cosh(k / 100))),
+            at -> named_struct(
+                'leaves', greatest(1 / (1 + exp(-at.odds)), 1e-200),
+                'weight', at.width * exp(
+                    a * (least(at.odds, 0) - ln(a / loyalty))
+                    - (b + x) * (greatest(at.odds, 0) + ln((b + x) / loyalty))
+                    - loyalty * log1p(exp(-abs(at.odds)))))),
+        array(0D, 0D),
+        (sums, at) -> array(
+            sums[0] - at.weight * expm1(-shape * log1p(at.leaves * pace)) / at.leaves,
+            sums[1] + at.weight),
+        sums -> sums[0] / sums[1])
+"""
+
 
 def score(
     calibration: DataFrame,
@@ -45,8 +67,8 @@ def score(
     baseline just extends the buyer's own rate and spend. Both need a repeat purchase and are null
     for one-time buyers.
     """
-    if not 0 <= horizon_days <= _MAX_HORIZON_IN_ALPHAS * parameters.alpha:
-        raise ValueError(f"cannot predict {horizon_days} days with alpha = {parameters.alpha}")
+    if horizon_days < 0:
+        raise ValueError(f"cannot predict {horizon_days} days")
     constants = vars(parameters) | {"h": horizon_days}
     symbols = [f"{sql_number(float(value))} AS {name}" for name, value in constants.items()]
     symbols.append("double(frequency_cal) AS x")
@@ -57,8 +79,9 @@ def score(
         calibration.select(pair)
         .distinct()
         .selectExpr("*", *symbols)
-        .selectExpr("*", "r + x AS shape", "a + b + x AS loyalty", "h / (alpha + t_cal + h) AS z")
-        .selectExpr(*pair, f"{_PURCHASES_IF_ALIVE} AS if_alive")
+        .selectExpr("*", "r + x AS shape", "a + b + x AS loyalty", "h / (alpha + t_cal) AS pace")
+        .selectExpr("*", "pace / (1 + pace) AS z")
+        .selectExpr(*pair, f"IF({_OCCASIONS} < {_NODES}, {_AS_SERIES}, {_AS_INTEGRAL}) AS if_alive")
     )
     silence = "log1p((t_cal - recency_cal) / (alpha + recency_cal))"
     alive = f"IF(x > 0, 1 / (1 + a / (b + (x - 1)) * exp((r + x) * {silence})), 1)"

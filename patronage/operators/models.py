@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.errors import log
+from patronage.errors import CheckFailed, log
 from patronage.functions.columns import named
 from patronage.functions.frames import materialize, small_table
 from patronage.functions.likelihood import (
@@ -30,9 +30,6 @@ from patronage.settings import ModelParameters
 PURCHASE_MODEL = "bgnbd"
 SPEND_MODEL = "gamma_gamma"
 
-# With fewer buyers than this, a likelihood can have more than one hill.
-_FEW_BUYERS = 100
-
 _PURCHASES = RowLikelihood(
     parameters=("r", "alpha", "a", "b"),
     helpers={
@@ -173,7 +170,7 @@ def _fit(model: _Model, rows: DataFrame) -> Fit:
     n = buyers.sum()
     evaluate = summed_over(rows, model.per_row, "buyers", partial(model.count_terms, x, buyers))
     starts = model.starts(buyers @ x / n, scales.sum() / n)
-    best, converged = maximise(evaluate, starts, try_all=n < _FEW_BUYERS)
+    best, converged = maximise(evaluate, starts)
     if not converged:
         log.warning("%s has no finite maximum on these %d buyers", model.name, n)
     return Fit(
@@ -273,8 +270,10 @@ def parameter_table(spark: SparkSession, values: dict[str, float]) -> DataFrame:
 
 
 def read_parameters(table: DataFrame) -> ModelParameters:
-    """The seven parameters of a stored ``parameter_table``."""
-    rows = table.select("parameter", "value").take(len(MODEL_OF) + 1)
+    """The seven parameters of a stored ``parameter_table``, unless it says not ``converged``."""
+    rows = table.take(len(MODEL_OF) + 1)
     if sorted(row.parameter for row in rows) != sorted(MODEL_OF):
         raise ValueError(f"a model table must hold exactly the parameters {', '.join(MODEL_OF)}")
-    return ModelParameters(**dict(rows))
+    if "converged" in table.columns and not all(row.converged for row in rows):
+        raise CheckFailed("the fit of the stored model did not converge")
+    return ModelParameters(**{row.parameter: row.value for row in rows})

@@ -21,6 +21,7 @@ from patronage.operators import (
 )
 from patronage.session import run_together
 from patronage.settings import DEFAULTS, Settings
+from patronage.sources.stored_model import chosen_model
 from patronage.sources.tables import read_ledger
 
 
@@ -129,8 +130,8 @@ class Analysis:
     @_once
     def scores(self) -> DataFrame:
         """The predictions of the stored model."""
-        horizon = self.settings.lifetime.horizon_days
-        return lifetime_value.score(self.calibration, self.settings.model, horizon)
+        model = chosen_model(self.ledger.sparkSession, self.settings)
+        return lifetime_value.score(self.calibration, model, self.settings.lifetime.horizon_days)
 
     @_once
     def validation(self) -> DataFrame:

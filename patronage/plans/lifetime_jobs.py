@@ -14,6 +14,7 @@ from patronage.plans.analysis import Analysis, classified_lines
 from patronage.session import run_together
 from patronage.settings import DEFAULTS, Cutoff, ModelParameters, Settings
 from patronage.sources.store import StageStore
+from patronage.sources.stored_model import chosen_model
 
 
 def calibration_holdout(
@@ -100,17 +101,13 @@ def clv_scores(
 ) -> DataFrame:
     """Score buyers from the stored model without refitting.
 
-    The model is the one that a fitting job left in the output folder. If there is none, the
-    parameters of the settings are stored there first.
+    The parameters are kept in the output folder as ``scoring_parameters``, and used as read back.
     """
     analysis, store = Analysis.of(spark, data_dir, settings), StageStore(spark, output_dir)
 
     def stored_parameters() -> ModelParameters:
-        stored = store.commit("model_parameters")
-        if stored is None or stored.notes.get("preset"):
-            preset = models.parameter_table(spark, asdict(settings.model))
-            store.write("model_parameters", preset, notes={"preset": True})
-        return models.read_parameters(store.read("model_parameters"))
+        chosen = models.parameter_table(spark, asdict(chosen_model(spark, settings)))
+        return models.read_parameters(store.write("scoring_parameters", chosen))
 
     inputs = run_together(spark, lambda: analysis.calibration, stored_parameters)
     scores = lifetime_value.score(*inputs, settings.lifetime.horizon_days)

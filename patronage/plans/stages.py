@@ -33,6 +33,7 @@ from patronage.sources import schemas
 from patronage.sources.dashboard_file import DOCUMENT
 from patronage.sources.extracts import read_extracts
 from patronage.sources.store import StageStore
+from patronage.sources.stored_model import chosen_model
 
 
 @dataclass(frozen=True)
@@ -143,10 +144,12 @@ def _model_stages(spark: SparkSession, settings: Settings, refit: bool) -> list[
         return models.fit_summary(spark, [fitted.purchases, fitted.spend])
 
     def fitted_parameters(summary: DataFrame) -> DataFrame:
-        return summary.selectExpr("model", "parameter", "estimate AS value")
+        return summary.selectExpr("model", "parameter", "estimate AS value", "converged")
 
     def scores(calibration: DataFrame, parameters: DataFrame) -> DataFrame:
-        return lifetime_value.score(calibration, models.read_parameters(parameters), horizon)
+        # A refresh reports a fit that did not converge, and goes on with it.
+        model = models.read_parameters(parameters.drop("converged"))
+        return lifetime_value.score(calibration, model, horizon)
 
     def validation(scored: DataFrame, lines: DataFrame) -> DataFrame:
         actuals = purchase_history.holdout_actuals(lines, cutoff, end)
@@ -158,8 +161,9 @@ def _model_stages(spark: SparkSession, settings: Settings, refit: bool) -> list[
             Stage("model_parameters", ["model_fit"], fitted_parameters),
         ]
     else:
-        preset = partial(models.parameter_table, spark, asdict(settings.model))
-        model = [Stage("model_parameters", [], preset, settings.model)]
+        chosen = asdict(chosen_model(spark, settings))
+        preset = partial(models.parameter_table, spark, chosen)
+        model = [Stage("model_parameters", [], preset, chosen)]
     histories = partial(purchase_history.calibration, cutoff=cutoff)
     return [
         Stage("calibration", ["lines"], histories, cutoff),

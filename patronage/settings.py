@@ -181,6 +181,9 @@ class Lifetime:
     holdout_end: Cutoff = Cutoff(date(2011, 12, 9))
     horizon_days: int = 162
     trial_cutoffs: tuple[date, ...] = (date(2010, 12, 31), date(2011, 3, 31), date(2011, 6, 30))
+    # The output folder of a fit or a refresh. If it is set, all jobs that do not fit score with
+    # the model there instead of the ``model`` settings.
+    model_folder: str | None = None
 
 
 @dataclass(frozen=True)

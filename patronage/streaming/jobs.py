@@ -19,6 +19,7 @@ from patronage.operators.purchase_history import CALIBRATION_COLUMNS
 from patronage.operators.transactions import IS_UNCLASSIFIED, classify, daily_tiers
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.store import StageStore
+from patronage.sources.stored_model import chosen_model
 from patronage.streaming import state
 from patronage.streaming.journal import HISTORY, Journal, has_batch
 
@@ -129,11 +130,12 @@ def clv_scores(
     feed: DataFrame, store: StageStore, history: DataFrame, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
     """Rescore all buyers with the stored model after each batch; quiet buyers age as well."""
+    model = chosen_model(store.spark, settings)
 
     def rescored(days: DataFrame, last_day: date | None) -> DataFrame:
         histories = materialize(state.as_histories(days))
         inputs = purchase_history.model_inputs(histories, rfm.snapshot_after(last_day))
-        scores = lifetime_value.score(inputs, settings.model, settings.lifetime.horizon_days)
+        scores = lifetime_value.score(inputs, model, settings.lifetime.horizon_days)
         shown = ("prob_alive", "predicted_purchases", "predicted_clv")
         return scores.select("customer_id", *CALIBRATION_COLUMNS, *shown)
 

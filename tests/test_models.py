@@ -9,11 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patronage import CheckFailed
 from patronage.functions.frames import small_table
 from patronage.operators import lifetime_value, models
-from patronage.plans import lifetime_jobs
+from patronage.plans import lifetime_jobs, value_jobs
 from patronage.settings import DEFAULTS, ModelParameters
 from tests import brute_force, textbook
+from tests.shops import line, write_shop
 from tests.support import assert_same_rows, by_key, expected, is_close, rows_of
 
 CUTOFF = datetime(2011, 6, 30)
@@ -60,6 +62,10 @@ def searched_predictions(summaries) -> dict:
     }
 
 
+def scoring_with(store):
+    return replace(DEFAULTS, lifetime=replace(DEFAULTS.lifetime, model_folder=store.root))
+
+
 @pytest.fixture(scope="module")
 def sales(awkward):
     return expected(awkward, "purchases")
@@ -95,7 +101,7 @@ def test_model_predicts_from_the_maximum_and_can_score_again(spark, awkward, sal
 
     rows = [{"customer_id": c, **row, "converged": True} for c, row in wanted.items()]
     assert_same_rows(fitted, rows, CLOSE)
-    rescored = lifetime_jobs.clv_scores(spark, awkward, output_dir=store.root)
+    rescored = lifetime_jobs.clv_scores(spark, awkward, settings=scoring_with(store))
     assert_same_rows(rescored, fitted.select(rescored.columns))
     summary = by_key(store.read("model_fit"), "parameter")
     assert summary["r"]["n_one_time"] == sum(row["frequency_cal"] == 0 for row in rows)
@@ -280,3 +286,57 @@ def test_a_long_lapsed_heavy_buyer_is_gone_rather_than_undefined(spark):
 def test_an_incomplete_parameter_table_is_refused(spark):
     with pytest.raises(ValueError, match="exactly the parameters"):
         models.read_parameters(models.parameter_table(spark, {"p": 1.0, "q": 2.0, "v": 3.0}))
+
+
+def test_repeating_every_buyer_changes_no_fit(spark):
+    """These buyers give a local peak, and a likelihood that rises beyond it without end."""
+    spends = [(2, 62), (2, 212), (30, 106), (2, 217), (1, 193), (30, 94), (1, 204), (2, 182)]
+    rows = [(x, 40, 50, float(m)) for x, m in spends]
+    few, many = (models.fit_spend_model(small_table(spark, rows * n, HISTORY)) for n in (1, 25))
+    assert not few.converged and not many.converged
+    assert many.log_likelihood / 25 == pytest.approx(few.log_likelihood)
+    assert few.log_likelihood == pytest.approx(-44.753, abs=1e-3)
+
+
+@pytest.mark.parametrize(
+    "parameters",
+    [
+        ModelParameters(),
+        ModelParameters(a=1e-6, b=1e-5),
+        ModelParameters(a=9e5, b=4e7),
+        ModelParameters(r=200.0, alpha=40.0, a=3.0, b=0.01),
+        ModelParameters(r=0.1, alpha=1.5),
+    ],
+)
+def test_the_integral_equals_the_series(spark, monkeypatch, parameters):
+    buyers = small_table(spark, [(0, 0, 0, 0.0), (3, 10, 700, 5.0), (700, 700, 700, 5.0)], HISTORY)
+    by_series = lifetime_value.score(buyers, parameters)
+    monkeypatch.setattr(lifetime_value, "_AS_SERIES", lifetime_value._AS_INTEGRAL)
+    assert_same_rows(lifetime_value.score(buyers, parameters), by_series, 1e-7)
+
+
+def test_a_fit_that_runs_away_to_a_tiny_alpha_is_reported(spark, store, tmp_path, monkeypatch):
+    runaway = models.Fit("bgnbd", {"r": 1, "alpha": 1e-9, "a": 2, "b": 3}, {}, 0, 1, 0, False)
+    monkeypatch.setattr(models, "fit_purchase_model", lambda _: runaway)
+    shop = write_shop(tmp_path, [line("1", "2010-01-01 10:00", 1), line("2", CUTOFF, 2)])
+
+    (buyer,) = lifetime_jobs.clv_model(spark, shop, output_dir=store.root).collect()
+
+    # With endless occasions, a buyer makes (a + b - 1) / (a - 1) purchases before leaving.
+    assert (buyer.converged, buyer.predicted_purchases) == (False, pytest.approx(4))
+    with pytest.raises(CheckFailed, match="did not converge"):
+        lifetime_jobs.clv_scores(spark, shop, settings=scoring_with(store))
+
+
+def test_scoring_jobs_agree_in_a_folder_that_holds_a_fit(spark, awkward, store):
+    fitted = lifetime_jobs.clv_model(spark, awkward, output_dir=store.root)
+    preset = expected(awkward, "clv_scores")
+    for settings, wanted in ((DEFAULTS, preset), (scoring_with(store), rows_of(fitted))):
+        total = sum(row["predicted_clv"] or 0 for row in wanted)
+        for job, column in (
+            (lifetime_jobs.clv_scores, "predicted_clv"),
+            (lifetime_jobs.clv_validation, "predicted_clv"),
+            (value_jobs.customer_value, "predicted_clv_final"),
+        ):
+            rows = job(spark, awkward, settings=settings, output_dir=store.root).collect()
+            assert sum(row[column] or 0 for row in rows) == pytest.approx(total)
