@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import named
+from patronage.functions.frames import stacked
 from patronage.functions.sequences import with_running_total
 from patronage.llm import documents as docs
 from patronage.llm import ragged, tasks
@@ -73,18 +74,19 @@ def decontaminate(
 def _cut(rows: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame:
     """The last automaton cuts without a shuffle; any before it hand over what they found."""
     *earlier, last = _automata(benchmark, limits)
-    found = None
-    for automaton in earlier:
-        scanned = _scan(rows.drop("others"), found, automaton, f"{_RESULT}, text_key long")
-        findings = F.struct("hit_spans", "item_ids", "longest_match").alias("earlier")
-        found = tasks.settle(scanned.where("n_hit > 0").select(docs.row_key(), findings))
-        automaton.unpersist()
-    return _scan(rows, found, last, _RESULT)
+    if earlier:
+        searched, schema = rows.drop("others"), f"doc_id long, text_key long, {_FINDINGS}"
+        scans = (_scan(searched, automaton, schema) for automaton in earlier)
+        found = tasks.settle(
+            stacked([tasks.settle(scan.where("longest_match > 0")) for scan in scans])
+            .groupBy(docs.row_key())
+            .agg(*named(earlier="collect_set(struct(hit_spans, item_ids, longest_match))"))
+        )
+        rows = rows.select("*", docs.row_key()).join(found, "row_key", "left").drop("row_key")
+    return _scan(rows, last, _RESULT)
 
 
-def _scan(rows: DataFrame, found: DataFrame | None, automaton: Broadcast, schema: str) -> DataFrame:
-    if found is not None:
-        rows = rows.select("*", docs.row_key()).join(found, "row_key", "left").drop("row_key")
+def _scan(rows: DataFrame, automaton: Broadcast, schema: str) -> DataFrame:
     return tasks.map_chunks(
         rows, lambda chunk: _scan_chunk(chunk, automaton.value), docs.carrying_others(rows, schema)
     )
@@ -108,13 +110,13 @@ def _scan_chunk(chunk: pa.RecordBatch, automaton: "SuffixAutomaton") -> tasks.Co
     words = Words.of(chunk["text"], ALPHANUMERIC, lower=True)
     hit = np.zeros(len(words), bool)
     items, longest = [set() for _ in words.counts], [0] * chunk.num_rows
-    for text, end, window, matched, item_ids in automaton.matches(words):
+    for text, end, window, matched, item_id in automaton.matches(words):
         hit[end - window : end] = True
-        items[text] |= item_ids
+        items[text].add(item_id)
         longest[text] = max(longest[text], matched)
     if "earlier" in chunk.schema.names:
-        for text, found in enumerate(chunk["earlier"].to_pylist()):
-            if found:
+        for text, findings in enumerate(chunk["earlier"].to_pylist()):
+            for found in findings or ():
                 for span in found["hit_spans"]:
                     hit[words.bounds[text] :][span["start"] : span["end"]] = True
                 items[text].update(found["item_ids"])
@@ -149,18 +151,17 @@ class SuffixAutomaton:
             for symbol in item:
                 state = self._extend(state, symbol)
 
-        own_windows = defaultdict(lambda: defaultdict(set))
+        own_windows = defaultdict(list)
         self.shortest_window = limits.match_words
         for (item_id, _), item in zip(items, spelled, strict=True):
-            window = min(limits.match_words, math.ceil(limits.item_share * len(item)))
-            for state in self._window_states(item, window):
-                own_windows[state][window].add(item_id)
-                self.shortest_window = min(self.shortest_window, window)
-        # Each state also lists the windows of its suffixes, which end wherever it does.
+            window = min(limits.match_words, math.ceil(limits.item_share * len(item))), item_id
+            for state in set(self._window_states(item, window[0])):
+                own_windows[state].append(window)
+                self.shortest_window = min(self.shortest_window, window[0])
+        # The length and item of each window that ends in a state or in one of its suffixes.
         self.windows = [()] * len(self.moves)
         for state in sorted(range(1, len(self.moves)), key=self.longest.__getitem__):
-            own = tuple(own_windows[state].items()) if state in own_windows else ()
-            self.windows[state] = own + self.windows[self.link[state]]
+            self.windows[state] = tuple(own_windows.pop(state, ())) + self.windows[self.link[state]]
 
     def _add_state(self, moves: dict[int, int], link: int, longest: int) -> int:
         self.moves.append(moves)
@@ -182,10 +183,10 @@ class SuffixAutomaton:
 
     def _tight_successor(self, state: int, symbol: int) -> int:
         """The successor of a state, split off from any longer runs that it was merged with."""
-        merged = self.moves[state][symbol]
-        if self.longest[merged] == self.longest[state] + 1:
+        merged, length = self.moves[state][symbol], self.longest[state] + 1
+        if self.longest[merged] == length:
             return merged
-        clone = self._add_state(dict(self.moves[merged]), self.link[merged], self.longest[state] + 1)
+        clone = self._add_state(dict(self.moves[merged]), self.link[merged], length)
         self.link[merged] = clone
         while state >= 0 and self.moves[state].get(symbol) == merged:
             self.moves[state][symbol] = clone
@@ -201,8 +202,8 @@ class SuffixAutomaton:
             if count >= window:
                 yield state
 
-    def matches(self, words: Words) -> Iterator[tuple[int, int, int, int, set]]:
-        """Each occurring window: its text, end, length, the longest match there, and its items.
+    def matches(self, words: Words) -> Iterator[tuple[int, int, int, int, str | None]]:
+        """Each occurring window: its text, end, length, the longest match there, and its item.
 
         An unknown word leads back to the start, so runs of known words that are too short to hold
         a window are passed over.
@@ -219,6 +220,6 @@ class SuffixAutomaton:
                     state = link[state]
                     matched = longest[state]
                 state, matched = moves[state][symbol], matched + 1
-                for window, item_ids in windows[state]:
+                for window, item_id in windows[state]:
                     if window <= matched:
-                        yield texts[start], end, window, matched, item_ids
+                        yield texts[start], end, window, matched, item_id

@@ -52,10 +52,11 @@ def test_overlapping_items_of_very_few_different_words(spark, limits):
     assert_matches_brute_force(spark, [(i, text(i % 45)) for i in range(200)], items, limits)
 
 
-def test_odd_documents_and_items(spark):
+@pytest.mark.parametrize("limits", [Limits(), Limits(automaton_bytes=100)])
+def test_odd_documents_and_items(spark, limits):
     shared = prose("shared", 40)
     items = [(1, shared), (1, shared), (10, shared[40:]), (None, "One!"), (3, None), (4, "?!")]
-    assert_matches_brute_force(spark, odd_rows(), items + [(5, "日本語 😀")], Limits())
+    assert_matches_brute_force(spark, odd_rows(), items + [(5, "日本語 😀")], limits)
 
 
 def test_an_empty_benchmark_changes_nothing(spark):
