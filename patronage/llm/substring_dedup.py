@@ -89,8 +89,9 @@ def _repeated_runs(rows: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
     volume = scalar(census, "nvl(sum(bytes), 0)") * (1 + (width - 1) / windows_per_run)
     buckets = max(int(volume / bucket_bytes) + 1, 4 * context.defaultParallelism)
 
+    # What a chunk sends depends on its rows. Sorted, a repeated task forms the same chunks.
     parcels = tasks.map_chunks(
-        rows,
+        rows.sortWithinPartitions("doc_id", "text_key"),
         lambda chunk: _parcels(chunk, width, demoted.value, buckets),
         "bucket long, places binary, strings binary",
     )

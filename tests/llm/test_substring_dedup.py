@@ -65,6 +65,10 @@ def test_removal_rewrites_only_the_texts_that_repeat(spark):
     passage = prose("passage", 20)
     rows = [(1, passage + "  ", 0), (2, f"Own words.\n{passage} End", 0), (3, passage, 0)]
     documents = table(spark, rows + [(4, None, 0)], schema="doc_id long, text string, n_chars int")
+    extras = ["timestamp('2020-01-01') AS at", "map(1, array(2.5)) AS nested", "NULL AS nothing"]
+    documents = documents.selectExpr("*", *extras)
     kept = substring_dedup.remove_repeats(documents)
     assert kept.dtypes == documents.dtypes
-    assert in_any_order(kept.collect()) == [rows[0], (2, "Own words.\nEnd", 14), (4, None, 0)]
+    found = in_any_order(kept.collect())
+    assert [row[:3] for row in found] == [rows[0], (2, "Own words.\nEnd", 14), (4, None, 0)]
+    assert all(row[3:] == documents.first()[3:] for row in found)
