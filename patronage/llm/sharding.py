@@ -25,6 +25,7 @@ MAX_SHARDS = 256
 _LOTS_PER_SHARD = 512
 _MOVING_LOTS = 2048
 _MOVE = ["shard", "target", "merit", "lot"]
+_MEASURES = {"size": "nvl(octet_length(text), 0) + 1L", "text_crc32": "crc32(nvl(text, ''))"}
 
 
 @dataclass(frozen=True)
@@ -63,12 +64,7 @@ def balanced_shards(
     large for one shard is split. Rows that share an id, or have none, stay together up to a quarter
     of a shard. The result does not depend on how the input is partitioned.
     """
-    measures = named(
-        size="nvl(octet_length(text), 0) + 1L",
-        text_crc32="crc32(nvl(text, ''))",
-        node="xxhash64(doc_id)",
-        tie="monotonically_increasing_id()",
-    )
+    measures = named(**_MEASURES, node="xxhash64(doc_id)", tie="monotonically_increasing_id()")
     sized = tasks.settle(docs.id_and_text(documents).select("doc_id", *measures))
     total = scalar(sized, "nvl(sum(size), 0)")
     before = "running_total - size"
@@ -93,6 +89,16 @@ def balanced_shards(
     )
 
 
+def write_shards(documents: DataFrame, placement: DataFrame, path: str) -> None:
+    """Write ``slot``, ``doc_id`` and ``text`` (null as empty) to a new Parquet folder per shard."""
+    key = F.struct("doc_id", *_MEASURES).alias("key")
+    measured = docs.id_and_text(documents).select("*", *named(**_MEASURES))
+    texts = measured.select(key, *named(text="nvl(text, '')")).distinct()
+    placed = placement.select(key, "shard", "slot", "doc_id").join(texts, "key").drop("key")
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
+
+
 def cut_links(placement: DataFrame, links: DataFrame) -> int:
     """How many of the links run between different shards."""
     shards = placement.groupBy("doc_id").agg(*named(shard="min(shard)"))

@@ -65,3 +65,14 @@ def test_quotas_let_opposite_moves_pass_and_refuse_the_least_useful():
     loads = np.array([100, 100])
     assert sharding.grant_moves(moves, loads, 200, 0.02).tolist() == [True, False, True]
     assert loads.tolist() == [99, 101]
+
+
+def test_written_shards_hold_every_row_once(spark, tmp_path):
+    documents = table(spark, odd_rows())
+    no_links = table(spark, [], schema="doc_id long, linked_id long")
+    placement = sharding.balanced_shards(documents, no_links, Sharding(shards=3))
+    sharding.write_shards(documents, placement, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    wanted = [(doc_id, text or "") for doc_id, text in odd_rows()]
+    assert in_any_order(written.select("doc_id", "text").collect()) == in_any_order(wanted)
+    assert written.select("shard", "slot").distinct().count() == len(wanted)
