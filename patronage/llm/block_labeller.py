@@ -6,6 +6,7 @@ learnt vectors for its hashed words, and a few measures of its shape.
 """
 
 import zlib
+from collections import deque
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 
 from patronage.llm import ragged
 from patronage.llm.page_blocks import Block
-from patronage.llm.page_lessons import FURNITURE, Lesson
+from patronage.llm.page_lessons import Lesson
 from patronage.llm.words import Words
 
 Weights = dict[str, np.ndarray]
@@ -61,8 +62,7 @@ class Pages:
 
 @lru_cache(maxsize=4096)
 def _path_slots(tag: str, path: frozenset[str]) -> np.ndarray:
-    """Besides their own vectors, the many names for furniture share one, which is learnt sooner."""
-    names = [f"<{tag}>", *sorted(path), *(["furniture"] if path & FURNITURE else [])]
+    names = [f"<{tag}>", *sorted(path)]
     return np.array([zlib.crc32(name.encode()) % _PATH_SLOTS for name in names])
 
 
@@ -80,7 +80,8 @@ def initial_weights(generator: np.random.Generator) -> Weights:
 
 def label(weights: Weights, pages: Sequence[list[Block]]) -> np.ndarray:
     """For every block of the pages, end to end, whether it is main text."""
-    return _read(weights, Pages(pages))[0] @ weights["output"] > 0
+    forgetful = [deque(maxlen=0) for _ in _DIRECTIONS]
+    return _read(weights, Pages(pages), forgetful) @ weights["output"] > 0
 
 
 def train(lessons: Sequence[Lesson], epochs: int, seed: int) -> Weights:
@@ -108,10 +109,12 @@ def train(lessons: Sequence[Lesson], epochs: int, seed: int) -> Weights:
 
 def loss_and_slopes(weights: Weights, pages: Pages, labels: np.ndarray) -> tuple[float, dict]:
     """The mean cross-entropy, and for each weight table the rows that it depends on and how."""
-    seen, traces = _read(weights, pages)
+    traces = [deque() for _ in _DIRECTIONS]
+    seen = _read(weights, pages, traces)
     logits = seen @ weights["output"]
     error = (_sigmoid(logits) - labels) / len(labels)
-    *from_states, from_inputs = np.hsplit(np.outer(error, weights["output"]), [_HIDDEN, 2 * _HIDDEN])
+    from_seen = np.outer(error, weights["output"])
+    *from_states, from_inputs = np.hsplit(from_seen, [_HIDDEN, 2 * _HIDDEN])
     slopes = {"output": (slice(None), error @ seen)}
     for direction, from_state, trace in zip(_DIRECTIONS, from_states, traces, strict=True):
         layout = pages.layouts[direction]
@@ -130,8 +133,8 @@ def loss_and_slopes(weights: Weights, pages: Pages, labels: np.ndarray) -> tuple
     return np.logaddexp(0, np.where(labels, -logits, logits)).mean(), slopes
 
 
-def _read(weights: Weights, pages: Pages) -> tuple[np.ndarray, list]:
-    """For each block both LSTM states and its own input, and what each direction computed."""
+def _read(weights: Weights, pages: Pages, traces: list[deque]) -> np.ndarray:
+    """For each block both LSTM states and its own input. Each direction logs to its trace."""
     paths, words = (
         np.add.reduceat(weights[name].take(slots, axis=0), ragged.bounds_of(counts)[:-1])
         for name, slots, counts in (
@@ -140,21 +143,20 @@ def _read(weights: Weights, pages: Pages) -> tuple[np.ndarray, list]:
         )
     )
     inputs = np.hstack([paths, words / pages.word_counts[:, None], pages.shapes], dtype=paths.dtype)
-    states, traces = np.empty((2, len(inputs), _HIDDEN), inputs.dtype), []
-    for direction, own in zip(_DIRECTIONS, states, strict=True):
+    states = np.empty((2, len(inputs), _HIDDEN), inputs.dtype)
+    for direction, own, trace in zip(_DIRECTIONS, states, traces, strict=True):
         layout = pages.layouts[direction]
-        own[layout.order], trace = _run(weights[direction], inputs[layout.order], layout.steps)
-        traces.append(trace)
-    return np.hstack([*states, inputs]), traces
+        own[layout.order] = _run(weights[direction], inputs[layout.order], layout.steps, trace)
+    return np.hstack([*states, inputs])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def _run(matrix: np.ndarray, inputs: np.ndarray, steps: list[slice]) -> tuple[np.ndarray, list]:
+def _run(matrix: np.ndarray, inputs: np.ndarray, steps: list[slice], trace: deque) -> np.ndarray:
     """One direction of the LSTM."""
-    states, trace = np.empty((len(inputs), _HIDDEN), inputs.dtype), []
+    states = np.empty((len(inputs), _HIDDEN), inputs.dtype)
     state = cell = np.zeros((steps[0].stop if steps else 0, _HIDDEN), inputs.dtype)
     for step in steps:
         count = step.stop - step.start
@@ -165,11 +167,11 @@ def _run(matrix: np.ndarray, inputs: np.ndarray, steps: list[slice]) -> tuple[np
         squashed = np.tanh(cell)
         states[step] = state = show * squashed
         trace.append((joined, earlier, admit, retain, show, proposal, squashed))
-    return states, trace
+    return states
 
 
 def _unwind(
-    matrix: np.ndarray, from_states: np.ndarray, steps: list[slice], trace: list
+    matrix: np.ndarray, from_states: np.ndarray, steps: list[slice], trace: deque
 ) -> tuple[np.ndarray, np.ndarray]:
     """Backpropagation through time: the slopes for the matrix and for the inputs."""
     slope, from_inputs = np.zeros_like(matrix), np.empty((len(from_states), _INPUT_WIDTH))

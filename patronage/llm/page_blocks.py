@@ -25,6 +25,36 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+# The tags and class names that sites commonly give to each part of a page.
+PART_TAGS = {
+    "article": ["article", "main"],
+    "menu": ["nav"],
+    "header": ["header"],
+    "footer": ["footer"],
+    "sidebar": ["aside"],
+    "notice": ["dialog"],
+    "form": ["form"],
+}
+PART_NAMES = {
+    "article": "content post entry story article main text entry-content post-body article-body",
+    "menu": "menu nav navbar navigation breadcrumb breadcrumbs pagination links topnav",
+    "header": "header site-header masthead banner topbar logo",
+    "footer": "footer site-footer contentinfo copyright legal foot",
+    "sidebar": "sidebar side widget related related-posts recommended popular complementary teaser",
+    "notice": "cookie cookies cookie-banner consent gdpr notice alert popup modal",
+    "advert": "ad ads ad-slot advert advertisement sponsor sponsored promo",
+    "share": "share sharing social tags",
+    "form": "search newsletter subscribe signup login",
+    "comments": "comments comment comment-list replies reply discussion responses",
+}
+_ARTICLE_CUES, *_OTHER_CUES = (
+    {*PART_TAGS.get(part, ()), *(f".{name}" for name in names.split())}
+    for part, names in PART_NAMES.items()
+)
+FURNITURE_CUES = set().union(*_OTHER_CUES)
+# A path also says in general terms whether any element on it is named like furniture, and what
+# the innermost named one is like. These are learnt sooner than the many single names.
+_ANY_FURNITURE, _INNER_FURNITURE, _INNER_ARTICLE = "+furniture", "=furniture", "=article"
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -135,4 +165,9 @@ def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[str, boo
 
 @lru_cache(maxsize=4096)
 def _extended(path: frozenset[str], tag: str, names: str) -> frozenset[str]:
-    return path | {tag, *(f".{part.lower()}" for part in _NAME_PART.findall(names))}
+    own = {tag, *(f".{part.lower()}" for part in _NAME_PART.findall(names))}
+    if own & FURNITURE_CUES:
+        return path - {_INNER_ARTICLE} | own | {_ANY_FURNITURE, _INNER_FURNITURE}
+    if own & _ARTICLE_CUES:
+        return path - {_INNER_FURNITURE} | own | {_INNER_ARTICLE}
+    return path | own

@@ -8,33 +8,12 @@ neighbours too and carries over to sites that mark nothing.
 import random
 from html import escape
 
-from patronage.llm.page_blocks import Block, BlockReader
+from patronage.llm.page_blocks import FURNITURE_CUES, PART_NAMES, PART_TAGS, Block, BlockReader
 
 Lesson = tuple[list[Block], list[bool]]
 
-# The tags and class names that sites commonly give to each part of a page.
-_TAGS = {
-    "article": ["article", "main"],
-    "menu": ["nav"],
-    "header": ["header"],
-    "footer": ["footer"],
-    "sidebar": ["aside"],
-    "notice": ["dialog"],
-    "form": ["form"],
-}
-_NAMES = {
-    "article": "content post entry story article main text entry-content post-body article-body",
-    "menu": "menu nav navbar navigation breadcrumb breadcrumbs pagination links topnav",
-    "header": "header site-header masthead banner topbar logo",
-    "footer": "footer site-footer contentinfo copyright legal foot",
-    "sidebar": "sidebar side widget related related-posts recommended popular complementary teaser",
-    "notice": "cookie cookies cookie-banner consent gdpr notice alert popup modal",
-    "advert": "ad ads ad-slot advert advertisement sponsor sponsored promo",
-    "share": "share sharing social tags",
-    "form": "search newsletter subscribe signup login",
-    "comments": "comments comment comment-list replies reply discussion responses",
-}
 _NEUTRAL_NAMES = "wrapper container row col inner page box block grid layout item body".split()
+_RARER_PARAGRAPHS = ["<div>{}</div>", "<div><p>{}</p></div>", "{}"]
 # Stock phrases of the furniture around articles.
 _PHRASES = {
     "menu": ["Home", "News", "About us", "Contact", "Log in", "Next page", "Skip to content"],
@@ -46,19 +25,17 @@ _PHRASES = {
     "form": ["Search", "Subscribe to our newsletter", "Your email address", "Submit"],
     "comments": ["Comments", "Reply", "Leave a comment", "says:", "wrote:"],
 }
-FURNITURE = {tag for part, tags in _TAGS.items() if part != "article" for tag in tags} | {
-    f".{name}" for part, names in _NAMES.items() if part != "article" for name in names.split()
-}
 
 
 def self_labelled(blocks: list[Block]) -> Lesson | None:
     """The page with the labels that its markup implies; none if that names no article."""
+    holder = "article" if any("article" in block.path for block in blocks) else "main"
 
     def is_main(block: Block) -> bool:
-        furniture = block.path & FURNITURE
+        furniture = block.path & FURNITURE_CUES
         if block.tag == "h1":
             furniture -= {"header", ".header"}
-        return bool(block.path & {"article", "main"}) and not furniture and block.link_share < 0.8
+        return holder in block.path and not furniture and block.link_share < 0.8
 
     labels = list(map(is_main, blocks))
     return (blocks, labels) if any(labels) else None
@@ -106,6 +83,8 @@ class Typesetter:
             return pieces
         tag = "main" if around_article and self._chance(self._tag_share / 2) else "div"
         name = self._random.choice([*_NEUTRAL_NAMES, "content", "main"])
+        if self._chance(0.05):
+            tag, name = self._random.choice([("form", ""), (tag, f"{name} with-sidebar")])
         return [(f'<{tag} class="{name}">', False), *pieces, (f"</{tag}>", False)]
 
     def _element(self, part: str, marked: bool) -> tuple[str, str]:
@@ -114,18 +93,18 @@ class Typesetter:
         made_up = "".join(self._random.choices("bcdfgkmpqvwxz", k=4))
         tag = choose(["div", "div", "div", "section", "td"])
         name = choose(["", made_up, choose(_NEUTRAL_NAMES)])
-        by_tag = marked and part in _TAGS and self._chance(self._tag_share)
+        by_tag = marked and part in PART_TAGS and self._chance(self._tag_share)
         if by_tag or part == "form":
-            tag = choose(_TAGS[part])
+            tag = choose(PART_TAGS[part])
         if marked and (not by_tag or self._chance(0.3)):
-            name += " " + choose(_NAMES[part].split())
+            name += " " + choose(PART_NAMES[part].split())
         if tag == "td":
             return f'<table><tr><td class="{name}">', "</td></tr></table>"
         return f'<{tag} class="{name}">', f"</{tag}>"
 
     def _article(self) -> list[tuple[str, bool]]:
         start, end = self._element("article", self._chance(self._marked_share))
-        paragraph = self._random.choice(["<p>{}</p>"] * 7 + ["<div>{}</div>", "{}"])
+        paragraph = self._random.choice(["<p>{}</p>"] * 7 + _RARER_PARAGRAPHS)
         rarer = [
             *(f"<{tag}>{{}}</{tag}>" for tag in ("h2", "h3", "h4", "pre", "blockquote")),
             "<ul><li>{}</li><li>{}</li><li>{}</li></ul>",
@@ -139,9 +118,14 @@ class Typesetter:
         if start.startswith("<article") and self._chance(0.3):
             title = "<header><h1>{}</h1></header>"
         pieces = [(start, False), (title.format(self._text(1, 14)), True)]
+        if title.startswith("<h1") and self._chance(0.1):
+            pieces.reverse()
+        if self._chance(0.2):
+            body_start, body_end = self._element("article", self._chance(self._marked_share))
+            pieces, end = [*pieces, (body_start, False)], body_end + end
         for number in range(round(25 ** self._random.random())):
             text = self._text(1, 20) if self._chance(0.2) else self._text(15, 150)
-            if self._chance(0.2):
+            while self._chance(0.25):
                 text += f' <a href="/">{self._text(1, 4)}</a> {self._text(1, 30)}'
             pieces.append((paragraph.format(text), True))
             if self._chance(0.15):
@@ -182,6 +166,7 @@ class Typesetter:
                 '<div><a href="/">{}</a><div class="text">{}</div></div>',
                 "<article><h4>{}</h4><p>{}</p></article>",
                 "<ul><li><p>{} {}</p></li></ul>",
+                '<div><p>{} {}</p><a href="/">Reply</a></div>',
                 '<div class="content"><p>{} {}</p></div>',
             ]
         )

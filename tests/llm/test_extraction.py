@@ -23,6 +23,8 @@ LAYOUTS = {
         <div id="page-footer">{prose(9, 14)}</div>""",
     "no names": f"<div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>© {prose(5, 7)}</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Copyright {prose(5, 5)}</table>",
+    "misleading names": f"""<form><nav>{MENU}</nav><div class="content-sidebar-wrap"><article>{BODY}
+        </article><aside><p>{prose(5, 60)}</aside></div><footer>{prose(6, 9)}</footer></form>""",
     "nothing else": BODY,
 }
 
