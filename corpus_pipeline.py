@@ -5,6 +5,7 @@ the last return the columns of ``docs``. The data folder holds ``documents``, th
 ``labels`` and the ``benchmark`` that must not leak into training.
 """
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.llm import decontamination, jaccard_join, packing, substring_dedup, toxicity
 from patronage.llm.jobs import read
 from patronage.llm.vocabulary import WORD_BPE, Vocabulary
-from patronage.session import shared_folder
+from patronage.session import build_session, shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +63,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}", compression="zstd")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="the input tables")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="where the stages go")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.data, options.output)
+    totals = "count_if(start = 0) AS documents", "count_if(offset = 0) AS sequences"
+    pieces.selectExpr(*totals, "sum(length) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
