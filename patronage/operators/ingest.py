@@ -9,7 +9,7 @@ from patronage.errors import SchemaError
 from patronage.functions.columns import named, quoted
 from patronage.functions.frames import stacked
 from patronage.settings import DEFAULTS, Extracts
-from patronage.sources.schemas import LEDGER, LINE
+from patronage.sources.schemas import LEDGER, LINE, MALFORMED_ROW
 
 # A line means nothing without these; the other cells may be missing.
 _NEEDED = ("invoice", "stock_code", "quantity", "invoice_ts", "price")
@@ -42,7 +42,8 @@ def split_extracts(
     """The typed ledger and the rejected rows; together they hold every row of the extracts.
 
     Sheets are appended by column name and extra columns pass through. A rejected row keeps its
-    cells as they stand and names all columns at fault, so that it can be repaired.
+    cells as they stand and names all columns at fault, so that it can be repaired. A CSV row of
+    the wrong width has the single fault ``row_width``, and keeps its text in ``malformed_row``.
     """
     check_extracts(extracts, options)
     cells = stacked(
@@ -57,22 +58,30 @@ def split_extracts(
         for name in LINE.names
         if name in must_be_read
     )
+    faults = f"concat_ws(',', {faults})"
+    raw_text = [f"raw.{MALFORMED_ROW}"] if MALFORMED_ROW in cells.columns else []
+    if raw_text:
+        faults = f"IF(raw.{MALFORMED_ROW} IS NULL, {faults}, 'row_width')"
     # As the output of a generator, cells are parsed once instead of again for each filter on them.
     judged = (
         cells.select(F.struct("*").alias("raw"), markers.alias("markers"), *LINE.names)
         .selectExpr("*", f"explode(array(struct({typed}))) AS typed")
-        .selectExpr("*", "raw.source_sheet", f"concat_ws(',', {faults}) AS faults")
+        .selectExpr("*", "raw.source_sheet", f"{faults} AS faults")
     )
-    extras = [f"raw.{quoted(name)}" for name in cells.columns if name not in LEDGER.names]
+    known = [*LEDGER.names, MALFORMED_ROW]
+    extras = [f"raw.{quoted(name)}" for name in cells.columns if name not in known]
     ledger = judged.where("faults = ''").select("typed.*", "source_sheet", *extras)
-    return ledger, judged.where("faults <> ''").select("source_sheet", *LINE.names, "faults")
+    rejects = judged.where("faults <> ''").select("source_sheet", *LINE.names, "faults", *raw_text)
+    return ledger, rejects
 
 
 def column_report(
     extracts: Mapping[str, DataFrame], options: Extracts = DEFAULTS.extracts
 ) -> DataFrame:
     """For each extract, every required or present column and how many of its cells are missing."""
-    return stacked(_columns_of(name, cells, options) for name, cells in extracts.items())
+    return stacked(
+        _columns_of(name, cells.drop(MALFORMED_ROW), options) for name, cells in extracts.items()
+    )
 
 
 def _columns_of(extract: str, cells: DataFrame, options: Extracts) -> DataFrame:

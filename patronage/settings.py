@@ -20,9 +20,9 @@ class Extracts:
     sheets: tuple[str, ...] = ("2009-2010", "2010-2011")
     # Cell contents that stand for "no value".
     missing_markers: tuple[str, ...] = ("", "nan")
-    # Quoted line breaks force Spark to read each CSV file in one task. Turn this off for huge
-    # files that have none.
-    csv_line_breaks: bool = True
+    # Quoted line breaks force Spark to read each CSV file in one task. Unless this says whether
+    # there are any, each extract is searched for them first, and is split if it has none.
+    csv_line_breaks: bool | None = None
 
 
 @dataclass(frozen=True)

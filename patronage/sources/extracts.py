@@ -3,25 +3,36 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from patronage.settings import Extracts
+from patronage.sources.schemas import MALFORMED_ROW
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
+# A line that ends within a quoted cell: whole cells, and then a quote that is never closed.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
 def read_extract(spark: SparkSession, path: str, options: Extracts) -> DataFrame:
     """Read a file or folder with every column declared as text, so that nothing is guessed.
 
     A name ending in ``.csv``, compressed or not, is read as CSV with a header; any other as
-    Parquet. CSV files of one extract whose headers disagree fail the read.
+    Parquet. CSV files of one extract whose headers disagree fail the read. A CSV row with too many
+    or too few cells has its whole text in the further column ``malformed_row``.
     """
     if not path.rstrip("/").lower().endswith(_CSV_SUFFIXES):
         cells = spark.read.parquet(path)
         return cells.to(_as_text(cells.columns))
-    dialect = {"header": True, "escape": '"', "multiLine": options.csv_line_breaks}
-    header = spark.read.csv(path, **dialect).columns
-    return spark.read.csv(path, schema=_as_text(header), enforceSchema=False, **dialect)
+    line_breaks = options.csv_line_breaks
+    if line_breaks is None:
+        broken_lines = spark.read.text(path).where(F.col("value").rlike(_ENDS_IN_QUOTES))
+        line_breaks = not broken_lines.isEmpty()
+    # Spark notices the width of a row only if it parses all of its cells.
+    reader = spark.read.options(header=True, escape='"', multiLine=line_breaks, columnPruning=False)
+    schema = _as_text([*reader.csv(path).columns, MALFORMED_ROW])
+    return reader.csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord=MALFORMED_ROW)
 
 
 def read_extracts(

@@ -15,6 +15,9 @@ from pyspark.sql.types import (
 
 from patronage.errors import SchemaError
 
+# The column in which an extract keeps the text of a CSV row with too many or too few cells.
+MALFORMED_ROW = "malformed_row"
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])

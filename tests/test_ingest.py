@@ -1,4 +1,5 @@
 import csv
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -9,7 +10,8 @@ from patronage import CheckFailed, SchemaError
 from patronage.functions.frames import small_table
 from patronage.operators import ingest
 from patronage.plans.ledger_jobs import load_extracts
-from patronage.settings import Extracts
+from patronage.settings import DEFAULTS, Extracts
+from patronage.sources.extracts import read_extract
 from patronage.sources.tables import extract_paths
 from tests.support import assert_same_rows, by_key, expected
 
@@ -117,3 +119,35 @@ def test_csv_loads_like_parquet_and_replaces_the_earlier_load(store, sample, uni
 
     assert_same_rows(store.read("ledger"), expected(sample, "ingest_ledger"))
     assert store.read("rejects").count() == len(expected(sample, "ingest_rejects"))
+
+
+@pytest.mark.parametrize("description", ['"a ""b"", c"', '"a\nb"', '12" RULER'])
+def test_csv_rows_of_the_wrong_width_are_quarantined(store, tmp_path, description):
+    # Rows damaged on purpose: a decimal comma, an unquoted comma and a row that was cut off.
+    malformed = [
+        "2,10001,x,1,2010-01-01 10:00,2,55,700123,France",
+        "3,10001,x,1,2010-01-01 10:00,2.55,700123,Korea, Republic of",
+        "4,10001,x,1,2010-01-01 10:00,2.55",
+    ]
+    sound = f"1,10001,{description},1,2010-01-01 10:00,2.55,,"
+    (tmp_path / "only.csv").write_text("\n".join([",".join(GOOD), sound, *malformed]))
+    arguments = store, {"only": str(tmp_path / "only.csv")}, replace(DEFAULTS, extracts=ONE_SHEET)
+
+    with pytest.raises(CheckFailed, match="3 rows cannot be loaded"):
+        load_extracts(*arguments, strict=True)
+    ledger = load_extracts(*arguments)
+
+    assert [row.invoice for row in ledger.collect()] == ["1"]
+    assert ledger.columns == [*GOOD, "source_sheet"]
+    rejected = store.read("rejects").select("malformed_row", "faults").collect()
+    assert sorted(rejected) == [(row, "row_width") for row in malformed]
+
+
+def test_a_csv_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    for name, last_row, tasks in (("plain", '1,12" RULER', 5), ("broken", '1,"a\nb"', 1)):
+        path = tmp_path / f"{name}.csv"
+        path.write_text("\n".join(["invoice,description", *['1,"a ""b"", c"'] * 300, last_row]))
+        cells = read_extract(session, str(path), ONE_SHEET)
+        assert (cells.rdd.getNumPartitions(), cells.count()) == (tasks, 301)
