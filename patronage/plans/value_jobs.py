@@ -139,10 +139,13 @@ def publish_dashboard(
     retention: DataFrame,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Write the dashboard document, check it as read back, and return its unrounded figures."""
+    """Publish the dashboard document if it reads back right, and return its unrounded figures."""
+
+    def check(overview: DataFrame) -> None:
+        audit.enforce(audit.document_check(population, overview, settings.reporting))
+
     reports = dashboard.gather_reports(customers, population, retention, settings)
-    published = write_document(store, dashboard.document(reports))
-    audit.enforce(audit.document_check(population, published, settings.reporting))
+    write_document(store, dashboard.document(reports), check)
     return dashboard.figures(store.spark, reports)
 
 

@@ -1,6 +1,7 @@
 """The dashboard document, kept at a fixed name in the output folder for the page to fetch."""
 
 import json
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,15 +10,19 @@ from patronage.functions.columns import MONEY
 from patronage.sources.store import StageStore
 
 DOCUMENT = "dashboard.json"
+_DRAFT = "dashboard.draft.json"
 
 
-def write_document(store: StageStore, document: dict[str, Any]) -> DataFrame:
-    """Publish the document in place of an earlier one, and return its overview as read back."""
-    store.files.write_text(store.path(DOCUMENT), json.dumps(document, indent=2, allow_nan=False))
-    return read_overview(store)
+def write_document(
+    store: StageStore, document: dict[str, Any], check: Callable[[DataFrame], object]
+) -> None:
+    """Replace the published document, unless ``check`` raises on the overview of its draft."""
+    store.files.write_text(store.path(_DRAFT), json.dumps(document, indent=2, allow_nan=False))
+    check(read_overview(store, _DRAFT))
+    store.files.replace(store.path(_DRAFT), store.path(DOCUMENT))
 
 
-def read_overview(store: StageStore) -> DataFrame:
-    """The customer count and revenue that the published document shows; null if it is damaged."""
+def read_overview(store: StageStore, name: str = DOCUMENT) -> DataFrame:
+    """The customer count and revenue that the document shows; null if it is damaged."""
     schema = f"overview struct<total_customers: bigint, total_revenue: {MONEY}>"
-    return store.spark.read.json(store.path(DOCUMENT), schema, multiLine=True).select("overview.*")
+    return store.spark.read.json(store.path(name), schema, multiLine=True).select("overview.*")

@@ -10,6 +10,7 @@ class Files:
         context = spark.sparkContext
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
+        self._gateway = context._gateway
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
@@ -25,6 +26,13 @@ class Files:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def volume(self, path: str) -> tuple[int, int]:
+        """The number of files at or below a path and their bytes; zeros if there is nothing."""
+        if not self.exists(path):
+            return 0, 0
+        summary = self._system.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents unless they exist."""
         self._system.mkdirs(self._path(folder))
@@ -53,3 +61,11 @@ class Files:
         """Give a finished file or folder its final name, which must still be free."""
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
+
+    def replace(self, draft: str, target: str) -> None:
+        """Put a finished file in the place of an earlier one, so that no reader sees half of it."""
+        hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(self._path(draft), self._path(target), options)

@@ -1,8 +1,10 @@
 """The output folder of a job: named Parquet tables that are replaced atomically.
 
-Each write goes to a new folder ``<table>/stage_version=<n>`` and becomes the table only when its
-commit record is written, last of all. So a reader sees the old table or the new one, a write that
-broke off is never taken for a finished one, and a table can be rewritten from its own content.
+Each write goes to a new folder ``<table>/_versions/<n>`` and becomes the table only when its commit
+record is written. So a reader sees the old table or the new one, a write that broke off is never
+taken for a finished one, and a table can be rewritten from its own content. For other programs the
+text file ``<table>/CURRENT`` lists the current folders; reading ``<table>`` itself as Parquet fails
+rather than mixing versions.
 Nothing is ever deleted; ``StageStore.superseded`` lists what a retention policy may remove.
 One job at a time may write to a table.
 """
@@ -11,7 +13,7 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +25,7 @@ from patronage.sources.files import Files
 
 _VERSION = "stage_version"
 _RECORD = "_commit.json"
+_POINTER = "CURRENT"
 # Every 16th addition absorbs the 15 before it, every 256th also 15 such folds, and so on. A table
 # so stays at a few dozen folders, and a row is rewritten only a few times in its life.
 _FOLD_EVERY = 16
@@ -40,6 +43,8 @@ class Commit:
     # Whatever the writer wants to know about the table later, such as the last batch in it.
     notes: dict[str, Any]
     additions: int = 0
+    # The number of files in the newest folder and their bytes, before this record joined them.
+    volume: Sequence[int] = (0, 0)
 
 
 def _versions_absorbed(addition: int) -> int:
@@ -63,11 +68,22 @@ class StageStore:
     def commit(self, table: str) -> Commit | None:
         """The record of the table's last finished write, if there is one."""
         for version in sorted(self._versions(table), reverse=True):
-            record = f"{self._folder(table, version)}/{_RECORD}"
-            if self.files.exists(record):
-                return Commit(**json.loads(self.files.read_text(record)))
+            if self.files.exists(f"{self._folder(table, version)}/{_RECORD}"):
+                return self._record(table, version)
         return None
 
+    def is_intact(self, table: str) -> bool:
+        """Whether the table is finished, and still has all the files and bytes that were written."""
+        commit = self.commit(table)
+        for version in commit.versions if commit else ():
+            folder = self._folder(table, version)
+            files, size = self.files.volume(folder)
+            records, record_size = self.files.volume(f"{folder}/{_RECORD}")
+            found = [files - 1, size - record_size]
+            if not records or self._record(table, version).volume != found:
+                return False
+        return commit is not None
+
     def notes(self, table: str) -> dict[str, Any]:
         """The notes of the table's last finished write; none if there is no table."""
         commit = self.commit(table)
@@ -163,11 +179,14 @@ class StageStore:
         ]
 
     def _folder(self, table: str, version: int) -> str:
-        return f"{self.path(table)}/{_VERSION}={version}"
+        return f"{self.path(table)}/_versions/{version}"
 
     def _versions(self, table: str) -> list[int]:
-        entries = (name.partition("=") for name in self.files.names_in(self.path(table)))
-        return [int(number) for label, _, number in entries if label == _VERSION]
+        return [int(name) for name in self.files.names_in(f"{self.path(table)}/_versions")]
+
+    def _record(self, table: str, version: int) -> Commit:
+        record = self.files.read_text(f"{self._folder(table, version)}/{_RECORD}")
+        return Commit(**json.loads(record))
 
     def _existing(self, table: str) -> Commit:
         commit = self.commit(table)
@@ -178,18 +197,25 @@ class StageStore:
     def _write_version(self, table: str, rows: DataFrame, commit: Commit) -> Commit:
         version = max(self._versions(table), default=0) + 1
         rows.write.partitionBy(commit.partition_by).parquet(self._folder(table, version))
-        return replace(commit, versions=[*commit.versions, version])
+        volume = list(self.files.volume(self._folder(table, version)))
+        return replace(commit, versions=[*commit.versions, version], volume=volume)
 
     def _publish(self, table: str, commit: Commit) -> None:
         record = f"{self._folder(table, commit.versions[-1])}/{_RECORD}"
         self.files.write_text(f"{record}.draft", json.dumps(asdict(commit)))
         self.files.move(f"{record}.draft", record)
+        draft = f"{self.path(table)}/_{_POINTER}.draft"
+        self.files.write_text(draft, "".join(f"_versions/{n}\n" for n in commit.versions))
+        self.files.replace(draft, f"{self.path(table)}/{_POINTER}")
 
     def _scan(self, table: str, commit: Commit, versions: Sequence[int]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add(_VERSION, "integer")
-        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
-        scanned = reader.parquet(*(self._folder(table, version) for version in versions))
-        return scanned.to(schema.toNullable())
+        schema = StructType.fromJson(commit.schema)
+
+        def scan(version: int) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(self._folder(table, version))
+            return rows.to(schema).withColumn(_VERSION, F.lit(version))
+
+        return reduce(DataFrame.union, map(scan, versions))
 
     def _latest(self, table: str, commit: Commit, versions: Sequence[int]) -> DataFrame:
         added = self._scan(table, commit, versions)

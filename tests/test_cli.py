@@ -50,7 +50,7 @@ def test_refresh_then_rerun_then_audit(store, uniform, capsys):
 
     capsys.readouterr()
     assert main(["superseded", *output]) == 0
-    assert f"{store.root}/segments/stage_version=2" in capsys.readouterr().out.split()
+    assert f"{store.root}/segments/_versions/2" in capsys.readouterr().out.split()
 
 
 def test_follow_reads_a_file_per_batch(store, uniform, tmp_path):

@@ -1,5 +1,7 @@
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from patronage.functions.frames import small_table
@@ -18,7 +20,7 @@ def test_a_write_replaces_the_table_even_with_its_own_rows(store, table):
     store.write("things", first.where("id = 2"))
     assert store.read("things").collect() == [(2, "b")]
     assert first.count() == 2, "a reader of the old version is not disturbed"
-    assert store.superseded() == [f"{store.root}/things/stage_version=1"]
+    assert store.superseded() == [f"{store.root}/things/_versions/1"]
 
 
 def test_a_write_that_breaks_off_leaves_the_earlier_table(store, table):
@@ -66,3 +68,17 @@ def test_the_default_folder_is_new_and_shared(spark):
     first, second = StageStore(spark), StageStore(spark)
     assert first.root != second.root
     assert first.root.startswith(shared_folder(spark))
+
+
+def test_other_readers_get_the_current_rows_or_an_error(spark, store, table):
+    for label in ("old", "new"):
+        store.write("things", table((1, label)))
+    folder = Path(store.path("things"))
+
+    (current,) = (str(folder / name) for name in (folder / "CURRENT").read_text().split())
+
+    assert spark.read.parquet(current).collect() == [(1, "new")]
+    assert pq.read_table(current).to_pylist() == [{"id": 1, "label": "new"}]
+    for read in (spark.read.parquet, pq.read_table):
+        with pytest.raises(Exception, match="CURRENT"):
+            read(str(folder))
