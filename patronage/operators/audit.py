@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import CheckFailed
-from patronage.functions.columns import MONEY, money_sum, named, percent
+from patronage.functions.columns import MONEY, money_sum, month_of, named, percent
 from patronage.functions.frames import as_report, side_by_side, stacked, with_every
 from patronage.operators import value
 from patronage.operators.rfm import IS_BUYER
+from patronage.operators.segments import Edges, coinciding_edges
 from patronage.operators.transactions import IS_IDENTIFIED, IS_ORDER_LINE, IS_UNCLASSIFIED
 from patronage.settings import DEFAULTS, Reporting, Scoring, Settings
 
@@ -39,6 +40,13 @@ def line_checks(lines: DataFrame) -> DataFrame:
     return _checks(lines, line_typed="transaction_type IS NULL", line_classified=IS_UNCLASSIFIED)
 
 
+def require_all_lines(stored: DataFrame, expected: int) -> None:
+    """Fail unless just so many lines were stored, each with a type."""
+    typed = stored.where("transaction_type IS NOT NULL").count()
+    if typed != expected:
+        raise CheckFailed(f"{typed} of {expected} lines were stored with a type")
+
+
 def tier_check(tiers: DataFrame) -> DataFrame:
     """The revenue tiers add up to the raw total."""
     return _checks(tiers, tiers_tie_out="ties_out IS NOT TRUE")
@@ -73,6 +81,15 @@ def segment_sizes(segments: DataFrame, scoring: Scoring = DEFAULTS.scoring) -> D
     )
 
 
+def segment_findings(
+    segments: DataFrame, edges: Edges, scoring: Scoring = DEFAULTS.scoring
+) -> list[str]:
+    """What makes the segments doubtful: edges that coincide, and segments with too few buyers."""
+    small = sorted(segment_sizes(segments, scoring).where("too_small").collect())
+    too_few = [f"segment {row.segment} has only {row.buyers} buyers" for row in small]
+    return coinciding_edges(edges) + too_few
+
+
 def offset_zero_check(buyers: DataFrame, activity: DataFrame) -> DataFrame:
     """Every buyer is active exactly once in the month that defines their cohort."""
     first_months = activity.where("months_since_first_purchase = 0")
@@ -80,26 +97,29 @@ def offset_zero_check(buyers: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def retention_recount(
-    retention: DataFrame, activity: DataFrame, cohort: date | None = None
+    retention: DataFrame, activity: DataFrame, assignment: DataFrame, cohort: date | None = None
 ) -> DataFrame:
     """The first cells of the matrix equal a fresh count, and each cohort starts at 100 percent.
 
+    Everyone counted must be a member by ``assignment``, which should not come from the activity.
     With ``cohort``, only that cohort is recounted beyond offset 0.
     """
     keys = ["cohort_month", "month_offset"]
     examined = F.col("month_offset").between(0, _RECOUNTED_OFFSETS)
     if cohort:
         examined &= (F.col("month_offset") == 0) | (F.col("cohort_month") == cohort)
+    members = assignment.selectExpr("customer_id", "cohort_month", "true AS is_member")
     recount = (
         activity.withColumnRenamed("months_since_first_purchase", "month_offset")
         .where(examined)
+        .join(members, ["customer_id", "cohort_month"], "left")
         .groupBy(keys)
-        .agg(*named(members="count(DISTINCT customer_id)"))
+        .agg(*named(members="count(DISTINCT customer_id)", strangers="count_if(is_member IS NULL)"))
     )
     cells = retention.where(examined).where("active_customers IS NOT NULL")
     return _checks(
         cells.join(recount, keys, "left"),
-        retention_recount="active_customers <> coalesce(members, 0)"
+        retention_recount="active_customers <> coalesce(members, 0) OR strangers > 0"
         " OR (month_offset = 0 AND retention_pct IS DISTINCT FROM 100)",
     )
 
@@ -107,6 +127,7 @@ def retention_recount(
 def stage_invariants(stages: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
     """All nine rules, counted on the stage tables of a refresh."""
     buyers, segments, activity = stages["buyers"], stages["segments"], stages["activity"]
+    assignment = buyers.withColumn("cohort_month", month_of("first_purchase_date"))
     return stacked(
         [
             line_checks(stages["lines"]),
@@ -115,7 +136,7 @@ def stage_invariants(stages: Mapping[str, DataFrame], settings: Settings = DEFAU
             label_check(buyers, segments),
             _checks(segment_sizes(segments, settings.scoring), segment_size="too_small"),
             offset_zero_check(buyers, activity),
-            retention_recount(stages["retention"], activity),
+            retention_recount(stages["retention"], activity, assignment),
         ]
     )
 

@@ -53,11 +53,6 @@ def cohort_assignment(lines: DataFrame) -> DataFrame:
     return lines.where(IS_PURCHASE).groupBy("customer_id").agg(first_month)
 
 
-def members_of(activity: DataFrame) -> DataFrame:
-    """``cohort_assignment`` from the monthly activity, which is much smaller than the lines."""
-    return activity.groupBy("customer_id").agg(*named(cohort_month="min(activity_month)"))
-
-
 def cohort_sizes(assignment: DataFrame) -> DataFrame:
     """New buyers per month, and for the first cohort whether it is out of proportion."""
     in_time = Window.orderBy("cohort_month")

@@ -19,6 +19,7 @@ from patronage.operators.transactions import (
     IS_ORDER_LINE,
     IS_PURCHASE,
     IS_SALE,
+    count_of_lines,
 )
 
 _DATES = ("first_purchase_date", "last_purchase_date")
@@ -100,7 +101,7 @@ def _countries(lines: DataFrame) -> DataFrame:
     return (
         lines.where(f"{IS_IDENTIFIED} AND country IS NOT NULL")
         .groupBy("customer_id", "country")
-        .agg(*named(lines="count(*)"))
+        .agg(*named(lines=count_of_lines(lines)))
         .groupBy("customer_id")
         .agg(*named(country="min(struct(-lines, country)).country"))
     )

@@ -5,21 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.columns import (
-    MONEY,
-    and_total,
-    date_literal,
-    money_sum,
-    named,
-    percent,
-    time_literal,
-)
+from patronage.functions.columns import MONEY, and_total, date_literal, money_sum, named, percent
 from patronage.functions.frames import as_report, full_grid, materialize, small_table, stacked
 from patronage.functions.quantiles import even_shares, exact_quantiles
 from patronage.operators.customers import customer_table, orders
 from patronage.operators.rfm import MEASURED_FROM, MEASURES, measure_buyers, snapshot_after
 from patronage.operators.segments import SCORED_COLUMNS, Edges, assign_segments
-from patronage.operators.transactions import IS_IDENTIFIED, IS_MERCHANDISE, IS_SALE
+from patronage.operators.transactions import IS_IDENTIFIED, IS_MERCHANDISE, IS_SALE, in_period
 from patronage.settings import DEFAULTS, Cutoff, Scoring
 
 NOT_YET_BUYER = "Not Yet Buyer"
@@ -29,7 +21,7 @@ def segments_as_of(
     lines: DataFrame, cutoff: Cutoff = DEFAULTS.migration, scoring: Scoring = DEFAULTS.scoring
 ) -> DataFrame:
     """The scored buyers on the day after a cutoff. Nothing later counts, not even for the edges."""
-    known = lines.where(F.col("invoice_ts") <= time_literal(cutoff.instant))
+    known = in_period(lines, cutoff)
     buyers = measure_buyers(customer_table(known, MEASURED_FROM), snapshot_after(cutoff.day))
     measures = materialize(buyers.select("customer_id", *MEASURES))
     return assign_segments(measures, scoring).selectExpr(*SCORED_COLUMNS)

@@ -9,7 +9,6 @@ from patronage.functions.columns import date_literal, money_sum, named, percent
 from patronage.functions.frames import materialize
 from patronage.functions.quantiles import as_double, exact_quantile
 from patronage.functions.ranks import with_standings
-from patronage.operators.rfm import last_day, snapshot_after
 from patronage.operators.segments import SCORED_COLUMNS, assign_segments
 from patronage.operators.transactions import IS_IDENTIFIED
 from patronage.settings import DEFAULTS, Scoring
@@ -17,6 +16,7 @@ from patronage.settings import DEFAULTS, Scoring
 
 def naive_measures(ledger: DataFrame, snapshot: date | None) -> DataFrame:
     """The three measures from every identified line with a positive quantity, whatever it is."""
+    value = "line_value" if "line_value" in ledger.columns else "quantity * price"
     return (
         ledger.where(f"{IS_IDENTIFIED} AND quantity > 0")
         .groupBy("customer_id")
@@ -24,16 +24,18 @@ def naive_measures(ledger: DataFrame, snapshot: date | None) -> DataFrame:
             *named(
                 recency_days=F.datediff(date_literal(snapshot), F.expr("date(max(invoice_ts))")),
                 frequency="count(DISTINCT invoice)",
-                monetary=money_sum("quantity * price"),
+                monetary=money_sum(value),
             )
         )
     )
 
 
-def naive_segments(ledger: DataFrame, scoring: Scoring = DEFAULTS.scoring) -> DataFrame:
-    """The naive measures at the ledger's snapshot date, scored with edges of their own."""
-    measures = naive_measures(ledger, snapshot_after(last_day(ledger)))
-    return assign_segments(materialize(measures), scoring).selectExpr(*SCORED_COLUMNS)
+def naive_segments(
+    ledger: DataFrame, snapshot: date | None, scoring: Scoring = DEFAULTS.scoring
+) -> DataFrame:
+    """The naive measures at the snapshot date, scored with edges of their own."""
+    measures = materialize(naive_measures(ledger, snapshot))
+    return assign_segments(measures, scoring).selectExpr(*SCORED_COLUMNS)
 
 
 def beside_naive(clean: DataFrame, naive: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.columns import date_literal, money_per, money_sum, named, time_literal
+from patronage.functions.columns import date_literal, money_per, money_sum, named
 from patronage.functions.frames import materialize, scalar
-from patronage.operators.transactions import IS_PURCHASE
+from patronage.operators.transactions import IS_PURCHASE, count_of_lines, in_period
 from patronage.settings import DEFAULTS, Cutoff, Lifetime
 
 CALIBRATION_COLUMNS = ("frequency_cal", "recency_cal", "t_cal", "monetary_value_cal")
@@ -15,10 +15,7 @@ CALIBRATION_COLUMNS = ("frequency_cal", "recency_cal", "t_cal", "monetary_value_
 
 def purchases(lines: DataFrame, until: Cutoff, after: Cutoff | None = None) -> DataFrame:
     """The identified sale lines of a period. Returns are not netted."""
-    within = F.col("invoice_ts") <= time_literal(until.instant)
-    if after:
-        within &= F.col("invoice_ts") > time_literal(after.instant)
-    return lines.where(IS_PURCHASE).where(within)
+    return in_period(lines.where(IS_PURCHASE), until, after)
 
 
 def purchase_days(sales: DataFrame, removed: DataFrame | None = None) -> DataFrame:
@@ -103,7 +100,7 @@ def holdout_actuals(lines: DataFrame, cutoff: Cutoff, end: Cutoff) -> DataFrame:
         .agg(
             *named(
                 frequency_holdout="count(DISTINCT date(invoice_ts))",
-                monetary_value_holdout=money_per("sum(line_value)", "count(*)"),
+                monetary_value_holdout=money_per("sum(line_value)", count_of_lines(lines)),
                 actual_holdout_orders="count(DISTINCT invoice)",
                 actual_holdout_revenue=money_sum("line_value"),
             )

@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.columns import MONEY, money_sum, named, percent
+from patronage.functions.columns import (
+    MONEY,
+    date_literal,
+    money_sum,
+    named,
+    percent,
+    time_literal,
+)
 from patronage.functions.frames import as_report, stacked
 from patronage.operators.profiling import DUPLICATE_KEY
-from patronage.settings import DEFAULTS, LedgerRules, Reporting
+from patronage.settings import DEFAULTS, Cutoff, LedgerRules, Reporting
 from patronage.sources import schemas
 
 # Conditions on classified lines.
@@ -46,6 +53,37 @@ def classify(ledger: DataFrame, rules: LedgerRules = DEFAULTS.ledger) -> DataFra
     return ledger.withColumns({"transaction_type": kind, "line_value": value})
 
 
+def rolled_up(lines: DataFrame) -> DataFrame:
+    """The identified lines, merged where they differ only in what was bought.
+
+    The result is about as small as the list of invoices. It stands in for the lines wherever an
+    analysis is by customer, as each row says how many ``merged_lines`` it holds.
+    """
+    shared = ["customer_id", "invoice", "invoice_ts", "country", "transaction_type"]
+    totals = named(quantity="sum(quantity)", line_value="sum(line_value)", merged_lines="count(*)")
+    merged = lines.where(IS_IDENTIFIED).groupBy(*shared, *named(outgoing="quantity > 0"))
+    return merged.agg(*totals).drop("outgoing")
+
+
+def count_of_lines(lines: DataFrame) -> str:
+    """The aggregate that counts these lines, whether or not they are ``rolled_up``."""
+    return "sum(merged_lines)" if "merged_lines" in lines.columns else "count(*)"
+
+
+def in_period(lines: DataFrame, until: Cutoff, after: Cutoff | None = None) -> DataFrame:
+    """The lines of a period.
+
+    Parquet cannot skip by a time without zone, so lines that are stored by ``invoice_month`` are
+    also filtered by that.
+    """
+    lines = lines.where(F.col("invoice_ts") <= time_literal(until.instant))
+    months = F.col("invoice_month") <= date_literal(until.day)
+    if after:
+        lines = lines.where(F.col("invoice_ts") > time_literal(after.instant))
+        months &= F.col("invoice_month") >= date_literal(after.day.replace(day=1))
+    return lines.where(months) if ("invoice_month", "date") in lines.dtypes else lines
+
+
 def type_summary(lines: DataFrame) -> DataFrame:
     """Lines, distinct invoices and customers, units and value of each transaction type."""
     by_type = (

@@ -19,19 +19,13 @@ def monthly_activity(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store each buyer's cohort and every month in which they bought."""
-    store = StageStore(spark, output_dir)
-    activity = materialize(cohorts.monthly_activity(classified_lines(spark, data_dir, settings)))
-    assignment = cohorts.members_of(activity)
+    store, lines = StageStore(spark, output_dir), classified_lines(spark, data_dir, settings)
+    assignment = store.write("cohorts", cohorts.cohort_assignment(lines))
 
     def check(written: DataFrame) -> None:
         audit.enforce(audit.offset_zero_check(assignment, written))
 
-    stored, _ = run_together(
-        spark,
-        lambda: store.write("activity", activity, check=check),
-        lambda: store.write("cohorts", assignment),
-    )
-    return stored
+    return store.write("activity", cohorts.monthly_activity(lines), check=check)
 
 
 def cohort_assignment(
@@ -62,13 +56,15 @@ def retention_matrix(
 ) -> DataFrame:
     """Build the retention matrix, recount part of it, and store it in long and in wide form."""
     analysis = Analysis.of(spark, data_dir, settings)
-    activity, last_day = run_together(
+    activity, assignment, last_day = run_together(
         spark,
         lambda: materialize(cohorts.monthly_activity(analysis.lines)),
+        lambda: materialize(cohorts.cohort_assignment(analysis.lines)),
         lambda: analysis.last_day,
     )
     retention = materialize(cohorts.retention_matrix(activity, last_day))
-    audit.enforce(audit.retention_recount(retention, activity, settings.cohorts.recount_cohort))
+    recounted = settings.cohorts.recount_cohort
+    audit.enforce(audit.retention_recount(retention, activity, assignment, recounted))
     return StageStore(spark, output_dir).write_all(
         retention=retention,
         retention_counts=lambda: cohorts.wide_matrix(retention, "active_customers"),

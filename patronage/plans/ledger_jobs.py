@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.errors import CheckFailed, report
 from patronage.functions.columns import month_of
 from patronage.functions.frames import materialize
-from patronage.operators import corrections, customers, ingest, profiling, returns, transactions
+from patronage.operators import (
+    audit,
+    corrections,
+    customers,
+    ingest,
+    profiling,
+    returns,
+    transactions,
+)
 from patronage.plans.analysis import classified_lines
 from patronage.session import run_together
 from patronage.settings import DEFAULTS, Settings
@@ -117,10 +125,7 @@ def _store_lines(store: StageStore, lines: DataFrame) -> DataFrame:
     """Store classified lines by invoice month, provided that all arrive and have a type."""
 
     def check(written: DataFrame) -> None:
-        with_type = written.where("transaction_type IS NOT NULL")
-        typed, expected = run_together(store.spark, with_type.count, lines.count)
-        if typed != expected:
-            raise CheckFailed(f"{typed} of {expected} lines were stored with a type")
+        audit.require_all_lines(written, lines.count())
 
     by_month = lines.withColumn("invoice_month", month_of("invoice_ts"))
     stored = store.write("lines", by_month, partition_by=["invoice_month"], check=check)

@@ -5,11 +5,12 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.columns import date_literal, time_literal
+from patronage.functions.columns import date_literal
 from patronage.functions.frames import materialize
 from patronage.operators import backtest, lifetime_value, models, purchase_history, returns, value
 from patronage.operators.lifetime_value import PREDICTION_COLUMNS
 from patronage.operators.purchase_history import CALIBRATION_COLUMNS
+from patronage.operators.transactions import in_period
 from patronage.plans.analysis import Analysis, classified_lines
 from patronage.session import run_together
 from patronage.settings import DEFAULTS, Cutoff, ModelParameters, Settings
@@ -170,8 +171,7 @@ def clv_net_of_returns(
 ) -> DataFrame:
     """Fit and predict without the sales that had been cancelled by the cutoff."""
     cutoff = settings.lifetime.cutoff
-    lines = classified_lines(spark, data_dir, settings)
-    known = lines.where(F.col("invoice_ts") <= time_literal(cutoff.instant))
+    known = in_period(classified_lines(spark, data_dir, settings), cutoff)
     removed = materialize(returns.reversed_sales(returns.match_returns(known)))
     calibration = purchase_history.calibration_without(known, removed, cutoff)
     fit, scores = _fit_and_score(calibration, settings)

@@ -16,7 +16,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from patronage import __version__
-from patronage.errors import log
+from patronage.errors import CheckFailed, log
 from patronage.sources.store import StageStore
 
 
@@ -31,10 +31,17 @@ class Stage:
     depends_on: object = None
     files: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    check: Callable[[DataFrame], object] | None = None
+    # Sees the written table and then those of ``checked_against``, and raises to refuse it.
+    check: Callable[..., object] | None = None
+    checked_against: Sequence[str] = ()
     # Files that ``build`` puts into the output folder beside the table.
     documents: Sequence[str] = ()
 
+    @property
+    def needs(self) -> list[str]:
+        """The stages that must be stored before this one."""
+        return [*self.inputs, *self.checked_against]
+
 
 class Refresh:
     """The stages of one output folder, listed so that each comes after its inputs."""
@@ -50,13 +57,34 @@ class Refresh:
         not need it still finish and are kept for the next run.
         """
         stages = self._needed_for(self.stages if targets is None else targets)
+        return self._update(stages, self._is_current)
+
+    def fill_in(self, targets: Iterable[str]) -> None:
+        """Build the targets that were never stored. All that is stored stays, even if stale."""
+
+        def is_absent(stage: Stage) -> bool:
+            published = any(map(self.store.files.exists, map(self.store.path, stage.documents)))
+            return not published and self.store.commit(stage.name) is None
+
+        self._update(self._needed_for(targets, is_absent), lambda *_: False)
+
+    def rerun(self, name: str) -> DataFrame:
+        """Build one stage from the stored stages before it. The next run renews those after it."""
+        stage = self._stage(name)
+        stored = filter(self.store.commit, stage.needs)
+        if damaged := [table for table in stored if not self.store.is_intact(table)]:
+            raise CheckFailed(f"files are missing from the stages {', '.join(damaged)}")
+        return self._build(stage, self._fingerprint(stage))
+
+    def _update(self, stages: list[Stage], keep: Callable[[Stage, str], bool]) -> dict[str, bool]:
         running: dict[str, Future] = {}
 
         def update(stage: Stage) -> bool:
-            for name in stage.inputs:
-                running[name].result()
+            for name in stage.needs:
+                if name in running:
+                    running[name].result()
             fingerprint = self._fingerprint(stage)
-            reused = self._is_current(stage, fingerprint)
+            reused = keep(stage, fingerprint)
             if not reused:
                 self._build(stage, fingerprint)
             log.info("stage %s %s", stage.name, "reused" if reused else "built")
@@ -68,35 +96,38 @@ class Refresh:
                 running[stage.name] = pool.submit(task, stage)
         return {name: outcome.result() for name, outcome in running.items()}
 
-    def rerun(self, name: str) -> DataFrame:
-        """Build one stage from the stored stages before it. The next run renews those after it."""
-        stage = self._stage(name)
-        return self._build(stage, self._fingerprint(stage))
-
     def _stage(self, name: str) -> Stage:
         if name not in self.stages:
             raise ValueError(f"no stage named {name}; the stages are {', '.join(self.stages)}")
         return self.stages[name]
 
-    def _needed_for(self, targets: Iterable[str]) -> list[Stage]:
-        needed = {self._stage(name).name for name in targets}
+    def _needed_for(
+        self, targets: Iterable[str], counts: Callable[[Stage], bool] = lambda _: True
+    ) -> list[Stage]:
+        """The targets and what they need, in order, as far as these are stages that count."""
+        wanted, needed = {self._stage(name).name for name in targets}, []
         for stage in reversed(self.stages.values()):
-            if stage.name in needed:
-                needed.update(stage.inputs)
-        return [stage for stage in self.stages.values() if stage.name in needed]
+            if stage.name in wanted and counts(stage):
+                wanted.update(stage.needs)
+                needed.append(stage)
+        return needed[::-1]
 
     def _is_current(self, stage: Stage, fingerprint: str) -> bool:
         store = self.store
-        is_whole = all(store.files.exists(store.path(name)) for name in stage.documents)
-        return is_whole and store.notes(stage.name).get("fingerprint") == fingerprint
+        return (
+            store.notes(stage.name).get("fingerprint") == fingerprint
+            and all(store.files.exists(store.path(name)) for name in stage.documents)
+            and store.is_intact(stage.name)
+        )
 
     def _build(self, stage: Stage, fingerprint: str) -> DataFrame:
+        others = [self.store.read(name) for name in stage.checked_against]
         return self.store.write(
             stage.name,
             stage.build(*map(self.store.read, stage.inputs)),
             partition_by=stage.partition_by,
             notes={"fingerprint": fingerprint, "build": uuid.uuid4().hex},
-            check=stage.check,
+            check=stage.check and (lambda written: stage.check(written, *others)),
         )
 
     def _fingerprint(self, stage: Stage) -> str:

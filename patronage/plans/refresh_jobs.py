@@ -117,7 +117,7 @@ def _stopping_halfway(stage: Stage) -> Stage:
     def first_months(lines: DataFrame) -> DataFrame:
         return stage.build(lines).where("months_since_first_purchase = 0")
 
-    def stop(_: DataFrame) -> None:
+    def stop(*_: DataFrame) -> None:
         raise _Stopped
 
     return replace(stage, build=first_months, check=stop)
@@ -165,9 +165,12 @@ def reconcile_chain(
     output_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Store the stages up to the dashboard, and prove that counts and money tie out along them."""
+    """Prove that counts and money tie out along the stored stages up to the dashboard.
+
+    Stages that the output folder already has are audited as they are; only the others are built.
+    """
     store = StageStore(spark, output_dir)
-    Refresh(store, _ledger_stages(store, data_dir, settings)).run([*_CHAIN_STAGES, "dashboard"])
+    Refresh(store, _ledger_stages(store, data_dir, settings)).fill_in([*_CHAIN_STAGES, "dashboard"])
     links = store.write("reconciliation", audit_chain(store, settings))
     return audit.enforce(links, "link") if strict else links
 
@@ -180,9 +183,12 @@ def stage_invariants(
     output_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Store the stages up to retention, and count violations of the rules that they must keep."""
+    """Count violations of the rules that the stored stages up to retention must keep.
+
+    Stages that the output folder already has are audited as they are; only the others are built.
+    """
     store = StageStore(spark, output_dir)
-    Refresh(store, _ledger_stages(store, data_dir, settings)).run(_INVARIANT_STAGES)
+    Refresh(store, _ledger_stages(store, data_dir, settings)).fill_in(_INVARIANT_STAGES)
     checks = store.write("invariants", audit_invariants(store, settings))
     return audit.enforce(checks) if strict else checks
 

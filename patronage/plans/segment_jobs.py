@@ -21,7 +21,7 @@ from patronage.plans.analysis import Analysis, classified_lines
 from patronage.session import run_together
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.store import StageStore
-from patronage.sources.tables import read_ledger, read_table
+from patronage.sources.tables import read_table
 
 
 def rfm_table(
@@ -67,9 +67,7 @@ def rfm_segments(
     """
     analysis = Analysis.of(spark, data_dir, settings)
     scored = analysis.segments.selectExpr(*segments.SEGMENT_COLUMNS)
-    small = audit.segment_sizes(scored, settings.scoring).where("too_small").collect()
-    findings = segments.coinciding_edges(analysis.edges)
-    findings += [f"segment {row.segment} has only {row.buyers} buyers" for row in sorted(small)]
+    findings = audit.segment_findings(scored, analysis.edges, settings.scoring)
     report(findings, strict)
     return StageStore(spark, output_dir).write(
         "segments",
@@ -225,7 +223,8 @@ def champion_demotion(
 
 def naive_rfm(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure and segment customers the careless way, from all positive quantities."""
-    scored = naive.naive_segments(read_ledger(spark, data_dir), settings.scoring)
+    analysis = Analysis.of(spark, data_dir, settings)
+    scored = naive.naive_segments(analysis.ledger, analysis.snapshot, settings.scoring)
     prefixed = {name: f"naive_{name}" for name in (*rfm.MEASURES, "segment")}
     return scored.withColumnsRenamed(prefixed)
 
@@ -242,7 +241,7 @@ def naive_vs_clean(
     views = run_together(
         spark,
         lambda: analysis.segments,
-        lambda: naive.naive_segments(analysis.ledger, settings.scoring),
+        lambda: naive.naive_segments(analysis.ledger, analysis.snapshot, settings.scoring),
     )
     comparison = StageStore(spark, output_dir).write("naive_comparison", naive.beside_naive(*views))
     return naive.cleaning_impact(comparison)

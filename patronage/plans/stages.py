@@ -1,4 +1,8 @@
-"""The stages of a refresh, from raw inputs to the dashboard document."""
+"""The stages of a refresh, from raw inputs to the dashboard document.
+
+All that is worked out by customer starts from ``customer_lines``, a roll-up of the classified lines
+that is far smaller than they are. A stage that fails its check is not committed.
+"""
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
@@ -6,7 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.functions.columns import month_of
+from patronage.errors import report
+from patronage.functions.columns import month_of, named
 from patronage.functions.frames import stacked
 from patronage.operators import (
     audit,
@@ -76,62 +81,115 @@ def _ledger_stages(spark: SparkSession, inputs: Inputs, settings: Settings) -> l
             Stage("ledger", [], lambda: accepted, (settings.extracts, sheets), files),
         ]
 
+    def by_month(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("invoice_month", month_of("invoice_ts"))
+
     def lines(*loaded: DataFrame) -> DataFrame:
-        classified = transactions.classify(stacked([*typed, *loaded]), settings.ledger)
-        return classified.withColumn("invoice_month", month_of("invoice_ts"))
+        return by_month(transactions.classify(stacked([*typed, *loaded]), settings.ledger))
+
+    def check_lines(written: DataFrame, *loaded: DataFrame) -> None:
+        audit.require_all_lines(written, stacked([*typed, *loaded]).count())
+
+    def customer_lines(stored: DataFrame) -> DataFrame:
+        return by_month(transactions.rolled_up(stored)).hint("rebalance", "invoice_month")
 
+    def ledger_end(stored: DataFrame) -> DataFrame:
+        return stored.agg(*named(invoice_ts="max(invoice_ts)"))
+
+    loaded = ["ledger"] if loads else []
     tiers = partial(transactions.revenue_tiers, reporting=settings.reporting)
     return [
         *loads,
         Stage(
             "lines",
-            ["ledger"] if loads else [],
+            loaded,
             lines,
             depends_on=settings.ledger,
             files=paths,
             partition_by=["invoice_month"],
+            check=check_lines,
+            checked_against=loaded,
         ),
+        Stage("ledger_end", ["lines"], ledger_end),
+        Stage("customer_lines", ["lines"], customer_lines, partition_by=["invoice_month"]),
         Stage("revenue_tiers", ["lines"], tiers, settings.reporting.tie_out_tolerance),
-        Stage("customers", ["lines"], customers.customer_table),
+        Stage("customers", ["customer_lines"], customers.customer_table),
     ]
 
 
 def _segment_stages(settings: Settings) -> list[Stage]:
     scoring, cutoff = settings.scoring, settings.migration
 
-    def buyers(table: DataFrame, lines: DataFrame) -> DataFrame:
-        snapshot = rfm.snapshot_after(rfm.last_day(lines))
+    def buyers(table: DataFrame, end: DataFrame) -> DataFrame:
+        snapshot = rfm.snapshot_after(rfm.last_day(end))
         return rfm.measure_buyers(table, snapshot).selectExpr(*rfm.RFM_COLUMNS)
 
     def check_buyers(written: DataFrame) -> None:
         audit.enforce(audit.buyer_checks(written))
 
     def scored(measured: DataFrame) -> DataFrame:
-        return segments.assign_segments(measured, scoring).selectExpr(*segments.SEGMENT_COLUMNS)
+        edges = segments.quantile_edges(measured, scoring.bins)
+        assigned = segments.assign_segments(measured, scoring, edges)
+        report(audit.segment_findings(assigned, edges, scoring), strict=False)
+        return assigned.selectExpr(*segments.SEGMENT_COLUMNS)
+
+    def check_segments(written: DataFrame, measured: DataFrame) -> None:
+        audit.enforce(audit.label_check(measured, written))
 
-    def naive_comparison(lines: DataFrame, current: DataFrame) -> DataFrame:
-        return naive.beside_naive(current, naive.naive_segments(lines, scoring))
+    def naive_comparison(lines: DataFrame, end: DataFrame, current: DataFrame) -> DataFrame:
+        snapshot = rfm.snapshot_after(rfm.last_day(end))
+        return naive.beside_naive(current, naive.naive_segments(lines, snapshot, scoring))
 
     def moves(lines: DataFrame, current: DataFrame) -> DataFrame:
         return migration.migration_table(migration.segments_as_of(lines, cutoff, scoring), current)
 
     return [
-        Stage("buyers", ["customers", "lines"], buyers, check=check_buyers),
+        Stage("buyers", ["customers", "ledger_end"], buyers, check=check_buyers),
         Stage("excluded_customers", ["customers"], rfm.excluded_customers),
-        Stage("segments", ["buyers"], scored, scoring),
-        Stage("naive_comparison", ["lines", "segments"], naive_comparison, scoring),
-        Stage("segment_migration", ["lines", "segments"], moves, (scoring, cutoff)),
+        Stage(
+            "segments",
+            ["buyers"],
+            scored,
+            scoring,
+            check=check_segments,
+            checked_against=["buyers"],
+        ),
+        Stage(
+            "naive_comparison",
+            ["customer_lines", "ledger_end", "segments"],
+            naive_comparison,
+            scoring,
+        ),
+        Stage("segment_migration", ["customer_lines", "segments"], moves, (scoring, cutoff)),
     ]
 
 
 def _cohort_stages() -> list[Stage]:
-    def retention(activity: DataFrame, lines: DataFrame) -> DataFrame:
-        return cohorts.retention_matrix(activity, rfm.last_day(lines))
+    def assignment(table: DataFrame) -> DataFrame:
+        return cohorts.with_cohort(table).select("customer_id", "cohort_month")
+
+    def check_activity(written: DataFrame, members: DataFrame) -> None:
+        audit.enforce(audit.offset_zero_check(members, written))
+
+    def retention(activity: DataFrame, end: DataFrame) -> DataFrame:
+        return cohorts.retention_matrix(activity, rfm.last_day(end))
 
     return [
-        Stage("activity", ["lines"], cohorts.monthly_activity),
-        Stage("cohorts", ["activity"], cohorts.members_of),
-        Stage("retention", ["activity", "lines"], retention),
+        Stage("cohorts", ["customers"], assignment),
+        Stage(
+            "activity",
+            ["customer_lines"],
+            cohorts.monthly_activity,
+            check=check_activity,
+            checked_against=["cohorts"],
+        ),
+        Stage(
+            "retention",
+            ["activity", "ledger_end"],
+            retention,
+            check=lambda *tables: audit.enforce(audit.retention_recount(*tables)),
+            checked_against=["activity", "cohorts"],
+        ),
     ]
 
 
@@ -166,10 +224,10 @@ def _model_stages(spark: SparkSession, settings: Settings, refit: bool) -> list[
         model = [Stage("model_parameters", [], preset, chosen)]
     histories = partial(purchase_history.calibration, cutoff=cutoff)
     return [
-        Stage("calibration", ["lines"], histories, cutoff),
+        Stage("calibration", ["customer_lines"], histories, cutoff),
         *model,
         Stage("scores", ["calibration", "model_parameters"], scores, horizon),
-        Stage("validation", ["scores", "lines"], validation, (cutoff, end)),
+        Stage("validation", ["scores", "customer_lines"], validation, (cutoff, end)),
         Stage("backtest_metrics", ["validation"], backtest.backtest_metrics),
         Stage("decile_capture", ["validation"], backtest.decile_capture),
     ]

@@ -69,3 +69,20 @@ def is_close(got, want, tolerance: float) -> bool:
     if isinstance(got, float) and want is not None:
         return math.isclose(got, want, rel_tol=tolerance, abs_tol=1e-12)
     return got == want
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a frame, and count the rows that its Parquet scans really decode."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage import CheckFailed, SchemaError
-from patronage.operators import audit, models
+from patronage.functions.frames import small_table
+from patronage.operators import audit, dashboard, models
 from patronage.plans import refresh_jobs, sql, value_jobs
 from patronage.plans.refresh import Refresh
 from patronage.plans.stages import Inputs, all_stages
@@ -228,3 +229,73 @@ def test_dashboard_document(spark, awkward, store):
     targets = by_key(expected(awkward, "top_at_risk_targets"), "target_rank")
     ids = [target["customer_id"] for target in document["top_at_risk_targets"]]
     assert ids == [targets[rank]["customer_id"] for rank in range(1, 11)]
+
+
+def test_a_document_that_fails_its_check_is_not_published(spark, uniform, store, monkeypatch):
+    store.files.write_text(store.path("dashboard.json"), "an earlier document")
+    monkeypatch.setattr(dashboard, "document", lambda _: {"overview": {"total_customers": 0}})
+    with pytest.raises(CheckFailed, match="value_to_dashboard"):
+        value_jobs.dashboard_export(spark, uniform, output_dir=store.root)
+    assert store.files.read_text(store.path("dashboard.json")) == "an earlier document"
+
+
+def test_many_failures_of_one_check_do_not_hide_another(spark):
+    checks = small_table(spark, [("a", False)] * 500 + [("b", False)], "metric string, ok boolean")
+    with pytest.raises(CheckFailed, match="a, b$"):
+        audit.enforce(checks, "metric")
+
+
+def test_audit_jobs_leave_a_refreshed_folder_as_it_is(spark, awkward, copy):
+    def contents():
+        return {path: path.read_bytes() for path in Path(copy.root).rglob("*") if path.is_file()}
+
+    before = contents()
+    assert refresh_jobs.reconcile_chain(spark, awkward, output_dir=copy.root).first().all_ok
+    refresh_jobs.stage_invariants(spark, awkward, output_dir=copy.root)
+    changed = {path.relative_to(copy.root).parts[0] for path, _ in before.items() ^ contents().items()}
+    assert changed == {"reconciliation", "invariants"}
+
+    copy.write("segments", without(9)(copy.read("segments")))
+    assert not refresh_jobs.reconcile_chain(spark, awkward, output_dir=copy.root).first().all_ok
+
+
+@pytest.mark.parametrize("harm", [Path.unlink, lambda file: file.write_bytes(b"PAR1")])
+def test_a_stage_that_lost_data_is_rebuilt(copy, awkward, harm):
+    rows = copy.read("segments").count()
+    harm(next(Path(copy.path("segments")).rglob("*.parquet")))
+    refresh = Refresh(copy, all_stages(copy, inputs_of(awkward)))
+    with pytest.raises(CheckFailed, match="missing from the stages segments"):
+        refresh.rerun("value")
+    assert built(refresh.run(["segments"])) == {"segments"}
+    assert copy.read("segments").count() == rows
+
+
+@pytest.mark.parametrize(
+    ("name", "damage"),
+    [
+        ("lines", without(9)),
+        ("lines", setting("transaction_type", "nullif(transaction_type, 'free_item')")),
+        ("segments", doubling(9)),
+        ("activity", without(10)),
+        ("retention", setting("active_customers", "active_customers + month_offset")),
+    ],
+)
+def test_a_damaged_build_is_not_committed(copy, awkward, name, damage):
+    refresh = Refresh(copy, all_stages(copy, inputs_of(awkward)))
+    sound, before = refresh.stages[name], copy.commit(name)
+    refresh.stages[name] = replace(sound, build=lambda *inputs: damage(sound.build(*inputs)))
+    with pytest.raises(CheckFailed):
+        refresh.rerun(name)
+    assert copy.commit(name) == before
+
+
+def test_buyers_who_swapped_cohorts_are_noticed_though_all_counts_hold(copy):
+    swapped = "CASE customer_id WHEN 1 THEN 9 WHEN 9 THEN 1 ELSE customer_id END"
+    copy.write("activity", setting("customer_id", swapped)(copy.read("activity")))
+    checks = by_key(refresh_jobs.audit_invariants(copy), "check_name")
+    assert checks["offset_zero_once"]["ok"] and checks["retention_recount"]["violations"] == 3
+
+
+def test_a_refresh_reports_doubtful_segments(store, uniform, caplog):
+    Refresh(store, all_stages(store, Inputs(table_path(uniform, "invoice_lines")))).run(["segments"])
+    assert "recency edges 1 and 2 coincide" in caplog.text

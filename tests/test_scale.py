@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from patronage.functions import frames
 from patronage.functions.ranks import with_standings
 from patronage.functions.sequences import with_running_total
-from patronage.operators import purchase_history
+from patronage.operators import customers, naive, purchase_history, transactions
 from patronage.plans import ledger_jobs
 from patronage.plans.analysis import classified_lines
 from patronage.plans.catalogue import JOBS
 from patronage.settings import DEFAULTS
 from tests import brute_force
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, rows_scanned
 
 ROWS = 60_000
 
@@ -83,3 +83,22 @@ def test_filters_and_columns_reach_the_scan(spark, awkward, capsys):
     assert "IsNotNull(customer_id)" in holdout["PushedFilters"]
     assert not re.search("description|country|source_sheet", holdout["ReadSchema"])
     assert "In(stock_code" in chains["PushedFilters"]
+
+
+def test_a_period_reads_only_its_own_months(spark, awkward, store):
+    ledger_jobs.classify_transactions(spark, awkward, output_dir=store.root)
+    lines, periods = store.read("lines"), DEFAULTS.lifetime
+    actuals = purchase_history.holdout_actuals(lines, periods.cutoff, periods.holdout_end)
+    in_those_months = lines.where("invoice_month BETWEEN '2011-06-01' AND '2011-12-01'").count()
+    assert 0 < rows_scanned(actuals) <= in_those_months < lines.count() / 2
+    assert_same_rows(actuals, expected(awkward, "holdout_actuals"))
+
+
+def test_rolled_up_lines_give_the_results_of_the_lines(spark, awkward):
+    lines, periods = classified_lines(spark, awkward, DEFAULTS), DEFAULTS.lifetime
+    for operator in (
+        customers.customer_table,
+        lambda rows: purchase_history.calibration_holdout(rows, periods),
+        lambda rows: naive.naive_measures(rows, periods.cutoff.day),
+    ):
+        assert_same_rows(operator(transactions.rolled_up(lines)), operator(lines))
