@@ -10,9 +10,10 @@ from patronage.operators import customers, transactions
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources import schemas
 from patronage.sources.store import StageStore
-from patronage.sources.tables import read_ledger, read_table
+from patronage.sources.tables import read_ledger, read_table, table_path
 from patronage.streaming import jobs, merge
 from patronage.streaming.feed import replay
+from patronage.streaming.journal import JOURNAL_COLUMNS
 
 
 def _feed_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -52,12 +53,19 @@ def merge_customer_table(
 
 
 def _replayed(
-    store: StageStore, data_dir: str, table: str, job: Callable[..., DataStreamWriter], **arguments
+    store: StageStore,
+    data_dir: str,
+    table: str,
+    job: Callable[..., DataStreamWriter],
+    source: str = "invoice_feed",
+    **arguments,
 ) -> DataFrame:
-    """The table that a streaming job keeps, after it has been given the whole feed."""
-    feed = read_table(store.spark, data_dir, "invoice_feed")
-    folder = store.path(f"_replay/{table}")
-    replay(feed, schemas.FEED, folder, partial(job, store=store, **arguments))
+    """The table that a streaming job keeps, after it has been given the whole source."""
+    spark, folder = store.spark, store.path(f"_replay/{table}")
+    declared = schemas.FEED if source == "invoice_feed" else schemas.LEDGER
+    schema = read_table(spark, data_dir, source).select(*declared.names).schema
+    configured = partial(job, store=store, **arguments)
+    replay(spark, table_path(data_dir, source), schema, folder, configured)
     return store.read(table)
 
 
@@ -72,7 +80,7 @@ def stream_classify_feed(
     store = StageStore(spark, output_dir)
     return _replayed(
         store, data_dir, jobs.CLASSIFIED_FEED, jobs.classified_feed, settings=settings
-    ).drop("batch")
+    ).drop(*JOURNAL_COLUMNS)
 
 
 def stream_daily_revenue(
@@ -108,10 +116,9 @@ def stream_customer_table(
 ) -> DataFrame:
     """Stream the ledger into a customer table that is upserted after each batch."""
     store = StageStore(spark, output_dir)
-    folder = store.path(f"_replay/{jobs.CUSTOMERS}")
-    job = partial(jobs.customer_table, store=store, settings=settings)
-    replay(read_ledger(spark, data_dir), schemas.LEDGER, folder, job)
-    return store.read(jobs.CUSTOMERS)
+    return _replayed(
+        store, data_dir, jobs.CUSTOMERS, jobs.customer_table, "invoice_lines", settings=settings
+    )
 
 
 def stream_cohort_retention(

@@ -1,25 +1,40 @@
 """Reading delivered files as a stream, and running a streaming job on them."""
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from patronage.errors import CheckFailed
 from patronage.sources.files import Files
+from patronage.sources.store import StageStore
 
 _ROWS_KEPT_TOGETHER = 50
+# By default Spark ignores a file that is a week older than the newest one that it has read.
+_ANY_AGE = "36500d"
 
 
 def read_inbox(
-    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    only: str | None = None,
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder or its subfolders, under a declared schema."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """The Parquet files that arrive in a folder or its subfolders, under a declared schema.
+
+    With ``only``, just the files of that name are read for now.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if only:
+        reader = reader.option("pathGlobFilter", re.sub(r"[][*?{}\\]", r"\\\g<0>", only))
     return reader.parquet(inbox)
 
 
@@ -33,29 +48,63 @@ def catch_up(job: DataStreamWriter) -> None:
 
 
 def replay(
-    recorded: DataFrame,
+    spark: SparkSession,
+    table: str,
     schema: StructType,
     folder: str,
     job: Callable[[DataFrame], DataStreamWriter],
-    deliveries: int = 3,
+    batches: int = 3,
 ) -> None:
-    """Backfill a streaming job from a Parquet table, in deliveries to an inbox in ``folder``.
-
-    The job is stopped after each delivery and restarted from its saved progress for the next.
-    Rows are dealt out by their place in their file, so deliveries are of even size and not in time
-    order. Running a replay again sends only the deliveries that have not arrived yet.
+    """Backfill a streaming job from the Parquet table at a path, with restarts between batches.
 
-    This copies the table. One that already lies in many files can be given to ``read_inbox``.
+    A table of several files is streamed where it lies; a single file is dealt out to an inbox in
+    ``folder``. Running a replay again sends only what has not arrived yet, so the table may grow.
+    If rows that have arrived were changed or taken away, it fails.
     """
+    files, recorded = Files(spark, folder), spark.read.parquet(table)
+    has_inbox, has_list = (files.exists(f"{folder}/{name}") for name in ("inbox", "files"))
+    if has_list or not has_inbox and len(recorded.inputFiles()) > 1:
+        streams = _own_files(spark, table, schema, f"{folder}/files", batches)
+    else:
+        streams = _dealt_out(recorded, schema, folder, batches)
+    for stream in streams:
+        catch_up(job(stream))
+
+
+def _own_files(
+    spark: SparkSession, table: str, schema: StructType, folder: str, batches: int
+) -> Iterator[DataFrame]:
+    """One file of the table, and then all. Spark remembers which of them it has read."""
+    listing = spark.read.load(table, "binaryFile", recursiveFileLookup=True).drop("content")
+    store = StageStore(spark, folder)
+    if store.commit("listing") and not store.read("listing").exceptAll(listing).isEmpty():
+        raise CheckFailed(f"files of {table} have changed since they were streamed")
+    count, first = store.write("listing", listing).selectExpr("count(*)", "min(path)").first()
+    yield read_inbox(spark, table, schema, only=unquote(first.rpartition("/")[2]))
+    yield read_inbox(spark, table, schema, files_per_batch=max(count // max(batches - 1, 1), 1))
+
+
+def _dealt_out(
+    recorded: DataFrame, schema: StructType, folder: str, batches: int
+) -> Iterator[DataFrame]:
+    """The inbox after each delivery. Rows go by their place in the file, not in time order."""
     spark = recorded.sparkSession
     files, inbox, outbox = Files(spark, folder), f"{folder}/inbox", f"{folder}/{uuid.uuid4().hex}"
-    turn = F.expr(f"pmod(_metadata.row_index div {_ROWS_KEPT_TOGETHER}, {deliveries})")
-    arrived = [int(name.partition("=")[2]) for name in files.names_in(inbox)]
-    waiting = recorded.select(*schema.names, turn.alias("delivery"))
-    waiting.where(~F.col("delivery").isin(arrived)).write.partitionBy("delivery").parquet(outbox)
+    if numbers := [int(name.partition("=")[2]) for name in files.names_in(inbox)]:
+        rows = recorded.select(*schema.names)
+        arrived = spark.read.schema(schema).parquet(inbox, recursiveFileLookup=True)
+        if not arrived.exceptAll(rows).isEmpty():
+            raise CheckFailed(f"rows in {inbox} are no longer in the table that they came from")
+        deliveries = [max(numbers) + 1]
+        waiting = rows.exceptAll(arrived).withColumn("delivery", F.lit(deliveries[0]))
+    else:
+        deliveries = range(batches)
+        turn = F.expr(f"pmod(_metadata.row_index div {_ROWS_KEPT_TOGETHER}, {batches})")
+        waiting = recorded.select(*schema.names, turn.alias("delivery"))
+    waiting.write.partitionBy("delivery").parquet(outbox)
 
     files.make_folder(inbox)
-    for name in (f"delivery={number}" for number in range(deliveries)):
+    for name in (f"delivery={number}" for number in deliveries):
         if files.exists(f"{outbox}/{name}"):
             files.move(f"{outbox}/{name}", f"{inbox}/{name}")
-        catch_up(job(read_inbox(spark, inbox, schema)))
+        yield read_inbox(spark, inbox, schema)

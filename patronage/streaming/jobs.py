@@ -5,6 +5,7 @@ be lost or counted twice. Spark's progress is saved in the store, and every tabl
 batch in it, so a batch that is run again after a failure does only what is still missing.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -12,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from patronage.errors import CheckFailed
 from patronage.functions.columns import named
 from patronage.functions.frames import as_report, materialize, scalar, small_table, stacked
 from patronage.operators import cohorts, customers, lifetime_value, purchase_history, rfm, segments
@@ -40,8 +42,12 @@ def classified_feed(
     feed: DataFrame, store: StageStore, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
     """Append every line exactly once to a table, with its type, its value and its batch."""
-    journal = Journal(store, CLASSIFIED_FEED, settings.ledger)
-    return _for_each_batch(feed, store, CLASSIFIED_FEED, journal.admit)
+    journal = Journal(store, CLASSIFIED_FEED, settings.ledger, whole_lines=True)
+
+    def append(deliveries: DataFrame, batch: int) -> None:
+        journal.record(journal.unseen(deliveries, batch), batch)
+
+    return _for_each_batch(feed, store, CLASSIFIED_FEED, append)
 
 
 def daily_revenue(
@@ -146,8 +152,26 @@ def clv_scores(
 def _for_each_batch(
     stream: DataFrame, store: StageStore, table: str, take_in: TakeIn
 ) -> DataStreamWriter:
-    progress = store.path(f"_progress/{table}")
-    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(take_in)
+    """Batch numbers mean something only within one query, so a table is tied to the query's id.
+
+    Spark gives a job a new id, and counts from 0 again, when its saved progress is gone.
+    """
+    files, progress = store.files, store.path(f"_progress/{table}")
+    owner, metadata = store.path(f"{table}/_query_id"), f"{progress}/metadata"
+
+    def query_id() -> str | None:
+        is_saved = files.exists(metadata) and files.names_in(f"{progress}/offsets")
+        return json.loads(files.read_text(metadata))["id"] if is_saved else None
+
+    def claim_and_take_in(rows: DataFrame, batch: int) -> None:
+        if not files.exists(owner):
+            files.write_text(f"{owner}.draft", query_id())
+            files.move(f"{owner}.draft", owner)
+        take_in(rows, batch)
+
+    if files.exists(owner) and files.read_text(owner) != query_id():
+        raise CheckFailed(f"the progress in {progress} was lost; restore it, or use a new folder")
+    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(claim_and_take_in)
 
 
 def _for_new_lines(
@@ -171,8 +195,7 @@ def _daily_totals(
     stored ones, except for the ``maxima``.
     """
     journal = Journal(store, f"{table}_journal", settings.ledger)
-    no_lines = journal.last_lines().limit(0)
-    no_days = by_day(no_lines, no_lines)
+    no_days = by_day(journal.no_lines, journal.no_lines)
     day, *measures = no_days.columns
     merged = named(**{name: f"{'max' if name in maxima else 'sum'}({name})" for name in measures})
     if store.commit(table) is None:

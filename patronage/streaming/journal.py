@@ -1,6 +1,6 @@
 """Letting each line of the feed through exactly once.
 
-A *journal* is an append-only table of the classified lines that a job has admitted, with the number
+A *journal* is an append-only table of the ids of the lines that a job has admitted, with the number
 of the batch that brought each. It takes the place of a streaming ``dropDuplicates``, whose state
 could never expire here and which would send all copies of a much-repeated line to one task.
 """
@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import CheckFailed
-from patronage.functions.columns import time_literal
-from patronage.functions.frames import small_table
+from patronage.functions.columns import month_of
+from patronage.functions.frames import materialize, small_table
 from patronage.operators.transactions import classify
 from patronage.settings import LedgerRules
 from patronage.sources import schemas
@@ -18,62 +18,79 @@ from patronage.sources.store import StageStore
 
 # The batch number of whatever was there before the feed began.
 HISTORY = -1
+# What a journal adds to the lines in it.
+JOURNAL_COLUMNS = ("batch", "posted_date", "posted_month")
 
 
 def has_batch(store: StageStore, table: str, batch: int) -> bool:
     """Whether a table holds a batch already. Checking this makes a write safe to run again.
 
-    Only the latest batch is ever run again. An older number means that the job's saved progress was
-    lost, and skipping such batches would silently drop their lines.
+    Only the latest batch is ever run again. Any number but that or the next means that the table
+    and the job's saved progress do not belong together, and going on would silently drop lines.
     """
     last = store.notes(table).get("batch", HISTORY - 1)
-    if HISTORY < batch < last:
+    if HISTORY < batch < last or batch > max(last, HISTORY) + 1:
         raise CheckFailed(f"{store.path(table)} is at batch {last}, but was given batch {batch}")
     return last >= batch
 
 
+def with_posted_date(lines: DataFrame) -> DataFrame:
+    """Add ``posted_date``. Parquet can skip by a date, but not by a time without zone."""
+    return lines.withColumn("posted_date", F.to_date("posted_ts"))
+
+
 def unseen_lines(deliveries: DataFrame, seen: DataFrame, rules: LedgerRules) -> DataFrame:
     """The classified lines of a batch whose ids ``seen`` lacks, each once.
 
     Deliveries of one line are equal in every column. So copies collapse before the shuffle, and
-    only stored lines posted within the batch's own period are looked at; older files are skipped.
+    only stored lines with the ``posted_date`` of some delivery are read.
     """
     schemas.require(deliveries, schemas.FEED, "feed batch")
-    new = deliveries.distinct()
-    ((first, last),) = deliveries.selectExpr("min(posted_ts)", "max(posted_ts)").collect()
-    if first is not None:
-        period = F.col("posted_ts").between(time_literal(first), time_literal(last))
-        new = new.join(seen.where(period).select("line_id"), "line_id", "left_anti")
+    days = [day for (day,) in deliveries.select(F.to_date("posted_ts")).distinct().collect()]
+    seen = seen.where(F.col("posted_date").isin(days))
+    if "posted_month" in seen.columns:
+        seen = seen.where(F.col("posted_month").isin({day.replace(day=1) for day in days}))
+    new = deliveries.distinct().join(seen.select("line_id"), "line_id", "left_anti")
     return classify(new, rules)
 
 
 class Journal:
-    """The journal ``table`` of a store, which is created empty if it does not exist."""
+    """The journal ``table`` of a store, which is created empty if it does not exist.
+
+    With ``whole_lines`` it keeps the classified lines themselves, and not only their ids.
+    """
 
-    def __init__(self, store: StageStore, table: str, rules: LedgerRules):
-        self.store, self.table, self.rules = store, table, rules
+    def __init__(
+        self, store: StageStore, table: str, rules: LedgerRules, whole_lines: bool = False
+    ):
+        self.store, self.table, self.rules, self.whole_lines = store, table, rules, whole_lines
+        self.no_lines = classify(small_table(store.spark, [], schemas.FEED), rules)
         if store.commit(table) is None:
-            self.append(classify(small_table(store.spark, [], schemas.FEED), rules), HISTORY)
+            empty = self._entries(self.no_lines, HISTORY)
+            store.write(table, empty, partition_by=["posted_month"], notes={"batch": HISTORY})
 
     def last_batch(self) -> int:
         """The number of the latest batch."""
         return self.store.notes(self.table)["batch"]
 
-    def last_lines(self) -> DataFrame:
-        """The lines that the latest batch brought."""
-        newest = self.store.read_newest(self.table)
-        return newest.where(f"batch = {self.last_batch()}").drop("batch")
+    def unseen(self, deliveries: DataFrame, batch: int) -> DataFrame:
+        """The classified lines of a numbered batch that no earlier batch has brought."""
+        earlier = self.store.read(self.table).where(f"batch < {batch}")
+        return unseen_lines(deliveries, earlier, self.rules)
 
-    def unseen(self, deliveries: DataFrame) -> DataFrame:
-        """The classified lines of a batch that are not in the journal yet."""
-        return unseen_lines(deliveries, self.store.read(self.table), self.rules)
-
-    def append(self, lines: DataFrame, batch: int) -> None:
-        """One write both gives new lines their batch and marks them as seen."""
-        self.store.add(self.table, lines.withColumn("batch", F.lit(batch)), notes={"batch": batch})
+    def record(self, lines: DataFrame, batch: int) -> None:
+        """Mark the new lines of a batch as seen, unless that has been done."""
+        if not has_batch(self.store, self.table, batch):
+            self.store.add(self.table, self._entries(lines, batch), notes={"batch": batch})
 
     def admit(self, deliveries: DataFrame, batch: int) -> DataFrame:
-        """The new lines of a numbered batch; the same ones if the batch is run again."""
-        if not has_batch(self.store, self.table, batch):
-            self.append(self.unseen(deliveries), batch)
-        return self.last_lines()
+        """Record and return the new lines of a batch; the same ones if the batch is run again."""
+        lines = materialize(self.unseen(deliveries, batch))
+        self.record(lines, batch)
+        return lines
+
+    def _entries(self, lines: DataFrame, batch: int) -> DataFrame:
+        entries = with_posted_date(lines.withColumn("batch", F.lit(batch)))
+        entries = entries.withColumn("posted_month", month_of("posted_ts"))
+        kept = entries if self.whole_lines else entries.select("line_id", *JOURNAL_COLUMNS)
+        return kept.sortWithinPartitions("posted_month", "posted_date")

@@ -10,11 +10,12 @@ from patronage.functions.frames import materialize
 from patronage.operators.transactions import classify
 from patronage.settings import DEFAULTS, LedgerRules
 from patronage.sources.store import StageStore
-from patronage.streaming.journal import HISTORY, Journal, has_batch, unseen_lines
+from patronage.streaming.journal import HISTORY, Journal, unseen_lines, with_posted_date
 from patronage.streaming.state import update_customers
 
 LINES = "merged_lines"
 CUSTOMERS = "merged_customers"
+_LATEST_BATCH = "merged_customers_latest_batch"
 
 
 def monthly_batches(feed: DataFrame) -> Iterator[DataFrame]:
@@ -30,7 +31,7 @@ def start_ledger(
     """Store the classified ledger by invoice month as the base for batches, unless it is stored."""
     if store.commit(LINES) is None:
         feed_columns = named(line_id="bigint(NULL)", posted_ts="CAST(NULL AS timestamp_ntz)")
-        lines = _with_month(classify(ledger, rules).select("*", *feed_columns))
+        lines = _with_dates(classify(ledger, rules).select("*", *feed_columns))
         store.write(LINES, lines, partition_by=["invoice_month"])
 
 
@@ -41,7 +42,7 @@ def merge_into_ledger(
     from_feed = store.read_added(LINES)
     lines = materialize(unseen_lines(batch, from_feed, rules))
     if not lines.isEmpty():
-        rows = from_feed.limit(0).unionByName(_with_month(lines), allowMissingColumns=True)
+        rows = from_feed.limit(0).unionByName(_with_dates(lines), allowMissingColumns=True)
         store.add(LINES, rows)
 
 
@@ -60,15 +61,21 @@ def merge_into_customers(
     if store.commit(CUSTOMERS) is None:
         raise FileNotFoundError(f"no customer table to merge into at {store.path(CUSTOMERS)}")
     journal = Journal(store, f"{CUSTOMERS}_journal", rules)
-    last = journal.last_batch()
-    if not has_batch(store, CUSTOMERS, last):  # the previous merge broke off between its writes
-        update_customers(store, CUSTOMERS, journal.last_lines(), last)
 
-    lines = materialize(journal.unseen(batch))
+    def finish_latest() -> None:
+        """Each step is skipped if it was done, so this also completes a merge that broke off."""
+        if store.commit(_LATEST_BATCH):
+            lines, number = store.read(_LATEST_BATCH), store.notes(_LATEST_BATCH)["batch"]
+            journal.record(lines, number)
+            update_customers(store, CUSTOMERS, lines, number)
+
+    finish_latest()
+    number = journal.last_batch() + 1
+    lines = materialize(journal.unseen(batch, number))
     if not lines.isEmpty():
-        journal.append(lines, last + 1)
-        update_customers(store, CUSTOMERS, journal.last_lines(), last + 1)
+        store.write(_LATEST_BATCH, lines, notes={"batch": number})
+        finish_latest()
 
 
-def _with_month(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("invoice_month", month_of("invoice_ts"))
+def _with_dates(lines: DataFrame) -> DataFrame:
+    return with_posted_date(lines).withColumn("invoice_month", month_of("invoice_ts"))

@@ -4,7 +4,8 @@ A batch is summarised like the whole ledger would be, and merged into the stored
 customers with sums, extremes and set unions. None of these depends on order, so a late line is no
 special case and the result equals a full rebuild whatever the batches were. A row holds only what
 the calendar or the list of countries bounds. Invoices, of which one customer may have any number,
-are kept in a table of their own.
+are kept in a table of their own. Both are stored in key order, and a batch reads only the key ranges
+that it touches.
 """
 
 from collections.abc import Callable, Mapping
@@ -18,6 +19,7 @@ from patronage.operators import cohorts, customers, purchase_history
 from patronage.operators.transactions import IS_IDENTIFIED, IS_PURCHASE, IS_SALE
 from patronage.sources.store import StageStore
 from patronage.streaming.journal import HISTORY, has_batch
+from patronage.streaming.key_ranges import in_key_order, near
 
 
 @dataclass(frozen=True)
@@ -47,12 +49,13 @@ class CustomerState:
         rows = self.summarise(Batch(store, self.table, lines, batch))
         if store.commit(self.table):
             affected = lines.select("customer_id").distinct()
-            old = store.read(self.table).join(affected, "customer_id", "left_semi")
+            old = near(store.read(self.table), affected, "customer_id")
+            old = old.join(affected, "customer_id", "left_semi")
             merged = [f"IF(old IS NULL, {c}, {both}) AS {c}" for c, both in self.merge.items()]
             rows = rows.join(
                 old.selectExpr("customer_id", "struct(*) AS old"), "customer_id", "left"
             ).selectExpr("customer_id", *merged)
-        changed = rows.withColumn("batch", F.lit(batch))
+        changed = in_key_order(rows.withColumn("batch", F.lit(batch)), "customer_id")
         store.add(self.table, changed, key=["customer_id"], notes={"batch": batch})
 
 
@@ -113,13 +116,13 @@ def _order_totals(batch: Batch) -> DataFrame:
     store, table, number = batch.store, f"{batch.table}_orders", batch.number
     if not has_batch(store, table, number):
         placed = customers.orders(batch.lines).withColumn("batch", F.lit(number))
-        store.add(table, placed, notes={"batch": number})
+        store.add(table, in_key_order(placed, "invoice"), notes={"batch": number})
     placed = store.read_newest(table).where(f"batch = {number}")
     if number == HISTORY:
         return customers.order_totals(placed)
 
     order = ["customer_id", "invoice"]
-    earlier = store.read(table).where(f"batch < {number}")
+    earlier = near(store.read(table).where(f"batch < {number}"), placed, "invoice")
     counted = (
         placed.join(earlier.selectExpr(*order, "first_sale AS earlier_sale"), order)
         .groupBy(order)

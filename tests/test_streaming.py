@@ -1,23 +1,28 @@
 """Late lines, redeliveries and failures. Final results are compared in test_job_results.py."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from patronage import CheckFailed, SchemaError
 from patronage.functions.frames import small_table
 from patronage.operators.customers import customer_table
+from patronage.operators.transactions import classify
 from patronage.plans.catalogue import JOBS
 from patronage.settings import DEFAULTS
 from patronage.sources.schemas import FEED
 from patronage.sources.store import StageStore
-from patronage.streaming import feed, jobs, merge
+from patronage.streaming import feed, jobs, merge, state
 from patronage.streaming.journal import Journal
+from patronage.streaming.key_ranges import near
 from tests.shops import classified, delivery, ledger_of, line, write_table
-from tests.support import assert_same_rows, by_key, expected
+from tests.support import assert_same_rows, by_key, expected, rows_scanned
 
 HISTORY = [
     line("1", "2011-01-10 10:00", 1),
@@ -107,8 +112,8 @@ def test_an_interrupted_replay_continues_where_it_stopped(spark, store, crash_on
     write_table(tmp_path / "feed.parquet", rows, FEED)
 
     def replay():
-        recorded = spark.read.parquet(str(tmp_path / "feed.parquet"))
-        feed.replay(recorded, FEED, store.path("_replay"), partial(jobs.feed_quality, store=store))
+        job = partial(jobs.feed_quality, store=store)
+        feed.replay(spark, str(tmp_path / "feed.parquet"), FEED, store.path("_replay"), job)
 
     crash_once(jobs.FEED_QUALITY)
     with pytest.raises(Exception, match="storage went away"):
@@ -163,3 +168,79 @@ def test_a_batch_with_wrong_columns_is_refused(spark, store):
     merge.start_ledger(store, ledger_of(spark, HISTORY))
     with pytest.raises(SchemaError, match="line_id is absent"):
         merge.merge_into_ledger(store, ledger_of(spark, [NEW_SALE]))
+
+
+def test_progress_lost_after_the_first_batch_is_refused(store, deliver, monkeypatch):
+    deliver(jobs.classified_feed, [delivery(1, "2011-05-01", NEW_SALE)])
+    path = store.path
+    monkeypatch.setattr(store, "path", lambda name: path(name.replace("_progress", "_empty")))
+    with pytest.raises(CheckFailed, match="was lost"):
+        deliver(jobs.classified_feed, [delivery(2, "2011-05-01", NEW_SALE)])
+
+
+def copy_parts(source: str, target: Path, parts: range, table: str) -> None:
+    """Some of the thirds of a shop's table, each as a file of its own."""
+    rows, folder = pq.read_table(f"{source}/{table}.parquet"), target / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    for part in parts:
+        pq.write_table(rows[part::3], folder / f"part [{part}].parquet")
+
+
+def test_a_rerun_on_a_grown_input_equals_a_fresh_run(spark, awkward, tmp_path):
+    def rerun(job: str, first_parts: int) -> None:
+        shop, output = (tmp_path / f"{job}-{first_parts}-{kind}" for kind in ("shop", "output"))
+        streamed = "invoice_lines" if job == "stream_customer_table" else "invoice_feed"
+        if streamed == "invoice_feed":
+            copy_parts(awkward, shop, range(3), "invoice_lines")
+        copy_parts(awkward, shop, range(first_parts), streamed)
+        JOBS[job](spark, str(shop), output_dir=str(output))
+        copy_parts(awkward, shop, range(first_parts, 3), streamed)
+        again = JOBS[job](spark, str(shop), output_dir=str(output))
+        assert_same_rows(again, expected(awkward, job))
+        assert any(output.glob("_replay/*/inbox")) == (first_parts == 1), "only one file is copied"
+
+    cases = [(job, 1) for job in JOBS if job.startswith("stream_")]
+    cases += [("stream_customer_table", 2), ("stream_feed_quality", 2)]
+    with ThreadPoolExecutor(len(cases)) as pool:
+        list(pool.map(rerun, *zip(*cases)))
+
+
+@pytest.mark.parametrize("files", [1, 2])
+def test_a_rerun_on_a_changed_input_is_refused(spark, store, tmp_path, files):
+    def write(number, line_id):
+        rows = [delivery(line_id, "2011-05-01", NEW_SALE)]
+        write_table(tmp_path / "invoice_feed.parquet" / f"{number}.parquet", rows, FEED)
+
+    for number in range(files):
+        write(number, number)
+    JOBS["stream_classify_feed"](spark, str(tmp_path), output_dir=store.root)
+    write(0, 99)
+    with pytest.raises(CheckFailed, match="no longer in the table|have changed"):
+        JOBS["stream_classify_feed"](spark, str(tmp_path), output_dir=store.root)
+
+
+def test_what_a_batch_reads_does_not_grow_with_the_history(spark, tmp_path):
+    def deliveries(ids):
+        moment = "TIMESTAMP_NTZ '2011-01-01' + make_interval(0, 0, 0, int(id DIV 2000))"
+        return ids.selectExpr(
+            *("id AS line_id", f"{moment} AS posted_ts", "string(1000000 + id) AS invoice"),
+            *("'10001' AS stock_code", "'' AS description", "1L AS quantity"),
+            *(f"{moment} AS invoice_ts", "CAST(1 AS decimal(18,4)) AS price"),
+            *("id AS customer_id", "'Home' AS country"),
+        )
+
+    def rows_read(lines: int) -> list[int]:
+        store = StageStore(spark, str(tmp_path / str(lines)))
+        journal = Journal(store, "journal", DEFAULTS.ledger)
+        history = classify(deliveries(spark.range(lines)))
+        journal.record(history, 0)
+        state.BUYER_TOTALS.add(store, history, 0)
+        batch = deliveries(spark.range(5).union(spark.range(lines - 5, lines + 5)))
+        unseen = journal.unseen(batch, 1)
+        assert sorted(row.line_id for row in unseen.collect()) == list(range(lines, lines + 5))
+        orders = near(store.read("buyer_totals_orders"), batch, "invoice")
+        customers = near(store.read("buyer_totals"), batch, "customer_id")
+        return list(map(rows_scanned, (unseen, orders, customers)))
+
+    for short, long in zip(rows_read(50_000), rows_read(500_000)):
+        assert 0 < long <= 2 * short
