@@ -37,6 +37,8 @@ def store(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample():
     """A generated shop with some 70,000 lines."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

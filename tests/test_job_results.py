@@ -1,5 +1,6 @@
 """Every job with an exact result against its SQL statement or its brute-force version."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -37,6 +38,7 @@ def results(request, spark):
 
     tests = [item for item in request.session.items if "results" in item.fixturenames]
     cases = [(test.callspec.params["job"], test.callspec.params["shop"]) for test in tests]
+    cases = [case for case in cases if case[1] != "sample" or "TEST_DATA_DIR" in os.environ]
     pool = ThreadPoolExecutor(8)
     yield {(job, shop): pool.submit(run, job, request.getfixturevalue(shop)) for job, shop in cases}
     pool.shutdown(cancel_futures=True)
