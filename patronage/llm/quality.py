@@ -99,9 +99,13 @@ def judge_quality(
         f"AND nvl(lang_high_{name}, script_high_{name}), '{name}', NULL)"
         for name in spreads
     ]
-    return judged.select(
-        *measured.columns, *named(out_of_band=f"array_compact(array({', '.join(tests)}))")
-    ).withColumn("kept", F.expr("NOT base_failed AND size(out_of_band) = 0"))
+    verdicts = named(
+        out_of_band=f"array_compact(array({', '.join(tests)}))",
+        kept="NOT base_failed AND size(out_of_band) = 0",
+    )
+    return judged.select("*", *verdicts).select(
+        "doc_id", *_COUNTS, "base_failed", "kept", "out_of_band", "lang", "script", *spreads
+    )
 
 
 def _bands(sound: DataFrame, spreads: dict[str, float], rules: Rules) -> DataFrame:
