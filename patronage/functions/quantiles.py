@@ -52,6 +52,10 @@ class Quantile:
     def __float__(self) -> float:
         return float(self.exact)
 
+    def shifted(self, amount: Number) -> "Quantile":
+        """The same quantile after ``amount`` was added to every value."""
+        return Quantile(self.low + amount, self.high + amount, self.weight)
+
 
 def exact_quantiles(
     frame: DataFrame,

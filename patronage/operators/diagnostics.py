@@ -128,13 +128,14 @@ def snapshot_sensitivity(
     """Whether other snapshot dates keep each buyer's recency bin and the buyers' order."""
     offsets = {"no_offset": 0} | {f"plus_{n}d": n for n in settings.variants.snapshot_shifts}
     # The usual snapshot already lies one day after the last line.
-    shifted = {name: f"recency_days + {days - 1}" for name, days in offsets.items()}
-    recencies = buyers.select("recency_days", *named(**shifted))
+    shifts = {"recency_days": 0} | {name: days - 1 for name, days in offsets.items()}
+    recencies = buyers.select(*named(**{name: f"recency_days + {n}" for name, n in shifts.items()}))
     shares = even_shares(settings.scoring.bins, ends=True)
-    edges = exact_quantiles(recencies, recencies.columns, shares)
+    edges = exact_quantiles(buyers, ["recency_days"], shares).get("recency_days", [])
 
     def bin_of(column: str) -> Column:
-        return edges_below(column, merged_interior(edges.get(column, [])))
+        moved = [edge.shifted(shifts[column]) for edge in edges]
+        return edges_below(column, merged_interior(moved))
 
     scenarios = [
         F.struct(

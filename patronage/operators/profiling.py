@@ -1,10 +1,10 @@
 """What is in the raw ledger before any cleaning. Text is compared exactly and repeats count."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import ALL, named, percent, quoted
-from patronage.functions.frames import as_report, lookup_join, side_by_side
+from patronage.functions.frames import as_report, lookup_join, materialize, side_by_side
 from patronage.settings import DEFAULTS, LedgerRules
 
 # Lines equal in these columns look like one sale entered twice.
@@ -13,26 +13,39 @@ DUPLICATE_KEY = ("invoice", "stock_code", "quantity", "invoice_ts", "price", "cu
 _SIGNS = {"negative": "<", "zero": "=", "positive": ">"}
 
 
-def overview(ledger: DataFrame) -> DataFrame:
-    """One row with the ledger's size, time span and numbers of distinct entities."""
-    size = ledger.agg(
-        *named(
-            row_count="count(*)",
-            column_count=F.lit(len(ledger.columns)),
-            first_ts="min(invoice_ts)",
-            last_ts="max(invoice_ts)",
-            span_days="extract(DAY FROM max(invoice_ts) - min(invoice_ts))",
-        )
-    ).selectExpr("*", "span_days / 365.25D AS span_years")
-    entities = ledger.agg(
-        *named(
-            invoices="count(DISTINCT invoice)",
-            customers="count(DISTINCT customer_id)",
-            stock_codes="count(DISTINCT stock_code)",
-            countries="count(DISTINCT country)",
-        )
+def summary(ledger: DataFrame, rules: LedgerRules = DEFAULTS.ledger) -> DataFrame:
+    """One row on the ledger's size, span, distinct entities, duplicates, signs and code formats.
+
+    All plain counts and extremes come from one aggregate.
+    """
+    span = "extract(DAY FROM max(invoice_ts) - min(invoice_ts))"
+    size = {
+        "row_count": "count(*)",
+        "column_count": F.lit(len(ledger.columns)),
+        "first_ts": "min(invoice_ts)",
+        "last_ts": "max(invoice_ts)",
+        "span_days": span,
+        "span_years": f"{span} / 365.25D",
+    }
+    entities = {
+        "invoices": "count(DISTINCT invoice)",
+        "customers": "count(DISTINCT customer_id)",
+        "stock_codes": "count(DISTINCT stock_code)",
+        "countries": "count(DISTINCT country)",
+    }
+    repeats = named(
+        duplicate_rows="duplicate_rows",
+        duplicate_pct=percent("duplicate_rows", "row_count"),
+        key_duplicate_rows="key_duplicate_rows",
+        key_duplicate_pct=percent("key_duplicate_rows", "row_count"),
     )
-    return side_by_side(size, entities)
+    signs = _signs_and_codes()
+    is_product = F.col("stock_code").rlike(rf"\A(?:{rules.product_code_pattern})\z")
+    return side_by_side(
+        ledger.withColumn("is_product", is_product).agg(*named(**size, **signs)),
+        ledger.agg(*named(**entities)),
+        duplicates(ledger),
+    ).select(*size, *entities, *repeats, *signs)
 
 
 def duplicates(ledger: DataFrame) -> DataFrame:
@@ -42,8 +55,6 @@ def duplicates(ledger: DataFrame) -> DataFrame:
     """
     hashed = ledger.withColumn("_hash", F.xxhash64(*DUPLICATE_KEY))
     repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
-    all_lines = str(ledger.count())
-    identical, same_key = "coalesce(sum(identical), 0)", "coalesce(sum(IF(lines > 1, lines, 0)), 0)"
     return (
         lookup_join(hashed, repeated, ["_hash"], "left_semi")
         .groupBy(*map(quoted, ledger.columns))
@@ -52,17 +63,15 @@ def duplicates(ledger: DataFrame) -> DataFrame:
         .agg(*named(lines="sum(_copies)", identical="sum(IF(_copies > 1, _copies, 0))"))
         .agg(
             *named(
-                duplicate_rows=identical,
-                duplicate_pct=percent(identical, all_lines),
-                key_duplicate_rows=same_key,
-                key_duplicate_pct=percent(same_key, all_lines),
+                duplicate_rows="coalesce(sum(identical), 0)",
+                key_duplicate_rows="coalesce(sum(IF(lines > 1, lines, 0)), 0)",
             )
         )
     )
 
 
-def signs_and_codes(ledger: DataFrame, rules: LedgerRules = DEFAULTS.ledger) -> DataFrame:
-    """One row with the signs and extremes of quantity and price, and the lines on odd codes."""
+def _signs_and_codes() -> dict[str, str | Column]:
+    """Aggregates for the signs and extremes of quantity and price, and the lines on odd codes."""
     measures = {}
 
     def count_share(name: str, condition: str) -> None:
@@ -74,29 +83,22 @@ def signs_and_codes(ledger: DataFrame, rules: LedgerRules = DEFAULTS.ledger) ->
             count_share(f"{sign}_{column}", f"{column} {comparison} 0")
         measures |= {f"min_{column}": f"min({column})", f"max_{column}": f"max({column})"}
     count_share("nonstandard_code", "NOT is_product")
-    is_product = F.col("stock_code").rlike(rf"\A(?:{rules.product_code_pattern})\z")
-    return ledger.withColumn("is_product", is_product).agg(*named(**measures))
-
-
-def summary(ledger: DataFrame, rules: LedgerRules = DEFAULTS.ledger) -> DataFrame:
-    """The overview, duplicates, signs and code formats in one row."""
-    return side_by_side(overview(ledger), duplicates(ledger), signs_and_codes(ledger, rules))
+    return measures
 
 
 def top_countries(ledger: DataFrame, limit: int = DEFAULTS.reporting.top_countries) -> DataFrame:
     """The countries with most lines and their share of all lines. Rank 1 is the home country."""
-    all_lines = ledger.count()
+    counts = materialize(ledger.groupBy("country").agg(*named(line_count="count(*)")))
     return (
-        ledger.where("country IS NOT NULL")
-        .groupBy("country")
-        .agg(*named(line_count="count(*)"))
+        counts.where("country IS NOT NULL")
         .orderBy(F.desc("line_count"), "country")
         .limit(limit)
+        .withColumn("all_lines", counts.agg(F.sum("line_count")).scalar())
         .select(
             *named(country_rank="row_number() OVER (ORDER BY line_count DESC, country)"),
             "country",
             "line_count",
-            *named(pct_of_lines=percent("line_count", str(all_lines))),
+            *named(pct_of_lines=percent("line_count", "all_lines")),
         )
     )
 

@@ -44,7 +44,9 @@ def variant_segments(buyers: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     buyers = buyers.select("*", *named(**shifted))
     cap_share = Fraction(str(settings.variants.cap_quantile))
     shares = sorted({*even_shares(bins), *even_shares(settings.variants.bins), cap_share})
-    found = exact_quantiles(buyers, ["recency_days", "monetary", "gross_revenue", *shifted], shares)
+    found = exact_quantiles(buyers, ["recency_days", "monetary", "gross_revenue"], shares)
+    for name, days in _shifts(settings).items():
+        found[name] = [edge.shifted(days) for edge in found.get("recency_days", [])]
 
     def quantiles(column: str, wanted: list[Fraction]) -> list[Quantile]:
         return [q for p, q in zip(shares, found.get(column, [])) if p in wanted]
