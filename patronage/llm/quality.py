@@ -38,7 +38,7 @@ SCRIPT_LEAD_BYTES = {
     "hangul": range(0xEA, 0xEE),
 }
 # Each measure, with the least spread that is assumed for it on the scale log(1 + value).
-_LEAST_SPREAD = {"chars_per_token": 0.03, "byte_fallback": 0.02, "entropy": 0.015}
+_LEAST_SPREAD = {"chars_per_token": 0.03, "byte_fallback": 0.02, "entropy": 0.012}
 _STEPS = 2000
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _CHUNK_BYTES = 2 << 20
