@@ -73,7 +73,7 @@ class StageStore:
         return None
 
     def is_intact(self, table: str) -> bool:
-        """Whether the table is finished, and still has all the files and bytes that were written."""
+        """Whether the table is finished, and still has all its files and bytes."""
         commit = self.commit(table)
         for version in commit.versions if commit else ():
             folder = self._folder(table, version)

@@ -4,8 +4,8 @@ A batch is summarised like the whole ledger would be, and merged into the stored
 customers with sums, extremes and set unions. None of these depends on order, so a late line is no
 special case and the result equals a full rebuild whatever the batches were. A row holds only what
 the calendar or the list of countries bounds. Invoices, of which one customer may have any number,
-are kept in a table of their own. Both are stored in key order, and a batch reads only the key ranges
-that it touches.
+are kept in a table of their own. Both are stored in key order, and a batch reads only the key
+ranges that it touches.
 """
 
 from collections.abc import Callable, Mapping

@@ -252,8 +252,8 @@ def test_audit_jobs_leave_a_refreshed_folder_as_it_is(spark, awkward, copy):
     before = contents()
     assert refresh_jobs.reconcile_chain(spark, awkward, output_dir=copy.root).first().all_ok
     refresh_jobs.stage_invariants(spark, awkward, output_dir=copy.root)
-    changed = {path.relative_to(copy.root).parts[0] for path, _ in before.items() ^ contents().items()}
-    assert changed == {"reconciliation", "invariants"}
+    changed = {path.relative_to(copy.root) for path, _ in before.items() ^ contents().items()}
+    assert {path.parts[0] for path in changed} == {"reconciliation", "invariants"}
 
     copy.write("segments", without(9)(copy.read("segments")))
     assert not refresh_jobs.reconcile_chain(spark, awkward, output_dir=copy.root).first().all_ok
@@ -297,5 +297,6 @@ def test_buyers_who_swapped_cohorts_are_noticed_though_all_counts_hold(copy):
 
 
 def test_a_refresh_reports_doubtful_segments(store, uniform, caplog):
-    Refresh(store, all_stages(store, Inputs(table_path(uniform, "invoice_lines")))).run(["segments"])
+    stages = all_stages(store, Inputs(table_path(uniform, "invoice_lines")))
+    Refresh(store, stages).run(["segments"])
     assert "recency edges 1 and 2 coincide" in caplog.text
