@@ -72,7 +72,7 @@ def pack(documents: DataFrame, vocabulary: Vocabulary, packing: Packing = Packin
 
 
 def sequences(pieces: DataFrame, capacity: int = Packing.capacity, pad_id: int = 0) -> DataFrame:
-    """Assemble pieces into rows of ``capacity`` ``input_ids``, with ``piece_starts`` for masking."""
+    """Join pieces into rows of ``capacity`` ``input_ids``, with ``piece_starts`` for masking."""
     in_order = "array_sort(collect_list(struct(offset, ids)))"
     gathered = pieces.groupBy("sequence_id").agg(*named(n_tokens="sum(length)", parts=in_order))
     ids = "aggregate(parts.ids, X'', (before, part) -> concat(before, part))"

@@ -41,7 +41,7 @@ def labeller(spark):
         ("<p>a <b>b</b>c\n\t d<br>e<p>&amp;lt; &#233;&nbsp;f", ["a bc d e", "&lt; é f"]),
         ('<title>t</title><script>"</p>"</script><style>p{}</style>x<!-- c -->y', ["xy"]),
         ("<div>a<div>b</div>c</div></span></div>d", ["a", "b", "c", "d"]),
-        ('<p>a<span hidden>x<span>y</span>z</span> b<div style="display: none"><p>x</div>', ["a b"]),
+        ('<p>a<span hidden>x<span>y</span>z</span> b<ul style="display: none"><li>x</ul>', ["a b"]),
         ("<head><meta><body>1 < 2<svg><text>x</text></svg><hr>b<p", ["1 < 2", "b"]),
         ("<p>a<br/>b<![bad]>c</p><![CDATA[x]]>", ["a bc"]),
         ("<div>" * 5000 + "deep", ["deep"]),

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from patronage.llm import jobs, sql, toxicity
@@ -37,7 +38,8 @@ def data_folder(spark, folder, documents, labels=(), benchmark=()):
 
 @pytest.mark.parametrize("name", ["benchmark_overlap", "repeated_passages", "near_duplicates"])
 def test_job_equals_its_sql(spark, sample, name):
-    assert_same_rows(getattr(jobs, name)(spark, sample), sql_rows(sample, getattr(sql, name.upper())))
+    job, statement = getattr(jobs, name), getattr(sql, name.upper())
+    assert_same_rows(job(spark, sample), sql_rows(sample, statement))
 
 
 def test_main_texts_are_the_articles(spark, sample):
@@ -52,7 +54,7 @@ def test_main_texts_are_the_articles(spark, sample):
 def test_quality_verdicts_agree_with_the_labels(spark, sample, tokenizer_dir):
     labels = jobs.read(spark, sample, "labels")
     judged = jobs.quality_verdicts(spark, sample).where("NOT base_failed").join(labels, "doc_id")
-    kept = dict(judged.selectExpr("quality", "int(kept) AS n").groupBy("quality").avg("n").collect())
+    kept = dict(judged.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.99 and kept[0] < 0.15
 
 
