@@ -20,8 +20,6 @@ from patronage.functions.columns import named
 from patronage.functions.frames import scalar
 from patronage.llm import ragged, tasks
 
-# A bucket owns the keys of about this much text.
-BUCKET_BYTES = 8 << 20
 _FOLDED_KEYS = 1 << 21
 _REPLIES_PER_BATCH = 1024
 
@@ -36,19 +34,11 @@ class Tally(Protocol):
 class CorpusCounts:
     """The totals of all keys that ``tally`` finds in the blocks of ``rows``."""
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        tally: Callable[[pa.RecordBatch], Tally],
-        bucket_bytes: int = BUCKET_BYTES,
-    ):
+    def __init__(self, rows: DataFrame, tally: Callable[[pa.RecordBatch], Tally]):
         self._tally = tally
         blocks = tasks.map_chunks(rows, _pack, "bytes long, content binary")
         self._blocks = tasks.settle(blocks.withColumn("block", F.monotonically_increasing_id()))
-        buckets = max(
-            scalar(self._blocks, "nvl(sum(bytes), 0)") // bucket_bytes + 1,
-            4 * rows.sparkSession.sparkContext.defaultParallelism,
-        )
+        buckets = tasks.bucket_count(rows.sparkSession, scalar(self._blocks, "nvl(sum(bytes), 0)"))
         requests = tasks.map_groups(
             self._blocks.select("block", "content"),
             lambda block, stored: [_requests(block, tally(_unpack(*next(stored))), buckets)],

@@ -4,9 +4,13 @@ A window's minimiser is the smallest hash among its short word groups, so equal
 minimisers and neighbouring windows mostly share one. Each run of such neighbours, a super-k-mer,
 travels as one string to the bucket of its minimiser. That moves about three times the text where
 single windows would move thirteen times. A bucket sorts its windows and compares their bytes.
+
+Three things keep buckets small. A chunk settles its own repeats before it sends anything; word
+groups with very many different surroundings are not used as minimisers; and a bucket that is still
+too full passes its windows on singly, each to the bucket of its own hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,22 +26,22 @@ from patronage.llm import ragged, tasks
 from patronage.llm.words import Words, gram_hashes, scramble
 
 WINDOW_WORDS = 13
-BUCKET_BYTES = 8 << 20
 _MINIMISER_WORDS = 4
-# A word group with this many different surroundings in one chunk would crowd its bucket, so the
-# most crowded ones rank last. That changes where windows meet, never whether they do.
+# A chunk reports the word groups with this many different surroundings. Those that would crowd a
+# bucket rank last, which changes where windows meet, never whether they do.
 _CROWD = 4
 _SURROUNDING_BITS = 20
+# One super-k-mer for so many bytes of a bucket's room is no crowd.
+_NEGLIGIBLE_BYTES = 1 << 14
 _MAX_DEMOTED = 1 << 16
 _LAST = np.iinfo(np.uint64).max
 # Where a run of windows stands: its row, its first word there and the number of windows.
 _PLACE = np.dtype([("doc_id", "<i8"), ("text_key", "<i8"), ("first", "<i4"), ("windows", "<i4")])
+_PARCELS = "bucket long, places binary, strings binary"
 _RESULT = f"doc_id long, text string, n_words long, n_removed long, removed_spans {docs.SPANS}"
 
 
-def cut_repeats(
-    documents: DataFrame, width: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES
-) -> DataFrame:
+def cut_repeats(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """Cut every word in a window of ``width`` words that a smaller ``doc_id`` also has.
 
     Returns ``doc_id``, the remaining ``text``, ``n_words`` before the cut, ``n_removed`` and the
@@ -46,22 +50,22 @@ def cut_repeats(
     included. Repeats within a text or among rows of one id stay. A row without an id has no place
     in the order, so it neither loses words nor costs others any.
     """
-    return _cut(docs.id_and_text(documents, docs.text_key()), width, bucket_bytes)
+    return _cut(docs.id_and_text(documents, docs.text_key()), width)
 
 
 def remove_repeats(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """The documents as ``cut_repeats`` leaves them, without those that lost all their words."""
     rows = docs.id_and_text(documents, docs.text_key(), docs.other_columns(documents))
-    remains = _cut(rows, width, BUCKET_BYTES).where("n_removed = 0 OR n_removed < n_words")
+    remains = _cut(rows, width).where("n_removed = 0 OR n_removed < n_words")
     return docs.restored(remains, documents, edited="n_removed > 0")
 
 
-def _cut(rows: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
+def _cut(rows: DataFrame, width: int) -> DataFrame:
     if width < 1:
         raise ValueError("a window has at least one word")
     ordered = rows.where("doc_id IS NOT NULL").select("doc_id", "text_key", "text")
     repeats = tasks.settle(
-        _repeated_runs(ordered, width, bucket_bytes)
+        _repeated_runs(ordered, width)
         .groupBy("doc_id", "text_key")
         .agg(*named(runs="collect_set(shiftleft(bigint(first), 32) + windows)"))
         .select(docs.row_key(), "runs")
@@ -71,9 +75,9 @@ def _cut(rows: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
     return tasks.map_chunks(marked, partial(_apply_runs, width=width), schema)
 
 
-def _repeated_runs(rows: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
+def _repeated_runs(rows: DataFrame, width: int) -> DataFrame:
     """The places of all runs of windows that a document with a smaller id has too."""
-    context = rows.sparkSession.sparkContext
+    spark = rows.sparkSession
     census = tasks.settle(
         tasks.map_chunks(
             rows.select("text"),
@@ -81,25 +85,32 @@ def _repeated_runs(rows: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
             "bytes long, minimiser array<long>, crowd array<long>",
         )
     )
-    crowds = census.select(F.inline(F.arrays_zip("minimiser", "crowd"))).groupBy("minimiser")
-    worst = crowds.agg(*named(crowd="sum(crowd)")).orderBy(F.desc("crowd"), "minimiser")
-    listed = np.array([row.minimiser for row in worst.take(_MAX_DEMOTED)], np.int64)
-    demoted = context.broadcast(np.sort(listed.view(np.uint64)))
-    windows_per_run = (_groups_per_window(width) + 1) / 2
-    volume = scalar(census, "nvl(sum(bytes), 0)") * (1 + (width - 1) / windows_per_run)
-    buckets = max(int(volume / bucket_bytes) + 1, 4 * context.defaultParallelism)
+    room = 4 * tasks.chunk_size(spark)
+    crowded = (
+        census.select(F.inline(F.arrays_zip("minimiser", "crowd")))
+        .groupBy("minimiser")
+        .agg(*named(crowd="sum(crowd)"))
+        .where(f"crowd > {room // _NEGLIGIBLE_BYTES}")
+        .orderBy(F.desc("crowd"), "minimiser")
+    )
+    listed = np.array([row.minimiser for row in crowded.take(_MAX_DEMOTED)], np.int64)
+    demoted = spark.sparkContext.broadcast(np.sort(listed.view(np.uint64)))
+    growth = 1 + (width - 1) / ((_groups_per_window(width) + 1) / 2)
+    buckets = tasks.bucket_count(spark, growth * scalar(census, "nvl(sum(bytes), 0)"))
+
+    def in_buckets(parcels: DataFrame, function: Callable, schema: str) -> DataFrame:
+        dealt = parcels.repartition("bucket")
+        return tasks.map_groups(dealt.sortWithinPartitions("bucket"), function, schema)
 
     # What a chunk sends depends on its rows. Sorted, a repeated task forms the same chunks.
-    parcels = tasks.map_chunks(
+    sent = tasks.map_chunks(
         rows.sortWithinPartitions("doc_id", "text_key"),
-        lambda chunk: _parcels(chunk, width, demoted.value, buckets),
-        "bucket long, places binary, strings binary",
-    )
-    return tasks.map_groups(
-        parcels.repartition("bucket").sortWithinPartitions("bucket"),
-        lambda _, received: _judge_bucket(received, width, 2 * bucket_bytes),
-        "doc_id long, text_key long, first int, windows int",
+        lambda chunk: _send_chunk(chunk, width, buckets, demoted.value),
+        _PARCELS,
     )
+    judged = in_buckets(sent, partial(_relay, width=width, room=room, buckets=buckets), _PARCELS)
+    schema = "doc_id long, text_key long, first int, windows int"
+    return in_buckets(judged, partial(_conclude, width=width, room=room), schema)
 
 
 def _group_hashes(words: Words, width: int) -> np.ndarray:
@@ -152,31 +163,52 @@ def _seen_earlier(
     return seen
 
 
-def _parcels(chunk: pa.RecordBatch, width: int, demoted: np.ndarray, buckets: int) -> tasks.Columns:
-    """A chunk's super-k-mers, compressed together for each bucket.
+def _send_chunk(
+    chunk: pa.RecordBatch, width: int, buckets: int, demoted: np.ndarray
+) -> tasks.Columns:
+    origins = np.zeros(chunk.num_rows, _PLACE)
+    origins["doc_id"], origins["text_key"] = chunk["doc_id"], chunk["text_key"]
+    return _parcels(Words.of(chunk["text"]).single_spaced(), origins, width, buckets, demoted)
+
 
-    Windows that the chunk itself shows to be repeats travel without their words and to any bucket.
+def _parcels(
+    words: Words, origins: np.ndarray, width: int, buckets: int, demoted: np.ndarray | None
+) -> tasks.Columns:
+    """The super-k-mers of some texts, or without ``demoted`` their single windows, by bucket.
+
+    Windows that these texts alone show to be repeats travel without their words and to any bucket.
     So a passage on a third of all pages reaches its bucket once per chunk.
     """
-    words = Words.of(chunk["text"]).single_spaced()
     windows, texts = words.windows(width)
-    ids, keys = chunk["doc_id"].to_numpy(), chunk["text_key"].to_numpy()
-    hashes = gram_hashes(words.hashes, width)[windows]
-    known = _seen_earlier(words, windows, hashes, ids[texts], width)
-    routes = _minimisers(words, width, demoted)[windows]
-    routes = np.where(routes == _LAST, hashes, routes)
-    routes[known] = (ids ^ keys).view(np.uint64)[texts[known]]
+    routes = hashes = gram_hashes(words.hashes, width)[windows]
+    known = _seen_earlier(words, windows, hashes, origins["doc_id"][texts], width)
+    if demoted is not None:
+        routes = _minimisers(words, width, demoted)[windows]
+        routes = np.where(routes == _LAST, hashes, routes)
+    routes[known] = (origins["doc_id"] ^ origins["text_key"]).view(np.uint64)[texts[known]]
 
     firsts, counts = ragged.runs(texts, known, routes)
     bucket = (scramble(routes[firsts]) % buckets).view(np.int64)
     order = np.argsort(bucket, kind="stable")
     firsts, counts, bucket = firsts[order], counts[order], bucket[order]
-    text, first = texts[firsts], windows[firsts]
-    places = np.rec.fromarrays([ids[text], keys[text], first - words.bounds[text], counts], _PLACE)
-    strings = words.spell(first, counts + width - 1)
+    places = _places(words, origins, windows[firsts], texts[firsts], counts)
+    strings = words.spell(windows[firsts], counts + width - 1)
     for run in np.flatnonzero(known[firsts]):
         strings[run] = b""
+    return _packed(bucket, places, strings)
+
+
+def _places(
+    words: Words, origins: np.ndarray, firsts: np.ndarray, texts: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """The places in their documents of runs of windows, given those of the texts they are in."""
+    places = origins[texts]
+    places["first"] += firsts - words.bounds[texts]
+    places["windows"] = counts
+    return places
+
 
+def _packed(bucket: np.ndarray, places: np.ndarray, strings: list[bytes]) -> tasks.Columns:
     compress = zstandard.ZstdCompressor(level=1).compress
     parts = [slice(start, start + length) for start, length in zip(*ragged.runs(bucket))]
     return {
@@ -186,38 +218,82 @@ def _parcels(chunk: pa.RecordBatch, width: int, demoted: np.ndarray, buckets: in
     }
 
 
-def _judge_bucket(parcels: Iterator[tuple], width: int, room: int) -> Iterator[tasks.Columns]:
-    """The repeats in one bucket. If it outgrows ``room``, what is settled is let go on the way."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    places, strings, held = [], [], 0
-    for packed_places, packed_strings in parcels:
-        lines = decompress(packed_strings)
-        places.append(np.frombuffer(decompress(packed_places), _PLACE))
-        strings += lines.split(b"\n")
-        held += len(lines) + places[-1].nbytes
-        if held > room:
-            every, distinct = np.unique(np.concatenate(places), return_index=True)
-            repeats, still_open = _judge(every, [strings[run] for run in distinct], width)
-            yield repeats
-            places, strings = [every[still_open]], [strings[run] for run in distinct[still_open]]
-            held = sum(map(len, strings)) + places[0].nbytes
-            room = max(room, 2 * held)
-    yield _judge(np.concatenate(places), strings, width)[0]
-
-
-def _judge(places: np.ndarray, strings: list[bytes], width: int) -> tuple[dict, np.ndarray]:
-    """The runs of repeats among some super-k-mers, and which of these also hold other windows."""
-    words = Words.of(pa.array(strings, pa.large_binary()))
-    windows, runs = words.windows(width)
-    hashes = gram_hashes(words.hashes, width)[windows]
-    seen = _seen_earlier(words, windows, hashes, places["doc_id"][runs], width)
-    firsts, counts = ragged.runs(runs, seen)
-    found = places[runs[firsts]]
-    found["first"] += windows[firsts] - words.bounds[runs[firsts]]
-    found["windows"] = counts
-    found = np.concatenate([found[seen[firsts]], places[words.counts == 0]])
-    still_open = np.bincount(runs[~seen], minlength=len(places)) > 0
-    return {name: found[name].copy() for name in _PLACE.names}, still_open
+class _Bucket:
+    """The super-k-mers that a bucket holds, with their places and their ``size`` in bytes."""
+
+    def __init__(self, width: int):
+        self.width, self._decompress = width, zstandard.ZstdDecompressor().decompress
+        self._hold(np.empty(0, _PLACE), [])
+
+    def _hold(self, places: np.ndarray, strings: list[bytes]) -> None:
+        self._places, self._strings = [places], strings
+        self.size = places.nbytes + sum(map(len, strings))
+
+    def _contents(self) -> tuple[Words, np.ndarray]:
+        return Words.of(pa.array(self._strings, pa.large_binary())), np.concatenate(self._places)
+
+    def receive(self, places: bytes, strings: bytes) -> None:
+        """Take in a parcel."""
+        places, strings = self._decompress(places), self._decompress(strings)
+        self._places.append(np.frombuffer(places, _PLACE))
+        self._strings += strings.split(b"\n")
+        self.size += len(places) + len(strings)
+
+    def take_repeats(self, keep_rest: bool) -> np.ndarray:
+        """The runs of repeats so far. The rest are the super-k-mers that hold other windows too."""
+        words, origins = self._contents()
+        windows, texts = words.windows(self.width)
+        hashes = gram_hashes(words.hashes, self.width)[windows]
+        seen = _seen_earlier(words, windows, hashes, origins["doc_id"][texts], self.width)
+        firsts, counts = ragged.runs(texts, seen)
+        found = _places(words, origins, windows[firsts], texts[firsts], counts)[seen[firsts]]
+        rest = np.flatnonzero(np.bincount(texts[~seen & keep_rest]))
+        places, distinct = np.unique(origins[rest], return_index=True)
+        self._hold(places, [self._strings[text] for text in rest[distinct]])
+        return np.concatenate([found, origins[words.counts == 0]])
+
+    def take_windows(self, buckets: int) -> tasks.Columns:
+        """All that is held, as parcels of single windows."""
+        parcels = _parcels(*self._contents(), self.width, buckets, None)
+        self._hold(np.empty(0, _PLACE), [])
+        return parcels
+
+
+def _relay(
+    number: int, parcels: Iterator[tuple], width: int, room: int, buckets: int
+) -> Iterator[tasks.Columns]:
+    """Parcels with a bucket's repeats and, if the rest outgrew ``room``, with all other windows."""
+    bucket, overflowed = _Bucket(width), False
+
+    def repeats(keep_rest: bool) -> tasks.Columns:
+        found = bucket.take_repeats(keep_rest)
+        return _packed(np.full(len(found), number), found, [b""] * len(found))
+
+    for parcel in parcels:
+        bucket.receive(*parcel)
+        if bucket.size > room:
+            yield repeats(keep_rest=True)
+            if bucket.size > 0.75 * room:
+                overflowed = True
+                yield bucket.take_windows(buckets)
+    yield repeats(keep_rest=overflowed)
+    yield bucket.take_windows(buckets)
+
+
+def _conclude(_: int, parcels: Iterator[tuple], width: int, room: int) -> Iterator[tasks.Columns]:
+    """The repeats as rows. Different windows are spread evenly here, and equal ones collapse."""
+    bucket = _Bucket(width)
+
+    def repeats(keep_rest: bool) -> tasks.Columns:
+        found = bucket.take_repeats(keep_rest)
+        return {name: found[name].copy() for name in _PLACE.names}
+
+    for parcel in parcels:
+        bucket.receive(*parcel)
+        if bucket.size > room:
+            yield repeats(keep_rest=True)
+            room = max(room, 2 * bucket.size)
+    yield repeats(keep_rest=False)
 
 
 def _apply_runs(chunk: pa.RecordBatch, width: int) -> tasks.Columns:

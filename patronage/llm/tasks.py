@@ -26,19 +26,32 @@ from patronage.sources.files import Files
 
 Columns = dict[str, Any]
 
-# Arrays over the words of a chunk take some thirty times its size.
-CHUNK_BYTES = 4 << 20
+CHUNK_SETTING = "spark.patronage.chunkBytes"
 _FAN_IN = 64
 _SALTS = 64
 _ARCHIVE = "patronage-code.zip"
 _shipping = threading.Lock()
 
 
+def chunk_size(spark: SparkSession) -> int:
+    """How much text a task works on at once, 4 MB unless the session says otherwise.
+
+    A task needs some sixty times as much memory. Buckets are twice this size, so raising it on
+    large executors makes the pieces of a very large shuffle fewer and larger.
+    """
+    return int(spark.conf.get(CHUNK_SETTING, str(4 << 20)))
+
+
+def bucket_count(spark: SparkSession, volume: float) -> int:
+    """How many buckets so many bytes need, and at least enough to keep all cores busy."""
+    return max(int(volume / chunk_size(spark) / 2) + 1, 4 * spark.sparkContext.defaultParallelism)
+
+
 def map_partitions(
     frame: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str | StructType,
-    chunk_bytes: int = CHUNK_BYTES,
+    chunk_bytes: int | None = None,
 ) -> DataFrame:
     """Give ``function`` each partition as chunks of at most ``chunk_bytes`` and one more row.
 
@@ -46,7 +59,7 @@ def map_partitions(
     """
     _ship_code(frame.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    fields = to_arrow_schema(schema)
+    fields, chunk_bytes = to_arrow_schema(schema), chunk_bytes or chunk_size(frame.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(part for batch in batches for part in _cut(batch, chunk_bytes)):
@@ -59,7 +72,7 @@ def map_chunks(
     frame: DataFrame,
     function: Callable[[pa.RecordBatch], Columns],
     schema: str | StructType,
-    chunk_bytes: int = CHUNK_BYTES,
+    chunk_bytes: int | None = None,
 ) -> DataFrame:
     """Apply ``function`` to each chunk by itself."""
     return map_partitions(frame, lambda chunks: map(function, chunks), schema, chunk_bytes)
@@ -89,7 +102,7 @@ def sum_over_chunks(
     frame: DataFrame,
     function: Callable[[pa.RecordBatch], np.ndarray],
     size: int,
-    chunk_bytes: int = CHUNK_BYTES,
+    chunk_bytes: int | None = None,
 ) -> np.ndarray:
     """Add up a vector per chunk in a tree, so that no process receives more than 64 of them."""
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from tokenizers import Tokenizer
 
+from patronage.llm.tasks import CHUNK_SETTING
 from patronage.llm.vocabulary import WORD_BPE, Vocabulary
 
 
@@ -24,3 +25,11 @@ def encode(tokenizer_dir):
     """The ids of a whole text, straight from the tokenizer."""
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / WORD_BPE))
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture
+def small_chunks(spark):
+    """Cut even a small corpus into many chunks, blocks and buckets."""
+    spark.conf.set(CHUNK_SETTING, "2000")
+    yield
+    spark.conf.unset(CHUNK_SETTING)

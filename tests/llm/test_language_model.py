@@ -39,7 +39,7 @@ def test_recursions_equal_the_sum_over_all_paths():
     assert found.as_vector() == pytest.approx(counts.as_vector(), rel=1e-5)
 
 
-def test_counts_and_base_scores_equal_brute_force(spark):
+def test_counts_and_base_scores_equal_brute_force(spark, small_chunks):
     rows = [(i, prose(i, i)) for i in range(80)] + odd_rows()
     held_out = [doc_id is not None and doc_id % 3 == 0 for doc_id, _ in rows]
     tokens = [[*words_of(lowered(text)), None] for _, text in rows]

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from patronage.llm import substring_dedup
+from patronage.llm import substring_dedup, tasks
 from tests.llm.corpora import in_any_order, odd_rows, prose, table, windows_of, words_of
 
 
@@ -22,8 +22,8 @@ def brute_force(rows, width):
         yield doc_id, len(words), len(gone), [w for i, w in enumerate(words) if i not in gone]
 
 
-def assert_matches_brute_force(spark, rows, width, **options):
-    found = substring_dedup.cut_repeats(table(spark, rows, 5), width, **options).collect()
+def assert_matches_brute_force(spark, rows, width):
+    found = substring_dedup.cut_repeats(table(spark, rows, 5), width).collect()
     results = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in found]
     assert in_any_order(results) == in_any_order(brute_force(rows, width))
     assert all(sum(end - start for start, end in r.removed_spans) == r.n_removed for r in found)
@@ -42,9 +42,11 @@ def test_texts_of_very_few_different_words(spark, width):
     assert_matches_brute_force(spark, rows, width)
 
 
-def test_a_bucket_that_outgrows_its_room_gives_the_same_result(spark):
-    rows = [(i, f"{prose(i, 3)} {prose('everywhere', 40)} {prose(-i, 3)}") for i in range(50)]
-    assert_matches_brute_force(spark, rows, 13, bucket_bytes=64)
+def test_buckets_that_outgrow_their_room_give_the_same_result(spark, small_chunks, monkeypatch):
+    monkeypatch.setattr(tasks, "bucket_count", lambda *_: 3)
+    passages = [f"{prose('everywhere', 20)} {prose(f'often{n}', 30)}" for n in range(40)]
+    rows = [(i, f"{prose(i, 25)} {passages[i % 40]} {prose(-i, 3)}") for i in range(150)]
+    assert_matches_brute_force(spark, rows + rows[:9], 13)
 
 
 def test_a_phrase_in_every_text_does_not_crowd_one_bucket():
@@ -54,7 +56,7 @@ def test_a_phrase_in_every_text_does_not_crowd_one_bucket():
     demoted = substring_dedup._census(chunk, 13)["minimiser"][0].view(np.uint64)
 
     def largest_share(demoted):
-        parcels = substring_dedup._parcels(chunk, 13, demoted, 100)
+        parcels = substring_dedup._send_chunk(chunk, 13, 100, demoted)
         sizes = Counter(dict(zip(parcels["bucket"], map(len, parcels["strings"]))))
         return max(sizes.values()) / sizes.total()
 
