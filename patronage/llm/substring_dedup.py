@@ -99,7 +99,7 @@ def _repeated_runs(rows: DataFrame, width: int) -> DataFrame:
     buckets = tasks.bucket_count(spark, growth * scalar(census, "nvl(sum(bytes), 0)"))
 
     def in_buckets(parcels: DataFrame, function: Callable, schema: str) -> DataFrame:
-        dealt = parcels.repartition("bucket")
+        dealt = tasks.deal_buckets(parcels, buckets)
         return tasks.map_groups(dealt.sortWithinPartitions("bucket"), function, schema)
 
     # What a chunk sends depends on its rows. Sorted, a repeated task forms the same chunks.

@@ -98,6 +98,17 @@ def map_groups(
     return map_partitions(frame, run, schema)
 
 
+def deal_buckets(frame: DataFrame, buckets: int) -> DataFrame:
+    """Partition by ``bucket``, a number below ``buckets``, giving each task equally many.
+
+    Hashing a few large keys per task would leave some tasks with three times the work of others.
+    """
+    spark = frame.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = min(buckets, max(configured, spark.sparkContext.defaultParallelism))
+    return frame.repartitionById(count, F.expr(f"int(bucket % {count})"))
+
+
 def sum_over_chunks(
     frame: DataFrame,
     function: Callable[[pa.RecordBatch], np.ndarray],
