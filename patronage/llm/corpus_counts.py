@@ -45,7 +45,7 @@ class CorpusCounts:
             "bucket long, block long, keys binary, counts binary",
         )
         # A bucket reads its requests twice, to add up and to answer, so it holds only its totals.
-        twice = requests.repartition("bucket").select(
+        twice = tasks.deal_buckets(requests, buckets).select(
             "bucket", *named(answering="explode(array(false, true))"), "block", "keys", "counts"
         )
         self._replies = tasks.settle(
