@@ -8,10 +8,12 @@ add to the number of edges.
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronage.functions.columns import named
 from patronage.llm import tasks
 
+_EDGE_BYTES = 16
 _BOTH_WAYS = "stack(2, high, low, low, high) AS (node, neighbour)"
 
 
@@ -21,9 +23,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     A node that is the smallest of its component has no row.
     """
     edges = links.where("a <> b").select(*named(high="greatest(a, b)", low="least(a, b)"))
+    edges = tasks.settle(edges)
+    buckets = edges.count() * _EDGE_BYTES // tasks.chunk_size(links.sparkSession) + 1
+    # Dealt by both ends, the edges of a hub spread over all tasks, and repeats meet.
+    bucket = F.pmod(F.xxhash64("high", "low"), buckets)
     while True:
-        contracted = tasks.map_chunks(edges.repartition("high"), _contract, "high long, low long")
-        edges = tasks.settle(contracted)
+        spread = tasks.deal_buckets(edges.withColumn("bucket", bucket), buckets).drop("bucket")
+        edges = tasks.settle(tasks.map_chunks(spread, _contract, "high long, low long"))
         if _only_stars(edges):
             return edges.toDF("node", "component")
         edges = _small_star(_large_star(edges))

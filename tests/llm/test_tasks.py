@@ -29,7 +29,7 @@ def test_a_hot_group_gets_its_aggregate_without_being_gathered(spark, many_tasks
     assert max(row["count"] for row in loads) < 2500
 
 
-def test_components_of_long_paths_and_a_large_star(spark, many_tasks):
+def test_components_of_long_paths_and_a_large_star(spark, small_chunks):
     nodes = list(range(-500, 2500))
     random.Random(1).shuffle(nodes)
     path, ring, star = nodes[:600], nodes[600:900], nodes[900:]
