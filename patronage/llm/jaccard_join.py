@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import named
+from patronage.functions.frames import scalar
 from patronage.llm import documents as docs
 from patronage.llm import ragged, tasks
 from patronage.llm.components import connected_components
@@ -31,6 +32,11 @@ _VERIFY_COST = 0.1
 _ANCHORS_TRIED = 3
 # A posting list is compared with itself in squares of this side, which spread over all tasks.
 _TILE = 1024
+# Sets that are still apart first meet this many members of each long list, and then ever more.
+_FIRST_PARTNERS, _MORE_PARTNERS = 128, 8
+# Shingles flip the bits of a signature, so two sets differ at least as much as their signatures.
+_SIGNATURE_WORDS = 8
+_SET_COLUMNS = ("shared", "signature", "prefix", "matches")
 
 
 @dataclass(frozen=True)
@@ -61,14 +67,19 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     ``text_key`` tells apart the texts of a repeated id. Rows without an id are linked like any
     other, and a group that has only such rows has a null ``component_id``.
 
-    Pairs that are already known to be connected are never formed: each set first tries a few
-    central partners, and the full prefix join then runs only between different components. A large
-    group of near copies thus costs in proportion to its size, and no link between groups is lost.
+    Pairs that are already known to be connected are never formed. Each set first tries a few
+    central partners, then growing parts of any long posting lists, and the full prefix join runs
+    only between the components that are left. A large group of near copies thus costs in proportion
+    to its size, and no link between groups is lost.
     """
     join = _PrefixJoin(documents, similarity)
-    known = connected_components(join.verified(join.anchor_candidates()))
-    further = join.verified(join.candidates(known))
-    components = connected_components(known.toDF("a", "b").union(further.select("a", "b")))
+    components = connected_components(join.verified(join.anchor_candidates()))
+    partners, is_complete = _FIRST_PARTNERS, False
+    while not is_complete:
+        pairs, is_complete = join.candidates(components, partners)
+        links = join.verified(pairs).select("a", "b")
+        components = connected_components(components.toDF("a", "b").union(links))
+        partners *= _MORE_PARTNERS
 
     sets = _with_component(join.sets.select("node", "fingerprint", "first"), components)
     leaders = tasks.with_group_aggregates(sets, "component", "node", leader="min(first)")
@@ -91,7 +102,7 @@ def similar_pairs(
     ``near_duplicate_groups`` where the groups are enough.
     """
     join = _PrefixJoin(documents, similarity)
-    links = join.verified(join.candidates()).select("set_a", "set_b", "jaccard")
+    links = join.verified(join.candidates()[0]).select("set_a", "set_b", "jaccard")
     members = join.rows.where("fingerprint IS NOT NULL")
     return links, members.select("doc_id", *named(set_id="fingerprint"))
 
@@ -117,10 +128,10 @@ class _PrefixJoin:
             frequencies.map_blocks(
                 partial(_ordered_sets, similarity=similarity),
                 "doc_id long, text_key long, n_shingles long, fingerprint binary, "
-                "shared array<long>, prefix int, matches int",
+                "shared array<long>, signature array<long>, prefix int, matches int",
             )
         )
-        same_for_all = {name: f"any_value({name})" for name in ("shared", "prefix", "matches")}
+        same_for_all = {name: f"any_value({name})" for name in _SET_COLUMNS}
         first = "min(struct(doc_id IS NULL AS nameless, doc_id, text_key))"
         self.sets = tasks.settle(
             self.rows.where("fingerprint IS NOT NULL")
@@ -171,41 +182,64 @@ class _PrefixJoin:
             .select(*named(a="node", b="anchor"))
         )
 
-    def candidates(self, connected: DataFrame | None = None) -> DataFrame:
-        """All pairs with enough prefix matches, but for those within a ``connected`` component.
+    def candidates(
+        self, connected: DataFrame | None = None, partners: int | None = None
+    ) -> tuple[DataFrame, bool]:
+        """Pairs with enough prefix matches that are not ``connected``, and whether these are all.
 
-        In each list only the sets outside its largest component need to look for partners.
+        In each list only the sets outside its largest component need to look for partners. If they
+        would still make more than ``partners`` comparisons per posting, each of them meets only
+        about so many members of a list.
         """
-        postings = self.postings.select("shingle", "node", "size", "reach", "matches")
-        if connected is None:
-            postings = postings.withColumn("component", F.col("node"))
+        members, lists = self._mixed_lists(connected)
+        work = scalar(lists, "nvl(sum(double(outsiders) * members) / sum(members), 0)")
+        if is_complete := partners is None or work <= partners:
+            rows, columns = (f"int(ceil({count} / {_TILE}))" for count in ("outsiders", "members"))
+            own, every = "pmod(hash(node), {}) AS {}", "explode(sequence(0, {} - 1)) AS {}"
+            seeking = own.format(rows, "row"), every.format(columns, "column")
+            sought = every.format(rows, "row"), own.format(columns, "column")
         else:
-            postings = _with_component(postings, connected)
-        sizes = named(
-            main="max_by(component, n + pmod(xxhash64(component), 1000003) / 1000003)",
-            rows=f"int(ceil((sum(n) - max(n)) / {_TILE}))",
-            columns=f"int(ceil(sum(n) / {_TILE}))",
-        )
-        parts = postings.groupBy("shingle", "component").agg(*named(n="count(*)"))
-        mixed_lists = tasks.settle(parts.groupBy("shingle").agg(*sizes).where("rows > 0"))
-        members = tasks.settle(postings.join(mixed_lists.hint("merge"), "shingle"))
+            # With powers of two, sets that meet in one list also meet in all shorter ones.
+            parts = f"shiftleft(1L, int(log2(greatest(members / {partners}, 1))))"
+            seeking = sought = "0 AS row", f"pmod(xxhash64(node, {partners}), {parts}) AS column"
 
-        seekers = members.where("component <> main").selectExpr(
-            "*", "pmod(hash(node), rows) AS row", "explode(sequence(0, columns - 1)) AS column"
-        )
-        partners = members.selectExpr(
-            "*", "pmod(hash(node), columns) AS column", "explode(sequence(0, rows - 1)) AS row"
+        flipped = " + ".join(
+            f"bit_count(x.signature[{i}] ^ y.signature[{i}])" for i in range(_SIGNATURE_WORDS)
         )
-        return (
-            seekers.alias("x")
-            .join(partners.alias("y").hint("merge"), ["shingle", "row", "column"])
+        most_common = f"(x.n_shared + y.n_shared - ({flipped})) DIV 2"
+        seekers = members.where("component <> main").selectExpr("*", *seeking).alias("x")
+        others = members.selectExpr("*", *sought).alias("y")
+        pairs = (
+            seekers.join(others.hint("merge"), ["shingle", "row", "column"])
             .where("x.component <> y.component AND (y.component = y.main OR x.node < y.node)")
             .where("x.size <= y.reach AND y.size <= x.reach")
+            .where(self._suffices(most_common, "x.size + y.size"))
             .groupBy(*named(a="least(x.node, y.node)", b="greatest(x.node, y.node)"))
             .agg(*named(enough="count(*) >= min(least(x.matches, y.matches))"))
-            .where("enough")
-            .select("a", "b")
         )
+        return pairs.where("enough").select("a", "b"), is_complete
+
+    def _mixed_lists(self, connected: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The postings of the lists that span several components, and those lists' sizes."""
+        sets = self.sets.select("node", "signature", *named(n_shared="size(shared)"))
+        if connected is None:
+            sets = sets.withColumn("component", F.col("node"))
+        else:
+            sets = _with_component(sets, connected)
+        postings = self.postings.select("shingle", "node", "size", "reach", "matches")
+        postings = tasks.settle(postings.join(sets.hint("merge"), "node"))
+        sizes = named(
+            main="max_by(component, n + pmod(xxhash64(component), 1000003) / 1000003)",
+            members="sum(n)",
+            outsiders="sum(n) - max(n)",
+        )
+        parts = postings.groupBy("shingle", "component").agg(*named(n="count(*)"))
+        lists = tasks.settle(parts.groupBy("shingle").agg(*sizes).where("outsiders > 0"))
+        return tasks.settle(postings.join(lists.hint("merge"), "shingle")), lists
+
+    def _suffices(self, common: str, sizes: str) -> str:
+        """The condition that two sets with so many shingles in common reach the threshold."""
+        return f"{self.part + self.whole}L * ({common}) >= {self.part} * ({sizes})"
 
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The candidate pairs that reach the threshold, with their ``jaccard`` index."""
@@ -214,9 +248,8 @@ class _PrefixJoin:
             names |= {f"size_{side}": "size", f"shared_{side}": "shared"}
             candidates = candidates.join(self.sets.select(*named(**names)).hint("merge"), side)
         common = "size(array_intersect(shared_a, shared_b))"
-        return candidates.where(
-            f"{self.part + self.whole}L * {common} >= {self.part} * (size_a + size_b)"
-        ).withColumn("jaccard", F.expr(f"{common} / (size_a + size_b - {common})"))
+        links = candidates.where(self._suffices(common, "size_a + size_b"))
+        return links.withColumn("jaccard", F.expr(f"{common} / (size_a + size_b - {common})"))
 
 
 def _with_component(frame: DataFrame, components: DataFrame) -> DataFrame:
@@ -255,14 +288,16 @@ def _ordered_sets(sets: _Shingles, totals: np.ndarray, similarity: Similarity) -
     sizes = np.diff(sets.bounds)
     least_overlap = np.maximum(-(-sizes * part // whole), 1)
     partners = totals[sets.members] - 1
-    found = {name: [None] * len(sizes) for name in ("fingerprint", "shared", "prefix", "matches")}
+    found = {name: [None] * len(sizes) for name in ("fingerprint", *_SET_COLUMNS)}
     for text in np.flatnonzero(ragged.sums(partners > 0, sets.bounds) >= least_overlap):
         own = slice(sets.bounds[text], sets.bounds[text + 1])
         shingles, others = sets.keys[sets.members[own]], partners[own]
         order = np.argsort(others, kind="stable")[np.count_nonzero(others == 0) :]
         matches = choose_matches(others[order], least_overlap[text])
         found["fingerprint"][text] = xxhash.xxh3_128_digest(shingles)
-        found["shared"][text] = shingles[order].view(np.int64)
+        found["shared"][text] = shared = shingles[order].view(np.int64)
+        flips = np.bincount(shared % (64 * _SIGNATURE_WORDS), minlength=64 * _SIGNATURE_WORDS)
+        found["signature"][text] = np.packbits(flips % 2).view(np.int64)
         found["prefix"][text] = len(order) - least_overlap[text] + matches
         found["matches"][text] = matches
     return docs.columns_of(sets.block) | {"n_shingles": sizes} | found

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from patronage.llm import jaccard_join
-from patronage.llm.components import connected_components
 from patronage.llm.jaccard_join import Similarity
 from tests.llm.corpora import in_any_order, lowered, odd_rows, prose, table, windows_of, words_of
 
@@ -50,7 +49,8 @@ def families(seed):
 
 
 @pytest.mark.parametrize("similarity", [Similarity(4, 0.85), Similarity(1, 0.5)])
-def test_groups_equal_brute_force(spark, similarity, monkeypatch):
+def test_groups_equal_brute_force(spark, similarity, small_chunks, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_FIRST_PARTNERS", 1)
     monkeypatch.setattr(jaccard_join, "_TILE", 4)
     rows = families(similarity.width) + odd_rows()
     found = jaccard_join.near_duplicate_groups(table(spark, rows), similarity)
@@ -87,13 +87,24 @@ def test_the_prefix_grows_only_where_that_rules_out_candidates():
     assert jaccard_join.choose_matches(one_long_passage, 203) == 1
 
 
-def test_a_large_group_of_near_copies_is_not_paired_up(spark):
-    generator, original = random.Random(3), prose("original", 200)
-    rows = [(i, edited(original, generator.randint(1, 2), generator)) for i in range(1500)]
-    join = jaccard_join._PrefixJoin(table(spark, rows), Similarity())
-    known = connected_components(join.verified(join.anchor_candidates()))
-    assert known.count() > 1400
-    assert join.anchor_candidates().count() + join.candidates(known).count() < 5 * len(rows)
+def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
+    """Copies with two edits link only to the few others that were edited in the same place."""
+    generator, rows = random.Random(3), []
+    for doc_id in range(3000):
+        words = prose("original", 125).split()
+        for place in generator.sample(range(5, 120), 1 + doc_id % 2):
+            words[place] = f"new{doc_id}"
+        rows.append((doc_id, " ".join(words)))
+    verify, verified = jaccard_join._PrefixJoin.verified, []
+
+    def counting(join, candidates):
+        verified.append(candidates.count())
+        return verify(join, candidates)
+
+    monkeypatch.setattr(jaccard_join._PrefixJoin, "verified", counting)
+    groups = jaccard_join.near_duplicate_groups(table(spark, rows)).collect()
+    assert {row.component_id for row in groups} == {0}
+    assert sum(verified) < 25 * len(rows)
 
 
 def test_one_row_of_each_group_stays(spark):
