@@ -28,8 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 13 words or more that an earlier document has too."""
-    return substring_dedup.remove_repeats(docs)
+    """Cut the passages of 50 words or more that an earlier document has. Stock phrases stay."""
+    return substring_dedup.remove_repeats(docs, width=50)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
