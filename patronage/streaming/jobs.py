@@ -227,8 +227,10 @@ def _publisher(
 ) -> TakeIn:
     """A function that adds lines to a summary and replaces ``table`` with what follows from it.
 
-    On a job's first start, it is run on the history at once.
+    On a job's first start, it is run on the history at once. Later starts refuse a history that has
+    grown or shrunk since, because its change would be left out.
     """
+    known = {"history_lines": history.count()}
 
     def publish(lines: DataFrame, batch: int) -> None:
         # Anonymous lines and fees move the calendar too, so its end is kept beside the table.
@@ -236,8 +238,10 @@ def _publisher(
         last_day = max(filter(None, ends), default=None)
         summary.add(store, lines, batch)
         rows = derive(store.read(summary.table), last_day and date.fromisoformat(last_day))
-        store.write(table, rows, notes={"last_day": last_day})
+        store.write(table, rows, notes={"last_day": last_day, **known})
 
     if store.commit(table) is None:
         publish(classify(history, settings.ledger), HISTORY)
+    elif not known.items() <= store.notes(table).items():
+        raise CheckFailed(f"{store.path(table)} began with another ledger; use a new folder")
     return publish

@@ -244,3 +244,9 @@ def test_what_a_batch_reads_does_not_grow_with_the_history(spark, tmp_path):
 
     for short, long in zip(rows_read(50_000), rows_read(500_000)):
         assert 0 < long <= 2 * short
+
+
+def test_a_history_that_has_grown_is_refused(spark, store, deliver):
+    deliver(jobs.cohort_retention, [delivery(1, "2011-05-01", NEW_SALE)], ledger_of(spark, HISTORY))
+    with pytest.raises(CheckFailed, match="another ledger"):
+        deliver(jobs.cohort_retention, [], ledger_of(spark, [*HISTORY, LATE_SALE]))
