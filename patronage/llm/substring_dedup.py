@@ -229,9 +229,6 @@ class _Bucket:
         self._places, self._strings = [places], strings
         self.size = places.nbytes + sum(map(len, strings))
 
-    def _contents(self) -> tuple[Words, np.ndarray]:
-        return Words.of(pa.array(self._strings, pa.large_binary())), np.concatenate(self._places)
-
     def receive(self, places: bytes, strings: bytes) -> None:
         """Take in a parcel."""
         places, strings = self._decompress(places), self._decompress(strings)
@@ -241,7 +238,7 @@ class _Bucket:
 
     def take_repeats(self, keep_rest: bool) -> np.ndarray:
         """The runs of repeats so far. The rest are the super-k-mers that hold other windows too."""
-        words, origins = self._contents()
+        words, origins = _words_in(self._strings), np.concatenate(self._places)
         windows, texts = words.windows(self.width)
         hashes = gram_hashes(words.hashes, self.width)[windows]
         seen = _seen_earlier(words, windows, hashes, origins["doc_id"][texts], self.width)
@@ -252,11 +249,17 @@ class _Bucket:
         self._hold(places, [self._strings[text] for text in rest[distinct]])
         return np.concatenate([found, origins[words.counts == 0]])
 
-    def take_windows(self, buckets: int) -> tasks.Columns:
-        """All that is held, as parcels of single windows."""
-        parcels = _parcels(*self._contents(), self.width, buckets, None)
+    def take_windows(self, buckets: int) -> Iterator[tasks.Columns]:
+        """All that is held as parcels of single windows, a part at a time as these are larger."""
+        origins, step = np.concatenate(self._places), 2 * len(self._strings) // self.width + 1
+        for start in range(0, len(origins), step):
+            words = _words_in(self._strings[start : start + step])
+            yield _parcels(words, origins[start : start + step], self.width, buckets, None)
         self._hold(np.empty(0, _PLACE), [])
-        return parcels
+
+
+def _words_in(strings: list[bytes]) -> Words:
+    return Words.of(pa.array(strings, pa.large_binary()))
 
 
 def _relay(
@@ -275,9 +278,9 @@ def _relay(
             yield repeats(keep_rest=True)
             if bucket.size > 0.75 * room:
                 overflowed = True
-                yield bucket.take_windows(buckets)
+                yield from bucket.take_windows(buckets)
     yield repeats(keep_rest=overflowed)
-    yield bucket.take_windows(buckets)
+    yield from bucket.take_windows(buckets)
 
 
 def _conclude(_: int, parcels: Iterator[tuple], width: int, room: int) -> Iterator[tasks.Columns]:

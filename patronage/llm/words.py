@@ -114,15 +114,15 @@ class Words:
         data = self.data
         return [data[start:end] for start, end in zip(starts, ends, strict=True)]
 
-    def as_arrow(self) -> pa.Array:
-        """The words as an array of byte strings."""
+    def as_arrow(self, chosen: np.ndarray | slice = slice(None)) -> pa.Array:
+        """All or some of the words as an array of byte strings."""
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
         words_and_gaps = pa.Array.from_buffers(pa.large_binary(), 2 * len(self), buffers)
-        return words_and_gaps.take(np.arange(0, 2 * len(self), 2))
+        return words_and_gaps.take(np.arange(0, 2 * len(self), 2)[chosen])
 
     def single_spaced(self) -> "Words":
-        """The same words with one space after each, so that equal windows have equal bytes."""
+        """The same words with one space after each and nothing else between them."""
         steps = np.zeros(len(self.data) + 1, np.int8)
         steps[self.starts] = 1
         steps[self.ends + 1] -= 1
@@ -142,16 +142,31 @@ class Words:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The places in ``windows`` that may be repeats, and a label that only equal ones share.
 
-        Sorting by hash sets the others aside. The labels come from the bytes, which must be single
-        spaced, so a collision of hashes costs time and changes no result.
+        Sorting by hash sets the others aside. The rest are compared word for word with one window
+        of their hash, so a collision costs time and changes no result.
         """
         place_bits = len(windows).bit_length()
         places = np.arange(len(windows), dtype=np.uint64)
         in_order = np.sort(hashes >> place_bits << place_bits | places)
         _, lengths = ragged.runs(in_order >> place_bits)
-        suspects = (in_order[np.repeat(lengths > 1, lengths)] % (1 << place_bits)).view(np.int64)
-        spelled = pa.array(self.spell(windows[suspects], width), pa.large_binary())
-        return suspects, spelled.dictionary_encode().indices.to_numpy().astype(np.int64)
+        alike = in_order[np.repeat(lengths > 1, lengths)] % (1 << place_bits)
+        groups = np.full(len(windows), -1)
+        groups[alike] = ragged.owners(lengths[lengths > 1])
+        suspects = np.flatnonzero(groups >= 0)
+        firsts, groups = windows[suspects], groups[suspects]
+
+        needed, codes = ragged.covered(firsts, firsts + width, len(self)), np.empty(len(self), "i4")
+        codes[needed] = self.as_arrow(needed).dictionary_encode().indices
+        (labels, leaders), pending = np.empty((2, len(firsts)), np.int64), np.arange(len(firsts))
+        while len(pending):
+            leaders[groups[pending]] = pending
+            labels[pending] = leaders[groups[pending]]
+            own, theirs = firsts[pending], firsts[labels[pending]]
+            differs = np.zeros(len(pending), bool)
+            for shift in range(width):
+                differs |= codes[shift:][own] != codes[shift:][theirs]
+            pending = pending[differs]
+        return suspects, labels
 
     def stretches(self, marked: np.ndarray) -> list[list[tuple[int, int]]]:
         """For each text its maximal runs of marked words, as half-open spans of word numbers."""

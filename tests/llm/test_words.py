@@ -40,7 +40,7 @@ def test_fingerprints_depend_on_every_byte_and_on_nothing_else():
 
 def test_colliding_hashes_do_not_make_windows_equal():
     text = "a b c a b d a b c"
-    words = split([text]).single_spaced()
+    words = split([text.replace("d a ", "d a\n\t")])
     windows, _ = words.windows(3)
     suspects, labels = words.equal_windows(windows, 3, np.zeros(len(windows), np.uint64))
     spelled = [windows_of(text.split(), 3)[place] for place in suspects]
