@@ -22,7 +22,7 @@ Weights = dict[str, np.ndarray]
 
 _PATH_SLOTS, _PATH_WIDTH = 1 << 16, 12
 _WORD_SLOTS, _WORD_WIDTH = 1 << 12, 4
-_SHAPE_WIDTH, _HIDDEN = 7, 24
+_SHAPE_WIDTH, _HIDDEN = 9, 24
 _INPUT_WIDTH = _PATH_WIDTH + _WORD_WIDTH + _SHAPE_WIDTH
 _DIRECTIONS = ("forwards", "backwards")
 _PAGES_PER_STEP, _LEARNING_RATE = 32, 0.02
@@ -45,14 +45,18 @@ class Pages:
         page, sizes = ragged.owners(lengths), words.counts
         containers = np.array([block.container for block in blocks], np.int64)
         container = np.unique(page << 32 | containers, return_inverse=True)[1]
-        page_words = np.bincount(page, sizes)[page]
+        page_words, container_words = (np.bincount(part, sizes)[part] for part in (page, container))
+        largest = np.zeros(len(pages))
+        np.maximum.at(largest, page, container_words)
         words_before = words.bounds[:-1] - words.bounds[ragged.bounds_of(lengths)][page]
         self.shapes = np.column_stack(
             [
                 np.log(sizes) / 2 - 1,
                 [2 * block.link_share for block in blocks],
                 [block.text[-1] in ".!?" for block in blocks],
-                2 * np.bincount(container, sizes)[container] / page_words - 1,
+                2 * container_words / page_words - 1,
+                2 * container_words / largest[page] - 1,
+                [min(block.climb, 4) - 1 for block in blocks],
                 np.diff(container, prepend=-1) != 0,
                 2 * words_before / page_words - 1,
                 np.ones(len(blocks)),

@@ -40,12 +40,12 @@ PART_NAMES = {
     "menu": "menu nav navbar navigation breadcrumb breadcrumbs pagination links topnav",
     "header": "header site-header masthead banner topbar logo",
     "footer": "footer site-footer contentinfo copyright legal foot",
-    "sidebar": "sidebar side widget related related-posts recommended popular complementary teaser",
-    "notice": "cookie cookies cookie-banner consent gdpr notice alert popup modal",
+    "sidebar": "sidebar side aside widget related-posts related recommended popular complementary",
+    "notice": "cookie cookies cookie-banner consent gdpr notice alert popup modal dialog",
     "advert": "ad ads ad-slot advert advertisement sponsor sponsored promo",
     "share": "share sharing social tags",
     "form": "search newsletter subscribe signup login",
-    "comments": "comments comment comment-list replies reply discussion responses",
+    "comments": "comments comment comment-list replies reply discussion responses thread",
 }
 _ARTICLE_CUES, *_OTHER_CUES = (
     {*PART_TAGS.get(part, ()), *(f".{name}" for name in names.split())}
@@ -69,6 +69,8 @@ class Block(NamedTuple):
     link_share: float
     # The number of the element that holds this block and its siblings.
     container: int
+    # How many elements were closed between the block before and this one.
+    climb: int
 
 
 class _Element(NamedTuple):
@@ -97,6 +99,7 @@ class BlockReader(HTMLParser):
         self._open = [_Element("", 0, 0, frozenset(), False)]
         self._open_tags = Counter()
         self._parts, self._link_chars, self._link_depth, self._elements = [], 0, 0, 0
+        self._last_depth = self._least_depth = 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         names, hidden = _read_attributes(attrs) if attrs else ("", False)
@@ -141,12 +144,15 @@ class BlockReader(HTMLParser):
             if text := " ".join("".join(self._parts).split()):
                 owner = next(element for element in reversed(self._open) if not element.unseen)
                 link_share = min(self._link_chars / len(text), 1)
-                self.blocks.append(Block(text, owner.tag, owner.path, link_share, owner.parent))
+                place = owner.parent, self._last_depth - self._least_depth
+                self.blocks.append(Block(text, owner.tag, owner.path, link_share, *place))
+                self._last_depth = self._least_depth = len(self._open)
             self._parts, self._link_chars = [], 0
 
     def _close(self) -> str:
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
+        self._least_depth = min(self._least_depth, len(self._open))
         if len(self._open) < self._link_depth:
             self._link_depth = 0
         return tag

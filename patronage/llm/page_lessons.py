@@ -51,7 +51,7 @@ class Typesetter:
 
     def lesson(self) -> Lesson:
         """One more page. Some pages mark all their parts, some a few and some none."""
-        self._marked_share = self._random.choice([0, 0.6, 1, 1, 1])
+        self._marked_share = self._random.choice([0, 0.3, 0.6, 1, 1])
         self._tag_share = self._random.choice([0, 0.5, 1])
         before = self._some("notice", "header", "menu", "form", "advert", "sidebar", "advert")
         after = self._some("share", "advert", "comments", "form", "sidebar")
@@ -120,12 +120,15 @@ class Typesetter:
         pieces = [(start, False), (title.format(self._text(1, 14)), True)]
         if title.startswith("<h1") and self._chance(0.1):
             pieces.reverse()
-        if self._chance(0.2):
+        if has_body := self._chance(0.3):
             body_start, body_end = self._element("article", self._chance(self._marked_share))
             pieces, end = [*pieces, (body_start, False)], body_end + end
-        for number in range(round(25 ** self._random.random())):
+        is_verse = self._chance(0.08 * self._marked_share)
+        for number in range(round((90 if is_verse else 25) ** self._random.random())):
             text = self._text(1, 20) if self._chance(0.2) else self._text(15, 150)
-            while self._chance(0.25):
+            if is_verse and self._chance(0.9):
+                text = self._text(1, 5)
+            while not is_verse and self._chance(0.25):
                 text += f' <a href="/">{self._text(1, 4)}</a> {self._text(1, 30)}'
             pieces.append((paragraph.format(text), True))
             if self._chance(0.15):
@@ -134,6 +137,9 @@ class Typesetter:
             if number and self._chance(0.06 * self._marked_share):
                 intruder = self._random.choice(["advert", "sidebar", "share", "form", "notice"])
                 pieces.append((self._furniture(intruder, marked=True), False))
+            elif number and has_body and self._chance(0.1):
+                banner = f'<div><a href="/">{self._text(3, 15)}</a></div>'
+                pieces.append((body_end + banner + body_start, False))
         for part in ("share", "menu", "footer", "comments"):
             if self._chance(0.12 * self._marked_share):
                 pieces.append((self._furniture(part, marked=True), False))
@@ -155,8 +161,9 @@ class Typesetter:
             listed = "<ul>" + "".join(f"<li>{anchor}</li>" for anchor in anchors) + "</ul>"
             return listed if self._chance(0.6) else block(" | ".join(anchors))
 
-        def comment(form: str) -> str:
-            return form.format(f"{self._text(1, 2)} {label()}", self._text(5, 80))
+        def entries(form: str, most: int) -> str:
+            leads = (f"{self._text(1, 2)} {label()}" for _ in range(self._random.randint(1, most)))
+            return "".join(form.format(lead, self._text(8, 100)) for lead in leads)
 
         heading = choose(["", "<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>"]).format(label())
         remark = block(f"{label()} {self._text(2, 40)}")
@@ -166,6 +173,8 @@ class Typesetter:
                 '<div><a href="/">{}</a><div class="text">{}</div></div>',
                 "<article><h4>{}</h4><p>{}</p></article>",
                 "<ul><li><p>{} {}</p></li></ul>",
+                "<p><b>{}</b> {}</p>",
+                "<div><p>{} {}</p></div>",
                 '<div><p>{} {}</p><a href="/">Reply</a></div>',
                 '<div class="content"><p>{} {}</p></div>',
             ]
@@ -176,12 +185,13 @@ class Typesetter:
             content = choose(["<h1>{}</h1>", "<div>{}</div>"]).format(label())
             content += choose(["", links(2), block(self._text(3, 12))])
         elif part == "sidebar":
-            content = heading + choose([links(8), links(8) + remark, block(self._text(10, 70))])
+            teasers = entries('<article><h3><a href="/">{}</a></h3><p>{}</p></article>', 4)
+            blurb = block(self._text(10, 70))
+            content = heading + choose([links(8), links(8) + remark, blurb, teasers])
         elif part == "form":
             content = f"{choose(['', remark])}<label>{label()}</label><button>{label()}</button>"
         elif part == "comments":
-            count = self._random.randint(1, 7)
-            content = heading + "".join(comment(comment_form) for _ in range(count))
+            content = heading + entries(comment_form, 7)
         else:
             content = remark + choose(["", "", links(2), f"<button>{label()}</button>"])
         return content.join(self._element(part, marked or self._chance(self._marked_share)))
