@@ -115,7 +115,7 @@ def sum_over_chunks(
     size: int,
     chunk_bytes: int | None = None,
 ) -> np.ndarray:
-    """Add up a vector per chunk in a tree, so that no process receives more than 64 of them."""
+    """Add up a vector per chunk in a tree of tasks, so that only the total is collected."""
 
     def add_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         total = sum(map(function, chunks), np.zeros(size))
@@ -128,7 +128,7 @@ def sum_over_chunks(
     partial_sums = map_partitions(frame, add_chunks, "vector binary", chunk_bytes)
     partial_sums = partial_sums.select(F.spark_partition_id().alias("branch"), "vector")
     branches = frame.rdd.getNumPartitions()
-    while branches > _FAN_IN:
+    while branches > 1:
         branches = -(-branches // _FAN_IN)
         merged = partial_sums.withColumn("branch", F.expr(f"branch DIV {_FAN_IN}"))
         partial_sums = map_groups(
