@@ -31,7 +31,6 @@ _END_KEY = 0
 # A word is frequent if it is at least one token in so many, and was seen so often.
 _FREQUENT_ONE_IN, _FREQUENT_COUNT = 8192, 20
 _CHUNK_BYTES = 2 << 20
-_TOKENS_PER_LANE = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -65,9 +64,8 @@ def score_documents(
         "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, "
         "classes binary, census binary",
     )
-    # Texts of like length go to one task, so that the recursions advance many at each step.
-    lane = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), n_train // _TOKENS_PER_LANE + 1)
-    by_length = coded.withColumn("lane", lane).repartition(F.floor(F.log2("n_tokens")), "lane")
+    # Texts of like length share a task, so that the recursions advance many at each step.
+    by_length = coded.withColumn("band", F.floor(F.log2("n_tokens"))).hint("rebalance", "band")
     coded = tasks.settle(by_length.sortWithinPartitions("n_tokens", "doc_id"))
 
     census = tasks.sum_over_chunks(coded.select("census").dropna(), _add_censuses, 2 * _CLASSES)
@@ -84,7 +82,7 @@ def score_documents(
         return docs.columns_of(chunk) | {"score": paths + chunk["log_counts"].to_numpy()}
 
     scored = tasks.map_chunks(
-        coded.drop("census", "lane"),
+        coded.drop("census", "band"),
         score,
         "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, "
         "score double",
