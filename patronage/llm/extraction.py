@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import named
+from patronage.functions.frames import scalar
 from patronage.llm import block_labeller, tasks
 from patronage.llm import documents as docs
 from patronage.llm.block_labeller import Weights
@@ -37,8 +38,11 @@ class Training:
 def train_labeller(pages: DataFrame, training: Training = Training()) -> Weights:
     """Fit the labeller to a table with a column ``html``. An empty table leaves it the layouts."""
     usable = pages.select("html").where(F.octet_length("html").between(1, training.page_bytes))
-    sample = usable.orderBy(F.xxhash64("html")).take(training.sample_pages)
-    parsed = [page_blocks(html) for html in dict.fromkeys(row.html for row in sample)]
+    hashed = usable.select(F.xxhash64("html").alias("key"), "html")
+    # Choosing by the keys alone keeps every task from sending its own first pages.
+    last = scalar(hashed.select("key").orderBy("key").limit(training.sample_pages), "max(key)")
+    sample = sorted(hashed.where(F.col("key") <= last).distinct().collect())
+    parsed = [page_blocks(row.html) for row in sample]
     prose = [block.text for blocks in parsed for block in blocks if not block.link_share]
     typesetter = Typesetter(prose, training.seed)
     lessons = [typesetter.lesson() for _ in range(training.made_up_pages)]
