@@ -37,6 +37,7 @@ def near(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
         .take(len(cells) * _MAX_RANGES + 1)
     )
     sizes = Counter(row.level for row in coarsest_first)
-    finest = max((level for level, size in sizes.items() if size <= _MAX_RANGES), default=None)
-    ranges = [F.col(key).between(r.low, r.high) for r in coarsest_first if r.level == finest]
+    # The listing may break off within a level, but only after one that has too many cells.
+    too_fine = min((level for level, n in sizes.items() if n > _MAX_RANGES), default=len(cells))
+    ranges = [F.col(key).between(r.low, r.high) for r in coarsest_first if r.level == too_fine - 1]
     return stored.where(reduce(or_, ranges, F.lit(False)))

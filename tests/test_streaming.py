@@ -250,3 +250,11 @@ def test_a_history_that_has_grown_is_refused(spark, store, deliver):
     deliver(jobs.cohort_retention, [delivery(1, "2011-05-01", NEW_SALE)], ledger_of(spark, HISTORY))
     with pytest.raises(CheckFailed, match="another ledger"):
         deliver(jobs.cohort_retention, [], ledger_of(spark, [*HISTORY, LATE_SALE]))
+
+
+@pytest.mark.parametrize("key", ["id", "string(1000000 + id)"])
+def test_key_ranges_cover_a_batch_of_any_size(spark, key):
+    stored = spark.range(-5000, 5000).selectExpr("id", f"{key} AS key")
+    for size in (0, 1, 64, 65, *range(150, 1000, 50)):
+        batch = stored.where(f"id BETWEEN 1 AND {size}")
+        assert near(stored, batch, "key").count() == size
