@@ -25,8 +25,12 @@ def text_key() -> Column:
 
 
 def row_key() -> Column:
-    """``row_key``, on which a result joins its document. Missing ids match each other in it."""
-    return F.struct("doc_id", "text_key").alias("row_key")
+    """``row_key``, on which a result joins its document. Missing ids match each other in it.
+
+    Its type is fixed, because a join that has to cast it cannot reuse a partitioning by it.
+    """
+    key = F.struct("doc_id", "text_key").cast("struct<doc_id: long, text_key: long>")
+    return key.alias("row_key")
 
 
 def other_columns(documents: DataFrame) -> Column:

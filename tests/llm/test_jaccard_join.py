@@ -112,3 +112,9 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(5, text), (5, text), (7, text + " more"), (None, text), (8, None), (9, None)]
     kept = jaccard_join.drop_near_duplicates(table(spark, rows + [(7, "other")])).collect()
     assert in_any_order(kept) == [(5, text), (7, "other"), (8, None), (9, None)]
+
+
+def test_dropping_shuffles_the_texts_once(spark, many_tasks, tmp_path, capsys):
+    table(spark, [(1, "a"), (2, "a")]).write.parquet(str(tmp_path / "documents"))
+    jaccard_join.drop_near_duplicates(spark.read.parquet(str(tmp_path / "documents"))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2, "one for the texts, one for the keys"
