@@ -20,6 +20,8 @@ _STEP, _FIRST, _SECOND = np.array(
 )
 # Longer words are rare, and are hashed one by one.
 _SHORT_BYTES = 32
+# Hashing so many words at a time keeps its temporary arrays small enough for the cache.
+_HASHED_AT_ONCE = 1 << 14
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -33,12 +35,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A fingerprint of the ``width`` values from each position on, as far as there are so many."""
-    count = max(len(hashes) - width + 1, 0)
-    folded = hashes[:count].copy()
-    for shift in range(1, width):
-        folded *= _STEP
-        folded += hashes[shift : shift + count]
-    return scramble(folded)
+    grams = hashes[: max(len(hashes) - width + 1, 0)].copy()
+    for first in range(0, len(grams), _HASHED_AT_ONCE):
+        folded = grams[first : first + _HASHED_AT_ONCE]
+        for shift in range(first + 1, first + width):
+            folded *= _STEP
+            folded += hashes[shift : shift + len(folded)]
+        folded[:] = scramble(folded)
+    return grams
 
 
 @dataclass(frozen=True)
@@ -62,7 +66,8 @@ class Words:
         # The padding lets any word be read eight bytes at a time.
         data = b" ".join([b"", *encoded, b" " * 8])
         inside = np.frombuffer(data.translate(alphabet), bool)
-        starts, ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T.copy()
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, ends = edges[::2] + 1, edges[1::2] + 1
         origins = ragged.bounds_of(np.fromiter(map(len, encoded), np.int64) + 1) + 1
         bounds = np.searchsorted(starts, origins)
         return cls(data.lower() if lower else data, starts, ends, bounds, origins)
@@ -78,14 +83,22 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit fingerprint of each word."""
-        lengths = self.ends - self.starts
-        hashes = scramble(self._eight_bytes(self.starts, lengths) ^ lengths.view(np.uint64) * _STEP)
+        hashes = np.empty(len(self), np.uint64)
+        for first in range(0, len(self), _HASHED_AT_ONCE):
+            part = slice(first, first + _HASHED_AT_ONCE)
+            hashes[part] = self._hashes_of(part)
+        return hashes
+
+    def _hashes_of(self, part: slice) -> np.ndarray:
+        starts, lengths = self.starts[part], self.ends[part] - self.starts[part]
+        hashes = scramble(self._eight_bytes(starts, lengths) ^ lengths.view(np.uint64) * _STEP)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _SHORT_BYTES, 8):
-            more = self._eight_bytes(self.starts[longer] + done, lengths[longer] - done)
+            more = self._eight_bytes(starts[longer] + done, lengths[longer] - done)
             hashes[longer] = scramble(hashes[longer] ^ more)
             longer = longer[lengths[longer] > done + 8]
-        hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, self.spell(longer)), np.uint64)
+        spelled = self.spell(part.start + longer)
+        hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)
         return hashes
 
     def first_bytes(self, count: int) -> np.ndarray:
@@ -116,10 +129,12 @@ class Words:
 
     def as_arrow(self, chosen: np.ndarray | slice = slice(None)) -> pa.Array:
         """All or some of the words as an array of byte strings."""
-        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        starts = self.starts[chosen]
+        edges = np.full(2 * len(starts) + 1, len(self.data))
+        edges[:-1:2], edges[1::2] = starts, self.ends[chosen]
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
-        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), 2 * len(self), buffers)
-        return words_and_gaps.take(np.arange(0, 2 * len(self), 2)[chosen])
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), 2 * len(starts), buffers)
+        return words_and_gaps.take(np.arange(0, 2 * len(starts), 2))
 
     def single_spaced(self) -> "Words":
         """The same words with one space after each and nothing else between them."""

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from patronage.llm import ragged
-from patronage.llm.words import ALPHANUMERIC, Words
+from patronage.llm.words import ALPHANUMERIC, Words, gram_hashes
 from tests.llm.corpora import lowered, windows_of, words_of
 
 TEXTS = st.lists(st.none() | st.text("aB9é😀\0.- \n\t ", max_size=60), max_size=6)
@@ -38,6 +38,12 @@ def test_fingerprints_depend_on_every_byte_and_on_nothing_else():
     assert (first == second).all()
 
 
+def test_fingerprints_are_the_same_anywhere_in_a_long_text():
+    words = split([f"a bb {'c' * 9} {'d' * 40} e f g " * 8000])
+    for hashes in (words.hashes, gram_hashes(words.hashes, 13)):
+        assert len(set(hashes)) == 7 and (hashes[7:] == hashes[:-7]).all()
+
+
 def test_colliding_hashes_do_not_make_windows_equal():
     text = "a b c a b d a b c"
     words = split([text.replace("d a ", "d a\n\t")])
