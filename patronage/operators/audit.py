@@ -67,6 +67,17 @@ def _once_per_buyer(name: str, buyers: DataFrame, rows: DataFrame) -> DataFrame:
     return _checks(joined, **{name: "times IS DISTINCT FROM 1"})
 
 
+def uniqueness_check(table: DataFrame) -> DataFrame:
+    """No customer appears twice."""
+    return _checks(table.groupBy("customer_id").count(), customer_once="count > 1")
+
+
+def assignment_check(customers: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Every buyer has exactly one cohort."""
+    assigned = assignment.where("cohort_month IS NOT NULL")
+    return _once_per_buyer("buyer_assigned", customers.where(IS_BUYER), assigned)
+
+
 def label_check(buyers: DataFrame, segments: DataFrame) -> DataFrame:
     """Every buyer has exactly one segment."""
     return _once_per_buyer("buyer_labelled", buyers, segments.where("segment IS NOT NULL"))
@@ -96,6 +107,55 @@ def offset_zero_check(buyers: DataFrame, activity: DataFrame) -> DataFrame:
     return _once_per_buyer("offset_zero_once", buyers, first_months)
 
 
+def membership_audit(
+    assignment: DataFrame, activity: DataFrame, retention: DataFrame | None = None
+) -> DataFrame:
+    """Each cohort and month offset, recounted buyer by buyer against an independent assignment.
+
+    A cell is ``ok`` if none of its buyers belongs to another cohort or stands in it twice, if no
+    member is missing from offset 0, and if the matrix, where one is given, reports that count.
+    """
+    cell = ["cohort_month", "month_offset"]
+    members = assignment.selectExpr("customer_id", "cohort_month", "true AS is_member").distinct()
+    tallies = {
+        "recounted": "count(*)",
+        "non_members": "count_if(is_member IS NULL)",
+        "repeated": "count_if(count > 1)",
+    }
+    active = (
+        activity.withColumnRenamed("months_since_first_purchase", "month_offset")
+        .groupBy("customer_id", *cell)
+        .count()
+        .join(members, ["customer_id", "cohort_month"], "left")
+        .groupBy(cell)
+        .agg(*named(**tallies))
+    )
+    parts = [active, members.groupBy("cohort_month").agg(*named(month_offset="0", size="count(*)"))]
+    if retention is not None:
+        parts.append(retention.where("active_customers IS NOT NULL"))
+    reported = "nvl(max(recounted), 0)" if retention is None else "sum(active_customers)"
+    totals = named(size="max(size)", reported=reported, **{n: f"nvl(max({n}), 0)" for n in tallies})
+    verdict = named(
+        missing="IF(month_offset = 0, assigned - recounted + non_members, 0)",
+        ok="reported <=> recounted AND non_members + repeated + missing = 0",
+    )
+    assigned = named(assigned="nvl(max(size) OVER (PARTITION BY cohort_month), 0)")
+    cells = as_report(stacked(parts).groupBy(cell).agg(*totals))
+    return cells.select(*cell, *assigned, "reported", *tallies).select("*", *verdict)
+
+
+def enforce_membership(cells: DataFrame) -> DataFrame:
+    """Return a ``membership_audit`` if all cells are ok; otherwise fail, naming the cohorts."""
+    enforce(cells.withColumn("cohort", F.expr("concat_ws(' ', 'cohort', cohort_month)")), "cohort")
+    return cells
+
+
+def starts_in_full(retention: DataFrame) -> DataFrame:
+    """Each cohort is at 100 percent in its first month."""
+    first_cells = retention.where("month_offset = 0")
+    return _checks(first_cells, starts_in_full="retention_pct IS DISTINCT FROM 100")
+
+
 def retention_recount(
     retention: DataFrame, activity: DataFrame, assignment: DataFrame, cohort: date | None = None
 ) -> DataFrame:

@@ -7,9 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.errors import CheckFailed, log
 from patronage.functions.columns import MONEY, money_sum, named
-from patronage.functions.frames import materialize, side_by_side, stacked
+from patronage.functions.frames import materialize, side_by_side, small_table, stacked
 from patronage.operators import audit, segments
+from patronage.operators.cohorts import with_cohort
+from patronage.operators.transactions import IS_UNCLASSIFIED
 from patronage.plans.analysis import Analysis
 from patronage.plans.refresh import Refresh, Stage
 from patronage.plans.stages import Inputs, all_stages
@@ -34,6 +37,16 @@ _MAIN_STAGES = (
     ("customer_value", "value", "monetary"),
     ("revenue_at_risk", "revenue_at_risk", "total_historical_revenue"),
 )
+# The stages that a checked refresh publishes in turn: the job whose rows each holds, and its table.
+_CHECKED_STAGES = {
+    "classify_transactions": "lines",
+    "customer_table": "customers",
+    "rfm_table": "buyers",
+    "rfm_segments": "segments",
+    "cohort_assignment": "cohorts",
+    "monthly_activity": "activity",
+    "retention_matrix": "retention",
+}
 
 
 def audit_chain(store: StageStore, settings: Settings = DEFAULTS) -> DataFrame:
@@ -107,6 +120,54 @@ def _ledger_stages(store: StageStore, data_dir: str, settings: Settings) -> list
     return all_stages(store, Inputs(table_path(data_dir, "invoice_lines")), settings, refit=False)
 
 
+def checked_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the stages up to retention one by one, and report how far their checks let it come.
+
+    A stage that fails its check is blocked. It and the stages after it keep their earlier tables.
+    """
+    store = StageStore(spark, output_dir)
+    refresh = Refresh(store, _ledger_stages(store, data_dir, settings))
+    outcomes = dict.fromkeys(_CHECKED_STAGES, ("not_run", None, None))
+    for job, table in _CHECKED_STAGES.items():
+        try:
+            refresh.run([table])
+        except CheckFailed as failure:
+            log.error("stage %s is blocked: %s", table, failure)
+            outcomes[job] = "blocked", None, None
+            break
+        warnings = [name for name, holds in _warnings(refresh, table, settings).items() if holds]
+        outcomes[job] = "published", store.read(table).count(), ",".join(warnings)
+    rows = [(number, job, *outcomes[job]) for number, job in enumerate(outcomes, start=1)]
+    schema = "stage_no int, stage string, status string, row_count long, warnings string"
+    return small_table(spark, rows, schema)
+
+
+def _warnings(refresh: Refresh, table: str, settings: Settings) -> dict[str, bool]:
+    """The doubts about a published stage that do not block it, and whether each holds."""
+    read, scoring = refresh.store.read, settings.scoring
+    if table == "lines":
+        refresh.run(["revenue_tiers"])
+        return {
+            "unclassified_lines": not read(table).where(IS_UNCLASSIFIED).isEmpty(),
+            "tiers_differ": not read("revenue_tiers").first().ties_out,
+        }
+    if table == "segments":
+        edges = vars(segments.quantile_edges(read("buyers"), scoring.bins))
+        small = audit.segment_sizes(read(table), scoring).where("too_small")
+        coinciding = {
+            f"{measure}_edges": len({edge.exact for edge in own}) < len(own)
+            for measure, own in edges.items()
+        }
+        return coinciding | {"small_segment": not small.isEmpty()}
+    return {}
+
+
 class _Stopped(Exception):
     """Ends the first run of a restart rehearsal."""
 
@@ -193,6 +254,25 @@ def stage_invariants(
     return audit.enforce(checks) if strict else checks
 
 
+def cohort_membership_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Check the stored activity and retention matrix, buyer by buyer, against the customer table.
+
+    Stages that the output folder already has are audited as they are; only the others are built.
+    """
+    store, tables = StageStore(spark, output_dir), ["customers", "activity", "retention"]
+    Refresh(store, _ledger_stages(store, data_dir, settings)).fill_in(tables)
+    customers, activity, retention = map(store.read, tables)
+    cells = materialize(audit.membership_audit(with_cohort(customers), activity, retention))
+    return audit.enforce_membership(cells) if strict else cells
+
+
 def headline_figures(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -96,6 +96,9 @@ def _ledger_stages(spark: SparkSession, inputs: Inputs, settings: Settings) -> l
     def ledger_end(stored: DataFrame) -> DataFrame:
         return stored.agg(*named(invoice_ts="max(invoice_ts)"))
 
+    def check_customers(written: DataFrame) -> None:
+        audit.enforce(audit.uniqueness_check(written))
+
     loaded = ["ledger"] if loads else []
     tiers = partial(transactions.revenue_tiers, reporting=settings.reporting)
     return [
@@ -113,7 +116,7 @@ def _ledger_stages(spark: SparkSession, inputs: Inputs, settings: Settings) -> l
         Stage("ledger_end", ["lines"], ledger_end),
         Stage("customer_lines", ["lines"], customer_lines, partition_by=["invoice_month"]),
         Stage("revenue_tiers", ["lines"], tiers, settings.reporting.tie_out_tolerance),
-        Stage("customers", ["customer_lines"], customers.customer_table),
+        Stage("customers", ["customer_lines"], customers.customer_table, check=check_customers),
     ]
 
 
@@ -125,7 +128,7 @@ def _segment_stages(settings: Settings) -> list[Stage]:
         return rfm.measure_buyers(table, snapshot).selectExpr(*rfm.RFM_COLUMNS)
 
     def check_buyers(written: DataFrame) -> None:
-        audit.enforce(audit.buyer_checks(written))
+        audit.enforce(audit.buyer_checks(written).union(audit.uniqueness_check(written)))
 
     def scored(measured: DataFrame) -> DataFrame:
         edges = segments.quantile_edges(measured, scoring.bins)
@@ -168,14 +171,23 @@ def _cohort_stages() -> list[Stage]:
     def assignment(table: DataFrame) -> DataFrame:
         return cohorts.with_cohort(table).select("customer_id", "cohort_month")
 
+    def check_cohorts(written: DataFrame, table: DataFrame) -> None:
+        audit.enforce(audit.assignment_check(table, written))
+
     def check_activity(written: DataFrame, members: DataFrame) -> None:
-        audit.enforce(audit.offset_zero_check(members, written))
+        audit.enforce_membership(audit.membership_audit(members, written))
+
+    def check_retention(written: DataFrame, activity: DataFrame, members: DataFrame) -> None:
+        audit.enforce_membership(audit.membership_audit(members, activity, written))
+        audit.enforce(audit.starts_in_full(written))
 
     def retention(activity: DataFrame, end: DataFrame) -> DataFrame:
         return cohorts.retention_matrix(activity, rfm.last_day(end))
 
     return [
-        Stage("cohorts", ["customers"], assignment),
+        Stage(
+            "cohorts", ["customers"], assignment, check=check_cohorts, checked_against=["customers"]
+        ),
         Stage(
             "activity",
             ["customer_lines"],
@@ -187,7 +199,7 @@ def _cohort_stages() -> list[Stage]:
             "retention",
             ["activity", "ledger_end"],
             retention,
-            check=lambda *tables: audit.enforce(audit.retention_recount(*tables)),
+            check=check_retention,
             checked_against=["activity", "cohorts"],
         ),
     ]

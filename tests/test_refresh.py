@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patronage import CheckFailed, SchemaError
 from patronage.functions.frames import small_table
-from patronage.operators import audit, dashboard, models
+from patronage.operators import audit, cohorts, dashboard, models
 from patronage.plans import refresh_jobs, sql, value_jobs
 from patronage.plans.refresh import Refresh
 from patronage.plans.stages import Inputs, all_stages
@@ -275,7 +275,10 @@ def test_a_stage_that_lost_data_is_rebuilt(copy, awkward, harm):
     [
         ("lines", without(9)),
         ("lines", setting("transaction_type", "nullif(transaction_type, 'free_item')")),
+        ("customers", doubling(9)),
+        ("buyers", doubling(9)),
         ("segments", doubling(9)),
+        ("cohorts", without(9)),
         ("activity", without(10)),
         ("retention", setting("active_customers", "active_customers + month_offset")),
     ],
@@ -289,12 +292,35 @@ def test_a_damaged_build_is_not_committed(copy, awkward, name, damage):
     assert copy.commit(name) == before
 
 
-def test_buyers_who_swapped_cohorts_are_noticed_though_all_counts_hold(copy):
+def test_buyers_who_swapped_cohorts_are_noticed_though_all_counts_hold(spark, awkward, copy):
     swapped = "CASE customer_id WHEN 1 THEN 9 WHEN 9 THEN 1 ELSE customer_id END"
     copy.write("activity", setting("customer_id", swapped)(copy.read("activity")))
     checks = by_key(refresh_jobs.audit_invariants(copy), "check_name")
     assert checks["offset_zero_once"]["ok"] and checks["retention_recount"]["violations"] == 3
 
+    copy.write("activity", without(10)(doubling(3)(copy.read("activity"))))
+    cells = refresh_jobs.cohort_membership_audit(spark, awkward, output_dir=copy.root)
+    faults = {(f"{c[0]:%Y-%m}", c[1]): c[5:8] for c in cells.where("NOT ok").collect()}
+    # Buyers of another cohort, repeated buyers and missing ones.
+    assert faults == {
+        ("2010-01", 0): (1, 0, 1),
+        ("2010-01", 1): (1, 0, 0),
+        ("2010-03", 0): (0, 1, 0),
+        ("2011-06", 0): (1, 0, 2),
+        ("2011-06", 6): (1, 0, 0),
+    }
+    with pytest.raises(CheckFailed, match="cohort 2010-01-01"):
+        refresh_jobs.cohort_membership_audit(spark, awkward, output_dir=copy.root, strict=True)
+
+
+def test_a_blocked_stage_and_those_after_it_keep_their_tables(spark, uniform, copy, monkeypatch):
+    before, sound = [copy.commit("activity"), copy.commit("retention")], cohorts.monthly_activity
+    monkeypatch.setattr(cohorts, "monthly_activity", lambda lines: doubling(9)(sound(lines)))
+    stages = sorted(refresh_jobs.checked_refresh(spark, uniform, output_dir=copy.root).collect())
+    assert [row[2:4] for row in stages[:5]] == [("published", 64)] * 5
+    assert [row[2:] for row in stages[5:]] == [("blocked", None, None), ("not_run", None, None)]
+    assert [copy.commit("activity"), copy.commit("retention")] == before
+
 
 def test_a_refresh_reports_doubtful_segments(store, uniform, caplog):
     stages = all_stages(store, Inputs(table_path(uniform, "invoice_lines")))
