@@ -130,9 +130,9 @@ def sum_over_chunks(
     branches = frame.rdd.getNumPartitions()
     while branches > 1:
         branches = -(-branches // _FAN_IN)
-        merged = partial_sums.withColumn("branch", F.expr(f"branch DIV {_FAN_IN}"))
+        merged = partial_sums.withColumn("branch", F.expr(f"int(branch DIV {_FAN_IN})"))
         partial_sums = map_groups(
-            merged.repartition("branch").sortWithinPartitions("branch"),
+            merged.repartitionById(branches, "branch").sortWithinPartitions("branch"),
             lambda branch, rows: [{"branch": [branch], "vector": [add(rows).tobytes()]}],
             "branch long, vector binary",
         )
