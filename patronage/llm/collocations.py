@@ -97,7 +97,7 @@ def collocations(
 
 
 def frequent_phrases(documents: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """Every frequent ``phrase`` of each ``lang``, its ``occurrences`` and the ``pass`` that found it.
+    """Each frequent ``phrase`` of a ``lang``, its ``occurrences`` and the ``pass`` that found it.
 
     A to Z are put in lower case. Words are split at spaces and tabs, and joined by one space.
     Overlapping occurrences all count, and so do repeated rows. The empty phrase counts all words.
@@ -143,9 +143,9 @@ def _with_counts_of_parts(frequent: DataFrame) -> DataFrame:
     the most frequent phrase that has the part as one side. Parts of frequent phrases are frequent.
     """
     left, right = "substring_index(phrase, ' ', k)", "substring_index(phrase, ' ', k - words)"
-    sides = f"array(struct('left' side, k cut, {left} part), struct('right' side, k cut, {right} part))"
+    sides = f"struct('left' side, k cut, {left} part), struct('right' side, k cut, {right} part)"
     own = "array(struct('all' side, 0 cut, '' part), struct('whole' side, 0 cut, phrase part))"
-    parts = f"concat(flatten(transform(sequence(1, words - 1), k -> {sides})), {own})"
+    parts = f"concat(flatten(transform(sequence(1, words - 1), k -> array({sides}))), {own})"
     needs = (
         frequent.select("lang", "phrase", *named(a="occurrences", words="size(split(phrase, ' '))"))
         .selectExpr("*", f"inline(if(words > 1, {parts}, slice({own}, 2, 1)))")
@@ -214,7 +214,8 @@ def _tally(
     for width, (firsts, hashes) in enumerate(phrases.newly_counted(widths, proposals), 1):
         language = phrases.language[firsts]
         text = pc.binary_join_element_wise(*(spelled.take(firsts + n) for n in range(width)), space)
-        coded = pc.binary_join_element_wise(text, endings.take(language), nothing).dictionary_encode()
+        labelled = pc.binary_join_element_wise(text, endings.take(language), nothing)
+        coded = labelled.dictionary_encode()
         numbers, own_hashes = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.uint64)
         own_hashes[numbers] = hashes
         parts.append((coded.dictionary, np.bincount(numbers), own_hashes))

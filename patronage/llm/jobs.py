@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from patronage.functions.columns import named
 from patronage.llm import (
+    byte_pairs,
+    collocations,
     decontamination,
     extraction,
     jaccard_join,
@@ -20,7 +22,14 @@ from patronage.llm import (
     token_counts,
     toxicity,
 )
-from patronage.llm.vocabulary import MULTILINGUAL_BYTE_BPE, PIECE_BPE, WORD_BPE, Vocabulary
+from patronage.llm.token_alignment import Alignment
+from patronage.llm.vocabulary import (
+    BYTE_BPE,
+    MULTILINGUAL_BYTE_BPE,
+    PIECE_BPE,
+    WORD_BPE,
+    Vocabulary,
+)
 from patronage.sources.tables import table_path
 
 
@@ -101,3 +110,28 @@ def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of each document under a model that learns from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_documents(read(spark, data_dir), held_out)
+
+
+def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The byte-level BPE ids of each document and the bytes that they decode to, as digests."""
+    vocabulary = Vocabulary(spark, MULTILINGUAL_BYTE_BPE)
+    digests = named(
+        n_tokens="bigint(size(ids))",
+        ids_sha256="sha2(array_join(CAST(ids AS array<string>), ','), 256)",
+        decoded_sha256=F.sha2(byte_pairs.decoded("ids", vocabulary), 256),
+    )
+    return byte_pairs.encode(read(spark, data_dir), vocabulary).select("doc_id", *digests)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer line up on each document."""
+    both = Vocabulary(spark, BYTE_BPE), Vocabulary(spark, PIECE_BPE)
+    totals = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    digest = named(groups_sha256="if(n_a = 0, '', sha2(groups, 256))")
+    summary = Alignment(read(spark, data_dir), *both).summary()
+    return summary.select("doc_id", *totals, *digest, "n_group_links")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return collocations.collocations(read(spark, data_dir))

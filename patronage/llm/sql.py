@@ -1,4 +1,4 @@
-"""What three of the jobs return, stated a second time in plain DuckDB SQL for the tests.
+"""What four of the jobs return, stated a second time in plain DuckDB SQL for the tests.
 
 The statements compare all windows or pairs directly, and take ids to be unique.
 """
@@ -99,3 +99,41 @@ SELECT doc_id, coalesce(n_shingles, 0) AS n_shingles, min(other) AS component_id
 FROM reached LEFT JOIN sizes USING (doc_id)
 GROUP BY ALL
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece FROM documents)
+),
+sizes AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+frequent AS MATERIALIZED (
+    SELECT lang, phrase, count(*) AS a, string_split(phrase, ' ') AS words
+    FROM (SELECT lang, unnest([array_to_string(words[i : i + width - 1], ' ')
+                               FOR i IN range(1, len(words) - width + 2)]) AS phrase
+          FROM pieces, range(1, 5) widths(width))
+    GROUP BY lang, phrase HAVING count(*) >= 30
+),
+inside AS (
+    SELECT lang, array_to_string(words[i : j], ' ') AS phrase, max(a) AS longer
+    FROM frequent, range(1, 5) firsts(i), range(1, 5) lasts(j)
+    WHERE i < j AND j <= len(words) AND j - i + 1 < len(words)
+    GROUP BY ALL
+),
+scored AS (
+    SELECT whole.lang, whole.phrase, whole.a, head.a AS l, tail.a AS r,
+           (2000000::HUGEINT * whole.a // (head.a + tail.a))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM frequent) whole
+    JOIN frequent head
+      ON head.lang = whole.lang AND head.phrase = array_to_string(whole.words[: k], ' ')
+    JOIN frequent tail
+      ON tail.lang = whole.lang AND tail.phrase = array_to_string(whole.words[k + 1 :], ' ')
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN sizes USING (lang) LEFT JOIN inside USING (lang, phrase)
+WHERE 100 * coalesce(longer, 0) < 80 * a
+QUALIFY rank <= 2000
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from patronage.llm import ragged
 from patronage.llm.words import Words, utf8
 
+BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 MULTILINGUAL_BYTE_BPE = "byte_bpe_multi_50k.tiktoken"
@@ -26,7 +27,7 @@ _MAX_FILE_BYTES = 64 << 20
 _REMEMBERED_WORDS = 1_500_000
 _STRINGS_PER_CALL = 4096
 # How byte-level vocabularies split text before merging. Rank files do not state it themselves.
-_RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SENTENCE_ENDS = (".", "!", "?", "\n", "。", "！", "？")
 _PARTIAL_CHARACTER = "�"
 _PROBE = " It's  one,\ttwo\n\nof the 3 ... café \r\n"
@@ -50,7 +51,7 @@ class Vocabulary:
         if path.suffix not in _READERS or path.stat().st_size > _MAX_FILE_BYTES:
             raise ValueError(f"{path} is no vocabulary file of the kinds {sorted(_READERS)}")
         content = path.read_bytes()
-        self.name, self._kind = path.stem, path.suffix
+        self.name, self.kind = path.stem, path.suffix
         self._digest = hashlib.sha256(content).digest()
         self._content = spark.sparkContext.broadcast(content)
 
@@ -60,6 +61,11 @@ class Vocabulary:
     def __hash__(self) -> int:
         return hash(self._digest)
 
+    @property
+    def content(self) -> bytes:
+        """The bytes of the file."""
+        return self._content.value
+
     def encoder(self) -> "Encoder":
         """This process's encoder, which later tasks find ready."""
         return _encoder_of(self)
@@ -67,7 +73,7 @@ class Vocabulary:
 
 @cache
 def _encoder_of(vocabulary: Vocabulary) -> "Encoder":
-    return _READERS[vocabulary._kind](vocabulary._content.value)
+    return _READERS[vocabulary.kind](vocabulary.content)
 
 
 class Encoder:
@@ -172,11 +178,16 @@ def _read_sentencepiece(content: bytes) -> Encoder:
     return Encoder(lambda strings: model.encode(strings, num_threads=1), pieces, "")
 
 
-def _read_ranks(content: bytes) -> Encoder:
+def ranks_in(content: bytes) -> dict[bytes, int]:
+    """The tokens of a ``tiktoken`` file with their ranks, which are also their ids."""
     lines = map(bytes.split, content.splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+def _read_ranks(content: bytes) -> Encoder:
+    ranks = ranks_in(content)
     encoding = tiktoken.Encoding(
-        "ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "ranks", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     pieces = [token.decode(errors="replace") for token in sorted(ranks, key=ranks.get)]
     return Encoder(lambda strings: list(map(encoding.encode_ordinary, strings)), pieces, " ")

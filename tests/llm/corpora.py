@@ -53,6 +53,15 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     ]
 
 
+def awkwardly_spaced(count: int) -> list[tuple[int, str]]:
+    """Short texts of all that tokenizers treat specially: blanks, contractions, marks and names."""
+    generator = random.Random(count)
+    parts = [" "] * 12 + ["  ", "\n\n", "\r\n", *"\n\t\xa0\u2003\u3000\x85\x1c"]
+    parts += "the a Thing 's ' ll 'LL 12 3.5 ... é e\u0301 日本".split()
+    parts += ["😀", "\x00", "<s>", "</s>", "<0x41>", "<|endoftext|>", "ﬁ", "\u200b", "\u088f"]
+    return [(i, "".join(generator.choices(parts, k=i % 14))) for i in range(count)]
+
+
 def table(spark, rows, partitions: int = 3, schema: str = "doc_id long, text string"):
     return small_table(spark, rows, schema).repartition(partitions)
 

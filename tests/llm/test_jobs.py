@@ -21,6 +21,8 @@ ONE_ROW_PER_DOCUMENT = [
     jobs.near_duplicates,
     jobs.toxicity_scores,
     jobs.likelihood_scores,
+    jobs.encoding_round_trip,
+    jobs.tokenizer_alignment,
 ]
 
 
@@ -36,7 +38,9 @@ def data_folder(spark, folder, documents, labels=(), benchmark=()):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["benchmark_overlap", "repeated_passages", "near_duplicates"])
+@pytest.mark.parametrize(
+    "name", ["benchmark_overlap", "repeated_passages", "near_duplicates", "top_collocations"]
+)
 def test_job_equals_its_sql(spark, sample, name):
     job, statement = getattr(jobs, name), getattr(sql, name.upper())
     assert_same_rows(job(spark, sample), sql_rows(sample, statement))
