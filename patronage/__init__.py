@@ -5,4 +5,4 @@ from patronage.session import build_session
 from patronage.settings import Settings, load_settings
 
 __all__ = ["CheckFailed", "SchemaError", "Settings", "build_session", "load_settings"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -75,3 +75,17 @@ def time_literal(moment: datetime) -> Column:
 def and_total(label: str) -> Column:
     """Repeat each row under its own label and under the label of the total."""
     return F.expr(f"explode(array({label}, '{ALL}'))")
+
+
+def row_hash(*columns: str) -> str:
+    """A hash of some columns, and of where their nulls are, as a decimal that can be summed."""
+    parts = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in columns)
+    return f"CAST(xxhash64({parts}) AS decimal(24,0))"
+
+
+def checksum(hashes: str, where: str = "true") -> str:
+    """The sum of a ``row_hash`` as text. Two bags of rows have the same one only if they are equal.
+
+    That fails for about one pair of bags in 2^64. Unlike a join, it needs no shuffle.
+    """
+    return f"string(nvl(sum(IF({where}, {hashes}, NULL)), 0))"

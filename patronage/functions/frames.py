@@ -5,7 +5,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +26,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def observed(frame: DataFrame, **aggregates: str | Column) -> tuple[DataFrame, Observation]:
+    """The frame, and aggregates that Spark works out on the way when it is first written."""
+    observation = Observation()
+    return frame.observe(observation, *named(**aggregates)), observation
+
+
+def materialize_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows without a further scan."""
+    frame, seen = observed(frame, rows="count(*)")
+    return materialize(frame), seen.get["rows"]
+
+
 def scalar(frame: DataFrame, aggregate: str | Column) -> Any:
     """The value of one aggregate over a whole frame."""
     return frame.agg(*named(value=aggregate)).collect()[0].value

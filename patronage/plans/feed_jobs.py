@@ -10,7 +10,7 @@ from patronage.operators import customers, transactions
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources import schemas
 from patronage.sources.store import StageStore
-from patronage.sources.tables import read_ledger, read_table, table_path
+from patronage.sources.tables import ledger_path, read_table, table_path
 from patronage.streaming import jobs, merge
 from patronage.streaming.feed import replay
 from patronage.streaming.journal import JOURNAL_COLUMNS
@@ -31,7 +31,7 @@ def merge_feed_into_ledger(
 ) -> DataFrame:
     """Add the feed to the stored classified ledger, each line once, and total it by month."""
     store = StageStore(spark, output_dir)
-    merge.start_ledger(store, read_ledger(spark, data_dir), settings.ledger)
+    merge.start_ledger(store, ledger_path(data_dir), settings.ledger)
     for batch in _feed_batches(spark, data_dir):
         merge.merge_into_ledger(store, batch, settings.ledger)
     return transactions.monthly_totals(store.read(merge.LINES))
@@ -44,9 +44,9 @@ def merge_customer_table(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Upsert the feed into the stored customer table, and mark whom this run changed."""
+    """Upsert the feed into the stored customer table, and mark whom the feed has changed."""
     store = StageStore(spark, output_dir)
-    starting = merge.start_customers(store, read_ledger(spark, data_dir), settings.ledger)
+    starting = merge.start_customers(store, ledger_path(data_dir), settings.ledger)
     for batch in _feed_batches(spark, data_dir):
         merge.merge_into_customers(store, batch, settings.ledger)
     return customers.with_change_kind(store.read(merge.CUSTOMERS), starting)
@@ -129,7 +129,7 @@ def stream_cohort_retention(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the feed on top of the ledger into a current retention matrix."""
-    store, ledger = StageStore(spark, output_dir), read_ledger(spark, data_dir)
+    store, ledger = StageStore(spark, output_dir), ledger_path(data_dir)
     return _replayed(
         store, data_dir, jobs.RETENTION, jobs.cohort_retention, history=ledger, settings=settings
     )
@@ -143,7 +143,7 @@ def stream_segment_refresh(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the feed on top of the ledger into current segments, showing who has moved."""
-    store, ledger = StageStore(spark, output_dir), read_ledger(spark, data_dir)
+    store, ledger = StageStore(spark, output_dir), ledger_path(data_dir)
     return _replayed(
         store, data_dir, jobs.SEGMENTS, jobs.segment_refresh, history=ledger, settings=settings
     )
@@ -157,7 +157,7 @@ def stream_clv_scores(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the feed on top of the ledger into current lifetime-value scores."""
-    store, ledger = StageStore(spark, output_dir), read_ledger(spark, data_dir)
+    store, ledger = StageStore(spark, output_dir), ledger_path(data_dir)
     return _replayed(
         store, data_dir, jobs.CLV_SCORES, jobs.clv_scores, history=ledger, settings=settings
     )

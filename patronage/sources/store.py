@@ -16,10 +16,11 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronage.functions.columns import quoted
 from patronage.session import run_together, shared_folder
 from patronage.sources.files import Files
 
@@ -89,16 +90,15 @@ class StageStore:
         commit = self.commit(table)
         return commit.notes if commit else {}
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table. Later writes do not change the returned frame."""
-        return self._rows(table, self._existing(table))
+    def read(
+        self, table: str, as_of: Commit | None = None, within: Column | None = None
+    ) -> DataFrame:
+        """The current rows of a table, or earlier ones. Later writes do not change the frame.
 
-    def read_added(self, table: str) -> DataFrame:
-        """Only the rows that were added since the table was last written in full."""
-        commit = self._existing(table)
-        if len(commit.versions) == 1:
-            return self._rows(table, commit).limit(0)
-        return self._latest(table, commit, commit.versions[1:])
+        ``within`` chooses partitions before upserts are resolved, so a key is only sure to be right
+        if all its rows lie there.
+        """
+        return self._rows(table, as_of or self._existing(table), within)
 
     def read_newest(self, table: str) -> DataFrame:
         """Only the newest folder, which holds at least all rows of the last write or addition."""
@@ -112,16 +112,17 @@ class StageStore:
         *,
         partition_by: Sequence[str] = (),
         key: Sequence[str] = (),
-        notes: Mapping[str, Any] | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        notes: Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None = None,
+        check: Callable[[DataFrame], object] | None = None,
     ) -> DataFrame:
         """Replace a table and return it as read back.
 
         ``check`` sees the written rows first; if it raises, the earlier table stays current.
+        ``notes`` may be a function, which is called once the rows are written.
         """
         schema = rows.schema.toNullable().jsonValue()
-        commit = Commit([], schema, list(partition_by), list(key), dict(notes or {}))
-        commit = self._write_version(table, rows, commit)
+        commit = self._write_version(table, rows, Commit([], schema, [*partition_by], [*key], {}))
+        commit = replace(commit, notes=dict(notes() if callable(notes) else notes or {}))
         written = self._rows(table, commit)
         if check:
             check(written)
@@ -143,30 +144,27 @@ class StageStore:
         table: str,
         rows: DataFrame,
         *,
-        key: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         """Append rows, or upsert them if the table has a key.
 
-        Only the new rows are written, however large the table is. If there is no table yet, the
-        rows start one with the given ``key``.
+        Only the new rows are written, however large the table is. ``arrange`` lays them out, along
+        with any earlier additions that are folded into this one.
         """
-        commit = self.commit(table)
-        if commit is None:
-            self.write(table, rows, key=key, notes=notes)
-            return
+        commit = self._existing(table)
         additions = commit.additions + 1
         split = len(commit.versions) - _versions_absorbed(additions)
         kept, absorbed = commit.versions[:split], commit.versions[split:]
         if absorbed:
-            earlier = self._latest(table, commit, absorbed)
+            earlier = _latest(self._scan(table, commit, absorbed), commit.key)
             if commit.key:
                 earlier = earlier.join(rows, commit.key, "left_anti")
-            rows = earlier.unionByName(rows)
+            rows = earlier.select(*map(quoted, rows.columns)).union(rows)
         notes = commit.notes | dict(notes or {})
         commit = replace(commit, versions=kept, notes=notes, additions=additions)
-        commit = self._write_version(table, rows.to(StructType.fromJson(commit.schema)), commit)
-        self._publish(table, commit)
+        rows = arrange(rows).to(StructType.fromJson(commit.schema))
+        self._publish(table, self._write_version(table, rows, commit))
 
     def superseded(self) -> list[str]:
         """The folders that current tables no longer need."""
@@ -217,17 +215,20 @@ class StageStore:
 
         return reduce(DataFrame.union, map(scan, versions))
 
-    def _latest(self, table: str, commit: Commit, versions: Sequence[int]) -> DataFrame:
-        added = self._scan(table, commit, versions)
-        if commit.key:
-            newest = F.max(_VERSION).over(Window.partitionBy(commit.key))
-            added = added.withColumn(_VERSION, F.col(_VERSION) == newest).where(_VERSION)
-        return added.drop(_VERSION)
+    def _rows(self, table: str, commit: Commit, within: Column | None = None) -> DataFrame:
+        def scan(versions: Sequence[int]) -> DataFrame:
+            rows = self._scan(table, commit, versions)
+            return rows if within is None else rows.where(within)
 
-    def _rows(self, table: str, commit: Commit) -> DataFrame:
         if not commit.key or len(commit.versions) == 1:
-            return self._scan(table, commit, commit.versions).drop(_VERSION)
-        added = self._latest(table, commit, commit.versions[1:])
-        full = self._scan(table, commit, commit.versions[:1]).drop(_VERSION)
-        changed_keys = self._scan(table, commit, commit.versions[1:]).select(commit.key)
-        return added.unionByName(full.join(changed_keys, commit.key, "left_anti"))
+            return scan(commit.versions).drop(_VERSION)
+        full, added = scan(commit.versions[:1]).drop(_VERSION), scan(commit.versions[1:])
+        unchanged = full.join(added.select(commit.key), commit.key, "left_anti")
+        return _latest(added, commit.key).unionByName(unchanged)
+
+
+def _latest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    if key:
+        newest = F.max(_VERSION).over(Window.partitionBy(*key))
+        versions = versions.withColumn(_VERSION, F.col(_VERSION) == newest).where(_VERSION)
+    return versions.drop(_VERSION)

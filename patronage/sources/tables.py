@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return schemas.require(spark.read.parquet(table_path(data_dir, name)), _SCHEMAS[name], name)
 
 
+def ledger_path(data_dir: str) -> str:
+    """Where a data folder keeps its ledger."""
+    return table_path(data_dir, "invoice_lines")
+
+
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, uncleaned ledger: one row per invoice line."""
     return read_table(spark, data_dir, "invoice_lines")

@@ -1,6 +1,5 @@
 """Reading delivered files as a stream, and running a streaming job on them."""
 
-import re
 import uuid
 from collections.abc import Callable, Iterator
 from urllib.parse import unquote
@@ -11,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from patronage.errors import CheckFailed
+from patronage.sources.editions import without_wildcards
 from patronage.sources.files import Files
 from patronage.sources.store import StageStore
 
@@ -34,7 +34,7 @@ def read_inbox(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if only:
-        reader = reader.option("pathGlobFilter", re.sub(r"[][*?{}\\]", r"\\\g<0>", only))
+        reader = reader.option("pathGlobFilter", without_wildcards(only))
     return reader.parquet(inbox)
 
 

@@ -3,12 +3,13 @@
 No job has a watermark: lines are posted up to years late and redelivered weeks later, and none may
 be lost or counted twice. Spark's progress is saved in the store, and every table records the last
 batch in it, so a batch that is run again after a failure does only what is still missing.
+A job that builds on a ``history`` takes in any change to that ledger whenever it starts.
 """
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,10 +21,13 @@ from patronage.operators import cohorts, customers, lifetime_value, purchase_his
 from patronage.operators.purchase_history import CALIBRATION_COLUMNS
 from patronage.operators.transactions import IS_UNCLASSIFIED, classify, daily_tiers
 from patronage.settings import DEFAULTS, Settings
+from patronage.sources.editions import Edition, Ledger
 from patronage.sources.store import StageStore
 from patronage.sources.stored_model import chosen_model
 from patronage.streaming import state
-from patronage.streaming.journal import HISTORY, Journal, has_batch
+from patronage.streaming.history import follow_ledger
+from patronage.streaming.journal import Journal
+from patronage.streaming.steps import HISTORY, Step, copy_tables, has_batch
 
 CLASSIFIED_FEED = "classified_feed"
 DAILY_REVENUE = "daily_revenue"
@@ -42,7 +46,7 @@ def classified_feed(
     feed: DataFrame, store: StageStore, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
     """Append every line exactly once to a table, with its type, its value and its batch."""
-    journal = Journal(store, CLASSIFIED_FEED, settings.ledger, whole_lines=True)
+    journal = Journal(store, CLASSIFIED_FEED, settings.ledger)
 
     def append(deliveries: DataFrame, batch: int) -> None:
         journal.record(journal.unseen(deliveries, batch), batch)
@@ -92,48 +96,56 @@ def customer_table(
     if store.commit(CUSTOMERS) is None:
         nobody = customers.customer_table(small_table(store.spark, [], lines.schema))
         store.write(CUSTOMERS, nobody, key=["customer_id"])
-    update = partial(state.update_customers, store, CUSTOMERS)
+
+    def update(arrived: DataFrame, batch: int) -> None:
+        state.update_customers(store, CUSTOMERS, Step(arrived, batch))
+
     return _for_each_batch(lines, store, CUSTOMERS, update)
 
 
 def cohort_retention(
-    feed: DataFrame, store: StageStore, history: DataFrame, settings: Settings = DEFAULTS
+    feed: DataFrame, store: StageStore, history: Ledger, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
     """Keep the retention matrix of ledger and feed; a late sale can move a buyer's cohort back."""
 
     def matrix(months: DataFrame, last_day: date | None) -> DataFrame:
         return cohorts.retention_matrix(state.as_monthly_activity(months), last_day)
 
-    # Being active in a month twice changes nothing, so this job needs no journal.
-    publish = _publisher(store, RETENTION, state.ACTIVE_MONTHS, matrix, history, settings)
-    return _for_each_batch(classify(feed, settings.ledger), store, RETENTION, publish)
+    report = _Report(store, RETENTION, state.ACTIVE_MONTHS, matrix)
+    return report.follow(feed, Edition(store.spark, history), settings)
 
 
 def segment_refresh(
-    feed: DataFrame, store: StageStore, history: DataFrame, settings: Settings = DEFAULTS
+    feed: DataFrame, store: StageStore, history: Ledger, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
     """Rescore all buyers after each batch, beside the segment they had before the feed began.
 
     The snapshot date and the edges move with the feed, so buyers without new lines can move too.
     """
 
-    def rescored(totals: DataFrame, last_day: date | None) -> DataFrame:
+    def scored(totals: DataFrame, last_day: date | None) -> DataFrame:
         snapshot = rfm.snapshot_after(last_day)
         buyers = rfm.measure_buyers(customers.with_net_revenue(totals), snapshot)
         measures = materialize(buyers.select("customer_id", *rfm.MEASURES))
-        scored = segments.assign_segments(measures, settings.scoring)
-        if store.commit(_STARTING_SEGMENTS) is None:
-            first = scored.selectExpr("customer_id", "segment AS starting_segment")
-            store.write(_STARTING_SEGMENTS, first)
-        current = scored.selectExpr(*segments.SCORED_COLUMNS)
-        return current.join(store.read(_STARTING_SEGMENTS), "customer_id", "left")
+        return segments.assign_segments(measures, scoring).selectExpr(*segments.SCORED_COLUMNS)
+
+    def rescored(totals: DataFrame, last_day: date | None) -> DataFrame:
+        first = store.read(start.table)
+        has_feed = store.notes(state.BUYER_TOTALS.table)["batch"] > HISTORY
+        current = scored(totals, last_day) if has_feed else first
+        before = first.selectExpr("customer_id", "segment AS starting_segment")
+        return current.join(before, "customer_id", "left")
 
-    publish = _publisher(store, SEGMENTS, state.BUYER_TOTALS, rescored, history, settings)
-    return _for_new_lines(feed, store, SEGMENTS, publish, settings)
+    edition, scoring = Edition(store.spark, history), settings.scoring
+    ledger_totals = replace(state.BUYER_TOTALS, table="starting_buyer_totals")
+    start = _Report(store, _STARTING_SEGMENTS, ledger_totals, scored, scoring)
+    start.catch_up(edition, settings)
+    report = _Report(store, SEGMENTS, state.BUYER_TOTALS, rescored, scoring, like=ledger_totals)
+    return report.follow(feed, edition, settings)
 
 
 def clv_scores(
-    feed: DataFrame, store: StageStore, history: DataFrame, settings: Settings = DEFAULTS
+    feed: DataFrame, store: StageStore, history: Ledger, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
     """Rescore all buyers with the stored model after each batch; quiet buyers age as well."""
     model = chosen_model(store.spark, settings)
@@ -145,8 +157,9 @@ def clv_scores(
         shown = ("prob_alive", "predicted_purchases", "predicted_clv")
         return scores.select("customer_id", *CALIBRATION_COLUMNS, *shown)
 
-    publish = _publisher(store, CLV_SCORES, state.PURCHASE_DAYS, rescored, history, settings)
-    return _for_new_lines(feed, store, CLV_SCORES, publish, settings)
+    made_with = model, settings.lifetime.horizon_days
+    report = _Report(store, CLV_SCORES, state.PURCHASE_DAYS, rescored, made_with)
+    return report.follow(feed, Edition(store.spark, history), settings)
 
 
 def _for_each_batch(
@@ -174,13 +187,6 @@ def _for_each_batch(
     return stream.writeStream.option("checkpointLocation", progress).foreachBatch(claim_and_take_in)
 
 
-def _for_new_lines(
-    feed: DataFrame, store: StageStore, table: str, take_in: TakeIn, settings: Settings
-) -> DataStreamWriter:
-    journal = Journal(store, f"{table}_journal", settings.ledger)
-    return _for_each_batch(feed, store, table, lambda rows, n: take_in(journal.admit(rows, n), n))
-
-
 def _daily_totals(
     feed: DataFrame,
     store: StageStore,
@@ -204,7 +210,7 @@ def _daily_totals(
     def take_in(deliveries: DataFrame, batch: int) -> None:
         if has_batch(store, table, batch):
             return
-        added = by_day(deliveries, journal.admit(deliveries, batch))
+        added = by_day(deliveries, journal.admit(deliveries, batch).lines)
         changed = (
             as_report(stacked([store.read(table), added.selectExpr("*", "true AS touched")]))
             .groupBy(day)
@@ -217,31 +223,47 @@ def _daily_totals(
     return _for_each_batch(feed, store, table, take_in)
 
 
-def _publisher(
-    store: StageStore,
-    table: str,
-    summary: state.CustomerState,
-    derive: Callable[[DataFrame, date | None], DataFrame],
-    history: DataFrame,
-    settings: Settings,
-) -> TakeIn:
-    """A function that adds lines to a summary and replaces ``table`` with what follows from it.
-
-    On a job's first start, it is run on the history at once. Later starts refuse a history that has
-    grown or shrunk since, because its change would be left out.
-    """
-    known = {"history_lines": history.count()}
+@dataclass(frozen=True)
+class _Report:
+    """A ``table`` that is derived afresh from a summary and the last day, after every step."""
+
+    store: StageStore
+    table: str
+    summary: state.CustomerState
+    derive: Callable[[DataFrame, date | None], DataFrame]
+    # The settings that ``derive`` uses, compared by their ``repr``.
+    made_with: object = None
+    # The same summary of the ledger alone, if the job keeps one up to date.
+    like: state.CustomerState | None = None
+
+    def follow(self, feed: DataFrame, edition: Edition, settings: Settings) -> DataStreamWriter:
+        """Catch up with the ledger at once, and return the job that takes in the feed."""
+        journal = Journal(self.store, f"{self.table}_journal", settings.ledger)
+        self.catch_up(edition, settings, journal)
+        return _for_each_batch(
+            feed, self.store, self.table, lambda rows, n: self._take_in(journal.admit(rows, n))
+        )
 
-    def publish(lines: DataFrame, batch: int) -> None:
+    def catch_up(
+        self, edition: Edition, settings: Settings, journal: Journal | None = None
+    ) -> None:
+        """Take in what has changed in the ledger or the settings since the job last ran."""
+        store, tables = self.store, [*self.summary.tables, self.table]
+        follow_ledger(store, tables, self._take_in, edition, settings.ledger, journal)
+        if (notes := store.notes(self.table))["made_with"] != repr(self.made_with):
+            self._publish(notes)
+
+    def _take_in(self, step: Step) -> None:
+        notes = {} if step.replaces else self.store.notes(self.table)
         # Anonymous lines and fees move the calendar too, so its end is kept beside the table.
-        ends = [store.notes(table).get("last_day"), scalar(lines, "string(date(max(invoice_ts)))")]
-        last_day = max(filter(None, ends), default=None)
-        summary.add(store, lines, batch)
-        rows = derive(store.read(summary.table), last_day and date.fromisoformat(last_day))
-        store.write(table, rows, notes={"last_day": last_day, **known})
-
-    if store.commit(table) is None:
-        publish(classify(history, settings.ledger), HISTORY)
-    elif not known.items() <= store.notes(table).items():
-        raise CheckFailed(f"{store.path(table)} began with another ledger; use a new folder")
-    return publish
+        ends = [notes.get("last_day"), scalar(step.lines, "string(date(max(invoice_ts)))")]
+        if self.like and step.is_whole_ledger:
+            copy_tables(self.store, self.like.tables, self.summary.tables, step)
+        else:
+            self.summary.add(self.store, step)
+        self._publish(notes | step.notes | {"last_day": max(filter(None, ends), default=None)})
+
+    def _publish(self, notes: dict) -> None:
+        last_day = notes["last_day"] and date.fromisoformat(notes["last_day"])
+        rows = self.derive(self.summary.read(self.store), last_day)
+        self.store.write(self.table, rows, notes=notes | {"made_with": repr(self.made_with)})

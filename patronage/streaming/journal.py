@@ -1,96 +1,81 @@
 """Letting each line of the feed through exactly once.
 
-A *journal* is an append-only table of the ids of the lines that a job has admitted, with the number
-of the batch that brought each. It takes the place of a streaming ``dropDuplicates``, whose state
-could never expire here and which would send all copies of a much-repeated line to one task.
+A *journal* is an append-only table of the lines that a job has admitted, with the number of the
+batch that brought each. It takes the place of a streaming ``dropDuplicates``, whose state could
+never expire here and which would send all copies of a much-repeated line to one task. A batch is
+written there first, so all that follows from it can be completed or rebuilt later.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import CheckFailed
-from patronage.functions.columns import month_of
-from patronage.functions.frames import materialize, small_table
+from patronage.functions.frames import small_table
 from patronage.operators.transactions import classify
 from patronage.settings import LedgerRules
 from patronage.sources import schemas
 from patronage.sources.store import StageStore
+from patronage.streaming.steps import HISTORY, Step, has_batch
 
-# The batch number of whatever was there before the feed began.
-HISTORY = -1
+_DATE = "posted_date"
 # What a journal adds to the lines in it.
-JOURNAL_COLUMNS = ("batch", "posted_date", "posted_month")
-
-
-def has_batch(store: StageStore, table: str, batch: int) -> bool:
-    """Whether a table holds a batch already. Checking this makes a write safe to run again.
-
-    Only the latest batch is ever run again. Any number but that or the next means that the table
-    and the job's saved progress do not belong together, and going on would silently drop lines.
-    """
-    last = store.notes(table).get("batch", HISTORY - 1)
-    if HISTORY < batch < last or batch > max(last, HISTORY) + 1:
-        raise CheckFailed(f"{store.path(table)} is at batch {last}, but was given batch {batch}")
-    return last >= batch
-
-
-def with_posted_date(lines: DataFrame) -> DataFrame:
-    """Add ``posted_date``. Parquet can skip by a date, but not by a time without zone."""
-    return lines.withColumn("posted_date", F.to_date("posted_ts"))
-
-
-def unseen_lines(deliveries: DataFrame, seen: DataFrame, rules: LedgerRules) -> DataFrame:
-    """The classified lines of a batch whose ids ``seen`` lacks, each once.
-
-    Deliveries of one line are equal in every column. So copies collapse before the shuffle, and
-    only stored lines with the ``posted_date`` of some delivery are read.
-    """
-    schemas.require(deliveries, schemas.FEED, "feed batch")
-    days = [day for (day,) in deliveries.select(F.to_date("posted_ts")).distinct().collect()]
-    seen = seen.where(F.col("posted_date").isin(days))
-    if "posted_month" in seen.columns:
-        seen = seen.where(F.col("posted_month").isin({day.replace(day=1) for day in days}))
-    new = deliveries.distinct().join(seen.select("line_id"), "line_id", "left_anti")
-    return classify(new, rules)
+JOURNAL_COLUMNS = ("batch", _DATE)
 
 
 class Journal:
-    """The journal ``table`` of a store, which is created empty if it does not exist.
+    """The journal ``table`` of a store, split by posting date. It is created if it is absent."""
 
-    With ``whole_lines`` it keeps the classified lines themselves, and not only their ids.
-    """
-
-    def __init__(
-        self, store: StageStore, table: str, rules: LedgerRules, whole_lines: bool = False
-    ):
-        self.store, self.table, self.rules, self.whole_lines = store, table, rules, whole_lines
+    def __init__(self, store: StageStore, table: str, rules: LedgerRules):
+        self.store, self.table, self.rules = store, table, rules
         self.no_lines = classify(small_table(store.spark, [], schemas.FEED), rules)
-        if store.commit(table) is None:
-            empty = self._entries(self.no_lines, HISTORY)
-            store.write(table, empty, partition_by=["posted_month"], notes={"batch": HISTORY})
+        if (commit := store.commit(table)) is None:
+            empty = _entries(self.no_lines, HISTORY)
+            store.write(table, empty, partition_by=[_DATE], notes={"batch": HISTORY})
+        elif commit.partition_by != [_DATE]:
+            raise CheckFailed(f"{store.path(table)} has an earlier layout; use a new folder")
 
     def last_batch(self) -> int:
         """The number of the latest batch."""
         return self.store.notes(self.table)["batch"]
 
+    def lines(self) -> DataFrame:
+        """All lines so far."""
+        return self.store.read(self.table).drop(*JOURNAL_COLUMNS)
+
+    def latest(self) -> Step:
+        """The latest batch, as it was recorded."""
+        batch = self.last_batch()
+        lines = self.store.read_newest(self.table).where(f"batch = {batch}")
+        return Step(lines.drop(*JOURNAL_COLUMNS), batch)
+
     def unseen(self, deliveries: DataFrame, batch: int) -> DataFrame:
-        """The classified lines of a numbered batch that no earlier batch has brought."""
-        earlier = self.store.read(self.table).where(f"batch < {batch}")
-        return unseen_lines(deliveries, earlier, self.rules)
+        """The classified lines of a numbered batch that no earlier batch has brought, each once.
+
+        Deliveries of one line are equal in every column. So copies collapse before the shuffle, and
+        only the posting dates of the deliveries are read from the journal.
+        """
+        deliveries = schemas.require(deliveries, schemas.FEED, "feed batch")
+        days = [day for (day,) in deliveries.select(F.to_date("posted_ts")).distinct().collect()]
+        seen = self.store.read(self.table).where(F.col(_DATE).isin(days)).where(f"batch < {batch}")
+        once = deliveries.select(*schemas.FEED.names).distinct()
+        return classify(once.join(seen.select("line_id"), "line_id", "left_anti"), self.rules)
 
     def record(self, lines: DataFrame, batch: int) -> None:
-        """Mark the new lines of a batch as seen, unless that has been done."""
+        """Add the new lines of a batch, unless that has been done."""
         if not has_batch(self.store, self.table, batch):
-            self.store.add(self.table, self._entries(lines, batch), notes={"batch": batch})
+            entries = _entries(lines, batch)
+            self.store.add(self.table, entries, notes={"batch": batch}, arrange=_by_day)
 
-    def admit(self, deliveries: DataFrame, batch: int) -> DataFrame:
+    def admit(self, deliveries: DataFrame, batch: int) -> Step:
         """Record and return the new lines of a batch; the same ones if the batch is run again."""
-        lines = materialize(self.unseen(deliveries, batch))
-        self.record(lines, batch)
-        return lines
-
-    def _entries(self, lines: DataFrame, batch: int) -> DataFrame:
-        entries = with_posted_date(lines.withColumn("batch", F.lit(batch)))
-        entries = entries.withColumn("posted_month", month_of("posted_ts"))
-        kept = entries if self.whole_lines else entries.select("line_id", *JOURNAL_COLUMNS)
-        return kept.sortWithinPartitions("posted_month", "posted_date")
+        self.record(self.unseen(deliveries, batch), batch)
+        return self.latest()
+
+
+def _entries(lines: DataFrame, batch: int) -> DataFrame:
+    return lines.withColumns({"batch": F.lit(batch), _DATE: F.to_date("posted_ts")})
+
+
+def _by_day(entries: DataFrame) -> DataFrame:
+    """Few files for each date. Spark splits a date that is too large for one task."""
+    return entries.hint("rebalance", _DATE)

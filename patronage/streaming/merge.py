@@ -1,21 +1,28 @@
-"""Merging batches of the feed into stored tables. A line counts once, however often it is sent."""
+"""Merging batches of the feed into stored tables. A line counts once, however often it is sent.
 
-from collections.abc import Iterator
+Call a table's ``start`` function before each series of batches. The first call stores the ledger;
+later ones take in what has changed in it since, and keep the batches that were merged.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import month_of, named, time_literal
-from patronage.functions.frames import materialize
-from patronage.operators.transactions import classify
+from patronage.functions.frames import materialize_and_count, stacked
 from patronage.settings import DEFAULTS, LedgerRules
+from patronage.sources.editions import Edition, Ledger
 from patronage.sources.store import StageStore
-from patronage.streaming.journal import HISTORY, Journal, unseen_lines, with_posted_date
-from patronage.streaming.state import update_customers
+from patronage.streaming.history import follow_ledger
+from patronage.streaming.journal import Journal
+from patronage.streaming.state import customer_tables, update_customers
+from patronage.streaming.steps import Step, copy_tables, has_batch
 
 LINES = "merged_lines"
 CUSTOMERS = "merged_customers"
-_LATEST_BATCH = "merged_customers_latest_batch"
+STARTING_CUSTOMERS = "starting_customers"
 
 
 def monthly_batches(feed: DataFrame) -> Iterator[DataFrame]:
@@ -25,57 +32,76 @@ def monthly_batches(feed: DataFrame) -> Iterator[DataFrame]:
         yield feed.where(F.col("posted_ts").between(time_literal(first), time_literal(last)))
 
 
-def start_ledger(
-    store: StageStore, ledger: DataFrame, rules: LedgerRules = DEFAULTS.ledger
-) -> None:
-    """Store the classified ledger by invoice month as the base for batches, unless it is stored."""
-    if store.commit(LINES) is None:
-        feed_columns = named(line_id="bigint(NULL)", posted_ts="CAST(NULL AS timestamp_ntz)")
-        lines = _with_dates(classify(ledger, rules).select("*", *feed_columns))
-        store.write(LINES, lines, partition_by=["invoice_month"])
+def start_ledger(store: StageStore, ledger: Ledger, rules: LedgerRules = DEFAULTS.ledger) -> None:
+    """Make the classified ledger, split by invoice month, the base for batches."""
+    edition, append = Edition(store.spark, ledger), partial(_append_lines, store)
+    follow_ledger(store, [LINES], append, edition, rules, _journal(store, LINES, rules))
 
 
 def merge_into_ledger(
     store: StageStore, batch: DataFrame, rules: LedgerRules = DEFAULTS.ledger
 ) -> None:
     """Append the lines of a batch whose ids are not stored yet, each to its invoice month."""
-    from_feed = store.read_added(LINES)
-    lines = materialize(unseen_lines(batch, from_feed, rules))
-    if not lines.isEmpty():
-        rows = from_feed.limit(0).unionByName(_with_dates(lines), allowMissingColumns=True)
-        store.add(LINES, rows)
+    _merge(store, LINES, partial(_append_lines, store), batch, rules)
 
 
 def start_customers(
-    store: StageStore, ledger: DataFrame, rules: LedgerRules = DEFAULTS.ledger
+    store: StageStore, ledger: Ledger, rules: LedgerRules = DEFAULTS.ledger
 ) -> DataFrame:
-    """Store the ledger's customer table as the base for batches, unless it is stored."""
-    update_customers(store, CUSTOMERS, classify(ledger, rules), HISTORY)
-    return store.read(CUSTOMERS)
+    """Make the ledger's customer table the base for batches, and return it as it is without them.
+
+    That starting table is kept under its own name, and follows the ledger just like the merged one.
+    """
+    edition, journal = Edition(store.spark, ledger), _journal(store, CUSTOMERS, rules)
+    starting, merged = map(customer_tables, (STARTING_CUSTOMERS, CUSTOMERS))
+
+    def update_merged(step: Step) -> None:
+        if step.is_whole_ledger:
+            copy_tables(store, starting, merged, step)
+        else:
+            update_customers(store, CUSTOMERS, step)
+
+    update_starting = partial(update_customers, store, STARTING_CUSTOMERS)
+    follow_ledger(store, starting, update_starting, edition, rules)
+    follow_ledger(store, merged, update_merged, edition, rules, journal)
+    return store.read(STARTING_CUSTOMERS)
 
 
 def merge_into_customers(
     store: StageStore, batch: DataFrame, rules: LedgerRules = DEFAULTS.ledger
 ) -> None:
     """Update and insert the customers that have new lines in a batch."""
-    if store.commit(CUSTOMERS) is None:
-        raise FileNotFoundError(f"no customer table to merge into at {store.path(CUSTOMERS)}")
-    journal = Journal(store, f"{CUSTOMERS}_journal", rules)
-
-    def finish_latest() -> None:
-        """Each step is skipped if it was done, so this also completes a merge that broke off."""
-        if store.commit(_LATEST_BATCH):
-            lines, number = store.read(_LATEST_BATCH), store.notes(_LATEST_BATCH)["batch"]
-            journal.record(lines, number)
-            update_customers(store, CUSTOMERS, lines, number)
-
-    finish_latest()
+    _merge(store, CUSTOMERS, partial(update_customers, store, CUSTOMERS), batch, rules)
+
+
+def _merge(
+    store: StageStore,
+    table: str,
+    take_in: Callable[[Step], None],
+    batch: DataFrame,
+    rules: LedgerRules,
+) -> None:
+    """Complete a merge that broke off, if there is one, and then merge the batch."""
+    if store.commit(table) is None:
+        raise FileNotFoundError(f"no table to merge into at {store.path(table)}")
+    journal = _journal(store, table, rules)
     number = journal.last_batch() + 1
-    lines = materialize(journal.unseen(batch, number))
-    if not lines.isEmpty():
-        store.write(_LATEST_BATCH, lines, notes={"batch": number})
-        finish_latest()
+    if not has_batch(store, table, number - 1):
+        take_in(journal.latest())
+    lines, count = materialize_and_count(journal.unseen(batch, number))
+    if count:
+        journal.record(lines, number)
+        take_in(Step(lines, number))
 
 
-def _with_dates(lines: DataFrame) -> DataFrame:
-    return with_posted_date(lines).withColumn("invoice_month", month_of("invoice_ts"))
+def _journal(store: StageStore, table: str, rules: LedgerRules) -> Journal:
+    return Journal(store, f"{table}_journal", rules)
+
+
+def _append_lines(store: StageStore, step: Step) -> None:
+    """Lines of the ledger lack the feed's id and posting time, and those of the feed its sheet."""
+    if step.is_due(store, LINES):
+        feed_columns = named(line_id="bigint(NULL)", posted_ts="CAST(NULL AS timestamp_ntz)")
+        shape = step.lines.select(*feed_columns) if step.replaces else store.read_newest(LINES)
+        lines = step.lines.withColumn("invoice_month", month_of("invoice_ts"))
+        step.apply(store, LINES, stacked([lines, shape.limit(0)]), partition_by=["invoice_month"])

@@ -4,12 +4,13 @@ A batch is summarised like the whole ledger would be, and merged into the stored
 customers with sums, extremes and set unions. None of these depends on order, so a late line is no
 special case and the result equals a full rebuild whatever the batches were. A row holds only what
 the calendar or the list of countries bounds. Invoices, of which one customer may have any number,
-are kept in a table of their own. Both are stored in key order, and a batch reads only the key
-ranges that it touches.
+are kept in a table of their own. A batch reads only the hash buckets of its customers, and only the
+ranges of invoice numbers that it touches.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,49 +19,60 @@ from patronage.functions.columns import month_of, months_apart, named
 from patronage.operators import cohorts, customers, purchase_history
 from patronage.operators.transactions import IS_IDENTIFIED, IS_PURCHASE, IS_SALE
 from patronage.sources.store import StageStore
-from patronage.streaming.journal import HISTORY, has_batch
+from patronage.streaming.buckets import BUCKET, buckets_of, in_buckets
 from patronage.streaming.key_ranges import in_key_order, near
-
-
-@dataclass(frozen=True)
-class Batch:
-    """Classified lines on their way into a table of a store."""
-
-    store: StageStore
-    table: str
-    lines: DataFrame
-    number: int
+from patronage.streaming.steps import Step
 
 
 @dataclass(frozen=True)
 class CustomerState:
-    """A stored summary with one row per customer and the ``batch`` that last changed it."""
+    """A stored summary with one row per customer."""
 
     table: str
-    # What a batch adds to each of its customers.
-    summarise: Callable[[Batch], DataFrame]
+    # What some lines add to each of their customers. If the state ``counts_orders``, this is also
+    # given the lines' order totals, in which orders that were counted before do not count again.
+    summarise: Callable[..., DataFrame]
     # Each column's merged value, from the addition's columns and the struct ``old``.
     merge: Mapping[str, str]
-
-    def add(self, store: StageStore, lines: DataFrame, batch: int) -> None:
-        """Take in a batch unless that has been done."""
-        if has_batch(store, self.table, batch):
+    counts_orders: bool = False
+
+    @property
+    def tables(self) -> list[str]:
+        """All tables that ``add`` writes, in that order."""
+        return [f"{self.table}_orders"] * self.counts_orders + [self.table]
+
+    def read(self, store: StageStore) -> DataFrame:
+        """The rows of all customers."""
+        return store.read(self.table).drop(BUCKET, "step")
+
+    def read_for(self, store: StageStore, lines: DataFrame) -> DataFrame:
+        """The rows of the customers of some lines, from their buckets alone."""
+        affected = lines.select("customer_id").dropna()
+        stored = store.read(self.table, within=buckets_of(affected, "customer_id"))
+        return stored.join(affected.distinct(), "customer_id", "left_semi").drop(BUCKET, "step")
+
+    def add(self, store: StageStore, step: Step) -> None:
+        """Take in a step unless that has been done."""
+        if not step.is_due(store, self.table):
             return
-        rows = self.summarise(Batch(store, self.table, lines, batch))
-        if store.commit(self.table):
-            affected = lines.select("customer_id").distinct()
-            old = near(store.read(self.table), affected, "customer_id")
-            old = old.join(affected, "customer_id", "left_semi")
+        totals = [_order_totals(store, table, step) for table in self.tables[:-1]]
+        rows = self.summarise(step.lines, *totals)
+        if store.commit(self.table) and not step.replaces:
+            old = self.read_for(store, step.lines).selectExpr("customer_id", "struct(*) AS old")
             merged = [f"IF(old IS NULL, {c}, {both}) AS {c}" for c, both in self.merge.items()]
-            rows = rows.join(
-                old.selectExpr("customer_id", "struct(*) AS old"), "customer_id", "left"
-            ).selectExpr("customer_id", *merged)
-        changed = in_key_order(rows.withColumn("batch", F.lit(batch)), "customer_id")
-        store.add(self.table, changed, key=["customer_id"], notes={"batch": batch})
+            rows = rows.join(old, "customer_id", "left").selectExpr("customer_id", *merged)
+        step.apply(
+            store,
+            self.table,
+            rows.withColumn("step", F.lit(step.name)),
+            key=["customer_id"],
+            partition_by=[BUCKET],
+            arrange=partial(in_buckets, key="customer_id"),
+        )
 
 
-def _active_months(batch: Batch) -> DataFrame:
-    months = cohorts.purchase_months(batch.lines)
+def _active_months(lines: DataFrame) -> DataFrame:
+    months = cohorts.purchase_months(lines)
     return months.groupBy("customer_id").agg(*named(months="collect_list(activity_month)"))
 
 
@@ -76,9 +88,9 @@ def as_monthly_activity(active_months: DataFrame) -> DataFrame:
     ).withColumn("months_since_first_purchase", months_apart("cohort_month", "activity_month"))
 
 
-def _purchase_days(batch: Batch) -> DataFrame:
+def _purchase_days(lines: DataFrame) -> DataFrame:
     return (
-        purchase_history.purchase_days(batch.lines.where(IS_PURCHASE))
+        purchase_history.purchase_days(lines.where(IS_PURCHASE))
         .groupBy("customer_id")
         .agg(
             *named(
@@ -107,22 +119,22 @@ PURCHASE_DAYS = CustomerState(
 def as_histories(purchase_days: DataFrame) -> DataFrame:
     """The rows of ``purchase_history.summarise_days``."""
     return purchase_days.selectExpr(
-        "* EXCEPT (dates, batch)", "array_max(dates) AS last_day", "bigint(size(dates)) AS days"
+        "* EXCEPT (dates)", "array_max(dates) AS last_day", "bigint(size(dates)) AS days"
     )
 
 
-def _order_totals(batch: Batch) -> DataFrame:
-    """The batch's totals, not counting again the orders that earlier batches have counted."""
-    store, table, number = batch.store, f"{batch.table}_orders", batch.number
-    if not has_batch(store, table, number):
-        placed = customers.orders(batch.lines).withColumn("batch", F.lit(number))
-        store.add(table, in_key_order(placed, "invoice"), notes={"batch": number})
-    placed = store.read_newest(table).where(f"batch = {number}")
-    if number == HISTORY:
+def _order_totals(store: StageStore, table: str, step: Step) -> DataFrame:
+    """Store a step's orders, and total them without counting again those of earlier steps."""
+    if step.is_due(store, table):
+        placed = customers.orders(step.lines).withColumn("step", F.lit(step.name))
+        step.apply(store, table, placed, arrange=partial(in_key_order, key="invoice"))
+    is_own = F.col("step") == step.name
+    placed = store.read_newest(table).where(is_own)
+    if not store.commit(table).additions:
         return customers.order_totals(placed)
 
     order = ["customer_id", "invoice"]
-    earlier = near(store.read(table).where(f"batch < {number}"), placed, "invoice")
+    earlier = near(store.read(table).where(~is_own), placed, "invoice")
     counted = (
         placed.join(earlier.selectExpr(*order, "first_sale AS earlier_sale"), order)
         .groupBy(order)
@@ -159,12 +171,13 @@ _SUMMED = (
 
 BUYER_TOTALS = CustomerState(
     "buyer_totals",
-    _order_totals,
+    lambda lines, order_totals: order_totals,
     {
         "first_purchase_date": "least(old.first_purchase_date, first_purchase_date)",
         "last_purchase_date": "greatest(old.last_purchase_date, last_purchase_date)",
         **{name: f"old.{name} + {name}" for name in _SUMMED},
     },
+    counts_orders=True,
 )
 
 
@@ -172,12 +185,12 @@ def _added_up(counts: str, more_counts: str) -> str:
     return f"map_zip_with({counts}, {more_counts}, (_, a, b) -> nvl(a, 0) + nvl(b, 0))"
 
 
-def _accounts(batch: Batch) -> DataFrame:
+def _accounts(lines: DataFrame, order_totals: DataFrame) -> DataFrame:
     """Accounts with only fees are kept too, as those lines will count towards their country."""
     tallies = "collect_list(IF(country IS NULL, NULL, map(country, lines)))"
     no_tally = "CAST(map() AS map<string, bigint>)"
     return (
-        batch.lines.where(IS_IDENTIFIED)
+        lines.where(IS_IDENTIFIED)
         .withColumn("sale_month", month_of(f"IF({IS_SALE}, invoice_ts, NULL)"))
         .groupBy("customer_id", "country", "sale_month")
         .agg(*named(lines="count(*)"))
@@ -188,30 +201,34 @@ def _accounts(batch: Batch) -> DataFrame:
                 countries=f"aggregate({tallies}, {no_tally}, (x, y) -> {_added_up('x', 'y')})",
             )
         )
-        .join(_order_totals(batch), "customer_id", "left")
+        .join(order_totals, "customer_id", "left")
         .withColumns({name: F.expr(f"nvl({name}, 0)") for name in _SUMMED})
     )
 
 
-_ACCOUNT_MERGE = {
-    **BUYER_TOTALS.merge,
-    **ACTIVE_MONTHS.merge,
-    "countries": _added_up("old.countries", "countries"),
-}
+def _account_state(table: str) -> CustomerState:
+    countries = {"countries": _added_up("old.countries", "countries")}
+    merge = {**BUYER_TOTALS.merge, **ACTIVE_MONTHS.merge, **countries}
+    return CustomerState(f"{table}_accounts", _accounts, merge, counts_orders=True)
+
+
+def customer_tables(table: str) -> list[str]:
+    """All tables that ``update_customers`` writes, in that order."""
+    return [*_account_state(table).tables, table]
 
 
-def update_customers(store: StageStore, table: str, lines: DataFrame, batch: int) -> None:
-    """Take in a batch, and upsert the customers that it touched into a stored customer table."""
-    if has_batch(store, table, batch):
+def update_customers(store: StageStore, table: str, step: Step) -> None:
+    """Take in a step, and upsert the customers that it touched into a stored customer table."""
+    if not step.is_due(store, table):
         return
-    accounts = CustomerState(f"{table}_accounts", _accounts, _ACCOUNT_MERGE)
-    accounts.add(store, lines, batch)
+    accounts = _account_state(table)
+    accounts.add(store, step)
     by_lines = "transform(map_entries(countries), c -> struct(-c.value, c.key AS name))"
     changed = (
         customers.with_net_revenue(store.read_newest(accounts.table))
-        .where(f"batch = {batch} AND order_count > 0")
+        .where((F.col("step") == step.name) & (F.col("order_count") > 0))
         .withColumn("country", F.expr(f"array_min({by_lines}).name"))
         .withColumn("active_months", F.expr("bigint(size(months))"))
         .selectExpr(*customers.CUSTOMER_COLUMNS)
     )
-    store.add(table, changed, key=["customer_id"], notes={"batch": batch})
+    step.apply(store, table, changed, key=["customer_id"])

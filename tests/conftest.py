@@ -69,3 +69,20 @@ def many_tasks(spark):
     yield
     for name in options:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def crash_once(monkeypatch):
+    """Make the next commit of a table fail, as if the job had died just before it."""
+    publish = StageStore._publish
+
+    def arm(doomed):
+        def dying(store, table, commit):
+            if table == doomed:
+                monkeypatch.undo()
+                raise OSError("storage went away")
+            publish(store, table, commit)
+
+        monkeypatch.setattr(StageStore, "_publish", dying)
+
+    return arm

@@ -4,9 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 from itertools import count
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -21,7 +19,8 @@ from patronage.sources.store import StageStore
 from patronage.streaming import feed, jobs, merge, state
 from patronage.streaming.journal import Journal
 from patronage.streaming.key_ranges import near
-from tests.shops import classified, delivery, ledger_of, line, write_table
+from patronage.streaming.steps import Step
+from tests.shops import classified, copy_parts, delivery, ledger_of, line, write_table
 from tests.support import assert_same_rows, by_key, expected, rows_scanned
 
 HISTORY = [
@@ -46,23 +45,6 @@ def deliver(spark, store, tmp_path):
     return run
 
 
-@pytest.fixture
-def crash_once(monkeypatch):
-    """Make the next commit of a table fail, as if the job had died just before it."""
-    publish = StageStore._publish
-
-    def arm(doomed):
-        def dying(store, table, commit):
-            if table == doomed:
-                monkeypatch.undo()
-                raise OSError("storage went away")
-            publish(store, table, commit)
-
-        monkeypatch.setattr(StageStore, "_publish", dying)
-
-    return arm
-
-
 def test_late_lines_correct_their_day_and_redeliveries_do_not(spark, store, deliver):
     first = delivery(1, "2011-02-01", LATE_SALE)
     deliver(jobs.daily_revenue, [first, delivery(2, "2011-05-01", NEW_SALE)])
@@ -146,7 +128,7 @@ def test_a_repeated_batch_writes_nothing(spark, store):
     batch = batch_of(spark, NEW_SALE, NEW_SALE)
     assert apply(batch) == apply(batch)
     assert store.read(merge.LINES).count() == len(HISTORY) + 1
-    written = by_key(store.read_added(merge.CUSTOMERS), "customer_id")
+    written = by_key(store.read_newest(merge.CUSTOMERS), "customer_id")
     assert list(written) == [3], "only the affected customer is rewritten"
     assert written[3]["country"] == "Isle", "earlier fees count towards the country"
 
@@ -178,14 +160,6 @@ def test_progress_lost_after_the_first_batch_is_refused(store, deliver, monkeypa
         deliver(jobs.classified_feed, [delivery(2, "2011-05-01", NEW_SALE)])
 
 
-def copy_parts(source: str, target: Path, parts: range, table: str) -> None:
-    """Some of the thirds of a shop's table, each as a file of its own."""
-    rows, folder = pq.read_table(f"{source}/{table}.parquet"), target / f"{table}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    for part in parts:
-        pq.write_table(rows[part::3], folder / f"part [{part}].parquet")
-
-
 def test_a_rerun_on_a_grown_input_equals_a_fresh_run(spark, awkward, tmp_path):
     def rerun(job: str, first_parts: int) -> None:
         shop, output = (tmp_path / f"{job}-{first_parts}-{kind}" for kind in ("shop", "output"))
@@ -232,24 +206,47 @@ def test_what_a_batch_reads_does_not_grow_with_the_history(spark, tmp_path):
     def rows_read(lines: int) -> list[int]:
         store = StageStore(spark, str(tmp_path / str(lines)))
         journal = Journal(store, "journal", DEFAULTS.ledger)
-        history = classify(deliveries(spark.range(lines)))
+        history = classify(deliveries(spark.range(0, lines, 1, 4)))
         journal.record(history, 0)
-        state.BUYER_TOTALS.add(store, history, 0)
+        state.BUYER_TOTALS.add(store, Step(history, 0))
         batch = deliveries(spark.range(5).union(spark.range(lines - 5, lines + 5)))
         unseen = journal.unseen(batch, 1)
         assert sorted(row.line_id for row in unseen.collect()) == list(range(lines, lines + 5))
         orders = near(store.read("buyer_totals_orders"), batch, "invoice")
-        customers = near(store.read("buyer_totals"), batch, "customer_id")
+        scattered = deliveries(spark.range(0, lines, lines // 20))
+        customers = state.BUYER_TOTALS.read_for(store, scattered)
+        assert customers.count() == 20
         return list(map(rows_scanned, (unseen, orders, customers)))
 
     for short, long in zip(rows_read(50_000), rows_read(500_000)):
         assert 0 < long <= 2 * short
 
 
-def test_a_history_that_has_grown_is_refused(spark, store, deliver):
-    deliver(jobs.cohort_retention, [delivery(1, "2011-05-01", NEW_SALE)], ledger_of(spark, HISTORY))
-    with pytest.raises(CheckFailed, match="another ledger"):
-        deliver(jobs.cohort_retention, [], ledger_of(spark, [*HISTORY, LATE_SALE]))
+def test_a_history_given_as_rows_is_known_by_its_content(spark, store, deliver):
+    def cohorts(*ledger):
+        fed = [delivery(1, "2011-05-01", NEW_SALE)]
+        deliver(jobs.cohort_retention, fed, ledger_of(spark, ledger))
+        return {row.cohort_month.month for row in store.read(jobs.RETENTION).collect()}
+
+    assert cohorts(*HISTORY) == {1, 3, 5}
+    assert cohorts(*HISTORY[:-1], LATE_SALE) == {1, 2, 5}
+
+
+def test_customers_are_found_in_coarse_fine_and_folded_buckets(spark, store, monkeypatch):
+    monkeypatch.setattr("patronage.streaming.buckets._LEAST_ROWS", 16)
+    monkeypatch.setattr("patronage.sources.store._FOLD_EVERY", 2)
+    months = {}
+    for batch, every in enumerate((1, 7, 5, 100)):
+        ids = range(0, 300, every)
+        lines = classified(spark, [line("1", f"2011-0{batch + 1}-01 10:00", n) for n in ids])
+        state.ACTIVE_MONTHS.add(store, Step(lines, batch))
+        months |= {n: months.get(n, 0) + 1 for n in ids}
+    asked = classified(spark, [line("1", "2011-01-01", n) for n in (0, 3, 35, 100, 999, None)])
+    found = state.ACTIVE_MONTHS.read_for(store, asked)
+    assert sorted((row.customer_id, len(row.months)) for row in found.collect()) == [
+        (n, months[n]) for n in (0, 3, 35, 100)
+    ]
+    assert rows_scanned(found) < 300
 
 
 @pytest.mark.parametrize("key", ["id", "string(1000000 + id)"])
