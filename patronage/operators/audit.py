@@ -1,14 +1,27 @@
-"""Audits of the stage tables. Each returns rows with an ``ok`` column for ``enforce``."""
+"""Audits of the stage tables.
 
-from collections.abc import Mapping
+An audit scans stored tables, and returns rows with an ``ok`` column for ``enforce``. A table that
+is just being written is checked more cheaply, by figures that are observed on the way.
+"""
+
+from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import CheckFailed
-from patronage.functions.columns import MONEY, money_sum, month_of, named, percent
-from patronage.functions.frames import as_report, side_by_side, stacked, with_every
+from patronage.functions.columns import (
+    MONEY,
+    checksum,
+    money_sum,
+    month_of,
+    named,
+    percent,
+    row_hash,
+)
+from patronage.functions.frames import as_report, scalar, side_by_side, stacked, with_every
 from patronage.operators import value
 from patronage.operators.rfm import IS_BUYER
 from patronage.operators.segments import Edges, coinciding_edges
@@ -16,6 +29,50 @@ from patronage.operators.transactions import IS_IDENTIFIED, IS_ORDER_LINE, IS_UN
 from patronage.settings import DEFAULTS, Reporting, Scoring, Settings
 
 _RECOUNTED_OFFSETS = 2
+_BUYER_FAULTS = {
+    "recency_at_least_one": "(recency_days >= 1) IS NOT TRUE",
+    "frequency_positive": "(frequency >= 1) IS NOT TRUE",
+}
+_BUYER, _MEMBER = row_hash("customer_id"), row_hash("customer_id", "cohort_month")
+
+# Aggregates to observe while a table is written. Checksums of the same name must agree: ``buyers``
+# if two tables hold the same buyers equally often, ``members`` if also in the same cohorts, and
+# ``cells`` if every cell of the matrix counts just the rows that the activity has there.
+LINE_FIGURES = {
+    "rows": "count(*)",
+    "typed": "count(transaction_type)",
+    "unclassified": f"count_if({IS_UNCLASSIFIED})",
+    "last_day": "string(date(max(invoice_ts)))",
+}
+CUSTOMER_FIGURES = {"buyers": checksum(_BUYER, IS_BUYER)}
+BUYER_FIGURES = {
+    "buyers": checksum(_BUYER),
+    **{rule: f"count_if({fault})" for rule, fault in _BUYER_FAULTS.items()},
+}
+COHORT_FIGURES = {
+    "buyers": checksum(_BUYER, "cohort_month IS NOT NULL"),
+    "members": checksum(_MEMBER),
+}
+ACTIVITY_FIGURES = {
+    "members": checksum(_MEMBER, "months_since_first_purchase = 0"),
+    "cells": checksum(row_hash("cohort_month", "months_since_first_purchase")),
+}
+RETENTION_FIGURES = {
+    "cells": checksum(f"active_customers * {row_hash('cohort_month', 'month_offset')}"),
+    "partial_starts": "count_if(month_offset = 0 AND retention_pct IS DISTINCT FROM 100)",
+}
+
+
+def segment_figures(scoring: Scoring = DEFAULTS.scoring) -> dict[str, str | Column]:
+    """The checksum of the buyers with a segment, and the ``sizes`` of all in display order."""
+    sizes = [F.count_if(F.col("segment") == segment) for segment in scoring.segments]
+    return {"buyers": checksum(_BUYER, "segment IS NOT NULL"), "sizes": F.array(*sizes)}
+
+
+def require(**rules: bool) -> None:
+    """Fail unless all rules hold, naming those that do not."""
+    if failed := sorted(rule for rule, holds in rules.items() if not holds):
+        raise CheckFailed(f"failed checks: {', '.join(failed)}")
 
 
 def enforce(checks: DataFrame, label: str = "check_name") -> DataFrame:
@@ -40,11 +97,10 @@ def line_checks(lines: DataFrame) -> DataFrame:
     return _checks(lines, line_typed="transaction_type IS NULL", line_classified=IS_UNCLASSIFIED)
 
 
-def require_all_lines(stored: DataFrame, expected: int) -> None:
-    """Fail unless just so many lines were stored, each with a type."""
-    typed = stored.where("transaction_type IS NOT NULL").count()
-    if typed != expected:
-        raise CheckFailed(f"{typed} of {expected} lines were stored with a type")
+def require_all_lines(figures: Mapping[str, Any], expected: int) -> None:
+    """Fail unless the ``LINE_FIGURES`` show just so many lines, each with a type."""
+    if not figures["rows"] == figures["typed"] == expected:
+        raise CheckFailed(f"{figures['typed']} of {expected} lines were stored with a type")
 
 
 def tier_check(tiers: DataFrame) -> DataFrame:
@@ -54,11 +110,12 @@ def tier_check(tiers: DataFrame) -> DataFrame:
 
 def buyer_checks(buyers: DataFrame) -> DataFrame:
     """Every buyer bought at least once, and before the snapshot date."""
-    return _checks(
-        buyers,
-        recency_at_least_one="(recency_days >= 1) IS NOT TRUE",
-        frequency_positive="(frequency >= 1) IS NOT TRUE",
-    )
+    return _checks(buyers, **_BUYER_FAULTS)
+
+
+def require_sound_buyers(figures: Mapping[str, Any]) -> None:
+    """Fail unless the ``BUYER_FIGURES`` show that ``buyer_checks`` would pass."""
+    require(**{rule: figures[rule] == 0 for rule in _BUYER_FAULTS})
 
 
 def _once_per_buyer(name: str, buyers: DataFrame, rows: DataFrame) -> DataFrame:
@@ -72,12 +129,6 @@ def uniqueness_check(table: DataFrame) -> DataFrame:
     return _checks(table.groupBy("customer_id").count(), customer_once="count > 1")
 
 
-def assignment_check(customers: DataFrame, assignment: DataFrame) -> DataFrame:
-    """Every buyer has exactly one cohort."""
-    assigned = assignment.where("cohort_month IS NOT NULL")
-    return _once_per_buyer("buyer_assigned", customers.where(IS_BUYER), assigned)
-
-
 def label_check(buyers: DataFrame, segments: DataFrame) -> DataFrame:
     """Every buyer has exactly one segment."""
     return _once_per_buyer("buyer_labelled", buyers, segments.where("segment IS NOT NULL"))
@@ -96,9 +147,17 @@ def segment_findings(
     segments: DataFrame, edges: Edges, scoring: Scoring = DEFAULTS.scoring
 ) -> list[str]:
     """What makes the segments doubtful: edges that coincide, and segments with too few buyers."""
-    small = sorted(segment_sizes(segments, scoring).where("too_small").collect())
-    too_few = [f"segment {row.segment} has only {row.buyers} buyers" for row in small]
-    return coinciding_edges(edges) + too_few
+    sizes = scalar(segments, segment_figures(scoring)["sizes"])
+    return coinciding_edges(edges) + small_segments(sizes, scoring)
+
+
+def small_segments(sizes: Sequence[int], scoring: Scoring = DEFAULTS.scoring) -> list[str]:
+    """A finding for each segment with some buyers but too few, from the sizes in display order."""
+    return [
+        f"segment {segment} has only {size} buyers"
+        for segment, size in sorted(zip(scoring.segments, sizes, strict=True))
+        if 0 < size < scoring.min_segment_size
+    ]
 
 
 def offset_zero_check(buyers: DataFrame, activity: DataFrame) -> DataFrame:
@@ -150,12 +209,6 @@ def enforce_membership(cells: DataFrame) -> DataFrame:
     return cells
 
 
-def starts_in_full(retention: DataFrame) -> DataFrame:
-    """Each cohort is at 100 percent in its first month."""
-    first_cells = retention.where("month_offset = 0")
-    return _checks(first_cells, starts_in_full="retention_pct IS DISTINCT FROM 100")
-
-
 def retention_recount(
     retention: DataFrame, activity: DataFrame, assignment: DataFrame, cohort: date | None = None
 ) -> DataFrame:

@@ -16,7 +16,8 @@ _GROSS = "gross_revenue_instead_of_net"
 _BIN_NAMES = {3: "terciles", 4: "quartiles", 5: "quintiles", 10: "deciles"}
 
 
-def _other_bins(settings: Settings) -> str:
+def other_bins_name(settings: Settings) -> str:
+    """The name of the variant with another number of bins."""
     other, usual = (
         _BIN_NAMES.get(bins, f"{bins}_bins")
         for bins in (settings.variants.bins, settings.scoring.bins)
@@ -24,12 +25,17 @@ def _other_bins(settings: Settings) -> str:
     return f"{other}_instead_of_{usual}"
 
 
+def shift_name(days: int) -> str:
+    """The name of the variant with a snapshot so many days later."""
+    return f"snapshot_plus_{days}d"
+
+
 def _capped(settings: Settings) -> str:
     return f"monetary_winsorized_{100 * settings.variants.cap_quantile:g}pct"
 
 
 def _shifts(settings: Settings) -> dict[str, int]:
-    return {f"snapshot_plus_{days}d": days for days in settings.variants.snapshot_shifts}
+    return {shift_name(days): days for days in settings.variants.snapshot_shifts}
 
 
 def variant_segments(buyers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,7 +74,7 @@ def variant_segments(buyers: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     other = settings.variants.bins
     scores = {
         BASELINE: (r, m),
-        _other_bins(settings): (r_score(bins=other), m_score(bins=other)),
+        other_bins_name(settings): (r_score(bins=other), m_score(bins=other)),
         _GROSS: (r, m_score("gross_revenue")),
         **{name: (r_score(name), m) for name in shifted},
         _capped(settings): (r, rising_score("monetary", below_cap)),
@@ -141,7 +147,7 @@ def revenue_concentration(variants: DataFrame, settings: Settings = DEFAULTS) ->
             )
         )
     )
-    names = [BASELINE, _other_bins(settings), _GROSS, *_shifts(settings), _capped(settings)]
+    names = [BASELINE, other_bins_name(settings), _GROSS, *_shifts(settings), _capped(settings)]
     zero = ["core_customers", "core_revenue", "champions_revenue"]
     return with_every(shares, "variant string", names, zero)
 
@@ -154,7 +160,7 @@ def champion_demotion(variants: DataFrame, settings: Settings = DEFAULTS) -> Dat
         raise ValueError(f"no rule defines the best segment, {best}")
     by_recency, by_monetary = f"r_score < {rule.r_min or 1}", f"m_score < {rule.m_min or 1}"
     members = variants.where(
-        (F.col("variant") == _other_bins(settings)) & (F.col("baseline_segment") == best)
+        (F.col("variant") == other_bins_name(settings)) & (F.col("baseline_segment") == best)
     )
     return members.agg(
         *named(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.errors import CheckFailed, report
 from patronage.functions.columns import month_of
-from patronage.functions.frames import materialize
+from patronage.functions.frames import materialize, observed
 from patronage.operators import (
     audit,
     corrections,
@@ -121,13 +121,16 @@ def admin_code_profile(
     return profiling.admin_code_profile(read_ledger(spark, data_dir), settings.ledger)
 
 
-def _store_lines(store: StageStore, lines: DataFrame) -> DataFrame:
-    """Store classified lines by invoice month, provided that all arrive and have a type."""
+def _store_lines(store: StageStore, ledger: DataFrame, settings: Settings) -> DataFrame:
+    """Store the classified lines by invoice month, provided that all arrive and have a type."""
+    ledger, read = observed(ledger, rows="count(*)")
+    lines = transactions.classify(ledger, settings.ledger)
+    by_month = lines.withColumn("invoice_month", month_of("invoice_ts"))
+    by_month, written = observed(by_month, **audit.LINE_FIGURES)
 
-    def check(written: DataFrame) -> None:
-        audit.require_all_lines(written, lines.count())
+    def check(_: DataFrame) -> None:
+        audit.require_all_lines(written.get, read.get["rows"])
 
-    by_month = lines.withColumn("invoice_month", month_of("invoice_ts"))
     stored = store.write("lines", by_month, partition_by=["invoice_month"], check=check)
     return stored.drop("invoice_month")
 
@@ -140,10 +143,11 @@ def classify_transactions(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Give every line its transaction type and value, and store the lines with a summary."""
-    store, lines = StageStore(spark, output_dir), classified_lines(spark, data_dir, settings)
+    store, ledger = StageStore(spark, output_dir), read_ledger(spark, data_dir)
+    lines = transactions.classify(ledger, settings.ledger)
     stored, _ = run_together(
         spark,
-        lambda: _store_lines(store, lines),
+        lambda: _store_lines(store, ledger, settings),
         lambda: store.write("transaction_type_summary", transactions.type_summary(lines)),
     )
     return stored
@@ -168,11 +172,12 @@ def revenue_tiers(
 
     In strict mode nothing is stored unless the tiers tie out.
     """
-    lines = classified_lines(spark, data_dir, settings)
+    ledger = read_ledger(spark, data_dir)
+    lines = transactions.classify(ledger, settings.ledger)
     tiers = materialize(transactions.revenue_tiers(lines, settings.reporting))
     gaps = tiers.where("NOT ties_out").collect()
     report([f"revenue tiers leave {gap.reconciliation_diff} unexplained" for gap in gaps], strict)
-    _store_lines(StageStore(spark, output_dir), lines)
+    _store_lines(StageStore(spark, output_dir), ledger, settings)
     return tiers
 
 

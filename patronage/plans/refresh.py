@@ -4,25 +4,41 @@ Each stored stage records a fingerprint of what it was made from: its input file
 the stages before it, the settings that concern it and the library's version. A run keeps the stages
 whose fingerprint still holds and builds the others, so restarting after a failure and reacting to a
 change are the same thing.
+
+A stage also records *figures*: aggregates that Spark observes while the rows are written. Checks
+and reports that need no more than these cost no scan.
 """
 
 import hashlib
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from patronage import __version__
 from patronage.errors import CheckFailed, log
+from patronage.functions.columns import named
+from patronage.functions.frames import observed
+from patronage.sources.editions import digest_of, list_files
 from patronage.sources.store import StageStore
 
 
+@dataclass(frozen=True)
+class Written:
+    """A stage as a check sees it: its figures, and a function that opens its rows."""
+
+    figures: Mapping[str, Any]
+    read: Callable[[], DataFrame]
+
+
 @dataclass(frozen=True)
 class Stage:
-    """A stored table. ``build`` receives the stored tables named in ``inputs``, in that order."""
+    """A stored table. ``build`` gets the tables of ``inputs``, then the ``figures_of`` others."""
 
     name: str
     inputs: Sequence[str]
@@ -30,8 +46,11 @@ class Stage:
     # Everything else that the table depends on, compared by its ``repr``.
     depends_on: object = None
     files: Sequence[str] = ()
+    figures_of: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    # Sees the written table and then those of ``checked_against``, and raises to refuse it.
+    # Aggregates by name, whose values JSON can hold. There is always the figure ``rows``.
+    figures: Mapping[str, str | Column] = field(default_factory=dict)
+    # Sees this stage and those of ``checked_against`` as ``Written``, and raises to refuse it.
     check: Callable[..., object] | None = None
     checked_against: Sequence[str] = ()
     # Files that ``build`` puts into the output folder beside the table.
@@ -40,7 +59,12 @@ class Stage:
     @property
     def needs(self) -> list[str]:
         """The stages that must be stored before this one."""
-        return [*self.inputs, *self.checked_against]
+        return [*self.inputs, *self.figures_of, *self.checked_against]
+
+    @property
+    def aggregates(self) -> dict[str, str | Column]:
+        """All figures by name."""
+        return {"rows": "count(*)", **self.figures}
 
 
 class Refresh:
@@ -56,17 +80,36 @@ class Refresh:
         Stages that do not depend on each other run at the same time. If one fails, those that do
         not need it still finish and are kept for the next run.
         """
-        stages = self._needed_for(self.stages if targets is None else targets)
-        return self._update(stages, self._is_current)
-
-    def fill_in(self, targets: Iterable[str]) -> None:
-        """Build the targets that were never stored. All that is stored stays, even if stale."""
-
-        def is_absent(stage: Stage) -> bool:
-            published = any(map(self.store.files.exists, map(self.store.path, stage.documents)))
-            return not published and self.store.commit(stage.name) is None
-
-        self._update(self._needed_for(targets, is_absent), lambda *_: False)
+        return self._update(self._needed_for(self.stages if targets is None else targets))
+
+    def is_up_to_date(self, targets: Iterable[str]) -> bool:
+        """Whether a run would build nothing."""
+        stages = self._needed_for(targets)
+        return all(self._is_current(stage, self._fingerprint(stage)) for stage in stages)
+
+    def require(self, targets: Iterable[str]) -> None:
+        """Fail unless the targets are stored, however stale or damaged. Nothing is written."""
+        store, absent = self.store, []
+        for stage in map(self._stage, targets):
+            documents = [store.files.exists(store.path(name)) for name in stage.documents]
+            if not all(documents or [store.commit(stage.name)]):
+                absent.append(stage.name)
+        if absent:
+            raise CheckFailed(f"{store.root} lacks the stages {', '.join(absent)}")
+
+    def require_unless_empty(self, targets: Sequence[str]) -> None:
+        """``require`` the targets of a folder that has been used, and build them into any other."""
+        if self.store.files.names_in(self.store.root):
+            self.require(targets)
+        else:
+            self.run(targets)
+
+    def figures(self, name: str) -> dict[str, Any]:
+        """The figures of a stored stage. It is scanned only if some other job wrote it."""
+        wanted, noted = self._stage(name).aggregates, self.store.notes(name).get("figures", {})
+        if wanted.keys() <= noted.keys():
+            return noted
+        return self.store.read(name).agg(*named(**wanted)).first().asDict()
 
     def rerun(self, name: str) -> DataFrame:
         """Build one stage from the stored stages before it. The next run renews those after it."""
@@ -76,7 +119,7 @@ class Refresh:
             raise CheckFailed(f"files are missing from the stages {', '.join(damaged)}")
         return self._build(stage, self._fingerprint(stage))
 
-    def _update(self, stages: list[Stage], keep: Callable[[Stage, str], bool]) -> dict[str, bool]:
+    def _update(self, stages: list[Stage]) -> dict[str, bool]:
         running: dict[str, Future] = {}
 
         def update(stage: Stage) -> bool:
@@ -84,7 +127,7 @@ class Refresh:
                 if name in running:
                     running[name].result()
             fingerprint = self._fingerprint(stage)
-            reused = keep(stage, fingerprint)
+            reused = self._is_current(stage, fingerprint)
             if not reused:
                 self._build(stage, fingerprint)
             log.info("stage %s %s", stage.name, "reused" if reused else "built")
@@ -101,13 +144,11 @@ class Refresh:
             raise ValueError(f"no stage named {name}; the stages are {', '.join(self.stages)}")
         return self.stages[name]
 
-    def _needed_for(
-        self, targets: Iterable[str], counts: Callable[[Stage], bool] = lambda _: True
-    ) -> list[Stage]:
-        """The targets and what they need, in order, as far as these are stages that count."""
+    def _needed_for(self, targets: Iterable[str]) -> list[Stage]:
+        """The targets and what they need, in order."""
         wanted, needed = {self._stage(name).name for name in targets}, []
         for stage in reversed(self.stages.values()):
-            if stage.name in wanted and counts(stage):
+            if stage.name in wanted:
                 wanted.update(stage.needs)
                 needed.append(stage)
         return needed[::-1]
@@ -121,23 +162,26 @@ class Refresh:
         )
 
     def _build(self, stage: Stage, fingerprint: str) -> DataFrame:
-        others = [self.store.read(name) for name in stage.checked_against]
-        return self.store.write(
+        store, identity = self.store, {"fingerprint": fingerprint, "build": uuid.uuid4().hex}
+        inputs = [*map(store.read, stage.inputs), *map(self.figures, stage.figures_of)]
+        rows, seen = observed(stage.build(*inputs), **stage.aggregates)
+
+        def check(written: DataFrame) -> None:
+            names = stage.checked_against
+            others = (Written(self.figures(name), partial(store.read, name)) for name in names)
+            stage.check(Written(seen.get, lambda: written), *others)
+
+        return store.write(
             stage.name,
-            stage.build(*map(self.store.read, stage.inputs)),
+            rows,
             partition_by=stage.partition_by,
-            notes={"fingerprint": fingerprint, "build": uuid.uuid4().hex},
-            check=stage.check and (lambda written: stage.check(written, *others)),
+            notes=lambda: identity | {"figures": seen.get},
+            check=stage.check and check,
         )
 
     def _fingerprint(self, stage: Stage) -> str:
-        builds = [self.store.notes(name).get("build") for name in stage.inputs]
-        files = [self._file_state(path) for path in stage.files]
+        earlier = *stage.inputs, *stage.figures_of
+        builds = [self.store.notes(name).get("build") for name in earlier]
+        files = [digest_of(list_files(self.store.spark, path, True)) for path in stage.files]
         made_from = (__version__, stage.depends_on, builds, files)
         return hashlib.sha256(repr(made_from).encode()).hexdigest()
-
-    def _file_state(self, path: str) -> tuple:
-        """A digest of the names, sizes and times of an input's files. No content is read."""
-        listing = self.store.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        digest = "bit_xor(xxhash64(path, length, modificationTime))"
-        return tuple(listing.selectExpr("count(*)", digest).collect()[0])

@@ -1,6 +1,6 @@
 """Jobs that run many stages into one folder, and the audits of such a folder."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import replace
 
@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from patronage.errors import CheckFailed, log
 from patronage.functions.columns import MONEY, money_sum, named
 from patronage.functions.frames import materialize, side_by_side, small_table, stacked
-from patronage.operators import audit, segments
+from patronage.operators import audit, data_quality, segments
 from patronage.operators.cohorts import with_cohort
-from patronage.operators.transactions import IS_UNCLASSIFIED
 from patronage.plans.analysis import Analysis
-from patronage.plans.refresh import Refresh, Stage
+from patronage.plans.refresh import Refresh, Stage, Written
 from patronage.plans.stages import Inputs, all_stages
+from patronage.session import run_together
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.dashboard_file import read_overview
 from patronage.sources.store import StageStore
-from patronage.sources.tables import extract_paths, read_table, table_path
+from patronage.sources.tables import extract_paths, ledger_path, read_table
 
 _CHAIN_STAGES = ("lines", "customers", "buyers", "segments", "activity", "calibration", "value")
 _INVARIANT_STAGES = ("lines", "revenue_tiers", "buyers", "segments", "activity", "retention")
@@ -100,7 +100,7 @@ def full_refresh(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run everything on the ledger and the extracts, up to the dashboard and its audit."""
-    inputs = Inputs(table_path(data_dir, "invoice_lines"), extract_paths(data_dir))
+    inputs = Inputs(ledger_path(data_dir), extract_paths(data_dir))
     return refresh_folder(StageStore(spark, output_dir), inputs, settings)
 
 
@@ -117,7 +117,13 @@ def extracts_to_segments(
 
 def _ledger_stages(store: StageStore, data_dir: str, settings: Settings) -> list[Stage]:
     """The stages of a data folder's ledger, scored with the stored model."""
-    return all_stages(store, Inputs(table_path(data_dir, "invoice_lines")), settings, refit=False)
+    return all_stages(store, Inputs(ledger_path(data_dir)), settings, refit=False)
+
+
+def _prepare_audit(
+    store: StageStore, data_dir: str, settings: Settings, tables: Sequence[str]
+) -> None:
+    Refresh(store, _ledger_stages(store, data_dir, settings)).require_unless_empty(tables)
 
 
 def checked_refresh(
@@ -142,7 +148,7 @@ def checked_refresh(
             outcomes[job] = "blocked", None, None
             break
         warnings = [name for name, holds in _warnings(refresh, table, settings).items() if holds]
-        outcomes[job] = "published", store.read(table).count(), ",".join(warnings)
+        outcomes[job] = "published", refresh.figures(table)["rows"], ",".join(warnings)
     rows = [(number, job, *outcomes[job]) for number, job in enumerate(outcomes, start=1)]
     schema = "stage_no int, stage string, status string, row_count long, warnings string"
     return small_table(spark, rows, schema)
@@ -154,17 +160,17 @@ def _warnings(refresh: Refresh, table: str, settings: Settings) -> dict[str, boo
     if table == "lines":
         refresh.run(["revenue_tiers"])
         return {
-            "unclassified_lines": not read(table).where(IS_UNCLASSIFIED).isEmpty(),
+            "unclassified_lines": refresh.figures(table)["unclassified"] > 0,
             "tiers_differ": not read("revenue_tiers").first().ties_out,
         }
     if table == "segments":
         edges = vars(segments.quantile_edges(read("buyers"), scoring.bins))
-        small = audit.segment_sizes(read(table), scoring).where("too_small")
+        small = audit.small_segments(refresh.figures(table)["sizes"], scoring)
         coinciding = {
             f"{measure}_edges": len({edge.exact for edge in own}) < len(own)
             for measure, own in edges.items()
         }
-        return coinciding | {"small_segment": not small.isEmpty()}
+        return coinciding | {"small_segment": bool(small)}
     return {}
 
 
@@ -178,7 +184,7 @@ def _stopping_halfway(stage: Stage) -> Stage:
     def first_months(lines: DataFrame) -> DataFrame:
         return stage.build(lines).where("months_since_first_purchase = 0")
 
-    def stop(*_: DataFrame) -> None:
+    def stop(*_: Written) -> None:
         raise _Stopped
 
     return replace(stage, build=first_months, check=stop)
@@ -228,10 +234,10 @@ def reconcile_chain(
 ) -> DataFrame:
     """Prove that counts and money tie out along the stored stages up to the dashboard.
 
-    Stages that the output folder already has are audited as they are; only the others are built.
+    The stages are built only into an empty folder. Any other must have them, and keeps them.
     """
     store = StageStore(spark, output_dir)
-    Refresh(store, _ledger_stages(store, data_dir, settings)).fill_in([*_CHAIN_STAGES, "dashboard"])
+    _prepare_audit(store, data_dir, settings, [*_CHAIN_STAGES, "dashboard"])
     links = store.write("reconciliation", audit_chain(store, settings))
     return audit.enforce(links, "link") if strict else links
 
@@ -246,10 +252,10 @@ def stage_invariants(
 ) -> DataFrame:
     """Count violations of the rules that the stored stages up to retention must keep.
 
-    Stages that the output folder already has are audited as they are; only the others are built.
+    The stages are built only into an empty folder. Any other must have them, and keeps them.
     """
     store = StageStore(spark, output_dir)
-    Refresh(store, _ledger_stages(store, data_dir, settings)).fill_in(_INVARIANT_STAGES)
+    _prepare_audit(store, data_dir, settings, _INVARIANT_STAGES)
     checks = store.write("invariants", audit_invariants(store, settings))
     return audit.enforce(checks) if strict else checks
 
@@ -264,10 +270,10 @@ def cohort_membership_audit(
 ) -> DataFrame:
     """Check the stored activity and retention matrix, buyer by buyer, against the customer table.
 
-    Stages that the output folder already has are audited as they are; only the others are built.
+    The stages are built only into an empty folder. Any other must have them, and keeps them.
     """
     store, tables = StageStore(spark, output_dir), ["customers", "activity", "retention"]
-    Refresh(store, _ledger_stages(store, data_dir, settings)).fill_in(tables)
+    _prepare_audit(store, data_dir, settings, tables)
     customers, activity, retention = map(store.read, tables)
     cells = materialize(audit.membership_audit(with_cohort(customers), activity, retention))
     return audit.enforce_membership(cells) if strict else cells
@@ -277,9 +283,12 @@ def headline_figures(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Recompute the eight figures that reports quote."""
-    analysis = Analysis.of(spark, data_dir, settings)
-    population = analysis.population
-    return audit.headline_figures(analysis.ledger, analysis.customers, population, settings.scoring)
+    return _headlines(Analysis.of(spark, data_dir, settings))
+
+
+def _headlines(analysis: Analysis) -> DataFrame:
+    population, scoring = analysis.population, analysis.settings.scoring
+    return audit.headline_figures(analysis.ledger, analysis.customers, population, scoring)
 
 
 def headline_drift(
@@ -290,3 +299,29 @@ def headline_drift(
     figures = materialize(headline_figures(spark, data_dir, settings=settings))
     checks = audit.headline_drift(figures, expectations, settings.reporting)
     return audit.enforce(checks, "metric") if strict else checks
+
+
+def data_quality_review(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Size every known data issue in one table, and store the headline figures beside it."""
+    analysis = Analysis.of(spark, data_dir, settings, ["country", "gross_revenue", "return_value"])
+
+    def review() -> DataFrame:
+        issues = run_together(
+            spark,
+            lambda: data_quality.line_issues(analysis.lines),
+            lambda: data_quality.bookkeeping_issues(analysis.buyers, analysis.lines, settings),
+            lambda: data_quality.scoring_issues(analysis.buyers, settings),
+            lambda: data_quality.cohort_issues(analysis.retention, settings),
+            lambda: data_quality.coverage_issues(analysis.value, settings),
+        )
+        return data_quality.review(issues)
+
+    return StageStore(spark, output_dir).write_all(
+        data_quality_review=review, headline_figures=lambda: _headlines(analysis)
+    )["data_quality_review"]

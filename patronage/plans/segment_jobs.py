@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.errors import report
-from patronage.functions.frames import materialize
+from patronage.functions.frames import materialize, observed
 from patronage.operators import (
     audit,
     customers,
@@ -34,10 +34,11 @@ def rfm_table(
     """Store each buyer's recency, frequency and monetary value, and who could not be measured."""
     columns = ["first_purchase_date", *rfm.EXCLUDED_COLUMNS]
     analysis = Analysis.of(spark, data_dir, settings, columns)
-    store, buyers = StageStore(spark, output_dir), analysis.buyers.selectExpr(*rfm.RFM_COLUMNS)
+    store = StageStore(spark, output_dir)
+    buyers, written = observed(analysis.buyers.selectExpr(*rfm.RFM_COLUMNS), **audit.BUYER_FIGURES)
 
-    def check(written: DataFrame) -> None:
-        audit.enforce(audit.buyer_checks(written))
+    def check(_: DataFrame) -> None:
+        audit.require_sound_buyers(written.get)
 
     stored, _ = run_together(
         spark,

@@ -6,13 +6,14 @@ that is far smaller than they are. A stage that fails its check is not committed
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.errors import report
-from patronage.functions.columns import month_of, named
-from patronage.functions.frames import stacked
+from patronage.functions.columns import month_of
+from patronage.functions.frames import observed, stacked
 from patronage.operators import (
     audit,
     backtest,
@@ -31,11 +32,11 @@ from patronage.operators import (
     transactions,
     value,
 )
-from patronage.plans.refresh import Stage
+from patronage.plans.refresh import Stage, Written
 from patronage.plans.value_jobs import publish_dashboard
 from patronage.settings import DEFAULTS, Settings
-from patronage.sources import schemas
 from patronage.sources.dashboard_file import DOCUMENT
+from patronage.sources.editions import Edition, Ledger
 from patronage.sources.extracts import read_extracts
 from patronage.sources.store import StageStore
 from patronage.sources.stored_model import chosen_model
@@ -43,9 +44,9 @@ from patronage.sources.stored_model import chosen_model
 
 @dataclass(frozen=True)
 class Inputs:
-    """A typed Parquet ledger, raw extracts by sheet, or both, which then form one ledger."""
+    """A typed ledger, raw extracts by sheet, or both, which then form one ledger."""
 
-    ledger: str | None = None
+    ledger: Ledger | None = None
     extracts: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -66,10 +67,16 @@ def all_stages(
 
 
 def _ledger_stages(spark: SparkSession, inputs: Inputs, settings: Settings) -> list[Stage]:
-    if not (inputs.ledger or inputs.extracts):
+    if inputs.ledger is None and not inputs.extracts:
         raise ValueError("a refresh needs a ledger, extracts or both")
-    paths = [inputs.ledger] if inputs.ledger else []
-    typed = [schemas.require(spark.read.parquet(path), schemas.LEDGER, path) for path in paths]
+    typed, paths, content = [], [], None
+    if inputs.ledger is not None:
+        edition = Edition(spark, inputs.ledger)
+        typed = [edition.rows]
+        if isinstance(inputs.ledger, DataFrame):
+            content = edition.digest
+        else:
+            paths = [inputs.ledger]
 
     loads = []
     if inputs.extracts:
@@ -84,84 +91,109 @@ def _ledger_stages(spark: SparkSession, inputs: Inputs, settings: Settings) -> l
     def by_month(rows: DataFrame) -> DataFrame:
         return rows.withColumn("invoice_month", month_of("invoice_ts"))
 
+    readings = []
+
     def lines(*loaded: DataFrame) -> DataFrame:
-        return by_month(transactions.classify(stacked([*typed, *loaded]), settings.ledger))
+        ledger, read = observed(stacked([*typed, *loaded]), rows="count(*)")
+        readings.append(read)
+        return by_month(transactions.classify(ledger, settings.ledger))
 
-    def check_lines(written: DataFrame, *loaded: DataFrame) -> None:
-        audit.require_all_lines(written, stacked([*typed, *loaded]).count())
+    def check_lines(written: Written) -> None:
+        audit.require_all_lines(written.figures, readings.pop().get["rows"])
 
     def customer_lines(stored: DataFrame) -> DataFrame:
         return by_month(transactions.rolled_up(stored)).hint("rebalance", "invoice_month")
 
-    def ledger_end(stored: DataFrame) -> DataFrame:
-        return stored.agg(*named(invoice_ts="max(invoice_ts)"))
-
-    def check_customers(written: DataFrame) -> None:
-        audit.enforce(audit.uniqueness_check(written))
+    def check_customers(written: Written) -> None:
+        audit.enforce(audit.uniqueness_check(written.read()))
 
-    loaded = ["ledger"] if loads else []
     tiers = partial(transactions.revenue_tiers, reporting=settings.reporting)
     return [
         *loads,
         Stage(
             "lines",
-            loaded,
+            ["ledger"] if loads else [],
             lines,
-            depends_on=settings.ledger,
+            depends_on=(settings.ledger, content),
             files=paths,
             partition_by=["invoice_month"],
+            figures=audit.LINE_FIGURES,
             check=check_lines,
-            checked_against=loaded,
         ),
-        Stage("ledger_end", ["lines"], ledger_end),
         Stage("customer_lines", ["lines"], customer_lines, partition_by=["invoice_month"]),
         Stage("revenue_tiers", ["lines"], tiers, settings.reporting.tie_out_tolerance),
-        Stage("customers", ["customer_lines"], customers.customer_table, check=check_customers),
+        Stage(
+            "customers",
+            ["customer_lines"],
+            customers.customer_table,
+            figures=audit.CUSTOMER_FIGURES,
+            check=check_customers,
+        ),
     ]
 
 
+def _last_day(line_figures: Mapping) -> date | None:
+    return line_figures["last_day"] and date.fromisoformat(line_figures["last_day"])
+
+
+def _agree(checksum: str, one: Written, other: Written) -> bool:
+    return one.figures[checksum] == other.figures[checksum]
+
+
 def _segment_stages(settings: Settings) -> list[Stage]:
     scoring, cutoff = settings.scoring, settings.migration
 
-    def buyers(table: DataFrame, end: DataFrame) -> DataFrame:
-        snapshot = rfm.snapshot_after(rfm.last_day(end))
+    def buyers(table: DataFrame, line_figures: Mapping) -> DataFrame:
+        snapshot = rfm.snapshot_after(_last_day(line_figures))
         return rfm.measure_buyers(table, snapshot).selectExpr(*rfm.RFM_COLUMNS)
 
-    def check_buyers(written: DataFrame) -> None:
-        audit.enforce(audit.buyer_checks(written).union(audit.uniqueness_check(written)))
+    def check_buyers(written: Written, table: Written) -> None:
+        audit.require_sound_buyers(written.figures)
+        audit.require(customer_once=_agree("buyers", written, table))
 
     def scored(measured: DataFrame) -> DataFrame:
         edges = segments.quantile_edges(measured, scoring.bins)
+        report(segments.coinciding_edges(edges), strict=False)
         assigned = segments.assign_segments(measured, scoring, edges)
-        report(audit.segment_findings(assigned, edges, scoring), strict=False)
         return assigned.selectExpr(*segments.SEGMENT_COLUMNS)
 
-    def check_segments(written: DataFrame, measured: DataFrame) -> None:
-        audit.enforce(audit.label_check(measured, written))
+    def check_segments(written: Written, measured: Written) -> None:
+        audit.require(buyer_labelled=_agree("buyers", written, measured))
+        report(audit.small_segments(written.figures["sizes"], scoring), strict=False)
 
-    def naive_comparison(lines: DataFrame, end: DataFrame, current: DataFrame) -> DataFrame:
-        snapshot = rfm.snapshot_after(rfm.last_day(end))
+    def naive_comparison(lines: DataFrame, current: DataFrame, line_figures: Mapping) -> DataFrame:
+        snapshot = rfm.snapshot_after(_last_day(line_figures))
         return naive.beside_naive(current, naive.naive_segments(lines, snapshot, scoring))
 
     def moves(lines: DataFrame, current: DataFrame) -> DataFrame:
         return migration.migration_table(migration.segments_as_of(lines, cutoff, scoring), current)
 
     return [
-        Stage("buyers", ["customers", "ledger_end"], buyers, check=check_buyers),
+        Stage(
+            "buyers",
+            ["customers"],
+            buyers,
+            figures_of=["lines"],
+            figures=audit.BUYER_FIGURES,
+            check=check_buyers,
+            checked_against=["customers"],
+        ),
         Stage("excluded_customers", ["customers"], rfm.excluded_customers),
         Stage(
             "segments",
             ["buyers"],
             scored,
             scoring,
+            figures=audit.segment_figures(scoring),
             check=check_segments,
             checked_against=["buyers"],
         ),
         Stage(
             "naive_comparison",
-            ["customer_lines", "ledger_end", "segments"],
+            ["customer_lines", "segments"],
             naive_comparison,
             scoring,
+            figures_of=["lines"],
         ),
         Stage("segment_migration", ["customer_lines", "segments"], moves, (scoring, cutoff)),
     ]
@@ -171,36 +203,46 @@ def _cohort_stages() -> list[Stage]:
     def assignment(table: DataFrame) -> DataFrame:
         return cohorts.with_cohort(table).select("customer_id", "cohort_month")
 
-    def check_cohorts(written: DataFrame, table: DataFrame) -> None:
-        audit.enforce(audit.assignment_check(table, written))
+    def check_cohorts(written: Written, table: Written) -> None:
+        audit.require(buyer_assigned=_agree("buyers", written, table))
 
-    def check_activity(written: DataFrame, members: DataFrame) -> None:
-        audit.enforce_membership(audit.membership_audit(members, written))
+    def check_activity(written: Written, members: Written) -> None:
+        audit.enforce_membership(audit.membership_audit(members.read(), written.read()))
 
-    def check_retention(written: DataFrame, activity: DataFrame, members: DataFrame) -> None:
-        audit.enforce_membership(audit.membership_audit(members, activity, written))
-        audit.enforce(audit.starts_in_full(written))
+    def check_retention(written: Written, activity: Written) -> None:
+        audit.require(
+            retention_recount=_agree("cells", written, activity),
+            starts_in_full=written.figures["partial_starts"] == 0,
+        )
 
-    def retention(activity: DataFrame, end: DataFrame) -> DataFrame:
-        return cohorts.retention_matrix(activity, rfm.last_day(end))
+    def retention(activity: DataFrame, line_figures: Mapping) -> DataFrame:
+        return cohorts.retention_matrix(activity, _last_day(line_figures))
 
     return [
         Stage(
-            "cohorts", ["customers"], assignment, check=check_cohorts, checked_against=["customers"]
+            "cohorts",
+            ["customers"],
+            assignment,
+            figures=audit.COHORT_FIGURES,
+            check=check_cohorts,
+            checked_against=["customers"],
         ),
         Stage(
             "activity",
             ["customer_lines"],
             cohorts.monthly_activity,
+            figures=audit.ACTIVITY_FIGURES,
             check=check_activity,
             checked_against=["cohorts"],
         ),
         Stage(
             "retention",
-            ["activity", "ledger_end"],
+            ["activity"],
             retention,
+            figures_of=["lines"],
+            figures=audit.RETENTION_FIGURES,
             check=check_retention,
-            checked_against=["activity", "cohorts"],
+            checked_against=["activity"],
         ),
     ]
 

@@ -277,10 +277,15 @@ def test_a_stage_that_lost_data_is_rebuilt(copy, awkward, harm):
         ("lines", setting("transaction_type", "nullif(transaction_type, 'free_item')")),
         ("customers", doubling(9)),
         ("buyers", doubling(9)),
+        ("buyers", setting("recency_days", "IF(customer_id = 9, 0, recency_days)")),
         ("segments", doubling(9)),
+        ("segments", setting("customer_id", "IF(customer_id = 9, 1, customer_id)")),
+        ("segments", setting("segment", "IF(customer_id = 9, NULL, segment)")),
         ("cohorts", without(9)),
         ("activity", without(10)),
         ("retention", setting("active_customers", "active_customers + month_offset")),
+        ("retention", setting("month_offset", "decode(month_offset, 1, 2, 2, 1, month_offset)")),
+        ("retention", setting("retention_pct", "least(retention_pct, 99)")),
     ],
 )
 def test_a_damaged_build_is_not_committed(copy, awkward, name, damage):
@@ -326,3 +331,34 @@ def test_a_refresh_reports_doubtful_segments(store, uniform, caplog):
     stages = all_stages(store, Inputs(table_path(uniform, "invoice_lines")))
     Refresh(store, stages).run(["segments"])
     assert "recency edges 1 and 2 coincide" in caplog.text
+
+
+@pytest.mark.parametrize("job", ["cohort_membership_audit", "reconcile_chain", "stage_invariants"])
+def test_an_audit_names_a_stage_that_broke_off_and_builds_nothing(spark, awkward, copy, job):
+    next(Path(copy.path("activity")).rglob("_commit.json")).unlink()
+    before = set(Path(copy.root).rglob("*"))
+    with pytest.raises(CheckFailed, match="lacks the stages activity$"):
+        getattr(refresh_jobs, job)(spark, awkward, output_dir=copy.root)
+    assert set(Path(copy.root).rglob("*")) == before
+
+
+@pytest.mark.parametrize("name", ["lines", "buyers", "segments", "cohorts", "retention"])
+def test_checking_a_stage_by_its_figures_starts_no_job(spark, copy, awkward, name):
+    refresh, context = Refresh(copy, all_stages(copy, inputs_of(awkward))), spark.sparkContext
+    sound, checked = refresh.stages[name], []
+
+    def watched(*stages):
+        context.setJobGroup(f"checking {name}", "")
+        checked.append(sound.check(*stages))
+        context.setJobGroup("other work", "")
+
+    refresh.stages[name] = replace(sound, check=watched)
+    assert refresh.rerun(name).count() == refresh.figures(name)["rows"]
+    assert checked and not context.statusTracker().getJobIdsForGroup(f"checking {name}")
+
+
+def test_the_figures_of_a_stage_from_another_job_are_counted_afresh(copy, awkward):
+    refresh = Refresh(copy, all_stages(copy, inputs_of(awkward)))
+    observed = refresh.figures("segments")
+    copy.write("segments", copy.read("segments"))
+    assert not copy.notes("segments") and refresh.figures("segments") == observed
