@@ -4,15 +4,18 @@ All functions read the buyers of ``value.with_risk``. Nothing here is random: a
 of assumptions that is applied to each audience's totals.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from decimal import Decimal
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.columns import MONEY, named, ratio
+from patronage.functions.columns import MONEY, date_literal, money_sum, named, ratio
 from patronage.functions.frames import small_table
 from patronage.functions.quantiles import exact_quantile
+from patronage.operators.transactions import IS_IDENTIFIED, IS_MERCHANDISE, IS_SALE
 from patronage.settings import DEFAULTS, Targeting
 from patronage.sources.schemas import SCENARIOS
 
@@ -53,33 +56,96 @@ def campaign_returns(
 
     Only at-risk members can be won back; the others just cost money.
     """
-    totals = [
-        F.struct(
-            *named(
-                strategy=F.lit(name),
-                customers_targeted=F.count_if(test),
-                at_stake=F.sum(F.when(test & F.col("is_at_risk"), F.col("clv_capped"))),
-            )
-        )
-        for name, test in _strategies(population, targeting).items()
-    ]
     return (
-        scenarios.withColumn("audiences", population.agg(F.array(*totals)).scalar())
-        .selectExpr("*", "inline(audiences)")
+        _under_scenarios(population, _strategies(population, targeting), scenarios, {})
         .selectExpr(
             "scenario_id",
             "strategy",
             "win_back_rate",
             "cost_per_contact",
             "customers_targeted",
-            f"CAST(customers_targeted * cost_per_contact AS {MONEY}) AS campaign_cost",
-            "win_back_rate * coalesce(at_stake, 0) AS expected_recovered_value",
+            "campaign_cost",
+            "expected_recovered_value",
             "expected_recovered_value - campaign_cost AS expected_net_value",
         )
         .withColumn("roi", ratio("expected_net_value", "greatest(campaign_cost, 0)"))
     )
 
 
+def returning_buyers(later_lines: DataFrame, snapshot: date | None) -> DataFrame:
+    """The customers with a sale from the snapshot date on, and what they ``spent`` net of returns.
+
+    Late lines that were invoiced before that date count for nothing.
+    """
+    return (
+        later_lines.where(f"{IS_IDENTIFIED} AND {IS_MERCHANDISE}")
+        .where(F.to_date("invoice_ts") >= date_literal(snapshot))
+        .groupBy("customer_id")
+        .agg(*named(spent=money_sum("line_value"), bought=f"bool_or({IS_SALE})"))
+        .where("bought")
+        .drop("bought")
+    )
+
+
+def campaign_outcomes(
+    population: DataFrame,
+    returned: DataFrame,
+    scenarios: DataFrame,
+    targeting: Targeting = DEFAULTS.targeting,
+) -> DataFrame:
+    """What each scenario expected of each strategy, beside what its ``returning_buyers`` spent.
+
+    Nobody was held back as a control, so this includes those who would have come back anyway.
+    """
+    actuals = {
+        "at_risk_targeted": (F.count, "customer_id"),
+        "won_back": (F.count, "spent"),
+        "spent": (F.sum, "spent"),
+    }
+    strategies = _strategies(population, targeting)
+    buyers = population.join(returned, "customer_id", "left")
+    return (
+        _under_scenarios(buyers, strategies, scenarios, actuals)
+        .select(
+            *("scenario_id", "strategy", "win_back_rate", "campaign_cost"),
+            *("expected_recovered_value", "at_risk_targeted", "won_back"),
+            *named(
+                observed_rate=ratio("won_back", "at_risk_targeted"),
+                recovered_revenue="nvl(spent, 0)",
+                actual_net_value="recovered_revenue - campaign_cost",
+            ),
+        )
+        .withColumn("actual_roi", ratio("actual_net_value", "greatest(campaign_cost, 0)"))
+    )
+
+
+def _under_scenarios(
+    population: DataFrame,
+    strategies: Mapping[str, Column],
+    scenarios: DataFrame,
+    further: Mapping[str, tuple[Callable[[Column], Column], str]],
+) -> DataFrame:
+    """Each strategy under each scenario, with ``further`` aggregates of its at-risk members."""
+    of_at_risk = {"at_stake": (F.sum, "clv_capped"), **further}
+
+    def totals(name: str, is_member: Column) -> Column:
+        counts = is_member & F.col("is_at_risk")
+        own = {key: total(F.when(counts, F.col(of))) for key, (total, of) in of_at_risk.items()}
+        audience = named(strategy=F.lit(name), customers_targeted=F.count_if(is_member))
+        return F.struct(*audience, *named(**own))
+
+    audiences = population.agg(F.array(*starmap(totals, strategies.items())))
+    return (
+        scenarios.select(*SCENARIOS.names, audiences.scalar().alias("audiences"))
+        .selectExpr("*", "inline(audiences)")
+        .selectExpr(
+            "*",
+            f"CAST(customers_targeted * cost_per_contact AS {MONEY}) AS campaign_cost",
+            "win_back_rate * coalesce(at_stake, 0) AS expected_recovered_value",
+        )
+    )
+
+
 def top_targets(population: DataFrame, targeting: Targeting = DEFAULTS.targeting) -> DataFrame:
     """The at-risk buyers with the highest capped value.
 

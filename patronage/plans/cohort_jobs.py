@@ -1,9 +1,9 @@
-"""Jobs on acquisition cohorts and their retention."""
+"""Jobs on acquisition cohorts, their retention and the time until buyers come back."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.functions.frames import materialize, side_by_side
-from patronage.operators import audit, cohorts
+from patronage.functions.frames import materialize, observed, side_by_side
+from patronage.operators import audit, cohorts, repurchase
 from patronage.operators import cohort_findings as findings
 from patronage.plans.analysis import Analysis, classified_lines
 from patronage.session import run_together
@@ -20,12 +20,14 @@ def monthly_activity(
 ) -> DataFrame:
     """Store each buyer's cohort and every month in which they bought."""
     store, lines = StageStore(spark, output_dir), classified_lines(spark, data_dir, settings)
-    assignment = store.write("cohorts", cohorts.cohort_assignment(lines))
+    assignment, assigned = observed(cohorts.cohort_assignment(lines), **audit.COHORT_FIGURES)
+    activity, active = observed(cohorts.monthly_activity(lines), **audit.ACTIVITY_FIGURES)
 
-    def check(written: DataFrame) -> None:
-        audit.enforce(audit.offset_zero_check(assignment, written))
+    def check(_: DataFrame) -> None:
+        audit.require(offset_zero_once=active.get["members"] == assigned.get["members"])
 
-    return store.write("activity", cohorts.monthly_activity(lines), check=check)
+    store.write("cohorts", assignment)
+    return store.write("activity", activity, check=check)
 
 
 def cohort_assignment(
@@ -170,3 +172,27 @@ def tenure_adjusted_value(
     """Compare cohorts by revenue per month instead of in total."""
     analysis = Analysis.of(spark, data_dir, settings)
     return cohorts.tenure_adjusted_value(analysis.lines, analysis.last_day)
+
+
+def second_order_targets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Follow every buyer to their second order, and store those now due for an incentive."""
+    analysis, store = Analysis.of(spark, data_dir, settings), StageStore(spark, output_dir)
+    followed = repurchase.second_orders(analysis.lines, analysis.snapshot, settings.second_order)
+    buyers = store.write("second_orders", followed)
+    due = buyers.where(buyers.status == repurchase.DUE)
+    store.write("second_order_contacts", due.drop("second_order_ts", "days_to_second"))
+    return buyers
+
+
+def repurchase_curve(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Measure how long buyers take to buy again, allowing for those who have not yet."""
+    analysis = Analysis.of(spark, data_dir, settings)
+    return repurchase.repurchase_curve(repurchase.waits(analysis.lines, analysis.last_day))

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import audit, campaigns, cohorts, countries, dashboard, value
+from patronage.operators import audit, campaigns, cohorts, countries, cube, dashboard, value
+from patronage.operators.transactions import classify
 from patronage.plans.analysis import Analysis
 from patronage.settings import DEFAULTS, Settings
-from patronage.sources.dashboard_file import write_document
+from patronage.sources.dashboard_file import publish_table, write_document
 from patronage.sources.store import StageStore
 from patronage.sources.tables import read_table
 
@@ -91,6 +92,19 @@ def campaign_roi(
     return StageStore(spark, output_dir).write("campaign_returns", results)
 
 
+def campaign_outcomes(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Set what the audiences went on to buy, by the feed, against what each scenario assumed."""
+    scenarios = read_table(spark, data_dir, "campaign_scenarios")
+    deliveries = classify(read_table(spark, data_dir, "invoice_feed"), settings.ledger)
+    needed = "line_id", "customer_id", "invoice_ts", "transaction_type", "line_value"
+    analysis = Analysis.of(spark, data_dir, settings)
+    population = analysis.population
+    returned = campaigns.returning_buyers(deliveries.select(*needed).distinct(), analysis.snapshot)
+    return campaigns.campaign_outcomes(population, returned, scenarios, settings.targeting)
+
+
 def top_at_risk_targets(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -160,3 +174,17 @@ def dashboard_export(
     analysis = Analysis.of(spark, data_dir, settings, ["country", "order_count"])
     tables = analysis.together("customers", "population", "retention")
     return publish_dashboard(StageStore(spark, output_dir), *tables, settings)
+
+
+def dashboard_cube(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish buyers, orders and revenue by month, country and segment, with every total."""
+    analysis = Analysis.of(spark, data_dir, settings, ["country"])
+    buyers = countries.with_country_group(analysis.segments, settings.reporting)
+    cells = cube.sales_cube(analysis.lines, buyers)
+    return publish_table(StageStore(spark, output_dir), "dashboard_cube", cells)

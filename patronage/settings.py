@@ -211,6 +211,14 @@ class Targeting:
     top_targets: int = 10
 
 
+@dataclass(frozen=True)
+class SecondOrder:
+    """The days after a first order, both included, on which a one-time buyer gets an incentive."""
+
+    first_day: int = 30
+    last_day: int = 45
+
+
 @dataclass(frozen=True)
 class Reporting:
     """Thresholds of the descriptive reports and of the audits."""
@@ -238,6 +246,7 @@ class Settings:
     lifetime: Lifetime = Lifetime()
     model: ModelParameters = ModelParameters()
     targeting: Targeting = Targeting()
+    second_order: SecondOrder = SecondOrder()
     reporting: Reporting = Reporting()
 
 

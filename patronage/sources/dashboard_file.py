@@ -1,6 +1,7 @@
-"""The dashboard document, kept at a fixed name in the output folder for the page to fetch."""
+"""What a dashboard fetches: a document and plain tables, at fixed names in the output folder."""
 
 import json
+import uuid
 from collections.abc import Callable
 from typing import Any
 
@@ -11,6 +12,7 @@ from patronage.sources.store import StageStore
 
 DOCUMENT = "dashboard.json"
 _DRAFT = "dashboard.draft.json"
+_TABLE_FILE = "part-00000.parquet"
 
 
 def write_document(
@@ -26,3 +28,16 @@ def read_overview(store: StageStore, name: str = DOCUMENT) -> DataFrame:
     """The customer count and revenue that the document shows; null if it is damaged."""
     schema = f"overview struct<total_customers: bigint, total_revenue: {MONEY}>"
     return store.spark.read.json(store.path(name), schema, multiLine=True).select("overview.*")
+
+
+def publish_table(store: StageStore, name: str, report: DataFrame) -> DataFrame:
+    """Make a small report the Parquet table ``name``, for any program, and return it as read back.
+
+    The table is one file that is swapped whole, so a reader finds the old rows or the new ones.
+    """
+    files, draft = store.files, store.path(f"_drafts/{uuid.uuid4().hex}")
+    report.repartition(1).write.parquet(draft)
+    (written,) = (file for file in files.names_in(draft) if file.endswith(".parquet"))
+    files.make_folder(store.path(name))
+    files.replace(f"{draft}/{written}", store.path(f"{name}/{_TABLE_FILE}"))
+    return store.spark.read.parquet(store.path(name))
