@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from patronage.errors import CheckFailed, log
 from patronage.operators import audit
-from patronage.plans import refresh_jobs
+from patronage.plans import refresh_jobs, restatement
 from patronage.plans.catalogue import JOBS
 from patronage.plans.refresh import Refresh
 from patronage.plans.stages import Inputs, all_stages
@@ -69,9 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
     refresh = command("refresh", _refresh)
-    refresh.add_argument("--ledger", metavar="PATH", help="a typed Parquet ledger")
-    refresh.add_argument("--extract", action="append", default=[], metavar="SHEET=PATH")
-    refresh.add_argument("--output", required=True, metavar="FOLDER")
+    for sub in (refresh, command("restate", _restate)):
+        sub.add_argument("--ledger", metavar="PATH", help="a typed Parquet ledger")
+        sub.add_argument("--extract", action="append", default=[], metavar="SHEET=PATH")
+        sub.add_argument("--output", required=True, metavar="FOLDER")
     scope = refresh.add_mutually_exclusive_group()
     scope.add_argument("--until", nargs="+", metavar="STAGE", help="stop after these stages")
     scope.add_argument("--only", metavar="STAGE", help="rebuild one stage from the stored ones")
@@ -109,12 +110,15 @@ def _run(options: argparse.Namespace, settings: Settings) -> None:
     result.show(options.show, truncate=40)
 
 
-def _refresh(options: argparse.Namespace, settings: Settings) -> None:
-    """Bring a folder of stage tables and its dashboard document up to date, or resume doing so."""
+def _inputs(options: argparse.Namespace) -> Inputs:
     if malformed := [extract for extract in options.extract if "=" not in extract]:
         raise ValueError(f"an extract is given as SHEET=PATH, not as {malformed[0]}")
-    inputs = Inputs(options.ledger, dict(extract.split("=", 1) for extract in options.extract))
-    store = StageStore(build_session(), options.output)
+    return Inputs(options.ledger, dict(extract.split("=", 1) for extract in options.extract))
+
+
+def _refresh(options: argparse.Namespace, settings: Settings) -> None:
+    """Bring a folder of stage tables and its dashboard document up to date, or resume doing so."""
+    inputs, store = _inputs(options), StageStore(build_session(), options.output)
     if options.only:
         Refresh(store, all_stages(store, inputs, settings)).rerun(options.only)
     elif options.until:
@@ -124,6 +128,12 @@ def _refresh(options: argparse.Namespace, settings: Settings) -> None:
         audit.enforce(store.read("reconciliation"), "link")
 
 
+def _restate(options: argparse.Namespace, settings: Settings) -> None:
+    """Renew a refreshed folder from a reissued ledger, and record every row that changes."""
+    inputs, store = _inputs(options), StageStore(build_session(), options.output)
+    restatement.restate(store, inputs, settings).orderBy("stage_no").show(truncate=False)
+
+
 def _audit(options: argparse.Namespace, settings: Settings) -> None:
     """Check the stages of a refreshed folder as they are; fail if they do not reconcile."""
     store = StageStore(build_session(), options.output)
@@ -151,7 +161,7 @@ def _follow(options: argparse.Namespace, settings: Settings) -> None:
     spark = build_session()
     schema = schemas.LEDGER if job is streams.customer_table else schemas.FEED
     arriving = feed.read_inbox(spark, options.inbox, schema, options.files_per_batch)
-    history = [spark.read.parquet(options.ledger)] if needs_history else []
+    history = [options.ledger] if needs_history else []
     writer = job(arriving, StageStore(spark, options.output), *history, settings)
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
