@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     bucket = F.pmod(F.xxhash64("high", "low"), buckets)
     while True:
         spread = tasks.deal_buckets(edges.withColumn("bucket", bucket), buckets).drop("bucket")
-        edges = tasks.settle(tasks.map_chunks(spread, _contract, "high long, low long"))
+        edges = tasks.settle_afresh(tasks.map_chunks(spread, _contract, "high long, low long"))
         if _only_stars(edges):
             return edges.toDF("node", "component")
         edges = _small_star(_large_star(edges))

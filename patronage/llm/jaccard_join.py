@@ -83,9 +83,10 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
     sets = _with_component(join.sets.select("node", "fingerprint", "first"), components)
     leaders = tasks.with_group_aggregates(sets, "component", "node", leader="min(first)")
-    grouped = join.rows.where("fingerprint IS NOT NULL").join(leaders.hint("merge"), "fingerprint")
-    alone = join.rows.where("fingerprint IS NULL")
     own = "doc_id", "text_key", "n_shingles"
+    members = join.rows.where("fingerprint IS NOT NULL")
+    grouped = tasks.salted_join(members, leaders, "fingerprint", "doc_id")
+    alone = join.rows.where("fingerprint IS NULL")
     leads = "doc_id <=> leader.doc_id AND text_key = leader.text_key"
     return grouped.select(*own, *named(component_id="leader.doc_id", is_first=leads)).union(
         alone.select(*own, *named(component_id="doc_id", is_first="true"))
@@ -235,7 +236,7 @@ class _PrefixJoin:
         )
         parts = postings.groupBy("shingle", "component").agg(*named(n="count(*)"))
         lists = tasks.settle(parts.groupBy("shingle").agg(*sizes).where("outsiders > 0"))
-        return tasks.settle(postings.join(lists.hint("merge"), "shingle")), lists
+        return tasks.settle(tasks.salted_join(postings, lists, "shingle", "node")), lists
 
     def _suffices(self, common: str, sizes: str) -> str:
         """The condition that two sets with so many shingles in common reach the threshold."""
@@ -243,10 +244,12 @@ class _PrefixJoin:
 
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The candidate pairs that reach the threshold, with their ``jaccard`` index."""
+        pairs = candidates = tasks.settle(candidates)
         for side in "ab":
             names = {side: "node", f"set_{side}": "fingerprint"}
             names |= {f"size_{side}": "size", f"shared_{side}": "shared"}
-            candidates = candidates.join(self.sets.select(*named(**names)).hint("merge"), side)
+            sets = self.sets.select(*named(**names))
+            candidates = tasks.salted_join(candidates, sets, side, "a, b", counted=pairs)
         common = "size(array_intersect(shared_a, shared_b))"
         links = candidates.where(self._suffices(common, "size_a + size_b"))
         return links.withColumn("jaccard", F.expr(f"{common} / (size_a + size_b - {common})"))

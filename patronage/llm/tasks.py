@@ -29,6 +29,7 @@ Columns = dict[str, Any]
 CHUNK_SETTING = "spark.patronage.chunkBytes"
 _FAN_IN = 64
 _SALTS = 64
+_SALTED_KEYS = 1024
 _ARCHIVE = "patronage-code.zip"
 _shipping = threading.Lock()
 
@@ -149,6 +150,37 @@ def settle(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def settle_afresh(frame: DataFrame) -> DataFrame:
+    """Write a frame to the shared folder as Parquet, and read it back. This is for loops.
+
+    A checkpoint keeps Spark's estimate of its size, which each join multiplies. After a dozen
+    rounds that number has so many digits that planning stalls. A table is measured instead.
+    """
+    path = f"{shared_folder(frame.sparkSession)}/round-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread: str, counted: DataFrame | None = None
+) -> DataFrame:
+    """Join rows to a lookup of any size, without sending a frequent key to one task.
+
+    The rows of the most frequent keys are dealt out by the expression ``spread``, and only the
+    lookup's rows for those keys are copied. Finding them scans ``counted``, by default the rows.
+    """
+    salts = max(_SALTS, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    counts = (counted or rows).groupBy(*named(key=f"xxhash64({key})")).count()
+    largest = counts.where(f"count >= {2 * salts}").orderBy(F.desc("count")).take(_SALTED_KEYS)
+    frequent = [f"{row.key}L" for row in largest]
+    if not frequent:
+        return rows.join(lookup.hint("merge"), key)
+    pieces = f"if(xxhash64({key}) IN ({', '.join(frequent)}), {salts}L, 1L)"
+    dealt = rows.withColumn("salt", F.expr(f"pmod(xxhash64({spread}), {pieces})"))
+    copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0L, {pieces} - 1))"))
+    return dealt.join(copies.hint("merge"), [key, "salt"]).drop("salt")
+
+
 def with_group_aggregates(
     frame: DataFrame, key: str, spread: str, having: str = "true", **aggregates: str | Column
 ) -> DataFrame:

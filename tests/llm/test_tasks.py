@@ -37,3 +37,18 @@ def test_components_of_long_paths_and_a_large_star(spark, small_chunks):
     found = connected_components(table(spark, links * 2, 5, "a long, b long")).collect()
     wanted = [(n, min(part)) for part in (path, ring, star) for n in part if n != min(part)]
     assert sorted(map(tuple, found)) == sorted(wanted)
+
+
+def test_a_frequent_key_is_joined_by_many_tasks(spark, many_tasks):
+    rows = spark.range(9000).withColumn("key", F.expr("if(id < 3000, -1, id)"))
+    lookup = spark.range(-1, 8000).selectExpr("id AS key", "2 * id AS found")
+    joined = tasks.salted_join(rows, lookup, "key", "id").where("found = 2 * key")
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 8000 and max(loads) < 1.6 * np.median(loads)
+
+
+def test_the_size_estimate_of_a_loop_does_not_grow(spark):
+    state = spark.range(100)
+    for _ in range(4):
+        state = tasks.settle_afresh(state.join(state.alias("again"), "id"))
+    assert state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
