@@ -1,18 +1,21 @@
 """Deal documents into shards of even size so that linked ones stay together.
 
-This is balanced label propagation (Ugander and Backstrom, 2013). Linked documents start out evenly
-spread. In each sweep a join counts every document's neighbours per shard, documents ask to move to
-where most of them are, and quotas grant the moves that save the most cut links per byte while no
-shard outgrows its capacity. Documents without links then fill whatever room is left.
+This is balanced label propagation (Ugander and Backstrom, 2013), on several levels. Nodes first
+take the label of a well-linked neighbour, and each label becomes one node of a coarser graph, so
+that a group moves as a whole. From the coarsest graph down, nodes are placed where they fit, and
+then swept: a join counts every node's links per shard, nodes ask to move to where most of them
+lead, and quotas grant the moves that save the most cut links per byte while no shard outgrows its
+capacity. Documents without links then fill whatever room is left.
 """
 
-import heapq
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.errors import log
 from patronage.functions.columns import named
 from patronage.functions.frames import scalar, small_table
 from patronage.functions.sequences import with_running_total
@@ -30,11 +33,16 @@ _MEASURES = {"size": "nvl(octet_length(text), 0) + 1L", "text_crc32": "crc32(nvl
 
 @dataclass(frozen=True)
 class Sharding:
-    """How many shards, by what share one may miss the mean size, and the most sweeps to make."""
+    """How many shards, and by what share one may miss the mean size.
+
+    The graph is coarsened up to ``levels`` times. Each level is swept until no node can move; if
+    that takes more than ``sweeps``, a warning says how much still wanted to.
+    """
 
     shards: int = 8
     slack: float = 0.02
-    sweeps: int = 12
+    levels: int = 2
+    sweeps: int = 40
 
     def __post_init__(self):
         if not 1 <= self.shards <= MAX_SHARDS or self.slack < 0:
@@ -60,9 +68,10 @@ def balanced_shards(
     """For each row ``doc_id``, ``size``, ``text_crc32``, its ``shard`` and its ``slot`` there.
 
     The size is the text's UTF-8 bytes plus 1, and slots count from 0 in id order. ``links`` pairs
-    ``doc_id`` with ``linked_id``; direction, repeats and unknown ids do not matter. A group too
-    large for one shard is split. Rows that share an id, or have none, stay together up to a quarter
-    of a shard. The result does not depend on how the input is partitioned.
+    ``doc_id`` with ``linked_id``; direction, repeats and unknown ids do not matter. A group is
+    split only if the shards could not be even otherwise. A node with as many links at home as
+    elsewhere stays. Rows that share an id, or have none, stay together up to a quarter of a shard,
+    and a text of any length is placed whole. The result does not depend on the input's partitions.
     """
     measures = named(**_MEASURES, node="xxhash64(doc_id)", tie="monotonically_increasing_id()")
     sized = tasks.settle(docs.id_and_text(documents).select("doc_id", *measures))
@@ -82,7 +91,7 @@ def balanced_shards(
     same_node = (F.col("doc_id") == F.col("node")) & F.col("in_node")
     placed = tasks.settle(rows.join(linked.hint("merge"), same_node, "left").drop("node"))
     free = placed.where("shard IS NULL").drop("shard")
-    filled = _fill(free, "doc_id, if(in_node, 0, before)", loads)
+    filled = _fill(free, "doc_id, if(in_node, 0, before)", loads, total)
     everything = placed.where("shard IS NOT NULL").unionByName(filled).withColumn("one", F.lit(1))
     return with_running_total(everything, ["shard"], ["doc_id", "before"], "one").select(
         "doc_id", "size", "text_crc32", "shard", *named(slot="running_total - 1")
@@ -106,20 +115,50 @@ def cut_links(placement: DataFrame, links: DataFrame) -> int:
     return ends.join(shards.toDF("linked_id", "other"), "linked_id").where("shard <> other").count()
 
 
-def _fill(rows: DataFrame, identity: str, loads: np.ndarray) -> DataFrame:
-    """Add ``shard``: each lot goes to the lightest shard, the largest first. Updates ``loads``."""
-    lots = _LOTS_PER_SHARD * len(loads)
-    rows = rows.withColumn("lot", F.expr(f"pmod(xxhash64({identity}), {lots})"))
-    sizes = rows.groupBy("lot").sum("size").collect()
-    lightest = sorted((load, shard) for shard, load in enumerate(loads.tolist()))
-    homes = []
-    for lot, size in sorted(sizes, key=lambda row: (-row[1], row[0])):
-        load, shard = lightest[0]
-        heapq.heapreplace(lightest, (load + size, shard))
+def _fill(
+    rows: DataFrame, identity: str, loads: np.ndarray, total: int, slack: float | None = None
+) -> DataFrame:
+    """Add ``shard``: each lot goes to the lightest shard, the largest first. Updates ``loads``.
+
+    With ``slack``, a lot gets none if the shards could then no longer end within it of the mean.
+    """
+    lots, key = _LOTS_PER_SHARD * len(loads), f"xxhash64({identity})"
+    # A large row is a lot by itself, which at most doubles their number.
+    rows = rows.withColumn("lot", F.expr(f"if(size > {total // lots}, {key}, pmod({key}, {lots}))"))
+    mean, homes = total / len(loads), []
+
+    def can_end_even() -> bool:
+        filled_up = loads.clip(mean * (1 - slack))
+        return loads.max() <= mean * (1 + slack) and filled_up.sum() <= total + 0.5
+
+    for lot, size in sorted(rows.groupBy("lot").sum("size").collect(), key=lambda r: (-r[1], r[0])):
+        shard = int(loads.argmin())
         loads[shard] += size
-        homes.append((lot, shard))
+        if slack is None or can_end_even():
+            homes.append((lot, shard))
+        else:
+            loads[shard] -= size
     table = small_table(rows.sparkSession, homes, "lot long, shard int")
-    return rows.join(F.broadcast(table), "lot").drop("lot")
+    return rows.join(F.broadcast(table), "lot", "left").drop("lot")
+
+
+class _Graph(NamedTuple):
+    """Each ``node`` with its ``size`` and ``degree``, and its ``weight`` to each ``neighbour``."""
+
+    nodes: DataFrame
+    edges: DataFrame
+
+    @classmethod
+    def of(cls, sizes: DataFrame, edges: DataFrame, how: str) -> "_Graph":
+        """Store a graph; ``how`` is the join that decides whether nodes without edges stay."""
+        edges = tasks.settle_afresh(edges)
+        degrees = edges.groupBy("node").agg(*named(degree="sum(weight)"))
+        return cls(tasks.settle_afresh(sizes.join(degrees, "node", how)), edges)
+
+    def around(self, nodes: DataFrame, **columns: str) -> DataFrame:
+        """The edges, each with some ``columns`` of its neighbour's row in ``nodes``."""
+        neighbours = nodes.select(*named(neighbour="node", **columns))
+        return tasks.salted_join(self.edges, neighbours, "neighbour", "node")
 
 
 def _propagate(
@@ -127,39 +166,94 @@ def _propagate(
 ) -> tuple[DataFrame, np.ndarray]:
     """The ``shard`` of each linked ``node``, and the bytes that these put into each shard."""
     ends = links.select(*named(a="bigint(doc_id)", b="bigint(linked_id)")).where("a <> b")
-    edges = tasks.settle(ends.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)").distinct())
-    degrees = edges.groupBy("node").agg(*named(degree="count(*)"))
-    loads = np.zeros(sharding.shards, np.int64)
-    state = _fill(tasks.settle(nodes.join(degrees, "node")), "node", loads)
-    idle = 0
-    for sweep in range(sharding.sweeps):
-        wishes = tasks.settle(_wishes(state, edges, sweep, sharding.shards))
+    edges = ends.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "1L AS weight").distinct()
+    graph, finer = _Graph.of(nodes, edges, "inner"), []
+    while len(finer) < sharding.levels and not graph.edges.isEmpty():
+        labelled = tasks.settle_afresh(_with_labels(graph))
+        finer.append(graph._replace(nodes=labelled))
+        graph = _contracted(finer[-1])
+
+    loads, state = np.zeros(sharding.shards, np.int64), graph.nodes.withColumn("shard", F.lit(None))
+    while True:
+        # A group that fits nowhere is left to the next finer level, where it is in pieces.
+        slack, waiting = sharding.slack if finer else None, state.where("shard IS NULL")
+        placed = _fill(waiting.drop("shard"), "node", loads, total, slack)
+        state = state.where("shard IS NOT NULL").unionByName(placed)
+        state = _sweep(state, graph, loads, total, sharding)
+        if not finer:
+            return state.select("node", "shard"), loads
+        graph, homes = finer.pop(), state.select(*named(label="node"), "shard")
+        state = tasks.settle(tasks.salted_join(graph.nodes, homes, "label", "node").drop("label"))
+
+
+def _rank(turn: int) -> str:
+    """A node's degree, with ties broken by a hash that changes with the turn."""
+    return f"(degree + pmod(xxhash64(node, {turn}), 1000003) / 1000003)"
+
+
+def _with_labels(graph: _Graph) -> DataFrame:
+    """Add ``label``: the node's own number, or that of a neighbour which outranks all around it.
+
+    A node follows the one to which it has most links, unless it has twice as many to another node.
+    """
+    ranked = graph.nodes.withColumn("rank", F.expr(f"struct({_rank(0)} AS rank, node)"))
+    highest = named(highest="max(their_rank)", heaviest="max(weight)")
+    seen = graph.around(ranked, their_rank="rank").groupBy("node").agg(*highest)
+    ranked = tasks.settle(ranked.join(seen, "node", "left"))
+    leaders = graph.around(ranked.where("rank > highest"), their_rank="rank")
+    offers = leaders.groupBy("node").agg(*named(best="max(struct(weight, their_rank))"))
+    label = named(label="if(2 * best.weight > heaviest, best.their_rank.node, node)")
+    return ranked.join(offers, "node", "left").select(*graph.nodes.columns, *label)
+
+
+def _contracted(graph: _Graph) -> _Graph:
+    """The graph that has a node for each label."""
+    weight = named(weight="sum(weight)")
+    towards = graph.around(graph.nodes, there="label").groupBy("node", "there").agg(*weight)
+    edges = (
+        tasks.salted_join(towards, graph.nodes, "node", "there", counted=graph.edges)
+        .where("label <> there")
+        .groupBy(*named(node="label", neighbour="there"))
+        .agg(*weight)
+    )
+    sizes = graph.nodes.groupBy(*named(node="label")).agg(*named(size="sum(size)"))
+    return _Graph.of(sizes, edges, "left")
+
+
+def _sweep(
+    state: DataFrame, graph: _Graph, loads: np.ndarray, total: int, sharding: Sharding
+) -> DataFrame:
+    """Move nodes until none wants to, or the quotas let none. Updates ``loads``."""
+    idle, asked = 0, []
+    for sweep in range(0 if graph.edges.isEmpty() else sharding.sweeps):
+        wishes = tasks.settle_afresh(_wishes(state, graph, sweep, sharding.shards))
         asked = wishes.where("merit IS NOT NULL").groupBy("may_move", *_MOVE).sum("size").collect()
         moves = np.array(sorted(row[1:] for row in asked if row.may_move), np.int64).reshape(-1, 5)
         granted = moves[grant_moves(moves, loads, total, sharding.slack), :4].tolist()
-        quota = small_table(nodes.sparkSession, granted, ", ".join(f"{c} int" for c in _MOVE))
+        quota = small_table(state.sparkSession, granted, ", ".join(f"{c} int" for c in _MOVE))
         state = wishes.join(F.broadcast(quota.withColumn("granted", F.lit(True))), _MOVE, "left")
         moved = named(shard="if(granted AND may_move, target, shard)")
         state = state.select("node", "size", "degree", *moved)
         idle = 0 if granted else idle + 1
         if not asked or idle == 2:
-            break
-    return state.select("node", "shard"), loads
+            return state
+    if asked:
+        wanting = sum(row[-1] for row in asked)
+        log.warning("%d bytes still wanted to move after %d sweeps", wanting, sharding.sweeps)
+    return state
 
 
-def _wishes(state: DataFrame, edges: DataFrame, sweep: int, shards: int) -> DataFrame:
+def _wishes(state: DataFrame, graph: _Graph, sweep: int, shards: int) -> DataFrame:
     """Add each node's best other shard as ``target``, and the ``merit`` of going if there is any.
 
     Two neighbours must not swap places for ever, so a node ``may_move`` only towards one that
     outranks it. Well-linked nodes rank high in even sweeps and low in odd ones.
     """
-    rank = f"(degree + pmod(xxhash64(node, {sweep // 2}), 1000003) / 1000003) * {(-1) ** sweep}"
-    ranked = state.withColumn("rank", F.expr(rank))
-    neighbours = ranked.select(*named(neighbour="node", there="shard", their_rank="rank"))
+    ranked = state.withColumn("rank", F.expr(f"{_rank(sweep // 2)} * {(-1) ** sweep}"))
     votes = (
-        edges.join(neighbours.hint("merge"), "neighbour")
+        graph.around(ranked, there="shard", their_rank="rank")
         .groupBy("node", "there")
-        .agg(*named(votes="count(*)", highest="max(their_rank)"))
+        .agg(*named(votes="sum(weight)", highest="max(their_rank)"))
     )
     tallies = named(
         at_home="nvl(max(votes) FILTER (WHERE there = shard), 0)",

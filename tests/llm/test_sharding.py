@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -76,3 +77,28 @@ def test_written_shards_hold_every_row_once(spark, tmp_path):
     wanted = [(doc_id, text or "") for doc_id, text in odd_rows()]
     assert in_any_order(written.select("doc_id", "text").collect()) == in_any_order(wanted)
     assert written.select("shard", "slot").distinct().count() == len(wanted)
+
+
+@pytest.mark.parametrize(("texts", "copies"), [(200, 20), (64, 100)])
+def test_no_group_is_split_if_all_texts_are_copies(spark, texts, copies):
+    rows = [(i, prose(i % texts, 50)) for i in range(texts * copies)]
+    placement = by_equal_texts(table(spark, rows))
+    assert len({(row.text_crc32, row.shard) for row in placement}) == texts
+    assert loads_of(placement) == pytest.approx([1] * 8, abs=0.02)
+
+
+def test_of_nine_equal_groups_only_one_is_split(spark):
+    placement = by_equal_texts(table(spark, [(i, f"text {i % 9}") for i in range(1800)]))
+    assert len({(row.text_crc32, row.shard) for row in placement}) == 8 + 8
+    assert loads_of(placement) == pytest.approx([1] * 8, abs=0.021)
+
+
+@pytest.mark.parametrize("levels", [0, 2])
+def test_a_small_graph_gets_the_best_of_all_even_cuts(spark, levels):
+    pairs = [(a, b) for a, b in combinations(range(12), 2) if a % 2 == b % 2] + [(0, 1)]
+    best = min(
+        sum((a in half) != (b in half) for a, b in pairs) for half in combinations(range(12), 6)
+    )
+    links = table(spark, pairs, schema="doc_id long, linked_id long")
+    documents, halves = table(spark, [(i, "") for i in range(12)]), Sharding(2, 0.34, levels)
+    assert sharding.cut_links(sharding.balanced_shards(documents, links, halves), links) == best
