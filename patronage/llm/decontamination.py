@@ -4,27 +4,32 @@ The automaton accepts every run of words of every test item. A document streams
 and at each word the state tells the length of the longest such run that ends there. Words are
 runs of letters, digits and non-ASCII characters, with A to Z in lower case, so changes of case,
 punctuation and spacing hide nothing.
+
+A large benchmark is split over several automata, which the executors build at the same time and
+which share one pass over the corpus. Each reads only the stretches in which it knows every three
+words in a row, since no match that counts can lie anywhere else.
 """
 
-import math
-from collections import defaultdict
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import named
-from patronage.functions.frames import stacked
+from patronage.functions.frames import materialize, observed, stacked
 from patronage.functions.sequences import with_running_total
 from patronage.llm import documents as docs
 from patronage.llm import ragged, tasks
-from patronage.llm.words import ALPHANUMERIC, Words
+from patronage.llm.suffix_automaton import SuffixAutomaton
+from patronage.llm.words import ALPHANUMERIC, Words, gram_hashes
 
+_SIEVE_WORDS = 3
+_SLOTS_PER_KEY = 12
 _FINDINGS = f"hit_spans {docs.SPANS}, item_ids array<string>, longest_match long"
 _RESULT = f"doc_id long, text string, n_words long, n_hit long, {_FINDINGS}"
 
@@ -34,18 +39,22 @@ class Limits:
     """A match counts once it has ``match_words`` words, or covers ``item_share`` of its item.
 
     A document with more than ``document_share`` of its words in such matches is beyond repair.
-    One automaton takes items of up to ``automaton_bytes`` in all, and one more item; that bounds
-    what is broadcast. A larger benchmark takes one more pass over the corpus for each such part.
+    One automaton takes items of up to ``automaton_bytes`` in all, and one more item. A pass over
+    the corpus uses up to ``automata_per_pass`` of them, by default for 64 MB of items. That bounds
+    what is broadcast, which is some seven times the size of the items.
     """
 
     match_words: int = 10
     item_share: float = 1.0
     document_share: float = 0.5
     automaton_bytes: int = 2 << 20
+    automata_per_pass: int = 32
 
     def __post_init__(self):
         if min(self.match_words, self.automaton_bytes) < 1 or not 0 < self.item_share <= 1:
             raise ValueError("limits must be positive, and a share at most 1")
+        if not 1 <= self.automata_per_pass <= 64:
+            raise ValueError("a pass takes 1 to 64 automata")
 
 
 def cut_benchmark_passages(
@@ -57,7 +66,8 @@ def cut_benchmark_passages(
     ``hit_spans`` in word numbers, the matched ``item_ids`` as sorted strings, and the length of the
     ``longest_match`` that counted. A text without a hit is returned as it is, null included. Items
     without words match nothing; a repeated item counts once; one without an id is cut but not
-    listed. An empty benchmark leaves every document alone.
+    listed. An empty benchmark leaves every document alone. A match of exactly the limit counts,
+    repeated rows are each cut, and a text of any length is searched whole.
     """
     return _cut(docs.id_and_text(documents, docs.text_key()), benchmark, limits)
 
@@ -65,52 +75,125 @@ def cut_benchmark_passages(
 def decontaminate(
     documents: DataFrame, benchmark: DataFrame, limits: Limits = Limits()
 ) -> DataFrame:
-    """The documents with benchmark passages cut out, without those that were mostly benchmark."""
+    """The documents with benchmark passages cut out, without those that were mostly benchmark.
+
+    All other columns are kept, except that a column ``n_chars`` is counted again for a cut text.
+    """
     rows = docs.id_and_text(documents, docs.text_key(), docs.other_columns(documents))
     usable = F.col("n_hit") <= limits.document_share * F.col("n_words")
     return docs.restored(_cut(rows, benchmark, limits).where(usable), documents, edited="n_hit > 0")
 
 
 def _cut(rows: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame:
-    """The last automaton cuts without a shuffle; any before it hand over what they found."""
-    *earlier, last = _automata(benchmark, limits)
+    """The last pass cuts without a shuffle; any before it hand over what they found."""
+    built, size = _automata(benchmark, limits), limits.automata_per_pass
+    parts = sorted(row.part for row in built.select("part").collect())
+    *earlier, last = [parts[first : first + size] for first in range(0, len(parts) or 1, size)]
+
+    def findings(own: list[int]) -> DataFrame:
+        searcher, schema = _Searcher(built, own), f"doc_id long, text_key long, {_FINDINGS}"
+        scanned = _scan(rows.drop("others"), searcher, schema)
+        found = tasks.settle(scanned.where("longest_match > 0"))
+        searcher.release()
+        return found
+
     if earlier:
-        searched, schema = rows.drop("others"), f"doc_id long, text_key long, {_FINDINGS}"
-        scans = (_scan(searched, automaton, schema) for automaton in earlier)
         found = tasks.settle(
-            stacked([tasks.settle(scan.where("longest_match > 0")) for scan in scans])
+            stacked(map(findings, earlier))
             .groupBy(docs.row_key())
             .agg(*named(earlier="collect_set(struct(hit_spans, item_ids, longest_match))"))
         )
         rows = rows.select("*", docs.row_key()).join(found, "row_key", "left").drop("row_key")
-    return _scan(rows, last, _RESULT)
+    return _scan(rows, _Searcher(built, last), _RESULT)
 
 
-def _scan(rows: DataFrame, automaton: Broadcast, schema: str) -> DataFrame:
-    return tasks.map_chunks(
-        rows, lambda chunk: _scan_chunk(chunk, automaton.value), docs.carrying_others(rows, schema)
-    )
+def _scan(rows: DataFrame, searcher: "_Searcher", schema: str) -> DataFrame:
+    scan = partial(_scan_chunk, searcher=searcher)
+    return tasks.map_chunks(rows, scan, docs.carrying_others(rows, schema))
 
 
-def _automata(benchmark: DataFrame, limits: Limits) -> Iterator[Broadcast]:
-    """At least one automaton, built from one bounded part of the benchmark at a time."""
+def _automata(benchmark: DataFrame, limits: Limits) -> DataFrame:
+    """For each ``part`` of the benchmark the ``content`` for a searcher, from its own task."""
     items = benchmark.select(*named(item_id="string(item_id)", text="string(text)")).distinct()
     sized = items.where("text <> ''").select("*", *named(all="0", bytes="octet_length(text)"))
-    parts = tasks.settle(
-        with_running_total(sized, ["all"], ["item_id", "text"], "bytes").withColumn(
-            "part", F.expr(f"(running_total - bytes) DIV {limits.automaton_bytes}")
-        )
-    )
-    for part in sorted(row.part for row in parts.select("part").distinct().collect()) or [0]:
-        own = parts.where(f"part = {part}").select("item_id", "text").collect()
-        yield benchmark.sparkSession.sparkContext.broadcast(SuffixAutomaton(own, limits))
-
+    part = named(part=f"int((running_total - bytes) DIV {limits.automaton_bytes})")
+    numbered = with_running_total(sized, ["all"], ["item_id", "text"], "bytes")
+    parts, seen = observed(numbered.select(*part, "item_id", "text"), count="nvl(max(part), 0) + 1")
+    dealt = materialize(parts).repartitionById(seen.get["count"], "part")
+    built = tasks.map_groups(dealt, partial(_build, limits), "part int, content binary")
+    return tasks.settle_afresh(built)
+
+
+def _build(limits: Limits, part: int, items: Iterator[tuple]) -> Iterator[tasks.Columns]:
+    """An automaton with its items' ids, and its keys for the sieve by the run that they need."""
+    item_ids, texts = zip(*items, strict=True)
+    words = Words.of(pa.array(texts, pa.large_string()), ALPHANUMERIC, lower=True)
+    widths = np.ceil(limits.item_share * words.counts).astype(np.int64).clip(max=limits.match_words)
+    runs, keys = np.where(widths < limits.match_words, widths.clip(max=_SIEVE_WORDS), widths), {}
+    for run in set(runs.tolist()) - {0}:
+        firsts, owners = words.windows(min(run, _SIEVE_WORDS))
+        keys[run] = _sieve_keys(words, run)[firsts[runs[owners] == run]]
+    content = pickle.dumps((SuffixAutomaton(words, widths), item_ids, keys))
+    yield {"part": [part], "content": [content]}
+
+
+def _sieve_keys(words: Words, run: int) -> np.ndarray:
+    """A hash of the few words from each one on, which differs with the length of the run."""
+    return (gram_hashes(words.hashes, min(run, _SIEVE_WORDS)) + run).astype(np.uint32)
+
+
+class _Searcher:
+    """The automata of one pass, and a sieve whose slots have a bit for each that has their key."""
+
+    def __init__(self, built: DataFrame, parts: list[int]):
+        share, self._automata, keys = built.sparkSession.sparkContext.broadcast, [], []
+        for part in parts:
+            (row,) = built.where(f"part = {part}").collect()
+            *automaton_and_ids, own_keys = pickle.loads(row.content)
+            self._automata.append(share(automaton_and_ids))
+            keys.append(own_keys)
+        most = max((sum(map(len, own.values())) for own in keys), default=0)
+        slots, bits = 1 << (_SLOTS_PER_KEY * most).bit_length(), (1 << len(parts)) - 1
+        sieve = np.zeros(slots, np.min_scalar_type(bits))
+        for number, own in enumerate(keys):
+            for hashes in own.values():
+                sieve[hashes & slots - 1] |= 1 << number
+        self._sieve, self._runs = share(sieve), set().union(*keys)
+
+    def release(self) -> None:
+        """Free the executors' copies."""
+        for shared in (self._sieve, *self._automata):
+            shared.unpersist()
 
-def _scan_chunk(chunk: pa.RecordBatch, automaton: "SuffixAutomaton") -> tasks.Columns:
+    def matches(self, words: Words) -> Iterator[tuple[int, int, int, int, str | None]]:
+        """Each occurring window: its text, end, length, the longest match there, and its item."""
+        possible = [self._possible(words, run) for run in self._runs]
+        for number, shared in enumerate(self._automata):
+            firsts = [(run, own[bits >> number & 1 > 0]) for run, own, bits in possible]
+            covered = [(own[:, None] + np.arange(run)).ravel() for run, own in firsts if len(own)]
+            if not covered:
+                continue
+            places, (automaton, item_ids) = np.unique(np.concatenate(covered)), shared.value
+            texts = np.searchsorted(words.bounds, places, "right") - 1
+            restarts = np.diff(places + texts, prepend=-2) > 1
+            for at, width, matched, item in automaton.matches(words.as_arrow(places), restarts):
+                yield texts[at], places[at] + 1, width, matched, item_ids[item]
+
+    def _possible(self, words: Words, run: int) -> tuple[int, np.ndarray, np.ndarray]:
+        """The words from which ``run`` words may match, with the bits of the automata concerned."""
+        sieve = self._sieve.value
+        bits = sieve[_sieve_keys(words, run) & len(sieve) - 1]
+        for _ in range(run - _SIEVE_WORDS):
+            bits = bits[:-1] & bits[1:]
+        firsts = np.flatnonzero(bits)
+        return run, firsts, bits[firsts]
+
+
+def _scan_chunk(chunk: pa.RecordBatch, searcher: _Searcher) -> tasks.Columns:
     words = Words.of(chunk["text"], ALPHANUMERIC, lower=True)
     hit = np.zeros(len(words), bool)
     items, longest = [set() for _ in words.counts], [0] * chunk.num_rows
-    for text, end, window, matched, item_id in automaton.matches(words):
+    for text, end, window, matched, item_id in searcher.matches(words):
         hit[end - window : end] = True
         items[text].add(item_id)
         longest[text] = max(longest[text], matched)
@@ -130,96 +213,3 @@ def _scan_chunk(chunk: pa.RecordBatch, automaton: "SuffixAutomaton") -> tasks.Co
         "item_ids": [sorted(own - {None}) for own in items],
         "longest_match": longest,
     }
-
-
-class SuffixAutomaton:
-    """The smallest automaton of all runs of words in some items (Blumer et al., 1987).
-
-    A state stands for runs that end at the same places; the longest has ``longest[state]`` words
-    and ``link[state]`` holds the next shorter ones. A window is a run just long enough to count.
-    """
-
-    def __init__(self, items: list[tuple[str | None, str]], limits: Limits):
-        words = Words.of(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC, True)
-        coded = words.as_arrow().dictionary_encode()
-        self.known_words, symbols = coded.dictionary, coded.indices.to_pylist()
-        bounds = words.bounds.tolist()
-        spelled = [symbols[bounds[item] : bounds[item + 1]] for item in range(len(items))]
-        self.moves, self.link, self.longest = [{}], [-1], [0]
-        for item in spelled:
-            state = 0
-            for symbol in item:
-                state = self._extend(state, symbol)
-
-        own_windows = defaultdict(list)
-        self.shortest_window = limits.match_words
-        for (item_id, _), item in zip(items, spelled, strict=True):
-            window = min(limits.match_words, math.ceil(limits.item_share * len(item))), item_id
-            for state in set(self._window_states(item, window[0])):
-                own_windows[state].append(window)
-                self.shortest_window = min(self.shortest_window, window[0])
-        # The length and item of each window that ends in a state or in one of its suffixes.
-        self.windows = [()] * len(self.moves)
-        for state in sorted(range(1, len(self.moves)), key=self.longest.__getitem__):
-            self.windows[state] = tuple(own_windows.pop(state, ())) + self.windows[self.link[state]]
-
-    def _add_state(self, moves: dict[int, int], link: int, longest: int) -> int:
-        self.moves.append(moves)
-        self.link.append(link)
-        self.longest.append(longest)
-        return len(self.moves) - 1
-
-    def _extend(self, last: int, symbol: int) -> int:
-        """Append a symbol to the item that has led to ``last``, and return its new state."""
-        if symbol in self.moves[last]:
-            return self._tight_successor(last, symbol)
-        new, state = self._add_state({}, 0, self.longest[last] + 1), last
-        while state >= 0 and symbol not in self.moves[state]:
-            self.moves[state][symbol] = new
-            state = self.link[state]
-        if state >= 0:
-            self.link[new] = self._tight_successor(state, symbol)
-        return new
-
-    def _tight_successor(self, state: int, symbol: int) -> int:
-        """The successor of a state, split off from any longer runs that it was merged with."""
-        merged, length = self.moves[state][symbol], self.longest[state] + 1
-        if self.longest[merged] == length:
-            return merged
-        clone = self._add_state(dict(self.moves[merged]), self.link[merged], length)
-        self.link[merged] = clone
-        while state >= 0 and self.moves[state].get(symbol) == merged:
-            self.moves[state][symbol] = clone
-            state = self.link[state]
-        return clone
-
-    def _window_states(self, item: list[int], window: int) -> Iterator[int]:
-        state = 0
-        for count, symbol in enumerate(item, 1):
-            state = self.moves[state][symbol]
-            while self.longest[self.link[state]] >= window:
-                state = self.link[state]
-            if count >= window:
-                yield state
-
-    def matches(self, words: Words) -> Iterator[tuple[int, int, int, int, str | None]]:
-        """Each occurring window: its text, end, length, the longest match there, and its item.
-
-        An unknown word leads back to the start, so runs of known words that are too short to hold
-        a window are passed over.
-        """
-        symbols = pc.index_in(words.as_arrow(), self.known_words).fill_null(-1).to_numpy()
-        texts = ragged.owners(words.counts)
-        starts, lengths = ragged.runs(texts, symbols >= 0)
-        worthwhile = (symbols[starts] >= 0) & (lengths >= self.shortest_window)
-        moves, link, longest, windows = self.moves, self.link, self.longest, self.windows
-        for start, length in zip(starts[worthwhile].tolist(), lengths[worthwhile].tolist()):
-            state = matched = 0
-            for end, symbol in enumerate(symbols[start : start + length].tolist(), start + 1):
-                while symbol not in moves[state]:
-                    state = link[state]
-                    matched = longest[state]
-                state, matched = moves[state][symbol], matched + 1
-                for window, item_id in windows[state]:
-                    if window <= matched:
-                        yield texts[start], end, window, matched, item_id

@@ -52,7 +52,7 @@ def test_overlapping_items_of_very_few_different_words(spark, limits):
     assert_matches_brute_force(spark, [(i, text(i % 45)) for i in range(200)], items, limits)
 
 
-@pytest.mark.parametrize("limits", [Limits(), Limits(automaton_bytes=100)])
+@pytest.mark.parametrize("limits", [Limits(), Limits(automaton_bytes=100, automata_per_pass=2)])
 def test_odd_documents_and_items(spark, limits):
     shared = prose("shared", 40)
     items = [(1, shared), (1, shared), (10, shared[40:]), (None, "One!"), (3, None), (4, "?!")]
@@ -73,3 +73,16 @@ def test_spans_are_cut_and_mostly_leaked_documents_dropped(spark):
     assert {row.doc_id: row.longest_match for row in report} == {1: 15, 2: 15, 3: 0}
     kept = decontamination.decontaminate(documents, benchmark).collect()
     assert in_any_order(kept) == [(1, f"{own} End"), (3, nine_words)]
+
+
+def test_many_automata_share_one_pass_without_a_shuffle(spark, tmp_path, capsys):
+    items = [(i, prose(i, 1 + i % 40)) for i in range(400)]
+    rows = [(i, f"{prose(-i, 30)} {items[i * 7][1]} {prose(i + 0.5, 5)}") for i in range(50)]
+    limits = Limits(automaton_bytes=3000)
+    assert_matches_brute_force(spark, rows, items, limits)
+
+    table(spark, rows).write.parquet(str(tmp_path / "documents"))
+    documents = spark.read.parquet(str(tmp_path / "documents"))
+    decontamination.decontaminate(documents, table(spark, items, 2, ITEMS), limits).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
