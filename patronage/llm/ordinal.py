@@ -1,18 +1,19 @@
 """Cumulative-link regression: P(grade <= k) = sigmoid(threshold_k - weights . features).
 
 One weight vector serves all thresholds (McCullagh, "Regression Models for Ordinal Data", 1980).
-Weights are kept non-negative and sparse, so each feature is either evidence or ignored.
+Weights are kept non-negative and sparse, so each feature is either evidence or ignored. The fit
+only needs sums over the rows, and nothing in it grows with the square of the number of features.
 """
 
+from collections import deque
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-_MAX_STEPS = 200
-# So many features may join the model in one step.
-_NEWCOMERS = 16
-_RIDGE = 0.02
-_TOLERANCE = 1e-7
+RIDGE = 0.02
+_REMEMBERED_STEPS = 12
+_TOLERANCE = 1e-5
 
 
 class SparseRows(NamedTuple):
@@ -27,11 +28,11 @@ class SparseRows(NamedTuple):
         """The weighted sum of each row."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
 
-    def dense(self, chosen: np.ndarray) -> np.ndarray:
-        """The columns that a mask chooses, as a full matrix."""
-        matrix, kept = np.zeros((self.shape[0], chosen.sum())), chosen[self.columns]
-        matrix[self.rows[kept], np.cumsum(chosen)[self.columns[kept]] - 1] = self.values[kept]
-        return matrix
+    def keeping(self, chosen: np.ndarray) -> "SparseRows":
+        """The columns that a mask chooses."""
+        kept = chosen[self.columns]
+        columns, shape = np.cumsum(chosen)[self.columns[kept]] - 1, (self.shape[0], chosen.sum())
+        return SparseRows(self.rows[kept], columns, self.values[kept], shape)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -44,74 +45,93 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return sigmoid(scores[:, None] - thresholds)
 
 
+def misfit(
+    features: SparseRows, ranks: np.ndarray, counts: np.ndarray | float, point: np.ndarray
+) -> np.ndarray:
+    """Minus the log-likelihood of some rows, its slopes and its curvatures, end to end.
+
+    ``point`` is the weights followed by the thresholds, and a row stands for ``counts`` rows. The
+    results for several sets of rows add up.
+    """
+    weights, thresholds = np.split(point, [features.shape[1]])
+    edges, scores = np.concatenate([[-np.inf], thresholds, [np.inf]]), features.times(weights)
+    up, down = edges[ranks + 1] - scores, scores - edges[ranks]
+    loss = np.logaddexp(0, -up) + np.logaddexp(0, -down) - np.log(-np.expm1(-up - down))
+    too_high, too_low, squeeze = sigmoid(-up), sigmoid(-down), -1 / np.expm1(-up - down) - 1
+    bend_up, bend_down = too_high * (1 - too_high), too_low * (1 - too_low)
+
+    def by_feature(of_rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+        terms = values * (counts * of_rows)[features.rows]
+        return np.bincount(features.columns, terms, len(weights))
+
+    def by_threshold(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        above, below = (np.bincount(ranks, counts * own, len(edges) - 1) for own in (upper, lower))
+        return above[:-1] + below[1:]
+
+    tension = squeeze * (1 + squeeze)
+    return np.concatenate(
+        [
+            [(counts * loss).sum()],
+            by_feature(too_high - too_low, features.values),
+            by_threshold(-too_high - squeeze, too_low + squeeze),
+            by_feature(bend_up + bend_down, features.values**2),
+            by_threshold(bend_up + tension, bend_down + tension),
+        ]
+    )
+
+
 def fit(
-    features: SparseRows, ranks: np.ndarray, penalty: np.ndarray | float
+    total_misfit: Callable[[np.ndarray], np.ndarray], sizes: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and rising thresholds of greatest likelihood, less ``penalty`` per unit weight.
+    """The weights and rising thresholds of greatest likelihood, less ``penalties`` per unit weight.
 
-    ``ranks`` holds every number from 0 to its maximum, which is at least 1. The problem is convex
-    and is solved by projected Newton steps over the features that are in the model or want to be.
+    ``total_misfit`` gives the ``misfit`` of all rows at a point, and ``sizes`` the rows of each of
+    two or more ranks. The problem is convex. It is solved by limited-memory BFGS over the weights
+    that are positive or want to be, until a dozen steps together gain next to nothing.
     """
-    weights = np.zeros(features.shape[1])
-    at_most = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
-    thresholds = np.log(at_most / (1 - at_most))
-    above, below = (ranks[:, None] - np.arange(len(thresholds)) == shift for shift in (0, 1))
-    between = above.astype(float) - below
-
-    def margins(weights: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        edges, scores = np.concatenate([[-np.inf], thresholds, [np.inf]]), features.times(weights)
-        return edges[ranks + 1] - scores, scores - edges[ranks]
-
-    def loss(weights: np.ndarray, thresholds: np.ndarray) -> float:
-        if (np.diff(thresholds) <= 0).any():
-            return np.inf
-        up, down = margins(weights, thresholds)
-        misfit = np.logaddexp(0, -up) + np.logaddexp(0, -down) - np.log(-np.expm1(-up - down))
-        return misfit.sum() + (penalty * weights).sum() + _RIDGE / 2 * weights @ weights
-
-    current = loss(weights, thresholds)
-    for _ in range(_MAX_STEPS):
-        up, down = margins(weights, thresholds)
-        too_high, too_low, squeeze = sigmoid(-up), sigmoid(-down), 1 / np.expm1(up + down)
-        pulls = features.values * (too_high - too_low)[features.rows]
-        slope = np.bincount(features.columns, pulls, len(weights)) + penalty + _RIDGE * weights
-        free = weights > 0
-        keenest = np.argsort(np.where(free, 0, slope), kind="stable")[:_NEWCOMERS]
-        free[keenest] |= slope[keenest] < 0
-
-        chosen, count = features.dense(free), free.sum()
-        gradient = np.append(slope[free], too_low @ below - too_high @ above - squeeze @ between)
-        curvature = _RIDGE * np.eye(len(gradient))
-        curvature[count:, count:] += between.T * (squeeze * (1 + squeeze)) @ between
-        for chance, own_threshold in ((too_high, above), (too_low, below)):
-            design = np.hstack([chosen, -1.0 * own_threshold])
-            design *= np.sqrt(chance * (1 - chance))[:, None]
-            curvature += design.T @ design
-        step = _bounded_step(curvature, gradient, weights[free])
-
-        for length in 0.5 ** np.arange(30):
-            tried = weights.copy(), thresholds + length * step[count:]
-            tried[0][free] = np.maximum(weights[free] + length * step[:count], 0)
-            if (gain := current - loss(*tried)) > 0:
-                (weights, thresholds), current = tried, current - gain
+    count, at_most = len(penalties), np.cumsum(sizes)[:-1] / np.sum(sizes)
+    point = np.append(np.zeros(count), np.log(at_most / (1 - at_most)))
+    lowest = np.append(np.zeros(count), np.full(len(at_most), -np.inf))
+
+    def assess(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        if (np.diff(point[count:]) <= 0).any():
+            return np.inf, point, point
+        (loss,), slopes, bends = np.split(total_misfit(point), [1, 1 + len(point)])
+        slopes[:count] += penalties + RIDGE * point[:count]
+        return loss + (penalties + RIDGE / 2 * point[:count]) @ point[:count], slopes, bends + RIDGE
+
+    loss, slopes, bends = assess(point)
+    steps, losses = deque(maxlen=_REMEMBERED_STEPS), deque([np.inf], _REMEMBERED_STEPS)
+    while losses[0] - loss > _TOLERANCE * loss:
+        free = np.flatnonzero((point > lowest) | (slopes < 0))
+        direction = np.zeros(len(point))
+        recent = [(moved[free], turned[free]) for moved, turned in steps]
+        direction[free] = _quasi_newton_step(slopes[free], bends[free], recent)
+        for length in 0.25 ** np.arange(12):
+            tried = np.maximum(point + length * direction, lowest)
+            if (outcome := assess(tried))[0] < loss:
+                steps.append((tried - point, outcome[1] - slopes))
+                losses.append(loss)
+                point, (loss, slopes, bends) = tried, outcome
+                break
+        else:
+            if not steps:
                 break
-        if gain < _TOLERANCE * current:
-            break
-    return weights, thresholds
-
-
-def _bounded_step(curvature: np.ndarray, gradient: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """Newton's step, in which each weight that reaches zero on the way is held there."""
-    lowest = np.append(-room, np.full(len(gradient) - len(room), -np.inf))
-    step, free = np.zeros(len(gradient)), np.ones(len(gradient), bool)
-    while True:
-        onward = np.zeros(len(gradient))
-        rest = -(gradient + curvature @ step)[free]
-        onward[free] = np.linalg.solve(curvature[np.ix_(free, free)], rest)
-        blocked = np.flatnonzero(step + onward < lowest)
-        if not len(blocked):
-            return step + onward
-        shares = (lowest - step)[blocked] / onward[blocked]
-        step += shares.min() * onward
-        first = blocked[shares.argmin()]
-        step[first], free[first] = lowest[first], False
+            steps.clear()
+    return point[:count], point[count:]
+
+
+def _quasi_newton_step(slopes: np.ndarray, bends: np.ndarray, steps: list[tuple]) -> np.ndarray:
+    """The two-loop recursion over earlier moves and the changes of slope that they brought."""
+    usable = [(moved, turned, moved @ turned) for moved, turned in steps if moved @ turned > 1e-12]
+    step, shares = -slopes, []
+    for moved, turned, overlap in reversed(usable):
+        shares.append(moved @ step / overlap)
+        step = step - shares[-1] * turned
+    step = step / bends
+    if usable:
+        _, turned, overlap = usable[-1]
+        step *= overlap / (turned @ (turned / bends))
+    for moved, turned, overlap in usable:
+        step = step + (shares.pop() - turned @ step / overlap) * moved
+    return step

@@ -1,20 +1,23 @@
 """Severity of toxic text by cumulative-link ordinal regression on words and their beginnings.
 
 Spark screens every word and word beginning of the labelled sample for association with toxicity.
-The model is fitted on the strongest, which bounds both the fit and the model whatever the
-vocabulary. Beginnings let one weight cover all inflections of an insult. Scoring is a single pass
-without a shuffle.
+The model is fitted on all that pass, however many they are, and keeps those that earn a weight.
+Beginnings let one weight cover all inflections of an insult. Scoring is a single pass without a
+shuffle.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import log
 from patronage.functions.columns import named, quoted
+from patronage.functions.frames import scalar, stacked
 from patronage.llm import documents as docs
 from patronage.llm import ordinal, ragged, tasks
 from patronage.llm.words import ALPHANUMERIC, Words
@@ -22,23 +25,29 @@ from patronage.llm.words import ALPHANUMERIC, Words
 _STEM_BYTES = range(3, 11)
 _LEVELS = 3
 _CHUNK_BYTES = 2 << 20
+# However rare a grade is, its rows may take this share of the sample, divided by the grades.
+_RESERVED_SHARE = 0.1
+_EVIDENCE = "text_key long, grade long, stands_for double, columns array<int>, values array<float>"
 _SCORES = "doc_id long, expected_severity double, p_toxic double, grade long, toxic boolean"
 
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds of the fit: labelled rows (chosen by a hash of their id) and screened features.
+    """The fit learns from up to ``max_labels`` labelled rows, chosen by a hash within each grade.
 
     A feature must occur in ``min_texts`` toxic texts, and ``min_lift`` times as often as in clean
     ones. A unit of weight costs ``penalty`` over the feature's G statistic, so that the model
     prefers well-attested features to those that merely happen to fit the sample.
+
+    The solver asks for some hundred sums over the sample. If its matrix has at most
+    ``local_entries``, it is collected to save as many Spark jobs. The model is the same either way.
     """
 
     max_labels: int = 30_000
-    max_features: int = 1024
     min_texts: int = 2
     min_lift: float = 3.0
     penalty: float = 10.0
+    local_entries: int = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -77,7 +86,7 @@ def train(
     and a text that is labelled several times counts once, with its highest grade. With fewer than
     two different grades nothing can be learnt, and the model calls every text clean.
     """
-    sample = _labelled_sample(documents, labels, column, training.max_labels)
+    sample, stands_for = _labelled_sample(documents, labels, column, training.max_labels)
     sizes = dict(sample.groupBy("grade").count().collect())
     if len(sizes) < 2:
         log.warning("the labels hold fewer than two grades, so no text will count as toxic")
@@ -85,15 +94,18 @@ def train(
 
     features, strengths = _screen(sample, sizes, training)
     penalties = training.penalty / np.append(strengths.repeat(_LEVELS), np.inf)
-    evidence, grades = _collect_evidence(sample, features)
-    levels, ranks = np.unique(grades, return_inverse=True)
-    weights, thresholds = ordinal.fit(evidence, ranks, penalties)
+    counts = F.create_map(*(F.lit(number) for pair in stands_for.items() for number in pair))
+
+    def evidence_of(chunk: pa.RecordBatch) -> tasks.Columns:
+        return docs.columns_of(chunk) | _as_lists(_evidence(chunk["text"], features))
+
+    weighted = sample.withColumn("stands_for", counts[F.col("grade")])
+    evidence = tasks.settle(tasks.map_chunks(weighted, evidence_of, _EVIDENCE, _CHUNK_BYTES))
+    weights, thresholds, levels = _fit(evidence, penalties, training)
     if levels.tolist() == [0, 1]:
-        density = evidence.times(_feature_totals(weights))
-        severe = density > np.median(density[grades == 1])
-        levels, ranks = np.unique(grades * (1 + severe), return_inverse=True)
-        telling = evidence._replace(values=evidence.values * _in_use(weights)[evidence.columns])
-        weights, thresholds = ordinal.fit(telling, ranks, penalties)
+        used = _in_use(weights)
+        features, refined = features[used[:-1:_LEVELS]], _refined(evidence, weights)
+        weights, thresholds, levels = _fit(refined, penalties[used], training)
     used = _in_use(weights)
     return SeverityModel(features[used[:-1:_LEVELS]], weights[used], thresholds, levels)
 
@@ -101,7 +113,8 @@ def train(
 def score(documents: DataFrame, model: SeverityModel) -> DataFrame:
     """For each row ``doc_id``, ``expected_severity``, ``p_toxic``, median ``grade`` and ``toxic``.
 
-    A null or empty text is scored as one without any evidence.
+    A null or empty text is scored as one without any evidence, and a text of any length is read
+    whole. A chance of exactly one half goes to the lower grade. Repeated rows are each scored.
     """
     return _judged(docs.id_and_text(documents), model, _SCORES)
 
@@ -114,9 +127,10 @@ def drop_toxic(documents: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def _judged(rows: DataFrame, model: SeverityModel, schema: str) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(model)
     return tasks.map_chunks(
         rows,
-        lambda chunk: docs.columns_of(chunk) | model.judge(chunk["text"]),
+        lambda chunk: docs.columns_of(chunk) | shared.value.judge(chunk["text"]),
         docs.carrying_others(rows, schema),
         _CHUNK_BYTES,
     )
@@ -132,17 +146,32 @@ def _in_use(weights: np.ndarray) -> np.ndarray:
     return np.append(_feature_totals(weights)[:-1] > 0, True)
 
 
-def _labelled_sample(documents: DataFrame, labels: DataFrame, column: str, most: int) -> DataFrame:
-    """At most so many distinct texts with their ``grade``, which also bounds the broadcast."""
+def _labelled_sample(
+    documents: DataFrame, labels: DataFrame, column: str, most: int
+) -> tuple[DataFrame, dict[int, float]]:
+    """At most so many distinct texts with their ``grade``, and how much each grade's texts count.
+
+    A rare grade is drawn more densely, so that it is not lost, and counts less in return.
+    """
     graded = labels.select(*named(doc_id="bigint(doc_id)", grade=f"bigint({quoted(column)})"))
     highest = named(grade="max(grade)")
-    chosen = graded.dropna().groupBy("doc_id").agg(*highest).orderBy(F.xxhash64("doc_id"))
-    texts = docs.id_and_text(documents).join(F.broadcast(chosen.limit(most)), "doc_id")
+    graded = tasks.settle(graded.dropna().groupBy("doc_id").agg(*highest))
+    sizes = dict(graded.groupBy("grade").count().collect())
+    reserved = {g: min(n, int(_RESERVED_SHARE * most / len(sizes)) or 1) for g, n in sizes.items()}
+    spare, rest = (total - sum(reserved.values()) for total in (most, sum(sizes.values())))
+    share = min(max(spare, 0) / max(rest, 1), 1)
+    quotas = {g: reserved[g] + int(share * (n - reserved[g])) for g, n in sizes.items()}
+    thinning = {grade: sizes[grade] / quota for grade, quota in quotas.items()}
+    by_hash = F.xxhash64("doc_id")
+    drawn = (graded.where(f"grade = {g}").orderBy(by_hash).limit(n) for g, n in quotas.items())
+    chosen = stacked([graded.limit(0), *drawn])
+    texts = docs.id_and_text(documents).join(F.broadcast(chosen), "doc_id")
     sample = tasks.settle(texts.groupBy(*named(text="nvl(text, '')")).agg(*highest))
     # An id may stand for many texts, so the bound is applied to those as well.
     keyed = sample.select("*", docs.text_key())
     allowed = keyed.select("text_key").orderBy("text_key").limit(most)
-    return tasks.settle(keyed.join(F.broadcast(allowed), "text_key", "left_semi"))
+    bounded = tasks.settle(keyed.join(F.broadcast(allowed), "text_key", "left_semi"))
+    return bounded, {grade: own / min(thinning.values()) for grade, own in thinning.items()}
 
 
 def _features_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +208,7 @@ def _evidence(texts: pa.Array, features: np.ndarray) -> ordinal.SparseRows:
 def _screen(
     sample: DataFrame, sizes: dict[int, int], training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features that most speak against the lowest grade, and their G statistics."""
+    """The sorted features that speak against the lowest grade, and their G statistics."""
     lowest = min(sizes)
     n_clean, n_toxic = sizes[lowest], sum(sizes.values()) - sizes[lowest]
 
@@ -201,7 +230,7 @@ def _screen(
 
     without = likelihood(f"{n_toxic} - toxic", f"{n_clean} - clean")
     gain = f"{likelihood('toxic', 'clean')} + {without} - {likelihood(n_toxic, n_clean)}"
-    strongest = (
+    passed = (
         tasks.map_chunks(sample, count_texts, "feature long, toxic long, clean long", _CHUNK_BYTES)
         .groupBy("feature")
         .agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
@@ -209,34 +238,53 @@ def _screen(
         .where(f"toxic / {n_toxic} >= {training.min_lift} * clean / {n_clean}")
         .select("feature", *named(strength=f"2 * ({gain})"))
         .where("strength > 0")
-        .orderBy(F.desc("strength"), "feature")
-        .take(training.max_features)
+        .toArrow()
     )
-    features = np.array([row.feature for row in strongest], np.int64).view(np.uint64)
-    return np.sort(features), np.array([row.strength for row in strongest])[features.argsort()]
-
-
-def _collect_evidence(
-    sample: DataFrame, features: np.ndarray
-) -> tuple[ordinal.SparseRows, np.ndarray]:
-    """The sample as a sparse matrix in a fixed order, and its grades. No text is collected."""
-
-    def rows_of(chunk: pa.RecordBatch) -> tasks.Columns:
-        evidence = _evidence(chunk["text"], features)
-        order = np.argsort(evidence.rows, kind="stable")
-        bounds = ragged.bounds_of(np.bincount(evidence.rows))
-        return docs.columns_of(chunk) | {
-            "columns": pa.ListArray.from_arrays(bounds, evidence.columns[order].astype(np.int32)),
-            "values": pa.ListArray.from_arrays(bounds, evidence.values[order].astype(np.float32)),
-        }
+    features = passed["feature"].to_numpy().view(np.uint64)
+    return np.sort(features), passed["strength"].to_numpy()[features.argsort()]
 
-    schema = "text_key long, grade long, columns array<int>, values array<float>"
-    table = tasks.map_chunks(sample, rows_of, schema, _CHUNK_BYTES).toArrow().sort_by("text_key")
-    columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    evidence = ordinal.SparseRows(
-        ragged.owners(columns.value_lengths().to_numpy()),
-        columns.flatten().to_numpy(),
-        values.flatten().to_numpy(),
-        (table.num_rows, _LEVELS * len(features) + 1),
-    )
-    return evidence, table["grade"].to_numpy()
+
+def _as_lists(matrix: ordinal.SparseRows) -> tasks.Columns:
+    order = np.argsort(matrix.rows, kind="stable")
+    bounds = ragged.bounds_of(np.bincount(matrix.rows))
+    return {
+        "columns": pa.ListArray.from_arrays(bounds, matrix.columns[order].astype(np.int32)),
+        "values": pa.ListArray.from_arrays(bounds, matrix.values[order].astype(np.float32)),
+    }
+
+
+def _as_matrix(rows: pa.RecordBatch | pa.Table, width: int) -> ordinal.SparseRows:
+    columns, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("columns", "values"))
+    owners = ragged.owners(pc.list_value_length(rows["columns"]).to_numpy())
+    return ordinal.SparseRows(owners, columns.astype(int), values.astype(float), (len(rows), width))
+
+
+def _fit(
+    evidence: DataFrame, penalties: np.ndarray, training: Training
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The weights, the thresholds and the grades between them."""
+    levels, sizes = zip(*sorted(evidence.groupBy("grade").sum("stands_for").collect()), strict=True)
+
+    def misfit_of(rows: pa.RecordBatch | pa.Table) -> partial:
+        ranks, counts = np.searchsorted(levels, rows["grade"]), rows["stands_for"].to_numpy()
+        return partial(ordinal.misfit, _as_matrix(rows, len(penalties)), ranks, counts)
+
+    def summed_by_spark(point: np.ndarray) -> np.ndarray:
+        return tasks.sum_over_chunks(evidence, lambda c: misfit_of(c)(point), 1 + 2 * len(point))
+
+    is_small = scalar(evidence, "sum(size(columns))") <= training.local_entries
+    misfit = misfit_of(evidence.toArrow().sort_by("text_key")) if is_small else summed_by_spark
+    return *ordinal.fit(misfit, np.array(sizes), penalties), np.array(levels)
+
+
+def _refined(evidence: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The evidence of the features in use, with grade 2 for the denser half of the toxic texts."""
+
+    def narrow(chunk: pa.RecordBatch) -> tasks.Columns:
+        matrix = _as_matrix(chunk, len(weights))
+        density = {"density": matrix.times(_feature_totals(weights))}
+        return docs.columns_of(chunk) | _as_lists(matrix.keeping(_in_use(weights))) | density
+
+    narrowed = tasks.settle(tasks.map_chunks(evidence, narrow, f"{_EVIDENCE}, density double"))
+    is_denser = F.col("density") > scalar(narrowed.where("grade = 1"), "median(density)")
+    return narrowed.withColumn("grade", F.col("grade") * (1 + is_denser.cast("int")))

@@ -1,4 +1,6 @@
+import math
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -24,7 +26,8 @@ def test_the_fit_recovers_the_model_that_made_the_grades():
     weights, thresholds = np.array([2, 0, 0.7, 1.3]), np.array([0.5, 1.5, 3.5])
     ranks = np.searchsorted(thresholds, dense @ weights + generator.logistic(size=len(dense)))
     features = ordinal.SparseRows(*dense.nonzero(), dense[dense != 0], dense.shape)
-    found = np.concatenate(ordinal.fit(features, ranks, penalty=0.1))
+    misfit = partial(ordinal.misfit, features, ranks, 1)
+    found = np.concatenate(ordinal.fit(misfit, np.bincount(ranks), np.full(4, 0.1)))
     assert found == pytest.approx([*weights, *thresholds], abs=0.08)
 
 
@@ -58,3 +61,53 @@ def test_labels_that_teach_nothing_drop_nothing(spark, marks):
     documents = table(spark, odd_rows()[:7])
     model = toxicity.train(documents, table(spark, marks, schema=LABELS))
     assert toxicity.drop_toxic(documents, model).count() == 7
+
+
+def test_no_nudge_improves_the_fit_by_the_plain_formula():
+    generator = np.random.default_rng(1)
+    dense = generator.exponential(1, (150, 12)) * (generator.random((150, 12)) < 0.3)
+    ranks = np.searchsorted([1, 3], dense[:, :4].sum(axis=1) + generator.logistic(size=150))
+    counts, penalties = generator.integers(1, 4, 150), generator.uniform(0, 9, 12)
+
+    def plain_loss(point):
+        weights, edges = point[:12], [-50, *point[12:], 50]
+        loss = penalties @ weights + ordinal.RIDGE / 2 * weights @ weights
+        for row, rank, count in zip(dense, ranks, counts):
+            lower, upper = (1 / (1 + math.exp(row @ weights - e)) for e in edges[rank : rank + 2])
+            loss -= count * math.log(upper - lower)
+        return loss
+
+    features = ordinal.SparseRows(*dense.nonzero(), dense[dense != 0], dense.shape)
+    misfit = partial(ordinal.misfit, features, ranks, counts)
+    best = np.concatenate(ordinal.fit(misfit, np.bincount(ranks, counts), penalties))
+    nudged = [best + sign * step for step in 0.01 * np.eye(14) for sign in (1, -1)]
+    assert 0 < np.count_nonzero(best[:12]) < 12
+    assert all(plain_loss(point) > plain_loss(best) for point in nudged if point[:12].min() >= 0)
+
+
+def test_a_thousand_different_insults_are_all_learnt(spark):
+    # The insults are random letters, made up for the test.
+    generator = random.Random(0)
+    insults = ["".join(generator.choices("cdfjpqvwxyz", k=9)) for _ in range(1000)]
+    rows = [(i, f"{prose(i, 25)} {insults[i // 2 % 1000] * (i % 2)}") for i in range(22_000)]
+    documents, labels = table(spark, rows), [(i, i % 2) for i in range(20_000)]
+    model = toxicity.train(documents, table(spark, labels, schema=LABELS))
+    held_out = toxicity.score(documents.where("doc_id >= 20000"), model).collect()
+    assert [row.doc_id for row in held_out if row.toxic != row.doc_id % 2] == []
+
+
+def test_a_rare_grade_stays_in_a_small_sample_and_spark_can_sum_the_fit(spark):
+    documents = table(spark, [(i, insulting(i, 3 * (i < 5))) for i in range(2000)])
+    labels = table(spark, [(i, 2 * (i < 5)) for i in range(2000)], schema=LABELS)
+    severities = []
+    for entries in (10**6, 0):
+        training = toxicity.Training(max_labels=100, min_texts=5, local_entries=entries)
+        scores = toxicity.score(documents, toxicity.train(documents, labels, training=training))
+        severities.append([row.expected_severity for row in sorted(scores.collect())])
+    assert [severity > 1 for severity in severities[0]] == [i < 5 for i in range(2000)]
+    assert severities[1] == pytest.approx(severities[0], abs=1e-3)
+
+
+def test_an_even_chance_is_not_toxic(spark):
+    model = toxicity.SeverityModel(np.empty(0, np.uint64), np.zeros(1), np.zeros(1), np.arange(2))
+    assert toxicity.score(table(spark, [(1, "text")]), model).collect() == [(1, 0.5, 0.5, 0, False)]
