@@ -2,8 +2,9 @@
 
 A tokenizer needs few characters per token for symbol soup and shouting, falls back on raw bytes
 for broken encodings, and gives repetitive text a low entropy. What is normal depends on the
-language, so each measure gets a band around the quartiles of the document's own language, or of
-its script where the language is missing or rare. The bands come from all documents.
+language, so each measure gets a band around the quartiles of the document's own language. Where
+that is missing or rare its script stands in, and after that the whole corpus. The bands come from
+all documents.
 """
 
 from collections.abc import Sequence
@@ -40,6 +41,9 @@ SCRIPT_LEAD_BYTES = {
 # Each measure, with the least spread that is assumed for it on the scale log(1 + value).
 _LEAST_SPREAD = {"chars_per_token": 0.03, "byte_fallback": 0.02, "entropy": 0.012}
 _STEPS = 2000
+_NO_SCRIPT = "other"
+# The kinds of group that have bands, in the order in which they are tried.
+_GROUPS = ("lang", "script", "corpus")
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _CHUNK_BYTES = 2 << 20
 
@@ -49,7 +53,8 @@ class Rules:
     """A text needs ``min_words``, of which at most ``max_repeat_percent`` are in repeated windows.
 
     Its measures must lie within ``fence`` interquartile ranges beyond the quartiles of its group.
-    A group needs ``min_group`` texts that pass the base rules to have bands of its own.
+    A language or script needs ``min_group`` texts that pass the base rules to have bands of its
+    own.
     """
 
     min_words: int = 50
@@ -68,8 +73,11 @@ def judge_quality(
     ``n_repeat_words`` (words in three-word windows that occur twice or more). Vocabulary ``i`` adds
     ``chars_per_token_i``, ``byte_fallback_i`` and ``entropy_i``, and ``out_of_band`` lists those
     that reject the text. A text without words, or a null, has null measures and is
-    ``base_failed``. If neither its ``lang`` (optional) nor its ``script`` has bands, the base rules
-    alone decide. Repeated rows all count towards the bands.
+    ``base_failed``. ``judged_by`` says whose bands applied: those of its ``lang`` (optional), of
+    its ``script`` or of the ``corpus``. Texts without a known script set neither of the last two,
+    and if there are no others, the base rules alone decide. A measure on the edge of a band is
+    inside it, repeated rows all count towards the bands, and a text of any length is measured
+    whole.
     """
     spreads = {
         f"{name}_{number}": spread
@@ -89,30 +97,39 @@ def judge_quality(
     measured = tasks.settle(measured.withColumn("base_failed", base_failed))
 
     bands = tasks.settle(_bands(measured.where("NOT base_failed"), spreads, rules))
-    judged = measured
+    overall = bands.where("kind = 'corpus'").first()
+    constants = {f"corpus_{name}": F.lit(overall and overall[name]) for name in bands.columns}
+    judged = measured.withColumns(constants)
     for kind in ("lang", "script"):
-        edges = {f"{kind}_{edge}": edge for edge in bands.columns[2:]}
+        edges = {f"{kind}_{edge}": edge for edge in bands.drop("name").columns}
         own = bands.where(f"kind = '{kind}'").select(*named(**{kind: "name"}, **edges))
         judged = lookup_join(judged, own, [kind], "left")
+
+    def nearest(column: str) -> str:
+        return f"coalesce({', '.join(f'{kind}_{column}' for kind in _GROUPS)})"
+
     tests = [
-        f"if({name} NOT BETWEEN nvl(lang_low_{name}, script_low_{name}) "
-        f"AND nvl(lang_high_{name}, script_high_{name}), '{name}', NULL)"
+        f"if({name} NOT BETWEEN {nearest(f'low_{name}')} AND {nearest(f'high_{name}')}, "
+        f"'{name}', NULL)"
         for name in spreads
     ]
     verdicts = named(
         out_of_band=f"array_compact(array({', '.join(tests)}))",
         kept="NOT base_failed AND size(out_of_band) = 0",
+        judged_by=nearest("kind"),
     )
-    return judged.select("*", *verdicts).select(
-        "doc_id", *_COUNTS, "base_failed", "kept", "out_of_band", "lang", "script", *spreads
-    )
+    shown = "base_failed", "kept", "out_of_band", "judged_by", "lang", "script"
+    return judged.select("*", *verdicts).select("doc_id", *_COUNTS, *shown, *spreads)
 
 
 def _bands(sound: DataFrame, spreads: dict[str, float], rules: Rules) -> DataFrame:
-    """``low_`` and ``high_`` of each measure per language and script, from fine histograms."""
+    """``low_`` and ``high_`` of each measure for each kind of group, from fine histograms."""
     pairs = ", ".join(f"'{name}', {name}" for name in spreads)
+    groups = ", ".join(f"'{kind}', {kind}" for kind in _GROUPS)
     histogram = (
-        sound.selectExpr("*", "stack(2, 'lang', lang, 'script', script) AS (kind, name)")
+        sound.withColumn("script", F.nullif("script", F.lit(_NO_SCRIPT)))
+        .withColumn("corpus", F.expr("nvl2(script, '', NULL)"))
+        .selectExpr("*", f"stack({len(_GROUPS)}, {groups}) AS (kind, name)")
         .selectExpr("kind", "name", f"stack({len(spreads)}, {pairs}) AS (measure, value)")
         .where("name IS NOT NULL AND value IS NOT NULL")
         .groupBy("kind", "name", "measure", *named(step=f"rint({_STEPS} * log1p(value))"))
@@ -131,7 +148,8 @@ def _bands(sound: DataFrame, spreads: dict[str, float], rules: Rules) -> DataFra
         margin = f"{rules.fence} * greatest({upper} - {lower}, {least})"
         edges[f"low_{name}"] = f"expm1({lower} - {margin})"
         edges[f"high_{name}"] = f"expm1({upper} + {margin})"
-    return ranked.where(f"total >= {rules.min_group}").groupBy("kind", "name").agg(*named(**edges))
+    large = ranked.where(f"total >= {rules.min_group} OR kind = 'corpus'")
+    return large.groupBy("kind", "name").agg(*named(**edges))
 
 
 def _measure(chunk: pa.RecordBatch, encoders: list[Encoder]) -> tasks.Columns:
@@ -163,7 +181,7 @@ def _measure(chunk: pa.RecordBatch, encoders: list[Encoder]) -> tasks.Columns:
 
 def _scripts(words: Words) -> np.ndarray:
     """For each text the script in which most of its words begin."""
-    names = np.array(["other", *SCRIPT_LEAD_BYTES])
+    names = np.array([_NO_SCRIPT, *SCRIPT_LEAD_BYTES])
     by_byte = np.zeros(256, np.int64)
     for number, leads in enumerate(SCRIPT_LEAD_BYTES.values(), 1):
         by_byte[leads] = number

@@ -1,6 +1,8 @@
 import math
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -9,6 +11,7 @@ from patronage.llm.vocabulary import MULTILINGUAL_BYTE_BPE, PIECE_BPE, Vocabular
 from tests.llm.corpora import in_any_order, odd_rows, prose, table, windows_of, words_of
 from tests.support import by_key
 
+LEAST_SPREAD = {"chars_per_token": 0.03, "byte_fallback": 0.02, "entropy": 0.012}
 GREEK = "κα λο μι θε ρα νι ον ες τερ βου"
 
 
@@ -28,6 +31,24 @@ def base_counts(doc_id, text):
     return doc_id, len(words), len("".join(words)), symbols, duplicates, len(repeats), failed
 
 
+def brute_force_verdicts(rows):
+    """Each row against the quartiles of its peers, taken straight from their measures."""
+    sound = [row for row in rows if not row.base_failed]
+    scripted = [row for row in sound if row.script != "other"]
+    for row in rows:
+        by_language = [peer for peer in sound if row.lang is not None and peer.lang == row.lang]
+        by_script = [peer for peer in scripted if peer.script == row.script]
+        peers = next((own for own in (by_language, by_script) if len(own) >= 30), scripted)
+        inside = not row.base_failed
+        for kind, least in LEAST_SPREAD.items():
+            for name in (f"{kind}_0", f"{kind}_1") if inside else ():
+                values = np.rint(2000 * np.log1p([peer[name] for peer in peers])) / 2000
+                lower, upper = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+                margin = 3 * max(upper - lower, least)
+                inside &= lower - margin <= math.log1p(row[name]) <= upper + margin
+        yield inside
+
+
 def test_base_counts_equal_brute_force(spark, vocabularies):
     unique = [f"w{i}" for i in range(50)]
     texts = [
@@ -42,7 +63,7 @@ def test_base_counts_equal_brute_force(spark, vocabularies):
     found = quality.judge_quality(table(spark, rows), vocabularies).collect()
     wanted = [base_counts(*row) for row in rows]
     assert in_any_order((*row[:6], row.base_failed) for row in found) == in_any_order(wanted)
-    assert all(row.kept != row.base_failed for row in found)
+    assert [row.kept for row in found] == list(brute_force_verdicts(found))
 
 
 def test_measures_equal_the_tokenizer_used_directly(spark, vocabularies, tokenizer_dir):
@@ -69,8 +90,21 @@ def test_each_language_or_script_is_held_to_its_own_bands(spark, vocabularies):
     }
     rows += [(doc_id, text, "en") for doc_id, text in junk.items()]
     documents = table(spark, rows, schema="doc_id long, text string, lang string")
-    found = by_key(quality.judge_quality(documents, vocabularies), "doc_id")
+    judged = quality.judge_quality(documents, vocabularies).collect()
+    assert [row.kept for row in judged] == list(brute_force_verdicts(judged))
+    found = by_key(judged, "doc_id")
     assert {doc_id for doc_id, row in found.items() if not row["kept"]} == set(junk)
     assert "byte_fallback_0" in found[302]["out_of_band"]
     assert "entropy_0" in found[303]["out_of_band"]
     assert found[200]["script"] == "greek"
+
+
+@pytest.mark.parametrize(("n_prose", "n_junk"), [(200, 20), (12, 60)])
+def test_symbol_soup_is_rejected_without_a_language(spark, vocabularies, n_prose, n_junk):
+    # The soup is made up for the test.
+    generator = random.Random(0)
+    soups = ["".join(generator.choices("#*$%&|<>0123456789    ", k=600)) for _ in range(n_junk)]
+    rows = list(enumerate([prose(i, 100) for i in range(n_prose)] + soups))
+    found = sorted(quality.judge_quality(table(spark, rows), vocabularies).collect())
+    assert [row.kept for row in found] == [True] * n_prose + [False] * n_junk
+    assert {(row.base_failed, row.judged_by) for row in found[n_prose:]} == {(False, "corpus")}
