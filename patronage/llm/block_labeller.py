@@ -22,7 +22,7 @@ Weights = dict[str, np.ndarray]
 
 _PATH_SLOTS, _PATH_WIDTH = 1 << 16, 12
 _WORD_SLOTS, _WORD_WIDTH = 1 << 12, 4
-_SHAPE_WIDTH, _HIDDEN = 9, 24
+_SHAPE_WIDTH, _HIDDEN = 10, 24
 _INPUT_WIDTH = _PATH_WIDTH + _WORD_WIDTH + _SHAPE_WIDTH
 _DIRECTIONS = ("forwards", "backwards")
 _PAGES_PER_STEP, _LEARNING_RATE = 32, 0.02
@@ -49,6 +49,9 @@ class Pages:
         largest = np.zeros(len(pages))
         np.maximum.at(largest, page, container_words)
         words_before = words.bounds[:-1] - words.bounds[ragged.bounds_of(lengths)][page]
+        in_article = np.array(["article" in block.path for block in blocks], bool)
+        has_title = np.array([block.tag == "h1" for block in blocks], bool)
+        beside_article = (np.bincount(page, in_article & has_title) > 0)[page] & ~in_article
         self.shapes = np.column_stack(
             [
                 np.log(sizes) / 2 - 1,
@@ -59,6 +62,7 @@ class Pages:
                 [min(block.climb, 4) - 1 for block in blocks],
                 np.diff(container, prepend=-1) != 0,
                 2 * words_before / page_words - 1,
+                2 * beside_article,
                 np.ones(len(blocks)),
             ]
         )

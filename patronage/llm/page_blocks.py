@@ -6,25 +6,36 @@ from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Kinds of HTML elements: those within a line of text, those without content, those whose content
-# is not text for the reader, and for some elements the open ones that their start tag ends.
-_INLINE = frozenset(
+# Kinds of HTML elements: those that start a new block of text, those that only style text, those
+# without content, and those whose content is not text for the reader. As in a browser, any other
+# element stays within its line.
+_BLOCKS = frozenset(
+    "address article aside blockquote body button caption center dd details dialog dir div dl dt "
+    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html input "
+    "label legend li main menu nav ol option p pre search section summary table tbody td tfoot th "
+    "thead tr ul".split()
+)
+_STYLING = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr "
     "picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio canvas datalist iframe noscript object script select style svg template textarea "
-    "title video".split()
+    "annotation annotation-xml audio canvas datalist iframe noscript object script select style "
+    "svg template textarea title video".split()
 )
-_ENDS = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
+# End tags that may be left out: for a start tag, the open elements that it ends. Every block also
+# ends a paragraph and the head, except for the controls that may stand in a paragraph.
+_ITEMS, _CELLS = {"li", "dd", "dt"}, {"td", "th", "caption"}
+_ROW_GROUPS = {"thead", "tbody", "tfoot"}
+_ENDS = dict.fromkeys(_BLOCKS - {"button", "input", "label"}, {"p", "head"}) | {
+    "li": {"p", "li"},
+    **dict.fromkeys(["dd", "dt"], {"p", "dd", "dt"}),
+    **dict.fromkeys(_CELLS, {"p", *_CELLS}),
+    "tr": {"p", "tr", *_CELLS},
+    **dict.fromkeys(_ROW_GROUPS, {"p", "tr", *_CELLS, *_ROW_GROUPS}),
 }
+_ENDED_BY_OTHERS = set().union(*_ENDS.values())
 # The tags and class names that sites commonly give to each part of a page.
 PART_TAGS = {
     "article": ["article", "main"],
@@ -45,12 +56,21 @@ PART_NAMES = {
     "advert": "ad ads ad-slot advert advertisement sponsor sponsored promo",
     "share": "share sharing social tags",
     "form": "search newsletter subscribe signup login",
-    "comments": "comments comment comment-list replies reply discussion responses thread",
+    "comments": "comments comment comment-list replies reply discussion responses thread reviews",
 }
+# Those of the names that an author may as well give to a section of an article, after its subject.
+TOPIC_NAMES = frozenset(
+    "alert banner consent cookie cookies copyright dialog discussion foot legal links login logo "
+    "menu modal navigation notice popular recommended related responses reviews search share "
+    "sharing side site social sponsor tags thread list posts".split()
+)
+_SECTIONS = frozenset("section h1 h2 h3 h4 h5 h6".split())
 _ARTICLE_CUES, *_OTHER_CUES = (
     {*PART_TAGS.get(part, ()), *(f".{name}" for name in names.split())}
     for part, names in PART_NAMES.items()
 )
+# The others are also given to wrappers that hold an article along with its comments.
+_NARROW_ARTICLE_CUES = {"article", ".article", ".post", ".entry", ".story"}
 FURNITURE_CUES = set().union(*_OTHER_CUES)
 # A path also says in general terms whether any element on it is named like furniture, and what
 # the innermost named one is like. These are learnt sooner than the many single names.
@@ -79,6 +99,9 @@ class _Element(NamedTuple):
     parent: int
     path: frozenset[str]
     unseen: bool
+    is_block: bool
+    # The depth of each open element that a start tag in here can end, by its tag.
+    endable: dict[str, int]
 
 
 def page_blocks(html: str | None) -> list[Block]:
@@ -91,41 +114,33 @@ def page_blocks(html: str | None) -> list[Block]:
 
 
 class BlockReader(HTMLParser):
-    """Collects ``blocks`` while it is fed. Inline elements are not nested, and only mark links."""
+    """Collects ``blocks`` while it is fed. Styling elements are not kept track of, except links."""
 
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", 0, 0, frozenset(), False)]
+        self._open = [_Element("", 0, 0, frozenset(), False, True, {})]
         self._open_tags = Counter()
         self._parts, self._link_chars, self._link_depth, self._elements = [], 0, 0, 0
         self._last_depth = self._least_depth = 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         names, hidden = _read_attributes(attrs) if attrs else ("", False)
-        unseen = hidden or tag in _UNSEEN
-        if tag not in _INLINE and tag not in _UNSEEN and not self._open[-1].unseen:
-            self.end_block()
-            while self._open[-1].tag in ("p", "head") or self._open[-1].tag in _ENDS.get(tag, ()):
+        if tag in _ENDS and (endable := self._open[-1].endable):
+            depth = min(map(endable.get, _ENDS[tag] & endable.keys()), default=len(self._open))
+            while len(self._open) > depth:
                 self._close()
         if tag == "br":
             self.handle_data(" ")
         elif tag == "a":
             self._link_depth = len(self._open) if any(key == "href" for key, _ in attrs) else 0
-        if tag not in _VOID and (unseen or tag not in _INLINE or self._open_tags[tag]):
-            parent = self._open[-1]
-            self._elements += 1
-            self._open_tags[tag] += 1
-            path = _extended(parent.path, tag, "" if tag in ("html", "body") else names)
-            unseen = unseen or parent.unseen
-            self._open.append(_Element(tag, self._elements, parent.number, path, unseen))
+        if hidden or tag not in _STYLING or self._open_tags[tag]:
+            self._start(tag, names, hidden or tag in _UNSEEN)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = 0
         while self._open_tags[tag]:
-            if not self._open[-1].unseen:
-                self.end_block()
             if self._close() == tag:
                 break
 
@@ -142,14 +157,39 @@ class BlockReader(HTMLParser):
         """Close the run of text that is being read, if there is one."""
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                owner = next(element for element in reversed(self._open) if not element.unseen)
+                owner = next(e for e in reversed(self._open) if e.is_block and not e.unseen)
                 link_share = min(self._link_chars / len(text), 1)
                 place = owner.parent, self._last_depth - self._least_depth
                 self.blocks.append(Block(text, owner.tag, owner.path, link_share, *place))
                 self._last_depth = self._least_depth = len(self._open)
             self._parts, self._link_chars = [], 0
 
+    def _start(self, tag: str, names: str, unseen: bool) -> None:
+        parent = self._open[-1]
+        path = _extended(parent.path, tag, "" if tag in ("html", "body") else names)
+        is_block = tag in _BLOCKS or "-" in tag and self._is_component(path)
+        if is_block and not parent.unseen:
+            self.end_block()
+        if tag in _VOID:
+            return
+        endable = {} if tag in _UNSEEN or tag == "table" else parent.endable
+        if endable and tag in _BLOCKS and tag not in ("address", "div", "p"):
+            endable = {other: endable[other] for other in endable.keys() - _ITEMS - {"p"}}
+        if tag in _ENDED_BY_OTHERS:
+            endable = endable | {tag: len(self._open)}
+        self._elements += 1
+        self._open_tags[tag] += 1
+        place, unseen = (self._elements, parent.number), unseen or parent.unseen
+        self._open.append(_Element(tag, *place, path, unseen, is_block, endable))
+
+    def _is_component(self, path: frozenset[str]) -> bool:
+        """Whether a custom element is a part of the page: named like one, and not in a sentence."""
+        in_sentence = "p" in self._open[-1].endable or any(map(str.strip, self._parts))
+        return _INNER_FURNITURE in path and not in_sentence
+
     def _close(self) -> str:
+        if self._open[-1].is_block and not self._open[-1].unseen:
+            self.end_block()
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
         self._least_depth = min(self._least_depth, len(self._open))
@@ -171,7 +211,10 @@ def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[str, boo
 
 @lru_cache(maxsize=4096)
 def _extended(path: frozenset[str], tag: str, names: str) -> frozenset[str]:
-    own = {tag, *(f".{part.lower()}" for part in _NAME_PART.findall(names))}
+    parts = {part.lower() for part in _NAME_PART.findall(f"{names} {tag}" if "-" in tag else names)}
+    if tag in _SECTIONS and _INNER_ARTICLE in path and not path.isdisjoint(_NARROW_ARTICLE_CUES):
+        parts -= TOPIC_NAMES
+    own = {tag, *(f".{part}" for part in parts)}
     if own & FURNITURE_CUES:
         return path - {_INNER_ARTICLE} | own | {_ANY_FURNITURE, _INNER_FURNITURE}
     if own & _ARTICLE_CUES:

@@ -8,7 +8,14 @@ neighbours too and carries over to sites that mark nothing.
 import random
 from html import escape
 
-from patronage.llm.page_blocks import FURNITURE_CUES, PART_NAMES, PART_TAGS, Block, BlockReader
+from patronage.llm.page_blocks import (
+    FURNITURE_CUES,
+    PART_NAMES,
+    PART_TAGS,
+    TOPIC_NAMES,
+    Block,
+    BlockReader,
+)
 
 Lesson = tuple[list[Block], list[bool]]
 
@@ -53,6 +60,7 @@ class Typesetter:
         """One more page. Some pages mark all their parts, some a few and some none."""
         self._marked_share = self._random.choice([0, 0.3, 0.6, 1, 1])
         self._tag_share = self._random.choice([0, 0.5, 1])
+        self._article_tags = self._element("article", self._chance(self._marked_share))
         before = self._some("notice", "header", "menu", "form", "advert", "sidebar", "advert")
         after = self._some("share", "advert", "comments", "form", "sidebar")
         last = self._some("menu", "footer", "footer", "notice")
@@ -95,15 +103,17 @@ class Typesetter:
         name = choose(["", made_up, choose(_NEUTRAL_NAMES)])
         by_tag = marked and part in PART_TAGS and self._chance(self._tag_share)
         if by_tag or part == "form":
-            tag = choose(PART_TAGS[part])
+            tag = choose([PART_TAGS[part][0], *PART_TAGS[part]])
         if marked and (not by_tag or self._chance(0.3)):
             name += " " + choose(PART_NAMES[part].split())
+        if tag == "section" and TOPIC_NAMES.intersection(name.replace("-", " ").split()):
+            tag = "div"
         if tag == "td":
             return f'<table><tr><td class="{name}">', "</td></tr></table>"
         return f'<{tag} class="{name}">', f"</{tag}>"
 
     def _article(self) -> list[tuple[str, bool]]:
-        start, end = self._element("article", self._chance(self._marked_share))
+        start, end = self._article_tags
         paragraph = self._random.choice(["<p>{}</p>"] * 7 + _RARER_PARAGRAPHS)
         rarer = [
             *(f"<{tag}>{{}}</{tag}>" for tag in ("h2", "h3", "h4", "pre", "blockquote")),
@@ -140,6 +150,11 @@ class Typesetter:
             elif number and has_body and self._chance(0.1):
                 banner = f'<div><a href="/">{self._text(3, 15)}</a></div>'
                 pieces.append((body_end + banner + body_start, False))
+        for _ in range(self._random.randint(1, 4) if self._chance(0.2) else 0):
+            topic = self._random.choice(sorted(TOPIC_NAMES)) if "<article" in start else ""
+            texts = (self._text(10, 150) for _ in range(self._random.randint(1, 4)))
+            content = f"<h2>{self._text(1, 6)}</h2>" + "".join(map("<p>{}</p>".format, texts))
+            pieces.append((f'<section id="{topic}">{content}</section>', True))
         for part in ("share", "menu", "footer", "comments"):
             if self._chance(0.12 * self._marked_share):
                 pieces.append((self._furniture(part, marked=True), False))
@@ -191,6 +206,10 @@ class Typesetter:
         elif part == "form":
             content = f"{choose(['', remark])}<label>{label()}</label><button>{label()}</button>"
         elif part == "comments":
+            if not marked and "<article" in self._article_tags[0] and self._chance(0.6):
+                # Only their place after the article tells these from more of its text.
+                form = choose([comment_form, "<p>{1}</p>", "<div><p>{1}</p></div>"])
+                return (heading + entries(form, 7)).join(self._element(part, marked=False))
             content = heading + entries(comment_form, 7)
         else:
             content = remark + choose(["", "", links(2), f"<button>{label()}</button>"])

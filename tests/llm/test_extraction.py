@@ -26,6 +26,17 @@ LAYOUTS = {
     "misleading names": f"""<form><nav>{MENU}</nav><div class="content-sidebar-wrap"><article>{BODY}
         </article><aside><p>{prose(5, 60)}</aside></div><footer>{prose(6, 9)}</footer></form>""",
     "nothing else": BODY,
+    "sections named like furniture": f"""<nav>{MENU}</nav><article><h1>{ARTICLE[0]}</h1>
+        <p hidden>x<p>{ARTICLE[1]}<section id="search-strategy"><h2>{ARTICLE[2]}</h2>
+        <p>{ARTICLE[3]}</section><section id="discussion"><p>{ARTICLE[4]}</section></article>
+        <footer>{prose(5, 9)}</footer>""",
+    "comments under a foreign name": f"""<nav>{MENU}</nav><article>{BODY}</article>
+        <div id="kommentare"><h2>Kommentare</h2><p>{prose(5, 60)}<p>{prose(6, 90)}</div>""",
+    "reviews": f"""<main><article>{BODY}</article><section class="user-reviews">
+        <div><p>{prose(5, 110)}</div><div><p>{prose(6, 40)}</div></section></main>""",
+    "custom elements": f"""<site-header>{prose(5, 8)}</site-header><app-root>
+        <app-nav>{MENU}</app-nav><story-page>{BODY}</story-page>
+        <comment-list><p>{prose(6, 70)}</comment-list></app-root>""",
 }
 
 
@@ -46,8 +57,15 @@ def labeller(spark):
         ("<p>a<br/>b<![bad]>c</p><![CDATA[x]]>", ["a bc"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         (None, []),
+        ("<article><h1>T</h1><p hidden>x<p>A<p>B<p>C</article>", ["T", "A", "B", "C"]),
+        ("<ul><li hidden>x<ul><li>y</ul><div>z<li>a<li><p hidden>x<li>b</ul>", ["a", "b"]),
+        ("<table><tr hidden><td>x<table><tr><td>y</table><tr><td hidden>z<td>a", ["a"]),
+        ("<dl><dt hidden>x<dd>a</dl><p>b<span hidden>x<p>c", ["a", "b", "c"]),
+        ("<p>a<template><p>x</template><noscript><div>y</div></noscript> b", ["a b"]),
+        ("<p>On <relative-time>May 1</relative-time>, <math><mi>x</mi></math>.", ["On May 1, x."]),
+        ("<cookie-banner>Accept</cookie-banner>A <search-term>b</search-term>", ["Accept", "A b"]),
     ],
-    ids=range(8),
+    ids=range(15),
 )
 def test_blocks(html, texts):
     assert [block.text for block in page_blocks(html)] == texts
