@@ -1,9 +1,10 @@
 """Pack documents into training sequences in their order, with cuts chosen by dynamic programming.
 
 The documents form one stream of tokens. A sequence may end after a document for free, after a
-sentence at a penalty, and within a long sentence at a higher one. The cuts minimise padding plus
-penalties exactly. The stream is split into lanes of consecutive ids, which are solved in parallel,
-and the split depends only on the data, so a rerun on any cluster gives the same sequences.
+sentence at a penalty, and within a long sentence at a higher one. The stream is split into lanes of
+consecutive ids, which are solved in parallel, a stretch at a time. Within a stretch the cuts
+minimise padding plus penalties exactly; its end is a forced cut, which pads half a sequence on
+average. The split depends only on the data, so a rerun on any cluster gives the same sequences.
 """
 
 from collections import deque
@@ -22,10 +23,6 @@ from patronage.llm import documents as docs
 from patronage.llm import ragged, tasks
 from patronage.llm.vocabulary import Vocabulary
 
-# This bounds the broadcast list of lane edges. A larger corpus gets longer lanes.
-_MAX_LANES = 1 << 18
-# A lane is solved in stretches of this many tokens, each of which ends its last sequence.
-_STRETCH_TOKENS = 1 << 23
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
@@ -43,10 +40,14 @@ class Packing:
     # A sentence may be cut after every so many of its tokens.
     mid_sentence_step: int = 32
     lane_documents: int = 4096
+    # Beyond so many lanes they grow longer, which bounds the broadcast list of their edges.
+    max_lanes: int = 1 << 18
+    # A stretch ends with the document that brings it to so many tokens, which bounds its memory.
+    stretch_tokens: int = 1 << 23
 
     def __post_init__(self):
-        if min(self.capacity, self.mid_sentence_step, self.lane_documents) < 1:
-            raise ValueError("capacity, mid_sentence_step and lane_documents must be positive")
+        if min(self.capacity, self.mid_sentence_step, self.lane_documents, self.max_lanes) < 1:
+            raise ValueError("the capacity, the step and the limits of lanes must be positive")
 
 
 def pack(documents: DataFrame, vocabulary: Vocabulary, packing: Packing = Packing()) -> DataFrame:
@@ -56,11 +57,12 @@ def pack(documents: DataFrame, vocabulary: Vocabulary, packing: Packing = Packin
     that id alone. A piece holds ``length`` of them from ``start`` on, in ``ids`` as little-endian
     32-bit numbers, and stands at ``offset`` in its sequence. Ordered by ``sequence_id`` (which has
     gaps) and ``offset``, the pieces give the documents in id order, those without an id first.
-    Repeated rows are all packed.
+    Repeated rows are all packed, and so is a text of any length. Of equally cheap cuts the latest
+    is made.
     """
     lot = F.xxhash64("text", F.spark_partition_id()).alias("lot")
     rows = docs.id_and_text(documents, docs.text_key(), lot)
-    edges = documents.sparkSession.sparkContext.broadcast(_lane_edges(rows, packing.lane_documents))
+    edges = documents.sparkSession.sparkContext.broadcast(_lane_edges(rows, packing))
     encoded = tasks.map_chunks(
         rows,
         lambda chunk: _encode(chunk, vocabulary, edges.value),
@@ -114,11 +116,11 @@ def best_cuts(positions: list[int], penalties: list[int], capacity: int) -> list
     return [positions[cut] for cut in reversed(chosen)]
 
 
-def _lane_edges(rows: DataFrame, lane_documents: int) -> np.ndarray:
+def _lane_edges(rows: DataFrame, packing: Packing) -> np.ndarray:
     """The id of the last row of each full lane. An id on many rows may end several."""
     ids = rows.groupBy(*named(doc_id=f"nvl(doc_id, {np.iinfo(np.int64).min}L)")).count()
     ranked = with_running_total(ids.withColumn("all", F.lit(0)), ["all"], ["doc_id"], "count")
-    size = max(lane_documents, rows.count() // _MAX_LANES + 1)
+    size = max(packing.lane_documents, rows.count() // packing.max_lanes + 1)
     ended = f"int(running_total DIV {size} - (running_total - count) DIV {size})"
     edges = ranked.selectExpr(f"explode(array_repeat(doc_id, {ended}))").collect()
     return np.sort(np.array([edge for (edge,) in edges], np.int64))
@@ -149,7 +151,7 @@ def _pack_lane(
     lane: int, rows: Iterator[tuple], vocabulary: Vocabulary, packing: Packing
 ) -> Iterator[tasks.Columns]:
     encoder, next_sequence = vocabulary.encoder(), lane << 32
-    for stretch in _stretches(rows, _STRETCH_TOKENS * encoder.id_type.itemsize):
+    for stretch in _stretches(rows, packing.stretch_tokens * encoder.id_type.itemsize):
         doc_ids, encoded = zip(*stretch, strict=True)
         text_ids = np.frombuffer(b"".join(encoded), encoder.id_type)
         text_ends = np.cumsum([len(ids) for ids in encoded]) // encoder.id_type.itemsize

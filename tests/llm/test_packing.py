@@ -72,3 +72,15 @@ def test_sequences_are_padded_rows(spark, vocabulary, encode):
     first, second = packing.sequences(pieces, 8).orderBy("sequence_id").collect()
     assert first.input_ids == [*encode("a b c"), 1, *encode("d"), 1, 0, 0]
     assert (first.piece_starts, second.piece_starts, second.n_tokens) == ([0, 4], [0], 5)
+
+
+def test_of_equally_cheap_cuts_the_latest_is_made():
+    assert packing.best_cuts([0, 2, 3, 4, 6], [0] * 5, 4) == [0, 4, 6]
+
+
+def test_short_stretches_and_few_lanes_lose_no_token(spark, vocabulary, encode):
+    rows = [(i, prose(i, 40)) for i in range(60)]
+    options = Packing(capacity=128, lane_documents=1, max_lanes=3, stretch_tokens=500)
+    pieces = in_stream_order(packing.pack(table(spark, rows), vocabulary, options))
+    assert unpacked(pieces, 128) == [(i, encode(text) + [1]) for i, text in rows]
+    assert len({piece.sequence_id >> 32 for piece in pieces}) == 3
