@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before has kept. All but
 the last return the columns of ``docs``. The data folder holds ``documents``, their toxicity
 ``labels`` and the ``benchmark`` that must not leak into training.
+
+In every stage a text of any length is handled whole, an empty table gives an empty one, and further
+columns may have any name. Only ``n_chars`` is touched: it is counted again where a text was cut.
 """
 
 import argparse
@@ -10,35 +13,61 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.errors import CheckFailed
+from patronage.functions.frames import stacked
 from patronage.llm import decontamination, jaccard_join, packing, substring_dedup, toxicity
 from patronage.llm.jobs import read
 from patronage.llm.vocabulary import WORD_BPE, Vocabulary
 from patronage.session import build_session, shared_folder
+from patronage.sources.editions import digest_of, list_files
+from patronage.sources.files import Files
+from patronage.sources.tables import table_path
+
+_INPUTS = ("documents", "labels", "benchmark")
+_MADE_FROM = "_made_from"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a severity model, learnt from the labelled corpus, rejects."""
+    """Drop the documents that a severity model, learnt from the labelled corpus, rejects.
+
+    A null or empty text has no evidence against it, a chance of exactly one half is not rejected,
+    and repeated rows share their verdict.
+    """
     model = toxicity.train(read(spark, sf_dir), read(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their 5-word shingles."""
+    """Keep the first of each group of documents that share 80% or more of their 5-word shingles.
+
+    Null and empty texts resemble nothing, and stay. Rows equal in id and text count as one.
+    """
     return jaccard_join.drop_near_duplicates(docs, jaccard_join.Similarity(width=5, threshold=0.8))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 50 words or more that an earlier document has. Stock phrases stay."""
+    """Cut the passages of 50 words or more that an earlier document has. Stock phrases stay.
+
+    Null and empty texts stay as they are, and rows with the same id cut nothing from each other.
+    """
     return substring_dedup.remove_repeats(docs, width=50)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of the benchmark, and drop the documents that mostly consist of them."""
+    """Cut passages of the benchmark, and drop the documents that mostly consist of them.
+
+    A document that loses exactly half stays, as do null and empty texts. Repeated rows are each
+    cut.
+    """
     return decontamination.decontaminate(docs, read(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the token ids into sequences of 2048, one row per piece of a document."""
+    """Lay the token ids into sequences of 2048, one row per piece of a document.
+
+    A null or empty text is only its end mark, repeated rows are all packed, and of equally good
+    cuts the latest is made.
+    """
     return packing.pack(docs, Vocabulary(spark, WORD_BPE))
 
 
@@ -55,13 +84,22 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to ``documents`` and return the packed pieces.
 
     Each stage is written to ``<output_dir>/<stage>`` as Parquet and read back, so a lost executor
-    repeats no earlier stage. These must not exist yet. The default is a new shared folder.
+    repeats no earlier stage. A rerun into the same folder keeps the stages that were finished, and
+    refuses them if the input files have changed since. The default is a new shared folder.
     """
     output_dir = output_dir or f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    listings = (list_files(spark, table_path(sf_dir, table)) for table in _INPUTS)
+    files, inputs = Files(spark, output_dir), digest_of(stacked(listings))
     docs = read(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}", compression="zstd")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        folder, draft = f"{output_dir}/{name}", f"{output_dir}/_draft-{uuid.uuid4().hex}"
+        if not files.exists(folder):
+            stage(spark, docs, sf_dir).write.parquet(draft, compression="zstd")
+            files.write_text(f"{draft}/{_MADE_FROM}", inputs)
+            files.move(draft, folder)
+        elif not files.exists(mark := f"{folder}/{_MADE_FROM}") or files.read_text(mark) != inputs:
+            raise CheckFailed(f"{folder} was made from other input files; use a new folder")
+        docs = spark.read.parquet(folder)
     return docs
 
 
