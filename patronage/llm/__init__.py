@@ -2,6 +2,7 @@
 
 Operators take a ``documents`` DataFrame with an integer ``doc_id`` and a string ``text``. Unless an
 operator says otherwise, a null text is an empty one, every input row gets its own result row even
-if it is repeated, an empty table gives an empty result, and other columns are never read, whatever
-they are called.
+if it is repeated, a text of any length is handled whole by one task, an empty table gives an empty
+result, and other columns are never read, whatever they are called. The operators that cut passages
+and keep all columns count ``n_chars`` again, if there is such a column.
 """

@@ -1,9 +1,10 @@
 """Score documents with a hidden Markov language model that is trained on the corpus itself.
 
 A state emits a word in two steps: a class, by probabilities that Baum-Welch learns, and then a word
-of that class, in proportion to its count plus one. Frequent words have classes of their own; the
-others are grouped by how they begin and end, and each such group also holds one unknown word. So
-the vocabulary is complete and stays distributed, while the part that is broadcast has a fixed size.
+of that class, in proportion to its count plus one. Frequent words are hashed into 8,191 classes,
+which they seldom share; the others are grouped by how they begin and end, and each such group also
+holds one unknown word. So the vocabulary is complete and stays distributed, while the part that is
+broadcast has a fixed size.
 
 Tokens are the words between ASCII white space with A to Z in lower case, and one end mark per text.
 Words are told apart by 64-bit fingerprints.

@@ -3,12 +3,14 @@
 import html
 import re
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from patronage import CheckFailed
 from patronage.llm import jobs, sql, toxicity
 from tests.llm.corpora import CLASHING, odd_rows, prose, table, with_clashing_columns
 from tests.support import assert_same_rows, by_key, sql_rows
@@ -115,3 +117,23 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, encode):
         ]
     lengths = {i: len(encode(text)) + 1 for i, text in final.items()}
     assert {piece.doc_id: piece.doc_tokens for piece in pieces} == lengths
+
+
+def test_the_pipeline_resumes_after_a_failed_stage(spark, tmp_path, monkeypatch):
+    folder, started = data_folder(spark, tmp_path, [(1, "a"), (2, "b")]), []
+
+    def run(**conditions):
+        def stage(name, _, docs, __):
+            started.append(name)
+            return docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, partial(stage, n)) for n in conditions])
+        return corpus_pipeline.run(spark, folder, f"{folder}/out").count()
+
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        run(first="true", second="assert_true(doc_id = 1) IS NULL")
+    assert run(first="true", second="true") == 2 and started == ["first", "second", "second"]
+
+    table(spark, [(3, "c")]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    with pytest.raises(CheckFailed, match="other input files"):
+        run(first="true", second="true")
