@@ -1,9 +1,9 @@
 """Byte-level BPE whose merges are folded by Spark's higher-order functions.
 
-A task splits its texts into words and numbers them. Only the words that it meets for the first time
-go through the fold, which looks pairs up in a literal map of the ranks. The task then spells out
-its texts from the numbers. So a word is merged once per task however frequent it is, and nothing is
-shuffled or stored. The ids are those that the ``tiktoken`` library gives.
+The fold looks pairs up in a literal map of the ranks. Spark interprets it, which is slow, so it
+only ever sees distinct words. Those that several tasks meet are merged once for all and shared as a
+lexicon of bounded size. A task numbers its other words, has them merged as it goes, and spells out
+its texts from the numbers, so texts are never shuffled. The ids are those that ``tiktoken`` gives.
 """
 
 import base64
@@ -13,59 +13,58 @@ import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache, partial
-from itertools import count, islice
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
-import regex
-import tiktoken
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.columns import named
 from patronage.llm import documents as docs
-from patronage.llm import ragged, tasks
-from patronage.llm.vocabulary import RANK_FILE_PATTERN, Vocabulary, ranks_in
-from patronage.llm.words import utf8
-
-_CHUNK_BYTES = 1 << 20
-# A task starts its numbering afresh once it remembers so many words, or so many characters.
-_REMEMBERED_WORDS = 1 << 20
-_REMEMBERED_CHARACTERS = 1 << 24
+from patronage.llm import pretokens, ragged, tasks
+from patronage.llm.vocabulary import Vocabulary, ranks_in
+from patronage.llm.words import Words
+
+_CHUNK_BYTES = 2 << 20
+# A task forgets the words that it has met once they take so much room.
+_REMEMBERED_BYTES = 24 << 20
 # A cell of the fold is one part of a word: the rank of merging it with the next, times this, plus
 # the place where it starts. The smallest cell is therefore the leftmost pair of the lowest rank.
 _PLACES = 1 << 32
 _NO_RANK = (1 << 31) - 1
 _RANKS_PER_BUCKET = 3
-_UNASSIGNED = "\U0010ffff"
-_NUMBERED = "doc_ids array<long>, counts binary, numbers binary, known long, words array<string>"
+_NUMBERED = "doc_ids array<long>, counts binary, numbers binary, known long, words array<binary>"
 
 
 def encode(
     documents: DataFrame,
     vocabulary: Vocabulary,
-    pattern: str = RANK_FILE_PATTERN,
-    fold_bytes: int = 512,
+    lexicon_bytes: int = 24 << 20,
+    fold_bytes: int = 256,
 ) -> DataFrame:
-    """For each row ``doc_id`` and the ``ids`` of its text, each match of ``pattern`` by itself.
+    """For each row ``doc_id`` and the ``ids`` of its text, each of whose words is merged by itself.
 
     A null or empty text has no ids, and the names of special tokens are plain text. Of equal pairs
-    the leftmost merges first. The fold takes time in the square of a word's length, so a word of
-    more than ``fold_bytes`` is merged with a heap instead, to the same ids. Repeated rows are each
-    encoded, an empty table gives an empty result, and other columns are not read.
+    the leftmost merges first. Repeated rows are each encoded, a text of any length is encoded
+    whole, an empty table gives an empty result, and other columns are not read.
+
+    The two limits only steer the work. The lexicon takes the most widespread words, up to
+    ``lexicon_bytes`` in all. The fold takes time in the square of a word's length, so a word of
+    more than ``fold_bytes`` is merged with a heap, to the same ids.
     """
     rows = docs.id_and_text(documents)
-    numbered = tasks.map_partitions(
-        rows,
-        partial(_number_words, pattern=pattern, most=_REMEMBERED_WORDS),
-        _NUMBERED,
-        min(_CHUNK_BYTES, tasks.chunk_size(rows.sparkSession)),
-    )
-    merged = numbered.select(
-        *numbered.drop("words").columns,
-        merged_words(numbered["words"], vocabulary, fold_bytes).alias("ids"),
-        F.filter("words", lambda word: F.octet_length(word) > fold_bytes).alias("overlong"),
-    )
-    spell = partial(_spell_texts, vocabulary=vocabulary)
+    chunk_bytes = min(_CHUNK_BYTES, tasks.chunk_size(rows.sparkSession))
+    ids = merged_words(F.col("words"), vocabulary, fold_bytes).alias("ids")
+    widespread = _widespread_words(rows, lexicon_bytes, fold_bytes, chunk_bytes)
+    lexicon = _Lexicon(widespread.select("words", ids))
+
+    number = partial(_number_words, lexicon=lexicon, room=_REMEMBERED_BYTES)
+    numbered = tasks.map_partitions(rows, number, _NUMBERED, chunk_bytes)
+    overlong = F.filter("words", lambda word: F.octet_length(word) > fold_bytes).alias("overlong")
+    merged = numbered.select(*numbered.drop("words").columns, ids, overlong)
+    spell = partial(_spell_texts, lexicon=lexicon, vocabulary=vocabulary)
     return tasks.map_partitions(merged, spell, "doc_id long, ids array<int>")
 
 
@@ -125,7 +124,7 @@ def _fold(word: Column, rank_of: Callable[[Column], Column]) -> Column:
     def merge_at(cells: Column, second: Column) -> Column:
         def ranked_again(own: Column, index: Column) -> Column:
             renewed = cell(place(own), place(F.get(cells, index + 3)))
-            return F.when((second - index).between(1, 2), renewed).otherwise(own)
+            return F.when((index < second) & (index + 2 >= second), renewed).otherwise(own)
 
         return F.transform(F.array_remove(cells, cells[second]), ranked_again)
 
@@ -162,70 +161,122 @@ def _ranks(vocabulary: Vocabulary) -> dict[bytes, int]:
     return ranks
 
 
-def split(text: str, pattern: regex.Pattern) -> list[str]:
-    """The matches of a pattern without groups, as ``tiktoken`` finds them.
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, which of them each word is, and each text's word count."""
+    words = pretokens.split(texts)
+    cuts = np.append(words.starts, words.origins[-1])
+    coded = ragged.as_binary(np.frombuffer(words.data, np.uint8), cuts).dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), words.counts
 
-    Its Unicode tables may be older than those of ``regex``; newer characters are no letters to it.
-    """
-    if text.isascii() or not (newer := _newer_characters().intersection(text)):
-        return pattern.findall(text)
-    masked = text.translate(dict.fromkeys(map(ord, newer), _UNASSIGNED))
-    return [text[slice(*match.span())] for match in pattern.finditer(masked)]
 
+def _widespread_words(rows: DataFrame, room: int, longest: int, chunk_bytes: int) -> DataFrame:
+    """Arrays of the ``words`` that most tasks meet, and at least two, up to ``room`` bytes."""
 
-@cache
-def _newer_characters() -> frozenset[str]:
-    everything = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
-    single_bytes = {bytes([byte]): byte for byte in range(256)}
-    keeps_unassigned = tiktoken.Encoding(
-        "unassigned", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={}
+    def list_words(chunks: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        for some in _in_lots((_distinct_words(c["text"])[0] for c in chunks), _REMEMBERED_BYTES):
+            yield {"word": pa.concat_arrays(some).unique()}
+
+    met = tasks.settle(
+        tasks.map_partitions(rows.select("text"), list_words, "word binary", chunk_bytes)
+        .groupBy("word")
+        .agg(*named(spread="int(64 * log2(count(*)))"))
+        .where(f"spread > 0 AND length(word) <= {longest}")
     )
-    assigned = regex.sub(r"\p{Cn}+", "", everything)
-    return frozenset(keeps_unassigned.decode(keeps_unassigned.encode_ordinary(assigned)))
+    sizes = sorted(met.groupBy("spread").agg(F.sum(F.length("word"))).collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    too_rare = next((spread for (spread, _), total in zip(sizes, totals) if total > room), 0)
+    chosen = met.where(f"spread > {too_rare}").select("word")
+    spread_out = chosen.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism)
+    return tasks.map_chunks(
+        spread_out, lambda chunk: {"words": [chunk["word"].to_pylist()]}, "words array<binary>"
+    )
+
+
+def _in_lots(arrays: Iterator[pa.Array], lot_bytes: int) -> Iterator[list[pa.Array]]:
+    lot = []
+    for array in arrays:
+        lot.append(array)
+        if sum(held.nbytes for held in lot) >= lot_bytes:
+            yield lot
+            lot = []
+    if lot:
+        yield lot
+
+
+class _Lexicon:
+    """Numbered words that all tasks share, made from arrays of ``words`` and their ``ids``."""
+
+    def __init__(self, merged: DataFrame):
+        words, ids = (column.combine_chunks().flatten() for column in merged.toArrow().columns)
+        hashes, share = _hashes_of(words), merged.sparkSession.sparkContext.broadcast
+        order = np.argsort(hashes)
+        ids, self.size = ids.take(order), len(words)
+        self._words = share((hashes[order], words.take(order)))
+        self._ids = share((ids.flatten().to_numpy(), ids.value_lengths().to_numpy()))
+
+    def numbers_of(self, words: pa.Array) -> np.ndarray:
+        """The number of each word, or -1. A hash finds the place, and the bytes decide."""
+        if not self.size:
+            return np.full(len(words), -1)
+        hashes, known = self._words.value
+        places = np.searchsorted(hashes, _hashes_of(words)).clip(max=self.size - 1)
+        return np.where(pc.equal(known.take(places), words), places, -1)
+
+    @property
+    def ids(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and how many each has."""
+        return self._ids.value
+
+
+def _hashes_of(words: pa.Array) -> np.ndarray:
+    cuts = ragged.bounds_of(pc.binary_length(words).to_numpy())
+    data = bytes(words.buffers()[2] or b"") + b" " * 8
+    return Words(data, cuts[:-1], cuts[1:], np.arange(len(cuts)), cuts).hashes
 
 
 def _number_words(
-    chunks: Iterator[pa.RecordBatch], pattern: str, most: int
+    chunks: Iterator[pa.RecordBatch], lexicon: _Lexicon, room: int
 ) -> Iterator[tasks.Columns]:
     """A row per chunk: the numbers of its words, and the new words that follow those ``known``."""
-    splitter, numbering, characters = regex.compile(pattern), {}, 0
+    held = room
     for chunk in chunks:
-        if not 0 < len(numbering) < most or characters > _REMEMBERED_CHARACTERS:
-            numbering, characters = defaultdict(count().__next__), 0
-        known, texts = len(numbering), []
-        for text in utf8(chunk["text"]):
-            words = split(text.decode(errors="replace"), splitter)
-            texts.append(np.fromiter(map(numbering.__getitem__, words), np.int32, len(words)))
-        new = list(islice(reversed(numbering), len(numbering) - known))[::-1]
-        characters += sum(map(len, new))
+        if held >= room:
+            numbering, held = defaultdict(count(lexicon.size).__next__), 0
+        distinct, which, counts = _distinct_words(chunk["text"])
+        numbers, known = lexicon.numbers_of(distinct), lexicon.size + len(numbering)
+        rare = np.flatnonzero(numbers < 0)
+        numbers[rare] = [numbering[word] for word in distinct.take(rare).to_pylist()]
+        new = distinct.filter(numbers >= known)
+        held += new.nbytes
         yield {
             "doc_ids": [chunk["doc_id"].to_pylist()],
-            "counts": [np.fromiter(map(len, texts), np.int64).tobytes()],
-            "numbers": [np.concatenate(texts).tobytes()],
+            "counts": [counts.tobytes()],
+            "numbers": [numbers.astype(np.int32)[which].tobytes()],
             "known": [known],
-            "words": [new],
+            "words": [new.to_pylist()],
         }
 
 
 def _spell_texts(
-    chunks: Iterator[pa.RecordBatch], vocabulary: Vocabulary
+    chunks: Iterator[pa.RecordBatch], lexicon: _Lexicon, vocabulary: Vocabulary
 ) -> Iterator[tasks.Columns]:
     """The ids of each text, from the numbers of its words and the ids of all words so far."""
-    ids, lengths = np.empty(0, np.int32), np.empty(0, np.int32)
+    ids, lengths = lexicon.ids
+    bounds = ragged.bounds_of(lengths)
     for row in (row for chunk in chunks for row in chunk.to_struct_array()):
         merged, known = row["ids"].values, row["known"].as_py()
         if merged.null_count:
-            overlong = (word.as_py().encode() for word in row["overlong"])
-            by_heap = (merge_by_heap(word, _ranks(vocabulary)) for word in overlong)
+            by_heap = (merge_by_heap(word.as_py(), _ranks(vocabulary)) for word in row["overlong"])
             merged = pa.array([own or next(by_heap) for own in merged.to_pylist()], merged.type)
-        ids = np.append(ids[: lengths[:known].sum()], merged.flatten())
-        lengths = np.append(lengths[:known], merged.value_lengths())
+        ids = np.append(ids[: bounds[known]], merged.flatten())
+        bounds = np.append(bounds[:known], bounds[known] + ragged.bounds_of(merged.value_lengths()))
 
         numbers = np.frombuffer(row["numbers"].as_buffer(), np.int32)
-        counts, sizes = np.frombuffer(row["counts"].as_buffer(), np.int64), lengths[numbers]
-        spelled = ids[ragged.ranges(ragged.bounds_of(lengths)[numbers], sizes)]
-        bounds = ragged.bounds_of(sizes)[ragged.bounds_of(counts)]
-        yield {"doc_id": row["doc_ids"].values, "ids": pa.ListArray.from_arrays(bounds, spelled)}
+        counts, starts = np.frombuffer(row["counts"].as_buffer(), np.int64), bounds[numbers]
+        sizes = bounds[1:][numbers] - starts
+        edges = ragged.bounds_of(sizes)[ragged.bounds_of(counts)]
+        spelled = pa.ListArray.from_arrays(edges, ids[ragged.ranges(starts, sizes)])
+        yield {"doc_id": row["doc_ids"].values, "ids": spelled}
 
 
 def merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:

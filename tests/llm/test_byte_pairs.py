@@ -3,10 +3,12 @@ import hashlib
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
-from patronage.llm import byte_pairs, jobs
+from patronage.llm import byte_pairs, jobs, pretokens
 from patronage.llm.vocabulary import (
     MULTILINGUAL_BYTE_BPE,
     RANK_FILE_PATTERN,
@@ -44,8 +46,18 @@ def test_odd_and_awkwardly_spaced_texts(spark, multilingual):
 def test_a_task_that_forgets_its_words_gives_the_same_ids(
     spark, multilingual, small_chunks, monkeypatch
 ):
-    monkeypatch.setattr(byte_pairs, "_REMEMBERED_WORDS", 300)
-    assert_round_trip_like_the_library(spark, awkwardly_spaced(2000), multilingual, fold_bytes=6)
+    monkeypatch.setattr(byte_pairs, "_REMEMBERED_BYTES", 3000)
+    limits = {"fold_bytes": 6, "lexicon_bytes": 200}
+    assert_round_trip_like_the_library(spark, awkwardly_spaced(2000), multilingual, **limits)
+
+
+def test_words_are_the_matches_of_the_pattern():
+    generator = random.Random(0)
+    texts = ["".join(generator.choices("''  \n\xa0strevmldé1.", k=i % 12)) for i in range(30_000)]
+    words = pretokens.split(pa.array(texts))
+    wanted = [regex.findall(RANK_FILE_PATTERN, text) for text in texts]
+    assert words.counts.tolist() == list(map(len, wanted))
+    assert words.as_arrow().to_pylist() == [word.encode() for own in wanted for word in own]
 
 
 @pytest.mark.parametrize("fold_bytes", [512, 1], ids=["fold", "heap"])
@@ -74,7 +86,7 @@ def test_only_a_complete_rank_file_is_accepted(spark, vocabulary):
         byte_pairs.encode(table(spark, []), vocabulary)
 
 
-def test_the_job_digests_what_the_library_gives_without_a_shuffle(spark, sample, multilingual):
+def test_the_job_digests_what_the_library_gives_and_shuffles_no_text(spark, sample, multilingual):
     encode, wanted = library_encoder(multilingual), []
     for doc_id, text in jobs.read(spark, sample).select("doc_id", "text").collect():
         ids = encode(text)
