@@ -49,9 +49,6 @@ class Pages:
         largest = np.zeros(len(pages))
         np.maximum.at(largest, page, container_words)
         words_before = words.bounds[:-1] - words.bounds[ragged.bounds_of(lengths)][page]
-        in_article = np.array(["article" in block.path for block in blocks], bool)
-        has_title = np.array([block.tag == "h1" for block in blocks], bool)
-        beside_article = (np.bincount(page, in_article & has_title) > 0)[page] & ~in_article
         self.shapes = np.column_stack(
             [
                 np.log(sizes) / 2 - 1,
@@ -62,12 +59,19 @@ class Pages:
                 [min(block.climb, 4) - 1 for block in blocks],
                 np.diff(container, prepend=-1) != 0,
                 2 * words_before / page_words - 1,
-                2 * beside_article,
+                [2 * is_beside for own in pages for is_beside in _beside_the_title(own)],
                 np.ones(len(blocks)),
             ]
         )
 
 
+def _beside_the_title(page: list[Block]) -> list[bool]:
+    """For each block, whether the title lies in an article or main part and it does not."""
+    around_title = set().union(*(block.path for block in page if block.tag == "h1"))
+    holder = "article" if "article" in around_title else "main"
+    return [holder in around_title and holder not in block.path for block in page]
+
+
 @lru_cache(maxsize=4096)
 def _path_slots(tag: str, path: frozenset[str]) -> np.ndarray:
     names = [f"<{tag}>", *sorted(path)]

@@ -58,24 +58,22 @@ PART_NAMES = {
     "form": "search newsletter subscribe signup login",
     "comments": "comments comment comment-list replies reply discussion responses thread reviews",
 }
-# Those of the names that an author may as well give to a section of an article, after its subject.
+# Those of the names that may as well be the subject of a section, and so stand in its anchor.
 TOPIC_NAMES = frozenset(
     "alert banner consent cookie cookies copyright dialog discussion foot legal links login logo "
     "menu modal navigation notice popular recommended related responses reviews search share "
-    "sharing side site social sponsor tags thread list posts".split()
+    "sharing side site social sponsor tags thread".split()
 )
 _SECTIONS = frozenset("section h1 h2 h3 h4 h5 h6".split())
 _ARTICLE_CUES, *_OTHER_CUES = (
     {*PART_TAGS.get(part, ()), *(f".{name}" for name in names.split())}
     for part, names in PART_NAMES.items()
 )
-# The others are also given to wrappers that hold an article along with its comments.
-_NARROW_ARTICLE_CUES = {"article", ".article", ".post", ".entry", ".story"}
 FURNITURE_CUES = set().union(*_OTHER_CUES)
 # A path also says in general terms whether any element on it is named like furniture, and what
 # the innermost named one is like. These are learnt sooner than the many single names.
 _ANY_FURNITURE, _INNER_FURNITURE, _INNER_ARTICLE = "+furniture", "=furniture", "=article"
-_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_NAMING_ATTRIBUTES = ("class", "role", "itemprop")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -125,7 +123,7 @@ class BlockReader(HTMLParser):
         self._last_depth = self._least_depth = 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        names, hidden = _read_attributes(attrs) if attrs else ("", False)
+        names, anchor, hidden = _read_attributes(attrs) if attrs else ("", "", False)
         if tag in _ENDS and (endable := self._open[-1].endable):
             depth = min(map(endable.get, _ENDS[tag] & endable.keys()), default=len(self._open))
             while len(self._open) > depth:
@@ -135,7 +133,7 @@ class BlockReader(HTMLParser):
         elif tag == "a":
             self._link_depth = len(self._open) if any(key == "href" for key, _ in attrs) else 0
         if hidden or tag not in _STYLING or self._open_tags[tag]:
-            self._start(tag, names, hidden or tag in _UNSEEN)
+            self._start(tag, names, anchor, hidden or tag in _UNSEEN)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -164,9 +162,9 @@ class BlockReader(HTMLParser):
                 self._last_depth = self._least_depth = len(self._open)
             self._parts, self._link_chars = [], 0
 
-    def _start(self, tag: str, names: str, unseen: bool) -> None:
+    def _start(self, tag: str, names: str, anchor: str, unseen: bool) -> None:
         parent = self._open[-1]
-        path = _extended(parent.path, tag, "" if tag in ("html", "body") else names)
+        path = _extended(parent.path, tag, names, anchor)
         is_block = tag in _BLOCKS or "-" in tag and self._is_component(path)
         if is_block and not parent.unseen:
             self.end_block()
@@ -198,22 +196,32 @@ class BlockReader(HTMLParser):
         return tag
 
 
-def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[str, bool]:
-    """The names that an element was given, and whether it is hidden."""
-    names, hidden = "", False
+def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[str, str, bool]:
+    """The names that an element was given, its id, and whether it is hidden."""
+    names, anchor, hidden = "", "", False
     for key, value in attributes:
         if key in _NAMING_ATTRIBUTES and value:
             names += " " + value
+        elif key == "id":
+            anchor = value or ""
         elif key == "hidden" or key == "style" and _INVISIBLE.search(value or ""):
             hidden = True
-    return names, hidden
+    return names, anchor, hidden
+
+
+def _name_parts(names: str) -> set[str]:
+    return {part.lower() for part in _NAME_PART.findall(names)}
 
 
 @lru_cache(maxsize=4096)
-def _extended(path: frozenset[str], tag: str, names: str) -> frozenset[str]:
-    parts = {part.lower() for part in _NAME_PART.findall(f"{names} {tag}" if "-" in tag else names)}
-    if tag in _SECTIONS and _INNER_ARTICLE in path and not path.isdisjoint(_NARROW_ARTICLE_CUES):
+def _extended(path: frozenset[str], tag: str, names: str, anchor: str) -> frozenset[str]:
+    if tag in ("html", "body"):
+        return path | {tag}
+    parts = _name_parts(anchor)
+    is_stock_name = len(parts) > 1 and f".{anchor}" in FURNITURE_CUES
+    if _INNER_ARTICLE in path and (tag in _SECTIONS or len(parts) > 1) and not is_stock_name:
         parts -= TOPIC_NAMES
+    parts |= _name_parts(f"{names} {tag}" if "-" in tag else names)
     own = {tag, *(f".{part}" for part in parts)}
     if own & FURNITURE_CUES:
         return path - {_INNER_ARTICLE} | own | {_ANY_FURNITURE, _INNER_FURNITURE}

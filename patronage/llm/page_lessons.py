@@ -8,19 +8,13 @@ neighbours too and carries over to sites that mark nothing.
 import random
 from html import escape
 
-from patronage.llm.page_blocks import (
-    FURNITURE_CUES,
-    PART_NAMES,
-    PART_TAGS,
-    TOPIC_NAMES,
-    Block,
-    BlockReader,
-)
+from patronage.llm.page_blocks import FURNITURE_CUES, PART_NAMES, PART_TAGS, Block, BlockReader
 
 Lesson = tuple[list[Block], list[bool]]
 
 _NEUTRAL_NAMES = "wrapper container row col inner page box block grid layout item body".split()
 _RARER_PARAGRAPHS = ["<div>{}</div>", "<div><p>{}</p></div>", "{}"]
+_SECTIONS = [("<section>", "</section>"), ('<div class="section">', "</div>"), ("<div>", "</div>")]
 # Stock phrases of the furniture around articles.
 _PHRASES = {
     "menu": ["Home", "News", "About us", "Contact", "Log in", "Next page", "Skip to content"],
@@ -84,7 +78,10 @@ class Typesetter:
         return escape(" ".join(self._words[(start + i) % len(self._words)] for i in range(count)))
 
     def _some(self, *parts: str) -> list[tuple[str, bool]]:
-        return [(self._furniture(part), False) for part in parts if self._chance(0.45)]
+        def is_marked(part: str) -> bool:
+            return self._chance(self._marked_share * (0.6 if part == "comments" else 1))
+
+        return [(self._furniture(p, is_marked(p)), False) for p in parts if self._chance(0.45)]
 
     def _wrapped(self, pieces: list, around_article: bool = False) -> list[tuple[str, bool]]:
         if self._chance(0.4):
@@ -106,8 +103,6 @@ class Typesetter:
             tag = choose([PART_TAGS[part][0], *PART_TAGS[part]])
         if marked and (not by_tag or self._chance(0.3)):
             name += " " + choose(PART_NAMES[part].split())
-        if tag == "section" and TOPIC_NAMES.intersection(name.replace("-", " ").split()):
-            tag = "div"
         if tag == "td":
             return f'<table><tr><td class="{name}">', "</td></tr></table>"
         return f'<{tag} class="{name}">', f"</{tag}>"
@@ -150,17 +145,17 @@ class Typesetter:
             elif number and has_body and self._chance(0.1):
                 banner = f'<div><a href="/">{self._text(3, 15)}</a></div>'
                 pieces.append((body_end + banner + body_start, False))
+        section = self._random.choice(_SECTIONS)
         for _ in range(self._random.randint(1, 4) if self._chance(0.2) else 0):
-            topic = self._random.choice(sorted(TOPIC_NAMES)) if "<article" in start else ""
             texts = (self._text(10, 150) for _ in range(self._random.randint(1, 4)))
             content = f"<h2>{self._text(1, 6)}</h2>" + "".join(map("<p>{}</p>".format, texts))
-            pieces.append((f'<section id="{topic}">{content}</section>', True))
+            pieces.append((content.join(section), True))
         for part in ("share", "menu", "footer", "comments"):
             if self._chance(0.12 * self._marked_share):
                 pieces.append((self._furniture(part, marked=True), False))
         return [*pieces, (end, False)]
 
-    def _furniture(self, part: str, marked: bool = False) -> str:
+    def _furniture(self, part: str, marked: bool) -> str:
         choose = self._random.choice
 
         def label() -> str:
@@ -206,11 +201,10 @@ class Typesetter:
         elif part == "form":
             content = f"{choose(['', remark])}<label>{label()}</label><button>{label()}</button>"
         elif part == "comments":
-            if not marked and "<article" in self._article_tags[0] and self._chance(0.6):
-                # Only their place after the article tells these from more of its text.
-                form = choose([comment_form, "<p>{1}</p>", "<div><p>{1}</p></div>"])
-                return (heading + entries(form, 7)).join(self._element(part, marked=False))
+            # Bare paragraphs are told from more of the article by a name, or by its end tag alone.
+            if (marked or self._article_tags[1] in ("</article>", "</main>")) and self._chance(0.6):
+                comment_form = choose(["<p>{1}</p>", "<div><p>{1}</p></div>"])
             content = heading + entries(comment_form, 7)
         else:
             content = remark + choose(["", "", links(2), f"<button>{label()}</button>"])
-        return content.join(self._element(part, marked or self._chance(self._marked_share)))
+        return content.join(self._element(part, marked))

@@ -32,6 +32,10 @@ LAYOUTS = {
         <footer>{prose(5, 9)}</footer>""",
     "comments under a foreign name": f"""<nav>{MENU}</nav><article>{BODY}</article>
         <div id="kommentare"><h2>Kommentare</h2><p>{prose(5, 60)}<p>{prose(6, 90)}</div>""",
+    "anchors and furniture in sections": f"""<main><h1>{ARTICLE[0]}</h1><p>{ARTICLE[1]}
+        <div id="related-work"><h2 id="Popular_culture">{ARTICLE[2]}</h2><p>{ARTICLE[3]}</div>
+        <p>{ARTICLE[4]}<section id="cookie-banner"><p>{prose(5, 20)}</section>
+        <section id="comments"><h2>{prose(6, 2)}</h2><p>{prose(7, 70)}</section></main>""",
     "reviews": f"""<main><article>{BODY}</article><section class="user-reviews">
         <div><p>{prose(5, 110)}</div><div><p>{prose(6, 40)}</div></section></main>""",
     "custom elements": f"""<site-header>{prose(5, 8)}</site-header><app-root>
@@ -116,3 +120,30 @@ def test_an_empty_table(spark):
     pages, training = table(spark, [], schema=PAGES), extraction.Training(made_up_pages=8)
     labeller = extraction.train_labeller(pages, training)
     assert extraction.extract_main_text(pages, labeller).collect() == []
+
+
+def test_the_batched_network_equals_a_plain_lstm_over_each_page():
+    generator, typesetter = np.random.default_rng(1), Typesetter([prose(0, 200)], 1)
+    pages = [typesetter.lesson()[0] for _ in range(4)]
+    shapes = {name: v.shape for name, v in block_labeller.initial_weights(generator).items()}
+    weights = {name: generator.normal(0, 0.5, shape) for name, shape in shapes.items()}
+
+    def states(matrix, inputs):
+        state = cell = np.zeros(matrix.shape[1] // 4)
+        for block in inputs:
+            *gates, proposal = np.split(np.append(block, state) @ matrix, 4)
+            admit, retain, show = 1 / (1 + np.exp(np.negative(gates)))
+            cell = retain * cell + admit * np.tanh(proposal)
+            yield (state := show * np.tanh(cell))
+
+    def plain_labels(page):
+        coded = block_labeller.Pages([page])
+        paths = np.split(weights["paths"][coded.path_slots], coded.path_counts.cumsum())
+        words = np.split(weights["words"][coded.word_slots], coded.word_counts.cumsum())
+        inputs = [np.r_[p.sum(0), w.mean(0), s] for s, p, w in zip(coded.shapes, paths, words)]
+        backwards = reversed(list(states(weights["backwards"], inputs[::-1])))
+        seen = zip(states(weights["forwards"], inputs), backwards, inputs)
+        return [np.concatenate(parts) @ weights["output"] > 0 for parts in seen]
+
+    wanted = np.concatenate(list(map(plain_labels, pages)))
+    assert 0 < wanted.mean() < 1 and (block_labeller.label(weights, pages) == wanted).all()
