@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from patronage.errors import log
 from patronage.functions.columns import named
-from patronage.functions.frames import scalar, stacked
+from patronage.functions.frames import lookup_join, scalar, stacked
 from patronage.functions.sequences import with_running_total
 from patronage.llm import documents as docs
 from patronage.llm import tasks
@@ -39,6 +39,7 @@ UNKNOWN_LANGUAGE = "und"
 _IS_BREAK = bytes(byte in BREAKS for byte in range(256))
 _IN_WORD = bytes(byte not in BREAKS + b" \t" for byte in range(256))
 _NEVER = np.iinfo(np.int8).max
+_RANKING = ("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 _CHUNK_BYTES = 2 << 20
 
 
@@ -77,7 +78,6 @@ def collocations(
     counted = _with_counts_of_parts(frequent)
     cuts = named(
         a="max(a)",
-        n="max(total) FILTER (WHERE side = 'all')",
         longer="nvl(max(longer) FILTER (WHERE side = 'whole'), 0)",
         lefts="sort_array(collect_list(struct(cut, total)) FILTER (WHERE side = 'left'))",
         rights="sort_array(collect_list(struct(cut, total)) FILTER (WHERE side = 'right'))",
@@ -88,12 +88,13 @@ def collocations(
         counted.groupBy("lang", "phrase")
         .agg(*cuts)
         .where(f"longer = 0 OR 100BD * longer < {covered_percent}BD * a")
-        .selectExpr("lang", "phrase", "a", "n", f"inline(array(array_min({weakest})))")
+        .selectExpr("lang", "phrase", "a", f"inline(array(array_min({weakest})))")
         .select("*", *named(by_score="-score", by_count="-a", one="1"))
     )
     ranked = with_running_total(scored, ["lang"], ["by_score", "by_count", "phrase"], "one")
     ranked = ranked.withColumnRenamed("running_total", "rank").where(F.col("rank") <= top)
-    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    sizes = frequent.where("phrase = ''").select("lang", *named(n="occurrences"))
+    return lookup_join(ranked, sizes, ["lang"]).select(*_RANKING)
 
 
 def frequent_phrases(documents: DataFrame, mining: Mining = Mining()) -> DataFrame:
@@ -139,16 +140,16 @@ def frequent_phrases(documents: DataFrame, mining: Mining = Mining()) -> DataFra
 def _with_counts_of_parts(frequent: DataFrame) -> DataFrame:
     """For each phrase of several words, a row for each part that it needs the ``total`` of.
 
-    These are both sides of each cut, the empty phrase, and the whole. ``longer`` is the count of
-    the most frequent phrase that has the part as one side. Parts of frequent phrases are frequent.
+    These are both sides of each cut, and the whole. ``longer`` is the count of the most frequent
+    phrase that has the part as one side. All parts of a frequent phrase are frequent themselves.
     """
     left, right = "substring_index(phrase, ' ', k)", "substring_index(phrase, ' ', k - words)"
     sides = f"struct('left' side, k cut, {left} part), struct('right' side, k cut, {right} part)"
-    own = "array(struct('all' side, 0 cut, '' part), struct('whole' side, 0 cut, phrase part))"
-    parts = f"concat(flatten(transform(sequence(1, words - 1), k -> array({sides}))), {own})"
+    cuts = f"transform(slice(sequence(1, words), 1, words - 1), k -> array({sides}))"
+    parts = f"array_append(flatten({cuts}), struct('whole' side, 0 cut, phrase part))"
     needs = (
         frequent.select("lang", "phrase", *named(a="occurrences", words="size(split(phrase, ' '))"))
-        .selectExpr("*", f"inline(if(words > 1, {parts}, slice({own}, 2, 1)))")
+        .selectExpr("*", f"inline({parts})")
         .withColumn("key", F.concat_ws("\n", "part", "lang"))
     )
     totals = {"total": "max(if(side = 'whole', a, NULL))", "longer": "max(if(cut > 0, a, NULL))"}

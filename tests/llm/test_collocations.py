@@ -89,3 +89,16 @@ def test_overlaps_thresholds_and_a_missing_language_by_hand(spark):
 @pytest.mark.parametrize("rows", [[], [(None, None), (1, ""), (1, " .")]], ids=["empty", "blank"])
 def test_a_corpus_without_words_has_no_phrases(spark, rows):
     assert collocations(table(spark, rows)).collect() == []
+
+
+def test_products_beyond_64_bits_are_exact(spark, monkeypatch):
+    big = 2**62
+    counts = {"": 2 * big - 1, "a": big + 3, "b": big + 3, "a b": big + 2, "b a": 7, "a b a": 7}
+    schema = "lang string, phrase string, occurrences long"
+    frequent = table(spark, [("en", *row) for row in counts.items()], schema=schema)
+    monkeypatch.setattr("patronage.llm.collocations.frequent_phrases", lambda *_: frequent)
+    found = collocations(table(spark, [])).select("rank", "phrase", "l", "r", "score")
+    assert sorted(found.collect()) == [
+        (1, "a b", big + 3, big + 3, 999_999),
+        (2, "a b a", big + 3, 7, 0),
+    ]
