@@ -1,9 +1,11 @@
 """The jobs and the pipeline on a generated corpus, and on odd and empty data folders."""
 
 import html
+import random
 import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from patronage import CheckFailed
 from patronage.llm import jobs, sql, toxicity
-from tests.llm.corpora import CLASHING, odd_rows, prose, table, with_clashing_columns
+from tests.llm.corpora import CLASHING, odd_rows, prose, table, windows_of, with_clashing_columns
 from tests.support import assert_same_rows, by_key, sql_rows
 
 ONE_ROW_PER_DOCUMENT = [
@@ -137,3 +139,25 @@ def test_the_pipeline_resumes_after_a_failed_stage(spark, tmp_path, monkeypatch)
     table(spark, [(3, "c")]).write.mode("append").parquet(f"{folder}/documents.parquet")
     with pytest.raises(CheckFailed, match="other input files"):
         run(first="true", second="true")
+
+
+def test_a_text_of_twenty_megabytes_is_handled_whole(spark, tmp_path, tokenizer_dir):
+    generator, vocabulary = random.Random(0), prose("vocabulary", 3000).replace(".", "").split()
+    words = generator.choices([3 * word for word in vocabulary], k=1_150_000)
+    text, item = " ".join(words), " ".join(words[-12:])
+    folder = data_folder(spark, tmp_path, [(1, text), (2, " ".join(words[-60:]))], [], [(1, item)])
+    run = [job for job in ONE_ROW_PER_DOCUMENT if job is not jobs.likelihood_scores]
+    run += [jobs.token_length_histogram, jobs.top_collocations, corpus_pipeline.run]
+
+    with ThreadPoolExecutor(4) as pool:
+        found = dict(zip(run, pool.map(lambda job: sorted(job(spark, folder).collect()), run)))
+
+    assert found[jobs.shard_placement][0].size == len(text) + 1 > 20_000_000
+    assert found[jobs.benchmark_overlap][0][1:3] == (len(words), 12)
+    assert found[jobs.quality_verdicts][0].n_words == len(words)
+    assert [row.n_removed for row in found[jobs.repeated_passages]] == [0, 60]
+    assert found[jobs.near_duplicates][0].n_shingles == len(set(windows_of(words, 4)))
+    assert found[jobs.encoding_round_trip][0].decoded_sha256 == sha256(text.encode()).hexdigest()
+    assert found[jobs.tokenizer_alignment][0].n_groups >= len(words)
+    pieces = [piece for piece in found[corpus_pipeline.run] if piece.doc_id == 1]
+    assert sum(piece.length for piece in pieces) == pieces[0].doc_tokens > len(words)
