@@ -67,15 +67,21 @@ def rfm_segments(
     Coinciding edges and tiny segments are logged and noted with the table, or fail in strict mode.
     """
     analysis = Analysis.of(spark, data_dir, settings)
-    scored = analysis.segments.selectExpr(*segments.SEGMENT_COLUMNS)
-    findings = audit.segment_findings(scored, analysis.edges, settings.scoring)
-    report(findings, strict)
-    return StageStore(spark, output_dir).write(
-        "segments",
-        scored,
-        notes={"findings": findings},
-        check=lambda written: audit.enforce(audit.label_check(analysis.buyers, written)),
-    )
+    buyers, read = observed(analysis.buyers, **audit.CUSTOMER_FIGURES)
+    assigned = segments.assign_segments(buyers, settings.scoring, analysis.edges)
+    scored = assigned.selectExpr(*segments.SEGMENT_COLUMNS)
+    scored, written = observed(scored, **audit.segment_figures(settings.scoring))
+
+    def findings() -> list[str]:
+        too_small = audit.small_segments(written.get["sizes"], settings.scoring)
+        return segments.coinciding_edges(analysis.edges) + too_small
+
+    def check(_: DataFrame) -> None:
+        report(findings(), strict)
+        audit.require(buyer_labelled=written.get["buyers"] == read.get["buyers"])
+
+    store = StageStore(spark, output_dir)
+    return store.write("segments", scored, notes=lambda: {"findings": findings()}, check=check)
 
 
 def segment_revenue(

@@ -12,7 +12,7 @@ One job at a time may write to a table.
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from typing import Any
 
@@ -46,6 +46,8 @@ class Commit:
     additions: int = 0
     # The number of files in the newest folder and their bytes, before this record joined them.
     volume: Sequence[int] = (0, 0)
+    # Options of the Parquet writer.
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 def _versions_absorbed(addition: int) -> int:
@@ -112,6 +114,7 @@ class StageStore:
         *,
         partition_by: Sequence[str] = (),
         key: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
         notes: Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None = None,
         check: Callable[[DataFrame], object] | None = None,
     ) -> DataFrame:
@@ -121,7 +124,8 @@ class StageStore:
         ``notes`` may be a function, which is called once the rows are written.
         """
         schema = rows.schema.toNullable().jsonValue()
-        commit = self._write_version(table, rows, Commit([], schema, [*partition_by], [*key], {}))
+        commit = Commit([], schema, list(partition_by), list(key), {}, options=dict(options or {}))
+        commit = self._write_version(table, rows, commit)
         commit = replace(commit, notes=dict(notes() if callable(notes) else notes or {}))
         written = self._rows(table, commit)
         if check:
@@ -194,8 +198,9 @@ class StageStore:
 
     def _write_version(self, table: str, rows: DataFrame, commit: Commit) -> Commit:
         version = max(self._versions(table), default=0) + 1
-        rows.write.partitionBy(commit.partition_by).parquet(self._folder(table, version))
-        volume = list(self.files.volume(self._folder(table, version)))
+        folder = self._folder(table, version)
+        rows.write.options(**commit.options).partitionBy(commit.partition_by).parquet(folder)
+        volume = list(self.files.volume(folder))
         return replace(commit, versions=[*commit.versions, version], volume=volume)
 
     def _publish(self, table: str, commit: Commit) -> None:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from patronage.functions.columns import named
 
+# A page is the least that can be skipped, and holds 20,000 rows by default.
+SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 _MAX_RANGES = 64
 # Ways to put keys into cells, from one cell for all to a cell for each.
 _TEXT_CELLS = [f"left(key, {length})" for length in (*range(13), 16, 24)]

@@ -20,7 +20,7 @@ from patronage.operators import cohorts, customers, purchase_history
 from patronage.operators.transactions import IS_IDENTIFIED, IS_PURCHASE, IS_SALE
 from patronage.sources.store import StageStore
 from patronage.streaming.buckets import BUCKET, buckets_of, in_buckets
-from patronage.streaming.key_ranges import in_key_order, near
+from patronage.streaming.key_ranges import SMALL_PAGES, in_key_order, near
 from patronage.streaming.steps import Step
 
 
@@ -127,7 +127,7 @@ def _order_totals(store: StageStore, table: str, step: Step) -> DataFrame:
     """Store a step's orders, and total them without counting again those of earlier steps."""
     if step.is_due(store, table):
         placed = customers.orders(step.lines).withColumn("step", F.lit(step.name))
-        step.apply(store, table, placed, arrange=partial(in_key_order, key="invoice"))
+        step.apply(store, table, placed, partial(in_key_order, key="invoice"), options=SMALL_PAGES)
     is_own = F.col("step") == step.name
     placed = store.read_newest(table).where(is_own)
     if not store.commit(table).additions:

@@ -75,14 +75,12 @@ class Step:
         store: StageStore,
         table: str,
         rows: DataFrame,
-        *,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
         arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        **layout,
     ) -> None:
-        """Put the rows that follow from this step into a table; see ``StageStore.add``."""
+        """Put the rows that follow from this step into a table, which gets ``layout`` if new."""
         if self.replaces or store.commit(table) is None:
-            store.write(table, arrange(rows), key=key, partition_by=partition_by, notes=self.notes)
+            store.write(table, arrange(rows), notes=self.notes, **layout)
         else:
             store.add(table, rows, notes=self.notes, arrange=arrange)
 
@@ -93,8 +91,9 @@ def copy_tables(
     """Take a step by copying tables that already hold its result, instead of reading its lines."""
 
     def copy(source: str, target: str) -> None:
-        commit, rows = store.commit(source), store.read(source)
-        step.apply(store, target, rows, key=commit.key, partition_by=commit.partition_by)
+        commit = store.commit(source)
+        layout = {"key": commit.key, "partition_by": commit.partition_by, "options": commit.options}
+        step.apply(store, target, store.read(source), **layout)
 
     pairs = zip(sources, targets, strict=True)
     run_together(store.spark, *(partial(copy, *pair) for pair in pairs))
