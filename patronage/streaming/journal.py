@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import CheckFailed
-from patronage.functions.frames import small_table
+from patronage.functions.frames import materialize, small_table
 from patronage.operators.transactions import classify
 from patronage.settings import LedgerRules
 from patronage.sources import schemas
@@ -18,6 +18,7 @@ from patronage.sources.store import StageStore
 from patronage.streaming.steps import HISTORY, Step, has_batch
 
 _DATE = "posted_date"
+_LEAST_ROWS_PER_TASK = 2000
 # What a journal adds to the lines in it.
 JOURNAL_COLUMNS = ("batch", _DATE)
 
@@ -61,21 +62,24 @@ class Journal:
         return classify(once.join(seen.select("line_id"), "line_id", "left_anti"), self.rules)
 
     def record(self, lines: DataFrame, batch: int) -> None:
-        """Add the new lines of a batch, unless that has been done."""
-        if not has_batch(self.store, self.table, batch):
-            entries = _entries(lines, batch)
-            self.store.add(self.table, entries, notes={"batch": batch}, arrange=_by_day)
+        """Add the new lines of a batch, unless that has been done. They are scanned repeatedly."""
+        if has_batch(self.store, self.table, batch):
+            return
+        most = int(self.store.spark.conf.get("spark.sql.shuffle.partitions"))
+
+        def by_day(entries: DataFrame) -> DataFrame:
+            """Few files for each date, but several for one that is too large for a task."""
+            tasks = min(entries.count() // _LEAST_ROWS_PER_TASK + 1, most)
+            return entries.repartitionByRange(tasks, _DATE, "line_id")
+
+        self.store.add(self.table, _entries(lines, batch), notes={"batch": batch}, arrange=by_day)
 
     def admit(self, deliveries: DataFrame, batch: int) -> Step:
         """Record and return the new lines of a batch; the same ones if the batch is run again."""
-        self.record(self.unseen(deliveries, batch), batch)
-        return self.latest()
+        lines = materialize(self.unseen(deliveries, batch))
+        self.record(lines, batch)
+        return Step(lines, batch)
 
 
 def _entries(lines: DataFrame, batch: int) -> DataFrame:
     return lines.withColumns({"batch": F.lit(batch), _DATE: F.to_date("posted_ts")})
-
-
-def _by_day(entries: DataFrame) -> DataFrame:
-    """Few files for each date. Spark splits a date that is too large for one task."""
-    return entries.hint("rebalance", _DATE)
