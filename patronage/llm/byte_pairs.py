@@ -27,7 +27,7 @@ from patronage.llm import pretokens, ragged, tasks
 from patronage.llm.vocabulary import Vocabulary, ranks_in
 from patronage.llm.words import Words
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 # A task forgets the words that it has met once they take so much room.
 _REMEMBERED_BYTES = 24 << 20
 # A cell of the fold is one part of a word: the rank of merging it with the next, times this, plus
@@ -41,7 +41,7 @@ _NUMBERED = "doc_ids array<long>, counts binary, numbers binary, known long, wor
 def encode(
     documents: DataFrame,
     vocabulary: Vocabulary,
-    lexicon_bytes: int = 24 << 20,
+    lexicon_bytes: int = 6 << 20,
     fold_bytes: int = 256,
 ) -> DataFrame:
     """For each row ``doc_id`` and the ``ids`` of its text, each of whose words is merged by itself.
