@@ -136,14 +136,17 @@ def test_the_batched_network_equals_a_plain_lstm_over_each_page():
             cell = retain * cell + admit * np.tanh(proposal)
             yield (state := show * np.tanh(cell))
 
-    def plain_labels(page):
+    def plain_scores(page):
         coded = block_labeller.Pages([page])
         paths = np.split(weights["paths"][coded.path_slots], coded.path_counts.cumsum())
         words = np.split(weights["words"][coded.word_slots], coded.word_counts.cumsum())
         inputs = [np.r_[p.sum(0), w.mean(0), s] for s, p, w in zip(coded.shapes, paths, words)]
         backwards = reversed(list(states(weights["backwards"], inputs[::-1])))
         seen = zip(states(weights["forwards"], inputs), backwards, inputs)
-        return [np.concatenate(parts) @ weights["output"] > 0 for parts in seen]
+        return [np.concatenate(parts) @ weights["output"] for parts in seen]
 
-    wanted = np.concatenate(list(map(plain_labels, pages)))
-    assert 0 < wanted.mean() < 1 and (block_labeller.label(weights, pages) == wanted).all()
+    scores = np.concatenate(list(map(plain_scores, pages)))
+    for bar in np.quantile(scores, [0.2, 0.5, 0.8]) + 1e-6:
+        # The last input is always 1, so its weight moves all scores alike.
+        shifted = weights | {"output": np.r_[weights["output"][:-1], weights["output"][-1] - bar]}
+        assert (block_labeller.label(shifted, pages) == (scores > bar)).all()
