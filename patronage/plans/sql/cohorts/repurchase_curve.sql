@@ -14,7 +14,5 @@ WITH days AS (
            count(*) FILTER (ended) AS repurchased, count(*) FILTER (NOT ended) AS still_open
     FROM waits GROUP BY wait_kind, wait_days
 )
-SELECT *,
-       100 - 100 * product(1 - repurchased / waiting) OVER (PARTITION BY wait_kind ORDER BY wait_days)
-           AS cumulative_repurchase_pct
-FROM lengths
+SELECT *, 100 - 100 * product(1 - repurchased / waiting) OVER so_far AS cumulative_repurchase_pct
+FROM lengths WINDOW so_far AS (PARTITION BY wait_kind ORDER BY wait_days)
