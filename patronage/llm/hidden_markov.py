@@ -13,6 +13,8 @@ from patronage.llm import ragged
 # emissions of each state, which they draw towards the frequencies in the whole corpus.
 _MOVE_PRIOR = 0.5
 _EMISSION_PRIOR = 200.0
+# A step pays off if it advances so many sequences. Fewer are cut into segments of so many symbols.
+_ABREAST, _SEGMENT = 16, 1024
 
 
 @dataclass(frozen=True)
@@ -49,28 +51,30 @@ class Tables:
 
 def log_likelihoods(model: Tables, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The log10 probability of each sequence, summed over all paths of states."""
-    layout = ragged.Lockstep(lengths)
-    _, scales = _forward(model, symbols[layout.order], layout.steps, keep=False)
-    return np.bincount(ragged.owners(lengths)[layout.order], np.log10(scales), len(lengths))
+    segments = _Segments(model, symbols, lengths)
+    order = segments.layout.order
+    _, scales = _forward(model, symbols[order], segments, keep=False)
+    return np.bincount(ragged.owners(lengths)[order], np.log10(scales), len(lengths))
 
 
 def expected_counts(model: Tables, symbols: np.ndarray, lengths: np.ndarray) -> Tables:
     """How often the sequences are expected to use each entry: the expectation step."""
+    segments = _Segments(model, symbols, lengths)
     model = Tables.from_vector(model.as_vector().astype(np.float32), len(model.starts))
-    layout = ragged.Lockstep(lengths)
-    symbols = symbols[layout.order].astype(np.intp)
-    posterior, scales = _forward(model, symbols, layout.steps, keep=True)
+    steps, symbols = segments.layout.steps, symbols[segments.layout.order].astype(np.intp)
+    posterior, scales = _forward(model, symbols, segments, keep=True)
 
-    pairs, backwards = np.zeros(model.transitions.shape), model.transitions.T.copy()
+    pairs, backwards = posterior[segments.ends].T @ segments.onward, model.transitions.T.copy()
+    beta = np.where(segments.is_last[:, None], 1, segments.onward @ backwards).astype(np.float32)
     onward = np.empty((0, len(model.starts)), np.float32)
-    for step in reversed(layout.steps):
-        continuing = posterior[step.start : step.start + len(onward)]
-        pairs += continuing.T @ onward
-        beta = onward @ backwards
-        continuing *= beta
+    for step in reversed(steps):
+        alpha = posterior[step]
+        pairs += alpha[: len(onward)].T @ onward
+        np.matmul(onward, backwards, out=beta[: len(onward)])
+        alpha *= beta[: len(alpha)]
         onward = model.emissions.take(symbols[step], axis=0)
         onward /= scales[step, None]
-        onward[: len(beta)] *= beta
+        onward *= beta[: len(alpha)]
 
     emissions = np.zeros(model.emissions.shape[::-1])
     # Counting in slices keeps the transposed rows within the processor's cache.
@@ -78,18 +82,66 @@ def expected_counts(model: Tables, symbols: np.ndarray, lengths: np.ndarray) ->
         part = slice(start, start + (1 << 15))
         for counts, weights in zip(emissions, posterior[part].T, strict=True):
             counts += np.bincount(symbols[part], weights, len(counts))
-    starts = posterior[layout.steps[0]].sum(axis=0, dtype=np.float64)
+    starts = posterior[steps[0]][segments.is_first].sum(axis=0, dtype=np.float64)
     return Tables(starts, pairs * model.transitions, emissions.T)
 
 
+class _Segments:
+    """The sequences, those far longer than the rest in segments that can advance side by side.
+
+    Nothing is approximated. The product of a segment's matrices carries the chances of the states
+    over it in one step, which gives each segment what it is ``predicted`` to start with and the
+    scaled chance of all that comes ``onward`` from its end. Arrays are in the order of ``layout``.
+    """
+
+    def __init__(self, model: Tables, symbols: np.ndarray, lengths: np.ndarray):
+        usual = np.sort(lengths)[-_ABREAST] if len(lengths) >= _ABREAST else 0
+        pieces = np.where(lengths > 2 * max(usual, _SEGMENT), -(-lengths // _SEGMENT), 1)
+        owners, bounds = ragged.owners(pieces), ragged.bounds_of(pieces)
+        numbers = np.arange(len(owners)) - bounds[owners]
+        is_last, is_cut = numbers == pieces[owners] - 1, pieces[owners] > 1
+        sizes = np.where(is_last, lengths[owners] - numbers * _SEGMENT, _SEGMENT)
+
+        predicted = np.tile(model.starts, (len(sizes), 1))
+        onward, seams = np.ones_like(predicted), np.flatnonzero(~is_last)
+        if len(seams):
+            products = _products(model, symbols[is_cut.repeat(sizes)], sizes[is_cut])
+            across = dict(zip(np.flatnonzero(is_cut), products, strict=True))
+            for seam in seams:
+                reached = predicted[seam] @ across[seam]
+                predicted[seam + 1] = reached / reached.sum()
+            for seam in seams[::-1]:
+                ahead = across[seam + 1] @ onward[seam + 1]
+                onward[seam] = ahead / (predicted[seam + 1] @ ahead)
+        onward[is_last] = 0
+
+        self.layout = ragged.Lockstep(sizes)
+        steps, heads = self.layout.steps, ragged.bounds_of(sizes)
+        ranking = np.searchsorted(heads, self.layout.order[steps[0]])
+        self.predicted, self.onward = predicted[ranking], onward[ranking]
+        self.is_first, self.is_last = numbers[ranking] == 0, is_last[ranking]
+        self.ends = [steps[size - 1].start + rank for rank, size in enumerate(sizes[ranking])]
+
+
+def _products(model: Tables, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each sequence P(its symbols, the state after it | its first state), up to a factor."""
+    layout, states = ragged.Lockstep(lengths), len(model.starts)
+    symbols, products = symbols[layout.order], np.tile(np.eye(states), (len(lengths), 1, 1))
+    for step in layout.steps:
+        running = products[: step.stop - step.start]
+        scaled = model.emissions.take(symbols[step], axis=0) / running[:, 0].sum(1, keepdims=True)
+        np.matmul(running * scaled[:, None], model.transitions, out=running)
+    return products[np.argsort(layout.order[layout.steps[0]])]
+
+
 def _forward(
-    model: Tables, symbols: np.ndarray, steps: list[slice], keep: bool
+    model: Tables, symbols: np.ndarray, segments: _Segments, keep: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """P(state | symbols so far) if it is to be kept, and P(symbol | earlier symbols)."""
     ones = np.ones_like(model.starts)
     alphas = np.empty((len(symbols) if keep else 0, len(ones)), ones.dtype)
-    scales, predicted = np.empty(len(symbols), ones.dtype), model.starts[None, :]
-    for step in steps:
+    scales, predicted = np.empty(len(symbols), ones.dtype), segments.predicted
+    for step in segments.layout.steps:
         alpha = model.emissions.take(symbols[step], axis=0)
         alpha *= predicted[: len(alpha)]
         scales[step] = scale = alpha @ ones

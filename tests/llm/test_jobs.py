@@ -146,8 +146,8 @@ def test_a_text_of_twenty_megabytes_is_handled_whole(spark, tmp_path, tokenizer_
     words = generator.choices([3 * word for word in vocabulary], k=1_150_000)
     text, item = " ".join(words), " ".join(words[-12:])
     folder = data_folder(spark, tmp_path, [(1, text), (2, " ".join(words[-60:]))], [], [(1, item)])
-    run = [job for job in ONE_ROW_PER_DOCUMENT if job is not jobs.likelihood_scores]
-    run += [jobs.token_length_histogram, jobs.top_collocations, corpus_pipeline.run]
+    others = [jobs.token_length_histogram, jobs.top_collocations, corpus_pipeline.run]
+    run = ONE_ROW_PER_DOCUMENT + others
 
     with ThreadPoolExecutor(4) as pool:
         found = dict(zip(run, pool.map(lambda job: sorted(job(spark, folder).collect()), run)))
@@ -155,6 +155,7 @@ def test_a_text_of_twenty_megabytes_is_handled_whole(spark, tmp_path, tokenizer_
     assert found[jobs.shard_placement][0].size == len(text) + 1 > 20_000_000
     assert found[jobs.benchmark_overlap][0][1:3] == (len(words), 12)
     assert found[jobs.quality_verdicts][0].n_words == len(words)
+    assert found[jobs.likelihood_scores][0].n_tokens == len(words) + 1
     assert [row.n_removed for row in found[jobs.repeated_passages]] == [0, 60]
     assert found[jobs.near_duplicates][0].n_shingles == len(set(windows_of(words, 4)))
     assert found[jobs.encoding_round_trip][0].decoded_sha256 == sha256(text.encode()).hexdigest()

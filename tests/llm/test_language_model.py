@@ -14,7 +14,9 @@ from tests.llm.corpora import lowered, odd_rows, prose, table, words_of
 from tests.support import assert_same_rows, by_key
 
 
-def test_recursions_equal_the_sum_over_all_paths():
+@pytest.mark.parametrize("segment", [1, 2, 1024])
+def test_recursions_equal_the_sum_over_all_paths(monkeypatch, segment):
+    monkeypatch.setattr(hidden_markov, "_SEGMENT", segment)
     generator = np.random.default_rng(0)
     model = Tables(*(generator.dirichlet(np.ones(3), shape) for shape in (None, 3, 4)))
     sequences = [[0, 1, 2], [3], [2, 2, 0, 1, 3], [1, 0, 3]]
@@ -39,6 +41,25 @@ def test_recursions_equal_the_sum_over_all_paths():
     assert found.as_vector() == pytest.approx(counts.as_vector(), rel=1e-5)
 
 
+def test_segments_of_long_sequences_lose_no_memory_of_the_state(monkeypatch):
+    generator, lengths = np.random.default_rng(1), np.array([3, 9000, 1, 3072, 40])
+    sticky = 0.9996 * np.eye(4) + 0.0001
+    model = Tables(np.array([0.7, 0.1, 0.1, 0.1]), sticky, generator.dirichlet([500] * 6, 4).T)
+    flat = generator.integers(0, 6, lengths.sum()), lengths
+
+    def results():
+        counts = hidden_markov.expected_counts(model, *flat).as_vector()
+        steps = hidden_markov._Segments(model, *flat).layout.steps
+        return hidden_markov.log_likelihoods(model, *flat), counts, len(steps)
+
+    cut = results()
+    monkeypatch.setattr(hidden_markov, "_SEGMENT", 9000)
+    likelihoods, counts, steps = results()
+    assert cut[0] == pytest.approx(likelihoods, rel=1e-12)
+    assert cut[1] == pytest.approx(counts, rel=1e-3)
+    assert (cut[2], steps) == (1024, 9000)
+
+
 def test_counts_and_base_scores_equal_brute_force(spark, small_chunks):
     rows = [(i, prose(i, i)) for i in range(80)] + odd_rows()
     held_out = [doc_id is not None and doc_id % 3 == 0 for doc_id, _ in rows]
