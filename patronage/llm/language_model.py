@@ -13,13 +13,15 @@ Words are told apart by 64-bit fingerprints.
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import named
+from patronage.functions.frames import small_table
 from patronage.llm import documents as docs
 from patronage.llm import hidden_markov, ragged, tasks
 from patronage.llm.corpus_counts import CorpusCounts
@@ -32,6 +34,7 @@ _END_KEY = 0
 # A word is frequent if it is at least one token in so many, and was seen so often.
 _FREQUENT_ONE_IN, _FREQUENT_COUNT = 8192, 20
 _CHUNK_BYTES = 2 << 20
+_PARAMETERS = "states int, train_tokens long, distinct_tokens long, tables binary"
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,45 @@ class Training:
             raise ValueError("a model has at least one state, and no negative number of iterations")
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A trained model, which can be stored and can score any table of documents."""
+
+    # Each ``word`` of the training texts with its ``occurrences``. The empty word is the end mark.
+    vocabulary: DataFrame
+    # Here a class stands for any one of its words, up to that word's count plus one.
+    tables: Tables
+    train_tokens: int
+    distinct_tokens: int
+
+    def score(self, documents: DataFrame) -> DataFrame:
+        """The columns of ``score_documents`` but ``held_out``. Nothing is learnt from the texts."""
+        entries = named(doc_id="bigint(NULL)", text="word", held_out="true")
+        known = self.vocabulary.select(*entries, "occurrences")
+        counts = CorpusCounts(_rows(documents, F.lit(True)).unionByName(known), _Tokens)
+        return _scored(_coded(counts, self.train_tokens), self).drop("held_out")
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder as two Parquet tables, its parameters last."""
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
+        sizes = len(self.tables.starts), self.train_tokens, self.distinct_tokens
+        row = (*sizes, self.tables.as_vector().astype("<f8").tobytes())
+        parameters = small_table(self.vocabulary.sparkSession, [row], _PARAMETERS)
+        parameters.write.parquet(f"{path}/parameters")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read what ``save`` wrote. The vocabulary stays a distributed table."""
+        states, tokens, distinct, vector = spark.read.parquet(f"{path}/parameters").first()
+        tables = Tables.from_vector(np.frombuffer(vector, "<f8"), states)
+        return cls(spark.read.parquet(f"{path}/vocabulary"), tables, tokens, distinct)
+
+
+def train(documents: DataFrame, training: Training = Training()) -> LanguageModel:
+    """Learn from all rows, for example from a trusted corpus by which others are to be judged."""
+    return _fit(_rows(documents, F.lit(False)), training)[0]
+
+
 def score_documents(
     documents: DataFrame, held_out: Column, training: Training = Training()
 ) -> DataFrame:
@@ -54,29 +96,56 @@ def score_documents(
     Returns ``doc_id``, ``held_out``, ``n_tokens``, the ``n_known`` of them that training has seen,
     all ``train_tokens``, the ``score`` (log10 probability of the text), its ``perplexity`` per
     token, and for comparison the ``base_score`` of an add-one unigram model. A null or empty text
-    is the end mark alone. Repeated rows all count. Without training rows, all classes are equally
-    likely and the base score is 0.
+    is the end mark alone, and a text of any length is scored whole. Repeated rows all count, and
+    other columns are ignored. Without training rows, all classes are equally likely and the base
+    score is 0.
     """
-    rows = docs.id_and_text(documents, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = CorpusCounts(rows, _Tokens)
-    n_train = counts.total()
+    model, coded = _fit(_rows(documents, held_out), training)
+    return _scored(coded, model)
+
+
+def _rows(documents: DataFrame, held_out: Column) -> DataFrame:
+    roles = named(held_out=F.coalesce(held_out, F.lit(False)), occurrences="0L")
+    return docs.id_and_text(documents, *roles)
+
+
+def _coded(counts: CorpusCounts, n_train: int) -> DataFrame:
     coded = counts.map_blocks(
         partial(_code, frequent=max(n_train // _FREQUENT_ONE_IN, _FREQUENT_COUNT)),
         "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, "
-        "classes binary, census binary",
+        "classes binary, census binary, occurrences long",
     )
+    texts = coded.where("occurrences = 0").drop("occurrences")
     # Texts of like length share a task, so that the recursions advance many at each step.
-    by_length = coded.withColumn("band", F.floor(F.log2("n_tokens"))).hint("rebalance", "band")
-    coded = tasks.settle(by_length.sortWithinPartitions("n_tokens", "doc_id"))
+    by_length = texts.withColumn("band", F.floor(F.log2("n_tokens"))).hint("rebalance", "band")
+    return tasks.settle(by_length.sortWithinPartitions("n_tokens", "doc_id"))
+
+
+def _fit(rows: DataFrame, training: Training) -> tuple[LanguageModel, DataFrame]:
+    """The model of the rows that are not held out, and all rows as sequences of its classes."""
+    counts = CorpusCounts(rows, _Tokens)
+    n_train = counts.total()
+    coded = _coded(counts, n_train)
 
     census = tasks.sum_over_chunks(coded.select("census").dropna(), _add_censuses, 2 * _CLASSES)
     seen, distinct = np.rint(census).reshape(2, _CLASSES)
     masses = seen + distinct + (np.arange(_CLASSES) >= _FIRST_SPELLING)
     masses[0] = seen[0] + 1
     model = _baum_welch(coded.where("NOT held_out"), masses / masses.sum(), training)
-    # With this division a class stands for any one of its words, up to that word's count plus one.
     per_word = Tables(model.starts, model.transitions, model.emissions / masses.clip(1)[:, None])
-    shared = documents.sparkSession.sparkContext.broadcast(per_word)
+    vocabulary = _vocabulary(rows.where("NOT held_out"))
+    return LanguageModel(vocabulary, per_word, n_train, int(distinct.sum())), coded
+
+
+def _vocabulary(rows: DataFrame) -> DataFrame:
+    lowered = F.translate(F.expr("nvl(text, '')"), ascii_uppercase, ascii_lowercase)
+    words = F.regexp_extract_all(lowered, F.lit(r"[^ \t-\r]+"), 0)
+    tokens = rows.select(F.explode(F.array_append(words, "")).alias("word"))
+    return tokens.groupBy("word").agg(*named(occurrences="count(*)"))
+
+
+def _scored(coded: DataFrame, model: LanguageModel) -> DataFrame:
+    shared = coded.sparkSession.sparkContext.broadcast(model.tables)
 
     def score(chunk: pa.RecordBatch) -> tasks.Columns:
         paths = hidden_markov.log_likelihoods(shared.value, *_sequences(chunk))
@@ -89,9 +158,10 @@ def score_documents(
         "score double",
         _CHUNK_BYTES,
     )
+    divisor = model.train_tokens + model.distinct_tokens + 1
     figures = named(
-        train_tokens=f"{n_train}L",
-        base_score=f"log_counts - n_tokens * log10({n_train + int(distinct.sum()) + 1}D)",
+        train_tokens=f"{model.train_tokens}L",
+        base_score=f"log_counts - n_tokens * log10({divisor}D)",
         score="score",
         perplexity="pow(10, -score / n_tokens)",
     )
@@ -150,7 +220,10 @@ class _FirstGuess:
 
 
 class _Tokens:
-    """The tokens of a block as ``numbers`` into its ``keys``; ``counts`` are of training rows."""
+    """The tokens of a block as ``numbers`` into its ``keys``; ``counts`` are of training rows.
+
+    A row with ``occurrences`` is an entry of a vocabulary, and adds them to its first token.
+    """
 
     def __init__(self, block: pa.RecordBatch):
         self.block, self.words = block, Words.of(block["text"], lower=True)
@@ -159,6 +232,8 @@ class _Tokens:
         self.keys, self.numbers = np.unique(tokens, return_inverse=True)
         learning = np.repeat(~block["held_out"].to_numpy(zero_copy_only=False), self.lengths)
         self.counts = np.bincount(self.numbers[learning], minlength=len(self.keys))
+        firsts = self.numbers[ragged.bounds_of(self.lengths)[:-1]]
+        np.add.at(self.counts, firsts, block["occurrences"].to_numpy())
 
 
 def _code(tokens: _Tokens, totals: np.ndarray, frequent: int) -> tasks.Columns:

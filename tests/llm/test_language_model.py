@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from patronage.llm import hidden_markov, language_model
 from patronage.llm.hidden_markov import Tables
-from patronage.llm.language_model import Training
-from tests.llm.corpora import lowered, odd_rows, prose, table, words_of
+from patronage.llm.language_model import LanguageModel, Training
+from tests.llm.corpora import lowered, odd_rows, prose, table, with_clashing_columns, words_of
 from tests.support import assert_same_rows, by_key
 
 
@@ -102,6 +102,24 @@ def test_word_order_is_learnt_from_training_rows_only(spark):
         assert late[i]["score"] == pytest.approx(alone[i]["score"], rel=1e-4)
 
 
+def test_a_stored_model_scores_other_texts_as_if_they_had_been_held_out(spark, tmp_path):
+    known = [(1000 + i, prose(i, 40)) for i in range(60)] + [(2000, None), (2001, "É\x0bÉ A\xa0a")]
+    others, training = [(i, prose(-i, 30)) for i in range(100, 110)] + odd_rows(), Training(4, 1)
+    language_model.train(table(spark, known), training).save(str(tmp_path))
+    model = LanguageModel.load(spark, str(tmp_path))
+    words = Counter(word for _, text in known for word in [*words_of(lowered(text)), ""])
+    assert dict(model.vocabulary.collect()) == words
+
+    held_out = F.expr("nvl(doc_id NOT BETWEEN 1000 AND 2001, true)")
+    together = language_model.score_documents(table(spark, known + others), held_out, training)
+    clashing = with_clashing_columns(table(spark, others)).withColumn("occurrences", F.lit(7))
+    apart, wanted = model.score(clashing), together.where("held_out").drop("held_out")
+    in_order = (rows.orderBy("doc_id", "n_tokens", "score").collect() for rows in (apart, wanted))
+    for found, expected in zip(*in_order, strict=True):
+        assert found[:4] == expected[:4] and found[4:] == pytest.approx(expected[4:], rel=1e-4)
+    assert model.score(table(spark, [])).isEmpty()
+
+
 def test_without_training_rows_every_text_still_gets_a_score(spark):
     documents = table(spark, [(1, "a b"), (2, None)])
     for row in language_model.score_documents(documents, F.lit(True)).collect():
