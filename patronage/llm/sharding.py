@@ -8,6 +8,8 @@ lead, and quotas grant the moves that save the most cut links per byte while no
 capacity. Documents without links then fill whatever room is left.
 """
 
+import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,11 +24,13 @@ from patronage.functions.sequences import with_running_total
 from patronage.llm import documents as docs
 from patronage.llm import tasks
 
-# Quotas are set per pair of shards, so their table is bounded by the square of this.
-MAX_SHARDS = 256
 # Documents are placed and moved in hashed lots, whose totals are all that is ever collected.
-_LOTS_PER_SHARD = 512
+_LOTS_PER_SHARD, _MAX_LOTS = 512, 1 << 20
+# With fewer than 64 lots for each, shards could not be evened out.
+MAX_SHARDS = _MAX_LOTS // 64
 _MOVING_LOTS = 2048
+# A sweep weighs the moves of most merit. Any beyond this number are asked for again in the next.
+_MOVES_PER_SWEEP = 1 << 18
 _MOVE = ["shard", "target", "merit", "lot"]
 _MEASURES = {"size": "nvl(octet_length(text), 0) + 1L", "text_crc32": "crc32(nvl(text, ''))"}
 
@@ -122,22 +126,22 @@ def _fill(
 
     With ``slack``, a lot gets none if the shards could then no longer end within it of the mean.
     """
-    lots, key = _LOTS_PER_SHARD * len(loads), f"xxhash64({identity})"
+    lots, key = min(_LOTS_PER_SHARD * len(loads), _MAX_LOTS), f"xxhash64({identity})"
     # A large row is a lot by itself, which at most doubles their number.
     rows = rows.withColumn("lot", F.expr(f"if(size > {total // lots}, {key}, pmod({key}, {lots}))"))
     mean, homes = total / len(loads), []
-
-    def can_end_even() -> bool:
-        filled_up = loads.clip(mean * (1 - slack))
-        return loads.max() <= mean * (1 + slack) and filled_up.sum() <= total + 0.5
+    floor, capacity = (0, np.inf) if slack is None else (mean * (1 - slack), mean * (1 + slack))
+    # The bytes that are not needed to bring every shard up to the floor.
+    spare = np.inf if slack is None else total + 0.5 - loads.clip(floor).sum()
+    lightest = sorted((load, shard) for shard, load in enumerate(loads.tolist()))
 
     for lot, size in sorted(rows.groupBy("lot").sum("size").collect(), key=lambda r: (-r[1], r[0])):
-        shard = int(loads.argmin())
-        loads[shard] += size
-        if slack is None or can_end_even():
+        load, shard = lightest[0]
+        above_floor = max(load + size, floor) - max(load, floor)
+        if load + size <= capacity and above_floor <= spare:
+            heapq.heapreplace(lightest, (load + size, shard))
             homes.append((lot, shard))
-        else:
-            loads[shard] -= size
+            loads[shard], spare = load + size, spare - above_floor
     table = small_table(rows.sparkSession, homes, "lot long, shard int")
     return rows.join(F.broadcast(table), "lot", "left").drop("lot")
 
@@ -227,7 +231,9 @@ def _sweep(
     idle, asked = 0, []
     for sweep in range(0 if graph.edges.isEmpty() else sharding.sweeps):
         wishes = tasks.settle_afresh(_wishes(state, graph, sweep, sharding.shards))
-        asked = wishes.where("merit IS NOT NULL").groupBy("may_move", *_MOVE).sum("size").collect()
+        lots = wishes.where("merit IS NOT NULL").groupBy("may_move", *_MOVE).sum("size")
+        best_first = F.desc("may_move"), F.desc("merit"), F.xxhash64(*_MOVE, F.lit(sweep))
+        asked = lots.orderBy(*best_first).take(_MOVES_PER_SWEEP)
         moves = np.array(sorted(row[1:] for row in asked if row.may_move), np.int64).reshape(-1, 5)
         granted = moves[grant_moves(moves, loads, total, sharding.slack), :4].tolist()
         quota = small_table(state.sparkSession, granted, ", ".join(f"{c} int" for c in _MOVE))
@@ -282,9 +288,13 @@ def grant_moves(moves: np.ndarray, loads: np.ndarray, total: int, slack: float)
     drained_below = np.minimum(floor, loads)
     filling = max(total - loads.sum(), np.maximum(floor - loads, 0).sum())
     cheapest = np.lexsort((lot, merit))
-    arriving = [iter(cheapest[target[cheapest] == shard]) for shard in range(len(loads))]
-    leaving = [iter(cheapest[source[cheapest] == shard]) for shard in range(len(loads))]
 
+    def queues(shards: np.ndarray) -> list[Iterator[int]]:
+        by_shard = cheapest[np.argsort(shards[cheapest], kind="stable")]
+        ends = np.bincount(shards, minlength=len(loads)).cumsum()
+        return list(map(iter, np.split(by_shard, ends[:-1])))
+
+    arriving, leaving = queues(target), queues(source)
     granted = np.ones(len(moves), bool)
     np.add.at(loads, target, size)
     np.subtract.at(loads, source, size)

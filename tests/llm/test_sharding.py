@@ -87,14 +87,24 @@ def test_no_group_is_split_if_all_texts_are_copies(spark, texts, copies):
     assert loads_of(placement) == pytest.approx([1] * 8, abs=0.02)
 
 
+def test_a_thousand_shards_are_even_and_split_no_group(spark):
+    documents = spark.range(120_000).selectExpr("id AS doc_id", "lpad(id DIV 2, 9, '0') AS text")
+    links = sharding.equal_text_links(documents)
+    placement = sharding.balanced_shards(documents, links, Sharding(shards=1000))
+    shards = dict(placement.select("doc_id", "shard").collect())
+    assert all(shards[i] == shards[i + 1] for i in range(0, 120_000, 2))
+    assert list(Counter(shards.values()).values()) == pytest.approx([120] * 1000, rel=0.02)
+
+
 def test_of_nine_equal_groups_only_one_is_split(spark):
     placement = by_equal_texts(table(spark, [(i, f"text {i % 9}") for i in range(1800)]))
     assert len({(row.text_crc32, row.shard) for row in placement}) == 8 + 8
     assert loads_of(placement) == pytest.approx([1] * 8, abs=0.021)
 
 
-@pytest.mark.parametrize("levels", [0, 2])
-def test_a_small_graph_gets_the_best_of_all_even_cuts(spark, levels):
+@pytest.mark.parametrize(("levels", "moves"), [(0, 1000), (2, 1000), (0, 2)])
+def test_a_small_graph_gets_the_best_of_all_even_cuts(spark, monkeypatch, levels, moves):
+    monkeypatch.setattr(sharding, "_MOVES_PER_SWEEP", moves)
     pairs = [(a, b) for a, b in combinations(range(12), 2) if a % 2 == b % 2] + [(0, 1)]
     best = min(
         sum((a in half) != (b in half) for a, b in pairs) for half in combinations(range(12), 6)
