@@ -4,35 +4,42 @@ A *journal* is an append-only table of the lines that a job has admitted, with t
 batch that brought each. It takes the place of a streaming ``dropDuplicates``, whose state could
 never expire here and which would send all copies of a much-repeated line to one task. A batch is
 written there first, so all that follows from it can be completed or rebuilt later.
+
+A large batch is split by posting date. A small one is split into periods of 2, 4, 8 or more days,
+so that it does not become many tiny files. A period's name tells its first day and its length.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import CheckFailed
-from patronage.functions.frames import materialize, small_table
+from patronage.functions.frames import materialize, scalar, small_table
 from patronage.operators.transactions import classify
 from patronage.settings import LedgerRules
 from patronage.sources import schemas
 from patronage.sources.store import StageStore
 from patronage.streaming.steps import HISTORY, Step, has_batch
 
-_DATE = "posted_date"
-_LEAST_ROWS_PER_TASK = 2000
+_PERIOD = "posted_period"
+_DAY, _DAY_ZERO = "unix_date(date(posted_ts))", date(1970, 1, 1)
+_LENGTHS = [1 << bits for bits in range(10)]
+_LEAST_ROWS = 2000
 # What a journal adds to the lines in it.
-JOURNAL_COLUMNS = ("batch", _DATE)
+JOURNAL_COLUMNS = ("batch", _PERIOD)
 
 
 class Journal:
-    """The journal ``table`` of a store, split by posting date. It is created if it is absent."""
+    """The journal ``table`` of a store, split by posting time. It is created if it is absent."""
 
     def __init__(self, store: StageStore, table: str, rules: LedgerRules):
         self.store, self.table, self.rules = store, table, rules
         self.no_lines = classify(small_table(store.spark, [], schemas.FEED), rules)
         if (commit := store.commit(table)) is None:
             empty = _entries(self.no_lines, HISTORY)
-            store.write(table, empty, partition_by=[_DATE], notes={"batch": HISTORY})
-        elif commit.partition_by != [_DATE]:
+            store.write(table, empty, partition_by=[_PERIOD], notes={"batch": HISTORY})
+        elif commit.partition_by != [_PERIOD]:
             raise CheckFailed(f"{store.path(table)} has an earlier layout; use a new folder")
 
     def last_batch(self) -> int:
@@ -53,11 +60,11 @@ class Journal:
         """The classified lines of a numbered batch that no earlier batch has brought, each once.
 
         Deliveries of one line are equal in every column. So copies collapse before the shuffle, and
-        only the posting dates of the deliveries are read from the journal.
+        only the periods in which the deliveries were posted are read from the journal.
         """
         deliveries = schemas.require(deliveries, schemas.FEED, "feed batch")
-        days = [day for (day,) in deliveries.select(F.to_date("posted_ts")).distinct().collect()]
-        seen = self.store.read(self.table).where(F.col(_DATE).isin(days)).where(f"batch < {batch}")
+        periods = _periods_around(scalar(deliveries, f"collect_set({_DAY})"))
+        seen = self.store.read(self.table).where(periods).where(f"batch < {batch}")
         once = deliveries.select(*schemas.FEED.names).distinct()
         return classify(once.join(seen.select("line_id"), "line_id", "left_anti"), self.rules)
 
@@ -67,12 +74,15 @@ class Journal:
             return
         most = int(self.store.spark.conf.get("spark.sql.shuffle.partitions"))
 
-        def by_day(entries: DataFrame) -> DataFrame:
-            """Few files for each date, but several for one that is too large for a task."""
-            tasks = min(entries.count() // _LEAST_ROWS_PER_TASK + 1, most)
-            return entries.repartitionByRange(tasks, _DATE, "line_id")
+        def split(entries: DataFrame) -> DataFrame:
+            """Few files for each period, but several for a date that is too large for a task."""
+            count, days = scalar(entries, f"struct(count(*), collect_set({_DAY}))")
+            files = count // _LEAST_ROWS + 1
+            fitting = (n for n in _LENGTHS if len({day // n for day in days}) <= files)
+            entries = entries.withColumn(_PERIOD, _period(next(fitting, _LENGTHS[-1])))
+            return entries.repartitionByRange(min(files, most), _PERIOD, "line_id")
 
-        self.store.add(self.table, _entries(lines, batch), notes={"batch": batch}, arrange=by_day)
+        self.store.add(self.table, _entries(lines, batch), notes={"batch": batch}, arrange=split)
 
     def admit(self, deliveries: DataFrame, batch: int) -> Step:
         """Record and return the new lines of a batch; the same ones if the batch is run again."""
@@ -82,4 +92,14 @@ class Journal:
 
 
 def _entries(lines: DataFrame, batch: int) -> DataFrame:
-    return lines.withColumns({"batch": F.lit(batch), _DATE: F.to_date("posted_ts")})
+    return lines.withColumns({"batch": F.lit(batch), _PERIOD: _period(1)})
+
+
+def _period(length: int) -> Column:
+    return F.expr(f"concat(date_from_unix_date({_DAY} - pmod({_DAY}, {length})), '_{length}d')")
+
+
+def _periods_around(days: list[int]) -> Column:
+    """The condition that holds for every period, of any length, with one of the days in it."""
+    names = {f"'{_DAY_ZERO + timedelta(day - day % n)}_{n}d'" for day in days for n in _LENGTHS}
+    return F.expr(f"{_PERIOD} IN ({', '.join(sorted(names))})" if names else "false")

@@ -222,6 +222,25 @@ def test_what_a_batch_reads_does_not_grow_with_the_history(spark, tmp_path):
         assert 0 < long <= 2 * short
 
 
+def test_redeliveries_are_found_in_short_long_and_folded_periods(spark, store, monkeypatch):
+    monkeypatch.setattr("patronage.streaming.journal._LEAST_ROWS", 10)
+    monkeypatch.setattr("patronage.sources.store._FOLD_EVERY", 3)
+    journal, seen, periods = Journal(store, "journal", DEFAULTS.ledger), set(), []
+    moment = "TIMESTAMP_NTZ '1969-12-24 23:30' + make_interval(0, 0, 0, int(id DIV 20))"
+    for batch, every in enumerate((2, 15, 7, 1)):
+        deliveries = spark.range(0, 320, every, 2).selectExpr(
+            *("id AS line_id", f"{moment} AS posted_ts", "'1' AS invoice", "'10001' AS stock_code"),
+            *("'' AS description", "1L AS quantity", f"{moment} AS invoice_ts"),
+            *("CAST(1 AS decimal(18,4)) AS price", "id AS customer_id", "'Home' AS country"),
+        )
+        admitted = [row.line_id for row in journal.admit(deliveries, batch).lines.collect()]
+        assert sorted(admitted) == sorted(set(range(0, 320, every)) - seen)
+        seen.update(admitted)
+        periods.append({path.split("/")[-2] for path in store.read_newest("journal").inputFiles()})
+    assert len(periods[0]) == 16 and journal.lines().count() == 320
+    assert periods[1] == {"posted_period=1969-12-24_8d", "posted_period=1970-01-01_8d"}
+
+
 def test_a_history_given_as_rows_is_known_by_its_content(spark, store, deliver):
     def cohorts(*ledger):
         fed = [delivery(1, "2011-05-01", NEW_SALE)]
