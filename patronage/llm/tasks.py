@@ -146,7 +146,7 @@ def settle(frame: DataFrame) -> DataFrame:
     A job of several such steps then needs disk for its largest shuffle rather than for all.
     """
     stored = materialize(frame)
-    frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    frame.rdd.cleanShuffleDependencies(blocking=True)
     return stored
 
 

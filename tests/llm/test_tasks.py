@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -52,3 +53,19 @@ def test_the_size_estimate_of_a_loop_does_not_grow(spark):
     for _ in range(4):
         state = tasks.settle_afresh(state.join(state.alias("again"), "id"))
     assert state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
+def test_a_settled_frame_leaves_no_shuffle_files(spark):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disks.localDirsString()]
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    counts = spark.range(0, 9000, 1, 4).groupBy(F.expr("id % 3")).count()
+    counts.collect()
+    assert shuffle_files() - before
+    stored = tasks.settle(counts)
+    assert not shuffle_files() - before
+    assert [row["count"] for row in stored.collect()] == [3000] * 3
