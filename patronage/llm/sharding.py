@@ -113,10 +113,17 @@ def write_shards(documents: DataFrame, placement: DataFrame, path: str) -> None:
 
 
 def cut_links(placement: DataFrame, links: DataFrame) -> int:
-    """How many of the links run between different shards."""
-    shards = placement.groupBy("doc_id").agg(*named(shard="min(shard)"))
-    ends = links.select("doc_id", "linked_id").join(shards, "doc_id")
-    return ends.join(shards.toDF("linked_id", "other"), "linked_id").where("shard <> other").count()
+    """How many of the links run between different shards. Those of unknown or null ids do not.
+
+    A document at either end of most links is no burden: the first join is salted, and the links are
+    counted per shard before the second.
+    """
+    shards = placement.groupBy(*named(doc_id="bigint(doc_id)")).agg(*named(shard="min(shard)"))
+    ends = links.select(*named(doc_id="bigint(doc_id)", linked_id="bigint(linked_id)"))
+    leaving = tasks.salted_join(ends, shards, "doc_id", "linked_id")
+    bundles = leaving.groupBy("linked_id", "shard").agg(*named(links="count(*)"))
+    arriving = bundles.join(shards.toDF("linked_id", "other"), "linked_id")
+    return scalar(arriving.where("shard <> other"), "nvl(sum(links), 0)")
 
 
 def _fill(

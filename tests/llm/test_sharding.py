@@ -112,3 +112,13 @@ def test_a_small_graph_gets_the_best_of_all_even_cuts(spark, monkeypatch, levels
     links = table(spark, pairs, schema="doc_id long, linked_id long")
     documents, halves = table(spark, [(i, "") for i in range(12)]), Sharding(2, 0.34, levels)
     assert sharding.cut_links(sharding.balanced_shards(documents, links, halves), links) == best
+
+
+def test_cut_links_are_counted_around_a_hub_at_either_end(spark, many_tasks):
+    homes = {doc_id: doc_id % 5 for doc_id in range(900)}
+    links = [link for i in range(1, 1000) for link in ((0, i), (i, 0), (i, i // 2))] + [(None, 1)]
+    wanted = sum(homes[a] != homes[b] for a, b in links if a in homes and b in homes)
+    placement = table(spark, homes.items(), schema="doc_id long, shard int")
+    linked = table(spark, links, schema="doc_id int, linked_id int")
+    assert sharding.cut_links(placement, linked) == wanted
+    assert sharding.cut_links(placement, linked.limit(0)) == 0
