@@ -2,18 +2,18 @@
 
 The fold looks pairs up in a literal map of the ranks. Spark interprets it, which is slow, so it
 only ever sees distinct words. Those that several tasks meet are merged once for all and shared as a
-lexicon of bounded size. A task numbers its other words, has them merged as it goes, and spells out
-its texts from the numbers, so texts are never shuffled. The ids are those that ``tiktoken`` gives.
+lexicon of bounded size. A task cuts each chunk of texts into runs of such words and the words
+between them. Spark merges the latter and joins the pieces, so texts are never shuffled and a task
+needs just one Python worker. The ids are those that ``tiktoken`` gives.
 """
 
 import base64
 import heapq
 import json
 import zlib
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache, partial
-from itertools import accumulate, count
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ _REMEMBERED_BYTES = 24 << 20
 _PLACES = 1 << 32
 _NO_RANK = (1 << 31) - 1
 _RANKS_PER_BUCKET = 3
-_NUMBERED = "doc_ids array<long>, counts binary, numbers binary, known long, words array<binary>"
+_CUT = "doc_ids array<long>, pieces array<array<int>>, known array<array<int>>, words array<binary>"
 
 
 def encode(
@@ -56,16 +56,20 @@ def encode(
     """
     rows = docs.id_and_text(documents)
     chunk_bytes = min(_CHUNK_BYTES, tasks.chunk_size(rows.sparkSession))
-    ids = merged_words(F.col("words"), vocabulary, fold_bytes).alias("ids")
+    ids = merged_words(F.col("words"), vocabulary, fold_bytes)
     widespread = _widespread_words(rows, lexicon_bytes, fold_bytes, chunk_bytes)
-    lexicon = _Lexicon(widespread.select("words", ids))
+    lexicon = _Lexicon(widespread.select("words", ids.alias("ids")))
 
-    number = partial(_number_words, lexicon=lexicon, room=_REMEMBERED_BYTES)
-    numbered = tasks.map_partitions(rows, number, _NUMBERED, chunk_bytes)
-    overlong = F.filter("words", lambda word: F.octet_length(word) > fold_bytes).alias("overlong")
-    merged = numbered.select(*numbered.drop("words").columns, ids, overlong)
-    spell = partial(_spell_texts, lexicon=lexicon, vocabulary=vocabulary)
-    return tasks.map_partitions(merged, spell, "doc_id long, ids array<int>")
+    def texts(table: Column) -> Column:
+        def text(doc_id: Column, pieces: Column) -> Column:
+            joined = F.flatten(F.transform(pieces, lambda piece: table[piece]))
+            return F.struct(*named(doc_id=doc_id, ids=joined))
+
+        return F.zip_with("doc_ids", "pieces", text)
+
+    cut = partial(_cut_texts, lexicon=lexicon, vocabulary=vocabulary, fold_bytes=fold_bytes)
+    chunks = tasks.map_chunks(rows, cut, _CUT, chunk_bytes)
+    return chunks.select(F.inline(_let(F.concat("known", ids), texts)))
 
 
 def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -212,7 +216,7 @@ class _Lexicon:
         order = np.argsort(hashes)
         ids, self.size = ids.take(order), len(words)
         self._words = share((hashes[order], words.take(order)))
-        self._ids = share((ids.flatten().to_numpy(), ids.value_lengths().to_numpy()))
+        self._ids = share((ids.flatten().to_numpy(), ragged.bounds_of(ids.value_lengths())))
 
     def numbers_of(self, words: pa.Array) -> np.ndarray:
         """The number of each word, or -1. A hash finds the place, and the bytes decide."""
@@ -222,10 +226,13 @@ class _Lexicon:
         places = np.searchsorted(hashes, _hashes_of(words)).clip(max=self.size - 1)
         return np.where(pc.equal(known.take(places), words), places, -1)
 
-    @property
-    def ids(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words end to end, and how many each has."""
-        return self._ids.value
+    def ids_of(self, numbers: np.ndarray, firsts: np.ndarray) -> pa.Array:
+        """The ids of runs of numbered words, which start at the places ``firsts``."""
+        ids, bounds = self._ids.value
+        starts = bounds[numbers]
+        sizes = bounds[numbers + 1] - starts
+        edges = ragged.bounds_of(sizes)[np.append(firsts, len(numbers))]
+        return pa.ListArray.from_arrays(edges, ids[ragged.ranges(starts, sizes)])
 
 
 def _hashes_of(words: pa.Array) -> np.ndarray:
@@ -234,49 +241,36 @@ def _hashes_of(words: pa.Array) -> np.ndarray:
     return Words(data, cuts[:-1], cuts[1:], np.arange(len(cuts)), cuts).hashes
 
 
-def _number_words(
-    chunks: Iterator[pa.RecordBatch], lexicon: _Lexicon, room: int
-) -> Iterator[tasks.Columns]:
-    """A row per chunk: the numbers of its words, and the new words that follow those ``known``."""
-    held = room
-    for chunk in chunks:
-        if held >= room:
-            numbering, held = defaultdict(count(lexicon.size).__next__), 0
-        distinct, which, counts = _distinct_words(chunk["text"])
-        numbers, known = lexicon.numbers_of(distinct), lexicon.size + len(numbering)
-        rare = np.flatnonzero(numbers < 0)
-        numbers[rare] = [numbering[word] for word in distinct.take(rare).to_pylist()]
-        new = distinct.filter(numbers >= known)
-        held += new.nbytes
-        yield {
-            "doc_ids": [chunk["doc_id"].to_pylist()],
-            "counts": [counts.tobytes()],
-            "numbers": [numbers.astype(np.int32)[which].tobytes()],
-            "known": [known],
-            "words": [new.to_pylist()],
-        }
-
-
-def _spell_texts(
-    chunks: Iterator[pa.RecordBatch], lexicon: _Lexicon, vocabulary: Vocabulary
-) -> Iterator[tasks.Columns]:
-    """The ids of each text, from the numbers of its words and the ids of all words so far."""
-    ids, lengths = lexicon.ids
-    bounds = ragged.bounds_of(lengths)
-    for row in (row for chunk in chunks for row in chunk.to_struct_array()):
-        merged, known = row["ids"].values, row["known"].as_py()
-        if merged.null_count:
-            by_heap = (merge_by_heap(word.as_py(), _ranks(vocabulary)) for word in row["overlong"])
-            merged = pa.array([own or next(by_heap) for own in merged.to_pylist()], merged.type)
-        ids = np.append(ids[: bounds[known]], merged.flatten())
-        bounds = np.append(bounds[:known], bounds[known] + ragged.bounds_of(merged.value_lengths()))
-
-        numbers = np.frombuffer(row["numbers"].as_buffer(), np.int32)
-        counts, starts = np.frombuffer(row["counts"].as_buffer(), np.int64), bounds[numbers]
-        sizes = bounds[1:][numbers] - starts
-        edges = ragged.bounds_of(sizes)[ragged.bounds_of(counts)]
-        spelled = pa.ListArray.from_arrays(edges, ids[ragged.ranges(starts, sizes)])
-        yield {"doc_id": row["doc_ids"].values, "ids": spelled}
+def _cut_texts(
+    chunk: pa.RecordBatch, lexicon: _Lexicon, vocabulary: Vocabulary, fold_bytes: int
+) -> tasks.Columns:
+    """One row with the ``pieces`` of each text, as places in ``known`` followed by ``words``.
+
+    Known are the ids of each run of the lexicon's words, and those of the words beyond
+    ``fold_bytes``. The other distinct words are left to the fold.
+    """
+    distinct, which, counts = _distinct_words(chunk["text"])
+    numbers, edges = lexicon.numbers_of(distinct), ragged.bounds_of(counts)
+    listed = numbers[which] >= 0
+    cuts = np.append(~listed, True) | np.append(True, ~listed)
+    cuts[edges] = True
+    firsts = np.flatnonzero(cuts[:-1])
+    runs = lexicon.ids_of(numbers[which[listed]], np.flatnonzero(cuts[:-1][listed]))
+
+    is_long = pc.binary_length(distinct).to_numpy() > fold_bytes
+    overlong, rare = np.flatnonzero(is_long), np.flatnonzero((numbers < 0) & ~is_long)
+    by_heap = [merge_by_heap(word.as_py(), _ranks(vocabulary)) for word in distinct.take(overlong)]
+    places = np.zeros(len(distinct), np.int32)
+    places[np.append(overlong, rare)] = len(runs) + np.arange(len(overlong) + len(rare))
+    pieces = places[which[firsts]]
+    pieces[listed[firsts]] = np.arange(len(runs))
+    columns = {
+        "doc_ids": chunk["doc_id"],
+        "pieces": pa.ListArray.from_arrays(np.searchsorted(firsts, edges), pieces),
+        "known": pa.concat_arrays([runs, pa.array(by_heap, runs.type)]),
+        "words": distinct.take(rare),
+    }
+    return {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in columns.items()}
 
 
 def merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:

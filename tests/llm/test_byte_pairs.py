@@ -95,3 +95,8 @@ def test_the_job_digests_what_the_library_gives_and_shuffles_no_text(spark, samp
     found = jobs.encoding_round_trip(spark, sample)
     assert in_any_order(found.collect()) == in_any_order(wanted)
     assert "Shuffled" not in found.rdd.toDebugString().decode()
+
+
+def test_a_task_needs_just_one_python_worker(spark, multilingual, capsys):
+    byte_pairs.encode(table(spark, [(1, "some words")]), multilingual).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
