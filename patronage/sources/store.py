@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.functions.columns import quoted
-from patronage.session import run_together, shared_folder
+from patronage.session import default_setting, run_together, shared_folder
 from patronage.sources.files import Files
 
 _VERSION = "stage_version"
@@ -30,6 +30,11 @@ _POINTER = "CURRENT"
 # Every 16th addition absorbs the 15 before it, every 256th also 15 such folds, and so on. A table
 # so stays at a few dozen folders, and a row is rewritten only a few times in its life.
 _FOLD_EVERY = 16
+# Left to itself, Spark sorts all rows of a task by partition before it writes the first. With a
+# file open for each partition they stream through; a task that meets more sorts only the rest.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "48"
+# Each open file holds a row group and some pages in memory.
+_SMALL_BUFFERS = {"parquet.block.size": str(16 << 20), "parquet.page.size": str(256 << 10)}
 
 
 @dataclass(frozen=True)
@@ -199,7 +204,12 @@ class StageStore:
     def _write_version(self, table: str, rows: DataFrame, commit: Commit) -> Commit:
         version = max(self._versions(table), default=0) + 1
         folder = self._folder(table, version)
-        rows.write.options(**commit.options).partitionBy(commit.partition_by).parquet(folder)
+        if commit.partition_by:
+            writer = rows.write.options(**{**_SMALL_BUFFERS, **commit.options})
+            with default_setting(rows.sparkSession, *_OPEN_FILES):
+                writer.partitionBy(commit.partition_by).parquet(folder)
+        else:
+            rows.write.options(**commit.options).parquet(folder)
         volume = list(self.files.volume(folder))
         return replace(commit, versions=[*commit.versions, version], volume=volume)
 

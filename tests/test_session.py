@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from patronage.session import run_together, shared_folder
+from patronage.session import default_setting, run_together, shared_folder
 
 
 def cluster_session(checkpoint_dir: str | None) -> Mock:
@@ -37,3 +37,20 @@ def test_concurrent_tasks_overlap_and_keep_the_callers_properties(spark):
         assert run_together(spark, task, task) == ["branch", "branch"]
     finally:
         context.setLocalProperty("shop", None)
+
+
+def test_a_default_setting_lasts_until_its_last_user_leaves(spark):
+    first, second = (default_setting(spark, "spark.shop", "branch") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.shop") == "branch"
+    assert spark.conf.get("spark.shop", None) is None
+
+
+def test_a_default_setting_yields_to_the_sessions_own(spark):
+    session = spark.newSession()
+    session.conf.set("spark.shop", "main")
+    with default_setting(session, "spark.shop", "branch"):
+        assert session.conf.get("spark.shop") == "main"
+    assert session.conf.get("spark.shop") == "main"

@@ -1,6 +1,8 @@
+import time
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -82,3 +84,25 @@ def test_other_readers_get_the_current_rows_or_an_error(spark, store, table):
     for read in (spark.read.parquet, pq.read_table):
         with pytest.raises(Exception, match="CURRENT"):
             read(str(folder))
+
+
+def test_partitions_are_written_while_a_task_still_reads(spark, store):
+    folder = Path(store.path("things"))
+
+    def rows_then_open_files(_):
+        for _ in range(20):
+            yield pa.record_batch({"month": [1, 2, 3] * 5000, "files": [0] * 15_000})
+        deadline = time.monotonic() + 30
+        while (files := len(list(folder.rglob("*.parquet")))) < 3 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        yield pa.record_batch({"month": [1], "files": [files]})
+
+    rows = spark.range(0, 1, 1, 1).mapInArrow(rows_then_open_files, "month long, files long")
+    stored = store.write("things", rows, partition_by=["month"])
+    assert stored.selectExpr("count(*)", "max(files)").first() == (300_001, 3)
+
+
+def test_a_task_may_meet_more_partitions_than_it_keeps_open(spark, store):
+    rows = spark.range(0, 300, 1, 1).selectExpr("id", "id % 60 AS month")
+    stored = store.write("things", rows, partition_by=["month"])
+    assert sorted(stored.collect()) == rows.collect()
