@@ -106,3 +106,14 @@ def test_a_task_may_meet_more_partitions_than_it_keeps_open(spark, store):
     rows = spark.range(0, 300, 1, 1).selectExpr("id", "id % 60 AS month")
     stored = store.write("things", rows, partition_by=["month"])
     assert sorted(stored.collect()) == rows.collect()
+
+
+@pytest.mark.parametrize("chosen, used", [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_partitioned_tables_are_packed_densely_by_default(spark, tmp_path, chosen, used):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    rows = session.range(0, 10, 1, 1).selectExpr("id", "1 AS month")
+    StageStore(session, str(tmp_path)).write("things", rows, partition_by=["month"])
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == used
