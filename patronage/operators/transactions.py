@@ -86,15 +86,18 @@ def in_period(lines: DataFrame, until: Cutoff, after: Cutoff | None = None) -> D
 
 def type_summary(lines: DataFrame) -> DataFrame:
     """Lines, distinct invoices and customers, units and value of each transaction type."""
+    # Two distinct counts in one aggregate would hold every invoice several times over in a task.
+    invoices = lines.groupBy("transaction_type", "invoice").agg(
+        *named(lines="count(*)", quantity="sum(quantity)", value="sum(line_value)")
+    )
     by_type = (
-        lines.groupBy("transaction_type", "invoice", "customer_id")
-        .agg(*named(lines="count(*)", quantity="sum(quantity)", value="sum(line_value)"))
+        stacked([invoices, lines.select("transaction_type", "customer_id").distinct()])
         .groupBy("transaction_type")
         .agg(
             *named(
                 line_count="sum(lines)",
-                unique_invoices="count(DISTINCT invoice)",
-                unique_customers="count(DISTINCT customer_id)",
+                unique_invoices="count(invoice)",
+                unique_customers="count(customer_id)",
                 total_quantity="sum(quantity)",
                 total_value=money_sum("value"),
             )
