@@ -8,6 +8,7 @@ from patronage.plans.catalogue import JOBS
 STORING_LINES = [
     "merge_feed_into_ledger",
     "classify_transactions",
+    "revenue_tiers",
 ]
 
 
