@@ -18,6 +18,8 @@ _SALTED_KEYS = 1000
 _SALTS = 1024
 # Frequent keys are looked for in this share of the rows. That affects balance, not results.
 _PROBED_SHARE = 0.001
+_FILTER_WORDS = 4
+_COUNTED_PER_TASK = 500_000
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -72,6 +74,24 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
     return rows.agg(*named(**{name: f"any_value({name}, true)" for name in rows.columns}))
 
 
+def count_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each distinct key and its number of ``copies``, where most keys occur just once.
+
+    A plain grouping would hold nearly all rows that a task reads. Here they are first dealt out to
+    as many tasks as their number calls for. Only keys that would fill a task by themselves are
+    added up before the shuffle.
+    """
+    rows, hashed, copies = rows.select(*key), F.xxhash64(*key), named(copies="count(*)")
+    probed = materialize(rows.sample(_PROBED_SHARE, seed=0).groupBy(hashed.alias("key")).count())
+    per_task = _COUNTED_PER_TASK * _PROBED_SHARE
+    needed = int(scalar(probed, "nvl(sum(count), 0)") / per_task) + 1
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+    largest = probed.where(F.col("count") >= per_task).orderBy(F.desc("count")).take(_SALTED_KEYS)
+    is_frequent = hashed.isin([row.key for row in largest])
+    rare = rows.where(~is_frequent).repartition(tasks, *key)
+    return stacked(part.groupBy(*key).agg(*copies) for part in (rare, rows.where(is_frequent)))
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -79,7 +99,8 @@ def lookup_join(
 
     The lookup is computed and measured, and broadcast if it is small. Otherwise the most frequent
     keys are salted with the number of the row's input partition, which also spreads rows that are
-    equal in every column.
+    equal in every column. A semi join first drops most rows without a match, so that they are not
+    shuffled. The key must have the same types on both sides.
     """
     lookup = materialize(lookup)
     if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
@@ -87,12 +108,30 @@ def lookup_join(
     key = F.xxhash64(*on)
     probed = rows.sample(_PROBED_SHARE, seed=0).groupBy(key.alias("key")).count()
     frequent = [row.key for row in probed.orderBy(F.desc("count")).take(_SALTED_KEYS)]
+    if how == "left_semi":
+        rows = _possible_matches(rows, lookup, key)
     salts = F.when(key.isin(frequent), _SALTS).otherwise(1)
     salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), salts))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
+def _possible_matches(rows: DataFrame, lookup: DataFrame, hashed: Column) -> DataFrame:
+    """All rows whose hash is in the lookup, and some others, by a Bloom filter of bounded size.
+
+    A hash chooses one row of the filter, and one bit in each word of that row.
+    """
+    slots = max(MAX_BROADCAST_BYTES // (32 + 16 * (1 + _FILTER_WORDS)), 1)
+    slot = F.shiftrightunsigned(hashed, 6 * _FILTER_WORDS) % slots
+    places = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_FILTER_WORDS)]
+    bits = [F.call_function("shiftleft", F.expr("1L"), place) for place in places]
+    words = lookup.groupBy(slot.alias("_slot")).agg(
+        *(F.bit_or(bit).alias(f"_word{n}") for n, bit in enumerate(bits))
+    )
+    are_set = [F.col(f"_word{n}").bitwiseAND(bit) != 0 for n, bit in enumerate(bits)]
+    return rows.join(F.broadcast(words), [slot == F.col("_slot"), *are_set], "left_semi")
+
+
 def _size_in_bytes(flat: DataFrame) -> int:
     """The room that a table of plain columns takes as the hash table of a join."""
     texts = [f"nvl(octet_length({name}), 0)" for name, kind in flat.dtypes if kind == "string"]

@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import ALL, named, percent, quoted
-from patronage.functions.frames import as_report, lookup_join, materialize, side_by_side
+from patronage.functions.frames import (
+    as_report,
+    count_copies,
+    lookup_join,
+    materialize,
+    side_by_side,
+)
 from patronage.settings import DEFAULTS, LedgerRules
 
 # Lines equal in these columns look like one sale entered twice.
@@ -54,7 +60,7 @@ def duplicates(ledger: DataFrame) -> DataFrame:
     Few lines repeat, so hashes of the key find the suspects and only those are compared in full.
     """
     hashed = ledger.withColumn("_hash", F.xxhash64(*DUPLICATE_KEY))
-    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    repeated = count_copies(hashed, ["_hash"]).where("copies > 1").select("_hash")
     return (
         lookup_join(hashed, repeated, ["_hash"], "left_semi")
         .groupBy(*map(quoted, ledger.columns))

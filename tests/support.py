@@ -86,3 +86,21 @@ def rows_scanned(frame: DataFrame) -> int:
 
     frame.collect()
     return below(frame._jdf.queryExecution().executedPlan())
+
+
+def rows_shuffled(frame: DataFrame) -> int:
+    """Run a frame, and count the rows that all its shuffles write."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        rows = sum(below(node.children().apply(i)) for i in range(node.children().size()))
+        if kind == "ShuffleExchangeExec":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        return rows
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())

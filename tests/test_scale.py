@@ -15,7 +15,7 @@ from patronage.plans.analysis import classified_lines
 from patronage.plans.catalogue import JOBS
 from patronage.settings import DEFAULTS
 from tests import brute_force
-from tests.support import assert_same_rows, expected, rows_scanned
+from tests.support import assert_same_rows, expected, rows_scanned, rows_shuffled
 
 ROWS = 60_000
 
@@ -102,3 +102,14 @@ def test_rolled_up_lines_give_the_results_of_the_lines(spark, awkward):
         lambda rows: naive.naive_measures(rows, periods.cutoff.day),
     ):
         assert_same_rows(operator(transactions.rolled_up(lines)), operator(lines))
+
+
+def test_copies_are_counted_in_tasks_of_bounded_size(lopsided, monkeypatch):
+    monkeypatch.setattr(frames, "_COUNTED_PER_TASK", 2000)
+    monkeypatch.setattr(frames, "_PROBED_SHARE", 0.1)
+
+    counted = frames.count_copies(lopsided, ["key"])
+
+    assert rows_shuffled(counted) < 0.51 * ROWS
+    assert largest_task(counted, "copies") < 2000 / ROWS
+    assert dict(counted.collect()) == {0: ROWS // 2} | dict.fromkeys(range(1, ROWS, 2), 1)

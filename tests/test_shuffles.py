@@ -1,6 +1,20 @@
 """Joins and groupings hold and shuffle no more rows than they need."""
 
+from patronage.functions import frames
 from patronage.plans.catalogue import JOBS
+from tests.support import rows_shuffled
+
+
+def test_a_semi_join_with_a_large_lookup_shuffles_few_other_rows(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 20_000)
+    monkeypatch.setattr(frames, "_SALTS", 2)
+    rows = spark.range(100_000).selectExpr("nullif(id, 7) AS key")
+    lookup = spark.range(0, 100_000, 50).selectExpr("id AS key")
+
+    joined = frames.lookup_join(rows, lookup, ["key"], "left_semi")
+
+    assert rows_shuffled(joined) < 10_000
+    assert sorted(row.key for row in joined.collect()) == list(range(0, 100_000, 50))
 
 
 def test_the_type_summary_does_not_multiply_invoices(spark, awkward, capsys):
