@@ -9,6 +9,7 @@ STORING_LINES = [
     "merge_feed_into_ledger",
     "classify_transactions",
     "revenue_tiers",
+    "checked_refresh",
 ]
 
 
