@@ -10,6 +10,7 @@ STORING_LINES = [
     "classify_transactions",
     "revenue_tiers",
     "checked_refresh",
+    "cohort_membership_audit",
 ]
 
 
