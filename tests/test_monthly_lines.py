@@ -11,6 +11,7 @@ STORING_LINES = [
     "revenue_tiers",
     "checked_refresh",
     "cohort_membership_audit",
+    "resume_refresh",
 ]
 
 
