@@ -12,6 +12,7 @@ STORING_LINES = [
     "checked_refresh",
     "cohort_membership_audit",
     "resume_refresh",
+    "stage_invariants",
 ]
 
 
