@@ -13,6 +13,7 @@ STORING_LINES = [
     "cohort_membership_audit",
     "resume_refresh",
     "stage_invariants",
+    "full_refresh",
 ]
 
 
