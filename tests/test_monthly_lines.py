@@ -14,6 +14,7 @@ STORING_LINES = [
     "resume_refresh",
     "stage_invariants",
     "full_refresh",
+    "reconcile_chain",
 ]
 
 
