@@ -11,7 +11,7 @@ from patronage.functions.columns import (
     percent,
     time_literal,
 )
-from patronage.functions.frames import as_report, stacked
+from patronage.functions.frames import as_report, count_copies, stacked
 from patronage.operators.profiling import DUPLICATE_KEY
 from patronage.settings import DEFAULTS, Cutoff, LedgerRules, Reporting
 from patronage.sources import schemas
@@ -166,9 +166,7 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
 def dedup_impact(lines: DataFrame) -> DataFrame:
     """One row with the sales revenue that removing repeated lines would take away."""
     return (
-        lines.where(IS_SALE)
-        .groupBy(*DUPLICATE_KEY)
-        .agg(*named(copies="count(*)"))
+        count_copies(lines.where(IS_SALE), DUPLICATE_KEY)
         .agg(
             *named(
                 sale_lines="coalesce(sum(copies), 0)",

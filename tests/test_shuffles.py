@@ -20,3 +20,8 @@ def test_a_semi_join_with_a_large_lookup_shuffles_few_other_rows(spark, many_tas
 def test_the_type_summary_does_not_multiply_invoices(spark, awkward, capsys):
     JOBS["transaction_type_summary"](spark, awkward).explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_sale_lines_are_dealt_out_before_their_copies_are_counted(spark, awkward, capsys):
+    JOBS["dedup_impact"](spark, awkward).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
