@@ -1,34 +1,54 @@
 """Stored state in hash buckets of its key, of which a batch reads only those that it touches.
 
-The customers of a batch are scattered, so key ranges would cover them all. Each write is split into
-as many buckets as suit its size, a power of two, which keeps small additions in few files. With
-``n`` buckets a key lies in number ``n + hash % n``, so a number also tells how fine its split was.
+The customers of a batch are scattered, so key ranges would cover them all. Rows lie in the order of
+their buckets, in few files of small pages, and Parquet skips the pages of the other buckets. A
+folder for each bucket would mean thousands of tiny files to write, list and open for every batch.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.frames import materialize_and_count
 
 BUCKET = "bucket"
+_BUCKETS = 4096
+# The rows of a page, which is the least that can be skipped.
 _LEAST_ROWS = 512
-_SPLITS = [1 << bits for bits in range(13)]
+_FILE_ROWS = 100_000
+_MAX_RANGES = 128
 
 
 def in_buckets(rows: DataFrame, key: str) -> DataFrame:
-    """The rows with their ``bucket``, ready to be written as one partition for each."""
+    """The rows with their ``bucket`` and in its order, to be written with ``page_options``."""
     rows, count = materialize_and_count(rows.drop(BUCKET))
-    buckets = max(n for n in _SPLITS if n == 1 or n * _LEAST_ROWS <= count)
-    tasks = min(buckets, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.withColumn(BUCKET, buckets + _hashed(key, buckets)).repartitionById(tasks, BUCKET)
+    files = min(count // _FILE_ROWS + 1, _BUCKETS)
+    return (
+        rows.withColumn(BUCKET, _bucket(key))
+        .repartitionById(files, F.expr(f"int({BUCKET} * {files} DIV {_BUCKETS})"))
+        .sortWithinPartitions(BUCKET)
+    )
+
+
+def page_options() -> dict[str, str]:
+    """The options of the Parquet writer that let a reader skip single buckets."""
+    names = "parquet.page.row.count.limit", "parquet.page.size.row.check.min"
+    return dict.fromkeys(names, str(_LEAST_ROWS))
 
 
 def buckets_of(batch: DataFrame, key: str) -> Column:
-    """The condition on ``bucket`` that holds for every stored row with a key of the batch."""
-    finest = [number for (number,) in batch.select(_hashed(key, _SPLITS[-1])).distinct().collect()]
-    numbers = sorted({n + number % n for number in finest for n in _SPLITS})
-    return F.expr(f"{BUCKET} IN ({', '.join(map(str, numbers))})" if numbers else "false")
+    """The condition on ``bucket`` that holds for every stored row with a key of the batch.
+
+    Parquet skips pages by ranges, so this leaves out the widest gaps between the batch's buckets.
+    """
+    numbers = sorted(number for (number,) in batch.select(_bucket(key)).distinct().collect())
+    gaps = [(low, high) for low, high in pairwise(numbers) if high - low > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    ends = sorted([*numbers[:1], *(end for gap in widest for end in gap), *numbers[-1:]])
+    ranges = [f"{BUCKET} >= {a} AND {BUCKET} <= {b}" for a, b in zip(ends[::2], ends[1::2])]
+    return F.expr(" OR ".join(ranges) or "false")
 
 
-def _hashed(key: str, buckets: int) -> Column:
-    return F.expr(f"int(pmod(xxhash64({key}), {buckets}))")
+def _bucket(key: str) -> Column:
+    return F.expr(f"int(pmod(xxhash64({key}), {_BUCKETS}))")

@@ -19,7 +19,7 @@ from patronage.functions.columns import month_of, months_apart, named
 from patronage.operators import cohorts, customers, purchase_history
 from patronage.operators.transactions import IS_IDENTIFIED, IS_PURCHASE, IS_SALE
 from patronage.sources.store import StageStore
-from patronage.streaming.buckets import BUCKET, buckets_of, in_buckets
+from patronage.streaming.buckets import BUCKET, buckets_of, in_buckets, page_options
 from patronage.streaming.key_ranges import SMALL_PAGES, in_key_order, near
 from patronage.streaming.steps import Step
 
@@ -57,18 +57,17 @@ class CustomerState:
             return
         totals = [_order_totals(store, table, step) for table in self.tables[:-1]]
         rows = self.summarise(step.lines, *totals)
-        if store.commit(self.table) and not step.replaces:
+        arrange = partial(in_buckets, key="customer_id")
+        layout = {"key": ["customer_id"], "options": page_options()}
+        if (commit := store.commit(self.table)) and not step.replaces:
+            if commit.partition_by:
+                # An earlier layout has a folder for each bucket, and numbers them differently.
+                rearranged = arrange(store.read(self.table))
+                store.write(self.table, rearranged, notes=commit.notes, **layout)
             old = self.read_for(store, step.lines).selectExpr("customer_id", "struct(*) AS old")
             merged = [f"IF(old IS NULL, {c}, {both}) AS {c}" for c, both in self.merge.items()]
             rows = rows.join(old, "customer_id", "left").selectExpr("customer_id", *merged)
-        step.apply(
-            store,
-            self.table,
-            rows.withColumn("step", F.lit(step.name)),
-            key=["customer_id"],
-            partition_by=[BUCKET],
-            arrange=partial(in_buckets, key="customer_id"),
-        )
+        step.apply(store, self.table, rows.withColumn("step", F.lit(step.name)), arrange, **layout)
 
 
 def _active_months(lines: DataFrame) -> DataFrame:
