@@ -33,3 +33,8 @@ def test_state_with_a_folder_for_each_bucket_is_carried_on(spark, store):
 def test_the_buckets_of_accounts_share_a_file(spark, store):
     state.update_customers(store, "customers", sales(spark, 0))
     assert_in_one_file(store.read("customers_accounts"))
+
+
+def test_the_buckets_of_buyer_totals_share_a_file(spark, store):
+    state.BUYER_TOTALS.add(store, sales(spark, 0))
+    assert_in_one_file(state.BUYER_TOTALS.read(store))
