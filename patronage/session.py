@@ -2,10 +2,8 @@
 
 import tempfile
 import threading
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,8 +23,6 @@ SESSION_DEFAULTS = {
 }
 
 _folder_lock = threading.Lock()
-_setting_lock = threading.Lock()
-_setting_users = Counter()
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
@@ -55,23 +51,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-@contextmanager
-def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting a value until the last thread leaves, unless the session has its own."""
-    with _setting_lock:
-        is_ours = (spark, name) in _setting_users or spark.conf.get(name, None) is None
-        if is_ours:
-            spark.conf.set(name, value)
-            _setting_users[spark, name] += 1
-    try:
-        yield
-    finally:
-        if is_ours:
-            with _setting_lock:
-                _setting_users[spark, name] -= 1
-                if not _setting_users[spark, name]:
-                    del _setting_users[spark, name]
-                    spark.conf.unset(name)
+def default_setting(spark: SparkSession, name: str, value: str) -> None:
+    """Give a setting a value, unless the session has its own.
+
+    It is never taken back: a job in another thread may have been planned with it, and would fail.
+    """
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list:

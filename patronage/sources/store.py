@@ -208,8 +208,8 @@ class StageStore:
             # Partitioned tables are the large ones, so they are worth a denser codec.
             codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
             writer = rows.write.options(compression=codec, **_SMALL_BUFFERS)
-            with default_setting(rows.sparkSession, *_OPEN_FILES):
-                writer.options(**commit.options).partitionBy(commit.partition_by).parquet(folder)
+            default_setting(rows.sparkSession, *_OPEN_FILES)
+            writer.options(**commit.options).partitionBy(commit.partition_by).parquet(folder)
         else:
             rows.write.options(**commit.options).parquet(folder)
         volume = list(self.files.volume(folder))
