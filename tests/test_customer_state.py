@@ -38,3 +38,8 @@ def test_the_buckets_of_accounts_share_a_file(spark, store):
 def test_the_buckets_of_buyer_totals_share_a_file(spark, store):
     state.BUYER_TOTALS.add(store, sales(spark, 0))
     assert_in_one_file(state.BUYER_TOTALS.read(store))
+
+
+def test_the_buckets_of_purchase_days_share_a_file(spark, store):
+    state.PURCHASE_DAYS.add(store, sales(spark, 0))
+    assert_in_one_file(state.PURCHASE_DAYS.read(store))
