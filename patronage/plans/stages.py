@@ -102,7 +102,9 @@ def _ledger_stages(spark: SparkSession, inputs: Inputs, settings: Settings) -> l
         audit.require_all_lines(written.figures, readings.pop().get["rows"])
 
     def customer_lines(stored: DataFrame) -> DataFrame:
-        return by_month(transactions.rolled_up(stored)).hint("rebalance", "invoice_month")
+        # Each task writes its share of every month. Gathering the months would shuffle the roll-up
+        # a second time, and give each task of the later stages far more invoices to hold.
+        return by_month(transactions.rolled_up(stored))
 
     def check_customers(written: Written) -> None:
         audit.enforce(audit.uniqueness_check(written.read()))

@@ -2,6 +2,8 @@
 
 from patronage.functions import frames
 from patronage.plans.catalogue import JOBS
+from patronage.plans.stages import Inputs, all_stages
+from tests.shops import classified, ledger_of, line
 from tests.support import rows_shuffled
 
 
@@ -25,3 +27,14 @@ def test_the_type_summary_does_not_multiply_invoices(spark, awkward, capsys):
 def test_sale_lines_are_dealt_out_before_their_copies_are_counted(spark, awkward, capsys):
     JOBS["dedup_impact"](spark, awkward).explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_a_refresh_shuffles_each_invoice_once_to_roll_it_up(spark, store):
+    stages = {stage.name: stage for stage in all_stages(store, Inputs(ledger_of(spark, [])))}
+    sales = [line(str(n), f"2011-0{n % 9 + 1}-01 10:00", n % 7) for n in range(100)]
+
+    merged = stages["customer_lines"].build(classified(spark, sales))
+
+    assert rows_shuffled(merged) == len(sales)
+    months = {row.invoice: row.invoice_month.month for row in merged.collect()}
+    assert months == {str(n): n % 9 + 1 for n in range(100)}
