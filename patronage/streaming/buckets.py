@@ -41,12 +41,17 @@ def buckets_of(batch: DataFrame, key: str) -> Column:
     """The condition on ``bucket`` that holds for every stored row with a key of the batch.
 
     Parquet skips pages by ranges, so this leaves out the widest gaps between the batch's buckets.
+    Testing a row against many ranges costs more than reading it, so all buckets are read unless
+    most of them can be skipped.
     """
     numbers = sorted(number for (number,) in batch.select(_bucket(key)).distinct().collect())
     gaps = [(low, high) for low, high in pairwise(numbers) if high - low > 1]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
     ends = sorted([*numbers[:1], *(end for gap in widest for end in gap), *numbers[-1:]])
-    ranges = [f"{BUCKET} >= {a} AND {BUCKET} <= {b}" for a, b in zip(ends[::2], ends[1::2])]
+    spans = list(zip(ends[::2], ends[1::2]))
+    if sum(b - a + 1 for a, b in spans) > _BUCKETS // 2:
+        return F.lit(True)
+    ranges = [f"{BUCKET} >= {a} AND {BUCKET} <= {b}" for a, b in spans]
     return F.expr(" OR ".join(ranges) or "false")
 
 

@@ -4,7 +4,6 @@ Parquet keeps the smallest and largest key of every row group and page, and skip
 filter rules out. Both steps here only save reading; neither changes a result.
 """
 
-from collections import Counter
 from functools import reduce
 from operator import or_
 
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import named
+from patronage.functions.frames import scalar
 
 # A page is the least that can be skipped, and holds 20,000 rows by default.
 SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
@@ -27,19 +27,15 @@ def in_key_order(rows: DataFrame, key: str) -> DataFrame:
 
 
 def near(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows within at most 64 ranges of ``key`` that cover all keys of the batch."""
+    """The stored rows within some 64 ranges of ``key``, or fewer, that cover all the batch's keys.
+
+    Sketches only choose how fine the ranges are. Their ends come from the keys themselves.
+    """
     cells = _TEXT_CELLS if (key, "string") in batch.dtypes else _NUMBER_CELLS
-    coarsest_first = (
-        batch.select(*named(key=key))
-        .dropna()
-        .selectExpr("key", f"posexplode(array({', '.join(cells)})) AS (level, cell)")
-        .groupBy("level", "cell")
-        .agg(*named(low="min(key)", high="max(key)"))
-        .orderBy("level")
-        .take(len(cells) * _MAX_RANGES + 1)
-    )
-    sizes = Counter(row.level for row in coarsest_first)
-    # The listing may break off within a level, but only after one that has too many cells.
-    too_fine = min((level for level, n in sizes.items() if n > _MAX_RANGES), default=len(cells))
-    ranges = [F.col(key).between(r.low, r.high) for r in coarsest_first if r.level == too_fine - 1]
+    keys = batch.select(*named(key=key)).dropna()
+    counts = (f"hll_sketch_estimate(hll_sketch_agg(xxhash64({cell})))" for cell in cells)
+    sizes = scalar(keys, f"array({', '.join(counts)})")
+    *_, finest = (cell for cell, size in zip(cells, sizes, strict=True) if size <= _MAX_RANGES)
+    ends = keys.groupBy(*named(cell=finest)).agg(*named(low="min(key)", high="max(key)"))
+    ranges = [F.col(key).between(row.low, row.high) for row in ends.collect()]
     return stored.where(reduce(or_, ranges, F.lit(False)))
