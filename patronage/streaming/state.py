@@ -88,8 +88,10 @@ def as_monthly_activity(active_months: DataFrame) -> DataFrame:
 
 
 def _purchase_days(lines: DataFrame) -> DataFrame:
+    """A customer's days lie in many tasks, so they travel as plain rows and are listed once."""
     return (
         purchase_history.purchase_days(lines.where(IS_PURCHASE))
+        .repartition("customer_id")
         .groupBy("customer_id")
         .agg(
             *named(

@@ -43,3 +43,16 @@ def test_the_buckets_of_buyer_totals_share_a_file(spark, store):
 def test_the_buckets_of_purchase_days_share_a_file(spark, store):
     state.PURCHASE_DAYS.add(store, sales(spark, 0))
     assert_in_one_file(state.PURCHASE_DAYS.read(store))
+
+
+def test_purchase_days_are_listed_after_the_last_shuffle(spark, capsys):
+    lines = classified(spark, [line("1", f"2011-01-0{day} 10:00", 1) for day in (3, 1, 1, 2)])
+
+    histories = state.PURCHASE_DAYS.summarise(lines)
+
+    histories.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("collect_list") < plan.index("Exchange")
+    (history,) = histories.collect()
+    assert sorted(day.day for day in history.dates) == [1, 2, 3]
+    assert (history.first_day_value, history.total_value) == (20, 40)
