@@ -74,6 +74,16 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
     return rows.agg(*named(**{name: f"any_value({name}, true)" for name in rows.columns}))
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """Enough tasks to give each a bounded share of these tables' rows, and to use every core.
+
+    The rows are counted, which costs little if the tables are stored.
+    """
+    rows = stacked(table.select() for table in tables)
+    needed = rows.count() // _COUNTED_PER_TASK + 1
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def count_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each distinct key and its number of ``copies``, where most keys occur just once.
 

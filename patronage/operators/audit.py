@@ -21,7 +21,7 @@ from patronage.functions.columns import (
     percent,
     row_hash,
 )
-from patronage.functions.frames import as_report, side_by_side, stacked, with_every
+from patronage.functions.frames import as_report, side_by_side, stacked, tasks_for, with_every
 from patronage.operators import value
 from patronage.operators.rfm import IS_BUYER
 from patronage.operators.transactions import IS_IDENTIFIED, IS_ORDER_LINE, IS_UNCLASSIFIED
@@ -252,13 +252,23 @@ def reconcile_chain(
 
     ``published`` is the overview of the dashboard document. Tables are compared customer by
     customer, so errors that cancel out in a total are caught too: everyone must stand exactly once
-    on both sides, and the absolute differences must stay within the tolerance.
+    on both sides, and the absolute differences must stay within the tolerance. More customers
+    bring more tasks for that, not larger ones.
     """
     first_months = stages["activity"].where("months_since_first_purchase = 0")
-    with_cohort = stages["segments"].join(
-        first_months.select("customer_id", "cohort_month"), "customer_id"
+    per_customer = [stages[name] for name in ("customers", "buyers", "segments", "calibration")]
+    tasks = tasks_for(*per_customer, first_months)
+
+    def dealt_out(table: DataFrame) -> DataFrame:
+        # Spark sizes tasks and broadcasts by compressed bytes, and these narrow rows have so few
+        # that it would give millions of customers to one task.
+        return table.repartition(tasks, "customer_id").hint("merge")
+
+    with_cohort = dealt_out(stages["segments"]).join(
+        dealt_out(first_months.select("customer_id", "cohort_month")), "customer_id"
     )
-    statuses = value.with_model_status(with_cohort, stages["calibration"], settings.lifetime.cutoff)
+    modelled = dealt_out(stages["calibration"])
+    statuses = value.with_model_status(with_cohort, modelled, settings.lifetime.cutoff)
     explained = statuses.where("status NOT IN ('modelled', 'unexplained')").select("customer_id")
     ledger_totals = (
         stages["lines"]
@@ -277,7 +287,9 @@ def reconcile_chain(
             stages["calibration"].select("customer_id").union(explained),
         ),
     }
-    compared = stacked([_compare_tables(links), _compare_document(stages["value"], published)])
+    compared = stacked(
+        [_compare_tables(links, tasks), _compare_document(stages["value"], published)]
+    )
     tolerance = settings.reporting.link_tolerance
     return as_report(compared).selectExpr(
         "link",
@@ -289,7 +301,7 @@ def reconcile_chain(
     ).selectExpr("*", "bool_and(ok) OVER () AS all_ok")
 
 
-def _compare_tables(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+def _compare_tables(links: Mapping[str, tuple[DataFrame, DataFrame]], tasks: int) -> DataFrame:
     """The size and total of both sides of each link, and how far they disagree."""
     sides = stacked(
         frame.selectExpr(
@@ -307,7 +319,9 @@ def _compare_tables(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFra
         "unpaired": "count_if(source_count <> 1 OR target_count <> 1)",
         "difference": "sum(abs(source_total - target_total))",
     }
-    by_customer = sides.groupBy("link", "customer_id").agg(*sums)
+    # A side has one row per customer, so adding up before the shuffle would only hold them all.
+    key = ["link", "customer_id"]
+    by_customer = sides.repartition(tasks, *key).groupBy(key).agg(*sums)
     by_link = by_customer.groupBy("link").agg(*sums, *named(**disagreement))
     return with_every(by_link, "link string", links, zero=[*measures, *disagreement])
 

@@ -88,6 +88,27 @@ def rows_scanned(frame: DataFrame) -> int:
     return below(frame._jdf.queryExecution().executedPlan())
 
 
+def rows_per_task(frame: DataFrame) -> float:
+    """Run a frame, and give the mean rows of a task behind the shuffle where they are most."""
+
+    def below(node, merged_into: int | None = None) -> float:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind == "AQEShuffleReadExec":
+            return below(node.child(), node.partitionSpecs().size())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan(), merged_into)
+        found = [below(node.children().apply(i)) for i in range(node.children().size())]
+        if kind == "ShuffleExchangeExec":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append(rows / (merged_into or node.numPartitions()))
+        return max(found, default=0)
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def rows_shuffled(frame: DataFrame) -> int:
     """Run a frame, and count the rows that all its shuffles write."""
 
