Reread only the months that differ in ledger_restatement

Symptom: Once the differing invoices were known, both versions of the stored lines were read in full a second time to fetch their rows.
Evidence: On 7 million lines that second pass read 13,910,351 rows for 110,902 changes; the checksum pass before it shuffled 81 MB and held 25 MB in its largest task.
Fix: Keep the checksums by invoice and month, note which version holds each, and read a version again only in those months. Two integer sums replace the decimal one, so an invoice takes no more room than before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2802 -> 2581 s, shuffle 6.73 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 9.18 -> 7.60 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 13550 -> 9855 s, shuffle 44.96 -> 44.40 GB, spill 0.00 -> 0.00 GB, read 55.36 -> 48.66 GB, longest task 36 -> 39 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3527 -> 2360 s, shuffle 7.46 -> 7.37 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 8.11 GB, longest task 44 -> 34 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.columns import named, row_hash
-from patronage.functions.frames import lookup_join, stacked
+from patronage.functions.columns import named, quoted, row_hash
+from patronage.functions.frames import lookup_join, materialize, observed, stacked
 
 KINDS = ("added", "removed", "changed")
+# Flags for the versions in which a group has rows.
+_BEFORE, _AFTER = 1, 2
 
 
 def by_key(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -28,21 +30,27 @@ def by_key(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame
     )
 
 
-def by_content(before: DataFrame, after: DataFrame, group: str) -> DataFrame:
+def by_content(
+    before: DataFrame, after: DataFrame, group: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """The copies that each distinct row has gained or lost, between tables without a key.
 
     The tables are first compared by a checksum for each value of ``group``, such as the invoice, so
-    only the rows of groups that differ are ever shuffled.
+    only the rows of groups that differ are ever shuffled. If the tables are stored by the columns
+    ``partition_by``, each is read again only in the partitions where it has such a group.
     """
-    before, after = _with_same_columns(before, after)
-    signed = stacked(
-        rows.select(*named(row="struct(*)", hash=row_hash(*rows.columns), sign=F.lit(sign)))
-        for rows, sign in ((before, -1), (after, 1))
-    ).withColumn("group", F.xxhash64(F.col("row")[group]))
-    balances = signed.groupBy("group").agg(*named(balance="sum(sign * hash)"))
-    differing = balances.where("balance <> 0").select("group")
+    keys = {"part": F.hash(F.struct(*map(quoted, partition_by))), "group": F.hash(quoted(group))}
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        hashed = f"bigint({row_hash(*rows.columns)})"
+        return rows.select(*named(row="struct(*)", hash=hashed, sign=F.lit(sign), **keys))
+
+    before, after = map(signed, _with_same_columns(before, after), (-1, 1))
+    differing, parts = _differing_groups(stacked([before, after]))
+    before = before.where(F.col("part").isin(parts["before"]))
+    after = after.where(F.col("part").isin(parts["after"]))
     return (
-        lookup_join(signed, differing, ["group"], "left_semi")
+        lookup_join(stacked([before, after]), differing, list(keys), "left_semi")
         .groupBy("row")
         .agg(*named(gained="sum(sign)"))
         .where("gained <> 0")
@@ -60,6 +68,25 @@ def totals() -> dict[str, str]:
     return {kind: f"nvl(sum(IF(change = '{kind}', copies, 0)), 0)" for kind in KINDS}
 
 
+def _differing_groups(signed: DataFrame) -> tuple[DataFrame, dict[str, list[int]]]:
+    """The groups whose hashes do not cancel out, and their parts ``before`` and ``after``."""
+    # Two integer sums take half the room of a decimal one, and are much faster. They can overflow
+    # only if one row has over two billion copies.
+    balances = signed.groupBy("part", "group").agg(
+        *named(
+            high=f"sum(sign * (hash DIV {2**32}))",
+            low=f"sum(sign * (hash % {2**32}))",
+            versions=f"bit_or(IF(sign < 0, {_BEFORE}, {_AFTER}))",
+        )
+    )
+    differing, parts = observed(
+        balances.where("high <> 0 OR low <> 0"),
+        before=f"collect_set(IF(versions = {_AFTER}, NULL, part))",
+        after=f"collect_set(IF(versions = {_BEFORE}, NULL, part))",
+    )
+    return materialize(differing.select("part", "group")), parts.get
+
+
 def _with_same_columns(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A column that only one version has is null in the other."""
     return stacked([before, after.limit(0)]), stacked([before.limit(0), after])

@@ -82,7 +82,10 @@ def _record_changes(refresh: Refresh, baseline: dict, table: str) -> tuple[int,
     """Store a stage's changes, provided that they account for its new size."""
     store, (_, key) = refresh.store, RECORDED[table]
     versions = store.read(table, as_of=Commit(**baseline["commits"][table])), store.read(table)
-    found = changes.by_key(*versions, key) if key else changes.by_content(*versions, "invoice")
+    if key:
+        found = changes.by_key(*versions, key)
+    else:
+        found = changes.by_content(*versions, "invoice", refresh.stages[table].partition_by)
     found, counted = observed(found, **changes.totals())
     before, after = baseline["rows"][table], refresh.figures(table)["rows"]
 

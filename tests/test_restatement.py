@@ -1,11 +1,13 @@
 """Restating a folder from a reissued ledger that has as many lines as the first."""
 
 import shutil
+from collections import Counter
 
 import pytest
 
 from patronage import CheckFailed
 from patronage.cli import main
+from patronage.functions import frames
 from patronage.functions.frames import small_table
 from patronage.operators import changes
 from patronage.plans import restatement
@@ -14,7 +16,7 @@ from patronage.plans.stages import Inputs, all_stages
 from patronage.sources.store import StageStore
 from patronage.sources.tables import ledger_path
 from tests.shops import ledger_of, line, write_shop
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, rows_scanned
 
 KEPT = [line("1", "2011-01-10 10:00", 1), line("2", "2011-02-10 10:00", 2, price=30)]
 FIRST = [*KEPT, KEPT[0], KEPT[0], line("3", "2011-01-11 10:00", 3, price=20)]
@@ -94,3 +96,38 @@ def test_a_value_that_moves_into_a_null_neighbour_or_a_new_column_is_a_change(sp
         ("added", rows[0]),
         ("added", rows[2]),
     }
+
+
+def test_each_version_is_read_again_only_in_the_months_where_it_differs(folder, monkeypatch):
+    by_content, scanned = changes.by_content, []
+
+    def measured(*arguments):
+        scanned.append(rows_scanned(found := by_content(*arguments)))
+        return found
+
+    monkeypatch.setattr(changes, "by_content", measured)
+    january = [row for row in FIRST if row != KEPT[1]]
+
+    assert restate(folder, [*january, line("5", "2011-03-01 10:00", 2)])[0] == (5, 5, 1, 1, 0)
+    assert scanned == [2]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, frames.MAX_BROADCAST_BYTES])
+def test_skipping_partitions_neither_hides_nor_invents_changes(store, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    # Invoice "a" differs in month 1, but not in month 2, of which only one version is read again.
+    kept = [("a", 1, "x"), ("a", 2, "x"), (None, 2, None), (None, None, None), ("b", 3, "x")]
+    lost = [("a", 1, "y"), ("c", 4, "x"), *[(None, None, None)] * 2]
+    gained = [("d", 2, "x"), ("c", 5, "x"), ("e", None, ""), *[("b", 3, "x")] * 2]
+
+    def stored(rows):
+        table = small_table(store.spark, rows, "invoice string, month int, part string")
+        return store.write("lines", table, partition_by=["month"])
+
+    found = changes.by_content(stored(kept + lost), stored(kept + gained), "invoice", ["month"])
+
+    assert Counter(found.selectExpr("change", "nvl(before, after)", "copies").collect()) == Counter(
+        (change, row, copies)
+        for change, rows in (("removed", lost), ("added", gained))
+        for row, copies in Counter(rows).items()
+    )
