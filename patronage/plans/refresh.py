Read the reissued ledger once in ledger_restatement

Symptom: A ledger given as rows was computed twice, once for its digest and once to store its lines, even where the stored lines came from files and could not be current.
Evidence: On 7 million lines the digest alone read 7,607,414 rows of the ledger and the feed, in two scans and three stages.
Fix: Observe the digest while the lines are written and note it beside the fingerprint; scan for it only when all else about the stored lines still matches. Lines stored from rows before this change are rebuilt once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2802 -> 2581 s, shuffle 6.73 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 9.18 -> 7.60 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 13550 -> 9855 s, shuffle 44.96 -> 44.40 GB, spill 0.00 -> 0.00 GB, read 55.36 -> 48.66 GB, longest task 36 -> 39 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3527 -> 2360 s, shuffle 7.46 -> 7.37 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 8.11 GB, longest task 44 -> 34 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -24,7 +24,7 @@ from patronage import __version__
 from patronage.errors import CheckFailed, log
 from patronage.functions.columns import named
 from patronage.functions.frames import observed
-from patronage.sources.editions import digest_of, list_files
+from patronage.sources.editions import Edition, digest_of, list_files
 from patronage.sources.store import StageStore
 
 
@@ -55,6 +55,9 @@ class Stage:
     checked_against: Sequence[str] = ()
     # Files that ``build`` puts into the output folder beside the table.
     documents: Sequence[str] = ()
+    # A ledger without files, whose rows ``build`` gets first. Its digest is noted beside the
+    # fingerprint, so that it is scanned for a comparison only if all else is unchanged.
+    given: Edition | None = None
 
     @property
     def needs(self) -> list[str]:
@@ -154,18 +157,25 @@ class Refresh:
         return needed[::-1]
 
     def _is_current(self, stage: Stage, fingerprint: str) -> bool:
-        store = self.store
+        store, notes = self.store, self.store.notes(stage.name)
         return (
-            store.notes(stage.name).get("fingerprint") == fingerprint
+            notes.get("fingerprint") == fingerprint
             and all(store.files.exists(store.path(name)) for name in stage.documents)
             and store.is_intact(stage.name)
+            and (stage.given is None or notes.get("given") == stage.given.digest)
         )
 
     def _build(self, stage: Stage, fingerprint: str) -> DataFrame:
         store, identity = self.store, {"fingerprint": fingerprint, "build": uuid.uuid4().hex}
         inputs = [*map(store.read, stage.inputs), *map(self.figures, stage.figures_of)]
+        if stage.given:
+            given, digest = stage.given.rows_and_digest()
+            inputs = [given, *inputs]
         rows, seen = observed(stage.build(*inputs), **stage.aggregates)
 
+        def notes() -> dict[str, Any]:
+            return identity | {"figures": seen.get} | ({"given": digest()} if stage.given else {})
+
         def check(written: DataFrame) -> None:
             names = stage.checked_against
             others = (Written(self.figures(name), partial(store.read, name)) for name in names)
@@ -175,7 +185,7 @@ class Refresh:
             stage.name,
             rows,
             partition_by=stage.partition_by,
-            notes=lambda: identity | {"figures": seen.get},
+            notes=notes,
             check=stage.check and check,
         )
 

@@ -69,14 +69,13 @@ def all_stages(
 def _ledger_stages(spark: SparkSession, inputs: Inputs, settings: Settings) -> list[Stage]:
     if inputs.ledger is None and not inputs.extracts:
         raise ValueError("a refresh needs a ledger, extracts or both")
-    typed, paths, content = [], [], None
+    typed, paths, given = [], [], None
     if inputs.ledger is not None:
         edition = Edition(spark, inputs.ledger)
-        typed = [edition.rows]
         if isinstance(inputs.ledger, DataFrame):
-            content = edition.digest
+            given = edition
         else:
-            paths = [inputs.ledger]
+            typed, paths = [edition.rows], [inputs.ledger]
 
     loads = []
     if inputs.extracts:
@@ -116,8 +115,9 @@ def _ledger_stages(spark: SparkSession, inputs: Inputs, settings: Settings) -> l
             "lines",
             ["ledger"] if loads else [],
             lines,
-            depends_on=(settings.ledger, content),
+            depends_on=(settings.ledger, "given as rows" if given else None),
             files=paths,
+            given=given,
             partition_by=["invoice_month"],
             figures=audit.LINE_FIGURES,
             check=check_lines,

@@ -1,13 +1,14 @@
 """Telling whether a ledger is still the one that a table was made from, and what is new in it."""
 
 import re
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.errors import CheckFailed
 from patronage.functions.columns import checksum, row_hash
-from patronage.functions.frames import scalar, small_table
+from patronage.functions.frames import observed, scalar, small_table
 from patronage.sources import schemas
 
 # The path of a Parquet ledger, or its rows.
@@ -24,7 +25,11 @@ def list_files(spark: SparkSession, path: str, recursive: bool = False) -> DataF
 
 def digest_of(rows: DataFrame) -> str:
     """A short text that changes if a row is added, lost or altered, but not with their order."""
-    return scalar(rows, checksum(row_hash(*rows.columns)))
+    return scalar(rows, _digest_aggregate(rows))
+
+
+def _digest_aggregate(rows: DataFrame) -> str:
+    return checksum(row_hash(*rows.columns))
 
 
 def without_wildcards(name: str) -> str:
@@ -52,6 +57,16 @@ class Edition:
         """The same for two editions only if they hold the same lines."""
         return digest_of(self.files if self._path else self.rows)
 
+    def rows_and_digest(self) -> tuple[DataFrame, Callable[[], str]]:
+        """The rows, and a function that tells the ``digest`` once all of them have been written.
+
+        Where the digest would take a scan of the rows, Spark works it out during that write.
+        """
+        if self._path or "digest" in vars(self):
+            return self.rows, lambda: self.digest
+        rows, seen = observed(self.rows, digest=_digest_aggregate(self.rows))
+        return rows, lambda: seen.get["digest"]
+
     def require_unchanged(self) -> None:
         """Fail if files came or went while the ledger was opened, so that its list may be off."""
         if self._path and digest_of(list_files(self._spark, self._path)) != self.digest:
