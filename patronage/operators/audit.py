@@ -32,6 +32,14 @@ _BUYER_FAULTS = {
     "recency_at_least_one": "(recency_days >= 1) IS NOT TRUE",
     "frequency_positive": "(frequency >= 1) IS NOT TRUE",
 }
+# The source and the target of each link between stored tables.
+_LINKS = {
+    "transactions_to_customers": ("ledger", "customers"),
+    "customers_to_rfm": ("with_sale", "buyers"),
+    "rfm_to_segments": ("buyers", "segments"),
+    "segments_to_cohorts": ("segments", "cohorts"),
+    "cohorts_to_clv": ("cohorts", "accounted"),
+}
 _BUYER, _MEMBER = row_hash("customer_id"), row_hash("customer_id", "cohort_month")
 
 # Aggregates to observe while a table is written. Checksums of the same name must agree: ``buyers``
@@ -255,40 +263,40 @@ def reconcile_chain(
     on both sides, and the absolute differences must stay within the tolerance. More customers
     bring more tasks for that, not larger ones.
     """
-    first_months = stages["activity"].where("months_since_first_purchase = 0")
-    per_customer = [stages[name] for name in ("customers", "buyers", "segments", "calibration")]
-    tasks = tasks_for(*per_customer, first_months)
+    per_customer = ("customers", "buyers", "segments", "calibration", "value")
+    tasks = tasks_for(*(stages[name] for name in per_customer))
 
-    def dealt_out(table: DataFrame) -> DataFrame:
+    def dealt_out(table: DataFrame, *columns: str) -> DataFrame:
         # Spark sizes tasks and broadcasts by compressed bytes, and these narrow rows have so few
         # that it would give millions of customers to one task.
-        return table.repartition(tasks, "customer_id").hint("merge")
+        return table.select("customer_id", *columns).repartition(tasks, "customer_id").hint("merge")
 
-    with_cohort = dealt_out(stages["segments"]).join(
-        dealt_out(first_months.select("customer_id", "cohort_month")), "customer_id"
+    first_months = stages["activity"].where("months_since_first_purchase = 0")
+    with_cohort = dealt_out(first_months, "cohort_month").join(
+        dealt_out(stages["segments"]), "customer_id", "left_semi"
     )
     modelled = dealt_out(stages["calibration"])
     statuses = value.with_model_status(with_cohort, modelled, settings.lifetime.cutoff)
-    explained = statuses.where("status NOT IN ('modelled', 'unexplained')").select("customer_id")
     ledger_totals = (
         stages["lines"]
         .where(f"{IS_IDENTIFIED} AND {IS_ORDER_LINE}")
         .groupBy("customer_id")
         .agg(*named(monetary="sum(line_value)"))
     )
-    customers = stages["customers"].withColumnRenamed("net_revenue", "monetary")
-    links = {
-        "transactions_to_customers": (ledger_totals, customers),
-        "customers_to_rfm": (customers.where(IS_BUYER), stages["buyers"]),
-        "rfm_to_segments": (stages["buyers"], stages["segments"]),
-        "segments_to_cohorts": (stages["segments"], with_cohort),
-        "cohorts_to_clv": (
-            with_cohort.select("customer_id"),
-            stages["calibration"].select("customer_id").union(explained),
+    tables = {
+        "ledger": ledger_totals,
+        "customers": stages["customers"].selectExpr(
+            "customer_id", "net_revenue AS monetary", f"{IS_BUYER} AS has_sale"
+        ),
+        "buyers": stages["buyers"].select("customer_id", "monetary"),
+        "segments": stages["segments"].select("customer_id", "monetary"),
+        "modelled": stages["calibration"].select("customer_id"),
+        "statuses": statuses.selectExpr(
+            "customer_id", "status NOT IN ('modelled', 'unexplained') AS is_explained"
         ),
     }
     compared = stacked(
-        [_compare_tables(links, tasks), _compare_document(stages["value"], published)]
+        [_compare_tables(tables, tasks), _compare_document(stages["value"], published)]
     )
     tolerance = settings.reporting.link_tolerance
     return as_report(compared).selectExpr(
@@ -301,29 +309,50 @@ def reconcile_chain(
     ).selectExpr("*", "bool_and(ok) OVER () AS all_ok")
 
 
-def _compare_tables(links: Mapping[str, tuple[DataFrame, DataFrame]], tasks: int) -> DataFrame:
-    """The size and total of both sides of each link, and how far they disagree."""
-    sides = stacked(
-        frame.selectExpr(
-            f"'{link}' AS link",
-            "customer_id",
-            f"1 AS {side}_count",
-            f"CAST({'monetary' if 'monetary' in frame.columns else 0} AS {MONEY}) AS {side}_total",
-        )
-        for link, frames in links.items()
-        for side, frame in zip(("source", "target"), frames, strict=True)
+def _tallies(tables: Mapping[str, DataFrame], tasks: int) -> DataFrame:
+    """Each customer's rows and money on every side of the ``_LINKS``, from one pass per table."""
+    rows = stacked(table.withColumn("origin", F.lit(name)) for name, table in tables.items())
+    belongs = {name: f"origin = '{name}'" for name in tables}
+    belongs |= {"with_sale": "has_sale", "explained": "is_explained"}
+    counts = {f"{name}_count": f"count_if({condition})" for name, condition in belongs.items()}
+    totals = {
+        f"{name}_total": money_sum(f"CAST(monetary AS {MONEY})", belongs[name])
+        for name in ("ledger", "customers", "with_sale", "buyers", "segments")
+    }
+    # A first month has a status for each row that the model has of its buyer, and at least one.
+    first_months = "(statuses_count DIV greatest(modelled_count, 1))"
+    paired_with_segments = named(
+        cohorts_count=f"segments_count * {first_months}",
+        cohorts_total=f"CAST(segments_total * {first_months} AS {MONEY})",
+        accounted_count="modelled_count + segments_count * explained_count",
     )
+    # A table has one row per customer, so adding up before the shuffle would only hold them all.
+    by_customer = rows.repartition(tasks, "customer_id").groupBy("customer_id")
+    return by_customer.agg(*named(**counts, **totals)).select("*", *paired_with_segments)
+
+
+def _compare_tables(tables: Mapping[str, DataFrame], tasks: int) -> DataFrame:
+    """The size and total of both sides of each link, and how far they disagree."""
     measures = ["source_count", "target_count", "source_total", "target_total"]
-    sums = named(**{name: f"coalesce(sum({name}), 0)" for name in measures})
+
+    def sides(link: str) -> str:
+        source, target = _LINKS[link]
+        totals = "NULL, NULL" if link == "cohorts_to_clv" else f"{source}_total, {target}_total"
+        return f"'{link}', {source}_count, {target}_count, {totals}"
+
+    one_per_link = f"stack({len(_LINKS)}, {', '.join(map(sides, _LINKS))})"
     disagreement = {
         "unpaired": "count_if(source_count <> 1 OR target_count <> 1)",
         "difference": "sum(abs(source_total - target_total))",
     }
-    # A side has one row per customer, so adding up before the shuffle would only hold them all.
-    key = ["link", "customer_id"]
-    by_customer = sides.repartition(tasks, *key).groupBy(key).agg(*sums)
-    by_link = by_customer.groupBy("link").agg(*sums, *named(**disagreement))
-    return with_every(by_link, "link string", links, zero=[*measures, *disagreement])
+    by_link = (
+        _tallies(tables, tasks)
+        .select(F.expr(one_per_link).alias("link", *measures))
+        .where("source_count + target_count > 0")
+        .groupBy("link")
+        .agg(*named(**{name: f"sum({name})" for name in measures}, **disagreement))
+    )
+    return with_every(by_link, "link string", _LINKS, zero=[*measures, *disagreement])
 
 
 def _compare_document(buyers: DataFrame, published: DataFrame) -> DataFrame:

@@ -1,12 +1,17 @@
 """Reconciling the stages of many customers takes more tasks, not larger ones."""
 
+import random
 import re
+from collections import Counter
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from patronage.functions import frames
 from patronage.operators import audit
-from tests.support import by_key, rows_per_task
+from patronage.settings import DEFAULTS
+from tests.support import by_key, rows_per_task, rows_scanned
 
 BUYERS = 4000
 
@@ -55,3 +60,82 @@ def test_no_table_of_customers_is_broadcast(stages, published, capsys):
     assert all(row.all_ok for row in chain.collect())
     chain.explain()
     assert not re.search(r"BroadcastHashJoin \[customer_id", capsys.readouterr().out)
+
+
+def test_a_stage_is_not_read_again_for_each_of_its_links(stages, published, store):
+    chain = audit.reconcile_chain(store.write_all(**stages), published)
+
+    # Only the segments and the modelled buyers are read twice, to explain absences from the model.
+    assert 0 < rows_scanned(chain) <= (len(stages) + 2) * BUYERS
+    assert all(row.all_ok for row in chain.collect())
+
+
+AMOUNTS = [Decimal("10.0001"), Decimal(-3), None]
+CUTOFF_MONTH = DEFAULTS.lifetime.cutoff.day.replace(day=1)
+MONTHS = [date(2010, 1, 1), date(2010, 3, 1), CUTOFF_MONTH, date(2030, 1, 1), None]
+# Made-up, damaged stages: their columns beside the customer, and the values to draw from.
+DAMAGED = {
+    "lines": {"transaction_type string": ["sale", None], "line_value decimal(38,4)": AMOUNTS},
+    "customers": {"sale_order_count long": [0, 1, None], "net_revenue decimal(38,4)": AMOUNTS},
+    "activity": {"months_since_first_purchase int": [0, 0, 1, None], "cohort_month date": MONTHS},
+    "calibration": {},
+    **dict.fromkeys(("buyers", "segments", "value"), {"monetary decimal(38,4)": AMOUNTS}),
+}
+
+
+def links_row_by_row(tables: dict[str, list[tuple]]) -> dict[str, tuple]:
+    """The counts, totals and verdict of each link between tables, from plain lists."""
+    with_cohort = [
+        (buyer, month, amount)
+        for buyer, amount in tables["segments"]
+        for active, offset, month in tables["activity"]
+        if buyer is not None and (active, offset) == (buyer, 0)
+    ]
+    first = min((month for _, month, _ in with_cohort if month), default=None)
+    modelled = [buyer for (buyer,) in tables["calibration"]]
+    explained = [
+        buyer
+        for buyer, month, _ in with_cohort
+        if buyer not in modelled and month and (month == first or month >= CUTOFF_MONTH)
+    ]
+
+    def compared(*sides: list[tuple]) -> tuple:
+        source, target = ({row[0]: row[-1] or 0 for row in rows} for rows in sides)
+        ok = source == target and all(len(rows) == len(source) for rows in sides)
+        return *map(len, sides), *(sum(row[-1] or 0 for row in rows) for rows in sides), ok
+
+    sales = Counter()
+    for buyer, kind, amount in tables["lines"]:
+        if buyer is not None and kind == "sale":
+            sales[buyer] += amount or 0
+    with_sale = [row for row in tables["customers"] if row[1]]
+    accounted = [(buyer, 0) for buyer in modelled + explained]
+    *counts, _, _, ok = compared([(row[0], 0) for row in with_cohort], accounted)
+    return {
+        "transactions_to_customers": compared(list(sales.items()), tables["customers"]),
+        "customers_to_rfm": compared(with_sale, tables["buyers"]),
+        "rfm_to_segments": compared(tables["buyers"], tables["segments"]),
+        "segments_to_cohorts": compared(tables["segments"], with_cohort),
+        "cohorts_to_clv": (*counts, None, None, ok),
+    }
+
+
+@pytest.mark.parametrize("size", [0, 5, 60, 200])
+def test_null_repeated_and_missing_customers_count_row_by_row(spark, published, size):
+    choose, customers = random.Random(size).choice, [None, None, *range(size // 2)]
+    tables = {
+        name: [(choose(customers), *map(choose, columns.values())) for _ in range(size)]
+        for name, columns in DAMAGED.items()
+    }
+    # Someone without a segment does not decide which cohort is the first.
+    tables["activity"].append((-1, 0, date(2000, 1, 1)))
+    stages = {
+        name: frames.small_table(spark, rows, ", ".join(["customer_id long", *DAMAGED[name]]))
+        for name, rows in tables.items()
+    }
+
+    chain = audit.reconcile_chain(stages, published)
+
+    found = {row.link: row[1:-1] for row in chain.collect() if row.link != "value_to_dashboard"}
+    assert found == links_row_by_row(tables)
+    assert [kind for _, kind in chain.dtypes[1:5]] == ["bigint"] * 2 + ["decimal(38,4)"] * 2
