@@ -5,6 +5,7 @@ later ones take in what has changed in it since, and keep the batches that were
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -51,18 +52,30 @@ def start_customers(
     """Make the ledger's customer table the base for batches, and return it as it is without them.
 
     That starting table is kept under its own name, and follows the ledger just like the merged one.
+    The orders and accounts behind the two are stored only once until the ledger changes.
     """
     edition, journal = Edition(store.spark, ledger), _journal(store, CUSTOMERS, rules)
     starting, merged = map(customer_tables, (STARTING_CUSTOMERS, CUSTOMERS))
+    is_first = not any(store.files.exists(store.path(table)) for table in (*starting, *merged))
+
+    def update_starting(step: Step) -> None:
+        if is_first:
+            update_customers(store, CUSTOMERS, step)
+            copy_tables(store, [CUSTOMERS], [STARTING_CUSTOMERS], step)
+            return
+        if not step.replaces:
+            _copy_shared_state(store)
+        update_customers(store, STARTING_CUSTOMERS, step)
 
     def update_merged(step: Step) -> None:
-        if step.is_whole_ledger:
-            copy_tables(store, starting, merged, step)
-        else:
+        if not step.is_whole_ledger:
             update_customers(store, CUSTOMERS, step)
+        elif not _shared_state(store):
+            copy_tables(store, starting, merged, step)
 
-    update_starting = partial(update_customers, store, STARTING_CUSTOMERS)
-    follow_ledger(store, starting, update_starting, edition, rules)
+    shared = _shared_state(store)
+    own = [table for table in starting if table not in shared]
+    follow_ledger(store, own, update_starting, edition, rules)
     follow_ledger(store, merged, update_merged, edition, rules, journal)
     return store.read(STARTING_CUSTOMERS)
 
@@ -74,6 +87,28 @@ def merge_into_customers(
     _merge(store, CUSTOMERS, partial(update_customers, store, CUSTOMERS), batch, rules)
 
 
+def _shared_state(store: StageStore) -> dict[str, str]:
+    """The tables that the starting customers lack, each with the merged one that stands in for it.
+
+    The first version of a merged table holds the first ledger alone, since batches only add further
+    versions. It serves until that table is rebuilt, or the starting customers change.
+    """
+    starting, merged = map(customer_tables, (STARTING_CUSTOMERS, CUSTOMERS))
+    own, *others = commits = [store.commit(table) for table in (STARTING_CUSTOMERS, *merged)]
+    if not all(commits) or own.versions != [1] or any(other.versions[0] != 1 for other in others):
+        return {}
+    return {table: source for table, source in zip(starting, merged) if not store.commit(table)}
+
+
+def _copy_shared_state(store: StageStore) -> None:
+    """Give the starting customers their own orders and accounts, without any of the batches."""
+    notes = store.notes(STARTING_CUSTOMERS)
+    for table, source in _shared_state(store).items():
+        first = replace(store.commit(source), versions=[1])
+        rows = store.read(source, as_of=first)
+        store.write(table, rows, key=first.key, options=first.options, notes=notes)
+
+
 def _merge(
     store: StageStore,
     table: str,

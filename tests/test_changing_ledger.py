@@ -115,3 +115,58 @@ def test_a_ledger_that_changes_while_it_is_opened_is_refused(spark, tmp_path):
     write_table(tmp_path / "later.parquet", ADDED, LEDGER)
     with pytest.raises(CheckFailed, match="being written to"):
         edition.require_unchanged()
+
+
+def assert_both_tables(store, ledger: list[tuple], fed: list[tuple]) -> None:
+    for table, lines in ((merge.STARTING_CUSTOMERS, ledger), (merge.CUSTOMERS, ledger + fed)):
+        assert_same_rows(store.read(table), customer_table(classify(ledger_of(store.spark, lines))))
+
+
+# Made-up lines that repeat, or lack a customer, an invoice or a country.
+ODD = [*FIRST * 2, line("5", "2011-01-01", None), line(None, "2011-01-02", 2, country=None)]
+
+
+@pytest.mark.parametrize("first", [ODD, []])
+def test_orders_and_accounts_are_stored_once_until_the_ledger_grows(spark, store, tmp_path, first):
+    folder = tmp_path / "ledger"
+    write_table(folder / "empty.parquet", [], LEDGER)
+    write_table(folder / "first.parquet", first, LEDGER)
+    merge.start_customers(store, str(folder))
+    make_unreadable(folder / "first.parquet")
+    merge.merge_into_customers(store, small_table(spark, [delivery(1, "2011-06-01", FED)], FEED))
+    merge.start_customers(store, str(folder))
+    assert len(list(Path(store.root).glob("*_accounts*"))) == 2
+
+    write_table(folder / "later.parquet", ADDED, LEDGER)
+    merge.start_customers(store, str(folder))
+
+    assert_both_tables(store, first + ADDED, [FED])
+
+
+@pytest.mark.parametrize(
+    "table",
+    [f"{merge.CUSTOMERS}_accounts", merge.STARTING_CUSTOMERS, f"{merge.CUSTOMERS}_ledger_files"],
+)
+def test_a_first_start_that_broke_off_is_completed_by_the_next(store, crash_once, tmp_path, table):
+    folder = tmp_path / "ledger"
+    write_table(folder / "first.parquet", FIRST, LEDGER)
+    crash_once(table)
+    with pytest.raises(OSError, match="storage went away"):
+        merge.start_customers(store, str(folder))
+
+    merge.start_customers(store, str(folder))
+    write_table(folder / "later.parquet", ADDED, LEDGER)
+    merge.start_customers(store, str(folder))
+
+    assert_both_tables(store, FIRST + ADDED, [])
+
+
+def test_a_copy_of_the_shared_accounts_that_broke_off_is_completed(store, ledger, crash_once):
+    write_table(ledger / "year=2012" / "later.parquet", ADDED, LEDGER)
+    crash_once(f"{merge.STARTING_CUSTOMERS}_accounts")
+    with pytest.raises(OSError, match="storage went away"):
+        merge.start_customers(store, str(ledger))
+
+    merge.start_customers(store, str(ledger))
+
+    assert_both_tables(store, FIRST + ADDED, [FED])
